@@ -69,7 +69,7 @@ def reconcile_grants(files: DataFrame, attendees: DataFrame) -> DataFrame:
         wanted_grants(files, attendees)
         .unionByName(held, allowMissingColumns=True)
         .groupBy("file_id", "email_address")
-        .agg(F.max("access_role").alias("wanted_role"), F.element_at(roles, F.min("held_rank")).alias("held_role"))
+        .agg(F.max("access_role").alias("wanted_role"), F.get(roles, F.min("held_rank") - 1).alias("held_role"))
         .withColumn("action", F.expr(action))
     )
 

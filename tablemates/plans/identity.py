@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablemates.operators import identity, linkage
-from tablemates.operators.members import member_profiles
+from tablemates.operators import flags, identity, linkage
+from tablemates.operators.members import member_profiles, subscriber_profiles
 from tablemates.operators.orders import distinct_orders
 from tablemates.plans.members import read_subscribers
 from tablemates.scaling.lineage import materialize
@@ -53,6 +53,20 @@ def join_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.count_fanout(_read_tier_matches(spark, data_dir), ["event_id", "list_kind"])
 
 
+def survey_flag_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Correct the subscribers' survey flags from the responses actually received.
+
+    Writes the changes as ``status_updates``, requested now, and the corrected ``members`` snapshot.
+    """
+    members, responses = read_tables(spark, data_dir, "list_members", "survey_responses")
+    corrections = materialize(flags.flag_corrections(subscriber_profiles(members), responses))
+    updates = flags.as_status_updates(corrections)
+    OutputFolder(spark, output_dir).publish(
+        status_updates=updates, members=flags.set_flags(members, updates.select("member_id", "status"))
+    )
+    return corrections
+
+
 def fuzzy_name_match(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """Propose members for the unmatched guests whose names are spelled almost the same."""
     unmatched = read_resolved_guests(spark, data_dir).where("match_tier = 'none'")

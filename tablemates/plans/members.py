@@ -64,20 +64,6 @@ def member_status_update(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def survey_flag_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Correct the subscribers' survey flags from the responses actually received.
-
-    Writes the changes as ``status_updates``, requested now, and the corrected ``members`` snapshot.
-    """
-    members, responses = read_tables(spark, data_dir, "list_members", "survey_responses")
-    corrections = materialize(flags.flag_corrections(subscriber_profiles(members), responses))
-    updates = flags.as_status_updates(corrections)
-    OutputFolder(spark, output_dir).publish(
-        status_updates=updates, members=flags.set_flags(members, updates.select("member_id", "status"))
-    )
-    return corrections
-
-
 def member_fields_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the stored custom fields of the members for whom an update is waiting."""
     return lookup_fields(*read_tables(spark, data_dir, "list_members", "status_updates", "field_catalog"))
