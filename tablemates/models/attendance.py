@@ -35,8 +35,8 @@ def bookings_with_outcome(dated_lines: DataFrame, guests: DataFrame) -> DataFram
             F.min("lead_days").alias("lead_days"),
         )
     )
-    arrivals = door_signins(guests).select("event_id", match_key("email_address").alias("buyer"), F.lit(1).alias("came"))
-    return bookings.join(arrivals.distinct(), ["event_id", "buyer"], "left").fillna({"came": 0})
+    arrivals = door_signins(guests).select("event_id", match_key("email_address").alias("buyer")).distinct()
+    return bookings.join(arrivals.withColumn("came", F.lit(1)), ["event_id", "buyer"], "left").fillna({"came": 0})
 
 
 @dataclass(frozen=True)

@@ -85,7 +85,10 @@ def balance_groups(attendees: DataFrame, max_size: int = 8, spec: FeatureSpec =
     if max_size < 1:
         raise ValueError("max_size must be at least 1")
     people = attendees.select(
-        "attendee_id", "event_id", non_empty(spec.company).alias("firm"), spec.topic_vector(attendees).alias("interests")
+        "attendee_id",
+        "event_id",
+        non_empty(spec.company).alias("firm"),
+        spec.topic_vector(attendees).alias("interests"),
     )
     firms = people.groupBy("event_id", "firm").agg(F.count("*").alias("firm_size"))
     events = people.groupBy("event_id").agg(F.ceil(F.count("*") / max_size).alias("n_groups"))

@@ -37,7 +37,8 @@ def wanted_grants(files: DataFrame, attendees: DataFrame) -> DataFrame:
     """
     audiences = (
         attendees.where("email_address != ''")
-        .selectExpr("event_id", "explode(array(host_group, NULL)) AS host_group", "lower(email_address) AS email_address")
+        .withColumn("host_group", F.expr("explode(array(host_group, NULL))"))
+        .selectExpr("event_id", "host_group", "lower(email_address) AS email_address")
         .distinct()
     )
     shareable = files.where(~has_invalid_role()).withColumn("access_role", _wanted_role())

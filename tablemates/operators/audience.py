@@ -10,7 +10,6 @@ from tablemates.functions.dates import parse_date, survey_time
 from tablemates.functions.text import match_key
 from tablemates.operators.identity import resolve_members
 from tablemates.operators.orders import distinct_orders
-from tablemates.scaling.joins import skew_join
 
 
 def door_signins(guests: DataFrame) -> DataFrame:
@@ -100,7 +99,8 @@ def engagement(
         )
     )
     is_lapsed = F.coalesce(F.to_date("last_active_at") < parse_date(active_since), F.lit(True))
-    return subscribers.select("member_id").join(totals, "member_id", "left").fillna(0).withColumn("is_lapsed", is_lapsed)
+    everyone = subscribers.select("member_id").join(totals, "member_id", "left")
+    return everyone.fillna(0).withColumn("is_lapsed", is_lapsed)
 
 
 def estimate_reach(guests: DataFrame, events: DataFrame, precision_bits: int = 14) -> DataFrame:

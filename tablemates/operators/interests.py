@@ -66,7 +66,8 @@ def monthly_trend(responses: DataFrame) -> DataFrame:
     replaced, so people are never multiplied by months. Every window and list here holds at most one
     entry per calendar month. The null topic stands for having any answer at all.
     """
-    answers = timed_responses(responses).select(*_ANSWER, F.trunc(F.to_date("survey_timestamp"), "month").alias("month"))
+    month = F.trunc(F.to_date("survey_timestamp"), "month")
+    answers = timed_responses(responses).select(*_ANSWER, month.alias("month"))
     by_address = Window.partitionBy("email_address").orderBy("month")
     steps = materialize(
         latest_per_key(answers, ["email_address", "month"], _NEWEST)

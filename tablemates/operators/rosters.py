@@ -38,7 +38,8 @@ def coming_events(events: DataFrame, run_date: str | datetime.date) -> DataFrame
 
 def one_reminder_per_member(owing: DataFrame) -> DataFrame:
     """Reduce the orders that owe the survey to one row per event and member, naming the first order."""
-    return owing.groupBy("event_id", "member_id", "email_address", "first_name").agg(F.min("order_id").alias("order_id"))
+    first_order = F.min("order_id").alias("order_id")
+    return owing.groupBy("event_id", "member_id", "email_address", "first_name").agg(first_order)
 
 
 def one_reminder_per_address(owing: DataFrame, events: DataFrame) -> DataFrame:
@@ -83,8 +84,10 @@ def build_roster(event_orders: DataFrame, subscribers: DataFrame, interests: Dat
     people = subscribers.withColumn("email_address_2", match_key("email_address_2"))
     for address, answer in (("email_address", "first_answer"), ("email_address_2", "second_answer")):
         people = skew_join(people, answers.toDF(address, answer), address, "left")
-    profiles = people.withColumn("answer", F.coalesce("first_answer", "second_answer"))
-    return skew_join(holders, profiles.select("member_id", "first_name", "last_name", "company", "answer.*"), "member_id")
+    profiles = people.withColumn("answer", F.coalesce("first_answer", "second_answer")).select(
+        "member_id", "first_name", "last_name", "company", "answer.*"
+    )
+    return skew_join(holders, profiles, "member_id")
 
 
 def first_response_after(orders: DataFrame, responses: DataFrame, within_days: int = 7) -> DataFrame:
@@ -95,7 +98,8 @@ def first_response_after(orders: DataFrame, responses: DataFrame, within_days: i
     asked = orders.selectExpr("order_id", "email_address", "processed_at AS time")
     answered = responses.selectExpr("response_id", "email_address", "survey_timestamp AS time")
     in_time = F.col("next.time") - F.col("time") <= F.make_dt_interval(F.lit(within_days))
-    return as_of_join(asked, answered, ["email_address"], "time", "order_id", "response_id", "next", forward=True).select(
+    matched = as_of_join(asked, answered, ["email_address"], "time", "order_id", "response_id", "next", forward=True)
+    return matched.select(
         "order_id",
         "email_address",
         F.when(in_time, F.col("next.response_id")).alias("response_id"),

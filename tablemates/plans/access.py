@@ -14,8 +14,10 @@ def access_grants(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Files with an invalid role go to ``quarantine``. A rerun replaces both tables.
     """
     files, attendees = read_tables(spark, data_dir, "shared_files", "attendees")
-    output = OutputFolder(spark, output_dir)
-    return output.publish(grants=wanted_grants(files, attendees), quarantine=files_with_invalid_role(files)).read("grants")
+    output = OutputFolder(spark, output_dir).publish(
+        grants=wanted_grants(files, attendees), quarantine=files_with_invalid_role(files)
+    )
+    return output.read("grants")
 
 
 def grant_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

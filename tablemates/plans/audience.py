@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablemates.operators import audience
 from tablemates.operators.members import member_profiles
-from tablemates.plans.identity import read_resolved_guests
-from tablemates.plans.members import read_subscribers
-from tablemates.plans.orders import read_dated_lines, read_events
+from tablemates.plans.inputs import read_dated_lines, read_events, read_resolved_guests, read_subscribers
 from tablemates.sources.tables import read_table, read_tables
 
 
@@ -33,6 +31,8 @@ def approx_audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.estimate_reach(read_table(spark, data_dir, "guest_rows"), read_events(spark, data_dir))
 
 
-def approx_top_companies(spark: SparkSession, data_dir: str, min_share: float = 0.005, error: float = 0.001) -> DataFrame:
+def approx_top_companies(
+    spark: SparkSession, data_dir: str, min_share: float = 0.005, error: float = 0.001
+) -> DataFrame:
     """Find the companies that dominate the guest lists, with estimated counts."""
     return audience.estimate_top_companies(read_table(spark, data_dir, "guest_rows"), min_share, error)

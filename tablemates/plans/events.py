@@ -10,9 +10,8 @@ from tablemates.models.grouping import GROUP_COUNT, group_roster
 from tablemates.operators import rosters
 from tablemates.operators.calendar import one_event, undated_events
 from tablemates.operators.orders import link_orders, order_lines, summarise_orders, with_ticket_for
-from tablemates.plans.members import read_subscribers
-from tablemates.plans.orders import calendar_event_orders, read_events
-from tablemates.plans.responses import read_interests
+from tablemates.plans.inputs import read_events, read_interests, read_subscribers
+from tablemates.plans.orders import calendar_event_orders
 from tablemates.sources.output import OutputFolder
 from tablemates.sources.tables import check_schemas, read_table
 

@@ -36,7 +36,9 @@ def discussion_groups(
     grouped = grouping.form_groups(_read_attendees(spark, data_dir), listed, k, spec, spectral=spectral)
     with OutputFolder(spark, output_dir).commit() as commit:
         grouped = commit.replace("grouped_attendees", grouped)
-        stages = grouped.selectExpr("event_id", "stack(2, 'before', cluster_no, 'after', group_no) AS (stage, group_no)")
+        stages = grouped.selectExpr(
+            "event_id", "stack(2, 'before', cluster_no, 'after', group_no) AS (stage, group_no)"
+        )
         commit.replace("group_sizes", stages.groupBy(*stages.columns).agg(F.count("*").alias("n_attendees")))
     return grouped.select("attendee_id", "event_id", "cluster_no", "group_no")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablemates.operators import flags, identity, linkage
 from tablemates.operators.members import member_profiles, subscriber_profiles
 from tablemates.operators.orders import distinct_orders
-from tablemates.plans.members import read_subscribers
+from tablemates.plans.inputs import read_resolved_guests, read_subscribers, read_tier_matches
 from tablemates.scaling.lineage import materialize
 from tablemates.sources.output import OutputFolder
 from tablemates.sources.tables import read_table, read_table_as_stored, read_tables
@@ -40,7 +40,7 @@ def resolve_buyer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def guest_match_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each guest's three matches side by side, for a look at the ambiguous and conflicting ones."""
     per_tier = [f"{kind}_{tier}" for kind in ("n", "id") for tier in identity.TIERS]
-    return identity.with_conflicts(_read_tier_matches(spark, data_dir)).select("guest_id", *per_tier, "has_conflict")
+    return identity.with_conflicts(read_tier_matches(spark, data_dir)).select("guest_id", *per_tier, "has_conflict")
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each guest list whether duplicate master keys would multiply its rows in a plain join."""
-    return identity.count_fanout(_read_tier_matches(spark, data_dir), ["event_id", "list_kind"])
+    return identity.count_fanout(read_tier_matches(spark, data_dir), ["event_id", "list_kind"])
 
 
 def survey_flag_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,14 +110,6 @@ def match_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_resolved_guests(spark, data_dir).select("guest_id", "member_id", "match_tier")
 
 
-def read_resolved_guests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All guest rows with their member id and match tier."""
-    return identity.decide_member(_read_tier_matches(spark, data_dir))
-
-
-def _read_tier_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return identity.with_tier_matches(read_table(spark, data_dir, "guest_rows"), read_subscribers(spark, data_dir))
-
-
 def _one_tier(spark: SparkSession, data_dir: str, tier: str) -> DataFrame:
-    return _read_tier_matches(spark, data_dir).selectExpr("guest_id", f"n_{tier} AS n_matches", f"id_{tier} AS member_id")
+    matches = read_tier_matches(spark, data_dir)
+    return matches.selectExpr("guest_id", f"n_{tier} AS n_matches", f"id_{tier} AS member_id")

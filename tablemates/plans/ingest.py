@@ -14,7 +14,7 @@ from tablemates.operators import validation
 from tablemates.operators.identity import count_tiers, resolve_members
 from tablemates.operators.merges import merge_members, merge_orders
 from tablemates.operators.orders import line_summary
-from tablemates.plans.members import read_subscribers
+from tablemates.plans.inputs import read_subscribers
 from tablemates.scaling.lineage import materialize
 from tablemates.session import session_settings
 from tablemates.sources.output import Commit, OutputFolder

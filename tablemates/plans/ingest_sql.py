@@ -22,7 +22,7 @@ def _utc_time(value: str) -> str:
 PAGE_ELEMENTS = """
 SELECT page_id, resource, fetched_at, unnest(elements) AS element, generate_subscripts(elements, 1)::INT AS record_no
 FROM (
-    SELECT *, if(resource = 'members', json_extract(page, '$.members[*]'), json_extract(page, '$.orders[*]')) AS elements
+    SELECT *, json_extract(json_extract(page, resource), '$[*]') AS elements
     FROM (SELECT *, if(json_valid(body), body, NULL) AS page FROM api_pages)
 )
 """

@@ -18,12 +18,15 @@ from tablemates.operators.members import (
     subscriber_table,
     with_display_names,
 )
+from tablemates.plans.inputs import read_subscribers
 from tablemates.scaling.lineage import materialize
 from tablemates.sources.output import OutputFolder
 from tablemates.sources.tables import read_table, read_tables
 
 
-def active_members(spark: SparkSession, data_dir: str, output_dir: str | None = None, by_tag: bool = False) -> DataFrame:
+def active_members(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, by_tag: bool = False
+) -> DataFrame:
     """Publish the flat table of current subscribers.
 
     Writes ``subscribers``, with a column per catalog field named by display name or ``by_tag``, and
@@ -101,10 +104,5 @@ def survey_pending_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return owing_survey(member_profiles(members, {"survey_flag": SURVEY_TAG}))
 
 
-def read_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master list: the profiles of all current subscribers."""
-    return subscriber_profiles(read_table(spark, data_dir, "list_members"))
-
-
 def _with_fields_as_text(members: DataFrame) -> DataFrame:
     return members.withColumn("all_fields", fields_as_text()).drop("merge_fields")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemates.operators import sales
-from tablemates.operators.calendar import label_events, with_key_collisions
+from tablemates.operators.calendar import with_key_collisions
 from tablemates.operators.orders import (
-    date_lines,
     distinct_orders,
     line_summary,
     link_orders,
@@ -14,6 +13,7 @@ from tablemates.operators.orders import (
     unmatched_titles,
     with_ticket_for,
 )
+from tablemates.plans.inputs import read_dated_lines, read_events
 from tablemates.sources.output import OutputFolder
 from tablemates.sources.tables import read_table
 
@@ -91,15 +91,5 @@ def order_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_orders(read_table(spark, data_dir, "ticket_orders"))
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar, labelled the way tickets name its events."""
-    return label_events(read_table(spark, data_dir, "event_calendar"))
-
-
-def read_dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ticket lines, each with the one event that it is for."""
-    return date_lines(read_table(spark, data_dir, "ticket_orders"), read_events(spark, data_dir))
-
-
 def _overview(orders: DataFrame) -> DataFrame:
     return distinct_orders(orders).select("order_id", "email_address", "processed_at", *line_summary())

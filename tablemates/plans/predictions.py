@@ -10,8 +10,7 @@ from tablemates.models import matching, preferences, segments
 from tablemates.models.attendance import TurnoutModel, bookings_with_outcome
 from tablemates.operators.members import member_profiles
 from tablemates.operators.responses import Vocabulary
-from tablemates.plans.orders import read_dated_lines, read_events
-from tablemates.plans.responses import read_interests
+from tablemates.plans.inputs import read_dated_lines, read_events, read_interests
 from tablemates.scaling.lineage import materialize
 from tablemates.sources.output import OutputFolder
 from tablemates.sources.tables import read_table, read_tables
@@ -65,7 +64,9 @@ def no_show_model(
     return model.score(bookings.where(~is_earlier)).select("event_id", "buyer", "came", "show_probability")
 
 
-def topic_interest_model(spark: SparkSession, data_dir: str, cutoff: str = "2022-01-01", n_topics: int = 10) -> DataFrame:
+def topic_interest_model(
+    spark: SparkSession, data_dir: str, cutoff: str = "2022-01-01", n_topics: int = 10
+) -> DataFrame:
     """Guess the interests of buyers without an early survey answer from the events that they booked.
 
     ``actual`` shows what those who answered later did tick; the model never sees it.

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tablemates.operators import interests
 from tablemates.operators.responses import Vocabulary, current_responses, describe_vocabulary, profile_layout
-from tablemates.plans.members import read_subscribers
-from tablemates.plans.orders import read_events
+from tablemates.plans.inputs import read_events, read_interests, read_subscribers
 from tablemates.scaling.lineage import materialize
 from tablemates.session import session_settings
 from tablemates.sources.output import OutputFolder
@@ -94,11 +93,6 @@ def topics_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return Vocabulary(answers).widen(answers)
 
 
-def read_interests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address's current interests."""
-    return interests.current_interests(_read_responses(spark, data_dir))
-
-
 def _read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "survey_responses")
 

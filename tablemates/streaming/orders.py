@@ -8,8 +8,7 @@ from tablemates.operators import rosters
 from tablemates.operators.orders import link_orders
 from tablemates.operators.responses import timed_responses
 from tablemates.operators.sales import daily_tickets
-from tablemates.plans.members import read_subscribers
-from tablemates.plans.orders import read_events
+from tablemates.plans.inputs import read_events, read_subscribers
 from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import materialize
 from tablemates.sources.output import Commit, OutputFolder

@@ -32,7 +32,7 @@ def stream_topic_counts(
     ``standing_answers`` holds the votes that are counted. A topic that has lost all its votes stays
     in the stored table with a count of 0 and is not returned.
     """
-    responses = pace.read(spark, data_dir, "survey_responses").select("response_id", "submitted", "email_address", "topics")
+    responses = pace.read(spark, data_dir, "survey_responses").drop("first_name", "last_name", "imported", "remarks")
     standing = current_responses(responses).select("email_address", topic_tokens("topics").alias("topics"))
 
     def apply_batch(changed: DataFrame, commit: Commit) -> None:
