@@ -23,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options["pace"] = StreamPace(**_options_for(StreamPace, options))
     result = job(spark, **_options_for(job, options))
     if options["output_dir"]:
-        result = OutputFolder(spark, options["output_dir"]).publish(result=result).read("result")
+        result = OutputFolder(spark, options["output_dir"], options["job"]).publish(result=result).read("result")
     result.show(options["show"], truncate=60)
 
 

@@ -42,6 +42,6 @@ def event_key(label: Column | str, event_name: Column | str) -> Column:
     return F.concat(label, F.lit(SEPARATOR), event_name)
 
 
-def joined_titles(lines: Column | str) -> Column:
+def joined_titles(titles: Column | str) -> Column:
     """An order's non-null titles in line order, joined by commas; empty if it has none."""
-    return F.concat_ws(", ", as_column(lines)["product_title"])
+    return F.concat_ws(", ", titles)

@@ -14,6 +14,11 @@ def squared_distance(a: Column | str, b: Column | str) -> Column:
     return _total(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)))
 
 
+def flag_variance(mean: Column | str) -> Column:
+    """The mean squared distance of 0/1 vectors from their ``mean``, which that mean alone determines."""
+    return _total(F.transform(mean, lambda share: share * (1 - share)))
+
+
 def mean_vector(vector: str, size: int, weight: str = "1") -> Column:
     """Aggregate: the weighted mean of a vector column, one partial sum per element."""
     means = ", ".join(f"sum({weight} * {vector}[{i}]) / sum({weight})" for i in range(size))

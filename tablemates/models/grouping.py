@@ -67,10 +67,9 @@ def group_roster(roster: DataFrame, k: int = GROUP_COUNT, seed: int = SEED) -> D
     """Give each roster member with a survey answer a ``group_no``, from their ``topics`` and company."""
     answered = roster.where("response_id IS NOT NULL")
     people = with_company_spread(answered.selectExpr("event_id", "member_id AS attendee_id", "company", "topics"))
-    features = F.concat(Vocabulary(answered).vector("tokens"), F.array(COMPANY_FEATURE))
-    points = people.withColumn("tokens", F.explode_outer(F.array(topic_tokens("topics")))).select(
-        "event_id", F.col("attendee_id").alias("member_id"), features.alias("features")
-    )
+    described = Vocabulary(answered).with_vector(people, topic_tokens("topics"), "interests")
+    features = F.concat("interests", F.array(COMPANY_FEATURE))
+    points = described.select("event_id", F.col("attendee_id").alias("member_id"), features.alias("features"))
     return kmeans_per_group(points, ["event_id"], k, seed).selectExpr("event_id", "member_id", "cluster_no AS group_no")
 
 

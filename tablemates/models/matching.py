@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablemates.functions.text import non_empty
 from tablemates.models.logistic import LogisticModel
 from tablemates.scaling.joins import skew_join
+from tablemates.scaling.ranking import latest_per_key
 
 # Accented Latin letters, and the plain letter of each.
 ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
@@ -69,6 +70,12 @@ def score_matches(pairs: DataFrame, model: LogisticModel) -> DataFrame:
     return scored.withColumn("predicted", F.expr("int(match_probability >= 0.5)"))
 
 
+def best_matches(pairs: DataFrame, model: LogisticModel) -> DataFrame:
+    """Each guest's most probable pair, with the ``n_candidates`` that it was chosen from."""
+    scored = score_matches(pairs, model)
+    return latest_per_key(scored, ["guest_id"], ["match_probability", "member_id"], n_candidates=F.count("*"))
+
+
 def _folded(text: str) -> Column:
     """Only the letters and digits, in lower case and without accents."""
     return non_empty(F.regexp_replace(F.translate(F.lower(text), ACCENTED, PLAIN), r"[^\p{L}\p{N}]", ""))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemates.functions.vectors import dot, mean_vector
+from tablemates.functions.vectors import flag_variance, mean_vector
 from tablemates.models.kmeans import kmeans_per_group
 from tablemates.operators.features import BADGE_FEATURES, FeatureSpec
 from tablemates.operators.responses import Vocabulary
@@ -17,7 +17,7 @@ from tablemates.scaling.lineage import materialize
 def segment_people(interests: DataFrame, vocabulary: Vocabulary, k: int = 5, seed: int = SEED) -> DataFrame:
     """Add ``segment_no`` by one k-means over everyone's ``interests``; equal answers enter as one weighted point."""
     answers = materialize(interests.groupBy("interests").count())
-    points = answers.withColumn("features", vocabulary.vector("interests"))
+    points = vocabulary.with_vector(answers, F.col("interests"), "features")
     segments = kmeans_per_group(points, [], k, seed, weight=F.col("count"))
     return skew_join(interests, segments.selectExpr("interests", "cluster_no AS segment_no"), "interests")
 
@@ -71,7 +71,7 @@ def compare_cluster_counts(
     clusters = clustered.groupBy("k", "cluster_no").agg(
         F.sum("n_attendees").alias("n"), mean_vector("features", len(spec.topics(attendees)), "n_attendees").alias("p")
     )
-    scatter = F.col("n") * dot("p", F.transform("p", lambda share: 1 - share))
+    scatter = F.col("n") * flag_variance("p")
     totals = clusters.groupBy("k").agg(F.sum(scatter.cast("decimal(28, 10)")).cast("double"))
     within_ss = dict.fromkeys(counts, 0.0) | dict(totals.collect())
     enough = (k for k, more in zip(counts, counts[1:]) if within_ss[k] - within_ss[more] <= min_gain * within_ss[k])

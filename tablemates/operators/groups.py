@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.functions.text import non_empty, quoted
+from tablemates.functions.vectors import flag_variance, mean_vector
 from tablemates.operators.features import BADGE_FEATURES, FeatureSpec
 from tablemates.scaling.joins import with_group_totals
 
@@ -79,3 +80,25 @@ def colleague_mixing(attendees: DataFrame, group: str = "host_group", spec: Feat
             "max_colleagues",
         )
     )
+
+
+def score_grouping(attendees: DataFrame, group: str = "host_group", spec: FeatureSpec = BADGE_FEATURES) -> DataFrame:
+    """Per event: how even the groups are, the colleagues who share one, and how far interests lie apart.
+
+    ``interest_spread`` is the mean squared distance of an attendee's topics from their group's mean.
+    """
+    scatter = F.col("n") * flag_variance("mean")
+    shapes = (
+        attendees.where(F.isnotnull(group))
+        .withColumn("_interests", spec.topic_vector(attendees))
+        .groupBy("event_id", group)
+        .agg(F.count("*").alias("n"), mean_vector("_interests", len(spec.topics(attendees))).alias("mean"))
+        .groupBy("event_id")
+        .agg(
+            F.count("*").alias("n_groups"),
+            F.min("n").alias("smallest_group"),
+            F.max("n").alias("largest_group"),
+            (F.sum(scatter) / F.sum("n")).alias("interest_spread"),
+        )
+    )
+    return shapes.join(colleague_mixing(attendees, group, spec).select("event_id", "pairs_together"), "event_id")

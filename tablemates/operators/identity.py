@@ -39,10 +39,6 @@ class KeyColumns:
         """Whether the frame has both name columns, without which names are not matched."""
         return {self.first_name, self.last_name} <= set(frame.columns)
 
-    def name_keys(self) -> dict[str, Column]:
-        """The two pieces of the name key."""
-        return {"_first": match_key(quoted(self.first_name)), "_last": match_key(quoted(self.last_name))}
-
 
 TABLE_KEYS = KeyColumns()
 DISPLAY_KEYS = KeyColumns("Member ID", "Email Address", "Email Address 2", "First Name", "Last Name")
@@ -53,31 +49,56 @@ def with_match_keys(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.withColumns({column: match_key(quoted(column)) for column in columns})
 
 
+def with_address_matches(guests: DataFrame, master: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFrame:
+    """Match the guest's address to both of a member's addresses, in a single join.
+
+    Adds ``n_email`` and ``n_email2``, the members found, and ``id_email`` and ``id_email2`` where that is one.
+    """
+    addresses = F.array(match_key(quoted(keys.email)), match_key(quoted(keys.second_email)))
+    index = (
+        master.select(F.col(quoted(keys.member_id)).alias("id"), F.posexplode(addresses).alias("slot", "_address"))
+        .where("_address IS NOT NULL")
+        .groupBy("_address")
+        .agg(*_holders("email", "slot = 0"), *_holders("email2", "slot = 1"))
+    )
+    matched = skew_join(guests.withColumn("_address", match_key(quoted(keys.email))), index, "_address", "left")
+    return matched.fillna(0, ["n_email", "n_email2"]).drop("_address")
+
+
+def with_name_matches(guests: DataFrame, master: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFrame:
+    """Add ``n_name``, the members of the guest's name, and ``id_name`` where that is one.
+
+    Nobody is found for a guest table that lacks a name column.
+    """
+    if not keys.has_names(guests):
+        nobody = F.lit(None).cast(master.schema[keys.member_id].dataType)
+        return guests.withColumns({"n_name": F.lit(0).cast("long"), "id_name": nobody})
+    name = {"_first": match_key(quoted(keys.first_name)), "_last": match_key(quoted(keys.last_name))}
+    index = (
+        master.withColumns({**name, "id": F.col(quoted(keys.member_id))})
+        .where("_first IS NOT NULL AND _last IS NOT NULL")
+        .groupBy(*name)
+        .agg(*_holders("name", "true"))
+    )
+    return skew_join(guests.withColumns(name), index, list(name), "left").fillna(0, ["n_name"]).drop(*name)
+
+
 def with_tier_matches(guests: DataFrame, master: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFrame:
     """Add ``n_<tier>``, the members that each tier matches, and ``id_<tier>`` where that is one."""
-    addressed = guests.withColumn("_address", match_key(quoted(keys.email)))
-    matched = skew_join(addressed, _address_index(master, keys), "_address", "left")
-    if keys.has_names(guests):
-        named = matched.withColumns(keys.name_keys())
-        matched = skew_join(named, _name_index(master, keys), ["_first", "_last"], "left")
-    else:
-        nobody = F.lit(None).cast(master.schema[keys.member_id].dataType)
-        matched = matched.withColumns({"n_name": F.lit(0).cast("long"), "id_name": nobody})
-    counts = {f"n_{tier}": F.expr(f"coalesce(n_{tier}, 0)") for tier in TIERS}
-    sole_ids = {f"id_{tier}": F.expr(f"if(n_{tier} = 1, id_{tier}, NULL)") for tier in TIERS}
-    return matched.withColumns(counts | sole_ids).drop("_address", "_first", "_last")
+    return with_name_matches(with_address_matches(guests, master, keys), master, keys)
 
 
-def decide_member(matches: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFrame:
+def decide_member(matches: DataFrame, keys: KeyColumns = TABLE_KEYS, keep_counts: bool = False) -> DataFrame:
     """Turn tier matches into the member id, placed first, and a ``match_tier``, placed last.
 
     The first tier with exactly one member decides. If none does, the tier is ``ambiguous`` where
     some tier had several members, else ``none``.
     """
-    working = {f"{kind}_{tier}" for tier in TIERS for kind in ("n", "id")} | {keys.member_id, "match_tier"}
+    dropped = [keys.member_id, "match_tier", *(f"id_{tier}" for tier in TIERS)]
+    dropped += [] if keep_counts else [f"n_{tier}" for tier in TIERS]
     return matches.selectExpr(
         f"coalesce(id_email, id_email2, id_name) AS {quoted(keys.member_id)}",
-        *(quoted(column) for column in matches.columns if column not in working),
+        *(quoted(column) for column in matches.columns if column not in dropped),
         f"{_MATCH_TIER} AS match_tier",
     )
 
@@ -156,26 +177,7 @@ def _fanout(matches: DataFrame, keys: KeyColumns) -> list[Column]:
     ]
 
 
-def _address_index(master: DataFrame, keys: KeyColumns) -> DataFrame:
-    """Both address tiers in one table, so that the guests are joined by address only once."""
-    addresses = F.array(match_key(quoted(keys.email)), match_key(quoted(keys.second_email)))
-    return (
-        master.select(F.col(quoted(keys.member_id)).alias("id"), F.posexplode(addresses).alias("slot", "_address"))
-        .where("_address IS NOT NULL")
-        .groupBy("_address")
-        .agg(
-            F.expr("count_if(slot = 0) AS n_email"),
-            F.expr("count_if(slot = 1) AS n_email2"),
-            F.expr("min(id) FILTER (WHERE slot = 0) AS id_email"),
-            F.expr("min(id) FILTER (WHERE slot = 1) AS id_email2"),
-        )
-    )
-
-
-def _name_index(master: DataFrame, keys: KeyColumns) -> DataFrame:
-    return (
-        master.withColumns(keys.name_keys())
-        .where("_first IS NOT NULL AND _last IS NOT NULL")
-        .groupBy("_first", "_last")
-        .agg(F.count("*").alias("n_name"), F.min(quoted(keys.member_id)).alias("id_name"))
-    )
+def _holders(tier: str, condition: str) -> list[Column]:
+    count = f"count_if({condition})"
+    sole_id = f"if({count} = 1, min(id) FILTER (WHERE {condition}), NULL)"
+    return [F.expr(count).alias(f"n_{tier}"), F.expr(sole_id).alias(f"id_{tier}")]

@@ -89,9 +89,10 @@ def monthly_trend(responses: DataFrame) -> DataFrame:
             "topic",
             "n_interested",
         )
-        .withColumn("n_people", F.max("n_interested").over(Window.partitionBy("month_start")))
     )
-    return levels.where("topic IS NOT NULL").withColumn("pct", F.expr("100 * n_interested / n_people"))
+    people = levels.where("topic IS NULL").selectExpr("month_start", "n_interested AS n_people")
+    shares = skew_join(levels.where("topic IS NOT NULL"), people, "month_start")
+    return shares.withColumn("pct", F.expr("100 * n_interested / n_people"))
 
 
 def frequent_bundles(interests: DataFrame, min_support: float = 0.02) -> DataFrame:

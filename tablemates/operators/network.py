@@ -12,21 +12,29 @@ from tablemates.scaling.components import with_component
 from tablemates.scaling.joins import skew_join, with_group_totals
 from tablemates.scaling.lineage import materialize, store_iteration
 
-_PAIR = ["email_a", "email_b"]
+# Iterations in one plan share the shuffles of the unchanging graph; a longer plan is slow to optimise.
+_ITERATIONS_PER_PLAN = 3
 
 
 def repeated_meetings(attendees: DataFrame) -> DataFrame:
     """The pairs who met at ``n_events`` >= 2 events, and at how many of them they were colleagues."""
-    badges = _badges(attendees)
+    # People sort by how many companies their badges name, so that each pair is checked from the
+    # side with fewer. A shared address can carry thousands.
+    counted = with_group_totals(_badges(attendees).distinct(), "person", F.count("company").alias("n_companies"))
+    badges = materialize(counted.selectExpr("(n_companies, person AS address) AS person", "room", "company"))
     meetings = _rooms_of_recurring_pairs(badges.select("person", "room").distinct(), across_events=True)
-    employers = badges.where("company IS NOT NULL").distinct()
-    first = skew_join(meetings, employers.withColumnRenamed("person", "email_a"), ["email_a", "room"], "left")
-    second = employers.selectExpr("person AS email_b", "room", "company", "room.event_id AS as_colleagues")
+    employers = badges.where("company IS NOT NULL")
+    first = skew_join(meetings, employers.withColumnRenamed("person", "a"), ["a", "room"], "left")
+    second = employers.selectExpr("person AS b", "room", "company", "true AS as_colleagues")
     return (
-        skew_join(first, second, ["email_b", "room", "company"], "left")
-        .groupBy(*_PAIR, "room.event_id")
+        skew_join(first, second, ["b", "room", "company"], "left")
+        .groupBy(
+            F.least("a.address", "b.address").alias("email_a"),
+            F.greatest("a.address", "b.address").alias("email_b"),
+            "room.event_id",
+        )
         .agg(F.max("as_colleagues").alias("as_colleagues"))
-        .groupBy(*_PAIR)
+        .groupBy("email_a", "email_b")
         .agg(F.count("*").alias("n_events"), F.count("as_colleagues").alias("n_as_colleagues"))
         .where("n_events >= 2")
     )
@@ -41,37 +49,36 @@ def rank_connectors(attendees: DataFrame, iterations: int = 10, damping: float =
     seats = _shared_seats(_badges(attendees).select("person", "room").distinct())
     recurring = materialize(
         _rooms_of_recurring_pairs(seats.select("person", "room"), across_events=False)
-        .groupBy(*_PAIR)
+        .groupBy("a", "b")
         .agg(F.count("*").alias("n_rooms"), F.count_distinct("room.event_id").alias("n_events"))
         .selectExpr("*", "n_rooms - n_events AS surplus")
     )
-    # A correction acts like a room of two whose weight is negative.
-    ties = seats.selectExpr(
-        "person", "to_json(room) AS hub", "1L AS weight", "others AS strength", "others AS contacts"
-    ).unionByName(
-        recurring.selectExpr(
-            "explode(array(email_a, email_b)) AS person",
-            "to_json(array(email_a, email_b)) AS hub",
-            "-surplus AS weight",
-            "-surplus AS strength",
-            "1 - n_rooms AS contacts",
-        )
+    # Each correction is one more hub with a negative weight: of two people, or of one for their own part.
+    in_rooms = seats.selectExpr(
+        "person", "string(room) AS hub", "1L AS weight", "others AS strength", "others AS contacts"
     )
+    in_pairs = recurring.selectExpr(
+        "explode(array(a, b))", "to_json(array(a, b))", "-surplus", "-surplus", "1 - n_rooms"
+    )
+    shared = in_rooms.union(in_pairs)
     people = materialize(
-        ties.groupBy("person").agg(
+        shared.groupBy("person").agg(
             F.sum("contacts").alias("n_contacts"), F.sum("strength").alias("strength"), F.sum("weight").alias("own")
         )
     )
-    ties = materialize(ties.where("weight != 0").select("person", "hub", "weight"))
+    alone = people.selectExpr("person", "to_json(array(person))", "-own")
+    ties = shared.where("weight != 0").select("person", "hub", "weight").union(alone)
+    ties = store_iteration(skew_join(ties, people.select("person", "strength"), "person"))
+
     even_share = 1 / max(people.count(), 1)
-    scores = people.withColumn("score", F.lit(even_share))
-    for _ in range(iterations):
-        sent = skew_join(ties, scores.selectExpr("person", "score / strength AS sent"), "person")
-        pooled = sent.groupBy("hub").agg(F.sum("sent").alias("pooled"))
-        received = skew_join(ties, pooled, "hub").groupBy("person").agg(F.expr("sum(weight * pooled) AS received"))
-        score = (1 - damping) * even_share + damping * F.expr("received - own * score / strength")
-        scores = store_iteration(scores.join(received, "person").withColumn("score", score).drop("received"))
-    return scores.selectExpr("person AS email_address", "n_contacts", "score")
+    scores = people.select("person", F.lit(even_share).alias("score"))
+    score = (1 - damping) * even_share + damping * F.expr("sum(weight * pooled)")
+    for done in range(1, iterations + 1):
+        pooled = skew_join(ties, scores, "person").groupBy("hub").agg(F.expr("sum(score / strength) AS pooled"))
+        scores = skew_join(ties, pooled, "hub").groupBy("person").agg(score.alias("score"))
+        if done % _ITERATIONS_PER_PLAN == 0:
+            scores = store_iteration(scores)
+    return people.join(scores, "person").selectExpr("person AS email_address", "n_contacts", "score")
 
 
 def find_circles(attendees: DataFrame, min_events: int = 2, min_cohesion: float = 0.5) -> DataFrame:
@@ -140,7 +147,7 @@ def _closest_circles(presence: DataFrame, min_cohesion: float) -> DataFrame:
 
 
 def _rooms_of_recurring_pairs(seats: DataFrame, across_events: bool) -> DataFrame:
-    """Rows ``(email_a, email_b, room)`` for all rooms shared by two people who share at least two.
+    """Rows ``(a, b, room)`` with ``a < b``, for all rooms shared by two people who share at least two.
 
     Two people and two rooms form a four-cycle. Each cycle is found from its busiest corner, along
     the two paths to the opposite corner (Chiba and Nishizeki, 1985). A path never leads through a
@@ -150,7 +157,7 @@ def _rooms_of_recurring_pairs(seats: DataFrame, across_events: bool) -> DataFram
     counted = with_group_totals(seats, "person", F.count("*").alias("n_rooms")).where("n_rooms > 1")
     counted = with_group_totals(counted, "room", F.count("*").alias("n_people")).where("n_people > 1")
     person = "(n_rooms AS degree, person AS person, if(false, room, NULL) AS room)"
-    room = "(n_people AS degree, string(NULL) AS person, room AS room)"
+    room = "(n_people AS degree, if(false, person, NULL) AS person, room AS room)"
     steps = materialize(counted).selectExpr(
         f"inline(array(({person} AS middle, {room} AS corner), ({room} AS middle, {person} AS corner)))"
     )
@@ -165,8 +172,8 @@ def _rooms_of_recurring_pairs(seats: DataFrame, across_events: bool) -> DataFram
     )
     in_both = cycles.where("start.person IS NULL").selectExpr("array(start.room, end.room)", "middle.person")
     from_rooms = (
-        skew_join(in_both.toDF("rooms", "email_a"), in_both.toDF("rooms", "email_b"), "rooms")
-        .where("email_a < email_b")
-        .select(*_PAIR, F.explode("rooms").alias("room"))
+        skew_join(in_both.toDF("rooms", "a"), in_both.toDF("rooms", "b"), "rooms")
+        .where("a < b")
+        .select("a", "b", F.explode("rooms").alias("room"))
     )
     return from_rooms.union(from_people).distinct()

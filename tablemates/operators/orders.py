@@ -26,7 +26,7 @@ def with_ticket_for(orders: DataFrame, event_date: str | datetime.date, event_na
 
 def summarise_orders(orders: DataFrame) -> DataFrame:
     """Per order, the buyer's address and all its titles in line order."""
-    titles = joined_titles("lines").alias("order_line_product_titles")
+    titles = joined_titles("lines.product_title").alias("order_line_product_titles")
     return orders.select("order_id", "customer.email_address", titles).distinct()
 
 
@@ -34,7 +34,7 @@ def line_summary() -> list[Column]:
     """An order's ``n_lines``, joined ``titles`` and ``total_quantity``, none of them ever null."""
     return [
         F.expr("coalesce(array_size(lines), 0) AS n_lines"),
-        joined_titles("lines").alias("titles"),
+        joined_titles("lines.product_title").alias("titles"),
         F.expr("coalesce(aggregate(array_compact(lines.quantity), 0L, (sum, n) -> sum + n), 0) AS total_quantity"),
     ]
 
@@ -55,10 +55,10 @@ def link_orders(orders: DataFrame, events: DataFrame) -> DataFrame:
 
     Titles carry no year, so events that share a label and name each get all those orders.
     """
-    keys = F.transform("lines.product_title", title_event_key)
     per_event = (
-        distinct_orders(orders)
-        .select("order_id", "email_address", joined_titles("lines").alias("titles"), keys.alias("keys"))
+        orders.selectExpr("order_id", "customer.email_address", "lines.product_title AS titles")
+        .distinct()
+        .withColumns({"keys": F.transform("titles", title_event_key), "titles": joined_titles("titles")})
         .withColumn("event_key", F.explode_outer(F.array_distinct("keys")))
         .withColumn("n_matching_lines", F.expr("size(filter(keys, key -> key = event_key))"))
     )

@@ -21,6 +21,7 @@ PROFILE_HEADINGS = {
     "last_name": "Last Name",
     "survey_timestamp": "Survey Timestamp",
 }
+HASHED_PLACES = 256
 
 
 def addressed_responses(responses: DataFrame) -> DataFrame:
@@ -57,11 +58,9 @@ def with_topic_columns(responses: DataFrame, topics: Sequence[str]) -> DataFrame
     names = [TOPIC_PREFIX + topic for topic in topics]
     if responses.sparkSession.conf.get("spark.sql.caseSensitive").lower() != "true":
         names = distinct_names(names)
-    flags = F.transform(_as_array(topics), lambda topic: F.array_contains("_tokens", topic).cast("int"))
-    return (
-        _with_tokens(responses)
-        .withColumn("_flags", flags)
-        .selectExpr("* EXCEPT (_tokens, _flags)", *(f"_flags[{i}] AS {quoted(name)}" for i, name in enumerate(names)))
+    flags = [f"int(array_contains(_places, {place})) AS {quoted(name)}" for place, name in enumerate(names)]
+    return responses.withColumn("_places", _places(topic_tokens("topics"), topics)).selectExpr(
+        "* EXCEPT (_places)", *flags
     )
 
 
@@ -86,33 +85,35 @@ class Vocabulary:
 
     def with_indicators(self, responses: DataFrame) -> DataFrame:
         """Append ``indicators``, one character ``0`` or ``1`` per token, and ``n_topics``, the ones."""
-        tokenised = _with_tokens(responses)
         if self.topics is None:
-            encoded = self._encode_by_join(tokenised)
+            placed, size = self._with_places_by_join(responses), self._table.count()
         else:
-            digits = F.transform(_as_array(self.topics), lambda topic: F.array_contains("_tokens", topic).cast("int"))
-            encoded = tokenised.withColumn("indicators", F.array_join(digits, ""))
-        return encoded.withColumn("n_topics", F.size("_tokens")).drop("_tokens")
-
-    def vector(self, tokens: Column | str, hashed_size: int = 256) -> Column:
-        """The tokens as a 0/1 vector. Too large a vocabulary is hashed into ``hashed_size`` places."""
-        if self.topics is not None:
-            return F.transform(_as_array(self.topics), lambda topic: F.array_contains(tokens, topic).cast("double"))
-        places = F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(hashed_size)))
-        every_place = F.sequence(F.lit(0), F.lit(hashed_size - 1))
-        return F.transform(every_place, lambda place: F.array_contains(places, place).cast("double"))
-
-    def _encode_by_join(self, tokenised: DataFrame) -> DataFrame:
-        places = materialize(with_position(self._table, [], ["topic"], "place"))
-        ticks = tokenised.select("response_id", F.explode("_tokens").alias("topic"))
-        up_to_last_tick = "aggregate(sort_array(collect_list(place)), '', (s, p) -> rpad(s, int(p), '0') || '1')"
-        prefixes = skew_join(ticks, places, "topic").groupBy("response_id").agg(F.expr(up_to_last_tick).alias("_head"))
-        return (
-            skew_join(tokenised, prefixes, "response_id", "left")
-            .withColumn("indicators", F.rpad(F.coalesce("_head", F.lit("")), places.count(), "0"))
-            .drop("_head")
+            placed = responses.withColumn("_places", _places(topic_tokens("topics"), self.topics))
+            size = len(self.topics)
+        return placed.selectExpr(
+            "* EXCEPT (_places)",
+            f"rpad(aggregate(_places, '', (text, place) -> rpad(text, place, '0') || '1'), {size}, '0') AS indicators",
+            "size(_places) AS n_topics",
         )
 
+    def with_vector(self, frame: DataFrame, tokens: Column, name: str) -> DataFrame:
+        """Append the tokens as a 0/1 vector. Too large a vocabulary is hashed into ``HASHED_PLACES``."""
+        if self.topics is None:
+            places, size = F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(HASHED_PLACES))), HASHED_PLACES
+        else:
+            places, size = _places(tokens, self.topics), len(self.topics)
+        flags = ", ".join(f"array_contains(_places, {place})" for place in range(size))
+        vector = F.expr(f"CAST(array({flags}) AS array<double>)")
+        return frame.withColumn("_places", places).withColumn(name, vector).drop("_places")
+
+    def _with_places_by_join(self, responses: DataFrame) -> DataFrame:
+        numbered = with_position(materialize(self._table), [], ["topic"], "place")
+        ticks = responses.select("response_id", F.explode(topic_tokens("topics")).alias("topic"))
+        own_places = F.expr("sort_array(collect_list(int(place))) AS _places")
+        places = skew_join(ticks, numbered, "topic").groupBy("response_id").agg(own_places)
+        placed = skew_join(responses, places, "response_id", "left")
+        return placed.withColumn("_places", F.expr("coalesce(_places, array())"))
+
 
 def describe_vocabulary(responses: DataFrame) -> DataFrame:
     """Per token: its column, its use in all and in current responses, and its number of spellings."""
@@ -138,10 +139,7 @@ def describe_vocabulary(responses: DataFrame) -> DataFrame:
     )
 
 
-def _with_tokens(responses: DataFrame) -> DataFrame:
-    # A generator keeps the optimiser from moving the split into the loop over the vocabulary.
-    return responses.withColumn("_tokens", F.explode_outer(F.array(topic_tokens("topics"))))
-
-
-def _as_array(topics: Sequence[str]) -> Column:
-    return F.lit(list(topics)).cast("array<string>")
+def _places(tokens: Column, topics: Sequence[str]) -> Column:
+    """The place of each token in ``topics``, from 0; -1 if it is not there."""
+    listed = F.lit(list(topics)).cast("array<string>")
+    return F.transform(tokens, lambda token: (F.array_position(listed, token) - 1).cast("int"))

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tablemates.functions.text import non_empty
 from tablemates.functions.vectors import mean_vector, squared_distance
 from tablemates.operators.features import BADGE_FEATURES, FeatureSpec
-from tablemates.scaling.joins import skew_join
+from tablemates.scaling.joins import skew_join, with_group_totals
+from tablemates.scaling.lineage import materialize
 from tablemates.scaling.ranking import top_per_group
-from tablemates.scaling.tasks import as_codes, in_tasks, with_tiles
+from tablemates.scaling.tasks import as_codes, in_tasks, salted_join, with_tiles
 from tablemates.session import max_group_rows
 
 TIE_TOLERANCE = 1e-9
+_GROUPS_PER_TASK = 256
 _PATTERNS_PER_STEP = 128
 
 
@@ -32,17 +34,16 @@ def suggest_groups(attendees: DataFrame, group: str = "host_group", spec: Featur
     )
     seated = people.where("suggested_group IS NOT NULL")
     late = people.where("suggested_group IS NULL").drop("suggested_group")
-    centres = seated.groupBy("event_id", "suggested_group").agg(
-        mean_vector("interests", len(spec.topics(attendees))).alias("centre")
-    )
+    centre = mean_vector("interests", len(spec.topics(attendees))).alias("centre")
+    centres = seated.groupBy("event_id", "suggested_group").agg(centre)
     asker = ["event_id", "interests"]
-    distances = skew_join(centres, late.select(*asker).distinct(), "event_id").withColumn(
-        "squared_distance", squared_distance("interests", "centre")
+    distances = materialize(
+        salted_join(centres, late.select(*asker).distinct(), ["event_id"], "suggested_group", _GROUPS_PER_TASK)
+        .groupBy(*asker, squared_distance("interests", "centre").alias("squared_distance"))
+        .agg(F.min("suggested_group").alias("suggested_group"))
     )
-    least = distances.groupBy(*asker).agg(F.min("squared_distance").alias("least"))
     nearest = (
-        skew_join(centres, least, "event_id")
-        .withColumn("squared_distance", squared_distance("interests", "centre"))
+        with_group_totals(distances, asker, F.min("squared_distance").alias("least"))
         .where(F.col("squared_distance") <= F.col("least") + TIE_TOLERANCE)
         .groupBy(*asker)
         .agg(F.min("suggested_group"), F.min_by("squared_distance", "suggested_group"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.functions.text import quoted
-from tablemates.scaling.joins import skew_join, with_group_totals
+from tablemates.scaling.joins import skew_join
 from tablemates.scaling.ordered import with_position, with_total_before
 
 SEED = 888
@@ -26,19 +26,21 @@ def halve_groups(
     ``n_moved``, the size of the half that leaves, and the attendee's ``new_group``.
     """
     grouped = attendees.where(F.isnotnull(group))
-    drawn = _with_draw(with_group_totals(grouped, ["event_id", group], F.count("*").alias("_size")), group, seed)
+    sizes = grouped.groupBy("event_id", group).agg(F.count("*").alias("_size"))
     if isinstance(listed, DataFrame):
-        drawn = skew_join(drawn, listed.selectExpr("event_id", "groups_to_split AS _listed"), "event_id", "left")
+        sizes = skew_join(sizes, listed.selectExpr("event_id", "groups_to_split AS _listed"), "event_id", "left")
     else:
-        drawn = drawn.withColumn("_listed", F.lit(list(listed)).cast("array<int>"))
+        sizes = sizes.withColumn("_listed", F.lit(list(listed)).cast("array<int>"))
     label = quoted(group)
     listed_below = f"size(filter(array_distinct(coalesce(_listed, array())), other -> other < {label}))"
-    return (
-        drawn.withColumn("base_group", F.expr(f"{label} + {listed_below}"))
-        .withColumn("n_moved", F.expr(f"if(array_contains(_listed, {label}), {_half('_size')}, 0)"))
-        .withColumn("new_group", F.expr("base_group + int(_draw < n_moved)"))
-        .drop("_size", "_draw", "_listed")
+    moves = sizes.selectExpr(
+        "event_id",
+        label,
+        f"{label} + {listed_below} AS base_group",
+        f"if(array_contains(_listed, {label}), {_half('_size')}, 0) AS n_moved",
     )
+    drawn = skew_join(_with_draw(grouped, group, seed), moves, ["event_id", group])
+    return drawn.withColumn("new_group", F.expr("base_group + int(_draw < n_moved)")).drop("_draw")
 
 
 def halve_until_fit(attendees: DataFrame, max_size: int = 8, group: str = "host_group", seed: int = SEED) -> DataFrame:

@@ -14,7 +14,7 @@ def access_grants(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Files with an invalid role go to ``quarantine``. A rerun replaces both tables.
     """
     files, attendees = read_tables(spark, data_dir, "shared_files", "attendees")
-    output = OutputFolder(spark, output_dir).publish(
+    output = OutputFolder(spark, output_dir, "access_grants").publish(
         grants=wanted_grants(files, attendees), quarantine=files_with_invalid_role(files)
     )
     return output.read("grants")
@@ -29,7 +29,7 @@ def grant_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | N
     files, attendees = read_tables(spark, data_dir, "shared_files", "attendees")
     compared = materialize(reconcile_grants(files, attendees))
     requests = compared.where("action IN ('create', 'change')")
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "grant_reconciliation")
     queued = output.read_or_empty("outbox", like=requests)
     with output.commit() as commit:
         commit.append("outbox", requests.join(queued, ["file_id", "email_address", "wanted_role"], "left_anti"))

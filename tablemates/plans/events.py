@@ -33,7 +33,7 @@ def rsvp_without_survey(
     undated = undated_events(events)
     if event_date is not None:
         orders, events = with_ticket_for(orders, event_date, event_name), one_event(events, event_date, event_name)
-    OutputFolder(spark, output_dir).publish(undated_events=undated)
+    OutputFolder(spark, output_dir, "rsvp_without_survey").publish(undated_events=undated)
     owing = rosters.orders_owing_survey(link_orders(orders, events), read_subscribers(spark, data_dir))
     return owing.selectExpr(
         "event_id", "order_id", "member_id", "* EXCEPT (event_id, order_id, member_id, n_matching_lines)"
@@ -53,7 +53,7 @@ def survey_reminder_list(
     reminders = rosters.one_reminder_per_address(
         rosters.orders_owing_survey(linked, read_subscribers(spark, data_dir)), coming
     )
-    return OutputFolder(spark, output_dir).publish(**{table: reminders}).read(table)
+    return OutputFolder(spark, output_dir, "survey_reminder_list").publish(**{table: reminders}).read(table)
 
 
 def event_roster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def event_roster(spark: SparkSession, data_dir: str, output_dir: str | None = No
     roster = rosters.build_roster(
         calendar_event_orders(spark, data_dir), read_subscribers(spark, data_dir), read_interests(spark, data_dir)
     )
-    return OutputFolder(spark, output_dir).publish(rosters=roster).read("rosters")
+    return OutputFolder(spark, output_dir, "event_roster").publish(rosters=roster).read("rosters")
 
 
 def orders_members_join(spark: SparkSession, data_dir: str, normalize_email: bool = True) -> DataFrame:
@@ -81,7 +81,7 @@ def event_preparation_run(
     check_schemas(spark, data_dir, "event_calendar", "ticket_orders", "list_members", "survey_responses")
     orders, events = read_table(spark, data_dir, "ticket_orders"), read_events(spark, data_dir)
     subscribers, interests = read_subscribers(spark, data_dir), read_interests(spark, data_dir)
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "event_preparation_run")
     stages: dict[str, Callable[[], DataFrame]] = {
         "quarantine": lambda: _unreadable_inputs(events, orders),
         "event_orders": lambda: link_orders(orders, events).drop("n_matching_lines"),

@@ -1,6 +1,7 @@
 """Jobs that form, inspect and adjust discussion groups."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tablemates.models.projection import with_principal_coordinates
 from tablemates.models.spectral import with_spectral_labels
 from tablemates.operators import features, groups, seating, splitting
 from tablemates.operators.features import BADGE_FEATURES, COMPANY_FEATURE, FeatureSpec
+from tablemates.operators.linkage import company_families, with_canonical_company
 from tablemates.scaling.lineage import materialize
 from tablemates.sources.output import OutputFolder
 from tablemates.sources.tables import read_table, read_table_as_stored
@@ -34,7 +36,7 @@ def discussion_groups(
     spec = FeatureSpec(ignored_topics=ignored_topics, company_scaling=company_scaling)
     listed = read_table(spark, data_dir, "event_calendar") if groups_to_split is None else groups_to_split
     grouped = grouping.form_groups(_read_attendees(spark, data_dir), listed, k, spec, spectral=spectral)
-    with OutputFolder(spark, output_dir).commit() as commit:
+    with OutputFolder(spark, output_dir, "discussion_groups").commit() as commit:
         grouped = commit.replace("grouped_attendees", grouped)
         stages = grouped.selectExpr(
             "event_id", "stack(2, 'before', cluster_no, 'after', group_no) AS (stage, group_no)"
@@ -55,6 +57,26 @@ def balanced_groups(spark: SparkSession, data_dir: str, max_size: int = 8) -> Da
     return grouping.balance_groups(_read_attendees(spark, data_dir), max_size)
 
 
+def company_family_groups(spark: SparkSession, data_dir: str, max_size: int = 8) -> DataFrame:
+    """Form balanced groups that also part colleagues whose badges spell their company differently."""
+    attendees = _read_attendees(spark, data_dir)
+    tidied = materialize(with_canonical_company(attendees, company_families(attendees)))
+    return grouping.balance_groups(tidied, max_size)
+
+
+def grouping_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each host's own groups beside k-means and balanced groups of the same people."""
+    seated = _read_attendees(spark, data_dir).where("host_group IS NOT NULL")
+    scores = {
+        "host": groups.score_grouping(seated),
+        "kmeans": groups.score_grouping(materialize(grouping.cluster_attendees(seated)), "cluster_no"),
+        "balanced": groups.score_grouping(
+            materialize(seated.join(grouping.balance_groups(seated), ["attendee_id", "event_id"])), "group_no"
+        ),
+    }
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("method"), "*") for name, rows in scores.items()))
+
+
 def feature_matrix(
     spark: SparkSession,
     data_dir: str,

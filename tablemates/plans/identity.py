@@ -1,5 +1,7 @@
 """Jobs that tell who is who across the mailing list, guest lists and orders."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemates.operators import flags, identity, linkage
@@ -21,13 +23,12 @@ def resolve_member_ids(spark: SparkSession, data_dir: str, output_dir: str | Non
     plain joins would have multiplied them.
     """
     guests, master = read_table_as_stored(spark, data_dir, "guest_rows"), read_subscribers(spark, data_dir)
-    matches = materialize(identity.with_tier_matches(guests, master))
-    output = OutputFolder(spark, output_dir).publish(
-        guests=identity.decide_member(matches),
-        duplicate_keys=identity.duplicate_keys(master),
-        match_report=identity.match_report(matches),
-    )
-    return output.read("guests").select("member_id", *(c for c in _GUEST_COLUMNS if c in guests.columns), "match_tier")
+    resolved = identity.decide_member(identity.with_tier_matches(guests, master), keep_counts=True)
+    with OutputFolder(spark, output_dir, "resolve_member_ids").commit() as commit:
+        resolved = commit.replace("guests", resolved)
+        commit.replace("match_report", identity.match_report(resolved))
+        commit.replace("duplicate_keys", identity.duplicate_keys(master))
+    return resolved.select("member_id", *(name for name in _GUEST_COLUMNS if name in guests.columns), "match_tier")
 
 
 def resolve_buyer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def survey_flag_sync(spark: SparkSession, data_dir: str, output_dir: str | None
     members, responses = read_tables(spark, data_dir, "list_members", "survey_responses")
     corrections = materialize(flags.flag_corrections(subscriber_profiles(members), responses))
     updates = flags.as_status_updates(corrections)
-    OutputFolder(spark, output_dir).publish(
+    OutputFolder(spark, output_dir, "survey_flag_sync").publish(
         status_updates=updates, members=flags.set_flags(members, updates.select("member_id", "status"))
     )
     return corrections
@@ -92,17 +93,17 @@ def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_primary_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each guest by the members' primary address only."""
-    return _one_tier(spark, data_dir, "email")
+    return _one_tier(spark, data_dir, identity.with_address_matches, "email")
 
 
 def match_secondary_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each guest by the members' second address only."""
-    return _one_tier(spark, data_dir, "email2")
+    return _one_tier(spark, data_dir, identity.with_address_matches, "email2")
 
 
 def match_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each guest by first and last name only."""
-    return _one_tier(spark, data_dir, "name")
+    return _one_tier(spark, data_dir, identity.with_name_matches, "name")
 
 
 def match_priority(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +111,6 @@ def match_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_resolved_guests(spark, data_dir).select("guest_id", "member_id", "match_tier")
 
 
-def _one_tier(spark: SparkSession, data_dir: str, tier: str) -> DataFrame:
-    matches = read_tier_matches(spark, data_dir)
+def _one_tier(spark: SparkSession, data_dir: str, match: Callable[..., DataFrame], tier: str) -> DataFrame:
+    matches = match(read_table(spark, data_dir, "guest_rows"), read_subscribers(spark, data_dir))
     return matches.selectExpr("guest_id", f"n_{tier} AS n_matches", f"id_{tier} AS member_id")

@@ -19,7 +19,7 @@ from tablemates.scaling.lineage import materialize
 from tablemates.session import session_settings
 from tablemates.sources.output import Commit, OutputFolder
 from tablemates.sources.pages import JSON_SETTINGS, parse_member_pages, parse_order_pages, read_page_files
-from tablemates.sources.sheets import parse_sheets, read_sheet_files
+from tablemates.sources.sheets import parse_sheets, read_sheet_files, sheet_cells
 from tablemates.sources.tables import check_schemas, read_table
 
 _PAGE_PARSERS = {"members": parse_member_pages, "orders": parse_order_pages}
@@ -29,7 +29,7 @@ def member_pages_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
 ) -> DataFrame:
     """Add new member pages, from the table or from JSON files in ``pages_dir``, to ``member_records``."""
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "member_pages_ingest")
     with output.commit() as commit:
         commit.append("member_records", _load_pages(commit, data_dir, pages_dir, "members"))
     return output.read("member_records").select(
@@ -46,7 +46,7 @@ def order_pages_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
 ) -> DataFrame:
     """Add new order pages, from the table or from JSON files in ``pages_dir``, to ``order_records``."""
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "order_pages_ingest")
     with output.commit() as commit:
         commit.append("order_records", _load_pages(commit, data_dir, pages_dir, "orders"))
     return output.read("order_records").select("page_id", "record_no", "fetched_at", *_order_summary())
@@ -56,7 +56,8 @@ def member_snapshot_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
 ) -> DataFrame:
     """Merge fetched pages into the ``members`` snapshot, never letting a stale record replace a newer one."""
-    stored, output = read_table(spark, data_dir, "list_members"), OutputFolder(spark, output_dir)
+    stored = read_table(spark, data_dir, "list_members")
+    output = OutputFolder(spark, output_dir, "member_snapshot_upsert")
     merged = _merge_pages(output, data_dir, pages_dir, "members", lambda fetched: merge_members(stored, fetched))
     return merged.select(*_member_summary(), "last_changed", "outcome", "page_id")
 
@@ -65,7 +66,8 @@ def order_table_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
 ) -> DataFrame:
     """Keep one clean copy of each order in ``orders``: without repeats, with amended and missed ones."""
-    stored, output = read_table(spark, data_dir, "ticket_orders"), OutputFolder(spark, output_dir)
+    stored = read_table(spark, data_dir, "ticket_orders")
+    output = OutputFolder(spark, output_dir, "order_table_upsert")
     merged = _merge_pages(output, data_dir, pages_dir, "orders", lambda fetched: merge_orders(stored, fetched))
     return merged.select(*_order_summary(), "outcome")
 
@@ -74,20 +76,25 @@ def sheet_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sheets_dir: str | None = None
 ) -> DataFrame:
     """Add new guest sheets, from the table or from CSV files in ``sheets_dir``, to ``sheet_guests``."""
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir, "sheet_ingest")
     sheets = _read_sheets(spark, data_dir, sheets_dir)
     with output.commit() as commit:
         commit.append("sheet_guests", _load_once(commit, sheets, "sheet_id", "loaded_sheets", parse_sheets))
     return output.read("sheet_guests")
 
 
+def sheet_scan(spark: SparkSession, data_dir: str, sheets_dir: str | None = None) -> DataFrame:
+    """Show every filled cell of the uploaded sheets under its own heading, whatever the headings are."""
+    return sheet_cells(_read_sheets(spark, data_dir, sheets_dir))
+
+
 def sheet_match_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sheets_dir: str | None = None
 ) -> DataFrame:
     """Take all guest sheets from CSV to ``matched_guests``, and report how well each sheet matched."""
     sheets = _read_sheets(spark, data_dir, sheets_dir)
     guests, rejects = _split_rejects(materialize(parse_sheets(sheets)))
-    output = OutputFolder(spark, output_dir).publish(
+    output = OutputFolder(spark, output_dir, "sheet_match_report").publish(
         matched_guests=resolve_members(guests, read_subscribers(spark, data_dir)), quarantine=rejects
     )
     counts = count_tiers(output.read("matched_guests"), ["sheet_id"])
@@ -101,7 +108,8 @@ def input_validation_report(spark: SparkSession, data_dir: str, output_dir: str
     """
     check_schemas(spark, data_dir, *validation.CHECKED_TABLES)
     rules = validation.input_rules({name: read_table(spark, data_dir, name) for name in validation.CHECKED_TABLES})
-    output = OutputFolder(spark, output_dir).publish(failures=validation.failing_items(rules))
+    output = OutputFolder(spark, output_dir, "input_validation_report")
+    output.publish(failures=validation.failing_items(rules))
     return validation.summarise_checks(rules, output.read("failures"))
 
 

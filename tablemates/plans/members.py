@@ -34,7 +34,7 @@ def active_members(
     """
     members, catalog_rows = read_tables(spark, data_dir, "list_members", "field_catalog")
     catalog = FieldCatalog.from_table(catalog_rows)
-    OutputFolder(spark, output_dir).publish(
+    OutputFolder(spark, output_dir, "active_members").publish(
         subscribers=subscriber_table(members, catalog, by_tag), shared_field_names=shared_field_names(catalog_rows)
     )
     return subscriber_profiles(members, catalog.profile_tags())
@@ -54,7 +54,7 @@ def member_status_update(spark: SparkSession, data_dir: str, output_dir: str | N
     checked = materialize(flags.check_updates(updates, members))
     winners = flags.winning_updates(checked.where("reason IS NULL")).select("member_id", "status", "update_id")
     updated = flags.set_flags(members, winners)
-    OutputFolder(spark, output_dir).publish(
+    OutputFolder(spark, output_dir, "member_status_update").publish(
         members=updated.select(*members.columns), quarantine=checked.where("reason IS NOT NULL")
     )
     return updated.select(

@@ -39,7 +39,7 @@ def order_lines_parsed(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Flatten orders into the table ``order_lines``, each title cut into date label, event and ticket."""
     lines = order_lines(read_table(spark, data_dir, "ticket_orders"))
     table = lines.selectExpr("* EXCEPT (processed_at, quantity, price_cents)", "quantity", "price_cents")
-    return OutputFolder(spark, output_dir).publish(order_lines=table).read("order_lines")
+    return OutputFolder(spark, output_dir, "order_lines_parsed").publish(order_lines=table).read("order_lines")
 
 
 def calendar_event_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from tablemates.functions.dates import parse_date
 from tablemates.models import matching, preferences, segments
 from tablemates.models.attendance import TurnoutModel, bookings_with_outcome
+from tablemates.models.logistic import LogisticModel
+from tablemates.operators.linkage import near_name_matches
 from tablemates.operators.members import member_profiles
 from tablemates.operators.responses import Vocabulary
-from tablemates.plans.inputs import read_dated_lines, read_events, read_interests
+from tablemates.plans.inputs import (
+    read_dated_lines,
+    read_events,
+    read_interests,
+    read_resolved_guests,
+    read_subscribers,
+)
 from tablemates.scaling.lineage import materialize
 from tablemates.sources.output import OutputFolder
 from tablemates.sources.tables import read_table, read_tables
@@ -24,7 +32,8 @@ def interest_segments(spark: SparkSession, data_dir: str, output_dir: str | None
     people = materialize(read_interests(spark, data_dir))
     vocabulary = Vocabulary(read_table(spark, data_dir, "survey_responses"))
     segmented = materialize(segments.segment_people(people, vocabulary, k))
-    output = OutputFolder(spark, output_dir).publish(segments=segments.describe_segments(segmented))
+    output = OutputFolder(spark, output_dir, "interest_segments")
+    output.publish(segments=segments.describe_segments(segmented))
     placed = segments.with_distance_to_segment(segmented, output.read("segments"))
     return placed.select("email_address", "segment_no", "squared_distance")
 
@@ -39,16 +48,34 @@ def guest_match_model(
 ) -> DataFrame:
     """Learn from organisers' verdicts whether a guest and a member are one person, and score the later pairs.
 
-    Writes ``model``, which ``LogisticModel.from_table`` loads for ``matching.score_matches``.
+    Writes ``model``, for ``guest_match_suggestions`` or ``LogisticModel.from_table`` to load.
     """
     is_earlier = F.to_date("reviewed_at") < parse_date(cutoff)
     verdicts, guests, members = read_tables(spark, data_dir, "match_reviews", "guest_rows", "list_members")
     pairs = materialize(matching.with_match_features(verdicts, guests, member_profiles(members)))
     model = matching.fit_match_model(pairs.where(is_earlier))
-    OutputFolder(spark, output_dir).publish(model=model.to_table(spark))
+    OutputFolder(spark, output_dir, "guest_match_model").publish(model=model.to_table(spark))
     return matching.score_matches(pairs.where(~is_earlier), model).drop("reviewed_at")
 
 
+def guest_match_suggestions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, max_edits: int = 2
+) -> DataFrame:
+    """Name the likeliest member for each undecided guest, among those whose names are spelled alike.
+
+    Uses the model that ``guest_match_model`` saved in ``model_dir``, or else learns from all verdicts.
+    """
+    verdicts, guests, members = read_tables(spark, data_dir, "match_reviews", "guest_rows", "list_members")
+    profiles = member_profiles(members)
+    if model_dir:
+        model = LogisticModel.from_table(OutputFolder(spark, model_dir).read("model"))
+    else:
+        model = matching.fit_match_model(matching.with_match_features(verdicts, guests, profiles))
+    undecided = read_resolved_guests(spark, data_dir).where("member_id IS NULL")
+    candidates = near_name_matches(undecided, read_subscribers(spark, data_dir), max_edits)
+    return matching.best_matches(matching.with_match_features(candidates, guests, profiles), model)
+
+
 def no_show_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = "2023-01-01"
 ) -> DataFrame:
@@ -60,7 +87,8 @@ def no_show_model(
     guests = read_table(spark, data_dir, "guest_rows")
     bookings = materialize(bookings_with_outcome(read_dated_lines(spark, data_dir), guests))
     model = TurnoutModel.fit(bookings.where(is_earlier))
-    OutputFolder(spark, output_dir).publish(model=model.regression.to_table(spark), history=model.history)
+    output = OutputFolder(spark, output_dir, "no_show_model")
+    output.publish(model=model.regression.to_table(spark), history=model.history)
     return model.score(bookings.where(~is_earlier)).select("event_id", "buyer", "came", "show_probability")
 
 
@@ -94,4 +122,4 @@ def event_invitations(
     ranked = preferences.rank_invitees(
         read_dated_lines(spark, data_dir), read_events(spark, data_dir), cutoff, size, excluded
     )
-    return OutputFolder(spark, output_dir).publish(invitations=ranked).read("invitations")
+    return OutputFolder(spark, output_dir, "event_invitations").publish(invitations=ranked).read("invitations")

@@ -24,7 +24,7 @@ def all_responses(
     responses = _read_responses(spark, data_dir).withColumn("email_address", F.lower("email_address"))
     vocabulary = Vocabulary(responses)
     with _column_names(spark, exact_names):
-        OutputFolder(spark, output_dir).publish(responses=vocabulary.widen(responses))
+        OutputFolder(spark, output_dir, "all_responses").publish(responses=vocabulary.widen(responses))
     return vocabulary.with_indicators(responses.drop("remarks"))
 
 
@@ -39,7 +39,7 @@ def latest_responses(
     responses = _read_responses(spark, data_dir)
     vocabulary, current = Vocabulary(responses), materialize(current_responses(responses))
     with _column_names(spark, exact_names):
-        OutputFolder(spark, output_dir).publish(profiles=profile_layout(vocabulary.widen(current)))
+        OutputFolder(spark, output_dir, "latest_responses").publish(profiles=profile_layout(vocabulary.widen(current)))
     return vocabulary.with_indicators(current).select(
         "email_address", "first_name", "last_name", "survey_timestamp", "response_id", "indicators", "n_topics"
     )

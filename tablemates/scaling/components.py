@@ -1,11 +1,16 @@
 """Connected components by randomised contraction.
 
-Each pass merges every node into the member of its neighbourhood with the lowest hash, using a new
-hash each time. The graph shrinks by a constant factor per pass, so chains of any length take a
-logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis",
-ICDE 2020). A hub costs one partial aggregate and is never listed in one task.
+Each pass merges every node into the node with the lowest hash that it can see, using a new hash each
+time. The graph shrinks by a constant factor per pass, so chains of any length take a logarithmic
+number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+A node sees its neighbours and whatever else the same Arrow batch of edges connects it to, which saves
+the last, nearly empty passes. A hub costs one partial aggregate and is never listed in one task.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,31 +30,48 @@ def with_component(frame: DataFrame, node: Column, edges: DataFrame, name: str)
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every ``node`` linked to another by the edges ``(a, b)`` to its component's ``label``."""
     merges = []
-    links = _both_ways(edges)
+    links = _distinct_links(edges)
     while not merges or not links.isEmpty():
         merged = _merge_into_neighbours(links, salt=len(merges))
         merges.append(merged)
-        links = _both_ways(_relabel(_relabel(links.where("a < b"), "a", merged), "b", merged))
+        links = _distinct_links(_relabel(_relabel(links, "a", merged), "b", merged))
 
     labels = merges.pop()
     while merges:
-        labels = _relabel(merges.pop(), "label", labels)
-    return materialize(labels)
+        labels = materialize(_relabel(merges.pop(), "label", labels))
+    return labels
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = F.expr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    return store_iteration(edges.where("a != b").select(ends).distinct())
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _merge_into_neighbours(links: DataFrame, salt: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(salt), node).alias("draw"), F.col(node).alias("node"))
-
-    lowest = F.least(F.min(priority("b")), priority("a"))
-    return materialize(links.groupBy("a").agg(lowest["node"]).toDF("node", "label"))
+    def draw(node: str) -> Column:
+        return F.xxhash64(F.lit(salt), node)
+
+    drawn = links.select("a", "b", draw("a").alias("draw_a"), draw("b").alias("draw_b"))
+    offers = drawn.mapInArrow(_lowest_in_reach, links.toDF("node", "label").schema)
+    lowest = F.min_by("label", F.struct(draw("label"), "label"))
+    return store_iteration(offers.groupBy("node").agg(lowest.alias("label")))
+
+
+def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a batch, the node with the lowest draw that the batch's edges lead to."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        codes, draws = ends.indices.to_numpy(), np.zeros(len(ends.dictionary), np.int64)
+        draws[codes] = np.concatenate([batch["draw_a"], batch["draw_b"]])
+        by_draw = draws.argsort()
+        nodes, edges = ends.dictionary.take(by_draw), by_draw.argsort()[codes].reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[edges[0]] != root[edges[1]]).any():
+            np.minimum.at(root, root[edges].max(axis=0), root[edges].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch([nodes, nodes.take(root)], ["node", "label"])
 
 
 def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    renames = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    return skew_join(frame, renames, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    renamed = skew_join(frame, labels.toDF(column, "_label"), column, "left")
+    return renamed.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -3,65 +3,93 @@
 Cut a text into segments: ``k`` edits touch at most ``k`` of them, and the stretches in between
 survive, moved by at most one place per edit. Each right text is filed under what remains for every
 choice of ``k`` segments, and each left text looks up every way in which it could contain such a
-remainder. Only texts that agree on most of their characters are ever compared, and the number of
-keys per text does not depend on its length. This extends the partition filter of Li, Deng, Wang and
-Feng ("Pass-Join", VLDB 2011).
+remainder. The number of keys per text does not depend on its length. This extends the partition
+filter of Li, Deng, Wang and Feng ("Pass-Join", VLDB 2011).
+
+Texts under one remainder differ only in what was cut out. Where there are many of them, they are
+not compared pair by pair: the same filter is applied again to the cut-out parts.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate, combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.scaling.joins import skew_join
-from tablemates.session import shuffle_partitions
+from tablemates.scaling.lineage import store_iteration
+from tablemates.scaling.tasks import spread
 
 INTACT_SEGMENTS = 3
+# The most right texts that one lookup is compared with directly.
+MAX_BUCKET = 256
 
 
-def edit_join(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
+def edit_join(left: DataFrame, right: DataFrame, max_edits: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Pair the distinct texts of two one-column frames that are within ``max_edits`` of each other.
 
     The two columns need different names. The result has both, and the exact ``edit_distance`` in
     code points.
     """
-    (left_text,), (right_text,) = left.columns, right.columns
-    lookups = _remainder_keys(left, max_edits, length_changes=(-1, 0, 1))
-    filed = _remainder_keys(right, max_edits, length_changes=(0,))
-    # Spark's size estimate overlooks the many keys per text, so it must not broadcast on it.
-    return (
-        skew_join(lookups, filed.hint("merge"), "_remainder")
-        .select(left_text, right_text)
-        .distinct()
-        .withColumn("edit_distance", F.levenshtein(left_text, right_text, max_edits))
-        .where("edit_distance >= 0")
-    )
+    if max_edits < 0:
+        raise ValueError("max_edits must not be negative")
+    segments = max_edits + INTACT_SEGMENTS
+    asking, offered = _whole_texts(left), _whole_texts(right)
+    found = []
+    while True:
+        lookups = _cut(asking, max_edits, segments, length_changes=(-1, 0, 1))
+        filed = _cut(offered, max_edits, segments, length_changes=(0,))
+        sizes = filed.where("can_be_cut_again").groupBy("remainder").count()
+        crowded = store_iteration(sizes.where(F.col("count") > max_bucket).select("remainder"))
+        found.append(_close_pairs(lookups, skew_join(filed, crowded, "remainder", "left_anti"), max_edits))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, found).distinct().toDF(*left.columns, *right.columns, "edit_distance")
+        asking, offered = (
+            store_iteration(skew_join(keys, crowded, "remainder", "left_semi").distinct()) for keys in (lookups, filed)
+        )
+
+
+def _whole_texts(texts: DataFrame) -> DataFrame:
+    return texts.toDF("text").dropna().distinct().selectExpr("text", "0L AS remainder", "text AS part")
 
 
-def _remainder_keys(texts: DataFrame, max_edits: int, length_changes: Sequence[int]) -> DataFrame:
-    """One row per distinct text and hash of what is left once some segments are cut out.
+def _cut(parts: DataFrame, max_edits: int, segments: int, length_changes: Sequence[int]) -> DataFrame:
+    """For each way to cut a ``part``: the hash of all that remains, and the cut-out text as the new part.
 
     A layout names the segments to cut and how far the text after each has moved. Segment borders
-    follow the length that the text had before those moves.
+    follow the length that the part had before those moves.
     """
-    (text,) = texts.columns
-    segments = max_edits + INTACT_SEGMENTS
     layouts = ", ".join(
         f"named_struct('cut', array{(-1, *cut, segments)}, 'moved', array{(0, *accumulate(changes), 0)})"
         for cut in combinations(range(segments), max_edits)
         for changes in product(length_changes, repeat=max_edits)
     )
-    length = f"(length({text}) - layout.moved[{max_edits}])"
-    stretches = []
-    for i in range(max_edits + 1):
-        start = f"{length} * (layout.cut[{i}] + 1) div {segments}"
-        end = f"{length} * layout.cut[{i + 1}] div {segments}"
-        stretches.append(f"substring({text}, 1 + {start} + layout.moved[{i}], {end} - {start})")
+
+    def border(segment: str, stretch: int) -> str:
+        return f"(size * ({segment}) div {segments} + moved[{stretch}])"
+
+    def between(start: str, end: str) -> str:
+        return f"substring(part, {start} + 1, {end} - {start})"
+
+    starts = [border(f"cut[{i}] + 1", i) for i in range(max_edits + 1)]
+    ends = [border(f"cut[{i + 1}]", i) for i in range(max_edits + 1)]
     return (
-        texts.dropna()
-        .distinct()
-        .repartition(shuffle_partitions(texts.sparkSession), text)
-        .selectExpr(text, f"explode(array({layouts})) AS layout")
-        .selectExpr(text, f"xxhash64({length}, layout.cut, {', '.join(stretches)}) AS _remainder")
+        spread(parts, ["text"])
+        .selectExpr("text", "remainder", "part", f"inline(array({layouts}))")
+        .withColumn("size", F.expr(f"bigint(length(part)) - moved[{max_edits}]"))
+        .selectExpr(
+            "text",
+            f"xxhash64(remainder, size, cut, {', '.join(map(between, starts, ends))}) AS remainder",
+            f"concat({', '.join(map(between, ends, starts[1:]))}) AS part",
+            f"size >= {segments} AS can_be_cut_again",
+        )
     )
+
+
+def _close_pairs(lookups: DataFrame, filed: DataFrame, max_edits: int) -> DataFrame:
+    # Spark's size estimate overlooks the many keys per text, so it must not broadcast on it.
+    others = filed.selectExpr("remainder", "text AS other").hint("merge")
+    compared = skew_join(lookups, others, "remainder")
+    distance = F.levenshtein("text", "other", max_edits)
+    return compared.where(distance >= 0).select("text", "other", distance)

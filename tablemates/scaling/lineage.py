@@ -36,7 +36,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def store_iteration(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, for the frame that a loop feeds into its next pass.
+    """Like ``materialize``, for a frame that a loop joins to in its next pass.
 
     A checkpoint keeps Spark's size estimate, which every join multiplies, until after some passes
     planning takes longer than the work. A written table starts again from its true size.

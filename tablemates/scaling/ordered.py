@@ -8,7 +8,7 @@ the earlier slices of the group add up to is carried in. Both ways give the same
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablemates.functions.text import quoted
@@ -70,7 +70,7 @@ def as_of_join(
     offers = right.select(
         *on, time, F.lit(False).alias("_asks"), F.col(right_id).alias("_tie"), F.struct("*").alias("_offer")
     )
-    timeline = left.withColumn("_asks", F.lit(True)).unionByName(offers, allowMissingColumns=True)
+    timeline = materialize(left.withColumn("_asks", F.lit(True)).unionByName(offers, allowMissingColumns=True))
     direction = F.desc if forward else F.asc
     order = [direction(time), "_asks", direction("_tie"), left_id]
     return with_previous(timeline, on, order, F.col("_offer"), name).where("_asks").drop("_asks", "_tie", "_offer")
@@ -78,8 +78,7 @@ def as_of_join(
 
 def _scan(frame: DataFrame, by: Sequence[str], order: Order, value: Column, scan: _Scan, name: str) -> DataFrame:
     keyed = frame.withColumn("_group", F.struct(*map(quoted, by)))
-    earlier_rows = Window.partitionBy("_group").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    whole = scan.merge(F.lit(None), scan.aggregate(value).over(earlier_rows))
+    whole = scan.merge(F.lit(None), scan.aggregate(value).over(_earlier(["_group"], *order)))
     hot = _hot_groups(keyed)
     if hot is None:
         return keyed.withColumn(name, whole).drop("_group")
@@ -124,5 +123,5 @@ def _scan_in_slices(keyed: DataFrame, order: Order, value: Column, scan: _Scan,
     )
 
 
-def _earlier(by: Sequence[str], order: str):
-    return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier(by: Sequence[str], *order: Column | str) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

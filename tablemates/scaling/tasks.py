@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tablemates.scaling.joins import with_group_totals
+from tablemates.scaling.joins import skew_join, with_group_totals
 from tablemates.session import shuffle_partitions
 
 
@@ -40,6 +40,19 @@ def with_tiles(frame: DataFrame, by: Sequence[str], member: str, block_rows: int
     )
 
 
+def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], member: str, block_rows: int) -> DataFrame:
+    """An inner join for keys that repeat on both sides, where a hot key's output dwarfs its input.
+
+    Adaptive execution splits by input size and would miss that. Each key's rows of ``many`` are hashed
+    by ``member`` into blocks of about ``block_rows``, and its rows of ``few`` go to every block.
+    """
+    blocks = many.groupBy(*on).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    salted = skew_join(many, blocks, on).withColumn("_salt", F.pmod(F.xxhash64(member), "_blocks"))
+    copied = skew_join(few, blocks, on).withColumn("_salt", F.expr("explode_outer(sequence(0, _blocks - 1))"))
+    key = [*on, "_blocks", "_salt"]
+    return spread(salted, key).join(copied.hint("merge"), key).drop("_blocks", "_salt")
+
+
 def as_matrix(table: pa.Table, column: str) -> np.ndarray:
     """An array column with equally long entries, as one matrix row per table row."""
     values = table[column].combine_chunks().flatten().to_numpy(zero_copy_only=False)

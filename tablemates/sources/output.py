@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import scratch_folder
 from tablemates.scaling.ranking import latest_per_key
 from tablemates.sources import files
@@ -28,14 +29,16 @@ MAX_CHANGE_FOLDERS = 16
 class OutputFolder:
     """The tables under ``path`` as of its newest commit.
 
-    Without a path, a new folder inside ``spark.checkpoint.dir`` is used.
+    Without a path, a new folder inside ``spark.checkpoint.dir`` is used. The ``job`` that commits
+    first owns the folder, so that another job cannot mistake its tables and progress for its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, job: str | None = None):
         self.spark = spark
+        self.job = job
         self.path = str(path).rstrip("/") if path else scratch_folder(spark)
         self._number = self._newest_commit() if path else 0
-        self._state = {"tables": {}, "notes": {}}
+        self._state = {"job": job, "tables": {}, "notes": {}}
         if self._number:
             self._state = json.loads(files.read_text(spark, self._commit_path(self._number)))
 
@@ -52,25 +55,27 @@ class OutputFolder:
         """The Parquet folders that make up a table, oldest first."""
         return [f"{self.path}/{folder}" for folder in self._state["tables"][table]["folders"]]
 
-    def read(self, table: str) -> DataFrame:
-        """The committed rows of a table."""
+    def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
+        """The committed rows of a table, or ``only`` those that agree with a row of the given key columns."""
         entry = self._state["tables"][table]
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
         folders = self.folders(table)
         if not entry["key"] or len(folders) == 1:
-            return reader.parquet(*folders)
-        return _newest_rows([reader.parquet(folder) for folder in folders], entry["key"])
+            return _matching(reader.parquet(*folders), only)
+        return _newest_rows([reader.parquet(folder) for folder in folders], entry["key"], only)
 
-    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
-        """The committed rows of a table, or before its first commit no rows with the columns of ``like``."""
-        return self.read(table) if table in self._state["tables"] else like.limit(0)
+    def read_or_empty(self, table: str, like: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        """As ``read``, but before the table's first commit it gives no rows, with the columns of ``like``."""
+        return self.read(table, only) if table in self._state["tables"] else like.limit(0)
 
     @contextmanager
     def commit(self, **notes) -> Iterator["Commit"]:
         """Publish everything written inside the ``with`` block at once, together with ``notes``."""
+        if self._state["job"] != self.job:
+            raise ValueError(f"{self.path} holds the tables of {self._state['job']}; give each job its own folder")
         commit = Commit(self, self._number + 1, dict(self._state["tables"]))
         yield commit
-        state = {"tables": commit.entries, "notes": self.notes | notes}
+        state = {"job": self.job, "tables": commit.entries, "notes": self.notes | notes}
         files.create_text(self.spark, self._commit_path(commit.number), json.dumps(state, indent=1))
         self._number, self._state = commit.number, state
 
@@ -132,6 +137,11 @@ class Commit:
         return stored
 
 
-def _newest_rows(versions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else skew_join(rows, keys.distinct(), keys.columns, "left_semi")
+
+
+def _newest_rows(versions: Sequence[DataFrame], key: Sequence[str], only: DataFrame | None = None) -> DataFrame:
     numbered = [rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(versions)]
-    return latest_per_key(reduce(DataFrame.unionByName, numbered), key, ["_version"]).drop("_version")
+    wanted = _matching(reduce(DataFrame.unionByName, numbered), only)
+    return latest_per_key(wanted, key, ["_version"]).drop("_version")

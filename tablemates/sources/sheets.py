@@ -40,38 +40,62 @@ def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_sheets(sheets: DataFrame) -> DataFrame:
-    """The sheets' non-blank data records, numbered from 1, together with the rejects.
+    """The sheets' non-blank data records as guests, numbered from 1, together with the rejects.
 
     A reject has a ``reason``. It is a record with more cells than its header or, with a null
     ``row_no``, a whole sheet that is empty, has broken quoting or lacks the address column.
     """
-    sheet_problem = (
-        F.when(non_empty("text").isNull(), "empty_sheet")
-        .when(F.isnull("records"), "broken_quoting")
-        .when(F.col("place.email_address") == 0, "no_address_column")
-    )
     places = [F.array_position("header", heading).alias(column) for column, heading in SHEET_HEADINGS.items()]
-    data_records = F.filter("records", lambda record, i: (i > 0) & ~record.rlike(_BLANK_RECORD))
-    records = (
-        sheets.withColumn("text", F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""))
-        .withColumn("records", F.when(F.col("text").rlike(_SHEET), F.regexp_extract_all("text", F.lit(_NEXT_RECORD))))
-        .withColumn("header", _cells(F.get("records", 0)))
+    headed = (
+        _with_header(sheets)
         .withColumns({"place": F.struct(*places), "width": F.size("header")})
-        .withColumn("reason", sheet_problem)
-        .withColumn("records", F.when(F.isnull("reason"), data_records))
-        .select("sheet_id", "event_id", "place", "width", "reason", F.posexplode_outer("records").alias("i", "record"))
-        .where("reason IS NOT NULL OR record IS NOT NULL")
-        .withColumn("cells", _cells(F.col("record")))
+        .withColumn("reason", F.expr("coalesce(reason, if(place.email_address = 0, 'no_address_column', NULL))"))
     )
-    typed = records.selectExpr(
+    typed = _records(headed).selectExpr(
         "sheet_id",
-        "i + 1 AS row_no",
+        "row_no",
         "event_id",
         *(f"nullif(get(cells, int(place.{column}) - 1), '') AS {column}" for column in SHEET_HEADINGS),
         "place.first_name > 0 AND place.last_name > 0 AS has_names",
         "coalesce(reason, if(size(cells) > width, 'too_many_cells', NULL)) AS reason",
     )
-    return typed.withColumn("seats", F.when(F.col("seats").rlike(NUMBER), F.col("seats").cast("double")))
+    return typed.withColumn("seats", _as_number(F.col("seats")))
+
+
+def sheet_cells(sheets: DataFrame) -> DataFrame:
+    """Every filled data cell of every readable sheet under its own ``heading``, as text and as a number."""
+    return (
+        _records(_with_header(sheets))
+        .select("*", F.posexplode_outer("cells").alias("place", "text"))
+        .where("text != ''")
+        .selectExpr("sheet_id", "row_no", "place + 1 AS column_no", "get(header, place) AS heading", "text")
+        .withColumn("number", _as_number(F.col("text")))
+    )
+
+
+def _with_header(sheets: DataFrame) -> DataFrame:
+    """Add each sheet's ``records``, the cells of its ``header``, and the ``reason`` if it is unreadable."""
+    records = F.when(F.col("csv_text").rlike(_SHEET), F.regexp_extract_all("csv_text", F.lit(_NEXT_RECORD)))
+    reason = F.when(non_empty("csv_text").isNull(), "empty_sheet").when(F.isnull("records"), "broken_quoting")
+    return (
+        sheets.withColumn("csv_text", F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""))
+        .withColumn("records", records)
+        .withColumns({"header": _cells(F.get("records", 0)), "reason": reason})
+    )
+
+
+def _records(headed: DataFrame) -> DataFrame:
+    """One row with ``row_no`` and ``cells`` per non-blank data record, or a single one for a rejected sheet."""
+    data_records = F.filter("records", lambda record, i: (i > 0) & ~record.rlike(_BLANK_RECORD))
+    return (
+        headed.select("*", F.posexplode_outer(F.when(F.isnull("reason"), data_records)).alias("i", "record"))
+        .where("reason IS NOT NULL OR record IS NOT NULL")
+        .withColumns({"row_no": F.col("i") + 1, "cells": _cells(F.col("record"))})
+    )
+
+
+def _as_number(text: Column) -> Column:
+    return F.when(text.rlike(NUMBER), text.cast("double"))
 
 
 def _cells(record: Column) -> Column:

@@ -21,7 +21,8 @@ def stream_status_updates(
     ``applied_updates`` holds each member's winning update, and ``quarantine`` the invalid ones.
     Returns the winners beside the flags that the list had before.
     """
-    members, output = read_table(spark, data_dir, "list_members"), OutputFolder(spark, output_dir)
+    members = read_table(spark, data_dir, "list_members")
+    output = OutputFolder(spark, output_dir, "stream_status_updates")
 
     def apply_batch(updates: DataFrame, commit: Commit) -> None:
         checked = flags.check_updates(updates, members)
@@ -66,4 +67,5 @@ def stream_door_checkins(
         accumulate(commit, "head_counts", counts, ["event_id"], **sums, last_signed_at="max")
 
     arrivals = door_signins(pace.read(spark, data_dir, "guest_rows"))
-    return run_stream(arrivals, OutputFolder(spark, output_dir), apply_batch, pace).read("head_counts")
+    output = OutputFolder(spark, output_dir, "stream_door_checkins")
+    return run_stream(arrivals, output, apply_batch, pace).read("head_counts")

@@ -27,7 +27,8 @@ def stream_daily_tickets(
         accumulate(commit, "daily_tickets", daily_tickets(orders), day, n_orders="sum", n_tickets="sum")
 
     orders = first_deliveries(pace.read(spark, data_dir, "ticket_orders"), "order_id")
-    return run_stream(orders, OutputFolder(spark, output_dir), apply_batch, pace).read("daily_tickets")
+    output = OutputFolder(spark, output_dir, "stream_daily_tickets")
+    return run_stream(orders, output, apply_batch, pace).read("daily_tickets")
 
 
 def stream_rsvp_reminders(
@@ -48,7 +49,8 @@ def stream_rsvp_reminders(
         commit.append("outbox", reminders.join(stored_rows(commit, "outbox", reminders, pair), pair, "left_anti"))
 
     orders = pace.read(spark, data_dir, "ticket_orders")
-    return run_stream(orders, OutputFolder(spark, output_dir), apply_batch, pace).read("outbox")
+    output = OutputFolder(spark, output_dir, "stream_rsvp_reminders")
+    return run_stream(orders, output, apply_batch, pace).read("outbox")
 
 
 def stream_order_survey_followup(
@@ -70,8 +72,8 @@ def stream_order_survey_followup(
     )
 
     def stored_near(commit: Commit, table: str, like: DataFrame, rows: DataFrame, week_step: int) -> DataFrame:
-        weeks = rows.selectExpr("email_address", f"explode(array(week, week + {week_step})) AS week").distinct()
-        return skew_join(commit.output.read_or_empty(table, like), weeks, weeks.columns, "left_semi")
+        weeks = rows.selectExpr("email_address", f"explode(array(week, week + {week_step})) AS week")
+        return commit.output.read_or_empty(table, like, only=weeks)
 
     def apply_batch(arrivals: DataFrame, commit: Commit) -> None:
         ordered = arrivals.where("order_id IS NOT NULL").select(*orders.columns).distinct()
@@ -82,7 +84,8 @@ def stream_order_survey_followup(
         commit.upsert("followups", rosters.first_response_after(affected, candidates, FOLLOW_UP_DAYS), ["order_id"])
 
     arrivals = orders.unionByName(responses, allowMissingColumns=True)
-    return run_stream(arrivals, OutputFolder(spark, output_dir), apply_batch, pace).read("followups")
+    output = OutputFolder(spark, output_dir, "stream_order_survey_followup")
+    return run_stream(arrivals, output, apply_batch, pace).read("followups")
 
 
 def _week(time: str) -> Column:

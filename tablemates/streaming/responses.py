@@ -21,7 +21,8 @@ def stream_latest_responses(
     def apply_batch(changed: DataFrame, commit: Commit) -> None:
         commit.upsert("profiles", changed, ["email_address"])
 
-    return run_stream(profiles, OutputFolder(spark, output_dir), apply_batch, pace).read("profiles")
+    output = OutputFolder(spark, output_dir, "stream_latest_responses")
+    return run_stream(profiles, output, apply_batch, pace).read("profiles")
 
 
 def stream_topic_counts(
@@ -44,5 +45,6 @@ def stream_topic_counts(
         accumulate(commit, "topic_counts", steps, ["topic"], n_people="sum")
         commit.upsert("standing_answers", changed, ["email_address"])
 
-    output = run_stream(standing, OutputFolder(spark, output_dir), apply_batch, pace)
+    output = OutputFolder(spark, output_dir, "stream_topic_counts")
+    run_stream(standing, output, apply_batch, pace)
     return output.read("topic_counts").where("n_people > 0")

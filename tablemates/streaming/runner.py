@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import materialize
 from tablemates.session import session_settings
+from tablemates.sources import files
 from tablemates.sources.output import Commit, OutputFolder
 from tablemates.sources.tables import stream_table
 
@@ -44,7 +44,9 @@ def run_stream(
 
     The commit notes the batch number, so a batch that Spark replays after a stop is not applied twice.
     """
-    spark = output.spark
+    spark, progress = output.spark, f"{output.path}/_stream"
+    if "last_batch" in output.notes and not files.exists(spark, progress):
+        raise FileNotFoundError(f"{progress} is gone, so new input cannot be told from old; use a new output folder")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Even a replayed batch is computed, for Spark's own state to move on.
@@ -58,9 +60,13 @@ def run_stream(
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     with session_settings(spark, STATE_SETTINGS):
-        query = writer.option("checkpointLocation", f"{output.path}/_stream").start()
-    query.awaitTermination()
+        query = writer.option("checkpointLocation", progress).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     if "last_batch" not in output.notes:
+        # No file has arrived yet. An empty batch gives readers the tables all the same.
         on_batch(spark.createDataFrame([], stream.schema).limit(0), batch_id=-1)
     return output
 
@@ -81,8 +87,7 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
 def stored_rows(commit: Commit, table: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that ``table`` held before this batch for the keys of ``changes``, which has the same columns."""
-    stored = commit.output.read_or_empty(table, like=changes)
-    return skew_join(stored, changes.select(*key).distinct(), key, "left_semi")
+    return commit.output.read_or_empty(table, like=changes, only=changes.select(*key))
 
 
 def accumulate(commit: Commit, table: str, changes: DataFrame, key: Sequence[str], **combine: str) -> DataFrame:

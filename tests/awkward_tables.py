@@ -12,7 +12,8 @@ from tablemates.sources.schemas import BADGE_TOPICS
 
 ADDRESSES = [f"p{number}@mail.example" for number in range(30)]
 ODD_ADDRESSES = [None, "", "n/a", " p1@mail.example", "P2@Mail.Example", "ÉLO@mail.example", "élo@mail.example"]
-FIRST_NAMES = [None, "", "Ada", "ADA", "Ada ", "Adda", "Bo", "Bo Li", "Zoë", "Zoë", "Ян", "🙂", "A"]
+FIRST_NAMES = [None, "", "Ada", "ADA", "Ada ", "Adda", "Bo", "Bo Li", "Zoë", "Zoe\N{COMBINING DIAERESIS}"]
+FIRST_NAMES += ["Ян", "🙂", "A"]
 LAST_NAMES = [None, "", "Lane", "lane", "Laine", "Li Kim", "Kim", "Roy", "B", "Featherstonehaugh"]
 COMPANIES = [None, "", " ", ", Inc.", "acme", "Acme ", "Acme, Inc.", "Acne", "Birch Labs", "Birch Lab", "Birch Lb"]
 COMPANIES += ["Birch L", "Børch Labs", "Cedar & Co", "Zed", "Ünion", "𝒜lpha", "ﬁrm"]
@@ -145,7 +146,8 @@ class _Dice(Random):
             return [self.choice(CELLS + ADDRESSES[:4]) for _ in range(width)]
 
         text = self.choice(["\n", "\r\n"]).join(map(",".join, [header, *(self.several(record, 8) or [])]))
-        return self.choice(["", "﻿"]) + text + self.choice(["", "\n", "\r\n", ""] * 3 + ['\n"cut', '\n"a"b'])
+        start = self.choice(["", "\N{BYTE ORDER MARK}"])
+        return start + text + self.choice(["", "\n", "\r\n", ""] * 3 + ['\n"cut', '\n"a"b'])
 
     def with_copies(self, records):
         copied = records + self.choices(records, k=10) + records[:1] * (len(records) // 2)
@@ -166,7 +168,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
     pages = [dice.page(resource) for resource in ("members", "orders", "Members") for _ in range(15)]
     pages += [{"resource": resource, "body": body} for resource in ("members", "orders") for body in BROKEN_PAGES]
-    sheets = [None, "", "﻿", "\nEmail Address\nx", *(dice.sheet() for _ in range(50))]
+    sheets = [None, "", "\N{BYTE ORDER MARK}", "\nEmail Address\nx", *(dice.sheet() for _ in range(50))]
     return {
         "field_catalog": [{"tag": tag, "name": name} for tag, name in catalog.items()],
         "list_members": [

@@ -10,6 +10,16 @@ from tests.awkward_tables import awkward_tables
 from tests.support import Tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--exhaustive", action="store_true", help="also run every job on ordinary and on empty tables")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("exhaustive", False):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("exhaustive")])
+        items[:] = [item for item in items if not item.get_closest_marker("exhaustive")]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -18,8 +28,12 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            # The tests run thousands of tiny queries, so start-up cost matters more than peak speed.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.shuffle.partitions": "3",
             # A zone with summer time shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",

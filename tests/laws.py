@@ -8,7 +8,7 @@ import io
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, zip_longest
 
 import numpy as np
 import pandas as pd
@@ -86,20 +86,36 @@ def topics_multi_hot(result: pa.Table, tables: Tables) -> None:
     assert_same_rows(result, [(*row, *(int(topic in tokens) for topic in vocabulary)) for *row, tokens in answers])
 
 
-def _sheet_guests(tables: Tables) -> list[tuple]:
-    guests = []
+def _sheet_records(tables: Tables):
     for sheet_id, event_id, text in tables.rows("FROM sheet_files WHERE csv_text IS NOT NULL"):
         try:
-            header, *records = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""), strict=True)
+            header, *records = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""), strict=True)
         except (csv.Error, ValueError):
             continue
         for row_no, record in enumerate(filter(any, records), 1):
-            if "Email Address" in header and len(record) <= len(header):
-                cells = dict(reversed(list(zip(header, record))))
-                texts = [cells.get(h) or None for h in ("Email Address", "First Name", "Last Name", "Company", "Notes")]
-                seats = float(cells["Seats"]) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", cells.get("Seats", "")) else None
-                guests.append((sheet_id, row_no, event_id, *texts, seats, {"First Name", "Last Name"} <= set(header)))
-    return guests
+            yield sheet_id, row_no, event_id, header, record
+
+
+def _number(text: str) -> float | None:
+    return float(text) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) else None
+
+
+def _sheet_guests(tables: Tables):
+    for *place, header, record in _sheet_records(tables):
+        if "Email Address" in header and len(record) <= len(header):
+            cells = dict(reversed(list(zip(header, record))))
+            texts = [cells.get(h) or None for h in ("Email Address", "First Name", "Last Name", "Company", "Notes")]
+            yield *place, *texts, _number(cells.get("Seats", "")), {"First Name", "Last Name"} <= set(header)
+
+
+def sheet_scan(result: pa.Table, tables: Tables) -> None:
+    expected = [
+        (sheet_id, row_no, column_no, heading, text, _number(text))
+        for sheet_id, row_no, _, header, record in _sheet_records(tables)
+        for column_no, (heading, text) in enumerate(zip_longest(header, record), 1)
+        if text
+    ]
+    assert_same_rows(result, expected)
 
 
 def sheet_ingest(result: pa.Table, tables: Tables) -> None:
@@ -133,26 +149,41 @@ def event_preparation_run(result: pa.Table, tables: Tables) -> None:
         assert min(n_grouped, 1) <= n_groups <= min(n_grouped, 5)
 
 
-def fuzzy_name_match(result: pa.Table, tables: Tables) -> None:
+def _near_names(tables: Tables, guests_wanted: str) -> list[tuple]:
     names = "lower(first_name || ' ' || last_name) FROM ({}) WHERE first_name != '' AND last_name != ''"
-    guests = tables.rows(f"SELECT guest_id, {names.format(MATCHED_GUESTS)} AND match_tier = 'none'")
+    guests = tables.rows(f"SELECT guest_id, {names.format(MATCHED_GUESTS)} AND {guests_wanted}")
     members = tables.rows(f"SELECT member_id, {names.format(SUBSCRIBERS)}")
     pairs = [(guest, member, edit_distance(a, b)) for guest, a in guests for member, b in members]
-    assert_same_rows(result, [pair for pair in pairs if pair[2] <= 2])
+    return [pair for pair in pairs if pair[2] <= 2]
 
 
-def company_name_variants(result: pa.Table, tables: Tables) -> None:
-    typed = tables.rows("SELECT company FROM guest_rows UNION ALL SELECT merge_fields['COMPANY'] FROM list_members")
-    counts = Counter(spelling for (spelling,) in typed if spelling)
-    stems = {spelling: stem for spelling in counts if (stem := spelling.lower().strip(" ").removesuffix(", inc."))}
+def fuzzy_name_match(result: pa.Table, tables: Tables) -> None:
+    assert_same_rows(result, _near_names(tables, "match_tier = 'none'"))
+
+
+def guest_match_suggestions(result: pa.Table, tables: Tables) -> None:
+    candidates = _near_names(tables, "member_id IS NULL")
+    assert set(rows(result.select(["guest_id", "member_id", "edit_distance"]))) <= set(candidates)
+    assert_same_rows(result.select(["guest_id", "n_candidates"]), Counter(pair[0] for pair in candidates).items())
+    assert all(0 <= p <= 1 for p in result["match_probability"].to_pylist())
+
+
+def _company_families(spellings) -> set[frozenset]:
+    stems = {one: stem for one in spellings if one and (stem := one.lower().strip(" ").removesuffix(", inc."))}
     links = [
         (a, b)
         for (a, x), (b, y) in combinations(stems.items(), 2)
         if x == y or (min(len(x), len(y)) >= 8 and edit_distance(x, y) == 1)
     ]
+    return components(stems, links)
+
+
+def company_name_variants(result: pa.Table, tables: Tables) -> None:
+    typed = tables.rows("SELECT company FROM guest_rows UNION ALL SELECT merge_fields['COMPANY'] FROM list_members")
+    counts = Counter(spelling for (spelling,) in typed)
     expected = [
         (spelling, counts[spelling], min(family, key=lambda other: (-counts[other], other)), len(family))
-        for family in components(stems, links)
+        for family in _company_families(counts)
         for spelling in family
     ]
     assert_same_rows(result, expected)
@@ -232,7 +263,29 @@ def split_until_fits(result: pa.Table, tables: Tables) -> None:
 
 
 def balanced_groups(result: pa.Table, tables: Tables) -> None:
-    company = dict(tables.rows("SELECT attendee_id, company FROM attendees"))
+    _check_balance(result, tables, dict(tables.rows("SELECT attendee_id, company FROM attendees")))
+
+
+def company_family_groups(result: pa.Table, tables: Tables) -> None:
+    typed = dict(tables.rows("SELECT attendee_id, company FROM attendees"))
+    names = {spelling: min(family) for family in _company_families(set(typed.values())) for spelling in family}
+    _check_balance(result, tables, {attendee: names.get(company, company) for attendee, company in typed.items()})
+
+
+def grouping_comparison(result: pa.Table, tables: Tables) -> None:
+    scores = {(method, event): row for method, event, *row in rows(result)}
+    seated = tables.pandas(f"FROM ({ATTENDEE_VECTORS}) WHERE host_group IS NOT NULL")
+    assert len(result) == 3 * seated.event_id.nunique()
+    for event_id, event in seated.groupby("event_id"):
+        sizes, seats = event.host_group.value_counts(), zip(event.company, event.host_group)
+        spread = pytest.approx(scatter(np.stack(event.interests), event.host_group) / len(event))
+        together = sum(a == b and bool(a[0]) for a, b in combinations(seats, 2))
+        assert scores["host", event_id] == [len(sizes), sizes.min(), sizes.max(), spread, together]
+        assert scores["balanced", event_id][0] == math.ceil(len(event) / 8)
+        assert 1 <= scores["kmeans", event_id][0] <= 5
+
+
+def _check_balance(result: pa.Table, tables: Tables, company: dict) -> None:
     for event, _ in events_with_vectors(result, tables):
         n_groups, sizes = math.ceil(len(event) / 8), event.group_no.value_counts()
         assert sorted(sizes.index) == list(range(1, n_groups + 1)) and sizes.max() - sizes.min() <= 1

@@ -103,3 +103,12 @@ def stopped_before_commit(number: int = 1) -> Iterator[None]:
 
     with mock.patch.object(files, "create_text", create_or_die), pytest.raises(Exception, match="stopped for the test"):
         yield
+
+
+def table_of(spark, table: str, records: list[dict]) -> DataFrame:
+    """A DataFrame in the schema of an input table; missing values are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema(table)), SCHEMAS[table])
+
+
+def frame_of(spark, **columns: list) -> DataFrame:
+    return spark.createDataFrame(pa.table(columns))

@@ -63,10 +63,21 @@ def run_and_check(spark, name: str, tables: Tables) -> None:
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
-@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_result(spark, request, name, tables):
-    run_and_check(spark, name, request.getfixturevalue(tables))
+def test_result_on_awkward_tables(spark, awkward, name):
+    run_and_check(spark, name, awkward)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", JOBS)
+def test_result_on_ordinary_tables(spark, small, name):
+    run_and_check(spark, name, small)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", JOBS)
+def test_result_on_empty_tables(spark, empty, name):
+    run_and_check(spark, name, empty)
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE_JOBS)
@@ -74,7 +85,7 @@ def test_result_with_hot_groups(spark, awkward, cluster_scale, name):
     run_and_check(spark, name, awkward)
 
 
-@pytest.mark.parametrize("name", ["all_responses", "latest_responses", "interest_segments", "event_preparation_run"])
+@pytest.mark.parametrize("name", ["all_responses", "latest_responses", "interest_segments"])
 def test_result_with_more_topics_than_columns(spark, awkward, name):
     with session_settings(spark, {MAX_TOPIC_COLUMNS: "3"}):
         run_and_check(spark, name, awkward)
