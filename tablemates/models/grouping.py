@@ -23,7 +23,7 @@ from tablemates.operators.splitting import SEED, halve_groups
 from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import materialize
 from tablemates.scaling.ordered import with_position
-from tablemates.scaling.tasks import as_codes, as_matrix, in_tasks, with_integer_field
+from tablemates.scaling.tasks import as_codes, as_matrix, with_task_labels
 
 GROUP_COUNT = 5
 GROUPS_PER_BLOCK = 16
@@ -94,20 +94,19 @@ def balance_groups(attendees: DataFrame, max_size: int = 8, spec: FeatureSpec =
     in_line = with_position(people, ["event_id"], ["firm", "attendee_id"], "place")
     dealt = skew_join(skew_join(in_line, events, "event_id"), firms, ["event_id", "firm"]).selectExpr(
         *people.columns,
-        "int(place % n_groups + 1) AS group_no",
+        "place % n_groups + 1 AS dealt_to",
         f"place % n_groups % ceil(n_groups / {GROUPS_PER_BLOCK}) AS block",
         f"if(firm IS NULL, {max_size} + 1, ceil(firm_size / n_groups)) AS firm_limit",
     )
 
-    def improve_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("attendee_id")
-        numbers, groups = np.unique(block["group_no"], return_inverse=True)
+    def improve(block: pa.Table) -> np.ndarray:
+        numbers, groups = np.unique(block["dealt_to"], return_inverse=True)
         limits = block["firm_limit"].to_numpy()
-        groups = _swap_while_better(as_matrix(block, "interests"), groups, as_codes(block, "firm"), limits)
-        return block.select(["attendee_id", "event_id"]).append_column("group_no", pa.array(numbers[groups]))
+        return numbers[_swap_while_better(as_matrix(block, "interests"), groups, as_codes(block, "firm"), limits)]
 
-    schema = with_integer_field(people.select("attendee_id", "event_id").schema, "group_no")
-    return in_tasks(dealt, ["event_id", "block"]).applyInArrow(improve_block, schema)
+    inputs = ["attendee_id", "interests", "dealt_to", "firm", "firm_limit"]
+    seated = with_task_labels(dealt, ["event_id", "block"], inputs, improve, "group_no", order="attendee_id")
+    return seated.select("attendee_id", "event_id", "group_no")
 
 
 def _swap_while_better(vectors: np.ndarray, groups: np.ndarray, firms: np.ndarray, limits: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from tablemates.functions.vectors import mean_vector, squared_distance
 from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import materialize, store_iteration
 from tablemates.scaling.ranking import top_per_group
-from tablemates.scaling.tasks import as_matrix, in_tasks, with_integer_field
+from tablemates.scaling.tasks import as_matrix, with_task_labels
 from tablemates.session import max_group_rows
 
 RESTARTS = 10
@@ -95,12 +95,11 @@ def _nearest_without_empty_clusters(distances: np.ndarray) -> np.ndarray:
 
 
 def _cluster_in_tasks(points: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
-    def label_group(group: pa.Table) -> pa.Table:
-        weights = group["_weight"].to_numpy()
-        labels = cluster_labels(as_matrix(group, "features"), weights, group["_k"][0].as_py(), seed)
-        return group.append_column("cluster_no", pa.array(labels + 1, pa.int32()))
+    def label(group: pa.Table) -> np.ndarray:
+        vectors, weights = as_matrix(group, "features"), group["_weight"].to_numpy()
+        return cluster_labels(vectors, weights, group["_k"][0].as_py(), seed) + 1
 
-    return in_tasks(points, by).applyInArrow(label_group, with_integer_field(points.schema, "cluster_no"))
+    return with_task_labels(points, by, ["features", "_weight"], label, "cluster_no")
 
 
 def _cluster_across_tasks(points: DataFrame, by: Sequence[str], seed: int) -> DataFrame:

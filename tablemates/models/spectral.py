@@ -18,7 +18,7 @@ from tablemates.operators.splitting import SEED
 from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import materialize
 from tablemates.scaling.ordered import with_position, with_total_before
-from tablemates.scaling.tasks import as_codes, in_tasks, with_integer_field
+from tablemates.scaling.tasks import as_codes, with_task_labels
 
 PANEL_SIZE = 200
 
@@ -41,15 +41,13 @@ def with_spectral_labels(
     panel = ["event_id", "_panel"]
     clusters = panels.select(*panel, spec.company).distinct().groupBy(*panel).count()
     offsets = with_total_before(clusters, ["event_id"], ["_panel"], F.col("count"), "_offset").drop("count")
-    company = spec.company_column
 
-    def label_panel(people: pa.Table) -> pa.Table:
-        people = people.sort_by("_seat")
-        companies = as_codes(people, company)
-        labels = cluster_labels(spectral_embedding(companies, seed), np.ones(len(people)), companies.max() + 1, seed)
-        return people.append_column("spectral_label", pa.array(labels, pa.int32()))
+    def label(people: pa.Table) -> np.ndarray:
+        companies = as_codes(people, "company")
+        return cluster_labels(spectral_embedding(companies, seed), np.ones(len(people)), companies.max() + 1, seed)
 
-    labelled = in_tasks(panels, panel).applyInArrow(label_panel, with_integer_field(panels.schema, "spectral_label"))
+    inputs = [spec.company.alias("company"), "_seat"]
+    labelled = with_task_labels(panels, panel, inputs, label, "spectral_label", order="_seat")
     return (
         skew_join(labelled, offsets, panel)
         .withColumn("spectral_label", F.expr("int((_offset + spectral_label) % n_companies)"))

@@ -1,11 +1,12 @@
 """Cutting groups into pieces of bounded size, and handing such pieces to NumPy."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tablemates.scaling.joins import skew_join, with_group_totals
@@ -25,6 +26,30 @@ def in_tasks(frame: DataFrame, by: Sequence[str]) -> GroupedData:
     return spread(frame, by).groupBy(*by)
 
 
+def with_task_labels(
+    frame: DataFrame,
+    by: Sequence[str],
+    inputs: Sequence[Column | str],
+    label: Callable[[pa.Table], np.ndarray],
+    name: str,
+    order: str | None = None,
+) -> DataFrame:
+    """Add the integer column that ``label`` computes from the ``inputs`` of each bounded group.
+
+    It gets the rows sorted by the input named in ``order``, if any.
+    """
+    packed = frame.select(*by, *inputs, F.struct("*").alias("_row"))
+    schema = StructType([packed.schema["_row"], StructField(name, IntegerType())])
+    # Timestamps arrive marked with the session's zone and must go back marked as UTC.
+    row_type = to_arrow_type(schema["_row"].dataType)
+
+    def label_group(group: pa.Table) -> pa.Table:
+        group = group.sort_by(order) if order else group
+        return pa.table([group["_row"].cast(row_type), pa.array(label(group), pa.int32())], ["_row", name])
+
+    return in_tasks(packed, by).applyInArrow(label_group, schema).select("_row.*", name)
+
+
 def with_tiles(frame: DataFrame, by: Sequence[str], member: str, block_rows: int) -> DataFrame:
     """Repeat rows so that any two of a group meet in a ``tile`` of about twice ``block_rows`` at most.
 
@@ -62,8 +87,3 @@ def as_matrix(table: pa.Table, column: str) -> np.ndarray:
 def as_codes(table: pa.Table, column: str) -> np.ndarray:
     """Numbers from 0 that are equal exactly where the column is; null is a value of its own."""
     return table[column].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
-
-
-def with_integer_field(schema: StructType, name: str) -> StructType:
-    """The schema of a task's result: its input and one more integer column."""
-    return StructType([*schema, StructField(name, IntegerType())])

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly inside ``path``."""
+    system, location = _locate(spark, path)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)

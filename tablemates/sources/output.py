@@ -7,6 +7,7 @@ time.
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
@@ -55,6 +56,16 @@ class OutputFolder:
         """The Parquet folders that make up a table, oldest first."""
         return [f"{self.path}/{folder}" for folder in self._state["tables"][table]["folders"]]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded versions and of stopped runs, which no new reader will need."""
+        written = (
+            f"{self.path}/{table}/{name}"
+            for table in self.tables()
+            for name in files.subfolders(self.spark, f"{self.path}/{table}")
+            if re.fullmatch(r"[0-9]{8}-[0-9a-f]{8}", name) and int(name[:8]) <= self._number
+        )
+        return sorted(set(written).difference(*map(self.folders, self.tables())))
+
     def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
         """The committed rows of a table, or ``only`` those that agree with a row of the given key columns."""
         entry = self._state["tables"][table]

@@ -63,13 +63,13 @@ def parse_sheets(sheets: DataFrame) -> DataFrame:
 
 
 def sheet_cells(sheets: DataFrame) -> DataFrame:
-    """Every filled data cell of every readable sheet under its own ``heading``, as text and as a number."""
+    """Every filled data cell of every readable sheet under its ``heading``, if any, as text and as a number."""
     return (
         _records(_with_header(sheets))
         .select("*", F.posexplode_outer("cells").alias("place", "text"))
         .where("text != ''")
         .selectExpr("sheet_id", "row_no", "place + 1 AS column_no", "get(header, place) AS heading", "text")
-        .withColumn("number", _as_number(F.col("text")))
+        .withColumns({"heading": non_empty("heading"), "number": _as_number(F.col("text"))})
     )
 
 

@@ -30,8 +30,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny queries, so start-up cost matters more than peak speed.
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.shuffle.partitions": "3",
             # A zone with summer time shows up any result that depends on the session's zone.
@@ -71,6 +69,7 @@ def cluster_scale(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
     with session_settings(spark, settings):
         yield

@@ -85,6 +85,13 @@ def test_planted_profiles_become_groups(spark, spectral):
     assert Counter(row[-1] for row in found) == {1: 5, 2: 5, 3: 10, 4: 10}
 
 
+def test_other_columns_of_any_type_pass_through_clustering(spark):
+    attendees = event_of(spark, company=["A", "B"], topic_a=[0, 1]).selectExpr(
+        "*", "map('k', company) AS m", "TIMESTAMP '2021-03-14 09:30:00Z' AS t", "array(1.5, NULL) AS a", "(1, '') AS s"
+    )
+    assert rows(cluster_attendees(attendees).drop("cluster_no")) == rows(attendees)
+
+
 def test_more_company_scaling_parts_more_colleagues(spark):
     topics = {f"topic_{topic}": [int(i % 8 == topic) for i in range(40)] for topic in range(8)}
     attendees = event_of(spark, company=list("ABCDEFGH") * 5, **topics)

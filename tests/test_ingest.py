@@ -79,7 +79,8 @@ def test_a_huge_sheet_is_read_to_its_end(spark):
 
 def test_worksheet_exports(spark, tmp_path):
     header = "Timestamp,Email Address,What topics do you find interesting?,No. of seats,Day\n"
-    path = write_files(tmp_path, {"answers.csv": header + '9/3/2017 8:05:00,a@example.com,"A, ""B""\nC",2,2017-09-03\n'})
+    record = '9/3/2017 8:05:00,a@example.com,"A, ""B""\nC",2,2017-09-03\n'
+    path = write_files(tmp_path, {"answers.csv": header + record})
     cells = ("9/3/2017 8:05:00", "a@example.com", 'A, "B"\nC', 2, "2017-09-03")
     assert rows(exports.read_worksheet(spark, path)) == [cells]
     responses = exports.read_response_sheet(spark, path)
@@ -97,5 +98,5 @@ def test_json_exports_round_trip(spark, awkward, tmp_path, table, owner, read):
 
 
 def test_catalog_export(spark, tmp_path):
-    path = write_files(tmp_path, {"fields.json": '{"merge_fields": [\n{"tag": "FNAME", "name": "First Name", "x": 1}]}'})
+    path = write_files(tmp_path, {"list.json": '{"merge_fields": [\n{"tag": "FNAME", "name": "First Name", "x": 1}]}'})
     assert rows(exports.read_catalog_export(spark, path)) == [("FNAME", "First Name")]

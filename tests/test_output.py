@@ -33,6 +33,7 @@ def test_upserts_keep_the_newest_row_and_get_compacted(spark, tmp_path, monkeypa
     assert rows(output.read("table")) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (None, 5)]
     assert rows(output.read("table", only=frame_of(spark, key=[2, None, 9]))) == [(2, 2), (None, 5)]
     assert len(output.folders("table")) == 2
+    assert sorted(output.folders("table") + output.unused_folders()) == sorted(map(str, (tmp_path / "table").iterdir()))
 
 
 def test_a_folder_takes_one_job_and_one_writer(spark, tmp_path):

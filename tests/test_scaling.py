@@ -55,9 +55,10 @@ def test_sliced_scans_equal_plain_windows(spark, skewed, cluster_scale):
             assert_same_rows(scanned, skewed.withColumn("x", expected))
 
 
-def test_no_task_gets_a_whole_hot_group(skewed, cluster_scale):
-    tasks = with_position(skewed, ["key"], ["id"], "place").withColumn("task", F.spark_partition_id())
-    hot = tasks.toArrow().to_pandas().query("key == 0")
+def test_no_task_gets_a_whole_hot_group(spark, skewed, cluster_scale):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        tasks = with_position(skewed, ["key"], ["id"], "place").withColumn("task", F.spark_partition_id())
+        hot = tasks.toArrow().to_pandas().query("key == 0")
     assert hot.task.value_counts().max() < 0.6 * len(hot)
 
 
