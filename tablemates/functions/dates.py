@@ -14,7 +14,7 @@ from tablemates.functions.text import as_column
 # 2023-12-17 or 2023-1-2; 9/3/2017 8:05:00, month first; 2024-01-03T08:15:00-07:00.
 CALENDAR_DATE = r"(?!0000)([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
 SURVEY_TIME = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2}:[0-9]{2})"
-ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)"
+ISO_TIME = r"(?!0000)(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)"
 
 # English ordinal suffixes of the days of a month; every other day takes TH.
 DAY_SUFFIXES = {"ST": (1, 21, 31), "ND": (2, 22), "RD": (3, 23)}
@@ -56,8 +56,8 @@ def survey_time(text: Column | str) -> Column:
 def iso_time_in_utc(text: Column | str) -> Column:
     """Read an ISO 8601 time with an offset as the UTC wall-clock time."""
     text = as_column(text)
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    return utc_wall_clock(F.when(_is_wholly(text, ISO_TIME), with_seconds.try_cast("timestamp_ltz")))
+    in_full = F.replace(F.regexp_replace(text, ISO_TIME, "$1-$2-$3T$4:$5:$6.$7$8"), F.lit(":."), F.lit(":00."))
+    return utc_wall_clock(F.when(_is_wholly(text, ISO_TIME), in_full.try_cast("timestamp_ltz")))
 
 
 def utc_wall_clock(instant: Column) -> Column:

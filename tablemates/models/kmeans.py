@@ -109,21 +109,20 @@ def _cluster_across_tasks(points: DataFrame, by: Sequence[str], seed: int) -> Da
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "features"), F.lit(2**40)) + 1) / 2**40
     clock = -F.log(uniform) / F.col("_weight")
     drawn = top_per_group(distinct, by, [clock, "features"], max(SEEDING_POINTS, largest_k))
-    seeded = _cluster_in_tasks(drawn, by, seed).selectExpr("*", "0D AS distance", "true AS moved")
+    seeded = _cluster_in_tasks(drawn, by, seed).selectExpr(
+        "*", "0D AS distance", "true AS moved", "CAST(NULL AS array<array<double>>) AS centres"
+    )
 
-    centres = _next_centres(seeded, by, size)
-    earlier = centres.withColumn("centres", F.expr("if(false, centres, NULL)"))
+    state = _next_centres(seeded, by, size)
     for _ in range(MAX_ITERATIONS):
-        both = centres.join(earlier.selectExpr(*by, "centres AS earlier"), list(by))
-        assigned = _with_nearest(skew_join(distinct, both, by))
-        moved = ~F.col("cluster_no").eqNullSafe(_nearest("earlier")["cluster_no"])
-        following = _next_centres(assigned.withColumn("moved", moved), by, size)
-        # Then ``centres`` are the means of the clusters that ``earlier`` makes, and hardly anyone is tempted away.
-        if following.where(F.col("moved_share") > SETTLED_SHARE).union(centres.where("refilled")).isEmpty():
+        moved = F.col("refilled") | ~F.col("cluster_no").eqNullSafe(_nearest("earlier")["cluster_no"])
+        assigned = _with_nearest(skew_join(distinct, state, by), "centres").withColumn("moved", moved)
+        following = _next_centres(assigned, by, size)
+        if following.where(F.col("moved_share") > SETTLED_SHARE).isEmpty():
             break
-        earlier, centres = centres, following
-    labelled = _with_nearest(skew_join(points, earlier.select(*by, "centres"), by))
-    return labelled.drop("centres", "distance")
+        state = following
+    # The last pass measured the clusters made by the earlier centres against their own means, so those are kept.
+    return _with_nearest(skew_join(points, state.select(*by, "earlier"), by), "earlier").drop("earlier", "distance")
 
 
 def _nearest(centres: str) -> Column:
@@ -133,17 +132,21 @@ def _nearest(centres: str) -> Column:
     return F.array_min(F.transform(centres, option))
 
 
-def _with_nearest(points: DataFrame) -> DataFrame:
-    return points.select("*", F.inline_outer(F.array(_nearest("centres"))))
+def _with_nearest(points: DataFrame, centres: str) -> DataFrame:
+    return points.select("*", F.inline_outer(F.array(_nearest(centres))))
 
 
 def _next_centres(assigned: DataFrame, by: Sequence[str], size: int) -> DataFrame:
-    """Per group, its cluster means in cluster order; badly fitting points stand in for emptied clusters."""
+    """Per group, its cluster means as the new ``centres``, beside the ``earlier`` ones that made the clusters.
+
+    Badly fitting points stand in for emptied clusters, and the group is then marked as ``refilled``.
+    """
     clusters = assigned.groupBy(*by, "cluster_no").agg(
         F.transform(mean_vector("features", size, "_weight"), lambda x: F.round(x, 9)).alias("mean"),
         F.expr("if(count(*) > 1, max(struct(distance, features)), NULL) AS misfit"),
         F.expr("sum(if(moved, _weight, 0)) AS moved"),
         F.sum("_weight").alias("weight"),
+        F.first("centres").alias("earlier"),
     )
     return store_iteration(
         clusters.groupBy(*by)
@@ -151,7 +154,8 @@ def _next_centres(assigned: DataFrame, by: Sequence[str], size: int) -> DataFram
             F.expr("sort_array(collect_list(struct(cluster_no, mean))).mean AS means"),
             F.expr("sort_array(collect_list(misfit), false).features AS spares"),
             F.expr("sum(moved) / sum(weight) AS moved_share"),
+            F.first("earlier").alias("earlier"),
         )
         .withColumn("centres", F.expr("slice(concat(means, spares), 1, _k)"))
-        .selectExpr(*by, "centres", "size(centres) > size(means) AS refilled", "moved_share")
+        .selectExpr(*by, "centres", "earlier", "size(centres) > size(means) AS refilled", "moved_share")
     )

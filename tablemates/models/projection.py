@@ -13,8 +13,8 @@ from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import materialize
 from tablemates.scaling.tasks import as_matrix, in_tasks
 
-# Variance below this share of the raw second moments is rounding error.
-NO_VARIANCE = 1e-13
+# Variance below this share of the raw second moments along an axis is rounding error.
+NO_VARIANCE = 1e-12
 
 
 def with_principal_coordinates(points: DataFrame, by: Sequence[str], size: int) -> DataFrame:
@@ -57,6 +57,6 @@ def _mean_and_axes(moments: np.ndarray) -> list[np.ndarray]:
     variances, directions = np.linalg.eigh(products - np.outer(sums, sums) / count)
     axes = np.zeros((2, len(sums)))
     for axis, variance, direction in zip(axes, variances[::-1], directions.T[::-1]):
-        if variance > NO_VARIANCE * products.trace():
+        if variance > NO_VARIANCE * max(count, direction**2 @ products.diagonal()):
             axis += direction * np.sign(direction[np.abs(direction).round(9).argmax()])
     return [sums / count, *axes]

@@ -24,18 +24,18 @@ def repeated_meetings(attendees: DataFrame) -> DataFrame:
     badges = materialize(counted.selectExpr("(n_companies, person AS address) AS person", "room", "company"))
     meetings = _rooms_of_recurring_pairs(badges.select("person", "room").distinct(), across_events=True)
     employers = badges.where("company IS NOT NULL")
-    first = skew_join(meetings, employers.withColumnRenamed("person", "a"), ["a", "room"], "left")
-    second = employers.selectExpr("person AS b", "room", "company", "true AS as_colleagues")
+    named_by_a = skew_join(meetings, employers.withColumnRenamed("person", "a"), ["a", "room"])
+    named_by_both = skew_join(named_by_a, employers.withColumnRenamed("person", "b"), ["b", "room", "company"])
     return (
-        skew_join(first, second, ["b", "room", "company"], "left")
+        meetings.unionByName(named_by_both, allowMissingColumns=True)
         .groupBy(
             F.least("a.address", "b.address").alias("email_a"),
             F.greatest("a.address", "b.address").alias("email_b"),
             "room.event_id",
         )
-        .agg(F.max("as_colleagues").alias("as_colleagues"))
+        .agg(F.expr("count(company) > 0 AS as_colleagues"))
         .groupBy("email_a", "email_b")
-        .agg(F.count("*").alias("n_events"), F.count("as_colleagues").alias("n_as_colleagues"))
+        .agg(F.count("*").alias("n_events"), F.count_if("as_colleagues").alias("n_as_colleagues"))
         .where("n_events >= 2")
     )
 

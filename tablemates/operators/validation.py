@@ -11,8 +11,8 @@ from tablemates.functions.dates import calendar_date, survey_time
 from tablemates.functions.text import as_column, non_empty
 from tablemates.operators.access import has_invalid_role
 from tablemates.operators.flags import has_invalid_status, with_member_known
-from tablemates.operators.members import FieldCatalog
 from tablemates.operators.orders import distinct_orders, order_lines
+from tablemates.scaling.joins import skew_join
 
 CHECKED_TABLES = (
     "event_calendar",
@@ -38,8 +38,8 @@ def input_rules(tables: Mapping[str, DataFrame]) -> list[RuleSet]:
     """The nine checks, over the ``CHECKED_TABLES`` given by name."""
     orders, members = tables["ticket_orders"], tables["list_members"]
     updates = with_member_known(tables["status_updates"].dropDuplicates(["update_id"]), members)
-    known_tags = list(FieldCatalog.from_table(tables["field_catalog"]).names)
-    has_unknown_tag = F.exists(F.map_keys("merge_fields"), lambda tag: ~tag.isin(known_tags))
+    tags = members.select("id", F.explode(F.map_keys("merge_fields")).alias("tag"))
+    unknown_tags = skew_join(tags, tables["field_catalog"], "tag", "left_anti").groupBy("id").count()
     lacks_address = non_empty("email_address").isNull()
     return [
         RuleSet(
@@ -68,7 +68,7 @@ def input_rules(tables: Mapping[str, DataFrame]) -> list[RuleSet]:
             {"update_status": has_invalid_status(), "update_member": ~F.col("member_known")},
         ),
         RuleSet("shared_files", tables["shared_files"], "file_id", {"file_role": has_invalid_role()}),
-        RuleSet("list_members", members, "id", {"member_tags": has_unknown_tag}),
+        RuleSet("list_members", members.join(unknown_tags, "id", "left"), "id", {"member_tags": F.isnotnull("count")}),
     ]
 
 

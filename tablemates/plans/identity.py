@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablemates.operators import flags, identity, linkage
 from tablemates.operators.members import member_profiles, subscriber_profiles
@@ -12,7 +13,9 @@ from tablemates.scaling.lineage import materialize
 from tablemates.sources.output import OutputFolder
 from tablemates.sources.tables import read_table, read_table_as_stored, read_tables
 
-_GUEST_COLUMNS = ("guest_id", "event_id", "email_address", "first_name", "last_name")
+_RESOLVED_COLUMNS = """
+    member_id STRING, guest_id BIGINT, event_id BIGINT, email_address STRING, first_name STRING,
+    last_name STRING, match_tier STRING"""
 
 
 def resolve_member_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,7 +31,7 @@ def resolve_member_ids(spark: SparkSession, data_dir: str, output_dir: str | Non
         resolved = commit.replace("guests", resolved)
         commit.replace("match_report", identity.match_report(resolved))
         commit.replace("duplicate_keys", identity.duplicate_keys(master))
-    return resolved.select("member_id", *(name for name in _GUEST_COLUMNS if name in guests.columns), "match_tier")
+    return resolved.to(StructType.fromDDL(_RESOLVED_COLUMNS))
 
 
 def resolve_buyer_ids(spark: SparkSession, data_dir: str) -> DataFrame:

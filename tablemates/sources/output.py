@@ -11,9 +11,11 @@ import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,8 +25,9 @@ from tablemates.scaling.lineage import scratch_folder
 from tablemates.scaling.ranking import latest_per_key
 from tablemates.sources import files
 
-# A keyed table is rewritten as one folder once this many folders of changes have piled up.
-MAX_CHANGE_FOLDERS = 16
+# This many folders of additions are merged into one, and as many of those again, and so on. A
+# long-running stream thus keeps few folders and rewrites each row only a few times.
+FOLDERS_PER_MERGE = 16
 
 
 class OutputFolder:
@@ -68,12 +71,7 @@ class OutputFolder:
 
     def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
         """The committed rows of a table, or ``only`` those that agree with a row of the given key columns."""
-        entry = self._state["tables"][table]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        folders = self.folders(table)
-        if not entry["key"] or len(folders) == 1:
-            return _matching(reader.parquet(*folders), only)
-        return _newest_rows([reader.parquet(folder) for folder in folders], entry["key"], only)
+        return _read(self, self._state["tables"][table], only)
 
     def read_or_empty(self, table: str, like: DataFrame, only: DataFrame | None = None) -> DataFrame:
         """As ``read``, but before the table's first commit it gives no rows, with the columns of ``like``."""
@@ -91,10 +89,11 @@ class OutputFolder:
         self._number, self._state = commit.number, state
 
     def publish(self, **tables: DataFrame) -> "OutputFolder":
-        """Replace the given tables in one commit."""
-        with self.commit() as commit:
-            for table, rows in tables.items():
-                commit.replace(table, rows)
+        """Replace the given tables in one commit, writing them side by side."""
+        with self.commit() as commit, ThreadPoolExecutor() as pool:
+            in_session = inheritable_thread_target(self.spark)
+            for write in [pool.submit(in_session(commit.replace), *table) for table in tables.items()]:
+                write.result()
         return self
 
     def _commit_path(self, number: int) -> str:
@@ -122,37 +121,41 @@ class Commit:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(table, rows, kept=[], key=[])
+        self.entries.pop(table, None)
+        return self.append(table, rows)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(table, rows, kept=self._folders(table), key=[])
+        return self.upsert(table, rows, key=[])
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``rows``, which are unique by ``key``, in place of any stored rows with the same key."""
-        kept = self._folders(table)
-        changes = self._write(table, rows, kept, key)
-        if len(kept) >= MAX_CHANGE_FOLDERS:
-            self._write(table, _newest_rows([self.output.read(table), changes], key), kept=[], key=key)
-        return changes
-
-    def _folders(self, table: str) -> list[str]:
-        return self.entries[table]["folders"] if table in self.entries else []
-
-    def _write(self, table: str, rows: DataFrame, kept: list[str], key: Sequence[str]) -> DataFrame:
+        before = self.entries.get(table, {"folders": [], "additions": 0})
+        added = {"folders": [self._write(table, rows)], "key": list(key), "schema": rows.schema.jsonValue()}
+        folders, additions = before["folders"] + added["folders"], before["additions"] + 1
+        unmerged = additions
+        while unmerged % FOLDERS_PER_MERGE == 0:
+            merged = _read(self.output, added | {"folders": folders[-FOLDERS_PER_MERGE:]})
+            folders[-FOLDERS_PER_MERGE:] = [self._write(table, merged)]
+            unmerged //= FOLDERS_PER_MERGE
+        self.entries[table] = added | {"folders": folders, "additions": additions}
+        return _read(self.output, added)
+
+    def _write(self, table: str, rows: DataFrame) -> str:
         folder = f"{table}/{self.number:08d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.output.path}/{folder}"
-        rows.write.parquet(path)
-        stored = self.output.spark.read.schema(rows.schema).parquet(path)
-        self.entries[table] = {"folders": [*kept, folder], "key": list(key), "schema": stored.schema.jsonValue()}
-        return stored
+        rows.write.parquet(f"{self.output.path}/{folder}")
+        return folder
 
 
-def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else skew_join(rows, keys.distinct(), keys.columns, "left_semi")
+def _read(output: OutputFolder, entry: dict, only: DataFrame | None = None) -> DataFrame:
+    def scan(*folders: str) -> DataFrame:
+        reader = output.spark.read.schema(StructType.fromJson(entry["schema"]))
+        return reader.parquet(*(f"{output.path}/{folder}" for folder in folders))
 
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if only is None else skew_join(rows, only.distinct(), only.columns, "left_semi")
 
-def _newest_rows(versions: Sequence[DataFrame], key: Sequence[str], only: DataFrame | None = None) -> DataFrame:
-    numbered = [rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(versions)]
-    wanted = _matching(reduce(DataFrame.unionByName, numbered), only)
-    return latest_per_key(wanted, key, ["_version"]).drop("_version")
+    if not entry["key"] or len(entry["folders"]) == 1:
+        return wanted(scan(*entry["folders"]))
+    versions = [scan(folder).withColumn("_version", F.lit(number)) for number, folder in enumerate(entry["folders"])]
+    return latest_per_key(wanted(reduce(DataFrame.union, versions)), entry["key"], ["_version"]).drop("_version")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablemates.functions.topics import topic_tokens
 from tablemates.operators.responses import current_responses
 from tablemates.sources.output import Commit, OutputFolder
-from tablemates.streaming.runner import CATCH_UP, StreamPace, accumulate, run_stream, stored_rows
+from tablemates.streaming.runner import CATCH_UP, StreamPace, run_stream, stored_rows
 
 
 def stream_latest_responses(
@@ -30,21 +30,19 @@ def stream_topic_counts(
 ) -> DataFrame:
     """Keep ``topic_counts`` current, taking back the votes of an answer when a newer one replaces it.
 
-    ``standing_answers`` holds the votes that are counted. A topic that has lost all its votes stays
-    in the stored table with a count of 0 and is not returned.
+    ``standing_answers`` holds the votes that are counted.
     """
     responses = pace.read(spark, data_dir, "survey_responses").drop("first_name", "last_name", "imported", "remarks")
     standing = current_responses(responses).select("email_address", topic_tokens("topics").alias("topics"))
 
     def apply_batch(changed: DataFrame, commit: Commit) -> None:
         replaced = stored_rows(commit, "standing_answers", changed, ["email_address"])
-        votes = changed.selectExpr("explode(topics) AS topic", "1 AS vote").union(
-            replaced.selectExpr("explode(topics)", "-1")
-        )
-        steps = votes.groupBy("topic").agg(F.sum("vote").alias("n_people")).where("n_people != 0")
-        accumulate(commit, "topic_counts", steps, ["topic"], n_people="sum")
+        cast = changed.selectExpr("explode(topics) AS topic", "1L AS n_people")
+        withdrawn = replaced.selectExpr("explode(topics) AS topic", "-1L AS n_people")
+        votes = output.read_or_empty("topic_counts", like=cast).union(cast).union(withdrawn)
+        counts = votes.groupBy("topic").agg(F.sum("n_people").alias("n_people"))
+        commit.replace("topic_counts", counts.where("n_people > 0"))
         commit.upsert("standing_answers", changed, ["email_address"])
 
     output = OutputFolder(spark, output_dir, "stream_topic_counts")
-    run_stream(standing, output, apply_batch, pace)
-    return output.read("topic_counts").where("n_people > 0")
+    return run_stream(standing, output, apply_batch, pace).read("topic_counts")

@@ -13,8 +13,8 @@ from tablemates.sources import files
 from tablemates.sources.output import Commit, OutputFolder
 from tablemates.sources.tables import stream_table
 
-# State never expires here, so it is kept on disk and not on the heap.
-STATE_SETTINGS = {
+# State never expires here, so unless the session says otherwise it is kept on disk and not on the heap.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -59,7 +59,7 @@ def run_stream(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    with session_settings(spark, STATE_SETTINGS):
+    with session_settings(spark, {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}):
         query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()

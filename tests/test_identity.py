@@ -67,7 +67,10 @@ def test_the_job_accepts_a_guest_table_without_names(spark, tmp_path):
     listed = pa.table({"guest_id": [1, 2], "email_address": addresses[:2], "diet": ["vegan", None]})
     pq.write_table(listed, tmp_path / "guest_rows.parquet")
 
-    resolve_member_ids(spark, tmp_path, tmp_path / "out")
+    assert rows(resolve_member_ids(spark, tmp_path, tmp_path / "out")) == [
+        ("m0", 1, None, "a@example.com", None, None, "email"),
+        (None, 2, None, "b@example.com", None, None, "ambiguous"),
+    ]
     output = OutputFolder(spark, tmp_path / "out")
     assert output.read("guests").columns[:4] == ["member_id", *listed.column_names]
     report = output.read("match_report").first()

@@ -23,7 +23,7 @@ def write_files(folder, texts: dict[str, str]) -> str:
 
 
 def test_iso_times_need_an_offset(spark):
-    same_time = ["2024-03-10T02:15:00Z", "2024-03-10T07:45+05:30", "2024-03-09T19:15:00.0-0700"]
+    same_time = ["2024-03-10T02:15:00Z", "2024-03-10T07:45+05:30", "2024-03-09T19:15:00,0-0700", "20240310T031500+01"]
     expected = dict.fromkeys(same_time, datetime(2024, 3, 10, 2, 15))
     expected |= dict.fromkeys(["2024-03-10T02:15:00", "2024-02-30T02:15:00Z", "2024-03-10", "now", ""])
     assert dict(rows(frame_of(spark, text=list(expected)).select("text", iso_time_in_utc("text")))) == expected

@@ -23,6 +23,19 @@ FINAL_STATES = {
     "stream_rsvp_reminders": final_state_sql.REMINDER_OUTBOX,
     "stream_order_survey_followup": final_state_sql.ORDER_FOLLOWUPS,
 }
+MAIN_JOBS = [
+    "active_members",
+    "all_responses",
+    "discussion_groups",
+    "event_orders",
+    "latest_responses",
+    "members_without_survey",
+    "resolve_member_ids",
+    "rsvp_without_survey",
+]
+MAIN_JOBS_UNLESS_EXHAUSTIVE = [
+    name if name in MAIN_JOBS else pytest.param(name, marks=pytest.mark.exhaustive) for name in JOBS
+]
 # The jobs that take another path once a group is too large for one task.
 SIZE_AWARE_JOBS = [
     "balanced_groups",
@@ -68,14 +81,12 @@ def test_result_on_awkward_tables(spark, awkward, name):
     run_and_check(spark, name, awkward)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", MAIN_JOBS_UNLESS_EXHAUSTIVE)
 def test_result_on_ordinary_tables(spark, small, name):
     run_and_check(spark, name, small)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", MAIN_JOBS_UNLESS_EXHAUSTIVE)
 def test_result_on_empty_tables(spark, empty, name):
     run_and_check(spark, name, empty)
 

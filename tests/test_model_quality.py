@@ -4,7 +4,8 @@ import math
 
 import pytest
 
-from tablemates.plans import audience, groups, predictions
+from tablemates.operators.audience import estimate_top_companies
+from tablemates.plans import audience, groups, orders, predictions
 from tablemates.plans.orders_sql import DATED_LINES
 from tests import laws
 from tests.support import area_under_roc, rows
@@ -78,3 +79,13 @@ def test_invitations_hit_far_more_buyers_than_chance(spark, large):
 @pytest.mark.parametrize("name", ["approx_audience_reach", "approx_top_companies"])
 def test_sketches_keep_their_error_bounds(spark, large, name):
     getattr(laws, name)(getattr(audience, name)(spark, large.path).toArrow(), large)
+
+
+def test_lead_quantiles_keep_their_error_bounds(spark, large):
+    laws.approx_booking_lead(orders.approx_booking_lead(spark, large.path).toArrow(), large)
+
+
+def test_frequent_companies_stand_out_from_more_than_the_sketch_can_hold(spark):
+    company = "CASE WHEN id % 200 = 0 THEN 'enough' WHEN id % 260 = 1 THEN 'too few' ELSE string(id) END AS company"
+    found = rows(estimate_top_companies(spark.range(400_000).selectExpr(company)))
+    assert found == [("enough", pytest.approx(2000, abs=400), 400_000)]

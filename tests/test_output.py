@@ -24,16 +24,26 @@ def test_a_commit_is_all_or_nothing(spark, tmp_path):
         assert view.tables() == ["first"] and rows(view.read("first")) == [(1,)]
 
 
-def test_upserts_keep_the_newest_row_and_get_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tablemates.sources.output.MAX_CHANGE_FOLDERS", 3)
+def test_additions_survive_the_merging_of_their_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tablemates.sources.output.FOLDERS_PER_MERGE", 2)
     for version in range(1, 6):
         with OutputFolder(spark, tmp_path).commit() as commit:
             commit.upsert("table", frame_of(spark, key=[None, version], version=[version] * 2), ["key"])
+            commit.append("log", frame_of(spark, parity=[version % 2]))
     output = OutputFolder(spark, tmp_path)
+    assert rows(output.read("log")) == [(0,), (0,), (1,), (1,), (1,)]
     assert rows(output.read("table")) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (None, 5)]
     assert rows(output.read("table", only=frame_of(spark, key=[2, None, 9]))) == [(2, 2), (None, 5)]
     assert len(output.folders("table")) == 2
-    assert sorted(output.folders("table") + output.unused_folders()) == sorted(map(str, (tmp_path / "table").iterdir()))
+    on_disk = [str(folder) for table in ("table", "log") for folder in (tmp_path / table).iterdir()]
+    assert sorted(output.folders("table") + output.folders("log") + output.unused_folders()) == sorted(on_disk)
+
+
+def test_one_failing_table_publishes_none(spark, tmp_path):
+    with pytest.raises(Exception, match="broken on purpose"):
+        broken = spark.range(1).selectExpr("string(raise_error('broken on purpose')) AS text")
+        OutputFolder(spark, tmp_path).publish(good=spark.range(1), broken=broken)
+    assert OutputFolder(spark, tmp_path).tables() == []
 
 
 def test_a_folder_takes_one_job_and_one_writer(spark, tmp_path):
