@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablemates.functions.text import non_empty
 from tablemates.functions.topics import topic_tokens
 from tablemates.models.kmeans import kmeans_per_group
+from tablemates.models.projection import with_principal_coordinates
 from tablemates.models.spectral import with_spectral_labels
 from tablemates.operators.features import (
     BADGE_FEATURES,
@@ -63,6 +64,13 @@ def form_groups(
     return halved.drop("base_group", "n_moved").withColumnRenamed("new_group", "group_no")
 
 
+def with_map_coordinates(attendees: DataFrame, spec: FeatureSpec = BADGE_FEATURES) -> DataFrame:
+    """Add ``x`` and ``y``, the attendee's place on a flat map of the vectors that grouping uses."""
+    described = with_company_spread(attendees, spec).withColumn("features", feature_vector(attendees, spec))
+    placed = with_principal_coordinates(materialize(described), ["event_id"], len(spec.topics(attendees)) + 1)
+    return placed.drop("features", COMPANY_FEATURE)
+
+
 def group_roster(roster: DataFrame, k: int = GROUP_COUNT, seed: int = SEED) -> DataFrame:
     """Give each roster member with a survey answer a ``group_no``, from their ``topics`` and company."""
     answered = roster.where("response_id IS NOT NULL")

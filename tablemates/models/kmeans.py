@@ -1,8 +1,9 @@
 """One k-means per group, for millions of small groups and a few huge ones at once.
 
-MLlib fits one model at a time. Here every group within ``spark.tablemates.maxGroupRows`` is solved
-by NumPy inside a task. Larger groups never meet in one task: they run Lloyd's iterations together as
-Spark aggregations over all their rows.
+MLlib fits one model at a time, may leave clusters empty, and gives results that depend on the
+partitioning. Here every group within ``spark.tablemates.maxGroupRows`` is solved by NumPy inside a
+task. Larger groups never meet in one task: they run Lloyd's iterations together as Spark aggregations
+over all their rows.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablemates.functions.vectors import mean_vector, squared_distance
 from tablemates.scaling.joins import skew_join
-from tablemates.scaling.lineage import materialize, store_iteration
+from tablemates.scaling.lineage import materialize, write_scratch_table
 from tablemates.scaling.ranking import top_per_group
 from tablemates.scaling.tasks import as_matrix, with_task_labels
 from tablemates.session import max_group_rows
@@ -35,19 +36,22 @@ def kmeans_per_group(
     A group gets ``k`` non-empty clusters, or one per distinct vector if those are fewer, and equal
     vectors share a cluster. ``k`` may be an expression over the group's key.
     """
-    if isinstance(k, int) and k < 1:
-        raise ValueError("k must be at least 1")
-    by = [*by, "_k"]
-    points = points.withColumns({"_k": F.lit(k), "_weight": F.lit(1 if weight is None else weight)})
-    large = points.groupBy(*by).count().where(F.col("count") > max_group_rows(points.sparkSession)).select(*by)
+    by, points = [*by, "_k"], _prepared(points, k, weight)
+    sizes = points.groupBy(*by).count()
+    large = sizes.where(F.col("count") > max_group_rows(points.sparkSession)).select(*by)
     if large.isEmpty():
         return _cluster_in_tasks(points, by, seed).drop("_k", "_weight")
-    points, large = materialize(points), materialize(large)
+    large = write_scratch_table(large)
     within_tasks = _cluster_in_tasks(skew_join(points, large, by, "left_anti"), by, seed)
     across_tasks = _cluster_across_tasks(skew_join(points, large, by, "left_semi"), by, seed)
     return within_tasks.unionByName(across_tasks).drop("_k", "_weight")
 
 
+def kmeans_overall(points: DataFrame, k: int, seed: int, weight: Column | None = None) -> DataFrame:
+    """As ``kmeans_per_group``, for all rows as one group that is never gathered in a task."""
+    return _cluster_across_tasks(_prepared(points, k, weight), ["_k"], seed).drop("_k", "_weight")
+
+
 def cluster_labels(vectors: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Weighted k-means labels from 0: the best of several k-means++ starts, whatever the row order."""
     points, point_of_row = np.unique(vectors, axis=0, return_inverse=True)
@@ -94,6 +98,12 @@ def _nearest_without_empty_clusters(distances: np.ndarray) -> np.ndarray:
     return labels
 
 
+def _prepared(points: DataFrame, k: int | Column, weight: Column | None) -> DataFrame:
+    if isinstance(k, int) and k < 1:
+        raise ValueError("k must be at least 1")
+    return materialize(points.withColumns({"_k": F.lit(k), "_weight": F.lit(1 if weight is None else weight)}))
+
+
 def _cluster_in_tasks(points: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
     def label(group: pa.Table) -> np.ndarray:
         vectors, weights = as_matrix(group, "features"), group["_weight"].to_numpy()
@@ -104,7 +114,7 @@ def _cluster_in_tasks(points: DataFrame, by: Sequence[str], seed: int) -> DataFr
 
 def _cluster_across_tasks(points: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
     distinct = materialize(points.groupBy(*by, "features").agg(F.sum("_weight").alias("_weight")))
-    size, largest_k = distinct.agg(F.max(F.size("features")), F.max("_k")).first()
+    size, largest_k = distinct.agg(F.max(F.size("features")), F.max("_k")).fillna(1).first()
     # Exponential clocks draw vectors in proportion to their weight.
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "features"), F.lit(2**40)) + 1) / 2**40
     clock = -F.log(uniform) / F.col("_weight")
@@ -148,7 +158,7 @@ def _next_centres(assigned: DataFrame, by: Sequence[str], size: int) -> DataFram
         F.sum("_weight").alias("weight"),
         F.first("centres").alias("earlier"),
     )
-    return store_iteration(
+    return write_scratch_table(
         clusters.groupBy(*by)
         .agg(
             F.expr("sort_array(collect_list(struct(cluster_no, mean))).mean AS means"),

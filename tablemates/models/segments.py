@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.functions.vectors import flag_variance, mean_vector
-from tablemates.models.kmeans import kmeans_per_group
+from tablemates.models.kmeans import kmeans_overall, kmeans_per_group
 from tablemates.operators.features import BADGE_FEATURES, FeatureSpec
 from tablemates.operators.responses import Vocabulary
 from tablemates.operators.splitting import SEED
@@ -16,9 +16,8 @@ from tablemates.scaling.lineage import materialize
 
 def segment_people(interests: DataFrame, vocabulary: Vocabulary, k: int = 5, seed: int = SEED) -> DataFrame:
     """Add ``segment_no`` by one k-means over everyone's ``interests``; equal answers enter as one weighted point."""
-    answers = materialize(interests.groupBy("interests").count())
-    points = vocabulary.with_vector(answers, F.col("interests"), "features")
-    segments = kmeans_per_group(points, [], k, seed, weight=F.col("count"))
+    points = vocabulary.with_vector(interests.groupBy("interests").count(), F.col("interests"), "features")
+    segments = kmeans_overall(points, k, seed, weight=F.col("count"))
     return skew_join(interests, segments.selectExpr("interests", "cluster_no AS segment_no"), "interests")
 
 

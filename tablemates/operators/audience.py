@@ -11,6 +11,9 @@ from tablemates.functions.text import match_key
 from tablemates.operators.identity import resolve_members
 from tablemates.operators.orders import distinct_orders
 
+# Every input task makes a sketch. They are merged into this many first, so that no task gets them all.
+_SKETCH_MERGERS = 256
+
 
 def door_signins(guests: DataFrame) -> DataFrame:
     """The guest rows of people who signed in at the event itself."""
@@ -139,12 +142,15 @@ def estimate_top_companies(guests: DataFrame, min_share: float = 0.005, error: f
     """
     if not 0 < error < min_share:
         raise ValueError("error must lie between 0 and min_share")
-    reported, tracked = math.ceil(1 / (min_share - error)), math.ceil(6 / error)
+    reported = math.ceil(1 / (min_share - error))
+    tracked = max(reported, math.ceil(6 / error))
     return (
         guests.where("company != ''")
-        .selectExpr(
-            f"approx_top_k(lower(company), {reported}, {max(reported, tracked)}) AS frequent", "count(*) AS n_total"
-        )
-        .selectExpr("inline(frequent) AS (company, n_estimate)", "n_total")
+        .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(F.expr(f"approx_top_k_accumulate(lower(company), {tracked}) AS sketch"), F.count("*").alias("n"))
+        # Spark cannot combine zero sketches, which an aggregate without a key does for an empty partition.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n_total"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (company, n_estimate)", "n_total")
         .where(F.col("n_estimate") >= (min_share - error / 2) * F.col("n_total"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablemates.functions.text import match_key, non_empty
 from tablemates.scaling.components import with_component
 from tablemates.scaling.joins import skew_join, with_group_totals
-from tablemates.scaling.lineage import materialize, store_iteration
+from tablemates.scaling.lineage import materialize, write_scratch_table
 
 # Iterations in one plan share the shuffles of the unchanging graph; a longer plan is slow to optimise.
 _ITERATIONS_PER_PLAN = 3
@@ -68,7 +68,7 @@ def rank_connectors(attendees: DataFrame, iterations: int = 10, damping: float =
     )
     alone = people.selectExpr("person", "to_json(array(person))", "-own")
     ties = shared.where("weight != 0").select("person", "hub", "weight").union(alone)
-    ties = store_iteration(skew_join(ties, people.select("person", "strength"), "person"))
+    ties = write_scratch_table(skew_join(ties, people.select("person", "strength"), "person"))
 
     even_share = 1 / max(people.count(), 1)
     scores = people.select("person", F.lit(even_share).alias("score"))
@@ -77,7 +77,7 @@ def rank_connectors(attendees: DataFrame, iterations: int = 10, damping: float =
         pooled = skew_join(ties, scores, "person").groupBy("hub").agg(F.expr("sum(score / strength) AS pooled"))
         scores = skew_join(ties, pooled, "hub").groupBy("person").agg(score.alias("score"))
         if done % _ITERATIONS_PER_PLAN == 0:
-            scores = store_iteration(scores)
+            scores = write_scratch_table(scores)
     return people.join(scores, "person").selectExpr("person AS email_address", "n_contacts", "score")
 
 
@@ -107,7 +107,7 @@ def find_circles(attendees: DataFrame, min_events: int = 2, min_cohesion: float
         if loose.isEmpty():
             break
         joins = _closest_circles(skew_join(presence, circles, "circle"), min_cohesion)
-        seats = store_iteration(with_component(seats, F.col("circle"), joins, "circle"))
+        seats = write_scratch_table(with_component(seats, F.col("circle"), joins, "circle"))
     members = skew_join(seats.select("person", "n_events", "circle").distinct(), circles, "circle")
     return with_group_totals(
         members, "circle", F.min("person").alias("circle_id"), F.count("*").alias("circle_size")

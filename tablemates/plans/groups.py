@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tablemates.functions.text import full_name, quoted
 from tablemates.models import grouping
-from tablemates.models.projection import with_principal_coordinates
 from tablemates.models.spectral import with_spectral_labels
 from tablemates.operators import features, groups, seating, splitting
 from tablemates.operators.features import BADGE_FEATURES, COMPANY_FEATURE, FeatureSpec
@@ -126,16 +125,9 @@ def company_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each event's attendees on a two-dimensional map of their interests, for inspecting the groups."""
-    attendees = _read_attendees(spark, data_dir)
-    points = features.with_company_spread(attendees).select(
-        "attendee_id",
-        "event_id",
-        full_name("first_name", "last_name").alias("label"),
-        "host_group",
-        features.feature_vector(attendees).alias("features"),
-    )
-    size = len(BADGE_FEATURES.topics(attendees)) + 1
-    return with_principal_coordinates(materialize(points), ["event_id"], size).drop("features")
+    placed = grouping.with_map_coordinates(_read_attendees(spark, data_dir))
+    label = full_name("first_name", "last_name").alias("label")
+    return placed.select("attendee_id", "event_id", label, "host_group", "x", "y")
 
 
 def group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

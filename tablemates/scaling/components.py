@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.scaling.joins import skew_join
-from tablemates.scaling.lineage import materialize, store_iteration
+from tablemates.scaling.lineage import materialize, write_scratch_table
 
 
 def with_component(frame: DataFrame, node: Column, edges: DataFrame, name: str) -> DataFrame:
@@ -53,7 +53,7 @@ def _merge_into_neighbours(links: DataFrame, salt: int) -> DataFrame:
     drawn = links.select("a", "b", draw("a").alias("draw_a"), draw("b").alias("draw_b"))
     offers = drawn.mapInArrow(_lowest_in_reach, links.toDF("node", "label").schema)
     lowest = F.min_by("label", F.struct(draw("label"), "label"))
-    return store_iteration(offers.groupBy("node").agg(lowest.alias("label")))
+    return write_scratch_table(offers.groupBy("node").agg(lowest.alias("label")))
 
 
 def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.scaling.joins import skew_join
-from tablemates.scaling.lineage import store_iteration
+from tablemates.scaling.lineage import write_scratch_table
 from tablemates.scaling.tasks import spread
 
 INTACT_SEGMENTS = 3
@@ -41,12 +41,13 @@ def edit_join(left: DataFrame, right: DataFrame, max_edits: int, max_bucket: int
         lookups = _cut(asking, max_edits, segments, length_changes=(-1, 0, 1))
         filed = _cut(offered, max_edits, segments, length_changes=(0,))
         sizes = filed.where("can_be_cut_again").groupBy("remainder").count()
-        crowded = store_iteration(sizes.where(F.col("count") > max_bucket).select("remainder"))
+        crowded = write_scratch_table(sizes.where(F.col("count") > max_bucket).select("remainder"))
         found.append(_close_pairs(lookups, skew_join(filed, crowded, "remainder", "left_anti"), max_edits))
         if crowded.isEmpty():
             return reduce(DataFrame.union, found).distinct().toDF(*left.columns, *right.columns, "edit_distance")
         asking, offered = (
-            store_iteration(skew_join(keys, crowded, "remainder", "left_semi").distinct()) for keys in (lookups, filed)
+            write_scratch_table(skew_join(keys, crowded, "remainder", "left_semi").distinct())
+            for keys in (lookups, filed)
         )
 
 

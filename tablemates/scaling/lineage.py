@@ -35,11 +35,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store_iteration(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, for a frame that a loop joins to in its next pass.
+def write_scratch_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, so that Spark knows its true size.
 
-    A checkpoint keeps Spark's size estimate, which every join multiplies, until after some passes
-    planning takes longer than the work. A written table starts again from its true size.
+    A checkpoint keeps Spark's size estimate, which every join multiplies. A small result is then not
+    seen to be small, and in a loop the estimate grows until planning takes longer than the work.
     """
     path = scratch_folder(frame.sparkSession)
     frame.write.parquet(path)

@@ -2,7 +2,8 @@
 
 A window sorts each group in one task. Here the group sizes are checked first. Ordinary groups get
 the plain window. Hot groups are cut into consecutive slices, each slice is scanned alone, and what
-the earlier slices of the group add up to is carried in. Both ways give the same rows.
+the earlier slices of the group add up to is carried in. Both ways give the same rows. Without a key
+the whole table is one hot group.
 """
 
 from collections.abc import Callable, Sequence
@@ -77,6 +78,8 @@ def as_of_join(
 
 
 def _scan(frame: DataFrame, by: Sequence[str], order: Order, value: Column, scan: _Scan, name: str) -> DataFrame:
+    if not by:
+        return _scan_in_slices(frame.withColumn("_group", F.lit(0)), order, value, scan, name).drop("_group")
     keyed = frame.withColumn("_group", F.struct(*map(quoted, by)))
     whole = scan.merge(F.lit(None), scan.aggregate(value).over(_earlier(["_group"], *order)))
     hot = _hot_groups(keyed)
