@@ -22,7 +22,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"tablemates {options['job']}")
     options["pace"] = StreamPace(**_options_for(StreamPace, options))
     result = job(spark, **_options_for(job, options))
-    if options["output_dir"]:
+    if options["output_dir"] and options["save_result"]:
         result = OutputFolder(spark, options["output_dir"], options["job"]).publish(result=result).read("result")
     result.show(options["show"], truncate=60)
 
@@ -36,6 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--output-dir", help="the folder that takes the job's tables")
+        command.add_argument("--save-result", default=True, help="store the result there too", **_reading(bool))
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
         _add_options(command, job)
     return parser

@@ -112,8 +112,7 @@ def balance_groups(attendees: DataFrame, max_size: int = 8, spec: FeatureSpec =
         limits = block["firm_limit"].to_numpy()
         return numbers[_swap_while_better(as_matrix(block, "interests"), groups, as_codes(block, "firm"), limits)]
 
-    inputs = ["attendee_id", "interests", "dealt_to", "firm", "firm_limit"]
-    seated = with_task_labels(dealt, ["event_id", "block"], inputs, improve, "group_no", order="attendee_id")
+    seated = with_task_labels(dealt, ["event_id", "block"], improve, "group_no", order="attendee_id")
     return seated.select("attendee_id", "event_id", "group_no")
 
 

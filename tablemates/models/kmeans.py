@@ -109,7 +109,7 @@ def _cluster_in_tasks(points: DataFrame, by: Sequence[str], seed: int) -> DataFr
         vectors, weights = as_matrix(group, "features"), group["_weight"].to_numpy()
         return cluster_labels(vectors, weights, group["_k"][0].as_py(), seed) + 1
 
-    return with_task_labels(points, by, ["features", "_weight"], label, "cluster_no")
+    return with_task_labels(points, by, label, "cluster_no")
 
 
 def _cluster_across_tasks(points: DataFrame, by: Sequence[str], seed: int) -> DataFrame:

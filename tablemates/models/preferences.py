@@ -24,45 +24,27 @@ AFFINITY_LEVELS = (((), 0.001), (("chapter",), 1.0), (("chapter", "event_name"),
 
 
 def predict_interests(dated_lines: DataFrame, profiles: DataFrame, n_topics: int = 10) -> DataFrame:
-    """For buyers without a profile, the ``interest_probability`` of the profiles' most common topics.
+    """For each ``buyer`` without a profile, the map ``probabilities`` over the profiles' most common topics.
 
     It is a naive Bayes model on the words of event names. Each word moves a topic's odds as far as
     the profiled buyers of such events differ from all profiles, and a buyer gets the mean of their
     events. ``profiles`` has an ``email_address`` and its ``interests``.
     """
-    profiles = materialize(profiles.selectExpr("email_address AS buyer", "interests"))
+    profiles = profiles.selectExpr("email_address AS buyer", "interests")
     counts = profiles.select(F.explode("interests").alias("topic")).groupBy("topic").count()
-    leading = counts.orderBy(F.desc("count"), "topic").limit(n_topics).collect()
-    population = profiles.count()
-    priors = F.map_from_arrays(
-        F.lit([topic for topic, _ in leading]).cast("array<string>"),
-        F.lit([(count + 1) / (population + 2) for _, count in leading]).cast("array<double>"),
-    )
-    each_topic = F.explode(priors).alias("topic", "prior")
-
-    booked = materialize(dated_lines.select("buyer", "event_name").dropna().distinct())
-    by_name = (
-        skew_join(booked, profiles, "buyer", "left")
-        .select("event_name", "interests", each_topic)
-        .groupBy("event_name", "topic", "prior")
-        .agg(F.count("interests").alias("n"), F.expr("count_if(array_contains(interests, topic)) AS n_interested"))
-    )
-    words = materialize(by_name).withColumn(
-        "word", F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("event_name"), F.lit(r"(\p{L}+)"))))
-    )
-    rate = F.expr(f"(sum(n_interested) + {WORD_SMOOTHING} * prior) / (sum(n) + {WORD_SMOOTHING})")
-    evidence = (logit(rate) - logit(F.col("prior"))).cast("decimal(12, 8)").alias("evidence")
-    by_word = words.groupBy("word", "topic", "prior").agg(evidence).drop("prior")
-    events = (
-        skew_join(words, by_word, ["word", "topic"])
-        .groupBy("event_name", "topic", "prior")
-        .agg(F.sum("evidence").alias("evidence"))
-    )
+    leading, population = counts.orderBy(F.desc("count"), "topic").limit(n_topics).collect(), profiles.count()
+    topics = F.lit([topic for topic, _ in leading]).cast("array<string>").alias("topic")
+    priors = F.lit([(count + 1) / (population + 2) for _, count in leading]).cast("array<double>").alias("prior")
+
+    bookings = dated_lines.select("buyer", "event_name").dropna().distinct()
+    booked = materialize(skew_join(bookings, profiles, "buyer", "left"))
+    names = _evidence_of_names(booked.select("*", F.posexplode(F.arrays_zip(topics, priors)).alias("place", "target")))
+    mean_evidence = F.array(*(F.expr(f"avg(evidence[{place}])") for place in range(len(leading))))
+    probabilities = F.zip_with(priors, mean_evidence, lambda prior, evidence: sigmoid(logit(prior) + evidence))
     return (
-        skew_join(skew_join(booked, profiles, "buyer", "left_anti"), events, "event_name")
-        .groupBy("buyer", "topic", "prior")
-        .agg(sigmoid(logit(F.col("prior")) + F.avg("evidence")).alias("interest_probability"))
-        .drop("prior")
+        skew_join(booked.where("interests IS NULL"), names, "event_name")
+        .groupBy("buyer")
+        .agg(F.map_from_arrays(topics, probabilities).alias("probabilities"))
     )
 
 
@@ -100,3 +82,26 @@ def rank_invitees(
 
     scored = reduce(DataFrame.union, candidates).groupBy("event_id", "buyer").agg(F.max("score").alias("score"))
     return top_per_group(scored, ["event_id"], best_first, size).select("event_id", "rank_no", "buyer", "score")
+
+
+def _evidence_of_names(booked: DataFrame) -> DataFrame:
+    """Per event name, what its words add to the log-odds of each ``target`` topic, in order of ``place``."""
+    counts = booked.groupBy("event_name", "place", "target.prior").agg(
+        F.count("interests").alias("n"), F.expr("count_if(array_contains(interests, target.topic)) AS n_interested")
+    )
+    name_words = F.array_distinct(F.regexp_extract_all(F.lower("event_name"), F.lit(r"(\p{L}+)")))
+    words = materialize(counts).withColumn("word", F.explode_outer(name_words))
+    prior = F.col("prior")
+    rate = (F.sum("n_interested") + WORD_SMOOTHING * prior) / (F.sum("n") + WORD_SMOOTHING)
+    shift = logit(rate) - logit(prior)
+    # Most words say nothing about topics, so each shift gives up as much as chance alone would cause.
+    by_chance = 1 / F.sqrt((F.sum("n") + WORD_SMOOTHING) * prior * (1 - prior))
+    evidence = F.signum(shift) * F.greatest(F.abs(shift) - by_chance, F.lit(0))
+    by_word = words.groupBy("word", "place", "prior").agg(evidence.cast("decimal(12, 8)").alias("evidence"))
+    return (
+        skew_join(words, by_word.drop("prior"), ["word", "place"])
+        .groupBy("event_name", "place")
+        .agg(F.sum("evidence").alias("evidence"))
+        .groupBy("event_name")
+        .agg(F.expr("sort_array(collect_list(struct(place, evidence))).evidence AS evidence"))
+    )

@@ -41,13 +41,13 @@ def with_spectral_labels(
     panel = ["event_id", "_panel"]
     clusters = panels.select(*panel, spec.company).distinct().groupBy(*panel).count()
     offsets = with_total_before(clusters, ["event_id"], ["_panel"], F.col("count"), "_offset").drop("count")
+    company = spec.company_column
 
     def label(people: pa.Table) -> np.ndarray:
-        companies = as_codes(people, "company")
+        companies = as_codes(people, company)
         return cluster_labels(spectral_embedding(companies, seed), np.ones(len(people)), companies.max() + 1, seed)
 
-    inputs = [spec.company.alias("company"), "_seat"]
-    labelled = with_task_labels(panels, panel, inputs, label, "spectral_label", order="_seat")
+    labelled = with_task_labels(panels, panel, label, "spectral_label", order="_seat")
     return (
         skew_join(labelled, offsets, panel)
         .withColumn("spectral_label", F.expr("int((_offset + spectral_label) % n_companies)"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tablemates.functions.dates import parse_date, survey_time
 from tablemates.functions.text import match_key
-from tablemates.operators.identity import resolve_members
+from tablemates.operators.identity import resolve_members, with_name_matches
+from tablemates.operators.members import only_subscribed
 from tablemates.operators.orders import distinct_orders
 
 # Every input task makes a sketch. They are merged into this many first, so that no task gets them all.
@@ -49,11 +50,15 @@ def turnout(calendar: DataFrame, dated_lines: DataFrame, guests: DataFrame) -> D
     )
 
 
-def returning_outsiders(resolved_guests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The addresses of unmatched guests seen at two or more events that no record in ``profiles`` has."""
+def returning_outsiders(guests: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The addresses of unmatched guests seen at two or more events that no record in ``profiles`` has.
+
+    Such an address matches nobody, so only the guests' names need matching to the subscribers.
+    """
     listed = profiles.selectExpr("explode(array(email_address, lower(email_address_2))) AS email_address")
     return (
-        resolved_guests.where("match_tier = 'none' AND contains(email_address, '@')")
+        with_name_matches(guests.where("contains(email_address, '@')"), only_subscribed(profiles))
+        .where("n_name = 0")
         .groupBy(F.lower("email_address").alias("email_address"))
         .agg(
             F.count_distinct("event_id").alias("n_events"),

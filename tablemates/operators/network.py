@@ -1,28 +1,27 @@
-"""The network of people who have shared a room. People are lower-case addresses.
+"""The network of people who have shared a room: who keeps meeting, and who is central.
 
-Everything works on the person-room table. Roommates are never listed in pairs: sums over contacts
-go through room totals, and only people who shared at least two rooms are paired.
+Sums over contacts go through room totals, and only people who shared at least two rooms are paired.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemates.functions.text import match_key, non_empty
-from tablemates.scaling.components import with_component
+from tablemates.operators.rooms import room_badges, room_seats, rooms_of_recurring_pairs, with_roommate_count
 from tablemates.scaling.joins import skew_join, with_group_totals
 from tablemates.scaling.lineage import materialize, write_scratch_table
 
 # Iterations in one plan share the shuffles of the unchanging graph; a longer plan is slow to optimise.
 _ITERATIONS_PER_PLAN = 3
+_POOL = ["pool_1", "pool_2", "is_room"]
 
 
 def repeated_meetings(attendees: DataFrame) -> DataFrame:
     """The pairs who met at ``n_events`` >= 2 events, and at how many of them they were colleagues."""
     # People sort by how many companies their badges name, so that each pair is checked from the
     # side with fewer. A shared address can carry thousands.
-    counted = with_group_totals(_badges(attendees).distinct(), "person", F.count("company").alias("n_companies"))
+    counted = with_group_totals(room_badges(attendees).distinct(), "person", F.count("company").alias("n_companies"))
     badges = materialize(counted.selectExpr("(n_companies, person AS address) AS person", "room", "company"))
-    meetings = _rooms_of_recurring_pairs(badges.select("person", "room").distinct(), across_events=True)
+    meetings = rooms_of_recurring_pairs(badges.select("person", "room").distinct(), across_events=True)
     employers = badges.where("company IS NOT NULL")
     named_by_a = skew_join(meetings, employers.withColumnRenamed("person", "a"), ["a", "room"])
     named_by_both = skew_join(named_by_a, employers.withColumnRenamed("person", "b"), ["b", "room", "company"])
@@ -43,137 +42,44 @@ def repeated_meetings(attendees: DataFrame) -> DataFrame:
 def rank_connectors(attendees: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each person's distinct contacts and PageRank, with contacts weighted by the events they met at.
 
-    A person receives the total sent into each of their rooms, less their own part. That counts a
-    contact once per shared room, so pairs who shared several rooms of one event are corrected.
+    Everyone pays their score per unit of contact weight into each of their pools, and receives each
+    pool's total times its weight.
     """
-    seats = _shared_seats(_badges(attendees).select("person", "room").distinct())
-    recurring = materialize(
-        _rooms_of_recurring_pairs(seats.select("person", "room"), across_events=False)
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("n_rooms"), F.count_distinct("room.event_id").alias("n_events"))
-        .selectExpr("*", "n_rooms - n_events AS surplus")
-    )
-    # Each correction is one more hub with a negative weight: of two people, or of one for their own part.
-    in_rooms = seats.selectExpr(
-        "person", "string(room) AS hub", "1L AS weight", "others AS strength", "others AS contacts"
-    )
-    in_pairs = recurring.selectExpr(
-        "explode(array(a, b))", "to_json(array(a, b))", "-surplus", "-surplus", "1 - n_rooms"
-    )
-    shared = in_rooms.union(in_pairs)
-    people = materialize(
-        shared.groupBy("person").agg(
-            F.sum("contacts").alias("n_contacts"), F.sum("strength").alias("strength"), F.sum("weight").alias("own")
-        )
-    )
-    alone = people.selectExpr("person", "to_json(array(person))", "-own")
-    ties = shared.where("weight != 0").select("person", "hub", "weight").union(alone)
-    ties = write_scratch_table(skew_join(ties, people.select("person", "strength"), "person"))
+    seats = materialize(with_roommate_count(room_seats(attendees)))
+    numbered = materialize(seats.select("person").distinct().withColumn("number", F.monotonically_increasing_id()))
+    ties = _pools(materialize(skew_join(seats, numbered, "person").selectExpr("number AS person", "room", "others")))
 
-    even_share = 1 / max(people.count(), 1)
-    scores = people.select("person", F.lit(even_share).alias("score"))
+    even_share = 1 / max(numbered.count(), 1)
+    scores = numbered.select(F.col("number").alias("person"), F.lit(even_share).alias("score"))
     score = (1 - damping) * even_share + damping * F.expr("sum(weight * pooled)")
+    flows = ties.where("weight != 0")
     for done in range(1, iterations + 1):
-        pooled = skew_join(ties, scores, "person").groupBy("hub").agg(F.expr("sum(score / strength) AS pooled"))
-        scores = skew_join(ties, pooled, "hub").groupBy("person").agg(score.alias("score"))
+        pooled = skew_join(flows, scores, "person").groupBy(*_POOL).agg(F.expr("sum(score / strength) AS pooled"))
+        scores = skew_join(flows, pooled, _POOL).groupBy("person").agg(score.alias("score"))
         if done % _ITERATIONS_PER_PLAN == 0:
             scores = write_scratch_table(scores)
-    return people.join(scores, "person").selectExpr("person AS email_address", "n_contacts", "score")
+    contacts = ties.groupBy("person").agg(F.sum("contacts").alias("n_contacts"))
+    return numbered.toDF("email_address", "person").join(contacts, "person").join(scores, "person").drop("person")
 
 
-def find_circles(attendees: DataFrame, min_events: int = 2, min_cohesion: float = 0.5) -> DataFrame:
-    """Divide the regulars, who came to at least ``min_events`` events, into circles that mostly meet inside.
+def _pools(seats: DataFrame) -> DataFrame:
+    """One row per person and pool, such that the ``weight`` of two people's common pools is their contact weight.
 
-    A circle's ``cohesion`` is the share of a member's regular roommates who are in the circle too,
-    averaged over all its members' visits. Everyone starts alone. While a circle's cohesion is at
-    most ``min_cohesion``, it joins the circle that it is most closely tied to, which at least
-    halves the number of such circles per pass. So the size of circles follows the habits of their
-    members and not the size of the data. ``circle_id`` is the circle's first address. Regulars who
-    never met another regular are left out.
+    A room is a pool of weight 1. That ties people to themselves, and ties twice those who shared two
+    rooms of one event, so pools of one or two people take the surplus back with a negative weight.
+    A person's ``contacts`` add up in the same way, and ``strength`` is their total contact weight.
     """
-    if not 0 <= min_cohesion < 1:
-        raise ValueError("min_cohesion must be at least 0 and below 1")
-    visits = _badges(attendees).select("person", "room").distinct()
-    regulars = with_group_totals(visits, "person", F.count_distinct("room.event_id").alias("n_events"))
-    seats = _shared_seats(regulars.where(F.col("n_events") >= min_events)).withColumn("circle", F.col("person"))
-    while True:
-        presence = seats.groupBy("room", "others", "circle").agg(F.count("*").alias("n"))
-        circles = materialize(
-            presence.groupBy("circle").agg(
-                F.sum("n").alias("visits"), F.expr("round(sum(n * ((n - 1) / others)) / sum(n), 9) AS cohesion")
-            )
-        )
-        loose = circles.where(F.col("cohesion") <= min_cohesion)
-        if loose.isEmpty():
-            break
-        joins = _closest_circles(skew_join(presence, circles, "circle"), min_cohesion)
-        seats = write_scratch_table(with_component(seats, F.col("circle"), joins, "circle"))
-    members = skew_join(seats.select("person", "n_events", "circle").distinct(), circles, "circle")
-    return with_group_totals(
-        members, "circle", F.min("person").alias("circle_id"), F.count("*").alias("circle_size")
-    ).selectExpr("person AS email_address", "n_events", "circle_id", "circle_size", "cohesion")
-
-
-def _badges(attendees: DataFrame) -> DataFrame:
-    return attendees.where("room_id IS NOT NULL AND email_address != ''").select(
-        match_key("email_address").alias("person"),
-        F.struct("event_id", "room_id").alias("room"),
-        non_empty("company").alias("company"),
+    rooms = seats.selectExpr(
+        "person", "room.room_id AS pool_1", "room.event_id AS pool_2", "1L AS weight", "others", "others AS contacts"
     )
-
-
-def _shared_seats(seats: DataFrame) -> DataFrame:
-    """The seats in rooms with company, and the number of ``others`` there."""
-    return materialize(with_group_totals(seats, "room", F.expr("count(*) - 1 AS others")).where("others > 0"))
-
-
-def _closest_circles(presence: DataFrame, min_cohesion: float) -> DataFrame:
-    """For each loose circle ``a``, the circle ``b`` that it is most tied to, relative to that one's size.
-
-    Each room ties the circle that is largest there to every other circle present.
-    """
-    party = "struct(circle, n, visits, cohesion)"
-    hosted = with_group_totals(presence, "room", F.expr(f"max_by({party}, (n, xxhash64(circle), circle)) AS host"))
-    return (
-        hosted.where("circle != host.circle")
-        .selectExpr(f"stack(2, {party}, host, host, {party}) AS (a, b)", "others")
-        .where(F.col("a.cohesion") <= min_cohesion)
-        .groupBy(F.col("a.circle").alias("from"), F.col("b.circle").alias("to"))
-        .agg(F.expr("float(sum(a.n / others * b.n / b.visits)) AS tie"))
-        .groupBy("from")
-        .agg(F.expr("max_by(to, (tie, to))"))
-        .toDF("a", "b")
-    )
-
-
-def _rooms_of_recurring_pairs(seats: DataFrame, across_events: bool) -> DataFrame:
-    """Rows ``(a, b, room)`` with ``a < b``, for all rooms shared by two people who share at least two.
-
-    Two people and two rooms form a four-cycle. Each cycle is found from its busiest corner, along
-    the two paths to the opposite corner (Chiba and Nishizeki, 1985). A path never leads through a
-    corner busier than its start, so a huge room or an ever-present address costs only linear work.
-    With ``across_events``, pairs whose rooms all belong to one event may be skipped.
-    """
-    counted = with_group_totals(seats, "person", F.count("*").alias("n_rooms")).where("n_rooms > 1")
-    counted = with_group_totals(counted, "room", F.count("*").alias("n_people")).where("n_people > 1")
-    person = "(n_rooms AS degree, person AS person, if(false, room, NULL) AS room)"
-    room = "(n_people AS degree, if(false, person, NULL) AS person, room AS room)"
-    steps = materialize(counted).selectExpr(
-        f"inline(array(({person} AS middle, {room} AS corner), ({room} AS middle, {person} AS corner)))"
-    )
-    starts = steps.where("corner > middle").withColumnRenamed("corner", "start")
-    paths = skew_join(starts, steps.withColumnRenamed("corner", "end"), "middle").where("start > end")
-    if across_events:
-        paths = paths.where("start.room IS NULL OR start.room.event_id != end.room.event_id")
-    cycles = materialize(with_group_totals(paths, ["start", "end"], F.count("*").alias("n")).where("n > 1"))
-
-    from_people = cycles.where("start.room IS NULL").selectExpr(
-        "least(start.person, end.person)", "greatest(start.person, end.person)", "middle.room"
-    )
-    in_both = cycles.where("start.person IS NULL").selectExpr("array(start.room, end.room)", "middle.person")
-    from_rooms = (
-        skew_join(in_both.toDF("rooms", "a"), in_both.toDF("rooms", "b"), "rooms")
-        .where("a < b")
-        .select("a", "b", F.explode("rooms").alias("room"))
+    pairs = (
+        rooms_of_recurring_pairs(seats.select("person", "room"))
+        .groupBy("a", "b")
+        .agg(F.expr("count(DISTINCT room.event_id) - count(*) AS weight"), F.expr("1 - count(*) AS contacts"))
+        .selectExpr("explode(array(a, b)) AS person", "a AS pool_1", "b AS pool_2", "weight", "1 AS others", "contacts")
     )
-    return from_rooms.union(from_people).distinct()
+    shared = materialize(rooms.withColumn("is_room", F.lit(True)).unionByName(pairs, allowMissingColumns=True))
+    people = shared.groupBy("person").agg(F.sum("weight").alias("own"), F.expr("sum(weight * others) AS strength"))
+    selves = people.selectExpr("person", "person AS pool_1", "person AS pool_2", "-own AS weight", "strength")
+    with_strength = skew_join(shared.drop("others"), people.drop("own"), "person")
+    return write_scratch_table(with_strength.unionByName(selves, allowMissingColumns=True))

@@ -1,6 +1,6 @@
 """Totals over ticket orders: revenue, daily bookings, returning buyers and booking lead."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemates.functions.dates import seconds_between
@@ -14,14 +14,22 @@ def ticket_count() -> Column:
 
 
 def total_tickets(dated_lines: DataFrame) -> DataFrame:
-    """Orders, buyers, tickets and revenue per ticket type, event and chapter, and overall."""
-    level_names = F.lit(["ticket", "event", "chapter", "total"])
+    """Orders, buyers, tickets and revenue per ticket type, event and chapter, and overall.
+
+    A second distinct count would triple the rows to aggregate. An order's lines came in one row and
+    are few, so the first of them at each level is marked, and orders are counted by their marks.
+    """
+    levels = ["chapter", "event_id", "ticket_name"]
+    in_order = Window.partitionBy("order_id").orderBy(*levels)
+    places = [F.struct("order_id", *levels[:depth]) for depth in (3, 2, 1, 0)]
+    marks = F.array(*(~place.eqNullSafe(F.lag(place).over(in_order)) for place in places))
+    level = F.bit_count(F.grouping_id())
     totals = (
-        dated_lines.withColumn("tickets", ticket_count())
-        .rollup("chapter", "event_id", "ticket_name")
+        dated_lines.withColumns({"tickets": ticket_count(), "is_first": marks})
+        .rollup(*levels)
         .agg(
-            F.get(level_names, F.bit_count(F.grouping_id())).alias("level_name"),
-            F.count_distinct("order_id").alias("n_orders"),
+            F.get(F.lit(["ticket", "event", "chapter", "total"]), level).alias("level_name"),
+            F.get(F.array(*(F.expr(f"count_if(is_first[{i}])") for i in range(4))), level).alias("n_orders"),
             F.count_distinct("buyer").alias("n_buyers"),
             F.sum("tickets").alias("n_tickets"),
             F.expr("sum(tickets * coalesce(price_cents, 0)) AS revenue_cents"),

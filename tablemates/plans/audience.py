@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablemates.operators import audience
 from tablemates.operators.members import member_profiles
-from tablemates.plans.inputs import read_dated_lines, read_events, read_resolved_guests, read_subscribers
+from tablemates.plans.inputs import read_dated_lines, read_events, read_subscribers
 from tablemates.sources.tables import read_table, read_tables
 
 
@@ -16,8 +16,8 @@ def event_turnout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guest_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find returning guests who are not on the mailing list, and never were."""
-    everyone = member_profiles(read_table(spark, data_dir, "list_members"))
-    return audience.returning_outsiders(read_resolved_guests(spark, data_dir), everyone)
+    guests, members = read_tables(spark, data_dir, "guest_rows", "list_members")
+    return audience.returning_outsiders(guests, member_profiles(members))
 
 
 def member_engagement(spark: SparkSession, data_dir: str, active_since: str = "2023-01-01") -> DataFrame:

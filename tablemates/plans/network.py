@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablemates.models.circles import find_circles
 from tablemates.operators import network
 from tablemates.sources.tables import read_table
 
@@ -18,4 +19,4 @@ def connector_rank(spark: SparkSession, data_dir: str, iterations: int = 10) ->
 
 def contact_circles(spark: SparkSession, data_dir: str, min_events: int = 2, min_cohesion: float = 0.5) -> DataFrame:
     """Detect circles of regulars who mostly meet one another, so that hosts can mix them like companies."""
-    return network.find_circles(read_table(spark, data_dir, "attendees"), min_events, min_cohesion)
+    return find_circles(read_table(spark, data_dir, "attendees"), min_events, min_cohesion)

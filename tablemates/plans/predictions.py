@@ -102,8 +102,10 @@ def topic_interest_model(
     interests = materialize(read_interests(spark, data_dir))
     early = interests.where(F.to_date("survey_timestamp") < parse_date(cutoff))
     guesses = preferences.predict_interests(read_dated_lines(spark, data_dir), early, n_topics)
-    return guesses.join(interests.withColumnRenamed("email_address", "buyer"), "buyer", "left").selectExpr(
-        "buyer", "topic", "interest_probability", "int(array_contains(interests, topic)) AS actual"
+    return (
+        guesses.join(interests.withColumnRenamed("email_address", "buyer"), "buyer", "left")
+        .select("buyer", F.explode("probabilities").alias("topic", "interest_probability"), "interests")
+        .selectExpr("* EXCEPT (interests)", "int(array_contains(interests, topic)) AS actual")
     )
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -27,25 +27,19 @@ def in_tasks(frame: DataFrame, by: Sequence[str]) -> GroupedData:
 
 
 def with_task_labels(
-    frame: DataFrame,
-    by: Sequence[str],
-    inputs: Sequence[Column | str],
-    label: Callable[[pa.Table], np.ndarray],
-    name: str,
-    order: str | None = None,
+    frame: DataFrame, by: Sequence[str], label: Callable[[pa.Table], np.ndarray], name: str, order: str | None = None
 ) -> DataFrame:
-    """Add the integer column that ``label`` computes from the ``inputs`` of each bounded group.
-
-    It gets the rows sorted by the input named in ``order``, if any.
-    """
-    packed = frame.select(*by, *inputs, F.struct("*").alias("_row"))
+    """Add the integer column that ``label`` computes from the rows of each bounded group, sorted by ``order``."""
+    # Packed into a struct, columns pass through whatever their names are.
+    packed = frame.select(*by, F.struct("*").alias("_row"))
     schema = StructType([packed.schema["_row"], StructField(name, IntegerType())])
     # Timestamps arrive marked with the session's zone and must go back marked as UTC.
     row_type = to_arrow_type(schema["_row"].dataType)
 
     def label_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by(order) if order else group
-        return pa.table([group["_row"].cast(row_type), pa.array(label(group), pa.int32())], ["_row", name])
+        rows = group["_row"].combine_chunks().cast(row_type)
+        rows = rows.sort(by=order) if order else rows
+        return pa.table([rows, pa.array(label(pa.Table.from_struct_array(rows)), pa.int32())], ["_row", name])
 
     return in_tasks(packed, by).applyInArrow(label_group, schema).select("_row.*", name)
 

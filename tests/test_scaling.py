@@ -1,6 +1,7 @@
 """The building blocks against brute force, and that they really spread a hot key."""
 
 from itertools import product
+from pathlib import Path
 from random import Random
 from unittest.mock import Mock
 
@@ -108,12 +109,18 @@ def test_filters_and_nested_columns_reach_the_scan(spark, small):
         assert "price_cents" not in executed_plan(event_orders(spark, small.path))
 
 
-def test_scratch_space_is_inside_the_configured_folder(spark):
-    assert scratch_folder(spark).startswith(spark.conf.get(CHECKPOINT_SETTING) + "/")
+def session_with(master: str, setting: str | None) -> Mock:
+    """A stand-in for a session that has no checkpoint folder yet."""
+    return Mock(conf={CHECKPOINT_SETTING: setting}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
+def test_scratch_space_is_inside_the_configured_folder():
+    session = session_with("yarn", "hdfs:///shared/")
+    assert scratch_folder(session).startswith("hdfs:///shared/tablemates-")
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+
+
+def test_only_a_single_machine_may_go_without_a_shared_folder():
+    assert Path(shared_folder(session_with("local[2]", None))).is_dir()
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(cluster)
+        shared_folder(session_with("yarn", None))
