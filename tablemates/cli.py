@@ -10,7 +10,7 @@ from types import UnionType
 from typing import get_args, get_origin
 
 from tablemates.jobs import all_jobs
-from tablemates.session import build_session
+from tablemates.session import CHECK_SCHEMAS, build_session, session_settings
 from tablemates.sources.output import OutputFolder
 from tablemates.streaming.runner import StreamPace
 
@@ -21,7 +21,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = all_jobs()[options["job"]]
     spark = build_session(f"tablemates {options['job']}")
     options["pace"] = StreamPace(**_options_for(StreamPace, options))
-    result = job(spark, **_options_for(job, options))
+    with session_settings(spark, {CHECK_SCHEMAS: str(options["check_schemas"])}):
+        result = job(spark, **_options_for(job, options))
     if options["output_dir"] and options["save_result"]:
         result = OutputFolder(spark, options["output_dir"], options["job"]).publish(result=result).read("result")
     result.show(options["show"], truncate=60)
@@ -37,6 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--output-dir", help="the folder that takes the job's tables")
         command.add_argument("--save-result", default=True, help="store the result there too", **_reading(bool))
+        command.add_argument("--check-schemas", default=True, help="stop on a missing column", **_reading(bool))
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
         _add_options(command, job)
     return parser

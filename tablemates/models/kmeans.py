@@ -113,59 +113,70 @@ def _cluster_in_tasks(points: DataFrame, by: Sequence[str], seed: int) -> DataFr
 
 
 def _cluster_across_tasks(points: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+    """Lloyd's iterations. The state is one row per group: its ``centres`` and the ``earlier`` ones."""
     distinct = materialize(points.groupBy(*by, "features").agg(F.sum("_weight").alias("_weight")))
     size, largest_k = distinct.agg(F.max(F.size("features")), F.max("_k")).fillna(1).first()
-    # Exponential clocks draw vectors in proportion to their weight.
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "features"), F.lit(2**40)) + 1) / 2**40
-    clock = -F.log(uniform) / F.col("_weight")
-    drawn = top_per_group(distinct, by, [clock, "features"], max(SEEDING_POINTS, largest_k))
-    seeded = _cluster_in_tasks(drawn, by, seed).selectExpr(
-        "*", "0D AS distance", "true AS moved", "CAST(NULL AS array<array<double>>) AS centres"
-    )
-
-    state = _next_centres(seeded, by, size)
+    state = _first_centres(distinct, by, size, max(SEEDING_POINTS, largest_k), seed)
     for _ in range(MAX_ITERATIONS):
-        moved = F.col("refilled") | ~F.col("cluster_no").eqNullSafe(_nearest("earlier")["cluster_no"])
-        assigned = _with_nearest(skew_join(distinct, state, by), "centres").withColumn("moved", moved)
-        following = _next_centres(assigned, by, size)
+        following = _next_centres(distinct, state, by, size)
         if following.where(F.col("moved_share") > SETTLED_SHARE).isEmpty():
             break
         state = following
     # The last pass measured the clusters made by the earlier centres against their own means, so those are kept.
-    return _with_nearest(skew_join(points, state.select(*by, "earlier"), by), "earlier").drop("earlier", "distance")
+    settled = skew_join(points, state.select(*by, "earlier"), by)
+    return settled.withColumn("cluster_no", _nearest("earlier")).drop("earlier")
 
 
-def _nearest(centres: str) -> Column:
-    def option(centre: Column, index: Column) -> Column:
-        return F.struct(squared_distance("features", centre).alias("distance"), (index + 1).alias("cluster_no"))
-
-    return F.array_min(F.transform(centres, option))
-
+def _first_centres(distinct: DataFrame, by: Sequence[str], size: int, n_points: int, seed: int) -> DataFrame:
+    """Centres fitted to ``n_points`` vectors of each group, of which ``k`` are also kept as ``spares``."""
+    # Exponential clocks draw vectors in proportion to their weight.
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "features"), F.lit(2**40)) + 1) / 2**40
+    drawn = top_per_group(distinct, by, [-F.log(uniform) / F.col("_weight"), "features"], n_points)
+    spares = drawn.where("rank_no <= _k").groupBy(*by).agg(F.sort_array(F.collect_set(_rounded("features"))))
+    means = _cluster_means(_cluster_in_tasks(drawn, by, seed).withColumn("moved", F.lit(True)), by, size)
+    return write_scratch_table(
+        means.join(spares.toDF(*by, "spares"), list(by)).selectExpr(
+            *by, "means AS centres", "CAST(NULL AS array<array<double>>) AS earlier", "spares", "false AS refilled"
+        )
+    )
 
-def _with_nearest(points: DataFrame, centres: str) -> DataFrame:
-    return points.select("*", F.inline_outer(F.array(_nearest(centres))))
 
+def _next_centres(distinct: DataFrame, state: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """One iteration. Spare vectors stand in for emptied clusters, and the group then counts as ``refilled``."""
+    assigned = (
+        skew_join(distinct, state, by)
+        .withColumn("cluster_no", _nearest("centres"))
+        .withColumn("moved", F.col("refilled") | ~F.col("cluster_no").eqNullSafe(_nearest("earlier")))
+    )
+    return write_scratch_table(
+        _cluster_means(assigned, by, size)
+        .join(state.selectExpr(*by, "centres AS earlier", "spares"), list(by))
+        .withColumn("centres", F.expr("slice(concat(means, array_except(spares, means)), 1, _k)"))
+        .withColumn("refilled", F.size("centres") > F.size("means"))
+        .drop("means")
+    )
 
-def _next_centres(assigned: DataFrame, by: Sequence[str], size: int) -> DataFrame:
-    """Per group, its cluster means as the new ``centres``, beside the ``earlier`` ones that made the clusters.
 
-    Badly fitting points stand in for emptied clusters, and the group is then marked as ``refilled``.
-    """
+def _cluster_means(assigned: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """Per group, the ``means`` of its clusters in cluster order, and the share of it that has ``moved``."""
     clusters = assigned.groupBy(*by, "cluster_no").agg(
-        F.transform(mean_vector("features", size, "_weight"), lambda x: F.round(x, 9)).alias("mean"),
-        F.expr("if(count(*) > 1, max(struct(distance, features)), NULL) AS misfit"),
+        _rounded(mean_vector("features", size, "_weight")).alias("mean"),
         F.expr("sum(if(moved, _weight, 0)) AS moved"),
         F.sum("_weight").alias("weight"),
-        F.first("centres").alias("earlier"),
     )
-    return write_scratch_table(
-        clusters.groupBy(*by)
-        .agg(
-            F.expr("sort_array(collect_list(struct(cluster_no, mean))).mean AS means"),
-            F.expr("sort_array(collect_list(misfit), false).features AS spares"),
-            F.expr("sum(moved) / sum(weight) AS moved_share"),
-            F.first("earlier").alias("earlier"),
-        )
-        .withColumn("centres", F.expr("slice(concat(means, spares), 1, _k)"))
-        .selectExpr(*by, "centres", "earlier", "size(centres) > size(means) AS refilled", "moved_share")
+    return clusters.groupBy(*by).agg(
+        F.expr("sort_array(collect_list(struct(cluster_no, mean))).mean AS means"),
+        F.expr("sum(moved) / sum(weight) AS moved_share"),
     )
+
+
+def _nearest(centres: str) -> Column:
+    def option(centre: Column, index: Column) -> Column:
+        return F.struct(squared_distance("features", centre), (index + 1).alias("cluster_no"))
+
+    return F.array_min(F.transform(centres, option))["cluster_no"]
+
+
+def _rounded(vector: Column | str) -> Column:
+    """Without the last digits, which depend on the order in which partial sums arrive."""
+    return F.transform(vector, lambda value: F.round(value, 6))

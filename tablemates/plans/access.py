@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemates.operators.access import files_with_invalid_role, reconcile_grants, wanted_grants
+from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import materialize
 from tablemates.sources.output import OutputFolder
 from tablemates.sources.tables import read_tables
@@ -23,15 +24,15 @@ def access_grants(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def grant_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the access that attendees should have with the access already given.
 
-    Access to create or change is added to ``outbox``, unless the same request is there already.
-    Files with an invalid role go to ``quarantine``.
+    ``outbox`` holds the newest request to create or change each address's access to a file, and a
+    request that is there already is not added again. Files with an invalid role go to ``quarantine``.
     """
     files, attendees = read_tables(spark, data_dir, "shared_files", "attendees")
     compared = materialize(reconcile_grants(files, attendees))
     requests = compared.where("action IN ('create', 'change')")
     output = OutputFolder(spark, output_dir, "grant_reconciliation")
-    queued = output.read_or_empty("outbox", like=requests)
+    fresh = skew_join(requests, output.read_or_empty("outbox", like=requests), requests.columns, "left_anti")
     with output.commit() as commit:
-        commit.append("outbox", requests.join(queued, ["file_id", "email_address", "wanted_role"], "left_anti"))
+        commit.upsert("outbox", fresh, ["file_id", "email_address"])
         commit.replace("quarantine", files_with_invalid_role(files))
     return compared

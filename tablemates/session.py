@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+CHECK_SCHEMAS = "spark.tablemates.checkSchemas"
 MAX_GROUP_ROWS = "spark.tablemates.maxGroupRows"
 MAX_TOPIC_COLUMNS = "spark.tablemates.maxTopicColumns"
 
@@ -46,6 +47,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def wants_schema_checks(spark: SparkSession) -> bool:
+    """Whether every table is compared with its declared schema before it is read."""
+    return spark.conf.get(CHECK_SCHEMAS, "false").lower() == "true"
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The largest group that is always safe to hand to a single task."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "10000"))

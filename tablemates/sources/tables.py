@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from tablemates.session import wants_schema_checks
 from tablemates.sources import files
 from tablemates.sources.schemas import SCHEMAS
 
@@ -13,6 +14,8 @@ class SchemaError(ValueError):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
+    if wants_schema_checks(spark):
+        check_schemas(spark, data_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(_table_path(data_dir, name))
 
 

@@ -1,11 +1,13 @@
 """The command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablemates import cli
 from tablemates.jobs import all_jobs
 from tablemates.plans.events_sql import RSVP_WITHOUT_SURVEY
 from tablemates.sources.output import OutputFolder
+from tablemates.sources.tables import SchemaError
 from tests.support import assert_same_rows
 
 
@@ -31,3 +33,11 @@ def test_a_run_prints_and_stores_its_result(spark, small, tmp_path, monkeypatch,
     output = OutputFolder(spark, tmp_path)
     assert output.tables() == ["result", "undated_events"]
     assert_same_rows(output.read("result"), small.sql(RSVP_WITHOUT_SURVEY))
+
+
+def test_a_missing_column_stops_a_run_unless_allowed(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    pq.write_table(small.sql("SELECT * EXCLUDE (room_id) FROM attendees"), tmp_path / "attendees.parquet")
+    with pytest.raises(SchemaError, match="attendees.room_id is missing"):
+        cli.main(["group_sizes", str(tmp_path)])
+    cli.main(["group_sizes", str(tmp_path), "--no-check-schemas"])

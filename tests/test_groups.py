@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablemates.models.circles import find_circles
 from tablemates.models.grouping import cluster_attendees, form_groups
 from tablemates.operators.features import SURVEY_FEATURES, FeatureSpec, room_distances, with_company_spread
 from tablemates.operators.groups import colleague_mixing, topic_shares
-from tablemates.operators.network import find_circles, rank_connectors, repeated_meetings
+from tablemates.operators.network import rank_connectors, repeated_meetings
 from tablemates.operators.splitting import halve_groups, halve_until_fit
 from tests.support import frame_of, rows
 

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tablemates.models import kmeans
 from tablemates.models.attendance import TurnoutModel, bookings_with_outcome
 from tablemates.models.kmeans import cluster_labels
 from tablemates.models.logistic import LogisticModel
@@ -32,6 +34,26 @@ def test_kmeans_ends_with_everyone_nearest_to_their_own_mean(people, k):
     assert (cluster_labels(vectors[::-1], np.ones(len(people)), k, seed=888) == labels[::-1]).all()
 
 
+def test_large_groups_settle_from_poor_first_centres(spark, cluster_scale, monkeypatch):
+    monkeypatch.setattr(kmeans, "SEEDING_POINTS", 4)
+    random = np.random.default_rng(1)
+    blobs = random.normal(size=(300, 2)) + 4 * random.integers(2, size=(300, 2))
+    groups = {"blobs": blobs, "two": np.eye(2).repeat(20, 0)}
+    names, vectors = zip(*((name, vector) for name, group in groups.items() for vector in group.tolist()))
+    result = kmeans.kmeans_per_group(frame_of(spark, name=names, features=vectors), ["name"], 4, seed=1).toPandas()
+    assert len(result) == len(names)
+    for _, group in result.groupby("name"):
+        assert laws.count_misplaced(np.stack(group.features), group.cluster_no, 4) == 0
+
+
+def test_an_emptied_cluster_is_refilled(spark, monkeypatch):
+    first_centres = kmeans._first_centres
+    one_far = F.lit([[0.0], [5.0], [1000.0]])
+    monkeypatch.setattr(kmeans, "_first_centres", lambda *args: first_centres(*args).withColumn("centres", one_far))
+    result = kmeans.kmeans_overall(frame_of(spark, features=[[0.0], [1.0], [5.0], [9.0]]), 3, seed=1).toPandas()
+    assert laws.count_misplaced(np.stack(result.features), result.cluster_no, 3) == 0
+
+
 @repeatable
 @given(st.lists(st.sampled_from([1, 1, 1, 2, 3, 7]), min_size=2, max_size=9))
 def test_the_embedding_holds_the_leading_eigenvectors_of_the_dense_graph(company_sizes):

@@ -66,6 +66,17 @@ def test_reruns_add_no_grants_and_no_requests(spark, awkward, tmp_path):
     assert set(rows(output.read("quarantine").select("access_role"))) == {("",), ("Reader",), ("owner",)}
 
 
+def test_a_role_changed_back_is_requested_again(spark, tmp_path):
+    attendees = [{"attendee_id": 1, "event_id": 1, "email_address": "a@example.com"}]
+    for step, role in enumerate(["reader", "reader", "writer", "reader"]):
+        shared = [{"file_id": "notes", "event_id": 1, "access_role": role}]
+        tables = Tables.write(tmp_path / str(step), attendees=attendees, shared_files=shared)
+        grant_reconciliation(spark, tables.path, tmp_path / "out")
+    output = OutputFolder(spark, tmp_path / "out")
+    assert [len(pq.read_table(folder)) for folder in output.folders("outbox")] == [1, 0, 1, 1]
+    assert rows(output.read("outbox")) == [("notes", "a@example.com", "reader", None, "create")]
+
+
 def test_grants_on_one_file(spark):
     recipients = frame_of(spark, email_address=["A@example.com", "a@example.com", "", None])
     assert rows(file_grants(recipients, "notes")) == [("notes", "a@example.com", "user", "commenter")]
