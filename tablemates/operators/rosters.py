@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablemates.functions.dates import parse_date, seconds_between
 from tablemates.functions.text import match_key
+from tablemates.functions.titles import title_event_key
 from tablemates.functions.topics import TOPIC_SEPARATOR
 from tablemates.operators.identity import resolve_members
 from tablemates.operators.members import owing_survey
@@ -36,25 +37,31 @@ def coming_events(events: DataFrame, run_date: str | datetime.date) -> DataFrame
     return events.where(F.col("event_day") >= parse_date(run_date))
 
 
-def one_reminder_per_member(owing: DataFrame) -> DataFrame:
-    """Reduce the orders that owe the survey to one row per event and member, naming the first order."""
-    first_order = F.min("order_id").alias("order_id")
-    return owing.groupBy("event_id", "member_id", "email_address", "first_name").agg(first_order)
+def one_reminder_per_member(event_orders: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """One row per event and subscriber who has a ticket and owes the survey, naming their first order."""
+    buyers = event_orders.groupBy("event_id", F.lower("email_address").alias("email_address"))
+    owing = orders_owing_survey(buyers.agg(F.min("order_id").alias("order_id")), subscribers)
+    return owing.select("event_id", "member_id", "email_address", "first_name", "order_id")
 
 
-def one_reminder_per_address(owing: DataFrame, events: DataFrame) -> DataFrame:
-    """Reduce the orders that owe the survey to one row per address, naming its next event."""
-    bookings = owing.groupBy("email_address", "event_id").agg(
-        F.min(F.struct("member_id", "first_name")).alias("member")
+def one_reminder_per_address(orders: DataFrame, events: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """One row per address that owes the survey and has a ticket for any of ``events``, naming the next.
+
+    Orders, events and members are each reduced to one row per key first, so no join multiplies rows.
+    """
+    bookings = orders.select(
+        match_key("customer.email_address").alias("email_address"),
+        F.explode_outer(F.transform("lines.product_title", title_event_key)).alias("event_key"),
     )
+    editions = events.groupBy("event_key").agg(
+        F.min(F.struct("event_day", "event_id", "event_name")).alias("next"), F.count("*").alias("n_events")
+    )
+    first_record = F.min(F.struct("member_id", "first_name")).alias("member")
     return (
-        skew_join(bookings, events.select("event_id", "event_day", "event_name"), "event_id")
+        skew_join(bookings.dropna().distinct(), editions, "event_key")
         .groupBy("email_address")
-        .agg(
-            F.min("member").alias("member"),
-            F.min(F.struct("event_day", "event_id", "event_name")).alias("next"),
-            F.count("*").alias("n_events"),
-        )
+        .agg(F.min("next").alias("next"), F.sum("n_events").alias("n_events"))
+        .join(owing_survey(subscribers).groupBy("email_address").agg(first_record), "email_address")
         .selectExpr(
             "email_address",
             "member.*",

@@ -49,10 +49,8 @@ def survey_reminder_list(
     """
     table = f"reminders_{parse_date(run_date):%Y_%m_%d}"
     coming = rosters.coming_events(read_events(spark, data_dir), run_date)
-    linked = link_orders(read_table(spark, data_dir, "ticket_orders"), coming)
-    reminders = rosters.one_reminder_per_address(
-        rosters.orders_owing_survey(linked, read_subscribers(spark, data_dir)), coming
-    )
+    orders = read_table(spark, data_dir, "ticket_orders")
+    reminders = rosters.one_reminder_per_address(orders, coming, read_subscribers(spark, data_dir))
     return OutputFolder(spark, output_dir, "survey_reminder_list").publish(**{table: reminders}).read(table)
 
 
@@ -86,9 +84,7 @@ def event_preparation_run(
         "quarantine": lambda: _unreadable_inputs(events, orders),
         "event_orders": lambda: link_orders(orders, events).drop("n_matching_lines"),
         "rosters": lambda: rosters.build_roster(output.read("event_orders"), subscribers, interests),
-        "reminders": lambda: rosters.one_reminder_per_member(
-            rosters.orders_owing_survey(output.read("event_orders"), subscribers)
-        ),
+        "reminders": lambda: rosters.one_reminder_per_member(output.read("event_orders"), subscribers),
         "groups": lambda: group_roster(output.read("rosters"), k),
         "manifest": lambda: _manifest(events, output),
     }

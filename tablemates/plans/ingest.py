@@ -114,12 +114,16 @@ def input_validation_report(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _load_once(
-    commit: Commit, raw: DataFrame, key: str, ledger: str, parse: Callable[[DataFrame], DataFrame]
+    commit: Commit, inputs: DataFrame, key: str, ledger: str, parse: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Parse the raw rows that the ledger lacks, enter them, quarantine the rejects and return the records."""
-    pending = raw.join(commit.output.read_or_empty(ledger, like=raw.select(key)), key, "left_anti")
+    """Parse the inputs that the ledger lacks, enter them, quarantine the rejects and return the records.
+
+    The ledger also names the ``path`` of inputs that came from a folder of files.
+    """
+    inputs = inputs if "path" in inputs.columns else inputs.withColumn("path", F.lit(None).cast("string"))
+    pending = inputs.join(commit.output.read_or_empty(ledger, like=inputs).select(key), key, "left_anti")
     records, rejects = _split_rejects(materialize(parse(pending)))
-    commit.append(ledger, pending.select(key))
+    commit.append(ledger, pending.select(key, "path"))
     commit.append("quarantine", rejects)
     return records
 
@@ -148,7 +152,9 @@ def _read_sheets(spark: SparkSession, data_dir: str, sheets_dir: str | None) ->
 
 
 def _split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return parsed.where("reason IS NULL").drop("reason"), parsed.where("reason IS NOT NULL")
+    """A parser's records, and its rejects with just the two leading columns that say where they are."""
+    rejects = parsed.where("reason IS NOT NULL").select(*parsed.columns[:2], "reason", "raw")
+    return parsed.where("reason IS NULL").drop("reason", "raw"), rejects
 
 
 def _member_summary() -> list[Column | str]:

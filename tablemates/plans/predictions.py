@@ -61,7 +61,7 @@ def guest_match_model(
 def guest_match_suggestions(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, max_edits: int = 2
 ) -> DataFrame:
-    """Name the likeliest member for each undecided guest, among those whose names are spelled alike.
+    """Name the likeliest member for each unmatched guest, among those whose names are spelled alike.
 
     Uses the model that ``guest_match_model`` saved in ``model_dir``, or else learns from all verdicts.
     """
@@ -71,8 +71,8 @@ def guest_match_suggestions(
         model = LogisticModel.from_table(OutputFolder(spark, model_dir).read("model"))
     else:
         model = matching.fit_match_model(matching.with_match_features(verdicts, guests, profiles))
-    undecided = read_resolved_guests(spark, data_dir).where("member_id IS NULL")
-    candidates = near_name_matches(undecided, read_subscribers(spark, data_dir), max_edits)
+    unmatched = read_resolved_guests(spark, data_dir).where("match_tier = 'none'")
+    candidates = near_name_matches(unmatched, read_subscribers(spark, data_dir), max_edits)
     return matching.best_matches(matching.with_match_features(candidates, guests, profiles), model)
 
 

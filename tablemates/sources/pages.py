@@ -1,7 +1,7 @@
 """Raw JSON replies of the list service, parsed into member and order records.
 
-The parsers return records and rejects together. A reject has a ``reason``, and a null ``record_no``
-if it is a whole page. A broken page never yields some of its records.
+The parsers return records and rejects together. A reject has a ``reason`` and its ``raw`` text, and
+a null ``record_no`` if it is a whole page. A broken page never yields some of its records.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,7 @@ def read_page_files(spark: SparkSession, folder: str, resource: str) -> DataFram
         F.lit(resource).alias("resource"),
         F.col("modified_at").alias("fetched_at"),
         F.col("text").alias("body"),
+        "path",
     )
 
 
@@ -73,9 +74,11 @@ def _parse(pages: DataFrame, resource: str, **fields: Column) -> DataFrame:
         .withColumn("document", parse_whole_json("body"))
         .withColumn("records", array_at("document", f"$.{resource}"))
         .withColumn("reason", page_problem)
-        .select("page_id", "fetched_at", "reason", F.posexplode_outer("records").alias("position", "record"))
+        .withColumn("raw", F.when(F.isnotnull("reason"), F.col("body")))
+        .select("page_id", "fetched_at", "reason", "raw", F.posexplode_outer("records").alias("position", "record"))
         .where("reason IS NOT NULL OR position IS NOT NULL")
         .withColumns({"record_no": F.col("position") + 1, **fields})
         .withColumn("reason", F.coalesce("reason", F.when(F.isnull(record_id), "no_id")))
-        .select("page_id", "record_no", "fetched_at", *fields, "reason")
+        .withColumn("raw", F.expr("if(reason = 'no_id', to_json(record), raw)"))
+        .select("page_id", "record_no", "fetched_at", *fields, "reason", "raw")
     )

@@ -35,21 +35,22 @@ def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of ``<event id>/<sheet id>.csv`` files. Outside such a subfolder the event is null."""
     event_id = F.regexp_extract("path", r"/(?:event_id=)?([0-9]+)/[^/]*\z", 1).try_cast("long")
     return read_whole_files(spark, folder, "csv").select(
-        F.col("file_no").alias("sheet_id"), event_id.alias("event_id"), F.col("text").alias("csv_text")
+        F.col("file_no").alias("sheet_id"), event_id.alias("event_id"), F.col("text").alias("csv_text"), "path"
     )
 
 
 def parse_sheets(sheets: DataFrame) -> DataFrame:
     """The sheets' non-blank data records as guests, numbered from 1, together with the rejects.
 
-    A reject has a ``reason``. It is a record with more cells than its header or, with a null
-    ``row_no``, a whole sheet that is empty, has broken quoting or lacks the address column.
+    A reject has a ``reason`` and its ``raw`` text. It is a record with more cells than its header or,
+    with a null ``row_no``, a whole sheet that is empty, has broken quoting or lacks the address column.
     """
     places = [F.array_position("header", heading).alias(column) for column, heading in SHEET_HEADINGS.items()]
     headed = (
         _with_header(sheets)
         .withColumns({"place": F.struct(*places), "width": F.size("header")})
         .withColumn("reason", F.expr("coalesce(reason, if(place.email_address = 0, 'no_address_column', NULL))"))
+        .withColumn("raw", F.when(F.isnotnull("reason"), F.col("csv_text")))
     )
     typed = _records(headed).selectExpr(
         "sheet_id",
@@ -58,6 +59,7 @@ def parse_sheets(sheets: DataFrame) -> DataFrame:
         *(f"nullif(get(cells, int(place.{column}) - 1), '') AS {column}" for column in SHEET_HEADINGS),
         "place.first_name > 0 AND place.last_name > 0 AS has_names",
         "coalesce(reason, if(size(cells) > width, 'too_many_cells', NULL)) AS reason",
+        "if(size(cells) > width, record, raw) AS raw",
     )
     return typed.withColumn("seats", _as_number(F.col("seats")))
 

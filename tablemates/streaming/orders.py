@@ -41,7 +41,7 @@ def stream_rsvp_reminders(
     events, subscribers = read_events(spark, data_dir), read_subscribers(spark, data_dir)
 
     def apply_batch(orders: DataFrame, commit: Commit) -> None:
-        due = rosters.one_reminder_per_member(rosters.orders_owing_survey(link_orders(orders, events), subscribers))
+        due = rosters.one_reminder_per_member(link_orders(orders, events), subscribers)
         reminders = skew_join(due, events.select("event_id", "event_name"), "event_id").select(
             "event_id", "member_id", "email_address", "first_name", "event_name", "order_id"
         )

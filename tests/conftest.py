@@ -5,13 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from tablemates.session import MAX_GROUP_ROWS, build_session, session_settings
+from tablemates.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables
-from tests.support import Tables
+from tests.support import CLUSTER_SCALE, Tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--exhaustive", action="store_true", help="also run every job on ordinary and on empty tables")
+    parser.addoption("--exhaustive", action="store_true", help="run every job in every scenario")
 
 
 def pytest_collection_modifyitems(config, items):
@@ -24,7 +24,7 @@ def pytest_collection_modifyitems(config, items):
 def spark():
     session = build_session(
         "tablemates tests",
-        "local[4]",
+        "local[*]",
         {
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny queries, so start-up cost matters more than peak speed.
@@ -62,13 +62,5 @@ def empty(tmp_path_factory) -> Tables:
 
 @pytest.fixture
 def cluster_scale(spark):
-    """Make small data take the paths of huge data: nothing is broadcast, and 12 rows are a hot group."""
-    settings = {
-        MAX_GROUP_ROWS: "12",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, CLUSTER_SCALE):
         yield

@@ -149,20 +149,20 @@ def event_preparation_run(result: pa.Table, tables: Tables) -> None:
         assert min(n_grouped, 1) <= n_groups <= min(n_grouped, 5)
 
 
-def _near_names(tables: Tables, guests_wanted: str) -> list[tuple]:
+def _near_names(tables: Tables) -> list[tuple]:
     names = "lower(first_name || ' ' || last_name) FROM ({}) WHERE first_name != '' AND last_name != ''"
-    guests = tables.rows(f"SELECT guest_id, {names.format(MATCHED_GUESTS)} AND {guests_wanted}")
+    guests = tables.rows(f"SELECT guest_id, {names.format(MATCHED_GUESTS)} AND match_tier = 'none'")
     members = tables.rows(f"SELECT member_id, {names.format(SUBSCRIBERS)}")
     pairs = [(guest, member, edit_distance(a, b)) for guest, a in guests for member, b in members]
     return [pair for pair in pairs if pair[2] <= 2]
 
 
 def fuzzy_name_match(result: pa.Table, tables: Tables) -> None:
-    assert_same_rows(result, _near_names(tables, "match_tier = 'none'"))
+    assert_same_rows(result, _near_names(tables))
 
 
 def guest_match_suggestions(result: pa.Table, tables: Tables) -> None:
-    candidates = _near_names(tables, "member_id IS NULL")
+    candidates = _near_names(tables)
     assert set(rows(result.select(["guest_id", "member_id", "edit_distance"]))) <= set(candidates)
     assert_same_rows(result.select(["guest_id", "n_candidates"]), Counter(pair[0] for pair in candidates).items())
     assert all(0 <= p <= 1 for p in result["match_probability"].to_pylist())

@@ -14,9 +14,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from tablemates.session import MAX_GROUP_ROWS
 from tablemates.sources import files
 from tablemates.sources.schemas import SCHEMAS
 
+# These make small data take the paths of huge data: nothing is broadcast, and 12 rows are a hot group.
+CLUSTER_SCALE = {
+    MAX_GROUP_ROWS: "12",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 
 class Tables:
     """A folder of input tables, which SQL can also query by name."""

@@ -38,7 +38,7 @@ def test_pages_may_come_in_batches_and_around_a_stop(spark, awkward, tmp_path, n
         job(spark, awkward.path, tmp_path / "out")
     assert_same_rows(job(spark, awkward.path, tmp_path / "out"), awkward.sql(getattr(ingest_sql, name.upper())))
     pages = awkward.sql(f"SELECT page_id FROM api_pages WHERE resource = '{name.split('_')[0]}s'")
-    assert_same_rows(OutputFolder(spark, tmp_path / "out").read("loaded_pages"), pages)
+    assert_same_rows(OutputFolder(spark, tmp_path / "out").read("loaded_pages").select("page_id"), pages)
 
 
 def test_pages_from_files_with_reasons_for_rejects(spark, tmp_path):
@@ -50,8 +50,11 @@ def test_pages_from_files_with_reasons_for_rejects(spark, tmp_path):
     }
     loaded = ingest.member_pages_ingest(spark, "", tmp_path / "out", write_files(tmp_path / "pages", pages))
     assert rows(loaded.select("page_id", "record_no", "member_id", "n_fields")) == [(1, 2, "mé", 1)]
-    rejects = OutputFolder(spark, tmp_path / "out").read("quarantine").select("page_id", "record_no", "reason")
-    assert rows(rejects) == [(1, 1, "no_id"), (2, None, "not_json"), (3, None, "no_members_array")]
+    assert rows(OutputFolder(spark, tmp_path / "out").read("quarantine")) == [
+        (1, 1, "no_id", '{"id":7}'),
+        (2, None, "not_json", pages["2.json"]),
+        (3, None, "no_members_array", pages["3.json"]),
+    ]
 
 
 def test_sheets_from_files_are_loaded_once(spark, tmp_path):
@@ -67,8 +70,13 @@ def test_sheets_from_files_are_loaded_once(spark, tmp_path):
         (1, 2, 9, 'x "y"\n', -2.5),
         (4, 1, None, "z", None),
     ]
-    rejects = OutputFolder(spark, tmp_path / "out").read("quarantine").select("sheet_id", "row_no", "reason")
-    assert rows(rejects) == [(1, 1, "too_many_cells"), (2, None, "broken_quoting"), (3, None, "no_address_column")]
+    output = OutputFolder(spark, tmp_path / "out")
+    assert rows(output.read("quarantine")) == [
+        (1, 1, "too_many_cells", "1,a,b"),
+        (2, None, "broken_quoting", sheets["9/2.csv"]),
+        (3, None, "no_address_column", sheets["9/3.csv"]),
+    ]
+    assert [path.split("/in/")[-1] for _, path in rows(output.read("loaded_sheets"))] == [*sheets, "4.csv"]
 
 
 def test_a_huge_sheet_is_read_to_its_end(spark):

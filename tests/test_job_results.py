@@ -1,8 +1,10 @@
 """Every job against its SQL definition or its laws: on ordinary, awkward and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -33,9 +35,6 @@ MAIN_JOBS = [
     "resolve_member_ids",
     "rsvp_without_survey",
 ]
-MAIN_JOBS_UNLESS_EXHAUSTIVE = [
-    name if name in MAIN_JOBS else pytest.param(name, marks=pytest.mark.exhaustive) for name in JOBS
-]
 # The jobs that take another path once a group is too large for one task.
 SIZE_AWARE_JOBS = [
     "balanced_groups",
@@ -52,6 +51,21 @@ SIZE_AWARE_JOBS = [
     "stream_order_survey_followup",
     "topic_changes",
 ]
+VOCABULARY_JOBS = ["all_responses", "event_preparation_run", "interest_segments", "latest_responses"]
+
+# Per scenario: the tables, the session settings, and the jobs that run even without --exhaustive.
+SCENARIOS = {
+    "awkward": ("awkward", {}, JOBS),
+    "ordinary": ("small", {}, MAIN_JOBS),
+    "empty": ("empty", {}, MAIN_JOBS),
+    "hot_groups": ("awkward", CLUSTER_SCALE, SIZE_AWARE_JOBS),
+    "many_topics": ("awkward", {MAX_TOPIC_COLUMNS: "3"}, VOCABULARY_JOBS),
+}
+CASES = [
+    pytest.param(scenario, name, marks=[] if name in always else [pytest.mark.exhaustive])
+    for scenario, (*_, always) in SCENARIOS.items()
+    for name in (always if scenario == "many_topics" else JOBS)
+]
 
 
 def sql_definition(name: str) -> str | None:
@@ -69,34 +83,30 @@ def check_result(name: str, result: pa.Table, tables: Tables) -> None:
         getattr(laws, name)(result, tables)
 
 
-def run_and_check(spark, name: str, tables: Tables) -> None:
-    result = JOBS[name](spark, tables.path)
-    check_result(name, result.toArrow(), tables)
+def run_and_check(spark, name: str, tables: Tables, settings: dict[str, str]) -> None:
+    session = spark.newSession()
+    with session_settings(session, settings):
+        result = JOBS[name](session, tables.path)
+        check_result(name, result.toArrow(), Tables(Path(tables.path)))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_result_on_awkward_tables(spark, awkward, name):
-    run_and_check(spark, name, awkward)
-
-
-@pytest.mark.parametrize("name", MAIN_JOBS_UNLESS_EXHAUSTIVE)
-def test_result_on_ordinary_tables(spark, small, name):
-    run_and_check(spark, name, small)
-
-
-@pytest.mark.parametrize("name", MAIN_JOBS_UNLESS_EXHAUSTIVE)
-def test_result_on_empty_tables(spark, empty, name):
-    run_and_check(spark, name, empty)
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected cases, running side by side because each alone leaves most cores idle; streams in turn."""
+    with ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
 
+        def start(scenario: str, name: str):
+            tables, settings, _ = SCENARIOS[scenario]
+            pool = streams if name in FINAL_STATES else batches
+            return (scenario, name), pool.submit(run_and_check, spark, name, request.getfixturevalue(tables), settings)
 
-@pytest.mark.parametrize("name", SIZE_AWARE_JOBS)
-def test_result_with_hot_groups(spark, awkward, cluster_scale, name):
-    run_and_check(spark, name, awkward)
+        yield dict(start(**item.callspec.params) for item in request.session.items if "outcomes" in item.fixturenames)
+        for pool in (batches, streams):
+            pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ["all_responses", "latest_responses", "interest_segments"])
-def test_result_with_more_topics_than_columns(spark, awkward, name):
-    with session_settings(spark, {MAX_TOPIC_COLUMNS: "3"}):
-        run_and_check(spark, name, awkward)
+@pytest.mark.parametrize(("scenario", "name"), CASES)
+def test_result(outcomes, scenario, name):
+    outcomes[scenario, name].result()
