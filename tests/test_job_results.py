@@ -13,7 +13,7 @@ from tablemates.jobs import all_jobs
 from tablemates.session import MAX_TOPIC_COLUMNS, session_settings
 from tablemates.streaming import final_state_sql
 from tests import laws
-from tests.support import Tables, assert_same_rows
+from tests.support import CLUSTER_SCALE, Tables, assert_same_rows
 
 JOBS = all_jobs()
 FINAL_STATES = {
