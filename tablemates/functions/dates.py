@@ -53,6 +53,12 @@ def survey_time(text: Column | str) -> Column:
     return F.when(_is_wholly(text, SURVEY_TIME), reordered.try_cast("timestamp_ntz"))
 
 
+def as_survey_time_text(text: Column | str, pattern: str) -> Column:
+    """Rewrite a time in another Spark datetime ``pattern`` the way the answer sheet writes it."""
+    time = utc_wall_clock(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")))
+    return F.regexp_replace(time.cast("string"), r"(\d+)-(\d+)-(\d+) ([\d:]+).*", "$2/$3/$1 $4")
+
+
 def iso_time_in_utc(text: Column | str) -> Column:
     """Read an ISO 8601 time with an offset as the UTC wall-clock time."""
     text = as_column(text)

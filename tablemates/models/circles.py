@@ -1,6 +1,10 @@
-"""Circles of regulars who mostly meet one another, found by merging on room totals."""
+"""Circles of regulars who mostly meet one another, found from room totals without pairing anyone.
 
-from pyspark.sql import DataFrame
+A visit's inside share is the part of the other regulars in the room who are in the visitor's circle.
+A circle's cohesion is the mean of that over all its members' visits.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.operators.rooms import room_seats, with_roommate_count
@@ -9,53 +13,88 @@ from tablemates.scaling.joins import skew_join, with_group_totals
 from tablemates.scaling.lineage import materialize, write_scratch_table
 
 
-def find_circles(attendees: DataFrame, min_events: int = 2, min_cohesion: float = 0.5) -> DataFrame:
-    """Divide the regulars, who came to at least ``min_events`` events, into circles.
+def find_circles(attendees: DataFrame, min_events: int = 2, min_cohesion: float = 0.5, sweeps: int = 2) -> DataFrame:
+    """Divide the regulars, who came to ``min_events`` or more events, into circles above ``min_cohesion``.
 
-    A circle's ``cohesion`` is the share of a member's regular roommates who are in the circle too,
-    averaged over all its members' visits. Everyone starts alone. While a circle's cohesion is at
-    most ``min_cohesion``, it joins the circle that it is most closely tied to, which at least
-    halves the number of such circles per pass. So the size of circles follows the habits of their
-    members and not the size of the data. ``circle_id`` is the circle's first address. Regulars who
-    never met another regular are left out.
+    Everyone starts alone, and circles merge only until they are cohesive, so their size follows the
+    habits of their members and not the size of the data. In ``sweeps`` passes, people who ended up in
+    the wrong circle then move. Per regular, it gives their ``circle_id``, which is the circle's first
+    address, the circle's size and ``cohesion``, and their own mean ``inside_share``. Regulars who never
+    met another regular are left out.
     """
     if not 0 <= min_cohesion < 1:
         raise ValueError("min_cohesion must be at least 0 and below 1")
     visits = with_group_totals(room_seats(attendees), "person", F.count_distinct("room.event_id").alias("n_events"))
-    regulars = visits.where(F.col("n_events") >= min_events)
-    seats = write_scratch_table(with_roommate_count(regulars)).withColumn("circle", F.col("person"))
+    seats = write_scratch_table(with_roommate_count(visits.where(F.col("n_events") >= min_events)))
+    seats = _merge_until_cohesive(seats.withColumn("circle", F.col("person")), min_cohesion)
+    for _ in range(sweeps):
+        seats = _move_to_best_circle(seats)
+    seats = _merge_until_cohesive(seats, min_cohesion)
+
+    members = (
+        with_group_totals(seats, ["room", "circle"], F.count("*").alias("n"))
+        .groupBy("person", "n_events", "circle")
+        .agg(F.expr("round(avg((n - 1) / others), 9) AS inside_share"))
+    )
+    names = seats.groupBy("circle").agg(F.min("person").alias("circle_id"), F.count_distinct("person").alias("size"))
+    return skew_join(members, names.join(_circles(seats), "circle"), "circle").selectExpr(
+        "person AS email_address", "n_events", "circle_id", "size AS circle_size", "cohesion", "inside_share"
+    )
+
+
+def _merge_until_cohesive(seats: DataFrame, min_cohesion: float) -> DataFrame:
+    """Join every loose circle to its closest one, which at least halves their number, until none is left."""
     while True:
-        presence = seats.groupBy("room", "others", "circle").agg(F.count("*").alias("n"))
-        circles = materialize(
-            presence.groupBy("circle").agg(
-                F.sum("n").alias("visits"), F.expr("round(sum(n * ((n - 1) / others)) / sum(n), 9) AS cohesion")
-            )
-        )
-        loose = circles.where(F.col("cohesion") <= min_cohesion)
-        if loose.isEmpty():
-            break
-        joins = _closest_circles(skew_join(presence, circles, "circle"), min_cohesion)
+        circles = materialize(_circles(seats).withColumn("is_loose", F.col("cohesion") <= min_cohesion))
+        if circles.where("is_loose").isEmpty():
+            return seats
+        joins = _closest_circles(skew_join(_presence(seats), circles, "circle"))
         seats = write_scratch_table(with_component(seats, F.col("circle"), joins, "circle"))
-    members = skew_join(seats.select("person", "n_events", "circle").distinct(), circles, "circle")
-    return with_group_totals(
-        members, "circle", F.min("person").alias("circle_id"), F.count("*").alias("circle_size")
-    ).selectExpr("person AS email_address", "n_events", "circle_id", "circle_size", "cohesion")
 
 
-def _closest_circles(presence: DataFrame, min_cohesion: float) -> DataFrame:
+def _closest_circles(presence: DataFrame) -> DataFrame:
     """For each loose circle ``a``, the circle ``b`` that it is most tied to, relative to that one's size.
 
-    Each room ties the circle that is largest there to every other circle present.
+    Each room ties its leading circle to every other circle present.
     """
-    party = "struct(circle, n, visits, cohesion)"
-    hosted = with_group_totals(presence, "room", F.expr(f"max_by({party}, (n, xxhash64(circle), circle)) AS host"))
+    party = "struct(circle, n, visits, is_loose)"
     return (
-        hosted.where("circle != host.circle")
-        .selectExpr(f"stack(2, {party}, host, host, {party}) AS (a, b)", "others")
-        .where(F.col("a.cohesion") <= min_cohesion)
-        .groupBy(F.col("a.circle").alias("from"), F.col("b.circle").alias("to"))
-        .agg(F.expr("float(sum(a.n / others * b.n / b.visits)) AS tie"))
-        .groupBy("from")
-        .agg(F.expr("max_by(to, (tie, to))"))
-        .toDF("a", "b")
+        with_group_totals(presence, "room", _leader(party))
+        .where("circle != leader.circle")
+        .selectExpr(f"stack(2, {party}, leader, leader, {party}) AS (one, other)", "others")
+        .where("one.is_loose")
+        .groupBy(F.col("one.circle").alias("a"), F.col("other.circle").alias("b"))
+        .agg(F.expr("float(sum(one.n / others * other.n / other.visits)) AS tie"))
+        .groupBy("a")
+        .agg(F.expr("max_by(b, (tie, b)) AS b"))
     )
+
+
+def _move_to_best_circle(seats: DataFrame) -> DataFrame:
+    """Move everyone who meets more of a circle in the rooms that it leads than of their own circle."""
+    presence = with_group_totals(_presence(seats).drop("others"), "room", _leader("struct(circle, n)"))
+    options = "stack(2, circle, n - 1, true, leader.circle, if(leader.circle = circle, 0, leader.n), false)"
+    best = (
+        skew_join(seats, presence, ["room", "circle"])
+        .selectExpr("person", "others", f"{options} AS (option, met, is_own)")
+        .groupBy("person", "option", "is_own")
+        .agg(F.expr("float(sum(met / others)) AS share"))
+        .groupBy("person")
+        .agg(F.expr("max_by(option, (share, is_own, option)) AS circle"))
+    )
+    return write_scratch_table(skew_join(seats.drop("circle"), best, "person"))
+
+
+def _presence(seats: DataFrame) -> DataFrame:
+    """The number ``n`` of each circle's members in each room."""
+    return seats.groupBy("room", "others", "circle").agg(F.count("*").alias("n"))
+
+
+def _circles(seats: DataFrame) -> DataFrame:
+    cohesion = F.expr("round(sum(n * ((n - 1) / others)) / sum(n), 9) AS cohesion")
+    return _presence(seats).groupBy("circle").agg(F.sum("n").alias("visits"), cohesion)
+
+
+def _leader(details: str) -> Column:
+    """Aggregate: the ``details`` of the circle with the most members in a room, ties broken by lot."""
+    return F.expr(f"max_by({details}, (n, xxhash64(circle), circle)) AS leader")

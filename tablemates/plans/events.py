@@ -22,10 +22,12 @@ def rsvp_without_survey(
     output_dir: str | None = None,
     event_date: str | None = None,
     event_name: str | None = None,
+    normalize_email: bool = True,
 ) -> DataFrame:
     """Find the orders placed by subscribers who still owe the survey, for every event or for one.
 
-    The calendar rows that no order can reach because of their date go to ``undated_events``.
+    The calendar rows that no order can reach because of their date go to ``undated_events``. Without
+    ``normalize_email``, a buyer who typed capitals is not found.
     """
     if (event_date is None) != (event_name is None):
         raise ValueError("Give both event_date and event_name, or neither")
@@ -34,7 +36,7 @@ def rsvp_without_survey(
     if event_date is not None:
         orders, events = with_ticket_for(orders, event_date, event_name), one_event(events, event_date, event_name)
     OutputFolder(spark, output_dir, "rsvp_without_survey").publish(undated_events=undated)
-    owing = rosters.orders_owing_survey(link_orders(orders, events), read_subscribers(spark, data_dir))
+    owing = rosters.orders_owing_survey(link_orders(orders, events), read_subscribers(spark, data_dir), normalize_email)
     return owing.selectExpr(
         "event_id", "order_id", "member_id", "* EXCEPT (event_id, order_id, member_id, n_matching_lines)"
     )

@@ -27,10 +27,10 @@ def resolve_member_ids(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     guests, master = read_table_as_stored(spark, data_dir, "guest_rows"), read_subscribers(spark, data_dir)
     resolved = identity.decide_member(identity.with_tier_matches(guests, master), keep_counts=True)
+    duplicates = identity.duplicate_keys(master)
     with OutputFolder(spark, output_dir, "resolve_member_ids").commit() as commit:
-        resolved = commit.replace("guests", resolved)
+        resolved, _ = commit.side_by_side(commit.replace, guests=resolved, duplicate_keys=duplicates)
         commit.replace("match_report", identity.match_report(resolved))
-        commit.replace("duplicate_keys", identity.duplicate_keys(master))
     return resolved.to(StructType.fromDDL(_RESOLVED_COLUMNS))
 
 

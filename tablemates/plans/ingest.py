@@ -123,8 +123,7 @@ def _load_once(
     inputs = inputs if "path" in inputs.columns else inputs.withColumn("path", F.lit(None).cast("string"))
     pending = inputs.join(commit.output.read_or_empty(ledger, like=inputs).select(key), key, "left_anti")
     records, rejects = _split_rejects(materialize(parse(pending)))
-    commit.append(ledger, pending.select(key, "path"))
-    commit.append("quarantine", rejects)
+    commit.side_by_side(commit.append, quarantine=rejects, **{ledger: pending.select(key, "path")})
     return records
 
 

@@ -1,9 +1,14 @@
 """Jobs on the network of people who have shared a room."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablemates.models.circles import find_circles
+from tablemates.models.grouping import balance_groups
 from tablemates.operators import network
+from tablemates.operators.features import FeatureSpec
+from tablemates.scaling.joins import skew_join
+from tablemates.scaling.lineage import materialize
 from tablemates.sources.tables import read_table
 
 
@@ -20,3 +25,12 @@ def connector_rank(spark: SparkSession, data_dir: str, iterations: int = 10) ->
 def contact_circles(spark: SparkSession, data_dir: str, min_events: int = 2, min_cohesion: float = 0.5) -> DataFrame:
     """Detect circles of regulars who mostly meet one another, so that hosts can mix them like companies."""
     return find_circles(read_table(spark, data_dir, "attendees"), min_events, min_cohesion)
+
+
+def circle_mixed_groups(spark: SparkSession, data_dir: str, max_size: int = 8) -> DataFrame:
+    """Form balanced groups that spread each circle of regulars out, the way companies are spread."""
+    attendees = read_table(spark, data_dir, "attendees").withColumn("email_address", F.lower("email_address"))
+    circles = find_circles(attendees).select("email_address", "circle_id")
+    placed = materialize(skew_join(attendees, circles, "email_address", "left"))
+    groups = balance_groups(placed, max_size, FeatureSpec(company_column="circle_id"))
+    return groups.join(placed.select("attendee_id", "circle_id"), "attendee_id")

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemates.functions.dates import utc_wall_clock
+from tablemates.functions.dates import as_survey_time_text, utc_wall_clock
 from tablemates.functions.text import quoted
 from tablemates.scaling.lineage import materialize
+from tablemates.scaling.tasks import spread
 from tablemates.sources.schemas import SCHEMAS
 
 # Our column for each heading of the survey's answer sheet.
@@ -38,17 +39,24 @@ def read_worksheet(spark: SparkSession, path: str, schema: str | None = None, in
     return text.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in numeric.items()})
 
 
-def read_response_sheet(spark: SparkSession, path: str, headings: Mapping[str, str] = RESPONSE_HEADINGS) -> DataFrame:
+def read_response_sheet(
+    spark: SparkSession, path: str, headings: Mapping[str, str] = RESPONSE_HEADINGS, time_pattern: str | None = None
+) -> DataFrame:
     """Read the survey's exported answer sheet as ``survey_responses``.
 
-    ``response_id`` rises with the row's place in its file. Absent headings give null columns.
+    ``response_id`` rises with the row's place in its file. Absent headings give null columns. A sheet
+    that does not write its times month first needs a ``time_pattern``, such as ``d.M.yyyy H:mm``.
     """
     sheet = read_worksheet(spark, path, infer_numbers=False)
     columns = [
         (F.col(quoted(heading)) if heading in sheet.columns else F.lit(None).cast("string")).alias(column)
         for column, heading in (RESPONSE_HEADINGS | dict(headings)).items()
     ]
-    return materialize(sheet.select((F.monotonically_increasing_id() + 1).alias("response_id"), *columns))
+    responses = sheet.select((F.monotonically_increasing_id() + 1).alias("response_id"), *columns)
+    if time_pattern:
+        responses = responses.withColumn("submitted", as_survey_time_text("submitted", time_pattern))
+    # A file whose cells may hold line breaks is read by one task, so its rows are dealt out afterwards.
+    return materialize(spread(responses, ["response_id"]))
 
 
 def read_member_export(spark: SparkSession, path: str, list_id: str | None = None) -> DataFrame:

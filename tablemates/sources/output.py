@@ -10,7 +10,7 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
@@ -89,11 +89,9 @@ class OutputFolder:
         self._number, self._state = commit.number, state
 
     def publish(self, **tables: DataFrame) -> "OutputFolder":
-        """Replace the given tables in one commit, writing them side by side."""
-        with self.commit() as commit, ThreadPoolExecutor() as pool:
-            in_session = inheritable_thread_target(self.spark)
-            for write in [pool.submit(in_session(commit.replace), *table) for table in tables.items()]:
-                write.result()
+        """Replace the given tables in one commit."""
+        with self.commit() as commit:
+            commit.side_by_side(commit.replace, **tables)
         return self
 
     def _commit_path(self, number: int) -> str:
@@ -141,6 +139,13 @@ class Commit:
         self.entries[table] = added | {"folders": folders, "additions": additions}
         return _read(self.output, added)
 
+    def side_by_side(self, write: Callable[[str, DataFrame], DataFrame], **tables: DataFrame) -> list[DataFrame]:
+        """Apply ``replace`` or ``append`` to several tables at the same time."""
+        in_session = inheritable_thread_target(self.output.spark)
+        with ThreadPoolExecutor() as pool:
+            running = [pool.submit(in_session(write), table, rows) for table, rows in tables.items()]
+        return [written.result() for written in running]
+
     def _write(self, table: str, rows: DataFrame) -> str:
         folder = f"{table}/{self.number:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.output.path}/{folder}")

@@ -272,6 +272,10 @@ def company_family_groups(result: pa.Table, tables: Tables) -> None:
     _check_balance(result, tables, {attendee: names.get(company, company) for attendee, company in typed.items()})
 
 
+def circle_mixed_groups(result: pa.Table, tables: Tables) -> None:
+    _check_balance(result, tables, dict(rows(result.select(["attendee_id", "circle_id"]))))
+
+
 def grouping_comparison(result: pa.Table, tables: Tables) -> None:
     scores = {(method, event): row for method, event, *row in rows(result)}
     seated = tables.pandas(f"FROM ({ATTENDEE_VECTORS}) WHERE host_group IS NOT NULL")
@@ -289,8 +293,9 @@ def _check_balance(result: pa.Table, tables: Tables, company: dict) -> None:
     for event, _ in events_with_vectors(result, tables):
         n_groups, sizes = math.ceil(len(event) / 8), event.group_no.value_counts()
         assert sorted(sizes.index) == list(range(1, n_groups + 1)) and sizes.max() - sizes.min() <= 1
-        for name, colleagues in event.groupby(event.attendee_id.map(company)):
-            assert not name or colleagues.group_no.value_counts().max() <= math.ceil(len(colleagues) / n_groups)
+        seats = [(company[one], group) for one, group in zip(event.attendee_id, event.group_no) if company[one]]
+        headcount = Counter(name for name, _ in seats)
+        assert all(n <= math.ceil(headcount[name] / n_groups) for (name, _), n in Counter(seats).items())
 
 
 def company_spectral_labels(result: pa.Table, tables: Tables) -> None:
@@ -334,8 +339,9 @@ def contact_circles(result: pa.Table, tables: Tables) -> None:
     seats = seats.assign(others=seats.groupby(room).event_id.transform("size") - 1).query("others > 0")
     assert sorted(result["email_address"].to_pylist()) == sorted(set(seats.email_address))
     for circle_id, circle in seats.merge(result.to_pandas()).groupby("circle_id"):
-        cohesion = ((circle.groupby(room).event_id.transform("size") - 1) / circle.others).mean()
-        assert cohesion > 0.5 and np.allclose(circle.cohesion, cohesion)
+        inside = (circle.groupby(room).event_id.transform("size") - 1) / circle.others
+        assert inside.mean() > 0.5 and np.allclose(circle.cohesion, inside.mean())
+        assert np.allclose(circle.inside_share, inside.groupby(circle.email_address).transform("mean"))
         assert circle_id == circle.email_address.min() and set(circle.circle_size) == {circle.email_address.nunique()}
 
 

@@ -93,6 +93,15 @@ def test_worksheet_exports(spark, tmp_path):
     assert rows(exports.read_worksheet(spark, path)) == [cells]
     responses = exports.read_response_sheet(spark, path)
     assert rows(responses) == [(1, *cells[:2], None, None, cells[2], None, None)]
+    day_first = exports.read_response_sheet(spark, path, time_pattern="d/M/yyyy H:mm:ss")
+    assert day_first.first().submitted == "03/09/2017 08:05:00"
+
+
+def test_a_worksheet_must_fit_its_declared_schema(spark, tmp_path):
+    path = write_files(tmp_path, {"seats.csv": "name,seats\nAda,2\n"})
+    assert rows(exports.read_worksheet(spark, path, "name STRING, seats DOUBLE")) == [("Ada", 2.0)]
+    with pytest.raises(Exception, match="header does not conform"):
+        exports.read_worksheet(spark, path, "seats STRING, name STRING").collect()
 
 
 @pytest.mark.parametrize(

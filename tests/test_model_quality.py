@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tablemates.operators.audience import estimate_top_companies
-from tablemates.plans import audience, groups, orders, predictions
+from tablemates.plans import audience, groups, network, orders, predictions
 from tablemates.plans.orders_sql import DATED_LINES
 from tests import laws
 from tests.support import area_under_roc, rows
@@ -43,6 +43,14 @@ def test_colleagues_share_a_spectral_label_less_often_than_others(spark, large):
     assert pairs("company", "spectral_label").sum() / by_chance <= 0.75
 
 
+def test_most_regulars_mostly_meet_their_own_circle(spark, large):
+    result = network.contact_circles(spark, large.path).toArrow()
+    laws.contact_circles(result, large)
+    regulars = result.to_pandas()
+    assert (regulars.inside_share > 0.5).mean() >= 0.85
+    assert regulars.circle_size.max() / len(regulars) <= 0.15
+
+
 def test_segments_explain_much_of_the_answers(spark, large):
     result = predictions.interest_segments(spark, large.path).toArrow()
     laws.interest_segments(result, large)

@@ -95,6 +95,7 @@ def test_orders_of_one_event_list_all_their_titles(spark, meetup):
     [
         ((None, None), [(1, 2, "bo"), (1, 3, "cy"), (1, 4, "bo")]),
         (("2017-12-17", "Meetup"), [(1, 2, "bo"), (1, 3, "cy"), (1, 4, "bo")]),
+        (("2017-12-17", "Meetup", False), [(1, 2, "bo"), (1, 4, "bo")]),
         (("2018-1-1", "Social"), [(None, 2, "bo")]),
     ],
 )
