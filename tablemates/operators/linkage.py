@@ -8,7 +8,7 @@ from tablemates.functions.text import full_name, non_empty
 from tablemates.scaling.components import with_component
 from tablemates.scaling.edit_join import edit_join
 from tablemates.scaling.joins import skew_join, with_group_totals
-from tablemates.scaling.lineage import materialize
+from tablemates.scaling.lineage import materialize, write_scratch_table
 
 LEGAL_SUFFIX = r", inc\.\z"
 # Shorter company names that differ by one letter are usually different companies.
@@ -18,7 +18,7 @@ MIN_TYPO_LENGTH = 8
 def near_name_matches(guests: DataFrame, master: DataFrame, max_edits: int = 2) -> DataFrame:
     """Every ``(guest_id, member_id)`` whose lower-case full names are at most ``max_edits`` apart."""
     name = F.lower(full_name(non_empty("first_name"), non_empty("last_name")))
-    guest_names = materialize(guests.select("guest_id", name.alias("guest_name")).dropna())
+    guest_names = write_scratch_table(guests.select("guest_id", name.alias("guest_name")).dropna())
     member_names = master.select("member_id", name.alias("member_name")).dropna()
     close = edit_join(guest_names.select("guest_name"), member_names.select("member_name"), max_edits)
     proposals = skew_join(member_names, close, "member_name")

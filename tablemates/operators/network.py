@@ -45,9 +45,11 @@ def rank_connectors(attendees: DataFrame, iterations: int = 10, damping: float =
     Everyone pays their score per unit of contact weight into each of their pools, and receives each
     pool's total times its weight.
     """
-    seats = materialize(with_roommate_count(room_seats(attendees)))
+    seats = write_scratch_table(with_roommate_count(room_seats(attendees)))
+    # The iterations shuffle numbers, which are much shorter than addresses.
     numbered = materialize(seats.select("person").distinct().withColumn("number", F.monotonically_increasing_id()))
-    ties = _pools(materialize(skew_join(seats, numbered, "person").selectExpr("number AS person", "room", "others")))
+    by_number = skew_join(seats, numbered, "person").selectExpr("number AS person", "room", "others")
+    ties = _pools(write_scratch_table(by_number))
 
     even_share = 1 / max(numbered.count(), 1)
     scores = numbered.select(F.col("number").alias("person"), F.lit(even_share).alias("score"))
@@ -78,7 +80,8 @@ def _pools(seats: DataFrame) -> DataFrame:
         .agg(F.expr("count(DISTINCT room.event_id) - count(*) AS weight"), F.expr("1 - count(*) AS contacts"))
         .selectExpr("explode(array(a, b)) AS person", "a AS pool_1", "b AS pool_2", "weight", "1 AS others", "contacts")
     )
-    shared = materialize(rooms.withColumn("is_room", F.lit(True)).unionByName(pairs, allowMissingColumns=True))
+    marked = rooms.withColumn("is_room", F.lit(True))
+    shared = write_scratch_table(marked.unionByName(pairs, allowMissingColumns=True))
     people = shared.groupBy("person").agg(F.sum("weight").alias("own"), F.expr("sum(weight * others) AS strength"))
     selves = people.selectExpr("person", "person AS pool_1", "person AS pool_2", "-own AS weight", "strength")
     with_strength = skew_join(shared.drop("others"), people.drop("own"), "person")

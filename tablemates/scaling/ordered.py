@@ -79,52 +79,51 @@ def as_of_join(
 
 def _scan(frame: DataFrame, by: Sequence[str], order: Order, value: Column, scan: _Scan, name: str) -> DataFrame:
     if not by:
-        return _scan_in_slices(frame.withColumn("_group", F.lit(0)), order, value, scan, name).drop("_group")
-    keyed = frame.withColumn("_group", F.struct(*map(quoted, by)))
-    whole = scan.merge(F.lit(None), scan.aggregate(value).over(_earlier(["_group"], *order)))
-    hot = _hot_groups(keyed)
+        return _scan_in_slices(frame.withColumn("_all", F.lit(0)), ["_all"], order, value, scan, name).drop("_all")
+    whole = scan.merge(F.lit(None), scan.aggregate(value).over(_earlier(by, *order)))
+    hot = _hot_groups(frame, by)
     if hot is None:
-        return keyed.withColumn(name, whole).drop("_group")
-    ordinary = keyed.join(F.broadcast(hot), "_group", "left_anti").withColumn(name, whole)
-    sliced = _scan_in_slices(keyed.join(F.broadcast(hot), "_group", "left_semi"), order, value, scan, name)
-    return ordinary.unionByName(sliced).drop("_group")
+        return frame.withColumn(name, whole)
+    ordinary, crowded = (skew_join(frame, F.broadcast(hot), by, how) for how in ("left_anti", "left_semi"))
+    return ordinary.withColumn(name, whole).union(_scan_in_slices(crowded, by, order, value, scan, name))
 
 
-def _hot_groups(keyed: DataFrame) -> DataFrame | None:
-    """The groups too large for a task, if any.
+def _hot_groups(frame: DataFrame, by: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups that are too large for a task, if there are any.
 
     A hot group also holds more than a quarter of an average shuffle partition, so there are fewer
     than four per partition however large the input is.
     """
-    spark = keyed.sparkSession
-    sizes = keyed.groupBy("_group").count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    limit = max(max_group_rows(spark), (total or 0) / (4 * shuffle_partitions(spark)))
-    if (largest or 0) <= limit:
-        return None
-    return materialize(sizes.where(F.col("count") > limit).select("_group"))
+    spark = frame.sparkSession
+    sizes = frame.groupBy(*map(quoted, by)).agg(F.count("*").alias("_rows"))
+    largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).fillna(0).first()
+    limit = max(max_group_rows(spark), total / (4 * shuffle_partitions(spark)))
+    return materialize(sizes.where(F.col("_rows") > limit).drop("_rows")) if largest > limit else None
 
 
-def _scan_in_slices(keyed: DataFrame, order: Order, value: Column, scan: _Scan, name: str) -> DataFrame:
-    # Range bounds are sampled, so the slices are stored before anything is derived from them.
+def _scan_in_slices(
+    frame: DataFrame, by: Sequence[str], order: Order, value: Column, scan: _Scan, name: str
+) -> DataFrame:
+    in_order, one_slice = [*map(quoted, by), *order], [*by, "_slice"]
+    # Range bounds are sampled anew for each use, so the slices are stored before they are used twice.
     slices = materialize(
-        keyed.repartitionByRange(shuffle_partitions(keyed.sparkSession), "_group", *order)
-        .sortWithinPartitions("_group", *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-        .withColumn("_within", scan.aggregate(value).over(_earlier(["_group", "_slice"], "_row")))
+        frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *in_order)
+        .sortWithinPartitions(*in_order)
+        .withColumns({"_slice": F.spark_partition_id(), "_line": F.monotonically_increasing_id()})
+        .withColumn("_within", scan.aggregate(value).over(_earlier(one_slice, "_line")))
     )
     # One row per slice and one more per hot group: fewer than five per shuffle partition.
     carried = (
-        slices.groupBy("_group", "_slice")
-        .agg(F.max_by(scan.merge(F.col("_within"), value), "_row").alias("_slice_result"))
-        .withColumn("_carried", scan.aggregate(F.col("_slice_result")).over(_earlier(["_group"], "_slice")))
+        slices.groupBy(*map(quoted, one_slice))
+        .agg(F.max_by(scan.merge(F.col("_within"), value), "_line").alias("_slice_result"))
+        .withColumn("_carried", scan.aggregate(F.col("_slice_result")).over(_earlier(by, "_slice")))
     )
     return (
-        skew_join(slices, F.broadcast(carried.drop("_slice_result")), ["_group", "_slice"])
+        skew_join(slices, F.broadcast(carried.drop("_slice_result")), one_slice)
         .withColumn(name, scan.merge(F.col("_carried"), F.col("_within")))
-        .drop("_slice", "_row", "_within", "_carried")
+        .drop("_slice", "_line", "_within", "_carried")
     )
 
 
 def _earlier(by: Sequence[str], *order: Column | str) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*map(quoted, by)).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
