@@ -48,10 +48,11 @@ def with_spectral_labels(
         return cluster_labels(spectral_embedding(companies, seed), np.ones(len(people)), companies.max() + 1, seed)
 
     labelled = with_task_labels(panels, panel, label, "spectral_label", order="_seat")
+    value = F.col("spectral_label") % (spec.company_labels or F.col("n_companies"))
     return (
         skew_join(labelled, offsets, panel)
         .withColumn("spectral_label", F.expr("int((_offset + spectral_label) % n_companies)"))
-        .withColumn(COMPANY_FEATURE, F.col("spectral_label") * float(spec.company_scaling))
+        .withColumn(COMPANY_FEATURE, value * float(spec.company_scaling))
         .drop("_seat", "_panel", "_offset")
     )
 

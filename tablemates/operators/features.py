@@ -25,13 +25,20 @@ class FeatureSpec:
 
     A topic is any column whose name contains ``topic_prefix`` and is not ignored. A higher
     ``company_scaling`` pushes colleagues into different groups at the cost of shared interests. The
-    default is a light nudge; ``balance_groups`` guarantees a spread.
+    default is a light nudge; ``balance_groups`` guarantees a spread. The feature takes as many values
+    as the event has companies; at very large events, a small ``company_labels`` keeps it from
+    outweighing the topics.
     """
 
     topic_prefix: str = "topic_"
     ignored_topics: Sequence[str] | None = ("topic_online_risk",)
     company_column: str = "company"
     company_scaling: float = 0.1
+    company_labels: int | None = None
+
+    def __post_init__(self):
+        if self.company_labels is not None and self.company_labels < 1:
+            raise ValueError("company_labels must be at least 1")
 
     @property
     def company(self) -> Column:
@@ -73,21 +80,17 @@ def count_companies(attendees: DataFrame, spec: FeatureSpec = BADGE_FEATURES) ->
     )
 
 
-def with_company_spread(
-    attendees: DataFrame, spec: FeatureSpec = BADGE_FEATURES, n_labels: int | None = None
-) -> DataFrame:
+def with_company_spread(attendees: DataFrame, spec: FeatureSpec = BADGE_FEATURES) -> DataFrame:
     """Add ``company_dissimilarity``, a small number that differs between colleagues.
 
-    Colleagues count off in id order, starting again after ``n_labels``, by default the event's
-    number of companies; the count is scaled. At very large events, a small ``n_labels`` keeps the
-    feature from outweighing the topics.
+    Colleagues count off in id order, starting again when the labels run out, and the count is scaled.
     """
     counted = with_position(attendees, ["event_id", spec.company_column], ["attendee_id"], "_turn")
-    if n_labels is None:
+    if spec.company_labels is None:
         labels = count_companies(attendees, spec).selectExpr("event_id", "n_companies AS _labels")
         counted = skew_join(counted, labels, "event_id")
     else:
-        counted = counted.withColumn("_labels", F.lit(n_labels))
+        counted = counted.withColumn("_labels", F.lit(spec.company_labels))
     feature = F.expr("_turn % _labels") * float(spec.company_scaling)
     return counted.withColumn(COMPANY_FEATURE, feature).drop("_turn", "_labels")
 

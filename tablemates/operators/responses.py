@@ -21,7 +21,9 @@ PROFILE_HEADINGS = {
     "last_name": "Last Name",
     "survey_timestamp": "Survey Timestamp",
 }
-HASHED_PLACES = 256
+# In vectors over too large a vocabulary: the places that one common topic owns, and those that rare ones share.
+_COMMON_PLACES = 128
+_SHARED_PLACES = 128
 
 
 def addressed_responses(responses: DataFrame) -> DataFrame:
@@ -73,9 +75,12 @@ class Vocabulary:
 
     def __init__(self, responses: DataFrame):
         limit = max_topic_columns(responses.sparkSession)
-        self._table = responses.select(F.explode(topic_tokens("topics")).alias("topic")).distinct()
-        found = self._table.limit(limit + 1).collect()
-        self.topics = sorted(row.topic for row in found) if len(found) <= limit else None
+        ticks = responses.select(F.explode(topic_tokens("topics")).alias("topic"))
+        by_use = ticks.groupBy("topic").count().orderBy(F.desc("count"), "topic")
+        most_used = [row.topic for row in by_use.limit(limit + 1).collect()]
+        self.topics = sorted(most_used) if len(most_used) <= limit else None
+        self._common = most_used[:_COMMON_PLACES]
+        self._table = ticks.distinct()
 
     def widen(self, responses: DataFrame) -> DataFrame:
         """Append one 0/1 column per token or, if there are too many, the array ``topic_tokens``."""
@@ -90,16 +95,21 @@ class Vocabulary:
         else:
             placed = responses.withColumn("_places", _places(topic_tokens("topics"), self.topics))
             size = len(self.topics)
+        up_to_each_one = "transform(_places, (place, i) -> lpad('1', place - coalesce(get(_places, i - 1), -1), '0'))"
         return placed.selectExpr(
             "* EXCEPT (_places)",
-            f"rpad(aggregate(_places, '', (text, place) -> rpad(text, place, '0') || '1'), {size}, '0') AS indicators",
+            f"rpad(array_join({up_to_each_one}, ''), {size}, '0') AS indicators",
             "size(_places) AS n_topics",
         )
 
     def with_vector(self, frame: DataFrame, tokens: Column, name: str) -> DataFrame:
-        """Append the tokens as a 0/1 vector. Too large a vocabulary is hashed into ``HASHED_PLACES``."""
+        """Append the tokens as a 0/1 vector. In too large a vocabulary, the rare ones are hashed into shared places."""
         if self.topics is None:
-            places, size = F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(HASHED_PLACES))), HASHED_PLACES
+            hashed = F.transform(tokens, lambda token: len(self._common) + F.pmod(F.hash(token), F.lit(_SHARED_PLACES)))
+            places = F.zip_with(
+                _places(tokens, self._common), hashed, lambda own, shared: F.when(own >= 0, own).otherwise(shared)
+            )
+            size = len(self._common) + _SHARED_PLACES
         else:
             places, size = _places(tokens, self.topics), len(self.topics)
         flags = ", ".join(f"array_contains(_places, {place})" for place in range(size))

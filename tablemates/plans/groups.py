@@ -25,6 +25,7 @@ def discussion_groups(
     company_scaling: float = BADGE_FEATURES.company_scaling,
     ignored_topics: Sequence[str] | None = BADGE_FEATURES.ignored_topics,
     groups_to_split: Sequence[int] | None = None,
+    company_labels: int | None = None,
     spectral: bool = False,
 ) -> DataFrame:
     """Form each event's groups by shared interests, nudging colleagues apart, then halve the listed ones.
@@ -32,7 +33,7 @@ def discussion_groups(
     ``groups_to_split`` applies to every event; without it, each event's list in the calendar is used.
     Writes ``grouped_attendees`` and ``group_sizes``, whose ``stage`` is before or after splitting.
     """
-    spec = FeatureSpec(ignored_topics=ignored_topics, company_scaling=company_scaling)
+    spec = FeatureSpec(ignored_topics=ignored_topics, company_scaling=company_scaling, company_labels=company_labels)
     listed = read_table(spark, data_dir, "event_calendar") if groups_to_split is None else groups_to_split
     grouped = grouping.form_groups(_read_attendees(spark, data_dir), listed, k, spec, spectral=spectral)
     with OutputFolder(spark, output_dir, "discussion_groups").commit() as commit:
@@ -97,9 +98,9 @@ def topic_feature_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return attendees.select("attendee_id", "event_id", *BADGE_FEATURES.topics(attendees))
 
 
-def company_spread_feature(spark: SparkSession, data_dir: str, n_labels: int | None = None) -> DataFrame:
+def company_spread_feature(spark: SparkSession, data_dir: str, company_labels: int | None = None) -> DataFrame:
     """Show each attendee's company beside the feature that sets them apart from their colleagues."""
-    spread = features.with_company_spread(_read_attendees(spark, data_dir), n_labels=n_labels)
+    spread = features.with_company_spread(_read_attendees(spark, data_dir), FeatureSpec(company_labels=company_labels))
     return spread.select("attendee_id", "event_id", "company", COMPANY_FEATURE)
 
 

@@ -28,9 +28,9 @@ def read_worksheet(spark: SparkSession, path: str, schema: str | None = None, in
 
     Without a ``schema``, columns that hold only numbers become numeric unless ``infer_numbers`` is off.
     """
-    reader = spark.read.options(header=True, multiLine=True, escape='"')
+    reader = spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False)
     if schema:
-        return reader.schema(schema).option("enforceSchema", False).csv(path)
+        return reader.schema(schema).csv(path)
     text = reader.csv(path)
     if not infer_numbers:
         return text

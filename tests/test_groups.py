@@ -23,7 +23,8 @@ def event_of(spark, **columns):
 def test_colleagues_count_off(spark):
     attendees = event_of(spark, company=["A", "A", "A", "B", None, None])
     assert [row[-1] for row in rows(with_company_spread(attendees))] == [0, 0.1, 0.2, 0, 0, 0.1]
-    assert [row[-1] for row in rows(with_company_spread(attendees, n_labels=2))] == [0, 0.1, 0, 0, 0, 0.1]
+    with_two_labels = with_company_spread(attendees, FeatureSpec(company_labels=2))
+    assert [row[-1] for row in rows(with_two_labels)] == [0, 0.1, 0, 0, 0, 0.1]
 
 
 @pytest.mark.parametrize(("ignored", "expected"), [(None, 2), ([], 2), (["t: absent"], 2), (["t: a.b"], 1)])

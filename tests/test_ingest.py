@@ -1,5 +1,6 @@
 """Loading raw pages, sheets and exports. All people are made up, and broken files are broken on purpose."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -9,10 +10,11 @@ from tablemates.functions.dates import iso_time_in_utc
 from tablemates.plans import ingest, ingest_sql
 from tablemates.sources import exports
 from tablemates.sources.output import OutputFolder
+from tablemates.sources.pages import parse_order_pages
 from tablemates.sources.sheets import parse_sheets
 from tablemates.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
-from tests.support import Tables, assert_same_rows, frame_of, rows, stopped_before_commit
+from tests.support import Tables, assert_same_rows, frame_of, rows, stopped_before_commit, table_of
 
 
 def write_files(folder, texts: dict[str, str]) -> str:
@@ -85,6 +87,13 @@ def test_a_huge_sheet_is_read_to_its_end(spark):
     assert rows(guests.selectExpr("count(*)", "max(length(notes))", "count(reason)")) == [(50_001, 150_000, 0)]
 
 
+def test_a_huge_page_is_read_to_its_end(spark):
+    orders = [{"id": number, "lines": [{"product_title": "x", "quantity": 2}]} for number in range(50_000)]
+    page = {"page_id": 1, "resource": "orders", "body": json.dumps({"orders": orders})}
+    parsed = parse_order_pages(table_of(spark, "api_pages", [page]))
+    assert rows(parsed.selectExpr("max(record_no)", "sum(lines[0].quantity)", "count(raw)")) == [(50_000, 100_000, 0)]
+
+
 def test_worksheet_exports(spark, tmp_path):
     header = "Timestamp,Email Address,What topics do you find interesting?,No. of seats,Day\n"
     record = '9/3/2017 8:05:00,a@example.com,"A, ""B""\nC",2,2017-09-03\n'
