@@ -14,18 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.functions.vectors import mean_vector, squared_distance
+from tablemates.models.small_kmeans import MAX_ITERATIONS, cluster_labels
 from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import materialize, write_scratch_table
 from tablemates.scaling.ranking import top_per_group
-from tablemates.scaling.tasks import as_matrix, with_task_labels
-from tablemates.session import max_group_rows
+from tablemates.scaling.tasks import as_codes, as_matrix, with_task_labels
+from tablemates.session import max_group_rows, shuffle_partitions
 
-RESTARTS = 10
-MAX_ITERATIONS = 300
 # A large group's first centres are fitted to this many of its distinct vectors.
 SEEDING_POINTS = 1000
 # A large group has settled once no more than this share of it is nearer to another cluster's mean.
 SETTLED_SHARE = 0.002
+# Small groups go to NumPy in batches of about this many rows; one call per group would be mostly overhead.
+_ROWS_PER_BATCH = 4000
 
 
 def kmeans_per_group(
@@ -37,12 +38,13 @@ def kmeans_per_group(
     vectors share a cluster. ``k`` may be an expression over the group's key.
     """
     by, points = [*by, "_k"], _prepared(points, k, weight)
-    sizes = points.groupBy(*by).count()
-    large = sizes.where(F.col("count") > max_group_rows(points.sparkSession)).select(*by)
-    if large.isEmpty():
-        return _cluster_in_tasks(points, by, seed).drop("_k", "_weight")
-    large = write_scratch_table(large)
-    within_tasks = _cluster_in_tasks(skew_join(points, large, by, "left_anti"), by, seed)
+    spark, sizes = points.sparkSession, points.groupBy(*by).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    batches = max(total // _ROWS_PER_BATCH, shuffle_partitions(spark))
+    if largest <= max_group_rows(spark):
+        return _cluster_in_tasks(points, by, seed, batches).drop("_k", "_weight")
+    large = write_scratch_table(sizes.where(F.col("count") > max_group_rows(spark)).select(*by))
+    within_tasks = _cluster_in_tasks(skew_join(points, large, by, "left_anti"), by, seed, batches)
     across_tasks = _cluster_across_tasks(skew_join(points, large, by, "left_semi"), by, seed)
     return within_tasks.unionByName(across_tasks).drop("_k", "_weight")
 
@@ -52,64 +54,22 @@ def kmeans_overall(points: DataFrame, k: int, seed: int, weight: Column | None =
     return _cluster_across_tasks(_prepared(points, k, weight), ["_k"], seed).drop("_k", "_weight")
 
 
-def cluster_labels(vectors: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Weighted k-means labels from 0: the best of several k-means++ starts, whatever the row order."""
-    points, point_of_row = np.unique(vectors, axis=0, return_inverse=True)
-    if len(points) <= k:
-        return point_of_row
-    weights = np.bincount(point_of_row, weights)
-    distances = _distances(points, points[_spread_starts(points, weights, k, np.random.default_rng(seed))])
-    labels = None
-    for _ in range(MAX_ITERATIONS):
-        previous, labels = labels, _nearest_without_empty_clusters(distances)
-        if np.array_equal(previous, labels):
-            break
-        shares = (labels[:, None, :] == np.arange(k)[:, None]) * weights
-        distances = _distances(points, shares @ points / shares.sum(axis=2, keepdims=True))
-    costs = np.take_along_axis(distances, labels[:, None, :], axis=1)[:, 0] @ weights
-    return labels[costs.round(6).argmin()][point_of_row]
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances by restart, centre and point, rounded so that ties fall alike on any machine."""
-    squares = (centres**2).sum(axis=2, keepdims=True) + (points**2).sum(axis=1)
-    return np.maximum(squares - 2 * centres @ points.T, 0).round(9)
-
-
-def _spread_starts(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """For each restart, ``k`` points drawn with odds that grow with the distance from those before."""
-    starts = np.empty((RESTARTS, k), int)
-    odds, nearest = np.tile(weights, (RESTARTS, 1)), np.inf
-    for i in range(k):
-        running = odds.cumsum(axis=1)
-        starts[:, i] = (running > random.random((RESTARTS, 1)) * running[:, -1:]).argmax(axis=1)
-        nearest = np.minimum(nearest, _distances(points, points[starts[:, i, None]])[:, 0])
-        odds = nearest * weights
-    return starts
-
-
-def _nearest_without_empty_clusters(distances: np.ndarray) -> np.ndarray:
-    """Each point's nearest centre; a centre left alone takes the worst-fitting point that can be spared."""
-    k = distances.shape[1]
-    labels = distances.argmin(axis=1)
-    for restart, cluster in np.argwhere(~(labels[:, None, :] == np.arange(k)[:, None]).any(axis=2)):
-        can_leave = np.bincount(labels[restart], minlength=k)[labels[restart]] > 1
-        labels[restart, np.where(can_leave, distances[restart].min(axis=0), -1).argmax()] = cluster
-    return labels
-
-
 def _prepared(points: DataFrame, k: int | Column, weight: Column | None) -> DataFrame:
     if isinstance(k, int) and k < 1:
         raise ValueError("k must be at least 1")
     return materialize(points.withColumns({"_k": F.lit(k), "_weight": F.lit(1 if weight is None else weight)}))
 
 
-def _cluster_in_tasks(points: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
-    def label(group: pa.Table) -> np.ndarray:
-        vectors, weights = as_matrix(group, "features"), group["_weight"].to_numpy()
-        return cluster_labels(vectors, weights, group["_k"][0].as_py(), seed) + 1
+def _cluster_in_tasks(points: DataFrame, by: Sequence[str], seed: int, batches: int = 2**62) -> DataFrame:
+    """Cluster bounded groups in NumPy. They are hashed into ``batches``, by default one each."""
+
+    def label(batch: pa.Table) -> np.ndarray:
+        groups = np.unique(np.column_stack([as_codes(batch, key) for key in by]), axis=0, return_inverse=True)[1]
+        vectors, weights = as_matrix(batch, "features"), batch["_weight"].to_numpy()
+        return cluster_labels(vectors, weights, batch["_k"][0].as_py(), seed, groups) + 1
 
-    return with_task_labels(points, by, label, "cluster_no")
+    batched = points.withColumn("_batch", F.pmod(F.xxhash64(*by), F.lit(batches)))
+    return with_task_labels(batched, ["_batch", "_k"], label, "cluster_no").drop("_batch")
 
 
 def _cluster_across_tasks(points: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
@@ -171,6 +131,8 @@ def _cluster_means(assigned: DataFrame, by: Sequence[str], size: int) -> DataFra
 
 
 def _nearest(centres: str) -> Column:
+    """The number of the nearest of a row's centres, null if it has none."""
+
     def option(centre: Column, index: Column) -> Column:
         return F.struct(squared_distance("features", centre), (index + 1).alias("cluster_no"))
 

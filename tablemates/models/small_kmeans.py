@@ -1,0 +1,79 @@
+"""The k-means that one task runs on its batch of small groups.
+
+Arrays are indexed by group, restart, cluster and point, so that one NumPy call serves them all.
+"""
+
+import numpy as np
+
+RESTARTS = 10
+MAX_ITERATIONS = 300
+
+
+def cluster_labels(
+    vectors: np.ndarray, weights: np.ndarray, k: int, seed: int, groups: np.ndarray | int = 0
+) -> np.ndarray:
+    """Weighted k-means labels from 0 within each of the numbered ``groups``.
+
+    A group's labels depend neither on the order of the rows nor on the other groups.
+    """
+    keyed = np.column_stack([np.broadcast_to(groups, len(vectors)), vectors])
+    keyed, point_of_row = np.unique(keyed, axis=0, return_inverse=True)
+    points, weights = keyed[:, 1:], np.bincount(point_of_row, weights)
+    _, starts, sizes = np.unique(keyed[:, 0], return_index=True, return_counts=True)
+    labels = np.arange(len(points)) - starts.repeat(sizes)
+    # Groups of similar size are padded to one width with points that weigh nothing.
+    widths = 2 ** np.ceil(np.log2(sizes)).astype(int)
+    for width in np.unique(widths[sizes > k]):
+        chosen = (widths == width) & (sizes > k)
+        is_real = np.arange(width) < sizes[chosen, None]
+        index = starts[chosen, None] + np.arange(width) * is_real
+        labels[index[is_real]] = _best_of_restarts(points[index], weights[index] * is_real, k, seed)[is_real]
+    return labels[point_of_row]
+
+
+def _best_of_restarts(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Run Lloyd's iterations from several k-means++ starts, and keep each group's cheapest result."""
+    distances = _distances_to_spread_starts(points, weights, k, np.random.default_rng(seed))
+    labels = _nearest_without_empty_clusters(distances, weights)
+    moving = np.arange(len(points))
+    for _ in range(MAX_ITERATIONS):
+        own_points, own_weights, before = points[moving], weights[moving], labels[moving]
+        shares = (before[:, :, None] == np.arange(k)[:, None]) * own_weights[:, None, None]
+        distances[moving] = _distances(own_points, shares @ own_points[:, None] / shares.sum(axis=3, keepdims=True))
+        labels[moving] = _nearest_without_empty_clusters(distances[moving], own_weights)
+        moving = moving[(labels[moving] != before).any(axis=(1, 2))]
+        if not len(moving):
+            break
+    costs = (np.take_along_axis(distances, labels[:, :, None], axis=2)[:, :, 0] * weights[:, None]).sum(axis=2)
+    return labels[np.arange(len(points)), costs.round(6).argmin(axis=1)]
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, rounded so that ties fall alike on any machine."""
+    squares = (centres**2).sum(axis=3, keepdims=True) + (points**2).sum(axis=2)[:, None, None]
+    return np.maximum(squares - 2 * centres @ points.mT[:, None], 0).round(9)
+
+
+def _distances_to_spread_starts(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Draw ``k`` points per restart, with odds that grow with the distance from those drawn before."""
+    distances, nearest, odds = [], np.inf, weights[:, None]
+    for _ in range(k):
+        running = odds.cumsum(axis=2)
+        drawn = (running > random.random((RESTARTS, 1)) * running[:, :, -1:]).argmax(axis=2)
+        distances.append(_distances(points, np.take_along_axis(points, drawn[:, :, None], axis=1)[:, None])[:, 0])
+        nearest = np.minimum(nearest, distances[-1])
+        odds = nearest * weights[:, None]
+    return np.stack(distances, axis=2)
+
+
+def _nearest_without_empty_clusters(distances: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each point's nearest centre; a centre left alone takes the worst-fitting point that can be spared."""
+    k = distances.shape[2]
+    labels = distances.argmin(axis=2)
+    for group, restart, cluster in np.argwhere(~(labels[:, :, None] == np.arange(k)[:, None]).any(axis=3)):
+        own, is_real = labels[group, restart], weights[group] > 0
+        can_leave = is_real & (np.bincount(own[is_real], minlength=k)[own] > 1)
+        own[np.where(can_leave, distances[group, restart].min(axis=0), -1).argmax()] = cluster
+    return labels

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemates.models.kmeans import cluster_labels
+from tablemates.models.small_kmeans import cluster_labels
 from tablemates.operators.features import BADGE_FEATURES, COMPANY_FEATURE, FeatureSpec, count_companies
 from tablemates.operators.splitting import SEED
 from tablemates.scaling.joins import skew_join

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tablemates.models import kmeans
 from tablemates.models.attendance import TurnoutModel, bookings_with_outcome
-from tablemates.models.kmeans import cluster_labels
 from tablemates.models.logistic import LogisticModel
+from tablemates.models.small_kmeans import cluster_labels
 from tablemates.models.spectral import spectral_embedding
 from tablemates.plans import predictions
 from tablemates.plans.inputs import read_dated_lines
@@ -34,6 +34,15 @@ def test_kmeans_ends_with_everyone_nearest_to_their_own_mean(people, k):
     assert (cluster_labels(vectors[::-1], np.ones(len(people)), k, seed=888) == labels[::-1]).all()
 
 
+def test_a_group_is_clustered_alike_alone_and_in_a_batch():
+    random = np.random.default_rng(1)
+    groups = random.permutation(np.arange(40).repeat(np.arange(1, 41)))
+    vectors, weights = random.integers(2, size=(len(groups), 6)), random.integers(1, 4, len(groups))
+    together = cluster_labels(vectors, weights, 5, 888, groups)
+    for own in groups == np.arange(40)[:, None]:
+        assert (together[own] == cluster_labels(vectors[own], weights[own], 5, 888)).all()
+
+
 def test_large_groups_settle_from_poor_first_centres(spark, cluster_scale, monkeypatch):
     monkeypatch.setattr(kmeans, "SEEDING_POINTS", 4)
     random = np.random.default_rng(1)
