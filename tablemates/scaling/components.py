@@ -3,10 +3,11 @@
 Each pass merges every node into the node with the lowest hash that it can see, using a new hash each
 time. The graph shrinks by a constant factor per pass, so chains of any length take a logarithmic
 number of passes (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
-A node sees its neighbours and whatever else the same Arrow batch of edges connects it to, which saves
-the last, nearly empty passes. A hub costs one partial aggregate and is never listed in one task.
+A node sees whatever the bounded share of edges in its task connects it to, which saves the last,
+nearly empty passes. A hub costs one partial aggregate and is never listed in one task.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.scaling.joins import skew_join
-from tablemates.scaling.lineage import materialize, write_scratch_table
+from tablemates.scaling.lineage import Scratch, write_scratch_table
+from tablemates.session import max_group_rows
+
+# An edge is two values, so a task takes this many times as many of them as of ordinary rows.
+EDGES_PER_ROW = 20
 
 
 def with_component(frame: DataFrame, node: Column, edges: DataFrame, name: str) -> DataFrame:
@@ -24,54 +29,59 @@ def with_component(frame: DataFrame, node: Column, edges: DataFrame, name: str)
     ``edges`` has the columns ``a`` and ``b``. The label is one of the component's nodes, and a node
     without edges labels itself.
     """
-    return _relabel(frame.withColumn(name, node), name, connected_components(edges))
+    return relabel(frame.withColumn(name, node), name, connected_components(edges))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every ``node`` linked to another by the edges ``(a, b)`` to its component's ``label``."""
-    merges = []
-    links = _distinct_links(edges)
-    while not merges or not links.isEmpty():
-        merged = _merge_into_neighbours(links, salt=len(merges))
-        merges.append(merged)
-        links = _distinct_links(_relabel(_relabel(links, "a", merged), "b", merged))
-
-    labels = merges.pop()
-    while merges:
-        labels = materialize(_relabel(merges.pop(), "label", labels))
-    return labels
+    edges_per_task = EDGES_PER_ROW * max_group_rows(edges.sparkSession)
+    with Scratch() as scratch:
+        merges = []
+        links = scratch.write(edges.select("a", "b").where("a != b"))
+        while (tasks := math.ceil(links.count() / edges_per_task)) > 1:
+            merges.append(scratch.write(_merge_into_neighbours(links.repartition(tasks, "a", "b"), len(merges))))
+            merged = relabel(relabel(links, "a", merges[-1]), "b", merges[-1]).where("a != b")
+            links = scratch.write(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), links)
+
+        labels = _lowest_in_tasks(links.coalesce(1), len(merges))
+        while merges:
+            labels = relabel(merges.pop(), "label", labels)
+        return write_scratch_table(labels)
+
+
+def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace each value of ``column`` that is a node of ``labels`` by its label."""
+    renamed = skew_join(frame, labels.toDF(column, "_label"), column, "left")
+    return renamed.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _distinct_links(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _draw(node: str, salt: int) -> Column:
+    return F.xxhash64(F.lit(salt), node)
 
 
 def _merge_into_neighbours(links: DataFrame, salt: int) -> DataFrame:
-    def draw(node: str) -> Column:
-        return F.xxhash64(F.lit(salt), node)
+    lowest = F.min_by("label", F.struct(_draw("label", salt), "label"))
+    return _lowest_in_tasks(links, salt).groupBy("node").agg(lowest.alias("label"))
 
-    drawn = links.select("a", "b", draw("a").alias("draw_a"), draw("b").alias("draw_b"))
-    offers = drawn.mapInArrow(_lowest_in_reach, links.toDF("node", "label").schema)
-    lowest = F.min_by("label", F.struct(draw("label"), "label"))
-    return write_scratch_table(offers.groupBy("node").agg(lowest.alias("label")))
+
+def _lowest_in_tasks(links: DataFrame, salt: int) -> DataFrame:
+    drawn = links.select("a", "b", _draw("a", salt).alias("draw_a"), _draw("b", salt).alias("draw_b"))
+    return drawn.mapInArrow(_lowest_in_reach, links.toDF("node", "label").schema)
 
 
 def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of a batch, the node with the lowest draw that the batch's edges lead to."""
-    for batch in batches:
-        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
-        codes, draws = ends.indices.to_numpy(), np.zeros(len(ends.dictionary), np.int64)
-        draws[codes] = np.concatenate([batch["draw_a"], batch["draw_b"]])
-        by_draw = draws.argsort()
-        nodes, edges = ends.dictionary.take(by_draw), by_draw.argsort()[codes].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[edges[0]] != root[edges[1]]).any():
-            np.minimum.at(root, root[edges].max(axis=0), root[edges].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch([nodes, nodes.take(root)], ["node", "label"])
-
-
-def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    renamed = skew_join(frame, labels.toDF(column, "_label"), column, "left")
-    return renamed.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    """For each node of a task, the node with the lowest draw that the task's edges lead to."""
+    if not (batches := list(batches)):
+        return
+    batch = pa.concat_batches(batches)
+    ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+    codes, draws = ends.indices.to_numpy(), np.zeros(len(ends.dictionary), np.int64)
+    draws[codes] = np.concatenate([batch["draw_a"], batch["draw_b"]])
+    by_draw = draws.argsort()
+    nodes, edges = ends.dictionary.take(by_draw), by_draw.argsort()[codes].reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[edges[0]] != root[edges[1]]).any():
+        np.minimum.at(root, root[edges].max(axis=0), root[edges].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    yield pa.record_batch([nodes, nodes.take(root)], ["node", "label"])

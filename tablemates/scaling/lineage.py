@@ -5,8 +5,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablemates.session import session_settings
+from tablemates.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written nothing reads the shuffle files behind it, so Spark may drop them at once.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -41,6 +47,42 @@ def write_scratch_table(frame: DataFrame) -> DataFrame:
     A checkpoint keeps Spark's size estimate, which every join multiplies. A small result is then not
     seen to be small, and in a loop the estimate grows until planning takes longer than the work.
     """
-    path = scratch_folder(frame.sparkSession)
-    frame.write.parquet(path)
+    return _write(frame, scratch_folder(frame.sparkSession))
+
+
+class Scratch:
+    """The scratch tables of one computation. Those that are left when its ``with`` block ends are freed.
+
+    It can remove only the folders that its own ``write`` has named and created. A result that must
+    outlive the block goes through ``write_scratch_table``.
+    """
+
+    def __init__(self) -> None:
+        self._written: dict[int, tuple[DataFrame, str]] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.free(*(table for table, _ in self._written.values()))
+
+    def write(self, frame: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
+        """Store ``frame`` as ``write_scratch_table`` does, then free the table that it ``replaces``."""
+        path = scratch_folder(frame.sparkSession)
+        table = _write(frame, path)
+        self._written[id(table)] = table, path
+        self.free(replaces)
+        return table
+
+    def free(self, *tables: DataFrame | None) -> None:
+        """Remove those of ``tables`` that ``write`` returned. Any other frame is left alone."""
+        for table in tables:
+            if id(table) in self._written:
+                system, location = files.locate(table.sparkSession, self._written.pop(id(table))[1])
+                system.delete(location, True)
+
+
+def _write(frame: DataFrame, path: str) -> DataFrame:
+    with session_settings(frame.sparkSession, _DROP_SHUFFLE_FILES):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

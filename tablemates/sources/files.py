@@ -7,25 +7,25 @@ from pyspark.sql import SparkSession
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly inside ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -35,7 +35,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all, and never replaces another."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
@@ -46,6 +46,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
