@@ -30,3 +30,9 @@ def with_group_totals(frame: DataFrame, by: str | Sequence[str], *totals: Column
     """Attach per-group aggregates to every row, where a window would gather each group in one task."""
     keys = [by] if isinstance(by, str) else list(by)
     return skew_join(frame, frame.groupBy(*map(quoted, keys)).agg(*totals), keys)
+
+
+def rows_sharing(frame: DataFrame, key: str) -> DataFrame:
+    """The rows whose value of ``key`` some other row has too."""
+    repeated = frame.groupBy(quoted(key)).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    return skew_join(frame, repeated, key, "left_semi")
