@@ -56,11 +56,13 @@ def with_lookup(
     ``keys`` maps columns of ``table`` to expressions on ``frame``. Null matches null, and the join has the
     shape in which adaptive execution splits a hot key.
     """
-    name = _unused_name(frame)
-    found = F.col(name)
-    condition = reduce(and_, (key.eqNullSafe(found[column]) for column, key in keys.items()))
-    joined = frame.join(table.select(F.struct("*").alias(name)), condition, "left")
-    return with_fields(joined, fields(found)).drop(name)
+    # The keys become a column first, so that a text which only they need stays out of the shuffle.
+    own = _unused_name(frame)
+    keyed = frame.withColumn(own, record(**keys))
+    found = _unused_name(keyed)
+    condition = reduce(and_, (F.col(own)[key].eqNullSafe(F.col(found)[key]) for key in keys))
+    joined = keyed.join(table.select(F.struct("*").alias(found)), condition, "left")
+    return with_fields(joined, fields(F.col(found))).drop(own, found)
 
 
 def _unused_name(frame: DataFrame) -> str:

@@ -50,7 +50,7 @@ def plan_mix(
     size: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per document and ``budget``, with the ``copies`` of it that this mix takes.
+    """One row per document and ``budget``, with its hash ``draw`` and the ``copies`` of it that this mix takes.
 
     A budget is a multiple of the corpus's total ``size``, which is in words unless given. Sources share it
     by weight. No ``target`` exceeds ``max_repeats`` times its ``source_size``; the excess is shared by the
@@ -65,18 +65,20 @@ def plan_mix(
         raise ValueError("Give at least one budget, none of them negative, and a positive max_repeats")
     size = F.greatest((word_count(whole_text()) if size is None else size).cast("long"), F.lit(0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text_key()), 64 - DRAW_BITS)
+    docs = docs.withColumns({"size": size, "draw": draw})
     with Scratch() as scratch:
-        drawn = scratch.write(docs.select("source", size.alias("size"), draw.alias("draw")))
+        drawn = scratch.write(docs.select("source", "size", "draw"))
         sources = weights(drawn.groupBy("source").agg(F.sum("size").alias("source_size")))
         sources = scratch.write(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))))
         thresholds = _thresholds(drawn.where("size > 0"), source_targets(sources, budgets, max_repeats), scratch)
 
     def decide(found: Column) -> Column:
-        copies = F.when(F.col("size") > 0, found["passes"] + (draw < found["threshold"]).cast("long")).otherwise(0)
+        once_more = (F.col("draw") < found["threshold"]).cast("long")
+        copies = F.when(F.col("size") > 0, found["passes"] + once_more).otherwise(0)
         plan = {name: found[name] for name in ("budget", "source_size", "target")}
         return record(**plan, copies=copies, taken=copies * F.col("size"))
 
-    return with_lookup(docs.withColumn("size", size), thresholds, {"source": F.col("source")}, decide)
+    return with_lookup(docs, thresholds, {"source": F.col("source")}, decide)
 
 
 def take_mix(planned: DataFrame) -> DataFrame:

@@ -1,11 +1,16 @@
 """Each corpus operator as a job over the whole tables of an input folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemates.llm.host_rules import judge_by_host
+from tablemates.llm.jaccard import jaccard_components
+from tablemates.llm.line_dedup import dedup_lines
 from tablemates.llm.mixing import cyclic_weights, plan_mix
 from tablemates.llm.pieces import encode_pieces
+from tablemates.llm.pii import bootstrap_tagger, with_personal_data
+from tablemates.llm.pii_patterns import KINDS
+from tablemates.llm.quality import judge_by_perplexity
 from tablemates.llm.token_counts import with_token_counts
 from tablemates.sources.tables import read_table_as_stored
 
@@ -20,6 +25,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_as_stored(spark, data_dir, "documents")
 
 
+def read_trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that ``labels`` marks as good and not as toxic."""
+    return read_table_as_stored(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
+
+
 def standard_mix(docs: DataFrame) -> DataFrame:
     """Plan the standard mix of ``docs``."""
     return plan_mix(docs, cyclic_weights(MIX_WEIGHTS), [MIX_BUDGET], MIX_MAX_REPEATS)
@@ -37,6 +47,30 @@ def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = No
     return with_token_counts(read_documents(spark, data_dir), model_path).select("doc_id", "lang", "source", "n_tokens")
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite every document without the lines that are at most one edit from an earlier line."""
+    return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the pattern matches by kind with their digest, and all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs, base = read_documents(spark, data_dir), F.filter("spans", lambda span: span.by_pattern)
+    return with_personal_data(docs, bootstrap_tagger(docs)).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(base)).cast("long").alias("n_added"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of every document the standard mix takes."""
     planned = standard_mix(read_documents(spark, data_dir))
@@ -48,3 +82,14 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_by_host(read_documents(spark, data_dir), host="source")
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *(name for name in judged.columns if name not in first))
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by its perplexity under a model of the trusted documents of its language."""
+    judged = judge_by_perplexity(read_documents(spark, data_dir), read_trusted_ids(spark, data_dir))
+    return judged.select("doc_id", "lang", "perplexity", "max_perplexity", "kept")
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that chains of 75% similar sets of five-word shingles connect."""
+    return jaccard_components(read_documents(spark, data_dir)).drop("text_key")

@@ -1,7 +1,7 @@
 """A bitmap of fixed size that keeps most rows without a partner out of a join's shuffle.
 
-It has no false negatives and the exact join always follows, so it never changes a result. It takes
-4 MB however many keys there are; beyond some tens of millions of keys it merely stops helping.
+It has no false negatives and the exact join always follows, so it never changes a result. It has
+2 ** 25 bits however many keys there are; beyond some tens of millions of keys it merely stops helping.
 """
 
 import numpy as np
@@ -13,11 +13,15 @@ SIEVE_WORDS = 1 << 19
 
 def rows_with_key(frame: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows of ``frame`` whose ``key`` is among the values of the one-column frame ``keys``."""
-    wanted, bitmap = keys.toDF("wanted"), _bitmap(keys.toDF("key").select(F.xxhash64("key")))
-    hashed = F.xxhash64(key)
+    wanted = keys.toDF("wanted")
+    return sifted(frame, key, keys).join(wanted, key.eqNullSafe(wanted["wanted"]), "left_semi")
+
+
+def sifted(frame: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """All of ``rows_with_key`` and a few other rows, found without shuffling ``frame``. The key types must agree."""
+    bitmap, hashed = _bitmap(keys.toDF("key").select(F.xxhash64("key"))), F.xxhash64(key)
     is_marked = (_word(hashed) == bitmap["word"]) & (F.bit_get(bitmap["bits"], _bit(hashed)) == 1)
-    likely = frame.join(F.broadcast(bitmap), is_marked, "left_semi")
-    return likely.join(wanted, key.eqNullSafe(wanted["wanted"]), "left_semi")
+    return frame.join(F.broadcast(bitmap), is_marked, "left_semi")
 
 
 class HashSieve:
