@@ -1,10 +1,14 @@
 """Typed-in text as match keys, and free text as column names."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The metadata key under which a numbered column keeps the name that it was meant to have.
+EXACT_NAME = "exact_name"
+
 
 def quoted(name: str) -> str:
     """Quote a column name, so that dots and backticks in it are taken literally."""
@@ -23,6 +27,28 @@ def distinct_names(names: Sequence[str]) -> list[str]:
     return list(given.values())
 
 
+def with_exact_names(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rename all columns. Any session can tell them apart by their ``distinct_names``, and each remembers its own."""
+    usable = distinct_names(names)
+    if usable == list(names):
+        return frame.toDF(*usable)
+    columns = (
+        quoted(name) if name == exact else F.col(quoted(name)).alias(name, metadata={EXACT_NAME: exact})
+        for name, exact in zip(usable, names)
+    )
+    return frame.toDF(*usable).select(*columns)
+
+
+def exact_names(frame: DataFrame) -> list[str]:
+    """The names that ``with_exact_names`` was given, and the plain name of any other column."""
+    return [field.metadata.get(EXACT_NAME, field.name) for field in frame.schema]
+
+
+def text_array(texts: Sequence[str]) -> Column:
+    """An array constant, handed to Spark in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value

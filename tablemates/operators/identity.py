@@ -4,7 +4,7 @@ Keys are compared lower-cased and untrimmed, and a blank key matches nobody. The
 reduced to one row per key before any join, so duplicate keys never multiply the outside rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +39,14 @@ class KeyColumns:
         """Whether the frame has both name columns, without which names are not matched."""
         return {self.first_name, self.last_name} <= set(frame.columns)
 
+    def address_key(self) -> dict[str, Column]:
+        """The key under which a row's address is looked up."""
+        return {"_address": match_key(quoted(self.email))}
+
+    def name_key(self) -> dict[str, Column]:
+        """The key under which a row's name is looked up."""
+        return {"_last": match_key(quoted(self.last_name)), "_first": match_key(quoted(self.first_name))}
+
 
 TABLE_KEYS = KeyColumns()
 DISPLAY_KEYS = KeyColumns("Member ID", "Email Address", "Email Address 2", "First Name", "Last Name")
@@ -49,20 +57,39 @@ def with_match_keys(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.withColumns({column: match_key(quoted(column)) for column in columns})
 
 
-def with_address_matches(guests: DataFrame, master: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFrame:
-    """Match the guest's address to both of a member's addresses, in a single join.
-
-    Adds ``n_email`` and ``n_email2``, the members found, and ``id_email`` and ``id_email2`` where that is one.
-    """
+def address_index(master: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFrame:
+    """One row per ``_address``, with its holders as a primary and as a second address."""
     addresses = F.array(match_key(quoted(keys.email)), match_key(quoted(keys.second_email)))
-    index = (
+    return (
         master.select(F.col(quoted(keys.member_id)).alias("id"), F.posexplode(addresses).alias("slot", "_address"))
         .where("_address IS NOT NULL")
         .groupBy("_address")
         .agg(*_holders("email", "slot = 0"), *_holders("email2", "slot = 1"))
     )
-    matched = skew_join(guests.withColumn("_address", match_key(quoted(keys.email))), index, "_address", "left")
-    return matched.fillna(0, ["n_email", "n_email2"]).drop("_address")
+
+
+def name_index(master: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFrame:
+    """One row per ``_last`` and ``_first`` name, with its holders."""
+    return (
+        master.withColumns({**keys.name_key(), "id": F.col(quoted(keys.member_id))})
+        .where("_first IS NOT NULL AND _last IS NOT NULL")
+        .groupBy("_last", "_first")
+        .agg(*_holders("name", "true"))
+    )
+
+
+def with_holders(guests: DataFrame, key: Mapping[str, Column], index: DataFrame) -> DataFrame:
+    """Add what an index holds under each guest's ``key``, with counts of 0 where it holds nothing."""
+    counts = [column for column in index.columns if column.startswith("n_")]
+    return skew_join(guests.withColumns(key), index, list(key), "left").fillna(0, counts).drop(*key)
+
+
+def with_address_matches(guests: DataFrame, master: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFrame:
+    """Match the guest's address to both of a member's addresses, in a single join.
+
+    Adds ``n_email`` and ``n_email2``, the members found, and ``id_email`` and ``id_email2`` where that is one.
+    """
+    return with_holders(guests, keys.address_key(), address_index(master, keys))
 
 
 def with_name_matches(guests: DataFrame, master: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFrame:
@@ -73,14 +100,7 @@ def with_name_matches(guests: DataFrame, master: DataFrame, keys: KeyColumns = T
     if not keys.has_names(guests):
         nobody = F.lit(None).cast(master.schema[keys.member_id].dataType)
         return guests.withColumns({"n_name": F.lit(0).cast("long"), "id_name": nobody})
-    name = {"_first": match_key(quoted(keys.first_name)), "_last": match_key(quoted(keys.last_name))}
-    index = (
-        master.withColumns({**name, "id": F.col(quoted(keys.member_id))})
-        .where("_first IS NOT NULL AND _last IS NOT NULL")
-        .groupBy(*name)
-        .agg(*_holders("name", "true"))
-    )
-    return skew_join(guests.withColumns(name), index, list(name), "left").fillna(0, ["n_name"]).drop(*name)
+    return with_holders(guests, keys.name_key(), name_index(master, keys))
 
 
 def with_tier_matches(guests: DataFrame, master: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablemates.functions.dates import seconds_between
 from tablemates.functions.text import match_key
+from tablemates.functions.titles import is_valid_title, title_event_key, title_pieces
 from tablemates.operators.orders import order_lines
 
 
@@ -39,14 +40,21 @@ def total_tickets(dated_lines: DataFrame) -> DataFrame:
 
 
 def daily_tickets(orders: DataFrame) -> DataFrame:
-    """Orders and tickets per day of ordering and event, as the titles name it."""
+    """Orders and tickets per day of ordering and event, as the titles name it, from orders without repeats.
+
+    An order counts with its first line for an event, so this is a single aggregate and also works on a stream.
+    """
+    lines = (
+        orders.where("processed_at IS NOT NULL")
+        .withColumn("keys", F.transform("lines.product_title", title_event_key))
+        .selectExpr("to_date(processed_at) AS order_day", "keys", "posexplode(lines) AS (position, line)")
+        .selectExpr("order_day", "line.*", "array_position(keys, keys[position]) = position + 1 AS is_first")
+        .where(is_valid_title("product_title"))
+    )
     return (
-        order_lines(orders.where("processed_at IS NOT NULL"))
-        .where("is_valid")
-        .groupBy("order_id", F.to_date("processed_at").alias("order_day"), "date_label", "event_name")
-        .agg(F.sum(ticket_count()).alias("n_tickets"))
+        lines.withColumns(title_pieces("product_title", F.lit(True)))
         .groupBy("order_day", "date_label", "event_name")
-        .agg(F.count("*").alias("n_orders"), F.sum("n_tickets").alias("n_tickets"))
+        .agg(F.count_if("is_first").alias("n_orders"), F.sum(ticket_count()).alias("n_tickets"))
     )
 
 

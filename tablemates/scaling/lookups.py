@@ -1,0 +1,46 @@
+"""Stored tables that are filed by a key, so that looking up a few keys reads a few pages.
+
+Parquet notes the lowest and highest value of every file and page. With sorted rows, a filter that reaches
+the scan lets the reader skip all the others.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablemates.scaling.lineage import write_scratch_table
+
+# A filter names at most this many values of a column.
+MAX_LISTED_KEYS = 256
+
+
+def filed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``rows`` laid out for writing: each file holds one range of the key, in order."""
+    return rows.repartitionByRange(*by).sortWithinPartitions(*by) if by else rows
+
+
+def filed_copy(rows: DataFrame, *by: str) -> DataFrame:
+    """A stored copy of ``rows``, filed by the given columns."""
+    return write_scratch_table(filed(rows, by))
+
+
+def near_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``stored`` that agree with a row of ``keys`` on its columns, and maybe others near them.
+
+    Each column's wanted values become a filter on the scan: one by one or, if they are many, as their range.
+    """
+    for name in keys.columns:
+        key = F.col(name)
+        ranges = [(value, value) for (value,) in keys.select(key).distinct().limit(MAX_LISTED_KEYS + 1).collect()]
+        if len(ranges) > MAX_LISTED_KEYS:
+            ranges = [keys.agg(F.min(key), F.max(key)).first(), (None, None)]
+        stored = stored.where(_any([key.isNull() if low is None else key.between(low, high) for low, high in ranges]))
+    return stored
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    """The conditions joined by OR in a balanced tree, which stays shallow enough for Parquet's filters."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any(conditions[::2]) | _any(conditions[1::2])

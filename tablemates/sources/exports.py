@@ -1,15 +1,16 @@
 """Files exported from the list service, the ticket store and spreadsheets, read as our tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemates.functions.dates import as_survey_time_text, utc_wall_clock
-from tablemates.functions.text import quoted
+from tablemates.functions.text import distinct_names, quoted, with_exact_names
 from tablemates.scaling.lineage import materialize
 from tablemates.scaling.tasks import spread
 from tablemates.sources.schemas import SCHEMAS
+from tablemates.sources.tables import SchemaError
 
 # Our column for each heading of the survey's answer sheet.
 RESPONSE_HEADINGS = {
@@ -19,8 +20,9 @@ RESPONSE_HEADINGS = {
     "last_name": "Last Name",
     "topics": "What topics do you find interesting?",
     "imported": "Imported from Doodle?",
-    "remarks": "Remarks",
 }
+# A sheet may number its responses under this heading.
+RESPONSE_NUMBER_HEADING = "Response ID"
 
 
 def read_worksheet(spark: SparkSession, path: str, schema: str | None = None, infer_numbers: bool = True) -> DataFrame:
@@ -40,19 +42,35 @@ def read_worksheet(spark: SparkSession, path: str, schema: str | None = None, in
 
 
 def read_response_sheet(
-    spark: SparkSession, path: str, headings: Mapping[str, str] = RESPONSE_HEADINGS, time_pattern: str | None = None
+    spark: SparkSession,
+    path: str,
+    headings: Mapping[str, str] = RESPONSE_HEADINGS,
+    time_pattern: str | None = None,
+    required: Sequence[str] = ("submitted", "email_address", "topics"),
 ) -> DataFrame:
-    """Read the survey's exported answer sheet as ``survey_responses``.
+    """Read the survey's answer sheet, a CSV file or a folder of them: our columns, then all its other questions.
 
-    ``response_id`` rises with the row's place in its file. Absent headings give null columns. A sheet
-    that does not write its times month first needs a ``time_pattern``, such as ``d.M.yyyy H:mm``.
+    ``response_id`` is the sheet's own number, or else rises with the row's place in its file. An absent
+    heading raises if its column is ``required``, and otherwise gives nulls. A sheet that does not write its
+    times month first needs a ``time_pattern``, such as ``d.M.yyyy H:mm``.
     """
-    sheet = read_worksheet(spark, path, infer_numbers=False)
-    columns = [
-        (F.col(quoted(heading)) if heading in sheet.columns else F.lit(None).cast("string")).alias(column)
-        for column, heading in (RESPONSE_HEADINGS | dict(headings)).items()
-    ]
-    responses = sheet.select((F.monotonically_increasing_id() + 1).alias("response_id"), *columns)
+    headings, reader = RESPONSE_HEADINGS | dict(headings), spark.read.options(multiLine=True, escape='"')
+    header = [heading or "" for heading in reader.csv(str(path)).first() or ()]
+    if missing := [headings[column] for column in required if headings[column] not in header]:
+        raise SchemaError(f"The answer sheet {path} lacks the headings {missing}")
+    # Where Spark can hold the headings as they are, it checks that every file has the same ones.
+    names = distinct_names([heading or "Unnamed" for heading in header])
+    schema = ", ".join(f"{quoted(name)} STRING" for name in names)
+    sheet = reader.csv(str(path), schema, header=True, enforceSchema=names != header)
+
+    def cells(heading: str) -> Column:
+        return F.col(quoted(names[header.index(heading)])) if heading in header else F.lit(None).cast("string")
+
+    used = {header.index(heading) for heading in headings.values() if heading in header}
+    others = {name: heading or name for place, (name, heading) in enumerate(zip(names, header)) if place not in used}
+    number = F.coalesce(cells(RESPONSE_NUMBER_HEADING).try_cast("long"), F.monotonically_increasing_id() + 1)
+    responses = sheet.select(number, *map(cells, headings.values()), *map(quoted, others))
+    responses = with_exact_names(responses, ["response_id", *headings, *others.values()])
     if time_pattern:
         responses = responses.withColumn("submitted", as_survey_time_text("submitted", time_pattern))
     # A file whose cells may hold line breaks is read by one task, so its rows are dealt out afterwards.

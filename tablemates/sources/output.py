@@ -22,8 +22,10 @@ from pyspark.sql.types import StructType
 
 from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import scratch_folder
+from tablemates.scaling.lookups import filed, near_keys
 from tablemates.scaling.ranking import latest_per_key
 from tablemates.sources import files
+from tablemates.sources.parquet import read_parquet, write_parquet
 
 # This many folders of additions are merged into one, and as many of those again, and so on. A
 # long-running stream thus keeps few folders and rewrites each row only a few times.
@@ -70,7 +72,10 @@ class OutputFolder:
         return sorted(set(written).difference(*map(self.folders, self.tables())))
 
     def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
-        """The committed rows of a table, or ``only`` those that agree with a row of the given key columns."""
+        """The committed rows of a table, or ``only`` those that agree with a row of the given key columns.
+
+        Columns whose names differ only in case come back numbered; ``functions.text.exact_names`` has the originals.
+        """
         return _read(self, self._state["tables"][table], only)
 
     def read_or_empty(self, table: str, like: DataFrame, only: DataFrame | None = None) -> DataFrame:
@@ -122,19 +127,20 @@ class Commit:
         self.entries.pop(table, None)
         return self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table."""
-        return self.upsert(table, rows, key=[])
+    def append(self, table: str, rows: DataFrame, filed_by: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` to the table, ``filed_by`` the columns by which they will be looked up."""
+        return self.upsert(table, rows, [], filed_by)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add ``rows``, which are unique by ``key``, in place of any stored rows with the same key."""
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], filed_by: Sequence[str] = ()) -> DataFrame:
+        """As ``append`` for ``rows`` that are unique by ``key`` and take the place of stored rows with that key."""
         before = self.entries.get(table, {"folders": [], "additions": 0})
-        added = {"folders": [self._write(table, rows)], "key": list(key), "schema": rows.schema.jsonValue()}
+        written = self._write(table, filed(rows, filed_by))
+        added = {"folders": [written], "key": list(key), "schema": rows.schema.jsonValue()}
         folders, additions = before["folders"] + added["folders"], before["additions"] + 1
         unmerged = additions
         while unmerged % FOLDERS_PER_MERGE == 0:
             merged = _read(self.output, added | {"folders": folders[-FOLDERS_PER_MERGE:]})
-            folders[-FOLDERS_PER_MERGE:] = [self._write(table, merged)]
+            folders[-FOLDERS_PER_MERGE:] = [self._write(table, filed(merged, filed_by))]
             unmerged //= FOLDERS_PER_MERGE
         self.entries[table] = added | {"folders": folders, "additions": additions}
         return _read(self.output, added)
@@ -148,17 +154,17 @@ class Commit:
 
     def _write(self, table: str, rows: DataFrame) -> str:
         folder = f"{table}/{self.number:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.output.path}/{folder}")
+        write_parquet(rows, f"{self.output.path}/{folder}")
         return folder
 
 
 def _read(output: OutputFolder, entry: dict, only: DataFrame | None = None) -> DataFrame:
     def scan(*folders: str) -> DataFrame:
-        reader = output.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet(*(f"{output.path}/{folder}" for folder in folders))
+        paths = (f"{output.path}/{folder}" for folder in folders)
+        return read_parquet(output.spark, StructType.fromJson(entry["schema"]), *paths)
 
     def wanted(rows: DataFrame) -> DataFrame:
-        return rows if only is None else skew_join(rows, only.distinct(), only.columns, "left_semi")
+        return rows if only is None else skew_join(near_keys(rows, only), only.distinct(), only.columns, "left_semi")
 
     if not entry["key"] or len(entry["folders"]) == 1:
         return wanted(scan(*entry["folders"]))

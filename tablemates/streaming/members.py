@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tablemates.operators import flags
 from tablemates.operators.audience import door_signins
-from tablemates.operators.identity import resolve_members
+from tablemates.operators.identity import TABLE_KEYS, address_index, decide_member, name_index, with_holders
 from tablemates.operators.members import member_profiles, subscriber_profiles
 from tablemates.scaling.joins import skew_join
+from tablemates.scaling.lookups import filed_copy, near_keys
 from tablemates.sources.output import Commit, OutputFolder
 from tablemates.sources.tables import read_table
-from tablemates.streaming.runner import CATCH_UP, StreamPace, accumulate, first_deliveries, run_stream, stored_rows
+from tablemates.streaming.runner import CATCH_UP, StreamPace, accumulate, run_stream, stored_rows
+from tablemates.streaming.state import first_deliveries
 
 
 def stream_status_updates(
@@ -21,24 +23,25 @@ def stream_status_updates(
     ``applied_updates`` holds each member's winning update, and ``quarantine`` the invalid ones.
     Returns the winners beside the flags that the list had before.
     """
-    members = read_table(spark, data_dir, "list_members")
+    members = filed_copy(read_table(spark, data_dir, "list_members"), "id")
     output = OutputFolder(spark, output_dir, "stream_status_updates")
+    updates = first_deliveries(pace.read(spark, data_dir, "status_updates"), "update_id")
+    standing = flags.winning_updates(updates.where(~flags.has_invalid_status()), n_updates=F.count("*"))
 
-    def apply_batch(updates: DataFrame, commit: Commit) -> None:
-        checked = flags.check_updates(updates, members)
+    def apply_batch(changes: DataFrame, commit: Commit) -> None:
+        named = near_keys(members, changes.selectExpr("member_id AS id"))
+        checked = flags.check_updates(changes.where("n_updates IS NULL").drop("n_updates"), named)
         commit.append("quarantine", checked.where("reason IS NOT NULL"))
-        valid = checked.where("reason IS NULL").selectExpr("* EXCEPT (reason)", "1L AS n_updates")
-        contenders = valid.unionByName(stored_rows(commit, "applied_updates", valid, ["member_id"]))
-        winners = flags.winning_updates(contenders, total=F.sum("n_updates"))
-        winners = commit.upsert(
-            "applied_updates", winners.drop("n_updates").withColumnRenamed("total", "n_updates"), ["member_id"]
-        )
-        updated = flags.set_flags(members, winners.select("member_id", "status", "update_id"))
+        winners = flags.with_member_known(changes.where("n_updates IS NOT NULL"), named)
+        winners = commit.upsert("applied_updates", winners.where("member_known").drop("member_known"), ["member_id"])
+        new_flags = winners.select("member_id", "status", "update_id")
         if "members" in output.tables():
-            updated = updated.where("update_id IS NOT NULL")
+            updated = flags.set_flags(named, new_flags).where("update_id IS NOT NULL")
+        else:
+            updated = flags.set_flags(members, new_flags)
         commit.upsert("members", updated.drop("update_id"), ["id"])
 
-    run_stream(first_deliveries(pace.read(spark, data_dir, "status_updates"), "update_id"), output, apply_batch, pace)
+    run_stream(updates.unionByName(standing, allowMissingColumns=True), output, apply_batch, pace)
     before = member_profiles(members).selectExpr("member_id", "survey_flag AS old_flag")
     return before.join(output.read("applied_updates"), "member_id").selectExpr(
         "member_id", "old_flag", "status AS survey_flag", "update_id", "requested_at", "n_updates"
@@ -48,12 +51,19 @@ def stream_status_updates(
 def stream_door_checkins(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: StreamPace = CATCH_UP
 ) -> DataFrame:
-    """Add each door sign-in with its member id to ``signins``, and keep ``head_counts`` per event current."""
+    """Add each door sign-in with its member id to ``signins``, and keep ``head_counts`` per event current.
+
+    Both tables are filed by event, and a batch looks up only its own events and visitors.
+    """
     master = subscriber_profiles(read_table(spark, data_dir, "list_members"))
+    tiers = (TABLE_KEYS.address_key(), address_index(master)), (TABLE_KEYS.name_key(), name_index(master))
+    indexes, visit = [(key, filed_copy(index, *key)) for key, index in tiers], ["event_id", "member_id"]
 
     def apply_batch(arrivals: DataFrame, commit: Commit) -> None:
-        signins = commit.append("signins", resolve_members(arrivals, master))
-        visit = ["event_id", "member_id"]
+        matched = arrivals
+        for key, index in indexes:
+            matched = with_holders(matched, key, near_keys(index, arrivals.withColumns(key).select(*key)))
+        signins = commit.append("signins", decide_member(matched), filed_by=visit)
         inside = stored_rows(commit, "signins", signins.where("member_id IS NOT NULL"), visit)
         marked = skew_join(signins, inside.selectExpr(*visit, "true AS was_inside").distinct(), visit, "left")
         counts = marked.groupBy("event_id").agg(

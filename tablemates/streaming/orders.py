@@ -11,8 +11,10 @@ from tablemates.operators.sales import daily_tickets
 from tablemates.plans.inputs import read_events, read_subscribers
 from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import materialize
+from tablemates.scaling.lookups import filed_copy, near_keys
 from tablemates.sources.output import Commit, OutputFolder
-from tablemates.streaming.runner import CATCH_UP, StreamPace, accumulate, first_deliveries, run_stream, stored_rows
+from tablemates.streaming.runner import CATCH_UP, StreamPace, run_stream, stored_rows
+from tablemates.streaming.state import first_deliveries
 
 FOLLOW_UP_DAYS = 7
 
@@ -22,13 +24,12 @@ def stream_daily_tickets(
 ) -> DataFrame:
     """Keep ``daily_tickets`` current: orders and tickets per event and day of ordering."""
 
-    def apply_batch(orders: DataFrame, commit: Commit) -> None:
-        day = ["order_day", "date_label", "event_name"]
-        accumulate(commit, "daily_tickets", daily_tickets(orders), day, n_orders="sum", n_tickets="sum")
+    def apply_batch(changed: DataFrame, commit: Commit) -> None:
+        commit.upsert("daily_tickets", changed, ["order_day", "date_label", "event_name"])
 
     orders = first_deliveries(pace.read(spark, data_dir, "ticket_orders"), "order_id")
     output = OutputFolder(spark, output_dir, "stream_daily_tickets")
-    return run_stream(orders, output, apply_batch, pace).read("daily_tickets")
+    return run_stream(daily_tickets(orders), output, apply_batch, pace).read("daily_tickets")
 
 
 def stream_rsvp_reminders(
@@ -36,17 +37,19 @@ def stream_rsvp_reminders(
 ) -> DataFrame:
     """Queue in ``outbox`` exactly one survey reminder per event and subscriber, as their orders arrive.
 
-    The outbox is its own memory, so nobody is queued twice even if the list changes between runs.
+    The outbox is its own memory, so nobody is queued twice even if the list changes between runs. It is
+    filed by event and member, and a batch looks up only its own.
     """
-    events, subscribers = read_events(spark, data_dir), read_subscribers(spark, data_dir)
+    events, pair = read_events(spark, data_dir), ["event_id", "member_id"]
+    subscribers = filed_copy(read_subscribers(spark, data_dir), "email_address")
 
     def apply_batch(orders: DataFrame, commit: Commit) -> None:
-        due = rosters.one_reminder_per_member(link_orders(orders, events), subscribers)
-        reminders = skew_join(due, events.select("event_id", "event_name"), "event_id").select(
-            "event_id", "member_id", "email_address", "first_name", "event_name", "order_id"
-        )
-        pair = ["event_id", "member_id"]
-        commit.append("outbox", reminders.join(stored_rows(commit, "outbox", reminders, pair), pair, "left_anti"))
+        buyers = near_keys(subscribers, orders.select(F.lower("customer.email_address").alias("email_address")))
+        due = rosters.one_reminder_per_member(link_orders(orders, events), buyers)
+        named = skew_join(due, events.select("event_id", "event_name"), "event_id")
+        reminders = materialize(named.select(*pair, "email_address", "first_name", "event_name", "order_id"))
+        new = reminders.join(stored_rows(commit, "outbox", reminders, pair), pair, "left_anti")
+        commit.append("outbox", new, filed_by=pair)
 
     orders = pace.read(spark, data_dir, "ticket_orders")
     output = OutputFolder(spark, output_dir, "stream_rsvp_reminders")
@@ -58,8 +61,8 @@ def stream_order_survey_followup(
 ) -> DataFrame:
     """Keep ``followups`` current: per order, the buyer's first response within a week, if any.
 
-    Either side may arrive first, so both are kept, in ``orders`` and ``responses``, filed by address
-    and week. A batch revisits only the orders of the weeks that its responses could follow.
+    Either side may arrive first, so both are kept, in ``orders`` and ``responses``, filed by week
+    and address. A batch revisits only the orders of the weeks that its responses could follow.
     """
     orders = (
         pace.read(spark, data_dir, "ticket_orders")
@@ -78,7 +81,8 @@ def stream_order_survey_followup(
     def apply_batch(arrivals: DataFrame, commit: Commit) -> None:
         ordered = arrivals.where("order_id IS NOT NULL").select(*orders.columns).distinct()
         answered = arrivals.where("response_id IS NOT NULL").select(*responses.columns)
-        ordered, answered = commit.append("orders", ordered), commit.append("responses", answered)
+        ordered = commit.append("orders", ordered, filed_by=["week", "email_address"])
+        answered = commit.append("responses", answered, filed_by=["week", "email_address"])
         affected = materialize(ordered.union(stored_near(commit, "orders", ordered, answered, -1)).distinct())
         candidates = answered.union(stored_near(commit, "responses", answered, affected, +1))
         commit.upsert("followups", rosters.first_response_after(affected, candidates, FOLLOW_UP_DAYS), ["order_id"])

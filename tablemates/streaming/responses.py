@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemates.functions.topics import topic_tokens
-from tablemates.operators.responses import current_responses
+from tablemates.operators.responses import addressed_responses, current_responses
 from tablemates.sources.output import Commit, OutputFolder
-from tablemates.streaming.runner import CATCH_UP, StreamPace, run_stream, stored_rows
+from tablemates.streaming.runner import CATCH_UP, StreamPace, run_stream
+from tablemates.streaming.state import vote_changes
 
 
 def stream_latest_responses(
@@ -28,21 +29,18 @@ def stream_latest_responses(
 def stream_topic_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: StreamPace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``topic_counts`` current, taking back the votes of an answer when a newer one replaces it.
-
-    ``standing_answers`` holds the votes that are counted.
-    """
-    responses = pace.read(spark, data_dir, "survey_responses").drop("first_name", "last_name", "imported", "remarks")
-    standing = current_responses(responses).select("email_address", topic_tokens("topics").alias("topics"))
+    """Keep ``topic_counts`` current, taking back the votes of an answer when a newer one replaces it."""
+    ballots = addressed_responses(pace.read(spark, data_dir, "survey_responses")).select(
+        F.col("email_address").alias("voter"),
+        F.expr("coalesce(timestampdiff(SECOND, TIMESTAMP_NTZ '0000-01-01', survey_timestamp), -1) AS time"),
+        F.col("response_id").alias("number"),
+        topic_tokens("topics").alias("choices"),
+    )
 
-    def apply_batch(changed: DataFrame, commit: Commit) -> None:
-        replaced = stored_rows(commit, "standing_answers", changed, ["email_address"])
-        cast = changed.selectExpr("explode(topics) AS topic", "1L AS n_people")
-        withdrawn = replaced.selectExpr("explode(topics) AS topic", "-1L AS n_people")
-        votes = output.read_or_empty("topic_counts", like=cast).union(cast).union(withdrawn)
+    def apply_batch(changes: DataFrame, commit: Commit) -> None:
+        votes = output.read_or_empty("topic_counts", like=changes).union(changes)
         counts = votes.groupBy("topic").agg(F.sum("n_people").alias("n_people"))
         commit.replace("topic_counts", counts.where("n_people > 0"))
-        commit.upsert("standing_answers", changed, ["email_address"])
 
     output = OutputFolder(spark, output_dir, "stream_topic_counts")
-    return run_stream(standing, output, apply_batch, pace).read("topic_counts")
+    return run_stream(vote_changes(ballots).toDF("topic", "n_people"), output, apply_batch, pace).read("topic_counts")

@@ -71,20 +71,6 @@ def run_stream(
     return output
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Each ``key`` of the stream once, in the micro-batch where it first arrives.
-
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate merges copies
-    before the shuffle, and remembering the time of the first batch tells new keys from repeated ones.
-    """
-    seen = (
-        stream.select(key, F.struct("*").alias("row"), F.current_timestamp().alias("batch_time"))
-        .groupBy(key)
-        .agg(F.first("row").alias("row"), F.min("batch_time").alias("first_batch_time"))
-    )
-    return seen.where(F.col("first_batch_time") == F.current_timestamp()).select("row.*")
-
-
 def stored_rows(commit: Commit, table: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that ``table`` held before this batch for the keys of ``changes``, which has the same columns."""
     return commit.output.read_or_empty(table, like=changes, only=changes.select(*key))
@@ -95,4 +81,4 @@ def accumulate(commit: Commit, table: str, changes: DataFrame, key: Sequence[str
     changes = materialize(changes)
     both = changes.unionByName(stored_rows(commit, table, changes, key))
     totals = [F.expr(f"{aggregate}({column}) AS {column}") for column, aggregate in combine.items()]
-    return commit.upsert(table, both.groupBy(*key).agg(*totals), key)
+    return commit.upsert(table, both.groupBy(*key).agg(*totals), key, filed_by=key)

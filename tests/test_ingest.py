@@ -101,7 +101,8 @@ def test_worksheet_exports(spark, tmp_path):
     cells = ("9/3/2017 8:05:00", "a@example.com", 'A, "B"\nC', 2, "2017-09-03")
     assert rows(exports.read_worksheet(spark, path)) == [cells]
     responses = exports.read_response_sheet(spark, path)
-    assert rows(responses) == [(1, *cells[:2], None, None, cells[2], None, None)]
+    assert rows(responses) == [(1, *cells[:2], None, None, cells[2], None, "2", "2017-09-03")]
+    assert responses.columns[-2:] == ["No. of seats", "Day"]
     day_first = exports.read_response_sheet(spark, path, time_pattern="d/M/yyyy H:mm:ss")
     assert day_first.first().submitted == "03/09/2017 08:05:00"
 
