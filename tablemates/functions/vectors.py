@@ -14,6 +14,20 @@ def squared_distance(a: Column | str, b: Column | str) -> Column:
     return _total(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)))
 
 
+def sparse_vector(dense: Column | str | None = None, ones: Column | str | None = None) -> Column:
+    """The ``name`` and ``value`` of each non-zero feature, so that a vector's size follows its content.
+
+    The features of a ``dense`` array are named by their place. ``ones`` lists, in order, names of value 1.
+    """
+
+    def feature(name: Column, value: Column) -> Column:
+        return F.struct(name.cast("string").alias("name"), value.cast("double").alias("value"))
+
+    parts = [] if dense is None else [F.transform(dense, lambda value, place: feature(place, value))]
+    parts += [] if ones is None else [F.transform(ones, lambda name: feature(name, F.lit(1)))]
+    return F.filter(F.concat(*parts), lambda item: item["value"] != 0)
+
+
 def flag_variance(mean: Column | str) -> Column:
     """The mean squared distance of 0/1 vectors from their ``mean``, which that mean alone determines."""
     return _total(F.transform(mean, lambda share: share * (1 - share)))

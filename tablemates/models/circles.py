@@ -1,100 +1,125 @@
 """Circles of regulars who mostly meet one another, found from room totals without pairing anyone.
 
 A visit's inside share is the part of the other regulars in the room who are in the visitor's circle.
-A circle's cohesion is the mean of that over all its members' visits.
+A circle's cohesion is the mean of that over all its members' visits. Every merge and every sweep of moves
+raises the sum of all inside shares, so the search ends. The seats are stored once, under numbers, and
+only a table of ``person`` and ``circle`` changes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.operators.rooms import room_seats, with_roommate_count
-from tablemates.scaling.components import with_component
+from tablemates.scaling.components import connected_components, relabel
 from tablemates.scaling.joins import skew_join, with_group_totals
-from tablemates.scaling.lineage import materialize, write_scratch_table
+from tablemates.scaling.lineage import Scratch, write_scratch_table
+from tablemates.scaling.ordered import with_position
 
 
-def find_circles(attendees: DataFrame, min_events: int = 2, min_cohesion: float = 0.5, sweeps: int = 2) -> DataFrame:
+def find_circles(attendees: DataFrame, min_events: int = 2, min_cohesion: float = 0.5) -> DataFrame:
     """Divide the regulars, who came to ``min_events`` or more events, into circles above ``min_cohesion``.
 
     Everyone starts alone, and circles merge only until they are cohesive, so their size follows the
-    habits of their members and not the size of the data. In ``sweeps`` passes, people who ended up in
-    the wrong circle then move. Per regular, it gives their ``circle_id``, which is the circle's first
-    address, the circle's size and ``cohesion``, and their own mean ``inside_share``. Regulars who never
-    met another regular are left out.
+    habits of their members and not the size of the data. People then move until nobody meets more of
+    another circle, in the rooms that it leads, than of their own. Per regular, it gives their ``circle_id``,
+    which is the circle's first address, the circle's size and ``cohesion``, and their own mean
+    ``inside_share``. Regulars who never met another regular are left out.
     """
     if not 0 <= min_cohesion < 1:
         raise ValueError("min_cohesion must be at least 0 and below 1")
-    visits = with_group_totals(room_seats(attendees), "person", F.count_distinct("room.event_id").alias("n_events"))
-    seats = write_scratch_table(with_roommate_count(visits.where(F.col("n_events") >= min_events)))
-    seats = _merge_until_cohesive(seats.withColumn("circle", F.col("person")), min_cohesion)
-    for _ in range(sweeps):
-        seats = _move_to_best_circle(seats)
-    seats = _merge_until_cohesive(seats, min_cohesion)
-
-    members = (
-        with_group_totals(seats, ["room", "circle"], F.count("*").alias("n"))
-        .groupBy("person", "n_events", "circle")
-        .agg(F.expr("round(avg((n - 1) / others), 9) AS inside_share"))
-    )
-    names = seats.groupBy("circle").agg(F.min("person").alias("circle_id"), F.count_distinct("person").alias("size"))
-    return skew_join(members, names.join(_circles(seats), "circle"), "circle").selectExpr(
-        "person AS email_address", "n_events", "circle_id", "size AS circle_size", "cohesion", "inside_share"
-    )
-
-
-def _merge_until_cohesive(seats: DataFrame, min_cohesion: float) -> DataFrame:
-    """Join every loose circle to its closest one, which at least halves their number, until none is left."""
-    while True:
-        circles = materialize(_circles(seats).withColumn("is_loose", F.col("cohesion") <= min_cohesion))
-        if circles.where("is_loose").isEmpty():
-            return seats
-        joins = _closest_circles(skew_join(_presence(seats), circles, "circle"))
-        seats = write_scratch_table(with_component(seats, F.col("circle"), joins, "circle"))
+    visits = room_seats(attendees).withColumnRenamed("person", "email_address")
+    regulars = visits.groupBy("email_address").agg(F.count_distinct("room.event_id").alias("n_events"))
+    with Scratch() as scratch:
+        people = scratch.write(with_position(regulars.where(F.col("n_events") >= min_events), [], ["email_address"], "person"))
+        seats = scratch.write(with_roommate_count(skew_join(visits, people, "email_address").select("person", "room")))
+        members, presence = people.selectExpr("person", "person AS circle"), None
+        while True:
+            seated = skew_join(seats, members, "person")
+            presence = scratch.write(_presence(seated), replaces=presence)
+            circles = _circles(presence).withColumn("is_loose", F.col("cohesion") <= min_cohesion)
+            if not circles.where("is_loose").isEmpty():
+                change = connected_components(_closest_circles(presence, circles), scratch.write)
+                changed = relabel(members, "circle", change)
+            elif not (change := scratch.write(_wishes(seated, presence))).isEmpty():
+                changed = _move(members, seats, change)
+            else:
+                return write_scratch_table(_describe(people, seated, presence))
+            members = scratch.write(changed, replaces=members)
+            scratch.free(change)
+
+
+def _presence(seated: DataFrame) -> DataFrame:
+    """The number ``n`` of each circle's members in each room, and the room's ``leader``, ties broken by lot."""
+    counted = seated.groupBy("room", "others", "circle").agg(F.count("*").alias("n"))
+    return with_group_totals(counted, "room", F.expr("max_by((circle, n), (n, xxhash64(circle))) AS leader"))
+
+
+def _circles(presence: DataFrame) -> DataFrame:
+    cohesion = F.expr("round(sum(n * ((n - 1) / others)) / sum(n), 9) AS cohesion")
+    return presence.groupBy("circle").agg(F.sum("n").alias("visits"), cohesion)
 
 
-def _closest_circles(presence: DataFrame) -> DataFrame:
+def _closest_circles(presence: DataFrame, circles: DataFrame) -> DataFrame:
     """For each loose circle ``a``, the circle ``b`` that it is most tied to, relative to that one's size.
 
-    Each room ties its leading circle to every other circle present.
+    Each room ties its leading circle to every other circle present. Joining them at least halves the
+    number of loose circles.
     """
-    party = "struct(circle, n, visits, is_loose)"
+    ties = presence.where("circle != leader.circle").selectExpr(
+        "stack(2, circle, leader.circle, leader.circle, circle) AS (a, b)", "n / others * leader.n AS tie"
+    )
+    loose = skew_join(ties, circles.where("is_loose").selectExpr("circle AS a"), "a", "left_semi")
     return (
-        with_group_totals(presence, "room", _leader(party))
-        .where("circle != leader.circle")
-        .selectExpr(f"stack(2, {party}, leader, leader, {party}) AS (one, other)", "others")
-        .where("one.is_loose")
-        .groupBy(F.col("one.circle").alias("a"), F.col("other.circle").alias("b"))
-        .agg(F.expr("float(sum(one.n / others * other.n / other.visits)) AS tie"))
+        skew_join(loose, circles.selectExpr("circle AS b", "visits"), "b")
+        .groupBy("a", "b")
+        .agg(F.expr("float(sum(tie / visits)) AS tie"))
         .groupBy("a")
         .agg(F.expr("max_by(b, (tie, b)) AS b"))
     )
 
 
-def _move_to_best_circle(seats: DataFrame) -> DataFrame:
-    """Move everyone who meets more of a circle in the rooms that it leads than of their own circle."""
-    presence = with_group_totals(_presence(seats).drop("others"), "room", _leader("struct(circle, n)"))
-    options = "stack(2, circle, n - 1, true, leader.circle, if(leader.circle = circle, 0, leader.n), false)"
-    best = (
-        skew_join(seats, presence, ["room", "circle"])
-        .selectExpr("person", "others", f"{options} AS (option, met, is_own)")
-        .groupBy("person", "option", "is_own")
-        .agg(F.expr("float(sum(met / others)) AS share"))
-        .groupBy("person")
-        .agg(F.expr("max_by(option, (share, is_own, option)) AS circle"))
+def _wishes(seated: DataFrame, presence: DataFrame) -> DataFrame:
+    """Those who meet more of a ``target`` circle, in the rooms that it leads, than of their own, and that ``gain``."""
+    options = "stack(2, circle, n - 1, leader.circle, if(leader.circle = circle, 0, leader.n)) AS (target, met)"
+    return (
+        skew_join(seated, presence.drop("others"), ["room", "circle"])
+        .selectExpr("person", "circle", "others", options)
+        .groupBy("person", "circle", "target")
+        .agg(F.expr("sum(bigint(1e12D * met / others)) AS share"))
+        .groupBy("person", "circle")
+        .agg(
+            F.expr("max_by(target, (share, target)) AS target"),
+            F.expr("round((max(share) - max(if(target = circle, share, 0))) / 1e12D, 9) AS gain"),
+        )
+        .where("gain > 0")
     )
-    return write_scratch_table(skew_join(seats.drop("circle"), best, "person"))
 
 
-def _presence(seats: DataFrame) -> DataFrame:
-    """The number ``n`` of each circle's members in each room."""
-    return seats.groupBy("room", "others", "circle").agg(F.count("*").alias("n"))
+def _move(members: DataFrame, seats: DataFrame, wishes: DataFrame) -> DataFrame:
+    """Grant the wishes that cannot undo one another.
 
-
-def _circles(seats: DataFrame) -> DataFrame:
-    cohesion = F.expr("round(sum(n * ((n - 1) / others)) / sum(n), 9) AS cohesion")
-    return _presence(seats).groupBy("circle").agg(F.sum("n").alias("visits"), cohesion)
+    Two moves can only if, in a shared room, one joins the circle that the other leaves. So in each room the
+    greatest gain decides whether a circle may be joined or left, and the other moves wait for the next sweep.
+    """
+    steps = skew_join(seats, wishes, "person").selectExpr(
+        "person", "room", "gain", "target", "stack(2, circle, false, target, true) AS (touched, joins)"
+    )
+    granted = (
+        with_group_totals(steps, ["room", "touched"], F.expr("max_by(joins, (gain, person)) AS may_join"))
+        .groupBy("person", "target")
+        .agg(F.expr("every(joins = may_join) AS is_granted"))
+    )
+    return skew_join(members, granted, "person", "left").selectExpr("person", "if(is_granted, target, circle) AS circle")
 
 
-def _leader(details: str) -> Column:
-    """Aggregate: the ``details`` of the circle with the most members in a room, ties broken by lot."""
-    return F.expr(f"max_by({details}, (n, xxhash64(circle), circle)) AS leader")
+def _describe(people: DataFrame, seated: DataFrame, presence: DataFrame) -> DataFrame:
+    members = (
+        skew_join(seated, presence.drop("others"), ["room", "circle"])
+        .groupBy("person", "circle")
+        .agg(F.expr("round(avg((n - 1) / others), 9) AS inside_share"))
+        .join(people, "person")
+    )
+    totals = F.min("email_address").alias("circle_id"), F.count("*").alias("circle_size")
+    return skew_join(with_group_totals(members, "circle", *totals), _circles(presence), "circle").select(
+        "email_address", "n_events", "circle_id", "circle_size", "cohesion", "inside_share"
+    )

@@ -1,14 +1,14 @@
-"""Forming each event's discussion groups."""
+"""Forming each event's discussion groups by k-means."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemates.functions.text import non_empty
-from tablemates.functions.topics import topic_tokens
+from tablemates.functions.text import full_name, quoted
+from tablemates.functions.topics import TOPIC_PREFIX, topic_tokens
+from tablemates.functions.vectors import sparse_vector
 from tablemates.models.kmeans import kmeans_per_group
 from tablemates.models.projection import with_principal_coordinates
 from tablemates.models.spectral import with_spectral_labels
@@ -19,15 +19,11 @@ from tablemates.operators.features import (
     feature_vector,
     with_company_spread,
 )
-from tablemates.operators.responses import Vocabulary
 from tablemates.operators.splitting import SEED, halve_groups
 from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import materialize
-from tablemates.scaling.ordered import with_position
-from tablemates.scaling.tasks import as_codes, as_matrix, with_task_labels
 
 GROUP_COUNT = 5
-GROUPS_PER_BLOCK = 16
 
 
 def cluster_attendees(
@@ -36,18 +32,19 @@ def cluster_attendees(
     spec: FeatureSpec = BADGE_FEATURES,
     seed: int = SEED,
     spectral: bool = False,
+    id_column: str = "attendee_id",
+    within: str = "event_id",
 ) -> DataFrame:
-    """Add ``cluster_no`` by k-means on topics and the company feature, and drop the ignored topics.
+    """Rows of ``attendee_id``, ``event_id``, the company feature and ``cluster_no``, by k-means on it and the topics.
 
-    With ``spectral``, the company feature comes from spectral clustering and not from counting off.
+    The first two come from ``id_column`` and ``within``. With ``spectral``, the company feature comes from
+    spectral clustering and not from counting off.
     """
-    kept = spec.without_ignored(attendees)
-    if spectral:
-        described = with_spectral_labels(kept, spec, seed).drop("n_companies", "spectral_label")
-    else:
-        described = with_company_spread(kept, spec)
-    points = described.withColumn("features", feature_vector(kept, spec))
-    return kmeans_per_group(points, ["event_id"], k, seed).drop("features", COMPANY_FEATURE)
+    people = attendees.select(quoted(id_column), quoted(within), spec.company, spec.topic_vector(attendees))
+    people, spec = people.toDF("attendee_id", "event_id", "company", "topics"), replace(spec, company_column="company")
+    described = with_spectral_labels(people, spec) if spectral else with_company_spread(people, spec)
+    features = sparse_vector(F.array_append("topics", F.col(COMPANY_FEATURE))).alias("features")
+    return kmeans_per_group(described.select("attendee_id", "event_id", COMPANY_FEATURE, features), ["event_id"], k, seed)
 
 
 def form_groups(
@@ -57,79 +54,37 @@ def form_groups(
     spec: FeatureSpec = BADGE_FEATURES,
     seed: int = SEED,
     spectral: bool = False,
+    id_column: str = "attendee_id",
+    within: str = "event_id",
 ) -> DataFrame:
-    """Cluster the attendees, then halve the listed clusters: adds ``cluster_no`` and the final ``group_no``."""
-    clustered = materialize(cluster_attendees(attendees, k, spec, seed, spectral))
+    """Cluster the rows ``within`` each value of a column, then halve the listed clusters.
+
+    Any table will do whose ``id_column`` is unique there. It keeps all its columns but the ignored topics,
+    and gains the company feature, ``cluster_no`` and the final ``group_no``.
+    """
+    clustered = materialize(cluster_attendees(attendees, k, spec, seed, spectral, id_column, within))
     halved = halve_groups(clustered, groups_to_split, "cluster_no", seed)
-    return halved.drop("base_group", "n_moved").withColumnRenamed("new_group", "group_no")
+    added = [COMPANY_FEATURE, "cluster_no", "group_no"]
+    groups = halved.select("attendee_id", "event_id", *added[:2], "new_group").toDF(id_column, within, *added)
+    return skew_join(spec.without_ignored(attendees).drop(*added), groups, [id_column, within])
+
 
+def labelled_map(attendees: DataFrame, group: str, spec: FeatureSpec = BADGE_FEATURES) -> DataFrame:
+    """Each attendee's name as ``label``, their ``group``, and ``x`` and ``y`` on a flat map of the vectors that grouping uses.
 
-def with_map_coordinates(attendees: DataFrame, spec: FeatureSpec = BADGE_FEATURES) -> DataFrame:
-    """Add ``x`` and ``y``, the attendee's place on a flat map of the vectors that grouping uses."""
-    described = with_company_spread(attendees, spec).withColumn("features", feature_vector(attendees, spec))
-    placed = with_principal_coordinates(materialize(described), ["event_id"], len(spec.topics(attendees)) + 1)
-    return placed.drop("features", COMPANY_FEATURE)
+    Attendees that already have the company feature, as those from ``form_groups`` do, are mapped with it.
+    """
+    described = attendees if COMPANY_FEATURE in attendees.columns else with_company_spread(attendees, spec)
+    label, features = full_name("first_name", "last_name"), feature_vector(attendees, spec)
+    points = materialize(described.select("attendee_id", "event_id", label.alias("label"), group, features.alias("features")))
+    return with_principal_coordinates(points, ["event_id"], len(spec.topics(attendees)) + 1).drop("features")
 
 
 def group_roster(roster: DataFrame, k: int = GROUP_COUNT, seed: int = SEED) -> DataFrame:
     """Give each roster member with a survey answer a ``group_no``, from their ``topics`` and company."""
     answered = roster.where("response_id IS NOT NULL")
     people = with_company_spread(answered.selectExpr("event_id", "member_id AS attendee_id", "company", "topics"))
-    described = Vocabulary(answered).with_vector(people, topic_tokens("topics"), "interests")
-    features = F.concat("interests", F.array(COMPANY_FEATURE))
-    points = described.select("event_id", F.col("attendee_id").alias("member_id"), features.alias("features"))
+    ticked = F.transform(topic_tokens("topics"), lambda token: F.concat(F.lit(TOPIC_PREFIX), token))
+    features = sparse_vector(F.array(COMPANY_FEATURE), ones=ticked)
+    points = people.select("event_id", F.col("attendee_id").alias("member_id"), features.alias("features"))
     return kmeans_per_group(points, ["event_id"], k, seed).selectExpr("event_id", "member_id", "cluster_no AS group_no")
-
-
-def balance_groups(attendees: DataFrame, max_size: int = 8, spec: FeatureSpec = BADGE_FEATURES) -> DataFrame:
-    """Give each attendee a ``group_no`` among the fewest equal groups of at most ``max_size``.
-
-    Attendees are dealt out like cards, one company after another, which makes sizes equal and
-    spreads every company as evenly as can be. People are then swapped between groups wherever that
-    brings interests closer and keeps the spread. Swaps stay within blocks of a few groups, so a
-    task's work is bounded at an event of any size.
-    """
-    if max_size < 1:
-        raise ValueError("max_size must be at least 1")
-    people = attendees.select(
-        "attendee_id",
-        "event_id",
-        non_empty(spec.company).alias("firm"),
-        spec.topic_vector(attendees).alias("interests"),
-    )
-    firms = people.groupBy("event_id", "firm").agg(F.count("*").alias("firm_size"))
-    events = people.groupBy("event_id").agg(F.ceil(F.count("*") / max_size).alias("n_groups"))
-    in_line = with_position(people, ["event_id"], ["firm", "attendee_id"], "place")
-    dealt = skew_join(skew_join(in_line, events, "event_id"), firms, ["event_id", "firm"]).selectExpr(
-        *people.columns,
-        "place % n_groups + 1 AS dealt_to",
-        f"place % n_groups % ceil(n_groups / {GROUPS_PER_BLOCK}) AS block",
-        f"if(firm IS NULL, {max_size} + 1, ceil(firm_size / n_groups)) AS firm_limit",
-    )
-
-    def improve(block: pa.Table) -> np.ndarray:
-        numbers, groups = np.unique(block["dealt_to"], return_inverse=True)
-        limits = block["firm_limit"].to_numpy()
-        return numbers[_swap_while_better(as_matrix(block, "interests"), groups, as_codes(block, "firm"), limits)]
-
-    seated = with_task_labels(dealt, ["event_id", "block"], improve, "group_no", order="attendee_id")
-    return seated.select("attendee_id", "event_id", "group_no")
-
-
-def _swap_while_better(vectors: np.ndarray, groups: np.ndarray, firms: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """Repeat the swap that most lowers the squared distances to group means, within each firm's limit."""
-    products = vectors @ vectors.T
-    apart = products.diagonal()[:, None] + products.diagonal() - 2 * products
-    colleagues = firms[:, None] == firms
-    sizes = np.bincount(groups)
-    while True:
-        membership = (groups == np.arange(len(sizes))[:, None]).astype(float)
-        # Entry (i, j) is about person j taking the seat of person i.
-        fit = (membership @ products)[groups]
-        gain = (2 * (fit - fit.diagonal()[:, None]) + apart) / sizes[groups][:, None]
-        allowed = (colleagues | ((membership @ colleagues)[groups] < limits)) & (groups[:, None] != groups)
-        gains = np.where(allowed & allowed.T, gain + gain.T, 0)
-        i, j = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[i, j] < 1e-9:
-            return groups
-        groups[[i, j]] = groups[[j, i]]

@@ -1,144 +1,165 @@
 """One k-means per group, for millions of small groups and a few huge ones at once.
 
 MLlib fits one model at a time, may leave clusters empty, and gives results that depend on the
-partitioning. Here every group within ``spark.tablemates.maxGroupRows`` is solved by NumPy inside a
-task. Larger groups never meet in one task: they run Lloyd's iterations together as Spark aggregations
-over all their rows.
+partitioning. Here every group takes the steps of ``lloyd`` over all its vectors, with the same restarts and
+the same stopping rule. A group within ``spark.tablemates.maxGroupRows`` takes them inside one task. A larger
+one is cut into blocks whose sums Spark merges after each step. The clusters are the same either way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tablemates.functions.vectors import mean_vector, squared_distance
-from tablemates.models.small_kmeans import MAX_ITERATIONS, cluster_labels
-from tablemates.scaling.joins import skew_join
-from tablemates.scaling.lineage import materialize, write_scratch_table
-from tablemates.scaling.ranking import top_per_group
-from tablemates.scaling.tasks import as_codes, as_matrix, with_task_labels
+from tablemates.models import lloyd
+from tablemates.scaling.joins import skew_join, with_group_totals
+from tablemates.scaling.lineage import Scratch, materialize, write_scratch_table
+from tablemates.scaling.tasks import as_codes, with_task_labels
 from tablemates.session import max_group_rows, shuffle_partitions
 
-# A large group's first centres are fitted to this many of its distinct vectors.
-SEEDING_POINTS = 1000
-# A large group has settled once no more than this share of it is nearer to another cluster's mean.
-SETTLED_SHARE = 0.002
 # Small groups go to NumPy in batches of about this many rows; one call per group would be mostly overhead.
-_ROWS_PER_BATCH = 4000
+_ROWS_PER_BATCH = 1000
+# A vector counts as one row for every so many of its features.
+_FEATURES_PER_ROW = 32
+# What a block reports: its own sums, and per restart how the sums would change if its candidate won the race.
+_CHANGES = pa.struct({"name": pa.string(), "slot": pa.int64(), "total": pa.float64(), "digest": pa.int64()})
+_REPORT = pa.schema({"group": pa.int64(), "race": pa.int64(), "clock": pa.float64(), "changes": pa.list_(_CHANGES)})
 
 
 def kmeans_per_group(
     points: DataFrame, by: Sequence[str], k: int | Column, seed: int, weight: Column | None = None
 ) -> DataFrame:
-    """Add ``cluster_no``, from 1, by clustering the ``features`` arrays of each group.
+    """Add ``cluster_no``, from 1, by clustering each group's ``features``, a ``functions.vectors.sparse_vector``.
 
-    A group gets ``k`` non-empty clusters, or one per distinct vector if those are fewer, and equal
-    vectors share a cluster. ``k`` may be an expression over the group's key.
+    A group gets ``k`` non-empty clusters, or one per distinct vector if those are fewer. Equal vectors share
+    a cluster, and nobody is nearer to the mean of another. ``k`` may be an expression over the group's key.
+    Without ``by`` all rows are one group. Raises ``NotSettledError`` and never returns an unfinished result.
     """
-    by, points = [*by, "_k"], _prepared(points, k, weight)
-    spark, sizes = points.sparkSession, points.groupBy(*by).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    if isinstance(k, int) and k < 1:
+        raise ValueError("k must be at least 1")
+    rounded = f"transform(features, feature -> struct(feature.name, round(feature.value, {lloyd.DECIMALS}) AS value))"
+    features = F.expr(f"array_prepend({rounded}, struct(string(NULL) AS name, 1D AS value))")
+    point = F.struct(
+        features.alias("features"),
+        F.xxhash64(F.lit(seed), "features").alias("lot"),
+        F.lit(1 if weight is None else weight).cast("double").alias("weight"),
+    )
+    by, points = [*by, "_k"], materialize(points.withColumns({"_k": F.lit(k), "_point": point}).drop("features"))
+    spark, sizes = points.sparkSession, points.groupBy(*by).agg(_load("_point.features").alias("load"))
+    largest, total = sizes.agg(F.max("load"), F.sum("load")).fillna(0).first()
     batches = max(total // _ROWS_PER_BATCH, shuffle_partitions(spark))
     if largest <= max_group_rows(spark):
-        return _cluster_in_tasks(points, by, seed, batches).drop("_k", "_weight")
-    large = write_scratch_table(sizes.where(F.col("count") > max_group_rows(spark)).select(*by))
-    within_tasks = _cluster_in_tasks(skew_join(points, large, by, "left_anti"), by, seed, batches)
-    across_tasks = _cluster_across_tasks(skew_join(points, large, by, "left_semi"), by, seed)
-    return within_tasks.unionByName(across_tasks).drop("_k", "_weight")
+        return _cluster_in_tasks(points, by, batches).drop("_k", "_point")
+    large = sizes.where(F.col("load") > max_group_rows(spark))
+    large = write_scratch_table(large.select(*by, F.monotonically_increasing_id().alias("_group")))
+    within_tasks = _cluster_in_tasks(skew_join(points, large, by, "left_anti"), by, batches)
+    return within_tasks.unionByName(_cluster_across_tasks(skew_join(points, large, by))).drop("_k", "_point")
 
 
-def kmeans_overall(points: DataFrame, k: int, seed: int, weight: Column | None = None) -> DataFrame:
-    """As ``kmeans_per_group``, for all rows as one group that is never gathered in a task."""
-    return _cluster_across_tasks(_prepared(points, k, weight), ["_k"], seed).drop("_k", "_weight")
+def _load(features: str) -> Column:
+    return F.sum(F.ceil(F.size(features) / _FEATURES_PER_ROW))
 
 
-def _prepared(points: DataFrame, k: int | Column, weight: Column | None) -> DataFrame:
-    if isinstance(k, int) and k < 1:
-        raise ValueError("k must be at least 1")
-    return materialize(points.withColumns({"_k": F.lit(k), "_weight": F.lit(1 if weight is None else weight)}))
-
-
-def _cluster_in_tasks(points: DataFrame, by: Sequence[str], seed: int, batches: int = 2**62) -> DataFrame:
-    """Cluster bounded groups in NumPy. They are hashed into ``batches``, by default one each."""
-
+def _cluster_in_tasks(points: DataFrame, by: Sequence[str], batches: int) -> DataFrame:
     def label(batch: pa.Table) -> np.ndarray:
+        rows = pa.Table.from_struct_array(batch["_point"])
         groups = np.unique(np.column_stack([as_codes(batch, key) for key in by]), axis=0, return_inverse=True)[1]
-        vectors, weights = as_matrix(batch, "features"), batch["_weight"].to_numpy()
-        return cluster_labels(vectors, weights, batch["_k"][0].as_py(), seed, groups) + 1
+        keyed = np.column_stack([groups, rows["lot"]])
+        _, firsts, point_of_row = np.unique(keyed, axis=0, return_index=True, return_inverse=True)
+        weights = pa.array(np.bincount(point_of_row, rows["weight"]))
+        distinct = rows.drop_columns("weight").take(firsts).append_column("weight", weights)
+        block = lloyd.Block(distinct, groups[firsts], batch["_k"][0].as_py())
+        return block.best_labels(block.settle())[point_of_row]
 
     batched = points.withColumn("_batch", F.pmod(F.xxhash64(*by), F.lit(batches)))
     return with_task_labels(batched, ["_batch", "_k"], label, "cluster_no").drop("_batch")
 
 
-def _cluster_across_tasks(points: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
-    """Lloyd's iterations. The state is one row per group: its ``centres`` and the ``earlier`` ones."""
-    distinct = materialize(points.groupBy(*by, "features").agg(F.sum("_weight").alias("_weight")))
-    size, largest_k = distinct.agg(F.max(F.size("features")), F.max("_k")).fillna(1).first()
-    state = _first_centres(distinct, by, size, max(SEEDING_POINTS, largest_k), seed)
-    for _ in range(MAX_ITERATIONS):
-        following = _next_centres(distinct, state, by, size)
-        if following.where(F.col("moved_share") > SETTLED_SHARE).isEmpty():
-            break
-        state = following
-    # The last pass measured the clusters made by the earlier centres against their own means, so those are kept.
-    settled = skew_join(points, state.select(*by, "earlier"), by)
-    return settled.withColumn("cluster_no", _nearest("earlier")).drop("earlier")
-
-
-def _first_centres(distinct: DataFrame, by: Sequence[str], size: int, n_points: int, seed: int) -> DataFrame:
-    """Centres fitted to ``n_points`` vectors of each group, of which ``k`` are also kept as ``spares``."""
-    # Exponential clocks draw vectors in proportion to their weight.
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "features"), F.lit(2**40)) + 1) / 2**40
-    drawn = top_per_group(distinct, by, [-F.log(uniform) / F.col("_weight"), "features"], n_points)
-    spares = drawn.where("rank_no <= _k").groupBy(*by).agg(F.sort_array(F.collect_set(_rounded("features"))))
-    means = _cluster_means(_cluster_in_tasks(drawn, by, seed).withColumn("moved", F.lit(True)), by, size)
-    return write_scratch_table(
-        means.join(spares.toDF(*by, "spares"), list(by)).selectExpr(
-            *by, "means AS centres", "CAST(NULL AS array<array<double>>) AS earlier", "spares", "false AS refilled"
-        )
-    )
-
+def _cluster_across_tasks(points: DataFrame) -> DataFrame:
+    """The state is a table of sums by ``group``, feature ``name`` and ``slot``, which is a restart and a cluster.
 
-def _next_centres(distinct: DataFrame, state: DataFrame, by: Sequence[str], size: int) -> DataFrame:
-    """One iteration. Spare vectors stand in for emptied clusters, and the group then counts as ``refilled``."""
-    assigned = (
-        skew_join(distinct, state, by)
-        .withColumn("cluster_no", _nearest("centres"))
-        .withColumn("moved", F.col("refilled") | ~F.col("cluster_no").eqNullSafe(_nearest("earlier")))
-    )
-    return write_scratch_table(
-        _cluster_means(assigned, by, size)
-        .join(state.selectExpr(*by, "centres AS earlier", "spares"), list(by))
-        .withColumn("centres", F.expr("slice(concat(means, array_except(spares, means)), 1, _k)"))
-        .withColumn("refilled", F.size("centres") > F.size("means"))
-        .drop("means")
-    )
-
-
-def _cluster_means(assigned: DataFrame, by: Sequence[str], size: int) -> DataFrame:
-    """Per group, the ``means`` of its clusters in cluster order, and the share of it that has ``moved``."""
-    clusters = assigned.groupBy(*by, "cluster_no").agg(
-        _rounded(mean_vector("features", size, "_weight")).alias("mean"),
-        F.expr("sum(if(moved, _weight, 0)) AS moved"),
-        F.sum("_weight").alias("weight"),
+    A block is sent only the sums of its own features, so no task holds a whole vocabulary.
+    """
+    distinct = points.groupBy(F.col("_group").alias("group"), F.col("_k").alias("k"), "_point.features", "_point.lot")
+    n_blocks = F.ceil(_load("features") / max_group_rows(points.sparkSession)).alias("n_blocks")
+    with Scratch() as scratch:
+        blocks = scratch.write(
+            with_group_totals(distinct.agg(F.sum("_point.weight").alias("weight")), "group", n_blocks)
+            .groupBy("group", "k", F.pmod("lot", "n_blocks").alias("block"))
+            .agg(F.collect_list(F.struct("features", "lot", "weight")).alias("points"))
+        )
+        names = F.explode(F.array_distinct(F.flatten("points.features")["name"])).alias("name")
+        needs = scratch.write(blocks.select("group", "block", names))
+        informed, state, digest = blocks, None, None
+        for _ in range(lloyd.MAX_STEPS):
+            state = scratch.write(_merge_reports(informed.mapInArrow(_report, from_arrow_schema(_REPORT))), state)
+            known = skew_join(needs, state, ["group", "name"]).groupBy("group", "block")
+            known = known.agg(F.collect_list(F.struct("name", "slot", "total", "is_square")).alias("known"))
+            informed = blocks.join(known, ["group", "block"])
+            earlier, digest = digest, state.agg(F.bit_xor("digest")).first()[0]
+            if digest == earlier:
+                labels = write_scratch_table(informed.mapInArrow(_label, "_group long, _lot long, cluster_no int"))
+                keyed = points.withColumn("_lot", F.col("_point.lot"))
+                return skew_join(keyed, labels, ["_group", "_lot"]).drop("_group", "_lot")
+    raise lloyd.NotSettledError(f"k-means did not settle in {lloyd.MAX_STEPS} steps")
+
+
+def _merge_reports(reports: DataFrame) -> DataFrame:
+    sums = (
+        reports.groupBy("group", "race")
+        .agg(F.min_by("changes", "clock").alias("changes"))
+        .select("group", F.inline("changes"))
+        .groupBy("group", "name", "slot")
+        .agg(F.round(F.sum("total"), lloyd.DECIMALS).alias("total"), F.bit_xor("digest").alias("digest"))
     )
-    return clusters.groupBy(*by).agg(
-        F.expr("sort_array(collect_list(struct(cluster_no, mean))).mean AS means"),
-        F.expr("sum(moved) / sum(weight) AS moved_share"),
+    levels = sums.groupingSets([["group", "name", "slot"], ["group", "slot"]], "group", "name", "slot")
+    is_square = F.grouping("name") == 1
+    return levels.agg(
+        is_square.alias("is_square"),
+        F.when(is_square, F.sum(F.col("total") * F.col("total"))).otherwise(F.sum("total")).alias("total"),
+        F.when(is_square, F.xxhash64("group", "slot", F.bit_xor("digest"))).alias("digest"),
     )
 
 
-def _nearest(centres: str) -> Column:
-    """The number of the nearest of a row's centres, null if it has none."""
-
-    def option(centre: Column, index: Column) -> Column:
-        return F.struct(squared_distance("features", centre), (index + 1).alias("cluster_no"))
-
-    return F.array_min(F.transform(centres, option))["cluster_no"]
-
-
-def _rounded(vector: Column | str) -> Column:
-    """Without the last digits, which depend on the order in which partial sums arrive."""
-    return F.transform(vector, lambda value: F.round(value, 6))
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, lloyd.Block, lloyd.Centres]]:
+    """Each row's group, block number, points and ``known`` centres, of which the first step has none."""
+    for batch in batches:
+        for row, key in enumerate(batch.select(["group", "block", "k"]).to_pylist()):
+            points = pa.Table.from_struct_array(batch["points"][row].values)
+            block = lloyd.Block(points, np.zeros(len(points), np.int64), key["k"])
+            centres = np.array(block.no_centres())
+            if "known" in batch.column_names:
+                names, slots, totals, is_square = batch["known"][row].values.flatten()
+                cells = is_square.cast(pa.int8()), pc.index_in(names, block.names), *np.divmod(slots, block.k)
+                centres[tuple(map(np.asarray, cells))] = totals
+            yield key["group"], key["block"], block, lloyd.Centres(*centres)
+
+
+def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block's own sums enter a race of their own, numbered below 0, so that they always count."""
+    for group, number, block, centres in _blocks(batches):
+
+        def entry(race: int, clock: float, columns, slots, totals, digest: np.uint64) -> pa.RecordBatch:
+            digests = np.where(np.arange(len(slots)) == 0, digest.view(np.int64), 0)
+            changes = pa.StructArray.from_arrays([block.names.take(columns), slots, totals, digests], fields=_CHANGES)
+            return pa.record_batch([[group], [race], [clock], pa.ListArray.from_arrays([0, len(slots)], changes)], _REPORT)
+
+        labels, vacancies, clocks = block.step(centres)
+        sums = block.sums(labels).reshape(len(block.names), -1)
+        yield entry(-1 - number, 0.0, *sums.nonzero(), sums[sums != 0], np.bitwise_xor.reduce(block.hashes(labels), None))
+        for restart, point in enumerate(clocks.argmin(axis=0)):
+            if np.isfinite(clock := clocks[point, restart]):
+                own = block.owners == point
+                slots = restart * block.k + np.repeat([labels[point, restart], vacancies[point, restart]], own.sum())
+                moved = np.outer([-1, 1], block.values[own] * block.weights[point]).ravel()
+                yield entry(restart, clock, np.tile(block.columns[own], 2), slots, moved, block.lots[point])
+
+
+def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group, _, block, centres in _blocks(batches):
+        labels, lots = block.best_labels(centres).astype(np.int32), block.lots.view(np.int64)
+        yield pa.record_batch({"_group": np.full(len(lots), group), "_lot": lots, "cluster_no": labels})

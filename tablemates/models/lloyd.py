@@ -1,79 +1,120 @@
-"""The k-means that one task runs on its batch of small groups.
+"""One step of k-means on a bounded block of sparse points, for all restarts at once.
 
-Arrays are indexed by group, restart, cluster and point, so that one NumPy call serves them all.
+A step gives every point to its nearest centre. While a cluster is empty, the step also draws a point to
+found it, with odds of weight times squared distance as in k-means++. Steps repeat until nobody moves.
+Centres are plain sums, and the draw is a race of clocks that depend only on the point, so the results of
+several blocks merge into exactly those of one.
+
+Arrays are indexed by point or by column, then by restart, then by cluster.
 """
 
+import math
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 RESTARTS = 10
-MAX_ITERATIONS = 300
+MAX_STEPS = 2000
+# Values and sums keep this many decimals, so that the order of adding does not show.
+DECIMALS = 6
+# Distances are compared on a grid with this many lines per unit, none of which meets a simple fraction.
+_GRID = math.e * 1e9
+
+
+class NotSettledError(RuntimeError):
+    """Points still moved after ``MAX_STEPS`` steps."""
+
+
+class Centres(NamedTuple):
+    """Per column the weighted ``sums`` of each cluster, and at each group's anchor the sum of their ``squares``."""
+
+    sums: np.ndarray
+    squares: np.ndarray
+
+
+class Step(NamedTuple):
+    """Each point's nearest cluster, its group's first empty one, and its time in the race to found that."""
 
+    labels: np.ndarray
+    vacancies: np.ndarray
+    clocks: np.ndarray
 
-def cluster_labels(
-    vectors: np.ndarray, weights: np.ndarray, k: int, seed: int, groups: np.ndarray | int = 0
-) -> np.ndarray:
-    """Weighted k-means labels from 0 within each of the numbered ``groups``.
 
-    A group's labels depend neither on the order of the rows nor on the other groups.
+class Block:
+    """Distinct points with ``features``, ``weight`` and a hash ``lot``, sorted by their ``groups``.
+
+    A column is one feature of one group. Every point starts with a nameless feature of value 1. It changes
+    no distance, and its column, the group's anchor, sums to the weight of each cluster.
     """
-    keyed = np.column_stack([np.broadcast_to(groups, len(vectors)), vectors])
-    keyed, point_of_row = np.unique(keyed, axis=0, return_inverse=True)
-    points, weights = keyed[:, 1:], np.bincount(point_of_row, weights)
-    _, starts, sizes = np.unique(keyed[:, 0], return_index=True, return_counts=True)
-    labels = np.arange(len(points)) - starts.repeat(sizes)
-    # Groups of similar size are padded to one width with points that weigh nothing.
-    widths = 2 ** np.ceil(np.log2(sizes)).astype(int)
-    for width in np.unique(widths[sizes > k]):
-        chosen = (widths == width) & (sizes > k)
-        is_real = np.arange(width) < sizes[chosen, None]
-        index = starts[chosen, None] + np.arange(width) * is_real
-        labels[index[is_real]] = _best_of_restarts(points[index], weights[index] * is_real, k, seed)[is_real]
-    return labels[point_of_row]
-
-
-def _best_of_restarts(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Run Lloyd's iterations from several k-means++ starts, and keep each group's cheapest result."""
-    distances = _distances_to_spread_starts(points, weights, k, np.random.default_rng(seed))
-    labels = _nearest_without_empty_clusters(distances, weights)
-    moving = np.arange(len(points))
-    for _ in range(MAX_ITERATIONS):
-        own_points, own_weights, before = points[moving], weights[moving], labels[moving]
-        shares = (before[:, :, None] == np.arange(k)[:, None]) * own_weights[:, None, None]
-        distances[moving] = _distances(own_points, shares @ own_points[:, None] / shares.sum(axis=3, keepdims=True))
-        labels[moving] = _nearest_without_empty_clusters(distances[moving], own_weights)
-        moving = moving[(labels[moving] != before).any(axis=(1, 2))]
-        if not len(moving):
-            break
-    costs = (np.take_along_axis(distances, labels[:, :, None], axis=2)[:, :, 0] * weights[:, None]).sum(axis=2)
-    return labels[np.arange(len(points)), costs.round(6).argmin(axis=1)]
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances, rounded so that ties fall alike on any machine."""
-    squares = (centres**2).sum(axis=3, keepdims=True) + (points**2).sum(axis=2)[:, None, None]
-    return np.maximum(squares - 2 * centres @ points.mT[:, None], 0).round(9)
-
-
-def _distances_to_spread_starts(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Draw ``k`` points per restart, with odds that grow with the distance from those drawn before."""
-    distances, nearest, odds = [], np.inf, weights[:, None]
-    for _ in range(k):
-        running = odds.cumsum(axis=2)
-        drawn = (running > random.random((RESTARTS, 1)) * running[:, :, -1:]).argmax(axis=2)
-        distances.append(_distances(points, np.take_along_axis(points, drawn[:, :, None], axis=1)[:, None])[:, 0])
-        nearest = np.minimum(nearest, distances[-1])
-        odds = nearest * weights[:, None]
-    return np.stack(distances, axis=2)
-
-
-def _nearest_without_empty_clusters(distances: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Each point's nearest centre; a centre left alone takes the worst-fitting point that can be spared."""
-    k = distances.shape[2]
-    labels = distances.argmin(axis=2)
-    for group, restart, cluster in np.argwhere(~(labels[:, :, None] == np.arange(k)[:, None]).any(axis=3)):
-        own, is_real = labels[group, restart], weights[group] > 0
-        can_leave = is_real & (np.bincount(own[is_real], minlength=k)[own] > 1)
-        own[np.where(can_leave, distances[group, restart].min(axis=0), -1).argmax()] = cluster
-    return labels
+
+    def __init__(self, points: pa.Table, groups: np.ndarray, k: int):
+        features = points["features"].combine_chunks()
+        names, values = features.flatten().flatten()
+        coded = names.dictionary_encode(null_encoding="encode")
+        self.k, self.values = k, values.to_numpy()
+        self.weights, self.lots = points["weight"].to_numpy(), points["lot"].to_numpy().view(np.uint64)
+        self.owners = np.repeat(np.arange(len(points)), pc.list_value_length(features))
+        keys, self.columns = np.unique(groups[self.owners] << 32 | coded.indices.to_numpy(), return_inverse=True)
+        self.names = coded.dictionary.take(keys & 0xFFFFFFFF)
+        self._firsts = np.flatnonzero(np.diff(self.owners, prepend=-1))
+        self._anchors = self.columns[self._firsts]
+        self._squares = np.add.reduceat(self.values**2, self._firsts)[:, None, None]
+
+    def no_centres(self) -> Centres:
+        """The start, at which all clusters are empty."""
+        return Centres(*np.zeros((2, len(self.names), RESTARTS, self.k)))
+
+    def step(self, centres: Centres) -> Step:
+        """Assign the points, and enter those that lie off their centre in the race for an empty cluster."""
+        distances = self._distances(centres)
+        labels, is_empty = distances.argmin(axis=2), np.isinf(distances)
+        odds = self.weights[:, None] * np.take_along_axis(distances, labels[:, :, None], axis=2)[:, :, 0]
+        vacancies, clocks = is_empty.argmax(axis=2), np.full(odds.shape, np.inf)
+        if (races := is_empty.any(axis=2) & (odds > 0) & np.isfinite(odds)).any():
+            clocks[races] = -np.log(((self.hashes(vacancies)[races] >> 11) + 0.5) / 2**53) / odds[races]
+        return Step(labels, vacancies, clocks)
+
+    def sums(self, labels: np.ndarray) -> np.ndarray:
+        """The weighted sum of each column in each cluster."""
+        cells = (self.columns[:, None] * RESTARTS + np.arange(RESTARTS)) * self.k + labels[self.owners]
+        amounts = np.repeat(self.values * self.weights[self.owners], RESTARTS)
+        return np.bincount(cells.ravel(), amounts, len(self.names) * RESTARTS * self.k).reshape(-1, RESTARTS, self.k)
+
+    def hashes(self, labels: np.ndarray) -> np.ndarray:
+        """A hash of each point, restart and given cluster."""
+        mixed = self.lots[:, None] + (labels * RESTARTS + np.arange(RESTARTS)).astype(np.uint64)
+        for _ in range(3):
+            mixed = (mixed ^ mixed >> 32) * np.uint64(0x9E3779B97F4A7C15)
+        return mixed
+
+    def settle(self) -> Centres:
+        """Step until nobody moves. This is for a block that holds its groups whole."""
+        centres, earlier = self.no_centres(), None
+        anchors, first_points, group_of_point = np.unique(self._anchors, return_index=True, return_inverse=True)
+        for _ in range(MAX_STEPS):
+            labels, vacancies, clocks = self.step(centres)
+            wins = np.isfinite(clocks) & (clocks == np.minimum.reduceat(clocks, first_points)[group_of_point])
+            labels[wins] = vacancies[wins]
+            if np.array_equal(labels, earlier):
+                return centres
+            centres.sums[:], earlier = self.sums(labels).round(DECIMALS), labels
+            centres.squares[anchors] = np.add.reduceat(centres.sums**2, anchors)
+        raise NotSettledError(f"k-means did not settle in {MAX_STEPS} steps")
+
+    def best_labels(self, centres: Centres) -> np.ndarray:
+        """Each point's cluster, from 1, in the first of its group's cheapest restarts."""
+        weights, points = centres.sums[self._anchors], np.arange(len(self.weights))
+        explained = (centres.squares[self._anchors] / np.where(weights > 0, weights, 1)).sum(axis=2)
+        best = (explained >= explained.max(axis=1, keepdims=True) * (1 - 1e-12)).argmax(axis=1)
+        return (weights[points, best] > 0).cumsum(axis=1)[points, self.step(centres).labels[points, best]]
+
+    def _distances(self, centres: Centres) -> np.ndarray:
+        """Squared distances in grid units; infinite to an empty cluster."""
+        weights = centres.sums[self._anchors]
+        shares = 1 / np.where(weights > 0, weights, 1)
+        lengths = self._squares + centres.squares[self._anchors] * shares * shares
+        products = np.add.reduceat(centres.sums[self.columns] * self.values[:, None, None], self._firsts)
+        distances = lengths - 2 * products * shares
+        return np.where(weights > 0, np.rint(distances * _GRID) * (distances > 1e-14 * lengths), np.inf)

@@ -5,19 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemates.functions.vectors import flag_variance, mean_vector
-from tablemates.models.kmeans import kmeans_overall, kmeans_per_group
+from tablemates.functions.vectors import flag_variance, mean_vector, sparse_vector
+from tablemates.models.kmeans import kmeans_per_group
 from tablemates.operators.features import BADGE_FEATURES, FeatureSpec
-from tablemates.operators.responses import Vocabulary
 from tablemates.operators.splitting import SEED
 from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import materialize
 
 
-def segment_people(interests: DataFrame, vocabulary: Vocabulary, k: int = 5, seed: int = SEED) -> DataFrame:
+def segment_people(interests: DataFrame, k: int = 5, seed: int = SEED) -> DataFrame:
     """Add ``segment_no`` by one k-means over everyone's ``interests``; equal answers enter as one weighted point."""
-    points = vocabulary.with_vector(interests.groupBy("interests").count(), F.col("interests"), "features")
-    segments = kmeans_overall(points, k, seed, weight=F.col("count"))
+    points = interests.groupBy("interests").count().withColumn("features", sparse_vector(ones="interests"))
+    segments = kmeans_per_group(points, [], k, seed, weight=F.col("count"))
     return skew_join(interests, segments.selectExpr("interests", "cluster_no AS segment_no"), "interests")
 
 
@@ -64,11 +63,11 @@ def compare_cluster_counts(
     that the next improves on by at most ``min_gain``, or else the last.
     """
     counts = sorted(counts)
-    patterns = attendees.groupBy(spec.topic_vector(attendees).alias("features")).agg(F.count("*").alias("n_attendees"))
-    trials = materialize(patterns).withColumn("k", F.explode(F.lit(counts)))
+    patterns = attendees.groupBy(spec.topic_vector(attendees).alias("flags")).agg(F.count("*").alias("n_attendees"))
+    trials = materialize(patterns).withColumns({"k": F.explode(F.lit(counts)), "features": sparse_vector("flags")})
     clustered = materialize(kmeans_per_group(trials, ["k"], F.col("k"), seed, weight=F.col("n_attendees")))
     clusters = clustered.groupBy("k", "cluster_no").agg(
-        F.sum("n_attendees").alias("n"), mean_vector("features", len(spec.topics(attendees)), "n_attendees").alias("p")
+        F.sum("n_attendees").alias("n"), mean_vector("flags", len(spec.topics(attendees)), "n_attendees").alias("p")
     )
     scatter = F.col("n") * flag_variance("p")
     totals = clusters.groupBy("k").agg(F.sum(scatter.cast("decimal(28, 10)")).cast("double"))
@@ -76,7 +75,7 @@ def compare_cluster_counts(
     enough = (k for k, more in zip(counts, counts[1:]) if within_ss[k] - within_ss[more] <= min_gain * within_ss[k])
     return clustered.select(
         "k",
-        F.array_join(F.col("features").cast("array<int>"), "").alias("pattern"),
+        F.array_join(F.col("flags").cast("array<int>"), "").alias("pattern"),
         "n_attendees",
         "cluster_no",
         F.map_from_arrays(F.lit(counts), F.lit(list(within_ss.values())))[F.col("k")].alias("within_ss"),

@@ -1,78 +1,37 @@
-"""Spectral clustering of attendees, with "works for another company" as their affinity.
+"""Spectral clustering of attendees, with "works for another company" as their affinity, in closed form.
 
-That graph is complete multipartite, so the leading eigenvectors of its normalised affinity are
-known without building it. After the constant one come all contrasts within a company, with
-eigenvalue 0, and then the contrasts among people who came alone, with eigenvalue ``-1 / (n - 1)``.
-Together they always cover one eigenvector per company. Colleagues lie on opposite sides of their
-contrasts, so k-means on the embedding tends to part them.
+That graph is complete multipartite, so the leading eigenvectors of its normalised affinity are known
+without building it. After the constant one come all contrasts within a company, with eigenvalue 0, and
+then the contrasts among the people of the smallest companies.
+
+A cluster's indicator lies in the span of the first kind exactly if the cluster holds the same share of
+every company. Dealing the companies out in turn is the nearest that whole people can come to it. That
+fills as many clusters as the largest company has people. Any further ones come from the second kind,
+and each singles out one person of the smallest companies.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemates.models.small_kmeans import cluster_labels
 from tablemates.operators.features import BADGE_FEATURES, COMPANY_FEATURE, FeatureSpec, count_companies
-from tablemates.operators.splitting import SEED
-from tablemates.scaling.joins import skew_join
-from tablemates.scaling.lineage import materialize
-from tablemates.scaling.ordered import with_position, with_total_before
-from tablemates.scaling.tasks import as_codes, with_task_labels
-
-PANEL_SIZE = 200
+from tablemates.scaling.joins import skew_join, with_group_totals
+from tablemates.scaling.ordered import with_position
 
 
-def with_spectral_labels(
-    attendees: DataFrame, spec: FeatureSpec = BADGE_FEATURES, seed: int = SEED, panel_size: int = PANEL_SIZE
-) -> DataFrame:
+def with_spectral_labels(attendees: DataFrame, spec: FeatureSpec = BADGE_FEATURES) -> DataFrame:
     """Add ``n_companies`` at the event, a ``spectral_label`` below it, and its scaled value as the company feature.
 
-    An event beyond ``panel_size`` is first dealt, company by company, into panels of that size,
-    which is itself a best cut of this graph. Each panel is clustered in a task, and the panels'
-    clusters take the event's labels in turn.
+    Every event is labelled whole and uses all its labels. Colleagues share one only if they outnumber them.
     """
-    dealt = with_position(attendees, ["event_id"], [spec.company, "attendee_id"], "_seat")
-    panels = materialize(
-        skew_join(dealt, count_companies(attendees, spec), "event_id")
-        .withColumn("_panel", F.col("_seat") % F.ceil(F.col("n_attendees") / panel_size))
-        .drop("n_attendees", "largest_company_size")
-    )
-    panel = ["event_id", "_panel"]
-    clusters = panels.select(*panel, spec.company).distinct().groupBy(*panel).count()
-    offsets = with_total_before(clusters, ["event_id"], ["_panel"], F.col("count"), "_offset").drop("count")
-    company = spec.company_column
-
-    def label(people: pa.Table) -> np.ndarray:
-        companies = as_codes(people, company)
-        return cluster_labels(spectral_embedding(companies, seed), np.ones(len(people)), companies.max() + 1, seed)
-
-    labelled = with_task_labels(panels, panel, label, "spectral_label", order="_seat")
-    value = F.col("spectral_label") % (spec.company_labels or F.col("n_companies"))
+    sized = with_group_totals(attendees, ["event_id", spec.company_column], F.count("*").alias("_colleagues"))
+    seated = with_position(sized, ["event_id"], [F.desc("_colleagues"), spec.company, "attendee_id"], "_seat")
+    seat, n_labels = F.col("_seat"), F.col("n_companies")
+    n_dealt_to = F.least("largest_company_size", n_labels)
+    own_label = n_labels - (F.col("n_attendees") - seat)
+    label = F.when(own_label >= n_dealt_to, own_label).otherwise(seat % n_dealt_to).cast("int")
+    feature = label % (spec.company_labels or n_labels) * float(spec.company_scaling)
     return (
-        skew_join(labelled, offsets, panel)
-        .withColumn("spectral_label", F.expr("int((_offset + spectral_label) % n_companies)"))
-        .withColumn(COMPANY_FEATURE, value * float(spec.company_scaling))
-        .drop("_seat", "_panel", "_offset")
+        skew_join(seated, count_companies(attendees, spec), "event_id")
+        .withColumns({"spectral_label": label, COMPANY_FEATURE: feature})
+        .drop("_colleagues", "_seat", "n_attendees", "largest_company_size")
     )
-
-
-def spectral_embedding(companies: np.ndarray, seed: int) -> np.ndarray:
-    """The leading random-walk eigenvectors after the constant one, one fewer than there are companies.
-
-    Their eigenvalues repeat, so any basis is as good as another, and a seeded random one is taken.
-    """
-    sizes = np.bincount(companies)
-    n_people, n_vectors = len(companies), len(sizes) - 1
-    if n_vectors == 0:
-        return np.zeros((n_people, 1))
-    signals = np.random.default_rng(seed).standard_normal((n_people, n_vectors))
-    within, among_loners = np.hsplit(signals, [n_people - len(sizes)])
-    company_sums = np.zeros((len(sizes), within.shape[1]))
-    np.add.at(company_sums, companies, within)
-    within -= (company_sums / sizes[:, None])[companies]
-    alone = (sizes[companies] == 1)[:, None]
-    among_loners -= (among_loners * alone).sum(axis=0) / max(alone.sum(), 1)
-    among_loners *= alone
-    degrees = n_people - sizes[companies]
-    return (np.linalg.qr(signals).Q / np.sqrt(degrees)[:, None]).round(12) + 0.0

@@ -9,14 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemates.functions.text import quoted
+from tablemates.functions.text import exact_names, quoted
 from tablemates.functions.topics import TOPIC_PREFIX, UNIVERSAL_TOPIC
 from tablemates.scaling.joins import skew_join
 from tablemates.scaling.ordered import with_position
-from tablemates.scaling.tasks import spread, with_tiles
+from tablemates.scaling.tasks import pairs_in_tiles
 
 COMPANY_FEATURE = "company_dissimilarity"
-PAIR_BLOCK_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -47,19 +46,28 @@ class FeatureSpec:
 
     def topics(self, attendees: DataFrame) -> list[str]:
         """The names of the topic columns, in table order."""
-        return [column for column in self.without_ignored(attendees).columns if self.topic_prefix in column]
+        return [column for column, name in self._kept(attendees).items() if self.topic_prefix in name]
 
     def without_ignored(self, attendees: DataFrame) -> DataFrame:
-        """Drop those ignored topics that are present."""
-        return attendees.drop(*self.ignored_topics) if self.ignored_topics else attendees
+        """Drop those ignored topics that are present. Case matters."""
+        return attendees.selectExpr(*map(quoted, self._kept(attendees)))
 
     def topic_flags(self, attendees: DataFrame) -> dict[str, Column]:
         """Each topic as 1 where its value is 1, else 0."""
-        return {topic: F.expr(f"int({quoted(topic)} <=> 1)") for topic in self.topics(attendees)}
+        return {topic: F.expr(_flag(topic)) for topic in self.topics(attendees)}
 
     def topic_vector(self, attendees: DataFrame) -> Column:
         """The topic flags as one array of doubles."""
-        return F.array(*self.topic_flags(attendees).values()).cast("array<double>")
+        return F.expr(f"CAST(array({', '.join(map(_flag, self.topics(attendees)))}) AS array<double>)")
+
+    def _kept(self, attendees: DataFrame) -> dict[str, str]:
+        """The exact name of each column that is not ignored."""
+        names = zip(attendees.columns, exact_names(attendees))
+        return {column: name for column, name in names if name not in (self.ignored_topics or ())}
+
+
+def _flag(topic: str) -> str:
+    return f"int({quoted(topic)} <=> 1)"
 
 
 BADGE_FEATURES = FeatureSpec()
@@ -127,11 +135,7 @@ def room_distances(attendees: DataFrame, spec: FeatureSpec = BADGE_FEATURES) ->
     it. An oversized room is cut into tiles that different tasks produce.
     """
     room = ["event_id", "room_id"]
-    seated = attendees.where("room_id IS NOT NULL").select(*room, "attendee_id", spec.company)
-    tiled = spread(with_tiles(seated, room, "attendee_id", PAIR_BLOCK_ROWS), [*room, "tile"])
-    a, b = (tiled.toDF(*room, f"id_{side}", f"company_{side}", f"block_{side}", "tile") for side in "ab")
-    return (
-        a.join(b.hint("merge"), [*room, "tile"])
-        .where("id_a < id_b AND (block_a != block_b OR tile[0] = tile[1])")
-        .selectExpr(*room, "id_a", "id_b", "int(NOT company_a <=> company_b) AS distance")
+    seated = attendees.where("room_id IS NOT NULL").select(*room, "attendee_id", spec.company.alias("company"))
+    return pairs_in_tiles(seated, room, "attendee_id").selectExpr(
+        *room, "a.attendee_id AS id_a", "b.attendee_id AS id_b", "int(NOT a.company <=> b.company) AS distance"
     )

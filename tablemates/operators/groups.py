@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemates.functions.text import non_empty, quoted
+from tablemates.functions.text import exact_names, non_empty, quoted, text_array
 from tablemates.functions.vectors import flag_variance, mean_vector
 from tablemates.operators.features import BADGE_FEATURES, FeatureSpec
-from tablemates.scaling.joins import with_group_totals
+from tablemates.scaling.joins import skew_join, with_group_totals
 
 
 def count_groups(attendees: DataFrame, group: str = "host_group") -> DataFrame:
@@ -27,28 +27,41 @@ def topic_shares(
     within the event, ties included.
     """
     topics = [*spec.topics(attendees), *also]
-    places = range(len(topics))
-    wide = (
+    names = dict(zip(attendees.columns, exact_names(attendees)))
+    values = f"CAST(array({', '.join(f'double({quoted(topic)})' for topic in topics)}) AS array<double>)"
+    shares = (
         attendees.where(F.isnotnull(group))
-        .groupBy("event_id", group)
-        .agg(
-            F.array(*(F.count(quoted(topic)) for topic in topics)).alias("n_answers"),
-            F.array(*(F.expr(f"100 * sum({quoted(t)}) / count({quoted(t)})") for t in topics)).alias("pct"),
-        )
+        .selectExpr("event_id", group, f"posexplode({values}) AS (place, value)")
+        .groupBy("event_id", group, "place")
+        .agg(F.count("value").alias("n_answers"), F.expr("100 * sum(value) / count(value) AS pct"))
     )
-    event_best = F.array(*(F.expr(f"max(pct[{i}])") for i in places)).alias("event_best")
-    return (
-        with_group_totals(wide, "event_id", event_best)
-        .withColumns({"topic": F.lit(topics), "group_best": F.array_max("pct")})
-        .select("event_id", group, "group_best", F.inline(F.arrays_zip("topic", "n_answers", "pct", "event_best")))
-        .selectExpr(
-            "* EXCEPT (group_best, event_best)",
-            "coalesce(pct = group_best, false) AS is_group_peak",
-            "coalesce(pct = event_best, false) AS is_topic_peak",
-        )
+    # This window sees one row per topic, however large the group is.
+    group_best = F.max("pct").over(Window.partitionBy("event_id", group))
+    return with_group_totals(shares, ["event_id", "place"], F.max("pct").alias("event_best")).select(
+        "event_id",
+        group,
+        text_array([names[topic] for topic in topics])[F.col("place")].alias("topic"),
+        "n_answers",
+        "pct",
+        F.coalesce(F.col("pct") == group_best, F.lit(False)).alias("is_group_peak"),
+        F.expr("coalesce(pct = event_best, false) AS is_topic_peak"),
     )
 
 
+def with_group_profile(
+    attendees: DataFrame, sizes: DataFrame, shares: DataFrame, spec: FeatureSpec = BADGE_FEATURES
+) -> DataFrame:
+    """Add the ``group_size``, ``top_topic`` and ``top_pct`` of each attendee's ``group_no``, and their ``n_colleagues`` in it.
+
+    ``sizes`` comes from ``count_groups`` and ``shares`` from ``topic_shares``. Of tied topics the first by name is on top.
+    """
+    group = ["event_id", "group_no"]
+    tops = shares.where("is_group_peak").groupBy(*group).agg(F.min("topic").alias("top_topic"), F.max("pct").alias("top_pct"))
+    profiles = skew_join(sizes.selectExpr(*group, "n_attendees AS group_size"), tops, group, "left")
+    others = F.greatest(F.count(non_empty(spec.company)) - 1, F.lit(0)).alias("n_colleagues")
+    return skew_join(with_group_totals(attendees, [*group, spec.company_column], others), profiles, group)
+
+
 def colleague_mixing(attendees: DataFrame, group: str = "host_group", spec: FeatureSpec = BADGE_FEATURES) -> DataFrame:
     """Per event, the pairs of colleagues, those sharing a group, and how many would by chance.
 

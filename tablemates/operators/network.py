@@ -1,6 +1,7 @@
 """The network of people who have shared a room: who keeps meeting, and who is central.
 
-Sums over contacts go through room totals, and only people who shared at least two rooms are paired.
+Sums over contacts go through room totals. People who sat in exactly the same rooms are one party, and only
+parties that shared at least two rooms are paired.
 """
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tablemates.operators.rooms import room_badges, room_seats, rooms_of_recurring_pairs, with_roommate_count
 from tablemates.scaling.joins import skew_join, with_group_totals
-from tablemates.scaling.lineage import materialize, write_scratch_table
+from tablemates.scaling.lineage import Scratch, materialize, write_scratch_table
 
 # Iterations in one plan share the shuffles of the unchanging graph; a longer plan is slow to optimise.
 _ITERATIONS_PER_PLAN = 3
-_POOL = ["pool_1", "pool_2", "is_room"]
+_POOL = ["room", "payer"]
 
 
 def repeated_meetings(attendees: DataFrame) -> DataFrame:
@@ -43,46 +44,73 @@ def rank_connectors(attendees: DataFrame, iterations: int = 10, damping: float =
     """Each person's distinct contacts and PageRank, with contacts weighted by the events they met at.
 
     Everyone pays their score per unit of contact weight into each of their pools, and receives each
-    pool's total times its weight.
+    pool's total times its weight. All members of a party have the same score, so it is worked out once.
     """
-    seats = write_scratch_table(with_roommate_count(room_seats(attendees)))
-    # The iterations shuffle numbers, which are much shorter than addresses.
-    numbered = materialize(seats.select("person").distinct().withColumn("number", F.monotonically_increasing_id()))
-    by_number = skew_join(seats, numbered, "person").selectExpr("number AS person", "room", "others")
-    ties = _pools(write_scratch_table(by_number))
-
-    even_share = 1 / max(numbered.count(), 1)
-    scores = numbered.select(F.col("number").alias("person"), F.lit(even_share).alias("score"))
-    score = (1 - damping) * even_share + damping * F.expr("sum(weight * pooled)")
-    flows = ties.where("weight != 0")
-    for done in range(1, iterations + 1):
-        pooled = skew_join(flows, scores, "person").groupBy(*_POOL).agg(F.expr("sum(score / strength) AS pooled"))
-        scores = skew_join(flows, pooled, _POOL).groupBy("person").agg(score.alias("score"))
-        if done % _ITERATIONS_PER_PLAN == 0:
-            scores = write_scratch_table(scores)
-    contacts = ties.groupBy("person").agg(F.sum("contacts").alias("n_contacts"))
-    return numbered.toDF("email_address", "person").join(contacts, "person").join(scores, "person").drop("person")
-
-
-def _pools(seats: DataFrame) -> DataFrame:
-    """One row per person and pool, such that the ``weight`` of two people's common pools is their contact weight.
-
-    A room is a pool of weight 1. That ties people to themselves, and ties twice those who shared two
-    rooms of one event, so pools of one or two people take the surplus back with a negative weight.
-    A person's ``contacts`` add up in the same way, and ``strength`` is their total contact weight.
+    with Scratch() as scratch:
+        seats = scratch.write(with_roommate_count(room_seats(attendees)))
+        people = scratch.write(_with_party(seats, scratch))
+        party_seats = skew_join(seats, people.where("is_first"), "person").select("party", "members", "room", "others")
+        ties = scratch.write(_ties(scratch.write(party_seats)))
+        parties = scratch.write(
+            ties.groupBy("party").agg(
+                F.sum("contacts").alias("n_contacts"), F.expr("max(members) / sum(strength) AS paid_per_score")
+            )
+        )
+        paying = skew_join(ties.where("members IS NOT NULL"), parties, "party").select("party", *_POOL, "paid_per_score")
+        paying, receiving = scratch.write(paying), ties.where("weight != 0")
+
+        even_share = 1 / max(people.count(), 1)
+        stored = scores = parties.select("party", F.lit(even_share).alias("score"))
+        score = (1 - damping) * even_share + damping * F.expr("sum(weight * pooled)")
+        for done in range(1, iterations + 1):
+            pooled = skew_join(paying, scores, "party").groupBy(*_POOL).agg(F.expr("sum(score * paid_per_score) AS pooled"))
+            scores = skew_join(receiving, pooled, _POOL).groupBy("party").agg(score.alias("score"))
+            if done % _ITERATIONS_PER_PLAN == 0:
+                stored = scores = scratch.write(scores, replaces=stored)
+        ranked = skew_join(people, parties.join(scores, "party"), "party")
+        return write_scratch_table(ranked.selectExpr("person AS email_address", "n_contacts", "score"))
+
+
+def _with_party(seats: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``person`` with the number of their ``party``, its ``members`` and whether they are its first.
+
+    A set of rooms is known by a 128-bit hash, so nobody's rooms are ever listed in one row.
     """
-    rooms = seats.selectExpr(
-        "person", "room.room_id AS pool_1", "room.event_id AS pool_2", "1L AS weight", "others", "others AS contacts"
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "room")) for half in range(2)))
+    people = seats.groupBy("person").agg(digest.alias("rooms"))
+    parties = people.groupBy("rooms").agg(F.count("*").alias("members"), F.min("person").alias("first"))
+    numbered = scratch.write(parties.withColumn("party", F.monotonically_increasing_id()))
+    return skew_join(people, numbered, "rooms").selectExpr("person", "party", "members", "person = first AS is_first")
+
+
+def _ties(seats: DataFrame) -> DataFrame:
+    """One row per party and pool that it receives from. A pool is a ``room``, or the one party ``payer``.
+
+    A room has weight 1. That ties people to themselves, and ties twice those who shared two rooms of one
+    event, so the parties' pools take the surplus back with a negative weight. A member's ``contacts`` and their
+    total contact weight, ``strength``, add up in the same way. Rows that state ``members`` also pay in.
+    """
+    rooms = seats.selectExpr("party", "members", "room", "1D AS weight", "others + 1 AS contacts", "others + 1 AS strength")
+    counts = F.count("*").alias("n_rooms"), F.count_distinct("room.event_id").alias("n_events")
+    selves = seats.groupBy("party", "members").agg(*counts).selectExpr(
+        "party",
+        "members",
+        "party AS payer",
+        "members - 1 - n_rooms * members AS contacts",
+        "n_events * (members - 1) - n_rooms * members AS strength",
+        "strength / members AS weight",
     )
     pairs = (
-        rooms_of_recurring_pairs(seats.select("person", "room"))
+        rooms_of_recurring_pairs(seats.selectExpr("(party, members) AS person", "room"))
         .groupBy("a", "b")
-        .agg(F.expr("count(DISTINCT room.event_id) - count(*) AS weight"), F.expr("1 - count(*) AS contacts"))
-        .selectExpr("explode(array(a, b)) AS person", "a AS pool_1", "b AS pool_2", "weight", "1 AS others", "contacts")
+        .agg(*counts)
+        .selectExpr("stack(2, a.party, b, b.party, a) AS (party, other)", "n_rooms", "n_events")
+        .selectExpr(
+            "party",
+            "other.party AS payer",
+            "(1 - n_rooms) * other.members AS contacts",
+            "(n_events - n_rooms) * other.members AS strength",
+            "double(n_events - n_rooms) AS weight",
+        )
     )
-    marked = rooms.withColumn("is_room", F.lit(True))
-    shared = write_scratch_table(marked.unionByName(pairs, allowMissingColumns=True))
-    people = shared.groupBy("person").agg(F.sum("weight").alias("own"), F.expr("sum(weight * others) AS strength"))
-    selves = people.selectExpr("person", "person AS pool_1", "person AS pool_2", "-own AS weight", "strength")
-    with_strength = skew_join(shared.drop("others"), people.drop("own"), "person")
-    return write_scratch_table(with_strength.unionByName(selves, allowMissingColumns=True))
+    return rooms.unionByName(selves, allowMissingColumns=True).unionByName(pairs, allowMissingColumns=True)

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.functions.dates import survey_time
-from tablemates.functions.text import distinct_names, quoted
+from tablemates.functions.text import exact_names, quoted, text_array, with_exact_names
 from tablemates.functions.topics import TOPIC_PREFIX, topic_tokens
 from tablemates.scaling.joins import skew_join, with_group_totals
 from tablemates.scaling.lineage import materialize
 from tablemates.scaling.ordered import with_position
 from tablemates.scaling.ranking import latest_per_key
-from tablemates.session import max_topic_columns
+from tablemates.session import MAX_TOPIC_COLUMNS, max_topic_columns
 
 # The leading columns of the profile table, with their headings.
 PROFILE_HEADINGS = {
@@ -21,9 +21,10 @@ PROFILE_HEADINGS = {
     "last_name": "Last Name",
     "survey_timestamp": "Survey Timestamp",
 }
-# In vectors over too large a vocabulary: the places that one common topic owns, and those that rare ones share.
-_COMMON_PLACES = 128
-_SHARED_PLACES = 128
+
+
+class VocabularyTooLargeError(ValueError):
+    """The answers hold more distinct topics than a table can have columns."""
 
 
 def addressed_responses(responses: DataFrame) -> DataFrame:
@@ -48,81 +49,63 @@ def profile_layout(profiles: DataFrame) -> DataFrame:
     """Put address, names and time first, under their headings, and drop the raw answer and import flag."""
     hidden = {*PROFILE_HEADINGS, "submitted", "topics", "imported"}
     others = [quoted(column) for column in profiles.columns if column not in hidden]
-    return profiles.select(*PROFILE_HEADINGS, *others).withColumnsRenamed(PROFILE_HEADINGS)
+    ordered = profiles.select(*PROFILE_HEADINGS, *others)
+    return with_exact_names(ordered, [*PROFILE_HEADINGS.values(), *exact_names(ordered)[len(PROFILE_HEADINGS) :]])
+
+
+def profile_cells(profiles: DataFrame) -> DataFrame:
+    """The filled cells of a profile table, beyond its leading columns and without the topics' zeros."""
+    cells = [
+        f"string(nullif({quoted(name)}, 0))" if kind == "int" else f"string({quoted(name)})"
+        for name, kind in profiles.dtypes
+    ]
+    place = F.col("place")
+    return (
+        profiles.selectExpr(f"{cells[0]} AS email_address", f"posexplode(array({', '.join(cells)})) AS (place, answer)")
+        .where((place >= len(PROFILE_HEADINGS)) & (F.col("answer") != ""))
+        .select("email_address", (place + 1).alias("column_no"), text_array(exact_names(profiles))[place].alias("heading"), "answer")
+    )
+
+
+def list_topics(responses: DataFrame) -> list[str]:
+    """All tokens of the responses in code point order. Raises if they are too many to be columns."""
+    limit = max_topic_columns(responses.sparkSession)
+    topics = [row.topic for row in _ticks(responses).select("topic").distinct().limit(limit + 1).collect()]
+    if len(topics) > limit:
+        raise VocabularyTooLargeError(f"There are over {limit} topics; raise {MAX_TOPIC_COLUMNS} or ask for the long layout")
+    return sorted(topics)
 
 
 def with_topic_columns(responses: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Append a 0/1 column ``Topic: <token>`` for each of ``topics``.
 
-    Tokens that differ only in case stay apart. Unless the session is case-sensitive, their later
-    spellings are numbered, as in ``Topic: payouts (2)``.
+    Tokens that differ only in case stay apart. In the frame their later spellings are numbered, as in
+    ``Topic: payouts (2)``, and an output folder writes them under their exact names.
     """
-    names = [TOPIC_PREFIX + topic for topic in topics]
-    if responses.sparkSession.conf.get("spark.sql.caseSensitive").lower() != "true":
-        names = distinct_names(names)
-    flags = [f"int(array_contains(_places, {place})) AS {quoted(name)}" for place, name in enumerate(names)]
-    return responses.withColumn("_places", _places(topic_tokens("topics"), topics)).selectExpr(
-        "* EXCEPT (_places)", *flags
-    )
+    flags = [f"int(array_contains(_places, {place})) AS _topic_{place}" for place in range(len(topics))]
+    widened = responses.withColumn("_places", _places(topics)).selectExpr("* EXCEPT (_places)", *flags)
+    return with_exact_names(widened, [*exact_names(responses), *(TOPIC_PREFIX + topic for topic in topics)])
 
 
-class Vocabulary:
-    """All tokens of a set of responses, in code point order.
+def with_indicators(responses: DataFrame, vocabulary: Sequence[str] | DataFrame) -> DataFrame:
+    """Append ``indicators``, one character ``0`` or ``1`` per token, and ``n_topics``, the ones.
 
-    ``topics`` lists them if they are few enough to be columns (``spark.tablemates.maxTopicColumns``).
-    Otherwise it is None, and the vocabulary stays a distributed table.
+    The vocabulary is a list of tokens, or a frame of responses whose tokens are then never collected.
     """
-
-    def __init__(self, responses: DataFrame):
-        limit = max_topic_columns(responses.sparkSession)
-        ticks = responses.select(F.explode(topic_tokens("topics")).alias("topic"))
-        by_use = ticks.groupBy("topic").count().orderBy(F.desc("count"), "topic")
-        most_used = [row.topic for row in by_use.limit(limit + 1).collect()]
-        self.topics = sorted(most_used) if len(most_used) <= limit else None
-        self._common = most_used[:_COMMON_PLACES]
-        self._table = ticks.distinct()
-
-    def widen(self, responses: DataFrame) -> DataFrame:
-        """Append one 0/1 column per token or, if there are too many, the array ``topic_tokens``."""
-        if self.topics is None:
-            return responses.withColumn("topic_tokens", topic_tokens("topics"))
-        return with_topic_columns(responses, self.topics)
-
-    def with_indicators(self, responses: DataFrame) -> DataFrame:
-        """Append ``indicators``, one character ``0`` or ``1`` per token, and ``n_topics``, the ones."""
-        if self.topics is None:
-            placed, size = self._with_places_by_join(responses), self._table.count()
-        else:
-            placed = responses.withColumn("_places", _places(topic_tokens("topics"), self.topics))
-            size = len(self.topics)
-        up_to_each_one = "transform(_places, (place, i) -> lpad('1', place - coalesce(get(_places, i - 1), -1), '0'))"
-        return placed.selectExpr(
-            "* EXCEPT (_places)",
-            f"rpad(array_join({up_to_each_one}, ''), {size}, '0') AS indicators",
-            "size(_places) AS n_topics",
-        )
-
-    def with_vector(self, frame: DataFrame, tokens: Column, name: str) -> DataFrame:
-        """Append the tokens as a 0/1 vector. In too large a vocabulary, the rare ones are hashed into shared places."""
-        if self.topics is None:
-            hashed = F.transform(tokens, lambda token: len(self._common) + F.pmod(F.hash(token), F.lit(_SHARED_PLACES)))
-            places = F.zip_with(
-                _places(tokens, self._common), hashed, lambda own, shared: F.when(own >= 0, own).otherwise(shared)
-            )
-            size = len(self._common) + _SHARED_PLACES
-        else:
-            places, size = _places(tokens, self.topics), len(self.topics)
-        flags = ", ".join(f"array_contains(_places, {place})" for place in range(size))
-        vector = F.expr(f"CAST(array({flags}) AS array<double>)")
-        return frame.withColumn("_places", places).withColumn(name, vector).drop("_places")
-
-    def _with_places_by_join(self, responses: DataFrame) -> DataFrame:
-        numbered = with_position(materialize(self._table), [], ["topic"], "place")
-        ticks = responses.select("response_id", F.explode(topic_tokens("topics")).alias("topic"))
-        own_places = F.expr("sort_array(collect_list(int(place))) AS _places")
-        places = skew_join(ticks, numbered, "topic").groupBy("response_id").agg(own_places)
+    if isinstance(vocabulary, DataFrame):
+        tokens = materialize(_ticks(vocabulary).select("topic").distinct())
+        numbered = skew_join(_ticks(responses), with_position(tokens, [], ["topic"], "place"), "topic")
+        places = numbered.groupBy("response_id").agg(F.expr("sort_array(collect_list(int(place))) AS _places"))
         placed = skew_join(responses, places, "response_id", "left")
-        return placed.withColumn("_places", F.expr("coalesce(_places, array())"))
+        placed, size = placed.withColumn("_places", F.expr("coalesce(_places, array())")), tokens.count()
+    else:
+        placed, size = responses.withColumn("_places", _places(vocabulary)), len(vocabulary)
+    up_to_each_one = "transform(_places, (place, i) -> lpad('1', place - coalesce(get(_places, i - 1), -1), '0'))"
+    return placed.selectExpr(
+        "* EXCEPT (_places)",
+        f"rpad(array_join({up_to_each_one}, ''), {size}, '0') AS indicators",
+        "size(_places) AS n_topics",
+    )
 
 
 def describe_vocabulary(responses: DataFrame) -> DataFrame:
@@ -149,7 +132,10 @@ def describe_vocabulary(responses: DataFrame) -> DataFrame:
     )
 
 
-def _places(tokens: Column, topics: Sequence[str]) -> Column:
-    """The place of each token in ``topics``, from 0; -1 if it is not there."""
-    listed = F.lit(list(topics)).cast("array<string>")
-    return F.transform(tokens, lambda token: (F.array_position(listed, token) - 1).cast("int"))
+def _ticks(responses: DataFrame) -> DataFrame:
+    return responses.select("response_id", F.explode(topic_tokens("topics")).alias("topic"))
+
+
+def _places(topics: Sequence[str]) -> Column:
+    """The place of each of the answer's tokens in ``topics``, from 0; -1 if it is not there."""
+    return F.transform(topic_tokens("topics"), lambda token: (F.array_position(text_array(topics), token) - 1).cast("int"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablemates.functions.text import non_empty
 from tablemates.scaling.joins import skew_join, with_group_totals
 from tablemates.scaling.lineage import materialize
+from tablemates.scaling.tasks import pairs_in_tiles
 
 
 def room_badges(attendees: DataFrame) -> DataFrame:
@@ -47,12 +48,10 @@ def rooms_of_recurring_pairs(seats: DataFrame, across_events: bool = False) -> D
     from_people = cycles.where("start.room IS NULL").selectExpr(
         "least(start.person, end.person) AS a", "greatest(start.person, end.person) AS b", "middle.room"
     )
-    # Any two people between the same two rooms are a recurring pair, so this join makes only wanted rows.
+    # Any two people between the same two rooms are a recurring pair, so every pair made here is wanted.
     in_both = cycles.where("start.person IS NULL").selectExpr("array(start.room, end.room)", "middle.person")
-    from_rooms = (
-        skew_join(in_both.toDF("rooms", "a"), in_both.toDF("rooms", "b"), "rooms")
-        .where("a < b")
-        .select("a", "b", F.explode("rooms").alias("room"))
+    from_rooms = pairs_in_tiles(in_both.toDF("rooms", "person"), ["rooms"], "person").selectExpr(
+        "a.person AS a", "b.person AS b", "explode(rooms) AS room"
     )
     return from_rooms.unionByName(from_people).distinct()
 

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemates.functions.text import full_name, quoted
+from tablemates.functions.text import quoted
 from tablemates.models import grouping
+from tablemates.models.balancing import balance_groups
 from tablemates.models.spectral import with_spectral_labels
 from tablemates.operators import features, groups, seating, splitting
 from tablemates.operators.features import BADGE_FEATURES, COMPANY_FEATURE, FeatureSpec
@@ -27,15 +28,19 @@ def discussion_groups(
     groups_to_split: Sequence[int] | None = None,
     company_labels: int | None = None,
     spectral: bool = False,
+    topic_prefix: str = BADGE_FEATURES.topic_prefix,
+    company_column: str = BADGE_FEATURES.company_column,
 ) -> DataFrame:
     """Form each event's groups by shared interests, nudging colleagues apart, then halve the listed ones.
 
+    Every column of the attendees whose name contains ``topic_prefix`` counts, unless it is ignored.
     ``groups_to_split`` applies to every event; without it, each event's list in the calendar is used.
     Writes ``grouped_attendees`` and ``group_sizes``, whose ``stage`` is before or after splitting.
     """
-    spec = FeatureSpec(ignored_topics=ignored_topics, company_scaling=company_scaling, company_labels=company_labels)
+    spec = FeatureSpec(topic_prefix, ignored_topics, company_column, company_scaling, company_labels)
     listed = read_table(spark, data_dir, "event_calendar") if groups_to_split is None else groups_to_split
-    grouped = grouping.form_groups(_read_attendees(spark, data_dir), listed, k, spec, spectral=spectral)
+    attendees = read_table_as_stored(spark, data_dir, "attendees")
+    grouped = grouping.form_groups(attendees, listed, k, spec, spectral=spectral)
     with OutputFolder(spark, output_dir, "discussion_groups").commit() as commit:
         grouped = commit.replace("grouped_attendees", grouped)
         stages = grouped.selectExpr(
@@ -47,32 +52,30 @@ def discussion_groups(
 
 def kmeans_groups(spark: SparkSession, data_dir: str, k: int = grouping.GROUP_COUNT) -> DataFrame:
     """Cluster each event's attendees, as a preview for choosing the groups to split."""
-    attendees = _read_attendees(spark, data_dir)
-    described = attendees.select("attendee_id", "event_id", "company", *BADGE_FEATURES.topics(attendees))
-    return grouping.cluster_attendees(described, k).select("attendee_id", "event_id", "cluster_no")
+    clustered = grouping.cluster_attendees(read_table_as_stored(spark, data_dir, "attendees"), k)
+    return clustered.select("attendee_id", "event_id", "cluster_no")
 
 
 def balanced_groups(spark: SparkSession, data_dir: str, max_size: int = 8) -> DataFrame:
     """Form equal-sized groups that share interests and spread colleagues out, with no splitting by hand."""
-    return grouping.balance_groups(_read_attendees(spark, data_dir), max_size)
+    return balance_groups(_read_attendees(spark, data_dir), max_size)
 
 
 def company_family_groups(spark: SparkSession, data_dir: str, max_size: int = 8) -> DataFrame:
     """Form balanced groups that also part colleagues whose badges spell their company differently."""
     attendees = _read_attendees(spark, data_dir)
     tidied = materialize(with_canonical_company(attendees, company_families(attendees)))
-    return grouping.balance_groups(tidied, max_size)
+    return balance_groups(tidied, max_size)
 
 
 def grouping_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each host's own groups beside k-means and balanced groups of the same people."""
     seated = _read_attendees(spark, data_dir).where("host_group IS NOT NULL")
+    key = ["attendee_id", "event_id"]
     scores = {
         "host": groups.score_grouping(seated),
-        "kmeans": groups.score_grouping(materialize(grouping.cluster_attendees(seated)), "cluster_no"),
-        "balanced": groups.score_grouping(
-            materialize(seated.join(grouping.balance_groups(seated), ["attendee_id", "event_id"])), "group_no"
-        ),
+        "kmeans": groups.score_grouping(materialize(seated.join(grouping.cluster_attendees(seated), key)), "cluster_no"),
+        "balanced": groups.score_grouping(materialize(seated.join(balance_groups(seated), key)), "group_no"),
     }
     return reduce(DataFrame.union, (rows.select(F.lit(name).alias("method"), "*") for name, rows in scores.items()))
 
@@ -126,9 +129,7 @@ def company_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each event's attendees on a two-dimensional map of their interests, for inspecting the groups."""
-    placed = grouping.with_map_coordinates(_read_attendees(spark, data_dir))
-    label = full_name("first_name", "last_name").alias("label")
-    return placed.select("attendee_id", "event_id", label, "host_group", "x", "y")
+    return grouping.labelled_map(_read_attendees(spark, data_dir), "host_group")
 
 
 def group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

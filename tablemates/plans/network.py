@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemates.models.balancing import balance_groups
 from tablemates.models.circles import find_circles
-from tablemates.models.grouping import balance_groups
 from tablemates.operators import network
 from tablemates.operators.features import FeatureSpec
 from tablemates.scaling.joins import skew_join

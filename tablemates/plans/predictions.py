@@ -11,7 +11,6 @@ from tablemates.models.attendance import TurnoutModel, bookings_with_outcome
 from tablemates.models.logistic import LogisticModel
 from tablemates.operators.linkage import near_name_matches
 from tablemates.operators.members import member_profiles
-from tablemates.operators.responses import Vocabulary
 from tablemates.plans.inputs import (
     read_dated_lines,
     read_events,
@@ -30,8 +29,7 @@ def interest_segments(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes each segment's size and topic percentages to ``segments``.
     """
     people = materialize(read_interests(spark, data_dir))
-    vocabulary = Vocabulary(read_table(spark, data_dir, "survey_responses"))
-    segmented = materialize(segments.segment_people(people, vocabulary, k))
+    segmented = materialize(segments.segment_people(people, k))
     output = OutputFolder(spark, output_dir, "interest_segments")
     output.publish(segments=segments.describe_segments(segmented))
     placed = segments.with_distance_to_segment(segmented, output.read("segments"))

@@ -3,33 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemates.functions.topics import topic_tokens
 from tablemates.operators import interests
-from tablemates.operators.responses import Vocabulary, current_responses, describe_vocabulary, profile_layout
+from tablemates.operators.responses import (
+    current_responses,
+    describe_vocabulary,
+    list_topics,
+    profile_layout,
+    with_indicators,
+    with_topic_columns,
+)
 from tablemates.plans.inputs import read_events, read_interests, read_subscribers
 from tablemates.scaling.lineage import materialize
-from tablemates.session import session_settings
 from tablemates.sources.output import OutputFolder
 from tablemates.sources.tables import read_table
 
 
 def all_responses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, exact_names: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, long_layout: bool = False
 ) -> DataFrame:
     """Turn every response into 0/1 indicators over the topics found in the data.
 
-    Writes ``responses`` with a column ``Topic: <token>`` per token. With ``exact_names``, two such
-    names may differ only in case, and Spark then reads the table under ``spark.sql.caseSensitive``;
-    without, the later spellings are numbered.
+    Writes ``responses`` with a column ``Topic: <token>`` for every token or, if ``long_layout`` is asked for,
+    with each response's tokens in the one array ``topic_tokens``.
     """
     responses = _read_responses(spark, data_dir).withColumn("email_address", F.lower("email_address"))
-    vocabulary = Vocabulary(responses)
-    with _column_names(spark, exact_names):
-        OutputFolder(spark, output_dir, "all_responses").publish(responses=vocabulary.widen(responses))
-    return vocabulary.with_indicators(responses.drop("remarks"))
+    table, vocabulary = _with_topics(responses, responses, long_layout)
+    OutputFolder(spark, output_dir, "all_responses").publish(responses=table)
+    return with_indicators(responses.drop("remarks"), vocabulary)
 
 
 def latest_responses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, exact_names: bool = True
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, long_layout: bool = False
 ) -> DataFrame:
     """Publish one current interest profile per address: its newest response.
 
@@ -37,10 +42,10 @@ def latest_responses(
     superseded answers stays as a column of zeros.
     """
     responses = _read_responses(spark, data_dir)
-    vocabulary, current = Vocabulary(responses), materialize(current_responses(responses))
-    with _column_names(spark, exact_names):
-        OutputFolder(spark, output_dir, "latest_responses").publish(profiles=profile_layout(vocabulary.widen(current)))
-    return vocabulary.with_indicators(current).select(
+    current = materialize(current_responses(responses))
+    table, vocabulary = _with_topics(current, responses, long_layout)
+    OutputFolder(spark, output_dir, "latest_responses").publish(profiles=profile_layout(table))
+    return with_indicators(current, vocabulary).select(
         "email_address", "first_name", "last_name", "survey_timestamp", "response_id", "indicators", "n_topics"
     )
 
@@ -90,12 +95,16 @@ def response_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def topics_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every answer beside one 0/1 column per topic."""
     answers = _read_responses(spark, data_dir).select("response_id", "topics")
-    return Vocabulary(answers).widen(answers)
+    return with_topic_columns(answers, list_topics(answers))
 
 
 def _read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "survey_responses")
 
 
-def _column_names(spark: SparkSession, case_sensitive: bool):
-    return session_settings(spark, {"spark.sql.caseSensitive": str(case_sensitive).lower()})
+def _with_topics(rows: DataFrame, responses: DataFrame, long_layout: bool) -> tuple[DataFrame, list[str] | DataFrame]:
+    """``rows`` with their topics in the wanted layout, and the vocabulary of all ``responses``."""
+    if long_layout:
+        return rows.withColumn("topic_tokens", topic_tokens("topics")), responses
+    topics = list_topics(responses)
+    return with_topic_columns(rows, topics), topics

@@ -8,7 +8,7 @@ nearly empty passes. A hub costs one partial aggregate and is never listed in on
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,8 @@ def with_component(frame: DataFrame, node: Column, edges: DataFrame, name: str)
     return relabel(frame.withColumn(name, node), name, connected_components(edges))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Map every ``node`` linked to another by the edges ``(a, b)`` to its component's ``label``."""
+def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame] = write_scratch_table) -> DataFrame:
+    """Map every ``node`` linked to another by the edges ``(a, b)`` to its component's ``label``, and ``store`` that."""
     edges_per_task = EDGES_PER_ROW * max_group_rows(edges.sparkSession)
     with Scratch() as scratch:
         merges = []
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = _lowest_in_tasks(links.coalesce(1), len(merges))
         while merges:
             labels = relabel(merges.pop(), "label", labels)
-        return write_scratch_table(labels)
+        return store(labels)
 
 
 def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:

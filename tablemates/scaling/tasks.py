@@ -12,6 +12,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tablemates.scaling.joins import skew_join, with_group_totals
 from tablemates.session import shuffle_partitions
 
+PAIR_BLOCK_ROWS = 500
+
 
 def spread(frame: DataFrame, by: Sequence[str]) -> DataFrame:
     """Partition by a key over all shuffle partitions, ahead of work that is heavy for its bytes.
@@ -59,6 +61,18 @@ def with_tiles(frame: DataFrame, by: Sequence[str], member: str, block_rows: int
     )
 
 
+def pairs_in_tiles(frame: DataFrame, by: Sequence[str], member: str) -> DataFrame:
+    """The structs ``a`` and ``b`` of every two rows of a group, lower ``member`` first, made in tiles of bounded size.
+
+    This is for results that are pairs by definition; a large group's pairs come from many tasks.
+    """
+    tiled = with_tiles(frame.withColumn("_row", F.struct("*")), by, member, PAIR_BLOCK_ROWS)
+    tiled = spread(tiled.select(*by, "tile", "block", "_row"), [*by, "tile"])
+    a, b = (tiled.toDF(*by, "tile", f"block_{side}", side) for side in "ab")
+    paired = a.join(b.hint("merge"), [*by, "tile"]).where("block_a != block_b OR tile[0] = tile[1]")
+    return paired.where(F.col("a")[member] < F.col("b")[member]).select(*by, "a", "b")
+
+
 def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], member: str, block_rows: int) -> DataFrame:
     """An inner join for keys that repeat on both sides, where a hot key's output dwarfs its input.
 

@@ -58,8 +58,8 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def max_topic_columns(spark: SparkSession) -> int:
-    """The largest vocabulary that is collected and turned into one column per topic."""
-    return int(spark.conf.get(MAX_TOPIC_COLUMNS, "1000"))
+    """The most topic columns that a table may have; a job that would need more stops with an error."""
+    return int(spark.conf.get(MAX_TOPIC_COLUMNS, "100000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -338,13 +338,24 @@ def contact_circles(result: pa.Table, tables: Tables) -> None:
     seats = seats[seats.groupby("email_address").event_id.transform("nunique") >= 2]
     seats = seats.assign(others=seats.groupby(room).event_id.transform("size") - 1).query("others > 0")
     assert sorted(result["email_address"].to_pylist()) == sorted(set(seats.email_address))
-    for circle_id, circle in seats.merge(result.to_pandas()).groupby("circle_id"):
+    seats = seats.merge(result.to_pandas())
+    _check_nobody_would_move(seats, room)
+    for circle_id, circle in seats.groupby("circle_id"):
         inside = (circle.groupby(room).event_id.transform("size") - 1) / circle.others
         assert inside.mean() > 0.5 and np.allclose(circle.cohesion, inside.mean())
         assert np.allclose(circle.inside_share, inside.groupby(circle.email_address).transform("mean"))
         assert circle_id == circle.email_address.min() and set(circle.circle_size) == {circle.email_address.nunique()}
 
 
+def _check_nobody_would_move(seats: pd.DataFrame, room: list[str]) -> None:
+    """Nobody meets more of another circle, in the rooms that it alone leads, than of their own."""
+    present = seats.groupby([*room, "circle_id"]).size().rename("n").reset_index()
+    leaders = present[present.n == present.groupby(room).n.transform("max")].drop_duplicates(room, keep=False)
+    led = seats.merge(leaders.rename(columns={"circle_id": "leader"})).query("leader != circle_id")
+    elsewhere = (led.n / led.others).groupby([led.email_address, led.leader]).sum().groupby(level=0).max()
+    assert (elsewhere <= seats.groupby("email_address").inside_share.sum()[elsewhere.index] + 1e-6).all()
+
+
 def people_with_vectors(result: pa.Table, tables: Tables) -> tuple[pd.DataFrame, np.ndarray]:
     interests = dict(tables.rows(f"SELECT email_address, interests FROM ({CURRENT_RESPONSES})"))
     people, vocabulary = result.to_pandas(), [topic for (topic,) in tables.rows(VOCABULARY)]

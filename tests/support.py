@@ -1,6 +1,6 @@
 """Helpers for writing small tables and comparing results."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
@@ -12,7 +12,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from tablemates.session import MAX_GROUP_ROWS
 from tablemates.sources import files
@@ -115,6 +116,26 @@ def stopped_before_commit(number: int = 1) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def recorded_plans() -> Iterator[dict[SparkSession, list[str]]]:
+    """Gather, by session, the plan of every frame that is written or checkpointed inside the block."""
+    plans, write, checkpoint = defaultdict(list), DataFrameWriter.parquet, ClassicFrame.checkpoint
+
+    def recording(method, frame_of_caller):
+        def call(caller, *arguments, **options):
+            frame = frame_of_caller(caller)
+            plans[frame.sparkSession].append(frame._jdf.queryExecution().executedPlan().toString())
+            return method(caller, *arguments, **options)
+
+        return call
+
+    with (
+        mock.patch.object(DataFrameWriter, "parquet", recording(write, lambda writer: writer._df)),
+        mock.patch.object(ClassicFrame, "checkpoint", recording(checkpoint, lambda frame: frame)),
+    ):
+        yield plans
+
+
 def table_of(spark, table: str, records: list[dict]) -> DataFrame:
     """A DataFrame in the schema of an input table; missing values are null."""
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema(table)), SCHEMAS[table])

@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablemates.models.balancing import balance_groups, swap_while_better
 from tablemates.models.circles import find_circles
-from tablemates.models.grouping import cluster_attendees, form_groups
+from tablemates.models.grouping import form_groups
 from tablemates.operators.features import SURVEY_FEATURES, FeatureSpec, room_distances, with_company_spread
 from tablemates.operators.groups import colleague_mixing, topic_shares
 from tablemates.operators.network import rank_connectors, repeated_meetings
 from tablemates.operators.splitting import halve_groups, halve_until_fit
+from tablemates.scaling.tasks import pairs_in_tiles
+from tablemates.session import MAX_GROUP_ROWS, session_settings
 from tests.support import frame_of, rows
 
 
@@ -81,7 +84,7 @@ def test_planted_profiles_become_groups(spark, spectral):
     topics = {f"Topic: No. {topic}": [int(i % 3 == topic) for i in range(30)] for topic in range(3)}
     attendees = event_of(spark, Company=list("ABCDE") * 6, **topics, **{"Topic: Online risk": [0, 1] * 15})
     grouped = form_groups(attendees, [1], k=3, spec=SURVEY_FEATURES, spectral=spectral)
-    assert grouped.columns == [*attendees.columns[:-1], "cluster_no", "group_no"]
+    assert grouped.columns == [*attendees.columns[:-1], "company_dissimilarity", "cluster_no", "group_no"]
     found = rows(grouped)
     assert len({(row[0] % 3, row[-2]) for row in found}) == 3
     assert Counter(row[-1] for row in found) == {1: 5, 2: 5, 3: 10, 4: 10}
@@ -91,7 +94,7 @@ def test_other_columns_of_any_type_pass_through_clustering(spark):
     attendees = event_of(spark, company=["A", "B"], topic_a=[0, 1]).selectExpr(
         "*", "map('k', company) AS m", "TIMESTAMP '2021-03-14 09:30:00Z' AS t", "array(1.5, NULL) AS a", "(1, '') AS s"
     )
-    assert rows(cluster_attendees(attendees).drop("cluster_no")) == rows(attendees)
+    assert rows(form_groups(attendees).select(attendees.columns)) == rows(attendees)
 
 
 def test_more_company_scaling_parts_more_colleagues(spark):
@@ -99,7 +102,7 @@ def test_more_company_scaling_parts_more_colleagues(spark):
     attendees = event_of(spark, company=list("ABCDEFGH") * 5, **topics)
 
     def together(scaling):
-        clustered = cluster_attendees(attendees, spec=FeatureSpec(company_scaling=scaling))
+        clustered = form_groups(attendees, spec=FeatureSpec(company_scaling=scaling))
         return colleague_mixing(clustered, "cluster_no").first().pairs_together
 
     assert together(0) == 80 and together(2) < 20
@@ -122,6 +125,34 @@ def test_a_huge_room_and_an_ever_present_address_cause_no_pairing(spark):
     assert rows(ranked) == [(size, size, pytest.approx(1))]
 
 
+def test_a_crowd_that_shares_two_rooms_is_ranked_without_pairing_it(spark):
+    size = 30_000
+    attendees = spark.range(size).selectExpr(
+        "string(id) AS email_address", "explode(array(1, 2)) AS event_id", "1 AS room_id", "'' AS company"
+    )
+    ranked = rank_connectors(attendees).groupBy("n_contacts", "score").count()
+    assert rows(ranked) == [(size - 1, pytest.approx(1 / size), size)]
+
+
+def test_the_pairs_of_a_crowd_come_from_many_tasks(spark):
+    crowd = spark.range(2000).selectExpr("id div 2000 AS rooms", "id AS person")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        per_task = [n for _, n in rows(pairs_in_tiles(crowd, ["rooms"], "person").groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2000 * 1999 // 2 and max(per_task) < 0.3 * sum(per_task)
+
+
+@pytest.mark.parametrize("max_rows", ["16", "10000"])
+def test_a_swap_between_any_two_groups_is_found(spark, max_rows):
+    # Dealt in id order, each of five groups is of one mind, but for one pair that sits in each other's group.
+    minds = [person % 5 for person in range(40)]
+    minds[0], minds[2] = minds[2], minds[0]
+    attendees = event_of(spark, company=[""] * 40, **{f"topic_{t}": [int(mind == t) for mind in minds] for t in range(5)})
+    with session_settings(spark, {MAX_GROUP_ROWS: max_rows}):
+        groups = np.array([group for *_, group in rows(balance_groups(attendees))]) - 1
+    assert len(set(zip(minds, groups))) == 5
+    assert (swap_while_better(np.eye(5)[minds], groups, np.arange(40), np.ones(40)) == groups).all()
+
+
 def test_circles_survive_one_event_that_everyone_attends(spark):
     # Made up: three clubs of six, who meet four times among themselves, one member missing each time.
     seats = [(f"{club}-{i}", 10 * club + night) for club in (1, 2, 3) for i in range(6) for night in {0, 1, 2, 3} - {i}]

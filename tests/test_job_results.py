@@ -10,12 +10,13 @@ import pyarrow as pa
 import pytest
 
 from tablemates.jobs import all_jobs
-from tablemates.session import MAX_TOPIC_COLUMNS, session_settings
+from tablemates.session import session_settings
 from tablemates.streaming import final_state_sql
 from tests import laws
-from tests.support import CLUSTER_SCALE, Tables, assert_same_rows
+from tests.support import CLUSTER_SCALE, Tables, assert_same_rows, recorded_plans
 
 JOBS = all_jobs()
+FORBIDDEN_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 FINAL_STATES = {
     "stream_latest_responses": final_state_sql.CURRENT_PROFILES,
     "stream_topic_counts": final_state_sql.TOPIC_COUNTS,
@@ -51,7 +52,6 @@ SIZE_AWARE_JOBS = [
     "stream_order_survey_followup",
     "topic_changes",
 ]
-VOCABULARY_JOBS = ["all_responses", "event_preparation_run", "interest_segments", "latest_responses"]
 
 # Per scenario: the tables, the session settings, and the jobs that run even without --exhaustive.
 SCENARIOS = {
@@ -59,12 +59,11 @@ SCENARIOS = {
     "ordinary": ("small", {}, MAIN_JOBS),
     "empty": ("empty", {}, MAIN_JOBS),
     "hot_groups": ("awkward", CLUSTER_SCALE, SIZE_AWARE_JOBS),
-    "many_topics": ("awkward", {MAX_TOPIC_COLUMNS: "3"}, VOCABULARY_JOBS),
 }
 CASES = [
     pytest.param(scenario, name, marks=[] if name in always else [pytest.mark.exhaustive])
     for scenario, (*_, always) in SCENARIOS.items()
-    for name in (always if scenario == "many_topics" else JOBS)
+    for name in JOBS
 ]
 
 
@@ -83,28 +82,31 @@ def check_result(name: str, result: pa.Table, tables: Tables) -> None:
         getattr(laws, name)(result, tables)
 
 
-def run_and_check(spark, name: str, tables: Tables, settings: dict[str, str]) -> None:
+def run_and_check(spark, name: str, tables: Tables, settings: dict[str, str], plans: dict) -> None:
     session = spark.newSession()
     with session_settings(session, settings):
         result = JOBS[name](session, tables.path)
         check_result(name, result.toArrow(), Tables(Path(tables.path)))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    for plan in [result._jdf.queryExecution().executedPlan().toString(), *plans.pop(session, [])]:
+        assert not re.search(FORBIDDEN_STEPS, plan)
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """The selected cases, running side by side because each alone leaves most cores idle; streams in turn."""
-    with ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
+    with recorded_plans() as plans, ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
 
         def start(scenario: str, name: str):
             tables, settings, _ = SCENARIOS[scenario]
             pool = streams if name in FINAL_STATES else batches
-            return (scenario, name), pool.submit(run_and_check, spark, name, request.getfixturevalue(tables), settings)
+            arguments = spark, name, request.getfixturevalue(tables), settings, plans
+            return (scenario, name), pool.submit(run_and_check, *arguments)
 
         yield dict(start(**item.callspec.params) for item in request.session.items if "outcomes" in item.fixturenames)
         for pool in (batches, streams):
             pool.shutdown(cancel_futures=True)
+    # What is left was written by micro-batches, which have sessions of their own.
+    assert not [plan for written in plans.values() for plan in written if re.search(FORBIDDEN_STEPS, plan)]
 
 
 @pytest.mark.parametrize(("scenario", "name"), CASES)

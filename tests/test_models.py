@@ -4,76 +4,95 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablemates.models import kmeans
+from tablemates.functions.vectors import sparse_vector
+from tablemates.models import lloyd
 from tablemates.models.attendance import TurnoutModel, bookings_with_outcome
+from tablemates.models.kmeans import kmeans_per_group
 from tablemates.models.logistic import LogisticModel
-from tablemates.models.small_kmeans import cluster_labels
-from tablemates.models.spectral import spectral_embedding
+from tablemates.models.spectral import with_spectral_labels
 from tablemates.plans import predictions
 from tablemates.plans.inputs import read_dated_lines
 from tablemates.plans.orders_sql import DATED_LINES, LABELLED_EVENTS
+from tablemates.session import MAX_GROUP_ROWS, session_settings
 from tablemates.sources.output import OutputFolder
 from tablemates.sources.tables import read_table
 from tests import laws
 from tests.awkward_tables import awkward_tables
 from tests.support import Tables, assert_same_rows, frame_of, rows
 
-repeatable = settings(deadline=None, derandomize=True, database=None)
 
+def cluster(spark, groups: list[np.ndarray], k, weights: list[np.ndarray] | None = None) -> list[np.ndarray]:
+    """The k-means labels of each group of vectors. ``k`` may be a column over the group's ``number``."""
+    numbers = np.repeat(range(len(groups)), [len(group) for group in groups])
+    weights = np.concatenate(weights) if weights else np.ones(len(numbers))
+    vectors = [vector for group in groups for vector in group.astype(float).tolist()]
+    points = frame_of(spark, row=range(len(numbers)), number=numbers, dense=vectors, weight=weights).repartition(3)
+    points = points.withColumn("features", sparse_vector("dense"))
+    labels = kmeans_per_group(points, ["number"], k, 888, F.col("weight")).toArrow().sort_by("row")["cluster_no"]
+    return [labels.to_numpy()[numbers == number] for number in range(len(groups))]
 
-@repeatable
-@given(st.lists(st.tuples(st.booleans(), st.booleans(), st.integers(0, 9)), min_size=1, max_size=40), st.integers(1, 7))
-def test_kmeans_ends_with_everyone_nearest_to_their_own_mean(people, k):
-    vectors = np.array(people) * [1, 1, 0.1]
-    labels = cluster_labels(vectors, np.ones(len(people)), k, seed=888)
-    assert laws.count_misplaced(vectors, labels + 1, k) == 0
-    assert (cluster_labels(vectors[::-1], np.ones(len(people)), k, seed=888) == labels[::-1]).all()
 
-
-def test_a_group_is_clustered_alike_alone_and_in_a_batch():
+def test_kmeans_ends_with_everyone_nearest_to_their_own_mean_in_any_order(spark):
     random = np.random.default_rng(1)
-    groups = random.permutation(np.arange(40).repeat(np.arange(1, 41)))
-    vectors, weights = random.integers(2, size=(len(groups), 6)), random.integers(1, 4, len(groups))
-    together = cluster_labels(vectors, weights, 5, 888, groups)
-    for own in groups == np.arange(40)[:, None]:
-        assert (together[own] == cluster_labels(vectors[own], weights[own], 5, 888)).all()
+    groups = [random.integers([2, 2, 10], size=(random.integers(1, 41), 3)) * [1, 1, 0.1] for _ in range(140)]
+    k = F.col("number") % 7 + 1
+    backwards = cluster(spark, [group[::-1] for group in groups], k)
+    for number, labels in enumerate(cluster(spark, groups, k)):
+        assert laws.count_misplaced(groups[number], labels, number % 7 + 1) == 0
+        assert (labels == backwards[number][::-1]).all()
 
 
-def test_large_groups_settle_from_poor_first_centres(spark, cluster_scale, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_POINTS", 4)
+def test_a_group_gets_the_same_clusters_in_one_task_and_across_many(spark):
+    random = np.random.default_rng(1)
+    blobs = (random.normal(size=(200, 2)) + 4 * random.integers(2, size=(200, 2))).round(3)
+    groups = [blobs, np.eye(2).repeat(20, 0), np.eye(30), random.integers(2, size=(150, 6)), np.zeros((15, 2)), np.eye(3)]
+    weights = [random.integers(1, 4, len(group)) for group in groups]
+    results = []
+    for limit in (12, 10**9):
+        with session_settings(spark, {MAX_GROUP_ROWS: str(limit)}):
+            results.append(cluster(spark, groups, 4, weights))
+    for vectors, weight, across, within in zip(groups, weights, *results):
+        assert (across == within).all()
+        assert laws.count_misplaced(vectors.repeat(weight, 0), across.repeat(weight), 4) == 0
+
+
+@pytest.mark.parametrize("limit", ["12", "1000"])
+def test_an_unsettled_clustering_is_an_error(spark, monkeypatch, limit):
+    monkeypatch.setattr(lloyd, "MAX_STEPS", 2)
+    with session_settings(spark, {MAX_GROUP_ROWS: limit}), pytest.raises(Exception, match="did not settle"):
+        cluster(spark, [np.eye(20)], 4)
+
+
+def test_spectral_labels_cut_no_worse_than_a_dense_solution(spark):
     random = np.random.default_rng(1)
-    blobs = random.normal(size=(300, 2)) + 4 * random.integers(2, size=(300, 2))
-    groups = {"blobs": blobs, "two": np.eye(2).repeat(20, 0)}
-    names, vectors = zip(*((name, vector) for name, group in groups.items() for vector in group.tolist()))
-    result = kmeans.kmeans_per_group(frame_of(spark, name=names, features=vectors), ["name"], 4, seed=1).toPandas()
-    assert len(result) == len(names)
-    for _, group in result.groupby("name"):
-        assert laws.count_misplaced(np.stack(group.features), group.cluster_no, 4) == 0
-
-
-def test_an_emptied_cluster_is_refilled(spark, monkeypatch):
-    first_centres = kmeans._first_centres
-    one_far = F.lit([[0.0], [5.0], [1000.0]])
-    monkeypatch.setattr(kmeans, "_first_centres", lambda *args: first_centres(*args).withColumn("centres", one_far))
-    result = kmeans.kmeans_overall(frame_of(spark, features=[[0.0], [1.0], [5.0], [9.0]]), 3, seed=1).toPandas()
-    assert laws.count_misplaced(np.stack(result.features), result.cluster_no, 3) == 0
-
-
-@repeatable
-@given(st.lists(st.sampled_from([1, 1, 1, 2, 3, 7]), min_size=2, max_size=9))
-def test_the_embedding_holds_the_leading_eigenvectors_of_the_dense_graph(company_sizes):
-    companies = np.repeat(range(len(company_sizes)), company_sizes)
-    affinity = (companies[:, None] != companies).astype(float)
-    roots = np.sqrt(affinity.sum(axis=1))
-    normalised = affinity / roots / roots[:, None]
-    leading = np.linalg.eigvalsh(normalised)[::-1][1 : len(company_sizes)]
-    vectors = spectral_embedding(companies, seed=888) * roots[:, None]
-    assert np.allclose(normalised @ vectors, vectors * leading)
-    assert np.allclose(vectors.T @ vectors, np.eye(len(leading)))
+    sizes = [random.choice([1, 1, 1, 1, 2, 2, 3, 5], random.integers(5, 20)) for _ in range(60)]
+    events = [np.repeat(range(len(own)), own) for own in sizes]
+    affinities = [(companies[:, None] != companies).astype(float) for companies in events]
+    embeddings = []
+    for affinity, own in zip(affinities, sizes):
+        roots = np.sqrt(affinity.sum(axis=1))[:, None]
+        embeddings.append(100 * np.linalg.eigh(affinity / roots / roots.T).eigenvectors[:, -len(own) :] / roots)
+    dense = cluster(spark, embeddings, F.lit([len(own) for own in sizes])[F.col("number").cast("int")])
+
+    def normalised_cut(affinity: np.ndarray, labels: np.ndarray) -> float:
+        return sum(affinity[own][:, ~own].sum() / affinity[own].sum() for own in labels == np.unique(labels)[:, None])
+
+    numbers = np.repeat(range(len(events)), [len(companies) for companies in events])
+    attendees = frame_of(spark, attendee_id=range(len(numbers)), event_id=numbers, company=np.concatenate(events))
+    labels = with_spectral_labels(attendees).toArrow().sort_by("attendee_id")["spectral_label"].to_numpy()
+    for number, affinity in enumerate(affinities):
+        assert normalised_cut(affinity, labels[numbers == number]) <= normalised_cut(affinity, dense[number]) + 1e-9
+
+
+def test_no_colleagues_share_a_spectral_label_at_a_small_or_a_large_event(spark):
+    attendees = spark.range(5050).selectExpr(
+        "id AS attendee_id", "int(id < 50) AS event_id", "if(id < 50, id % 10, id % 100) AS company"
+    )
+    by_event = with_spectral_labels(attendees).groupBy("event_id")
+    counts = by_event.agg(F.count_distinct("spectral_label"), F.count_distinct("company", "spectral_label"))
+    assert rows(counts) == [(0, 100, 5000), (1, 10, 50)]
 
 
 def test_one_class_gives_the_smoothed_base_rate(spark):

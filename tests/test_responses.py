@@ -6,10 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tablemates.functions.dates import survey_time
+from tablemates.functions.text import exact_names
 from tablemates.operators.interests import frequent_bundles
-from tablemates.plans.responses import all_responses, latest_responses
+from tablemates.operators.responses import VocabularyTooLargeError
+from tablemates.plans.predictions import interest_segments
+from tablemates.plans.responses import all_responses, latest_responses, topics_multi_hot
+from tablemates.plans.responses_sql import LATEST_RESPONSES
+from tablemates.session import MAX_TOPIC_COLUMNS, session_settings
 from tablemates.sources.output import OutputFolder
-from tests.support import Tables, frame_of, rows
+from tests.support import Tables, assert_same_rows, frame_of, rows
 
 TOPIC_COLUMNS = ["Topic: Fraud", "Topic: Fraud,Payments", "Topic: Payments", "Topic: U.S. `law`", "Topic: payments"]
 
@@ -49,11 +54,36 @@ def test_profile_table(spark, answers, tmp_path):
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
-def test_spellings_can_be_numbered_for_case_insensitive_readers(spark, answers, tmp_path):
-    all_responses(spark, answers.path, tmp_path, exact_names=False)
-    table = OutputFolder(spark, tmp_path).read("responses")
+def test_spellings_that_differ_in_case_are_read_back_apart(spark, answers, tmp_path):
+    all_responses(spark, answers.path, tmp_path)
+    table = OutputFolder(spark.newSession(), tmp_path).read("responses")
     assert table.columns[-5:] == [*TOPIC_COLUMNS[:-1], "Topic: payments (2)"]
+    assert exact_names(table)[-5:] == TOPIC_COLUMNS
     assert rows(table.where("`Topic: payments (2)` = 1").select("response_id")) == [(2,)]
+    assert rows(table.where("`Topic: Payments` = 1").select("response_id")) == [(5,)]
+
+
+def test_every_token_of_a_large_vocabulary_counts(spark, tmp_path):
+    tokens = [f"write-in {number:04d}" for number in range(1500)]
+    sent = [("old@example.com", ", ".join(tokens)), *((f"{token}@example.com", token) for token in tokens[-4:])]
+    sent.append(("old@example.com", tokens[700]))
+    responses = [{"response_id": n, "email_address": address, "topics": text} for n, (address, text) in enumerate(sent)]
+    tables, columns = Tables.write(tmp_path, survey_responses=responses), [f"Topic: {token}" for token in tokens]
+    for job, table, ones in ((all_responses, "responses", 1505), (latest_responses, "profiles", 5)):
+        job(spark, tables.path, tmp_path / table)
+        written = pq.read_table(OutputFolder(spark, tmp_path / table).folders(table)[0], columns=columns)
+        assert written.to_pandas().to_numpy().sum() == ones
+    assert topics_multi_hot(spark, tables.path).columns[2:] == columns
+    assert rows(interest_segments(spark, tables.path).drop("email_address")) == [(n, 0) for n in range(1, 6)]
+
+
+def test_too_many_columns_stop_a_job_unless_the_long_layout_is_asked_for(spark, answers, tmp_path):
+    with session_settings(spark, {MAX_TOPIC_COLUMNS: "3"}):
+        with pytest.raises(VocabularyTooLargeError, match=MAX_TOPIC_COLUMNS):
+            latest_responses(spark, answers.path, tmp_path)
+        assert OutputFolder(spark, tmp_path).tables() == []
+        assert_same_rows(latest_responses(spark, answers.path, tmp_path, long_layout=True), answers.sql(LATEST_RESPONSES))
+    assert rows(OutputFolder(spark, tmp_path).read("profiles").where("response_id = 2").select("topic_tokens")) == [(["payments"],)]
 
 
 def test_a_bundle_at_exactly_the_minimum_support_counts(spark):

@@ -14,11 +14,11 @@ from tablemates.plans.orders import event_orders
 from tablemates.scaling.components import connected_components
 from tablemates.scaling.edit_join import edit_join
 from tablemates.scaling.joins import with_group_totals
-from tablemates.scaling.lineage import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from tablemates.scaling.lineage import CHECKPOINT_SETTING, Scratch, scratch_folder, shared_folder
 from tablemates.scaling.ordered import with_position, with_previous, with_total_before
 from tablemates.scaling.ranking import top_per_group
 from tablemates.scaling.tasks import salted_join
-from tablemates.session import session_settings
+from tablemates.session import MAX_GROUP_ROWS, session_settings
 from tests.laws import components, edit_distance
 from tests.support import assert_same_rows, frame_of, rows
 
@@ -78,7 +78,7 @@ def test_components_of_long_chains_and_hubs(spark):
     edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1300))]
     edges += [tuple(random.sample(range(2000, 2400), 2)) for _ in range(200)]
     a, b = zip(*edges)
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+    with session_settings(spark, {MAX_GROUP_ROWS: "3"}):
         labels = connected_components(frame_of(spark, a=a, b=b)).toArrow().to_pandas()
     assert set(labels.groupby("label").node.agg(frozenset)) == components({*a, *b}, edges)
 
@@ -109,6 +109,18 @@ def test_filters_and_nested_columns_reach_the_scan(spark, small):
         assert "price_cents" not in executed_plan(event_orders(spark, small.path))
 
 
+def test_a_loop_frees_its_own_superseded_tables_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    table, shared = spark.read.parquet(str(tmp_path / "input")), Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("tablemates-*"))
+    with Scratch() as scratch:
+        for _ in range(3):
+            table = scratch.write(table.selectExpr("id + 1 AS id"), replaces=table)
+            assert len(set(shared.glob("tablemates-*")) - before) == 1
+        assert rows(table) == [(3,), (4,), (5,)]
+    assert set(shared.glob("tablemates-*")) == before and (tmp_path / "input").exists()
+
+
 def session_with(master: str, setting: str | None) -> Mock:
     """A stand-in for a session that has no checkpoint folder yet."""
     return Mock(conf={CHECKPOINT_SETTING: setting}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
