@@ -14,6 +14,7 @@ PROFILE_FIELDS = (
 )
 FIELD_TAGS = {column: tag for column, tag, _ in PROFILE_FIELDS}
 FIELD_DISPLAY_NAMES = {column: name for column, _, name in PROFILE_FIELDS}
+CHAPTER_TAG = "CHAPTER"
 SURVEY_TAG = FIELD_TAGS["survey_flag"]
 
 

@@ -5,9 +5,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The metadata key under which a numbered column keeps the name that it was meant to have.
 EXACT_NAME = "exact_name"
+# Accented Latin letters, and the plain letter of each.
+ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
+PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
 
 
 def quoted(name: str) -> str:
@@ -39,9 +43,10 @@ def with_exact_names(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return frame.toDF(*usable).select(*columns)
 
 
-def exact_names(frame: DataFrame) -> list[str]:
+def exact_names(table: DataFrame | StructType) -> list[str]:
     """The names that ``with_exact_names`` was given, and the plain name of any other column."""
-    return [field.metadata.get(EXACT_NAME, field.name) for field in frame.schema]
+    schema = table.schema if isinstance(table, DataFrame) else table
+    return [field.metadata.get(EXACT_NAME, field.name) for field in schema]
 
 
 def text_array(texts: Sequence[str]) -> Column:
@@ -66,6 +71,16 @@ def match_key(value: Column | str) -> Column:
     return F.when(text != "", F.lower(text))
 
 
+def folded(text: Column | str) -> Column:
+    """Only the letters and digits, in lower case and without accents; null if there are none."""
+    return non_empty(F.regexp_replace(F.translate(F.lower(text), ACCENTED, PLAIN), r"[^\p{L}\p{N}]", ""))
+
+
+def plain_address(text: Column | str) -> Column:
+    """The address in lower case, without spaces or a ``+tag``; null unless it looks like one."""
+    return F.when(as_column(text).contains("@"), F.regexp_replace(F.lower(text), r"\s|\+[^@]*+", ""))
+
+
 def full_name(first: Column | str, last: Column | str) -> Column:
     """First name, a space and last name; null if either is null."""
     return F.concat(first, F.lit(" "), last)

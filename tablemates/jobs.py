@@ -11,6 +11,7 @@ JOB_MODULES = (
     "plans.orders",
     "plans.events",
     "plans.responses",
+    "plans.answer_sheets",
     "plans.identity",
     "plans.audience",
     "plans.access",

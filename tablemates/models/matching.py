@@ -3,15 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemates.functions.text import non_empty
+from tablemates.functions.text import folded, plain_address
 from tablemates.models.logistic import LogisticModel
 from tablemates.scaling.joins import skew_join
 from tablemates.scaling.ranking import latest_per_key
 
-# Accented Latin letters, and the plain letter of each.
-ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
-PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
-
 
 def _likeness(a: str, b: str) -> str:
     """SQL for 1 if two texts are equal, falling to -1 if they share nothing; null if one is missing."""
@@ -48,11 +44,11 @@ MATCH_FEATURES = {
 def with_match_features(pairs: DataFrame, guests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the ``MATCH_FEATURES`` to rows of ``guest_id`` and ``member_id``; a missing side gives nulls."""
     person = [
-        _address("email_address").alias("address"),
-        *(_folded(column).alias(column) for column in ("first_name", "last_name", "company")),
+        plain_address("email_address").alias("address"),
+        *(folded(column).alias(column) for column in ("first_name", "last_name", "company")),
     ]
     typed = guests.select("guest_id", F.struct(*person).alias("guest"))
-    second_address = _address("email_address_2").alias("address_2")
+    second_address = plain_address("email_address_2").alias("address_2")
     listed = profiles.select("member_id", F.struct(*person, second_address).alias("member"))
     both = skew_join(skew_join(pairs, typed, "guest_id", "left"), listed, "member_id", "left")
     features = {name: F.expr(f"double({sql})") for name, sql in MATCH_FEATURES.items()}
@@ -74,13 +70,3 @@ def best_matches(pairs: DataFrame, model: LogisticModel) -> DataFrame:
     """Each guest's most probable pair, with the ``n_candidates`` that it was chosen from."""
     scored = score_matches(pairs, model)
     return latest_per_key(scored, ["guest_id"], ["match_probability", "member_id"], n_candidates=F.count("*"))
-
-
-def _folded(text: str) -> Column:
-    """Only the letters and digits, in lower case and without accents."""
-    return non_empty(F.regexp_replace(F.translate(F.lower(text), ACCENTED, PLAIN), r"[^\p{L}\p{N}]", ""))
-
-
-def _address(text: str) -> Column:
-    """The address without spaces or a ``+tag``; null unless it looks like one."""
-    return F.when(F.col(text).contains("@"), F.regexp_replace(F.lower(text), r"\s|\+[^@]*+", ""))

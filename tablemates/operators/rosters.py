@@ -97,6 +97,25 @@ def build_roster(event_orders: DataFrame, subscribers: DataFrame, interests: Dat
     return skew_join(holders, profiles, "member_id")
 
 
+def roster_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that were ``added``, ``removed`` or ``changed`` between two rosters, with their latest details."""
+    key = ["event_id", "member_id"]
+    details = [column for column in after.columns if column not in (*key, "n_orders")]
+    row = F.struct("n_orders", *details)
+    return (
+        before.select(*key, row.alias("old"))
+        .join(after.select(*key, row.alias("new")), key, "full")
+        .where("NOT old <=> new")
+        .selectExpr(
+            *key,
+            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind",
+            "coalesce(old.n_orders, 0) AS n_orders_before",
+            "coalesce(new.n_orders, 0) AS n_orders_after",
+            *(f"coalesce(new, old).{column} AS {column}" for column in details),
+        )
+    )
+
+
 def first_response_after(orders: DataFrame, responses: DataFrame, within_days: int = 7) -> DataFrame:
     """Per order, the buyer's earliest response from ``processed_at`` to ``within_days`` later.
 

@@ -1,6 +1,7 @@
 """Jobs that form, inspect and adjust discussion groups."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from tablemates.models import grouping
 from tablemates.models.balancing import balance_groups
 from tablemates.models.spectral import with_spectral_labels
 from tablemates.operators import features, groups, seating, splitting
-from tablemates.operators.features import BADGE_FEATURES, COMPANY_FEATURE, FeatureSpec
+from tablemates.operators.features import BADGE_FEATURES, COMPANY_FEATURE, SURVEY_FEATURES, FeatureSpec
 from tablemates.operators.linkage import company_families, with_canonical_company
+from tablemates.plans.inputs import read_chapter_profiles
 from tablemates.scaling.lineage import materialize
 from tablemates.sources.output import OutputFolder
 from tablemates.sources.tables import read_table, read_table_as_stored
@@ -50,6 +52,81 @@ def discussion_groups(
     return grouped.select("attendee_id", "event_id", "cluster_no", "group_no")
 
 
+def formed_group_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    groups_dir: str | None = None,
+    also_split: Sequence[int] = (),
+    topic_prefix: str = BADGE_FEATURES.topic_prefix,
+    company_column: str = BADGE_FEATURES.company_column,
+) -> DataFrame:
+    """Size, profile and map the groups of ``discussion_groups``, so that hosts can inspect them before seating people.
+
+    The groups are formed now, or taken from ``groups_dir``, the output of that job or of this one. Those in
+    ``also_split`` are halved without regrouping. One commit holds ``grouped_attendees``, ``group_sizes``,
+    ``topic_shares``, ``colleague_mixing`` and ``group_map``.
+    """
+    spec = FeatureSpec(topic_prefix, company_column=company_column)
+    if groups_dir:
+        grouped = OutputFolder(spark, groups_dir).read("grouped_attendees")
+        spec = replace(spec, ignored_topics=None)
+    else:
+        attendees = read_table_as_stored(spark, data_dir, "attendees")
+        grouped = grouping.form_groups(attendees, read_table(spark, data_dir, "event_calendar"), spec=spec)
+    if also_split:
+        halved = splitting.halve_groups(grouped, also_split, "group_no")
+        grouped = halved.withColumn("group_no", F.col("new_group")).select(*map(quoted, grouped.columns))
+    with OutputFolder(spark, output_dir, "formed_group_report").commit() as commit:
+        grouped = commit.replace("grouped_attendees", grouped)
+        sizes, shares, _, placed = commit.side_by_side(
+            commit.replace,
+            group_sizes=groups.count_groups(grouped, "group_no"),
+            topic_shares=groups.topic_shares(grouped, "group_no", spec),
+            colleague_mixing=groups.colleague_mixing(grouped, "group_no", spec),
+            group_map=grouping.labelled_map(grouped, "group_no", spec),
+        )
+    seat = ["attendee_id", "event_id", "group_no"]
+    profiled = groups.with_group_profile(grouped.select(*seat, spec.company), sizes, shares, spec)
+    return profiled.select(*seat, "group_size", "top_topic", "top_pct", "n_colleagues").join(placed, seat)
+
+
+def own_column_groups(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str | None = None,
+    id_column: str = "member_id",
+    within: str = "chapter",
+    topic_prefix: str = SURVEY_FEATURES.topic_prefix,
+    company_column: str = "Employer",
+    ignored_topics: Sequence[str] | None = SURVEY_FEATURES.ignored_topics,
+    company_scaling: float = SURVEY_FEATURES.company_scaling,
+    k: int = grouping.GROUP_COUNT,
+    groups_to_split: Sequence[int] = (),
+) -> DataFrame:
+    """Form groups from whatever topic and company columns a ``table`` of the input folder has.
+
+    Without a table it groups each chapter's subscribers by their survey profiles, write-ins included.
+    Writes ``grouped``, the table with its groups, and their ``group_sizes`` and ``topic_shares``.
+    """
+    spec = FeatureSpec(topic_prefix, ignored_topics, company_column, company_scaling)
+    people = read_table_as_stored(spark, data_dir, table) if table else read_chapter_profiles(spark, data_dir)
+    grouped = grouping.form_groups(people, groups_to_split, k, spec, id_column=id_column, within=within)
+    topics = spec.topics(people)
+    with OutputFolder(spark, output_dir, "own_column_groups").commit() as commit:
+        grouped = commit.replace("grouped", grouped)
+        seats = grouped.selectExpr(f"{quoted(within)} AS event_id", "group_no", *map(quoted, topics))
+        commit.side_by_side(
+            commit.replace,
+            group_sizes=groups.count_groups(seats, "group_no").withColumnRenamed("event_id", within),
+            topic_shares=groups.topic_shares(seats, "group_no", spec).withColumnRenamed("event_id", within),
+        )
+    n_topics = F.size(F.array_remove(spec.topic_vector(people), 0.0)).alias("n_topics")
+    n_features = F.lit(len(topics)).alias("n_features")
+    return grouped.select(quoted(id_column), quoted(within), n_features, n_topics, COMPANY_FEATURE, "group_no")
+
+
 def kmeans_groups(spark: SparkSession, data_dir: str, k: int = grouping.GROUP_COUNT) -> DataFrame:
     """Cluster each event's attendees, as a preview for choosing the groups to split."""
     clustered = grouping.cluster_attendees(read_table_as_stored(spark, data_dir, "attendees"), k)

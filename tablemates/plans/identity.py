@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 from tablemates.operators import flags, identity, linkage
 from tablemates.operators.members import member_profiles, subscriber_profiles
 from tablemates.operators.orders import distinct_orders
+from tablemates.operators.members import member_profiles
+from tablemates.operators.people import guests_once, link_people
 from tablemates.plans.inputs import read_resolved_guests, read_subscribers, read_tier_matches
 from tablemates.scaling.lineage import materialize
 from tablemates.sources.output import OutputFolder
@@ -82,6 +84,18 @@ def member_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.cluster_member_records(read_table(spark, data_dir, "list_members"))
 
 
+def person_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Link all guest rows and member records into people, so that each person counts once.
+
+    Writes ``directory``, from records to people, and ``guest_lists``, with every person once per event.
+    """
+    guests, members = read_table(spark, data_dir, "guest_rows"), read_table(spark, data_dir, "list_members")
+    with OutputFolder(spark, output_dir, "person_directory").commit() as commit:
+        directory = commit.replace("directory", link_people(guests, member_profiles(members)))
+        commit.replace("guest_lists", guests_once(directory, guests))
+    return directory.drop("event_id")
+
+
 def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the differently typed names of a company to one spelling."""
     guests, members = read_tables(spark, data_dir, "guest_rows", "list_members")

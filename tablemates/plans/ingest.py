@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 from tablemates.functions.fields import FIELD_TAGS, field_value
 from tablemates.operators import validation
 from tablemates.operators.identity import count_tiers, resolve_members
+from tablemates.operators.members import subscriber_profiles
 from tablemates.operators.merges import merge_members, merge_orders
-from tablemates.operators.orders import line_summary
-from tablemates.plans.inputs import read_subscribers
+from tablemates.operators.orders import line_summary, link_orders
+from tablemates.operators.rosters import build_roster, roster_changes
+from tablemates.plans.inputs import read_events, read_interests, read_subscribers
 from tablemates.scaling.lineage import materialize
 from tablemates.session import session_settings
 from tablemates.sources.output import Commit, OutputFolder
 from tablemates.sources.pages import JSON_SETTINGS, parse_member_pages, parse_order_pages, read_page_files
 from tablemates.sources.sheets import parse_sheets, read_sheet_files, sheet_cells
-from tablemates.sources.tables import check_schemas, read_table
+from tablemates.sources.tables import check_schemas, read_table, read_tables
 
 _PAGE_PARSERS = {"members": parse_member_pages, "orders": parse_order_pages}
+_MERGES = {"members": ("list_members", merge_members), "orders": ("ticket_orders", merge_orders)}
 
 
 def member_pages_ingest(
@@ -56,9 +59,8 @@ def member_snapshot_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
 ) -> DataFrame:
     """Merge fetched pages into the ``members`` snapshot, never letting a stale record replace a newer one."""
-    stored = read_table(spark, data_dir, "list_members")
-    output = OutputFolder(spark, output_dir, "member_snapshot_upsert")
-    merged = _merge_pages(output, data_dir, pages_dir, "members", lambda fetched: merge_members(stored, fetched))
+    with OutputFolder(spark, output_dir, "member_snapshot_upsert").commit() as commit:
+        merged = _merge_pages(commit, data_dir, pages_dir, "members")
     return merged.select(*_member_summary(), "last_changed", "outcome", "page_id")
 
 
@@ -66,12 +68,36 @@ def order_table_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pages_dir: str | None = None
 ) -> DataFrame:
     """Keep one clean copy of each order in ``orders``: without repeats, with amended and missed ones."""
-    stored = read_table(spark, data_dir, "ticket_orders")
-    output = OutputFolder(spark, output_dir, "order_table_upsert")
-    merged = _merge_pages(output, data_dir, pages_dir, "orders", lambda fetched: merge_orders(stored, fetched))
+    with OutputFolder(spark, output_dir, "order_table_upsert").commit() as commit:
+        merged = _merge_pages(commit, data_dir, pages_dir, "orders")
     return merged.select(*_order_summary(), "outcome")
 
 
+def roster_refresh_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry newly fetched pages through to the published ``rosters``, and tell who was added, removed or changed.
+
+    One commit holds the merged ``members`` and ``orders``, the new rosters and this refresh's addition to
+    ``roster_changes``, numbered by ``refresh_no``. The result is the net change since ``first_rosters``, which are
+    built from the stored tables alone when the job first runs.
+    """
+    events, interests = read_events(spark, data_dir), read_interests(spark, data_dir)
+
+    def rosters_of(members: DataFrame, orders: DataFrame) -> DataFrame:
+        return build_roster(link_orders(orders, events), subscriber_profiles(members), interests)
+
+    output = OutputFolder(spark, output_dir, "roster_refresh_run")
+    if "rosters" not in output.tables():
+        with output.commit() as commit:
+            first = rosters_of(*read_tables(spark, data_dir, "list_members", "ticket_orders"))
+            commit.replace("rosters", commit.replace("first_rosters", first))
+    refresh_no = output.notes.get("refresh_no", 0) + 1
+    with output.commit(refresh_no=refresh_no) as commit:
+        members, orders = (_merge_pages(commit, data_dir, None, resource) for resource in ("members", "orders"))
+        changes = roster_changes(output.read("rosters"), commit.replace("rosters", rosters_of(members, orders)))
+        commit.append("roster_changes", changes.withColumn("refresh_no", F.lit(refresh_no)))
+    return roster_changes(output.read("first_rosters"), output.read("rosters"))
+
+
 def sheet_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sheets_dir: str | None = None
 ) -> DataFrame:
@@ -135,15 +161,12 @@ def _load_pages(commit: Commit, data_dir: str, pages_dir: str | None, resource:
         return _load_once(commit, wanted, "page_id", "loaded_pages", _PAGE_PARSERS[resource])
 
 
-def _merge_pages(
-    output: OutputFolder, data_dir: str, pages_dir: str | None, resource: str, merge: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _merge_pages(commit: Commit, data_dir: str, pages_dir: str | None, resource: str) -> DataFrame:
     """Let the new records, and the fetched ones that won before, compete with the stored table."""
-    with output.commit() as commit:
-        fresh = _load_pages(commit, data_dir, pages_dir, resource)
-        earlier = output.read_or_empty(resource, like=fresh).where("page_id IS NOT NULL").select(*fresh.columns)
-        commit.replace(resource, merge(fresh.union(earlier)))
-    return output.read(resource)
+    output, (table, merge) = commit.output, _MERGES[resource]
+    fresh = _load_pages(commit, data_dir, pages_dir, resource)
+    earlier = output.read_or_empty(resource, like=fresh).where("page_id IS NOT NULL").select(*fresh.columns)
+    return commit.replace(resource, merge(read_table(output.spark, data_dir, table), fresh.union(earlier)))
 
 
 def _read_sheets(spark: SparkSession, data_dir: str, sheets_dir: str | None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of the page loaders, the merges and the input checks, stated in DuckDB's SQL."""
 
+from tablemates.plans.events_sql import EVENT_ROSTER
 from tablemates.plans.members_sql import MEMBER_FIELDS
 from tablemates.plans.orders_sql import DISTINCT_ORDERS, LABELLED_EVENTS, LINE_SUMMARY, ORDER_LINES, ORDER_SCAN
 from tablemates.plans.responses_sql import RESPONSES
@@ -37,18 +38,43 @@ SELECT page_id, record_no, fetched_at, {_text("element -> 'id'")} AS member_id,
 FROM ({PAGE_ELEMENTS}) WHERE resource = 'members' AND member_id != ''
 """
 
-ORDER_PAGES_INGEST = f"""
-SELECT * EXCLUDE (lines), {LINE_SUMMARY}
-FROM (
-    SELECT page_id, record_no, fetched_at, {_integer("element -> 'id'", "BIGINT")} AS order_id,
-           {_text("element -> '$.customer.email_address'")} AS email_address,
-           {_utc_time("element -> 'processed_at'")} AS processed_at,
-           [struct_pack(product_title := {_text("json_extract(line, 'product_title')")},
-                        quantity := {_integer("json_extract(line, 'quantity')", "INT")})
-            FOR line IN json_extract(element, '$.lines[*]')] AS lines
-    FROM ({PAGE_ELEMENTS}) WHERE resource = 'orders'
+FETCHED_MEMBERS = f"""
+SELECT page_id, record_no, fetched_at, member_id AS id, email_address, status, last_changed,
+       try_cast(element -> 'merge_fields' AS MAP(VARCHAR, VARCHAR)) AS merge_fields
+FROM ({MEMBER_PAGES_INGEST}) JOIN ({PAGE_ELEMENTS}) USING (page_id, record_no, fetched_at)
+"""
+
+FETCHED_ORDERS = f"""
+SELECT page_id, record_no, fetched_at, {_integer("element -> 'id'", "BIGINT")} AS order_id,
+       {_text("element -> '$.customer.email_address'")} AS email_address,
+       {_utc_time("element -> 'processed_at'")} AS processed_at,
+       [struct_pack(product_title := {_text("json_extract(line, 'product_title')")},
+                    quantity := {_integer("json_extract(line, 'quantity')", "INT")})
+        FOR line IN json_extract(element, '$.lines[*]')] AS lines
+FROM ({PAGE_ELEMENTS}) WHERE resource = 'orders' AND order_id IS NOT NULL
+"""
+
+ORDER_PAGES_INGEST = f"SELECT * EXCLUDE (lines), {LINE_SUMMARY} FROM ({FETCHED_ORDERS})"
+
+ROSTER_REFRESH_RUN = f"""
+WITH merged_members AS MATERIALIZED (
+    FROM (FROM list_members UNION ALL BY NAME ({FETCHED_MEMBERS}))
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY id ORDER BY last_changed DESC, fetched_at DESC, page_id DESC, record_no DESC
+    )
+), merged_orders AS MATERIALIZED (
+    SELECT *, struct_pack(email_address) AS customer FROM (({DISTINCT_ORDERS}) UNION ALL BY NAME ({FETCHED_ORDERS}))
+    QUALIFY 1 = row_number() OVER (PARTITION BY order_id ORDER BY fetched_at DESC, page_id DESC, record_no DESC)
+), earlier AS ({EVENT_ROSTER}), later AS (
+    WITH list_members AS (FROM merged_members), ticket_orders AS (FROM merged_orders) FROM ({EVENT_ROSTER})
 )
-WHERE order_id IS NOT NULL
+SELECT event_id, member_id,
+       CASE WHEN earlier.n_orders IS NULL THEN 'added' WHEN later.n_orders IS NULL THEN 'removed'
+            ELSE 'changed' END AS change_kind,
+       coalesce(earlier.n_orders, 0) AS n_orders_before, coalesce(later.n_orders, 0) AS n_orders_after,
+       shown.first_name, shown.last_name, shown.company, shown.response_id, shown.topics
+FROM ((FROM later EXCEPT FROM earlier) UNION ALL (FROM earlier ANTI JOIN later USING (event_id, member_id))) shown
+LEFT JOIN earlier USING (event_id, member_id) LEFT JOIN later USING (event_id, member_id)
 """
 
 MEMBER_SNAPSHOT_UPSERT = f"""

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablemates.functions.fields import CHAPTER_TAG, FIELD_TAGS
 from tablemates.operators.calendar import label_events
 from tablemates.operators.identity import decide_member, with_tier_matches
 from tablemates.operators.interests import current_interests
 from tablemates.operators.members import subscriber_profiles
 from tablemates.operators.orders import date_lines
+from tablemates.operators.responses import current_responses, list_topics, with_topic_columns
+from tablemates.scaling.joins import skew_join
 from tablemates.sources.tables import read_table
 
 
@@ -30,6 +33,15 @@ def read_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_interests(read_table(spark, data_dir, "survey_responses"))
 
 
+def read_chapter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscribers with a ``chapter`` and a survey answer: their ``Employer`` and all topic columns."""
+    responses, members = read_table(spark, data_dir, "survey_responses"), read_table(spark, data_dir, "list_members")
+    subscribers = subscriber_profiles(members, {"chapter": CHAPTER_TAG, "Employer": FIELD_TAGS["company"]})
+    answers = current_responses(responses).select("email_address", "topics")
+    answered = skew_join(subscribers.where("chapter != ''").drop("status"), answers, "email_address")
+    return with_topic_columns(answered, list_topics(responses)).drop("topics")
+
+
 def read_tier_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All guest rows with what each tier finds for them among the subscribers."""
     return with_tier_matches(read_table(spark, data_dir, "guest_rows"), read_subscribers(spark, data_dir))

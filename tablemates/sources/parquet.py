@@ -1,46 +1,69 @@
 """Parquet tables whose column names may differ only in case, written and read in any session.
 
-In a frame such columns are numbered and remember their exact names (``functions.text.with_exact_names``). The
-files hold the exact names with a field id each, and the reader finds the columns by those ids.
+In a frame such columns are numbered and remember their exact names (``functions.text.with_exact_names``).
+The files hold the exact names with a field id each, and the reader finds the columns by those ids.
 """
 
 from collections import Counter
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tablemates.functions.text import EXACT_NAME, exact_names, quoted
-from tablemates.session import session_settings
+from tablemates.functions.text import exact_names, quoted, with_exact_names
+from tablemates.scaling.lineage import write_scratch_table
 
 _FIELD_ID = "parquet.field.id"
+_CASE_SENSITIVE = "spark.sql.caseSensitive"
+_READ_BY_ID = "spark.sql.parquet.fieldId.read.enabled"
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:
     """Write ``rows`` under their exact names. Only names that are equal even in case keep their numbers."""
-    uses = Counter(names := exact_names(rows))
-    if names == rows.columns:
-        rows.write.parquet(path)
-        return
-    columns = [
-        F.col(quoted(column)).alias(name if uses[name] == 1 else column, metadata={_FIELD_ID: place})
-        for place, (column, name) in enumerate(zip(rows.columns, names))
-    ]
-    with session_settings(rows.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        rows.select(columns).write.parquet(path)
+    names = _stored_names(rows.schema)
+    if names != rows.columns:
+        columns = [
+            F.col(quoted(column)).alias(name, metadata={_FIELD_ID: place})
+            for place, (column, name) in enumerate(zip(rows.columns, names))
+        ]
+        rows = _in_session(_twin(rows.sparkSession, _CASE_SENSITIVE), rows).select(columns)
+    rows.write.parquet(path)
 
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read what ``write_parquet`` wrote from frames with this ``schema``."""
-    if not any(EXACT_NAME in field.metadata for field in schema):
+    if _stored_names(schema) == schema.names:
         return spark.read.schema(schema).parquet(*paths)
-    fields = [
-        StructField(field.name, field.dataType, metadata=field.metadata | {_FIELD_ID: place})
-        for place, field in enumerate(schema)
-    ]
-    # Matching by id is a session setting. A scan keeps the session that made it, so the caller's stays as it is.
-    by_id = spark.newSession()
-    for key, value in spark.conf.getAll.items() - by_id.conf.getAll.items():
-        by_id.conf.set(key, value)
-    by_id.conf.set("spark.sql.parquet.fieldId.read.enabled", True)
-    return spark.createDataFrame([], schema).limit(0).union(by_id.read.schema(StructType(fields)).parquet(*paths))
+    fields = [StructField(field.name, field.dataType, True, {_FIELD_ID: place}) for place, field in enumerate(schema)]
+    return _in_session(spark, _twin(spark, _READ_BY_ID).read.schema(StructType(fields)).parquet(*paths), schema)
+
+
+def read_parquet_as_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read any Parquet table with the columns that it has. One whose names clash in case is copied first."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+            raise
+    table = _twin(spark, _CASE_SENSITIVE).read.parquet(path)
+    return _in_session(spark, write_scratch_table(with_exact_names(table, table.columns)))
+
+
+def _stored_names(schema: StructType) -> list[str]:
+    uses = Counter(names := exact_names(schema))
+    return [name if uses[name] == 1 else column for name, column in zip(names, schema.names)]
+
+
+def _twin(spark: SparkSession, setting: str) -> SparkSession:
+    """A session like ``spark`` with ``setting`` switched on, so that the caller's own is never changed."""
+    twin = spark.newSession()
+    for key, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+        twin.conf.set(key, value)
+    twin.conf.set(setting, True)
+    return twin
+
+
+def _in_session(spark: SparkSession, frame: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """The same lazy rows as a frame of ``spark``. A union has its first side's session, and a scan keeps its own."""
+    return spark.createDataFrame([], schema or frame.schema).limit(0).union(frame)

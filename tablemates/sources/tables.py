@@ -5,6 +5,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tablemates.session import wants_schema_checks
 from tablemates.sources import files
+from tablemates.sources.parquet import read_parquet_as_stored
 from tablemates.sources.schemas import SCHEMAS
 
 
@@ -26,7 +27,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose columns may differ from the declared ones, with just the columns it has."""
-    return spark.read.parquet(_table_path(data_dir, name))
+    return read_parquet_as_stored(spark, _table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

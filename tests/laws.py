@@ -228,6 +228,60 @@ def discussion_groups(result: pa.Table, tables: Tables) -> None:
     _check_halves(rows(result.select(["event_id", "cluster_no", "group_no"])), lambda event: listed.get(event) or [])
 
 
+def formed_group_report(result: pa.Table, tables: Tables) -> None:
+    _check_map(result, tables)
+    people = tables.pandas("FROM attendees").merge(result.to_pandas())
+    topics = sorted(set(people.filter(like="topic_").columns) - {"topic_online_risk"})
+    for _, group in people.groupby(["event_id", "group_no"]):
+        shares = (100 * group[topics].astype(float).mean()).round(9).dropna()
+        top = {(shares.idxmax(), shares.max())} if len(shares) else set()
+        assert set(zip(group.top_topic.dropna(), group.top_pct.dropna().round(9))) == top
+        colleagues = Counter(filter(None, group.company))
+        assert list(group.n_colleagues) == [max(colleagues[company] - 1, 0) for company in group.company]
+        assert set(group.group_size) == {len(group)}
+
+
+def roster_vectors(people: pd.DataFrame, within: str):
+    """Per value of ``within``, rows of ``member_id``, ``company`` and ``interests`` with their vectors for k-means."""
+    for _, group in people.sort_values("member_id").groupby(within):
+        topics, companies = sorted({topic for own in group.interests for topic in own}), list(group.company)
+        turns = [companies[:place].count(company) % len(set(companies)) for place, company in enumerate(companies)]
+        flags = [[topic in own for topic in topics] for own in map(set, group.interests)]
+        yield group, np.column_stack([np.reshape(flags, (len(group), len(topics))), 0.1 * np.array(turns)])
+
+
+def chapters_with_vectors(result: pa.Table, tables: Tables):
+    people = tables.pandas(
+        f"""SELECT id AS member_id, merge_fields['CHAPTER'] AS chapter, merge_fields['COMPANY'] AS company, interests
+            FROM list_members m JOIN ({CURRENT_RESPONSES}) r ON r.email_address = lower(m.email_address)
+            WHERE status = 'subscribed' AND chapter != ''"""
+    )
+    assert_same_rows(result.select(["member_id", "chapter"]), zip(people.member_id, people.chapter))
+    return roster_vectors(people.merge(result.to_pandas()), "chapter")
+
+
+def own_column_groups(result: pa.Table, tables: Tables) -> None:
+    assert set(result["n_features"].to_pylist()) <= {len(set(tables.rows(VOCABULARY)) - {("Online risk",)})}
+    for chapter, vectors in chapters_with_vectors(result, tables):
+        assert np.allclose(chapter.company_dissimilarity, vectors[:, -1])
+        assert list(chapter.n_topics) == list(vectors[:, :-1].sum(axis=1))
+        assert count_misplaced(vectors, chapter.group_no, 5) == 0
+
+
+def person_directory(result: pa.Table, tables: Tables) -> None:
+    records = tables.pandas(
+        """SELECT 'guest' AS record_kind, guest_id::VARCHAR AS record_id, event_id, if(
+               contains(email_address, '@'), to_json([lower(email_address), lower(first_name), lower(last_name)]), NULL
+           ) AS signature FROM guest_rows UNION ALL SELECT 'member', id, NULL, NULL FROM list_members"""
+    )
+    assert_same_rows(result.select([0, 1]), zip(records.record_kind, records.record_id))
+    linked = records.merge(result.to_pandas())
+    assert (linked.groupby("signature").person_id.nunique() == 1).all()
+    people = linked.groupby("person_id").event_id
+    assert (linked.n_records == people.transform("size")).all() and (linked.n_events == people.transform("nunique")).all()
+    assert sum(linked.person_id == linked.record_kind + ":" + linked.record_id) == people.ngroups
+
+
 def split_groups(result: pa.Table, tables: Tables) -> None:
     assert_same_rows(result.drop_columns("new_group"), tables.sql(SPLIT_GROUP_COUNTS))
     listed = dict(tables.rows("SELECT event_id, list_distinct(groups_to_split) FROM event_calendar"))
@@ -308,6 +362,10 @@ def company_spectral_labels(result: pa.Table, tables: Tables) -> None:
 def pca_coordinates(result: pa.Table, tables: Tables) -> None:
     labels = tables.sql("SELECT attendee_id, event_id, first_name || ' ' || last_name, host_group FROM attendees")
     assert_same_rows(result.drop_columns(["x", "y"]), labels)
+    _check_map(result, tables)
+
+
+def _check_map(result: pa.Table, tables: Tables) -> None:
     for event, vectors in events_with_vectors(result, tables):
         centred, scores = vectors - vectors.mean(axis=0), event[["x", "y"]].to_numpy()
         variances = np.linalg.eigvalsh(centred.T @ centred)[:-3:-1]

@@ -15,7 +15,8 @@ from tablemates.streaming import final_state_sql
 from tests import laws
 from tests.support import CLUSTER_SCALE, Tables, assert_same_rows, recorded_plans
 
-JOBS = all_jobs()
+# The one job that reads a sheet and not the tables has its own tests.
+JOBS = {name: job for name, job in all_jobs().items() if name != "survey_sheet_profiles"}
 FORBIDDEN_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 FINAL_STATES = {
     "stream_latest_responses": final_state_sql.CURRENT_PROFILES,

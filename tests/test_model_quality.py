@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tablemates.operators.audience import estimate_top_companies
-from tablemates.plans import audience, groups, network, orders, predictions
+from tablemates.plans import audience, groups, identity, network, orders, predictions
 from tablemates.plans.orders_sql import DATED_LINES
 from tests import laws
 from tests.support import area_under_roc, rows
@@ -19,6 +19,31 @@ def test_clusters_explain_much_of_each_event(spark, large):
     assert within / sum(laws.scatter(vectors) for _, vectors in events) <= 0.62
 
 
+def test_chapter_groups_explain_much_of_each_chapter(spark, large):
+    result = groups.own_column_groups(spark, large.path).toArrow()
+    laws.own_column_groups(result, large)
+    chapters = list(laws.chapters_with_vectors(result, large))
+    within = sum(laws.scatter(vectors, chapter.group_no) for chapter, vectors in chapters)
+    assert within / sum(laws.scatter(vectors) for _, vectors in chapters) <= 0.65
+
+
+def test_people_agree_with_the_organisers_later_verdicts(spark, large):
+    result = identity.person_directory(spark, large.path).toArrow()
+    laws.person_directory(result, large)
+    person = {(kind, record): person_id for kind, record, person_id, *_ in rows(result)}
+    verdicts = large.pandas("FROM match_reviews WHERE reviewed_at >= '2022-01-01'")
+    pairs = zip(verdicts.guest_id.astype(str), verdicts.member_id)
+    linked = verdicts.assign(linked=[person.get(("guest", g), 0) == person.get(("member", m)) for g, m in pairs])
+    wrongly, rightly = linked.groupby("same_person").linked.mean()
+    names = large.pandas(
+        """SELECT 'guest' AS kind, guest_id::VARCHAR AS record, lower(last_name) AS name FROM guest_rows WHERE name != ''
+           UNION ALL SELECT 'member', id, lower(merge_fields['LNAME']) AS name FROM list_members WHERE name != ''"""
+    )
+    uses = names.assign(person=[person[record] for record in zip(names.kind, names.record)]).groupby(["person", "name"])
+    purity = uses.size().groupby("person").max().sum() / len(names)
+    assert rightly >= 0.82 and wrongly <= 0.03 and purity >= 0.9
+
+
 def test_balanced_groups_beat_random_seating(spark, large):
     result = groups.balanced_groups(spark, large.path).toArrow()
     laws.balanced_groups(result, large)

@@ -11,6 +11,7 @@ from tablemates.plans.events_sql import EVENT_ROSTER
 from tablemates.plans.ingest import input_validation_report
 from tablemates.sources.output import OutputFolder
 from tablemates.sources.tables import SchemaError
+from tests.laws import count_misplaced, roster_vectors
 from tests.support import Tables, assert_same_rows, frame_of, rows, stopped_before_commit
 
 
@@ -95,6 +96,9 @@ def test_a_stopped_preparation_resumes_and_ends_like_an_unbroken_one(spark, awkw
     assert resumed.folders("rosters") == stopped.folders("rosters")
     answered = awkward.sql(f"SELECT event_id, member_id FROM ({EVENT_ROSTER}) WHERE response_id IS NOT NULL")
     assert_same_rows(resumed.read("groups").drop("group_no"), answered)
+    people = awkward.pandas(EVENT_ROSTER).merge(resumed.read("groups").toPandas())
+    people["interests"] = [set(topics.split(", ")) - {""} for topics in people.topics]
+    assert not any(count_misplaced(vectors, event.group_no, 5) for event, vectors in roster_vectors(people, "event_id"))
 
     event_preparation_run(spark, awkward.path, tmp_path, run_name="second")
     unbroken = OutputFolder(spark, tmp_path)

@@ -1,5 +1,7 @@
 """Streams fed in shuffled pieces and stopped halfway must end where a single batch ends."""
 
+import re
+from datetime import datetime
 from random import Random
 
 import pytest
@@ -8,11 +10,12 @@ from tablemates.functions.fields import fields_as_text
 from tablemates.plans.events_sql import RSVP_WITHOUT_SURVEY
 from tablemates.plans.identity_sql import MATCHED_GUESTS
 from tablemates.plans.members_sql import MEMBER_STATUS_UPDATE
+from tablemates.session import session_settings
 from tablemates.sources.output import OutputFolder
 from tablemates.streaming import final_state_sql, members, orders, responses
 from tablemates.streaming.runner import StreamPace
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, rows, stopped_before_commit, write_rows
+from tests.support import assert_same_rows, frame_of, rows, stopped_before_commit, write_rows
 
 STREAMED = ("ticket_orders", "survey_responses", "status_updates", "guest_rows")
 
@@ -87,6 +90,39 @@ def test_a_batch_replayed_after_its_commit_is_not_counted_twice(spark, awkward,
     assert_same_rows(replayed, awkward.sql(final_state_sql.DAILY_TICKETS))
 
 
+def test_a_repeat_counts_once_after_a_restart_whatever_the_clock_says(spark, tmp_path):
+    line = {"product_title": "SUN, DEC 17TH - Summit - General", "quantity": 2}
+    order = {"order_id": 1, "processed_at": datetime(2023, 12, 1), "lines": [line, line]}
+    write_rows(tmp_path / "ticket_orders.parquet" / "0.parquet", "ticket_orders", [order] * 3)
+    orders.stream_daily_tickets(spark, tmp_path, tmp_path / "out")
+    write_rows(tmp_path / "ticket_orders.parquet" / "1.parquet", "ticket_orders", [order, order | {"order_id": 2}])
+    with stopped_before_commit():
+        orders.stream_daily_tickets(spark, tmp_path, tmp_path / "out")
+    # Spark has noted the second batch's time. It is set back, so that the batch is replayed decades before the first.
+    noted = tmp_path / "out" / "_stream" / "offsets" / "1"
+    noted.write_text(re.sub(r'"batchTimestampMs":\d+', '"batchTimestampMs":1000', noted.read_text()))
+    noted.with_name(".1.crc").unlink()
+    assert rows(orders.stream_daily_tickets(spark, tmp_path, tmp_path / "out").select("n_orders", "n_tickets")) == [(2, 8)]
+
+
+def rows_scanned(frame) -> int:
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_small_batch_reads_only_the_pages_that_it_touches(spark, tmp_path):
+    output, visit = OutputFolder(spark, tmp_path), ["event_id", "member_id"]
+    for first in range(0, 900_000, 300_000):
+        with output.commit() as commit:
+            history = spark.range(first, first + 300_000).selectExpr("id div 900 AS event_id", "id % 900 AS member_id")
+            commit.append("signins", history.repartition(3), filed_by=visit)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = output.read("signins", only=frame_of(spark, event_id=[500] * 900, member_id=range(900)))
+        assert found.count() == 900 and rows_scanned(found) <= 40_000
+
+
 def test_a_stream_without_input_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "survey_responses.parquet").mkdir()
     counts = responses.stream_topic_counts(spark, tmp_path, tmp_path / "out")
