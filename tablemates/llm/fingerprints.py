@@ -22,7 +22,7 @@ from tablemates.llm.edit_distance import within_edits
 from tablemates.llm.linking import quick_labels, remaining_links, with_classes
 from tablemates.llm.sieve import sifted
 from tablemates.scaling.components import relabel
-from tablemates.scaling.joins import rows_sharing, skew_join
+from tablemates.scaling.joins import rows_sharing
 from tablemates.scaling.lineage import Scratch, write_scratch_table
 
 # A sample is a hash of this many bytes over the last few characters that the walk has written.
@@ -136,7 +136,8 @@ def edit_classes(
 
     texts = docs.select("doc_id", text_key().alias("node"), whole_text().alias("text"))
     with Scratch() as scratch:
-        rows = scratch.write(with_fingerprints(texts.withColumn("n_bytes", F.octet_length("text")), embedding).drop("text"))
+        sized = texts.withColumn("n_bytes", F.octet_length("text"))
+        rows = scratch.write(with_fingerprints(sized, embedding).drop("text"))
         bands = F.explode(embedding.bands(F.col("fingerprint"))).alias("bucket")
         members = scratch.write(rows_sharing(rows.dropDuplicates(["node"]).select("node", "n_bytes", bands), "bucket"))
         payloads = sifted(texts.select("node", F.col("text").alias("payload")), F.col("node"), members.select("node"))

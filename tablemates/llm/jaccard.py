@@ -21,9 +21,8 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tablemates.llm.batches import as_lists, flat, in_slices, offsets_of, scramble
 from tablemates.llm.columns import text_key, whole_text
@@ -40,6 +39,7 @@ FIRST_BAND = 5
 GROUP_SURPLUS, EXTRA_GROUPS = 1.5, 32
 QUICK_SIGNATURES = 8
 _SHINGLES_PER_SLICE = 1 << 19
+_SIGNED_BANDS = "array<struct<spare:long,buckets:array<long>>>"
 
 
 @dataclass(frozen=True)
@@ -140,7 +140,8 @@ def drop_near_duplicates(docs: DataFrame, scheme: PartEnum = PartEnum()) -> Data
     """Keep, of each of the ``jaccard_components``, the rows with its lowest ``doc_id``, with all their columns."""
     dropped = jaccard_components(docs, scheme).where("NOT doc_id <=> component_id")
     dropped = dropped.select(F.struct("doc_id", "text_key").alias("dropped"))
-    return docs.join(dropped, F.struct("doc_id", text_key().alias("text_key")).eqNullSafe(dropped["dropped"]), "left_anti")
+    own = F.struct("doc_id", text_key().alias("text_key"))
+    return docs.join(dropped, own.eqNullSafe(dropped["dropped"]), "left_anti")
 
 
 def _linkable_sets(docs: DataFrame, scheme: PartEnum, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -155,7 +156,8 @@ def _linkable_sets(docs: DataFrame, scheme: PartEnum, scratch: Scratch) -> tuple
         return as_lists(shingles.view(np.int64), offsets)
 
     texts = docs.select("doc_id", text_key().alias("node"), whole_text().alias("text"))
-    rows = scratch.write(texts.select("doc_id", "node", in_slices(text, lambda: count_shingles, "long").alias("n_shingles")))
+    n_shingles = in_slices(text, lambda: count_shingles, "long")
+    rows = scratch.write(texts.select("doc_id", "node", n_shingles.alias("n_shingles")))
     shared = shared_shingle_counts(texts.drop("doc_id"), width, rows.agg(F.sum("n_shingles")).first()[0] or 0)
     linkable = skew_join(rows.select("node", "n_shingles").distinct(), shared, "node")
     linkable = linkable.where(100 * F.col("n_shared") >= scheme.threshold_pct * F.col("n_shingles")).select("node")
@@ -180,7 +182,7 @@ def _signatures(sets: DataFrame, scheme: PartEnum, lowest: int | None = None) ->
         bands = pa.StructArray.from_arrays([pa.array(spare), buckets], ["spare", "buckets"])
         return as_lists(bands, offsets_of([len(scheme.bands(len(row))) for row in rows]))
 
-    bands = in_slices(F.col("payload"), lambda: sign, "array<struct<spare:long,buckets:array<long>>>", _SHINGLES_PER_SLICE)
+    bands = in_slices(F.col("payload"), lambda: sign, _SIGNED_BANDS, _SHINGLES_PER_SLICE)
     own = ["node", "label", "n_bytes"]
     by_band = sets.select(*own, bands.alias("bands")).select(*own, F.posexplode("bands").alias("band", "signed"))
     return by_band.select(*own, "band", "signed.*").withColumn("bucket", F.explode("buckets")).drop("buckets")
@@ -192,8 +194,10 @@ def _needed_signatures(sets: DataFrame, scheme: PartEnum, scratch: Scratch) -> D
     All sets rank signatures alike, so the rarest signature that two linked sets share is kept by both.
     """
     signatures = _signatures(sets, scheme)
-    counted = signatures.groupBy("bucket").agg(F.count("*").alias("holders"), (F.min("label") < F.max("label")).alias("mixed"))
+    is_mixed = F.min("label") < F.max("label")
+    counted = signatures.groupBy("bucket").agg(F.count("*").alias("holders"), is_mixed.alias("mixed"))
     contested = scratch.write(counted.where("mixed").drop("mixed"))
     held = skew_join(sifted(signatures, F.col("bucket"), contested.select("bucket")), contested, "bucket")
     place = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("holders"), "bucket"))
-    return scratch.write(held.withColumn("place", place).where("place > spare").select("bucket", "node", "label", "n_bytes"))
+    needed = held.withColumn("place", place).where("place > spare")
+    return scratch.write(needed.select("bucket", "node", "label", "n_bytes"))

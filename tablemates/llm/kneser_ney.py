@@ -32,6 +32,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are whole multiples of one over this, so that their sums do not depend on the order of adding.
 WEIGHT_SCALE = 1 << 24
 HOT_NGRAMS = 1 << 18
+_COUNTED = "language long, gram array<long>, n long"
 
 
 class Windows(NamedTuple):
@@ -65,7 +66,8 @@ class Ngrams:
         codes, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
         examples[codes] = starts
         rows = np.searchsorted(bounds, examples, "right") - 1
-        return Windows(tokens[examples[:, None] + np.arange(self.order)], languages[rows], codes, batches.offsets_of(lengths))
+        grams = tokens[examples[:, None] + np.arange(self.order)]
+        return Windows(grams, languages[rows], codes, batches.offsets_of(lengths))
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,7 @@ class LanguageModel:
         """Estimate a model for each ``lang`` from all its whole texts. Null is a language; empty texts are skipped."""
         texts = docs.select(_language().alias("language"), whole_text().alias("text")).where("text != ''")
         with Scratch() as scratch:
-            longest = texts.mapInArrow(partial(_count_windows, ngrams=ngrams), "language long, gram array<long>, n long")
+            longest = texts.mapInArrow(partial(_count_windows, ngrams=ngrams), _COUNTED)
             counts = scratch.write(_adjusted_counts(longest.groupBy("language", "gram").agg(F.sum("n").alias("n"))))
             terms = scratch.write(_interpolation_terms(counts, scratch.write(_discounts(counts))), replaces=counts)
             return cls(ngrams, write_scratch_table(_additive_weights(terms, ngrams.order)))
@@ -94,14 +96,17 @@ class LanguageModel:
         hot = self.weights.orderBy(F.desc("frequency"), "key").limit(hot_ngrams).toArrow().sort_by("key")
         known = hot["key"].to_numpy(), hot["weight"].to_numpy(), HashSieve(self.weights.select("key"))
         entry = F.xxhash64("doc_id", _language(), text_key())
-        counts = docs.select(entry.alias("entry"), _language().alias("language"), whole_text().alias("text")).mapInArrow(
+        texts = docs.select(entry.alias("entry"), _language().alias("language"), whole_text().alias("text"))
+        counts = texts.mapInArrow(
             partial(_sum_hot_and_count_rest, ngrams=self.ngrams, known=docs.sparkSession.sparkContext.broadcast(known)),
             "entry long, key long, n long, hot_weight long, n_predicted long",
         )
         total = F.sum(F.col("hot_weight") + F.col("n") * F.coalesce("weight", F.lit(0)))
-        perplexity = F.when((total != 0) & (F.max("n_predicted") > 1), F.exp(-total / WEIGHT_SCALE / F.sum("n_predicted")))
+        is_defined = (total != 0) & (F.max("n_predicted") > 1)
+        perplexity = F.when(is_defined, F.exp(-total / WEIGHT_SCALE / F.sum("n_predicted")))
         scores = skew_join(counts, self.weights, "key", "left").groupBy("entry").agg(perplexity.alias("perplexity"))
-        return with_lookup(docs, write_scratch_table(scores), {"entry": entry}, lambda found: record(perplexity=found["perplexity"]))
+        scores = write_scratch_table(scores)
+        return with_lookup(docs, scores, {"entry": entry}, lambda found: record(perplexity=found["perplexity"]))
 
 
 def _language() -> Column:
@@ -212,7 +217,9 @@ def _listed_keys(lists: pa.Array) -> pa.Array:
     return pa.array(_suffix_keys(values[offsets[:-1]], grams)[lengths, np.arange(len(lengths))])
 
 
-def _sum_hot_and_count_rest(rows: Iterator[pa.RecordBatch], ngrams: Ngrams, known: Broadcast) -> Iterator[pa.RecordBatch]:
+def _sum_hot_and_count_rest(
+    rows: Iterator[pa.RecordBatch], ngrams: Ngrams, known: Broadcast
+) -> Iterator[pa.RecordBatch]:
     """A row per text with the weight of its hot n-grams, and one per other n-gram that the model may hold."""
     hot_keys, hot_weights, sieve = known.value
     hot_keys, hot_weights = np.append(hot_keys, np.iinfo(np.int64).max), np.append(hot_weights, 0)
@@ -232,5 +239,6 @@ def _sum_hot_and_count_rest(rows: Iterator[pa.RecordBatch], ngrams: Ngrams, know
             lengths, which = np.nonzero(is_open[:, found.codes[windows]])
             owners = entries[np.searchsorted(found.offsets, windows[which], "right") - 1]
             asked = pa.table({"entry": owners, "key": keys[lengths, found.codes[windows[which]]]})
-            for counted in asked.group_by(["entry", "key"], use_threads=False).aggregate([([], "count_all")]).to_batches():
+            asked = asked.group_by(["entry", "key"], use_threads=False).aggregate([([], "count_all")])
+            for counted in asked.to_batches():
                 yield pa.record_batch([*counted.columns, *np.zeros((2, len(counted)), np.int64)], names)

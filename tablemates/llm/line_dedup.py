@@ -55,7 +55,8 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     suit short lines only.
     """
     with Scratch() as scratch:
-        nearest = _repeats(docs, max_edits, scratch).groupBy("place").agg(F.min(F.struct("edits", "earlier")).alias("to"))
+        repeats = _repeats(docs, max_edits, scratch)
+        nearest = repeats.groupBy("place").agg(F.min(F.struct("edits", "earlier")).alias("to"))
         earlier = [F.col(f"to.earlier.{name}").alias(f"earlier_{name}") for name in ("doc_id", "line_no")]
         return write_scratch_table(nearest.select("place.doc_id", "place.line_no", *earlier, "to.edits"))
 
@@ -80,7 +81,8 @@ def _repeats(docs: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
     suspects = distinct.select("first.place")
     if max_edits == 1:
         suspects = rows_sharing(distinct.select("first.place", F.explode("first.halves").alias("half")), "half")
-    suspects = rows_with_key(lines, F.xxhash64("place"), scratch.write(suspects.select(F.xxhash64("place").alias("id"))))
+    place = F.xxhash64("place")
+    suspects = rows_with_key(lines, place, scratch.write(suspects.select(place.alias("place"))))
     if max_edits == 1:
         gaps = rows_sharing(_block_gaps(scratch.write(suspects)), "context")
     else:
@@ -91,7 +93,8 @@ def _repeats(docs: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     split = docs.select("doc_id", text_key().alias("text_key"), F.split(whole_text(), "\n").alias("lines"))
     lines = split.select("doc_id", "text_key", F.posexplode_outer("lines").alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(WORD)).select(F.struct("doc_id", "text_key", "line_no").alias("place"), "line")
+    place = F.struct("doc_id", "text_key", "line_no").alias("place")
+    return lines.where(F.col("line").rlike(WORD)).select(place, "line")
 
 
 def _cuts(line: Column, block_size: Callable[[Column], Column]) -> Column:
@@ -104,7 +107,9 @@ def _cuts(line: Column, block_size: Callable[[Column], Column]) -> Column:
     def layout(length: Column) -> Column:
         size = block_size(length).cast("int")
         heads = F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), size)
-        return F.transform(heads, lambda head: record(head=head, tail=F.greatest(length - head - size, F.lit(0)), of=length))
+        return F.transform(
+            heads, lambda head: record(head=head, tail=F.greatest(length - head - size, F.lit(0)), layout=length)
+        )
 
     def rounded_lengths(length: Column) -> Column:
         return F.array_distinct(F.array(*(value - value % LENGTH_STEP for value in (length, length - 1))))
@@ -129,14 +134,16 @@ def _verified_repeats(gaps: DataFrame, max_edits: int) -> DataFrame:
     """Join the gaps on their variants, and check each one's edit distance to the variant's earliest holder."""
     spot, rest = F.col("spot"), F.col("rest")
     variants = gaps.withColumns({"spot": F.lit(0), "rest": F.col("gap"), "marks": F.col("context")})
+    shortened = F.overlay(rest, F.lit(""), spot + 1, 1)
+    kept_or_deleted = F.when(spot < F.length(rest), F.array(rest, shortened)).otherwise(F.array(rest))
     for _ in range(max_edits):
-        shortened = F.overlay(rest, F.lit(""), spot + 1, 1)
         variants = (
             variants.withColumn("spot", F.explode(F.sequence(spot, F.length(rest))))
-            .withColumn("rest", F.explode(F.when(spot < F.length(rest), F.array(rest, shortened)).otherwise(F.array(rest))))
+            .withColumn("rest", F.explode(kept_or_deleted))
             .withColumn("marks", F.xxhash64("marks", spot))
         )
-    variants = variants.select(F.xxhash64("marks", rest).alias("variant"), F.struct("place", "context", "gap").alias("own"))
+    own = F.struct("place", "context", "gap").alias("own")
+    variants = variants.select(F.xxhash64("marks", rest).alias("variant"), own)
     holders = variants.groupBy("variant").agg(F.min("own").alias("first"), F.count("*").alias("holders"))
     edits = F.levenshtein("own.gap", "first.gap", max_edits)
     return (

@@ -103,7 +103,8 @@ def _deal_into_blocks(members: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.min("first").alias("home"), F.collect_set(place).alias("places"))
     )
     block_rows = min(BLOCK_ROWS, max_group_rows(members.sparkSession))
-    load = F.sum(F.least(F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_rows)), F.lit(1.0)).cast("decimal(9, 8)"))
+    share = F.least(F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_rows)), F.lit(1.0))
+    load = F.sum(share.cast("decimal(9, 8)"))
     sized = with_group_totals(nodes, "home", F.ceil(load).cast("long").alias("n_blocks"))
     blocked = sized.withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks")))
     return scratch.write(blocked.drop("n_bytes", "n_blocks"), replaces=nodes)

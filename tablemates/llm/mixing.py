@@ -98,10 +98,10 @@ def source_targets(sources: DataFrame, budgets: Sequence[float], max_repeats: fl
 
 def _level(sources: DataFrame, budget: float, limit: Column) -> float:
     """The target per unit of weight. It rises while sources reach their limit and pass the excess on."""
-    level = 0.0
+    level, weight = 0.0, F.col("weight")
     while True:
-        is_full = limit <= F.col("weight") * level
-        sums = sources.agg(F.sum("source_size"), F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, F.col("weight"))))
+        is_full = limit <= weight * level
+        sums = sources.agg(F.sum("source_size"), F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, weight)))
         total, spent, open_weight = (value or 0 for value in sums.first())
         if not open_weight or (budget * total - spent) / open_weight <= level * (1 + 1e-12):
             return level

@@ -48,12 +48,15 @@ def train_tagger(labelled: DataFrame, max_examples: int = 20_000, steps: int = 5
     An example is an excerpt around a span, or one from elsewhere in a text. At most ``max_examples`` of them,
     chosen by hash, reach the driver. Null spans and those that do not lie in their text are ignored.
     """
+
+    def is_sound(span: Column) -> Column:
+        return span.kind.isNotNull() & span.start.between(0, span.end - 1) & (span.end <= F.col("length"))
+
     text = F.col("text")
     rows = labelled.select(whole_text().alias("text"), F.coalesce("spans", F.array()).alias("spans"))
-    rows = rows.withColumn("length", F.length(text))
-    sound = F.filter("spans", lambda s: s.kind.isNotNull() & (s.start >= 0) & (s.start < s.end) & (s.end <= F.col("length")))
+    rows = rows.withColumn("length", F.length(text)).withColumn("spans", F.filter("spans", is_sound))
     firsts = F.transform("spans", lambda span: F.greatest(span.start - EXCERPT_CHARS // 3, F.lit(0)).cast("int"))
-    rows = rows.withColumn("spans", sound).withColumn("first", F.explode(F.array_append(firsts, _any_start(text, seed))))
+    rows = rows.withColumn("first", F.explode(F.array_append(firsts, _any_start(text, seed))))
 
     first, end = F.col("first"), F.col("first") + EXCERPT_CHARS
     inside = F.transform(

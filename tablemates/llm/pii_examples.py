@@ -14,7 +14,10 @@ from tablemates.llm.pii_patterns import Span
 # In a format, 9 is any digit, 1 a digit other than 0, h a hex digit, o a number up to 255 and w a word.
 VALUE_FORMATS = {
     "email": ("w@w.T", "w.w@w.T", "w_w@w-w.T", "w99@w.T", "w.99@w9.w.T", "w.9@w.w.T", "w+w@w.w.T", "w-w9@w99.T"),
-    "ip": ("o.o.o.o", "o.o.o.o", "10.9.o.o", "o[.]o[.]o[.]o", "hhhh:hhh:hhhh:hh:hhhh:hhhh:hhh:hhhh", "hhhh:hhh::hhh:hhhh"),
+    "ip": (
+        "o.o.o.o", "o.o.o.o", "10.9.o.o", "o[.]o[.]o[.]o",
+        "hhhh:hhh:hhhh:hh:hhhh:hhhh:hhh:hhhh", "hhhh:hhh::hhh:hhhh",
+    ),
     "card": ("9999999999999999", "9999999999999999", "9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"),
     "phone": (
         "+1 (999) 999-9999", "+19 99 9999 9999", "+1999999999", "+19 199 9999999", "+1-199-999-9999",
@@ -22,8 +25,9 @@ VALUE_FORMATS = {
     ),
 }
 HARMLESS_FORMATS = (
-    "1", "19", "199", "1999", "19999", "1999999", "1.", "1.9", "1.9.", "1.99.9", "19.99", "1,999", "1,999,999.99", "19%",
-    "$199", "1999-99-99", "19/99/1999", "19.99.1999", "19:99", "19:99:99", "1999-1999", "(1999)", "[19]", "#1999", "+19",
+    "1", "19", "199", "1999", "19999", "1999999", "1.", "1.9", "1.9.", "1.99.9",
+    "19.99", "1,999", "1,999,999.99", "19%", "$199",
+    "1999-99-99", "19/99/1999", "19.99.1999", "19:99", "19:99:99", "1999-1999", "(1999)", "[19]", "#1999", "+19",
     "@w", "w.T", "w.w", "w-w", "w_w", "w9", "w 1.9.", "w-w 1.9.", "w://w.T/w/199", "w=199", "w(w)", "w (w)", "w [w]",
     'w = "' + "h" * 40 + '"', "h" * 40, "h" * 32, "h" * 12, "hhhhhhhh-hhhh-hhhh-hhhh-hhhhhhhhhhhh",
 )
@@ -33,6 +37,7 @@ DOMAIN_ENDINGS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk", "
 AT_AND_DOT = (("@", "."), ("@", "."), (" [at] ", " [dot] "), ("(at)", "(dot)"), ("[at]", "."), (" (at) ", "."))
 ENDINGS = ("", "", "", "", "", ".", ",", ";", "?", "!!", ")", '"', "###", "***", "%%%", "$$$", "&&&")
 COMMON_WORDS = "the of and to in at is for on with by from or call mail write example version number page".split()
+_CHOICES = {"9": string.digits, "1": "123456789", "h": "0123456789abcdef", "o": range(256), "T": DOMAIN_ENDINGS}
 
 
 def planted_examples(excerpts: Sequence[str], count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
@@ -63,5 +68,4 @@ def _fill(form: str, words: Sequence[str], draw: random.Random) -> str:
         invented = "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9)))
         return draw.choice([draw.choice(words), draw.choice(words), draw.choice(COMMON_WORDS), invented])
 
-    choices = {"9": string.digits, "1": string.digits[1:], "h": "0123456789abcdef", "o": range(256), "T": DOMAIN_ENDINGS}
-    return "".join(word() if mark == "w" else str(draw.choice(choices.get(mark, mark))) for mark in form)
+    return "".join(word() if mark == "w" else str(draw.choice(_CHOICES.get(mark, mark))) for mark in form)

@@ -38,7 +38,7 @@ def judge_by_perplexity(
     trusted = trusted.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).dropna()
     is_held_out = F.pmod(text_key(), held_out_one_in) == 0
     model = LanguageModel.train(rows_with_key(docs.where(~is_held_out), F.col("doc_id"), trusted), ngrams)
-    scored = model.with_perplexity(docs.withColumn("kept", whole_text().rlike(WORD)).withColumn("held_out", is_held_out))
+    scored = model.with_perplexity(docs.withColumns({"kept": whole_text().rlike(WORD), "held_out": is_held_out}))
     marked = skew_join(
         scored.select("doc_id", "lang", "perplexity", "held_out"),
         trusted.distinct().withColumn("trusted", F.lit(True)),

@@ -25,10 +25,9 @@ MAX_TRANSITION = 1.0
 
 # Case is ignored, all digits are one symbol, and so is everything beyond ASCII.
 _N_SYMBOLS, _BREAK = 129, ord("\n")
-_SYMBOLS = np.frombuffer(
-    bytes.maketrans(f"{string.ascii_uppercase}123456789\t\r".encode(), f"{string.ascii_lowercase}000000000 \n".encode()),
-    np.uint8,
-)[:_N_SYMBOLS]
+_FOLDED = {**dict(zip(string.ascii_uppercase, string.ascii_lowercase)), **dict.fromkeys(string.digits, "0")}
+_FOLDED |= {"\t": " ", "\r": "\n"}
+_SYMBOLS = np.array([ord(_FOLDED.get(chr(code), chr(code))) for code in range(_N_SYMBOLS)], np.uint8)
 
 
 class Weights(NamedTuple):
@@ -170,7 +169,8 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
     d_hiddens = weights.emission.mT @ d_emitted
     through_output = show * (1 - squashed * squashed)
     # Each gate's slope times what it multiplies; the loop adds the factor that flows back in time.
-    d_gates = np.concatenate([2 * gates[:, :, : 3 * size] * (1 - gates[:, :, : 3 * size]), 1 - content * content], axis=2)
+    logistic = gates[:, :, : 3 * size]
+    d_gates = np.concatenate([2 * logistic * (1 - logistic), 1 - content * content], axis=2)
     d_gates *= np.concatenate([content, earlier_cells, squashed, write], axis=2)
     d_inputs, d_hidden, d_cell = np.empty_like(inputs), 0, 0
     for step in reversed(range(len(steps))):
