@@ -82,7 +82,9 @@ def _any_start(text: Column, seed: int) -> Column:
 
 
 def _sample(rows: DataFrame, count: int, seed: int) -> list:
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+    """At most ``count`` rows by the hash of their text. A threshold comes first, or every task would send that many."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**52)) / 2**52
+    drawn = rows.withColumn("draw", draw).where(F.col("draw") < 2 * count / max(rows.count(), 1)).distinct()
     return drawn.orderBy("draw", *rows.columns).limit(count).drop("draw").collect()
 
 
