@@ -17,17 +17,17 @@ def judge_by_perplexity(
     docs: DataFrame,
     trusted: DataFrame,
     ngrams: Ngrams = Ngrams(),
-    quantile: float = 0.995,
-    caution: float = 2.0,
+    quantile: float = 0.98,
+    margin: float = 0.25,
     held_out_one_in: int = 5,
 ) -> DataFrame:
     """Add ``perplexity``, the ``max_perplexity`` of the document's ``lang``, and whether it is ``kept``.
 
-    ``trusted`` has the ``doc_id`` of documents known to be good. One in ``held_out_one_in`` of their texts is held
-    out, and all the others train a Kneser-Ney model per language. The limit is the ``quantile`` of the language's
-    held-out perplexities, so a clean corpus loses hardly anything however much junk another one holds. A
-    language without held-out texts takes the quantile of all its documents. As few texts give a poor
-    quantile, the limit is raised by ``caution`` over the square root of their number. A tie with it is kept.
+    ``trusted`` has the ``doc_id`` of documents known to be good. One text in ``held_out_one_in`` is marked ``held_out``,
+    and all other trusted ones train a Kneser-Ney model per language. The limit comes from the ``quantile`` of
+    the language's trusted, held-out perplexities, so it does not depend on how much junk the corpus holds. A
+    language without such texts takes the quantile of all its documents. The limit lies above that quantile by
+    the share ``margin``, and by one over the square root of the number of texts behind it. A tie is kept.
 
     A null text, or one without words, is rejected. Null is a language like any other. In a language without
     trusted text nothing can be judged: perplexity is null and documents with words are kept. Repeated rows
@@ -46,7 +46,7 @@ def judge_by_perplexity(
         "left",
     )
     is_reference = F.col("held_out") & F.col("trusted").isNotNull()
-    limits = write_scratch_table(perplexity_limits(marked, is_reference, quantile, caution))
+    limits = write_scratch_table(perplexity_limits(marked, is_reference, quantile, margin))
 
     def verdict(found: Column) -> Column:
         is_likely = F.coalesce(F.col("perplexity") <= found["max_perplexity"], F.lit(True))
@@ -55,7 +55,7 @@ def judge_by_perplexity(
     return with_lookup(scored, limits, {"lang": F.col("lang")}, verdict)
 
 
-def perplexity_limits(scored: DataFrame, is_reference: Column, quantile: float, caution: float) -> DataFrame:
+def perplexity_limits(scored: DataFrame, is_reference: Column, quantile: float, margin: float) -> DataFrame:
     """Per ``lang``, the ``max_perplexity`` from its reference rows, or from all its rows if it has none."""
     histogram = (
         scored.where(F.col("perplexity").isNotNull())
@@ -66,7 +66,7 @@ def perplexity_limits(scored: DataFrame, is_reference: Column, quantile: float,
     language = Window.partitionBy("lang")
     counted = F.when(F.sum("references").over(language) > 0, F.col("references")).otherwise(F.col("rows"))
     running = {"total": F.sum("counted").over(language), "so_far": F.sum("counted").over(language.orderBy("bin"))}
-    limit = F.exp(F.min("bin") / BINS_PER_UNIT) * (1 + caution / F.sqrt(F.max("total")))
+    limit = F.exp(F.min("bin") / BINS_PER_UNIT) * (1 + margin + 1 / F.sqrt(F.max("total")))
     return (
         histogram.withColumn("counted", counted)
         .withColumns(running)
