@@ -1,12 +1,14 @@
 """Column expressions on texts, and ways to add results to a frame whatever its own columns are called."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemates.functions.text import quoted
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -65,6 +67,13 @@ def with_lookup(
     return with_fields(joined, fields(F.col(found))).drop(own, found)
 
 
+def on_columns(frame: DataFrame, columns: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``step`` drop, repeat or change rows while it sees only ``columns``. The result has the frame's own columns."""
+    others = [name for name in frame.columns if name not in columns]
+    result = step(frame.select(*columns, F.struct(F.lit(0), *map(quoted, others)).alias("_others")))
+    return result.select([F.col("_others")[name].alias(name) if name in others else name for name in frame.columns])
+
+
 def _unused_name(frame: DataFrame) -> str:
     name, taken = "_result", {column.lower() for column in frame.columns}
     while name in taken:
