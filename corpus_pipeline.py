@@ -7,6 +7,7 @@ is written as Parquet and read again, so that a lost executor never repeats more
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemates.llm.columns import WORD, on_columns
 from tablemates.llm.jaccard import drop_near_duplicates
 from tablemates.llm.line_dedup import dedup_lines
 from tablemates.llm.mixing import take_mix
@@ -18,13 +19,15 @@ from tablemates.scaling.lineage import Scratch, write_scratch_table
 
 def keep_likely_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a language model of the trusted ones rejects."""
-    return judge_by_perplexity(docs, read_trusted_ids(spark, sf_dir)).where("kept").select(docs.columns)
+    trusted = read_trusted_ids(spark, sf_dir)
+    return on_columns(docs, ["doc_id", "text", "lang"], lambda rows: judge_by_perplexity(rows, trusted).where("kept"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that repeat an earlier one, and drop the documents that this leaves without a word."""
-    rewritten = dedup_lines(docs).where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
-    return rewritten.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    stays = (F.size("removed_lines") == 0) | F.col("text").rlike(WORD)
+    rewritten = on_columns(docs, ["doc_id", "text"], lambda rows: dedup_lines(rows).where(stays))
+    return rewritten.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +37,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents until every source has its share of the standard mix."""
-    return take_mix(standard_mix(docs)).select(docs.columns)
+    return on_columns(docs, ["doc_id", "text", "source"], lambda rows: take_mix(standard_mix(rows)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
