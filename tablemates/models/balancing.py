@@ -82,7 +82,8 @@ def swap_while_better(vectors: np.ndarray, groups: np.ndarray, firms: np.ndarray
             sums[theirs] -= vectors[other] - vector
             groups[person], groups[other] = theirs, own
             touched = np.flatnonzero((groups == own) | (groups == theirs))
-            fit[touched], shares[touched] = (sums[groups[touched]] * vectors[touched]).sum(axis=1), 1 / sizes[groups[touched]]
+            fit[touched] = (sums[groups[touched]] * vectors[touched]).sum(axis=1)
+            shares[touched] = 1 / sizes[groups[touched]]
         person = (person + 1) % len(groups)
     return groups
 
@@ -114,5 +115,6 @@ def _swap_in_blocks(seated: DataFrame, pairing: int) -> DataFrame:
         return numbers[swap_while_better(as_matrix(block, "interests"), groups, as_codes(block, "firm"), limits)]
 
     section = F.col("group_no") % F.col("sections")
-    blocked = seated.withColumns({"block": F.least(section, F.pmod(pairing - section, "sections")), "earlier": F.col("group_no")})
+    block = F.least(section, F.pmod(pairing - section, "sections"))
+    blocked = seated.withColumns({"block": block, "earlier": F.col("group_no")})
     return with_task_labels(blocked.drop("group_no"), ["event_id", "block"], improve, "group_no", order="attendee_id")

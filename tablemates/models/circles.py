@@ -29,29 +29,41 @@ def find_circles(attendees: DataFrame, min_events: int = 2, min_cohesion: float
         raise ValueError("min_cohesion must be at least 0 and below 1")
     visits = room_seats(attendees).withColumnRenamed("person", "email_address")
     regulars = visits.groupBy("email_address").agg(F.count_distinct("room.event_id").alias("n_events"))
+    regulars = regulars.where(F.col("n_events") >= min_events)
     with Scratch() as scratch:
-        people = scratch.write(with_position(regulars.where(F.col("n_events") >= min_events), [], ["email_address"], "person"))
+        people = scratch.write(with_position(regulars, [], ["email_address"], "person"))
         seats = scratch.write(with_roommate_count(skew_join(visits, people, "email_address").select("person", "room")))
-        members, presence = people.selectExpr("person", "person AS circle"), None
+        members, have_moved = people.selectExpr("person", "person AS circle"), False
         while True:
             seated = skew_join(seats, members, "person")
-            presence = scratch.write(_presence(seated), replaces=presence)
-            circles = _circles(presence).withColumn("is_loose", F.col("cohesion") <= min_cohesion)
+            presence = _presence(seated)
+            circles = scratch.write(_circles(presence).withColumn("is_loose", F.col("cohesion") <= min_cohesion))
             if not circles.where("is_loose").isEmpty():
-                change = connected_components(_closest_circles(presence, circles), scratch.write)
-                changed = relabel(members, "circle", change)
-            elif not (change := scratch.write(_wishes(seated, presence))).isEmpty():
-                changed = _move(members, seats, change)
+                merges = connected_components(_closest_circles(_with_leader(presence), circles), scratch.write)
+                members, have_moved = scratch.write(relabel(members, "circle", merges), replaces=members), False
+                scratch.free(merges)
+            elif not have_moved:
+                members, have_moved = _move_until_content(members, seats, scratch), True
             else:
-                return write_scratch_table(_describe(people, seated, presence))
-            members = scratch.write(changed, replaces=members)
-            scratch.free(change)
+                return write_scratch_table(_describe(people, seated, circles))
+            scratch.free(circles)
+
+
+def _move_until_content(members: DataFrame, seats: DataFrame, scratch: Scratch) -> DataFrame:
+    while not (wishes := scratch.write(_wishes(skew_join(seats, members, "person")))).isEmpty():
+        members = scratch.write(_move(members, seats, wishes), replaces=members)
+        scratch.free(wishes)
+    return members
 
 
 def _presence(seated: DataFrame) -> DataFrame:
-    """The number ``n`` of each circle's members in each room, and the room's ``leader``, ties broken by lot."""
-    counted = seated.groupBy("room", "others", "circle").agg(F.count("*").alias("n"))
-    return with_group_totals(counted, "room", F.expr("max_by((circle, n), (n, xxhash64(circle))) AS leader"))
+    """The number ``n`` of each circle's members in each room."""
+    return seated.groupBy("room", "others", "circle").agg(F.count("*").alias("n"))
+
+
+def _with_leader(presence: DataFrame) -> DataFrame:
+    """Add the circle with the most members in the room as ``leader``, ties broken by lot."""
+    return with_group_totals(presence, "room", F.expr("max_by((circle, n), (n, xxhash64(circle))) AS leader"))
 
 
 def _circles(presence: DataFrame) -> DataFrame:
@@ -78,11 +90,11 @@ def _closest_circles(presence: DataFrame, circles: DataFrame) -> DataFrame:
     )
 
 
-def _wishes(seated: DataFrame, presence: DataFrame) -> DataFrame:
+def _wishes(seated: DataFrame) -> DataFrame:
     """Those who meet more of a ``target`` circle, in the rooms that it leads, than of their own, and that ``gain``."""
     options = "stack(2, circle, n - 1, leader.circle, if(leader.circle = circle, 0, leader.n)) AS (target, met)"
     return (
-        skew_join(seated, presence.drop("others"), ["room", "circle"])
+        skew_join(seated, _with_leader(_presence(seated)).drop("others"), ["room", "circle"])
         .selectExpr("person", "circle", "others", options)
         .groupBy("person", "circle", "target")
         .agg(F.expr("sum(bigint(1e12D * met / others)) AS share"))
@@ -112,14 +124,14 @@ def _move(members: DataFrame, seats: DataFrame, wishes: DataFrame) -> DataFrame:
     return skew_join(members, granted, "person", "left").selectExpr("person", "if(is_granted, target, circle) AS circle")
 
 
-def _describe(people: DataFrame, seated: DataFrame, presence: DataFrame) -> DataFrame:
+def _describe(people: DataFrame, seated: DataFrame, circles: DataFrame) -> DataFrame:
     members = (
-        skew_join(seated, presence.drop("others"), ["room", "circle"])
+        skew_join(seated, _presence(seated).drop("others"), ["room", "circle"])
         .groupBy("person", "circle")
         .agg(F.expr("round(avg((n - 1) / others), 9) AS inside_share"))
         .join(people, "person")
     )
     totals = F.min("email_address").alias("circle_id"), F.count("*").alias("circle_size")
-    return skew_join(with_group_totals(members, "circle", *totals), _circles(presence), "circle").select(
+    return skew_join(with_group_totals(members, "circle", *totals), circles, "circle").select(
         "email_address", "n_events", "circle_id", "circle_size", "cohesion", "inside_share"
     )

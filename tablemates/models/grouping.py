@@ -44,7 +44,8 @@ def cluster_attendees(
     people, spec = people.toDF("attendee_id", "event_id", "company", "topics"), replace(spec, company_column="company")
     described = with_spectral_labels(people, spec) if spectral else with_company_spread(people, spec)
     features = sparse_vector(F.array_append("topics", F.col(COMPANY_FEATURE))).alias("features")
-    return kmeans_per_group(described.select("attendee_id", "event_id", COMPANY_FEATURE, features), ["event_id"], k, seed)
+    points = described.select("attendee_id", "event_id", COMPANY_FEATURE, features)
+    return kmeans_per_group(points, ["event_id"], k, seed)
 
 
 def form_groups(
@@ -70,13 +71,14 @@ def form_groups(
 
 
 def labelled_map(attendees: DataFrame, group: str, spec: FeatureSpec = BADGE_FEATURES) -> DataFrame:
-    """Each attendee's name as ``label``, their ``group``, and ``x`` and ``y`` on a flat map of the vectors that grouping uses.
+    """Each attendee's name as ``label``, their ``group``, and ``x`` and ``y`` on a map of the grouping vectors.
 
     Attendees that already have the company feature, as those from ``form_groups`` do, are mapped with it.
     """
     described = attendees if COMPANY_FEATURE in attendees.columns else with_company_spread(attendees, spec)
     label, features = full_name("first_name", "last_name"), feature_vector(attendees, spec)
-    points = materialize(described.select("attendee_id", "event_id", label.alias("label"), group, features.alias("features")))
+    columns = "attendee_id", "event_id", label.alias("label"), group, features.alias("features")
+    points = materialize(described.select(*columns))
     return with_principal_coordinates(points, ["event_id"], len(spec.topics(attendees)) + 1).drop("features")
 
 

@@ -82,7 +82,8 @@ def _cluster_in_tasks(points: DataFrame, by: Sequence[str], batches: int) -> Dat
 def _cluster_across_tasks(points: DataFrame) -> DataFrame:
     """The state is a table of sums by ``group``, feature ``name`` and ``slot``, which is a restart and a cluster.
 
-    A block is sent only the sums of its own features, so no task holds a whole vocabulary.
+    A block is sent only the sums of its own features, so no task holds a whole vocabulary. The sums carry
+    a ``digest`` of the assignment behind them, and nobody has moved when it stays the same.
     """
     distinct = points.groupBy(F.col("_group").alias("group"), F.col("_k").alias("k"), "_point.features", "_point.lot")
     n_blocks = F.ceil(_load("features") / max_group_rows(points.sparkSession)).alias("n_blocks")
@@ -146,11 +147,13 @@ def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def entry(race: int, clock: float, columns, slots, totals, digest: np.uint64) -> pa.RecordBatch:
             digests = np.where(np.arange(len(slots)) == 0, digest.view(np.int64), 0)
             changes = pa.StructArray.from_arrays([block.names.take(columns), slots, totals, digests], fields=_CHANGES)
-            return pa.record_batch([[group], [race], [clock], pa.ListArray.from_arrays([0, len(slots)], changes)], _REPORT)
+            listed = pa.ListArray.from_arrays([0, len(slots)], changes)
+            return pa.record_batch([[group], [race], [clock], listed], _REPORT)
 
         labels, vacancies, clocks = block.step(centres)
         sums = block.sums(labels).reshape(len(block.names), -1)
-        yield entry(-1 - number, 0.0, *sums.nonzero(), sums[sums != 0], np.bitwise_xor.reduce(block.hashes(labels), None))
+        assignment = np.bitwise_xor.reduce(block.hashes(labels), axis=None)
+        yield entry(-1 - number, 0.0, *sums.nonzero(), sums[sums != 0], assignment)
         for restart, point in enumerate(clocks.argmin(axis=0)):
             if np.isfinite(clock := clocks[point, restart]):
                 own = block.owners == point

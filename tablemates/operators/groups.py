@@ -51,12 +51,14 @@ def topic_shares(
 def with_group_profile(
     attendees: DataFrame, sizes: DataFrame, shares: DataFrame, spec: FeatureSpec = BADGE_FEATURES
 ) -> DataFrame:
-    """Add the ``group_size``, ``top_topic`` and ``top_pct`` of each attendee's ``group_no``, and their ``n_colleagues`` in it.
+    """Add ``group_size``, ``top_topic``, ``top_pct`` and ``n_colleagues``, all about each attendee's ``group_no``.
 
-    ``sizes`` comes from ``count_groups`` and ``shares`` from ``topic_shares``. Of tied topics the first by name is on top.
+    ``sizes`` comes from ``count_groups`` and ``shares`` from ``topic_shares``. Of tied topics the first by name
+    is on top.
     """
     group = ["event_id", "group_no"]
-    tops = shares.where("is_group_peak").groupBy(*group).agg(F.min("topic").alias("top_topic"), F.max("pct").alias("top_pct"))
+    top = F.min("topic").alias("top_topic"), F.max("pct").alias("top_pct")
+    tops = shares.where("is_group_peak").groupBy(*group).agg(*top)
     profiles = skew_join(sizes.selectExpr(*group, "n_attendees AS group_size"), tops, group, "left")
     others = F.greatest(F.count(non_empty(spec.company)) - 1, F.lit(0)).alias("n_colleagues")
     return skew_join(with_group_totals(attendees, [*group, spec.company_column], others), profiles, group)

@@ -56,14 +56,15 @@ def rank_connectors(attendees: DataFrame, iterations: int = 10, damping: float =
                 F.sum("contacts").alias("n_contacts"), F.expr("max(members) / sum(strength) AS paid_per_score")
             )
         )
-        paying = skew_join(ties.where("members IS NOT NULL"), parties, "party").select("party", *_POOL, "paid_per_score")
+        paying = skew_join(ties.where("members IS NOT NULL").select("party", *_POOL), parties, "party")
         paying, receiving = scratch.write(paying), ties.where("weight != 0")
 
         even_share = 1 / max(people.count(), 1)
         stored = scores = parties.select("party", F.lit(even_share).alias("score"))
         score = (1 - damping) * even_share + damping * F.expr("sum(weight * pooled)")
         for done in range(1, iterations + 1):
-            pooled = skew_join(paying, scores, "party").groupBy(*_POOL).agg(F.expr("sum(score * paid_per_score) AS pooled"))
+            paid = skew_join(paying, scores, "party")
+            pooled = paid.groupBy(*_POOL).agg(F.expr("sum(score * paid_per_score) AS pooled"))
             scores = skew_join(receiving, pooled, _POOL).groupBy("party").agg(score.alias("score"))
             if done % _ITERATIONS_PER_PLAN == 0:
                 stored = scores = scratch.write(scores, replaces=stored)
@@ -90,7 +91,7 @@ def _ties(seats: DataFrame) -> DataFrame:
     event, so the parties' pools take the surplus back with a negative weight. A member's ``contacts`` and their
     total contact weight, ``strength``, add up in the same way. Rows that state ``members`` also pay in.
     """
-    rooms = seats.selectExpr("party", "members", "room", "1D AS weight", "others + 1 AS contacts", "others + 1 AS strength")
+    rooms = seats.selectExpr("* EXCEPT (others)", "1D AS weight", "others + 1 AS contacts", "others + 1 AS strength")
     counts = F.count("*").alias("n_rooms"), F.count_distinct("room.event_id").alias("n_events")
     selves = seats.groupBy("party", "members").agg(*counts).selectExpr(
         "party",

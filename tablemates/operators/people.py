@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablemates.functions.text import folded, non_empty, plain_address
 from tablemates.scaling.components import with_component
 from tablemates.scaling.joins import skew_join, with_group_totals
-from tablemates.scaling.lineage import Scratch, write_scratch_table
+from tablemates.scaling.lineage import Scratch
 from tablemates.scaling.tasks import spread
 
 # A nickname keeps this many letters of the first name.
@@ -24,7 +24,7 @@ TYPO_LENGTHS = (6, 40)
 
 
 def link_people(guests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per guest row and member profile with its ``person_id``, and that person's ``n_records`` and ``n_events``.
+    """One row per guest row and member profile: its ``person_id``, and that person's ``n_records`` and ``n_events``.
 
     A person is named after their last record in order of ``record_kind`` and ``record_id``, so after a member
     record if they have one. Rows with the same address and the same names are always one person.
@@ -33,7 +33,8 @@ def link_people(guests: DataFrame, profiles: DataFrame) -> DataFrame:
     guest_records = guests.selectExpr("'guest' AS record_kind", "string(guest_id) AS record_id", *typed, "event_id")
     member_records = profiles.selectExpr("'member' AS record_kind", "member_id AS record_id", *typed, "email_address_2")
     own_id = F.concat_ws(":", "record_kind", "record_id")
-    signature = F.when(F.col("email_address").contains("@"), F.to_json(F.array(*map(F.lower, typed[:3])))).otherwise(own_id)
+    as_typed = F.to_json(F.array(F.lower("email_address"), F.lower("first_name"), F.lower("last_name")))
+    signature = F.when(F.col("email_address").contains("@"), as_typed).otherwise(own_id)
     records = guest_records.unionByName(member_records, allowMissingColumns=True).withColumn("signature", signature)
 
     with Scratch() as scratch:
@@ -42,13 +43,19 @@ def link_people(guests: DataFrame, profiles: DataFrame) -> DataFrame:
         clues = _address_clues(spellings).union(_name_clues(scratch.write(_readings(spellings))))
         links = with_group_totals(clues, "clue", F.min("signature").alias("b")).selectExpr("signature AS a", "b")
         people = with_component(records, F.col("signature"), links.distinct(), "person")
-    totals = F.max(own_id).alias("person_id"), F.count("*").alias("n_records"), F.count_distinct("event_id").alias("n_events")
-    return with_group_totals(people.select("record_kind", "record_id", "event_id", "person"), "person", *totals).drop("person")
+    return with_group_totals(
+        people.select("record_kind", "record_id", "event_id", "person"),
+        "person",
+        F.max(own_id).alias("person_id"),
+        F.count("*").alias("n_records"),
+        F.count_distinct("event_id").alias("n_events"),
+    ).drop("event_id", "person")
 
 
 def guests_once(directory: DataFrame, guests: DataFrame) -> DataFrame:
     """Each event's guest list with every person once: their first row there, and how many ``n_entries`` they had."""
-    people = directory.where("record_kind = 'guest'").selectExpr("try_cast(record_id AS bigint) AS guest_id", "person_id")
+    guest_id = F.col("record_id").try_cast("long").alias("guest_id")
+    people = directory.where("record_kind = 'guest'").select(guest_id, "person_id")
     entry = F.struct("guest_id", "email_address", "first_name", "last_name", "company")
     by_person = guests.join(people, "guest_id").groupBy("event_id", "person_id")
     return by_person.agg(F.min(entry).alias("first"), F.count("*").alias("n_entries")).select(
@@ -69,6 +76,11 @@ def _tidied(records: DataFrame) -> DataFrame:
 
 def _address_clues(spellings: DataFrame) -> DataFrame:
     """An address is shared if neither one first name nor one last name holds a majority of its spellings."""
+
+    def is_split(part: int) -> Column:
+        spelled = F.when(F.col("part") == part, F.col("count"))
+        return 2 * F.max(spelled) <= F.sum(spelled)
+
     uses = spellings.withColumn("address", F.explode("addresses"))
     shared = (
         uses.select("address", F.posexplode(F.array("first", "last")).alias("part", "name"))
@@ -76,14 +88,15 @@ def _address_clues(spellings: DataFrame) -> DataFrame:
         .groupBy("address", "part", "name")
         .count()
         .groupBy("address")
-        .agg(*(F.expr(f"2 * max(if(part = {part}, count, 0)) <= sum(if(part = {part}, count, 0)) AS split_{part}") for part in (0, 1)))
-        .where("split_0 AND split_1")
+        .agg((is_split(0) & is_split(1)).alias("is_shared"))
+        .where("is_shared")
     )
-    return skew_join(uses, shared, "address", "left_anti").select("signature", _clue("address", "address").alias("clue"))
+    personal = skew_join(uses, shared, "address", "left_anti")
+    return personal.select("signature", _clue("address", "address").alias("clue"))
 
 
 def _readings(spellings: DataFrame) -> DataFrame:
-    """Each signature's names with an employer: as typed, and as an address like ``ada.king7@acme.example`` tells them."""
+    """Each signature's names and employer: as typed, and as an address like ``ada.king7@acme.example`` tells them."""
     uses = spellings.withColumn("address", F.explode("addresses")).withColumn(
         "employer", F.regexp_extract("address", r"@([^.@]+)", 1)
     )
@@ -100,7 +113,8 @@ def _name_clues(readings: DataFrame) -> DataFrame:
     first, last, employer = F.col("first"), F.col("last"), F.col("employer")
     cuts = F.sequence(F.lit(1), F.when(F.length(last).between(*TYPO_LENGTHS), F.length(last) + 1))
     typos = F.transform(cuts, lambda cut: _clue("typo", employer, first, F.overlay(last, F.lit(""), cut, 1)))
-    at_employer = F.array_append(F.coalesce(typos, F.array()), _clue("nickname", employer, first.substr(1, NICKNAME_LETTERS), last))
+    nickname = _clue("nickname", employer, first.substr(1, NICKNAME_LETTERS), last)
+    at_employer = F.array_append(F.coalesce(typos, F.array()), nickname)
     clues = F.array_append(
         F.when(employer.isNotNull(), at_employer).otherwise(F.array()),
         F.when(F.col("is_unambiguous"), _clue("name", first, last)),

@@ -59,11 +59,11 @@ def profile_cells(profiles: DataFrame) -> DataFrame:
         f"string(nullif({quoted(name)}, 0))" if kind == "int" else f"string({quoted(name)})"
         for name, kind in profiles.dtypes
     ]
-    place = F.col("place")
+    place, headings = F.col("place"), text_array(exact_names(profiles))
     return (
         profiles.selectExpr(f"{cells[0]} AS email_address", f"posexplode(array({', '.join(cells)})) AS (place, answer)")
         .where((place >= len(PROFILE_HEADINGS)) & (F.col("answer") != ""))
-        .select("email_address", (place + 1).alias("column_no"), text_array(exact_names(profiles))[place].alias("heading"), "answer")
+        .select("email_address", (place + 1).alias("column_no"), headings[place].alias("heading"), "answer")
     )
 
 
@@ -72,7 +72,7 @@ def list_topics(responses: DataFrame) -> list[str]:
     limit = max_topic_columns(responses.sparkSession)
     topics = [row.topic for row in _ticks(responses).select("topic").distinct().limit(limit + 1).collect()]
     if len(topics) > limit:
-        raise VocabularyTooLargeError(f"There are over {limit} topics; raise {MAX_TOPIC_COLUMNS} or ask for the long layout")
+        raise VocabularyTooLargeError(f"Over {limit} topics: raise {MAX_TOPIC_COLUMNS} or ask for the long layout")
     return sorted(topics)
 
 
@@ -138,4 +138,5 @@ def _ticks(responses: DataFrame) -> DataFrame:
 
 def _places(topics: Sequence[str]) -> Column:
     """The place of each of the answer's tokens in ``topics``, from 0; -1 if it is not there."""
-    return F.transform(topic_tokens("topics"), lambda token: (F.array_position(text_array(topics), token) - 1).cast("int"))
+    listed = text_array(topics)
+    return F.transform(topic_tokens("topics"), lambda token: (F.array_position(listed, token) - 1).cast("int"))

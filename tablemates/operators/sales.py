@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tablemates.functions.dates import seconds_between
 from tablemates.functions.text import match_key
 from tablemates.functions.titles import is_valid_title, title_event_key, title_pieces
-from tablemates.operators.orders import order_lines
 
 
 def ticket_count() -> Column:

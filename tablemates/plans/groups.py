@@ -148,11 +148,14 @@ def company_family_groups(spark: SparkSession, data_dir: str, max_size: int = 8)
 def grouping_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each host's own groups beside k-means and balanced groups of the same people."""
     seated = _read_attendees(spark, data_dir).where("host_group IS NOT NULL")
-    key = ["attendee_id", "event_id"]
+
+    def score(assignment: DataFrame, group: str) -> DataFrame:
+        return groups.score_grouping(materialize(seated.join(assignment, ["attendee_id", "event_id"])), group)
+
     scores = {
         "host": groups.score_grouping(seated),
-        "kmeans": groups.score_grouping(materialize(seated.join(grouping.cluster_attendees(seated), key)), "cluster_no"),
-        "balanced": groups.score_grouping(materialize(seated.join(balance_groups(seated), key)), "group_no"),
+        "kmeans": score(grouping.cluster_attendees(seated), "cluster_no"),
+        "balanced": score(balance_groups(seated), "group_no"),
     }
     return reduce(DataFrame.union, (rows.select(F.lit(name).alias("method"), "*") for name, rows in scores.items()))
 

@@ -93,7 +93,7 @@ def person_directory(spark: SparkSession, data_dir: str, output_dir: str | None
     with OutputFolder(spark, output_dir, "person_directory").commit() as commit:
         directory = commit.replace("directory", link_people(guests, member_profiles(members)))
         commit.replace("guest_lists", guests_once(directory, guests))
-    return directory.drop("event_id")
+    return directory
 
 
 def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ class _Dice(Random):
         return {key: value for key, value in record.items() if self.random() < 0.9}
 
     def fields(self):
-        return self.thinned(
+        fields = self.thinned(
             {
                 "FNAME": self.choice(FIRST_NAMES),
                 "LNAME": self.choice(LAST_NAMES),
@@ -101,6 +101,7 @@ class _Dice(Random):
                 self.choice(["TITLE", "WORK", "stray"]): self.choice(["Lead", "a|b=c", None]),
             }
         )
+        return fields | {"CHAPTER": ["North", "north", "North", "", None][len(str(fields)) % 5]}
 
     def line(self):
         return {
