@@ -13,7 +13,7 @@ from tablemates.llm.batches import in_slices
 from tablemates.llm.columns import whole_text
 from tablemates.llm.pii_examples import planted_examples
 from tablemates.llm.pii_patterns import KINDS, Span, pattern_spans
-from tablemates.llm.tagger import SpanTagger
+from tablemates.llm.tagger import TRAINING_STEPS, SpanTagger
 
 EXCERPT_CHARS = 200
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}))
@@ -42,7 +42,9 @@ def with_personal_data(docs: DataFrame, tagger: SpanTagger, min_span_chars: int
     return docs.withColumn("spans", in_slices(whole_text(), lambda: find, from_arrow_type(_SPANS).simpleString()))
 
 
-def train_tagger(labelled: DataFrame, max_examples: int = 20_000, steps: int = 500, seed: int = 0) -> SpanTagger:
+def train_tagger(
+    labelled: DataFrame, max_examples: int = 20_000, steps: int = TRAINING_STEPS, seed: int = 0
+) -> SpanTagger:
     """Train on rows of ``text`` and ``spans`` with ``kind``, ``start`` and ``end``.
 
     An example is an excerpt around a span, or one from elsewhere in a text. At most ``max_examples`` of them,
@@ -67,13 +69,15 @@ def train_tagger(labelled: DataFrame, max_examples: int = 20_000, steps: int = 5
     return SpanTagger.fit(_sample(examples, max_examples, seed), steps, seed=seed)
 
 
-def bootstrap_tagger(docs: DataFrame, max_excerpts: int = 4000, steps: int = 500, seed: int = 0) -> SpanTagger:
+def bootstrap_tagger(
+    docs: DataFrame, max_excerpts: int = 4000, steps: int = TRAINING_STEPS, seed: int = 0
+) -> SpanTagger:
     """Train without labels, on spans planted in at most ``max_excerpts`` short excerpts of the corpus."""
     text = F.col("text")
     excerpts = docs.select(whole_text().alias("text")).select(
         F.substring(text, _any_start(text, seed) + 1, EXCERPT_CHARS).alias("text")
     )
-    examples = planted_examples([row.text for row in _sample(excerpts, max_excerpts, seed)], 40 * steps, seed)
+    examples = planted_examples([row.text for row in _sample(excerpts, max_excerpts, seed)], 25 * steps, seed)
     return SpanTagger.fit(examples, steps, seed=seed)
 
 

@@ -15,19 +15,21 @@ import pyarrow as pa
 from tablemates.llm.batches import Flat, code_points, offsets_of, owners_of, padded
 from tablemates.llm.pii_patterns import Span
 
+Example = tuple[str, Sequence[Span]]
+
 # A window scores its core, and reads a margin on either side that the neighbouring windows score.
 CORE, MARGIN = 320, 32
 WINDOWS_AT_ONCE = 512
-TRAINING_WINDOW, TRAINING_BATCH = 80, 64
+TRAINING_STEPS, TRAINING_WINDOW, TRAINING_BATCH = 800, 96, 48
 LEARNING_RATE, MAX_GRADIENT_NORM = 0.02, 1.0
 # Transitions are kept small, so that a clear lead of the outside tag settles a character on its own.
 MAX_TRANSITION = 1.0
 
-# Case is ignored, all digits are one symbol, and so is everything beyond ASCII.
-_N_SYMBOLS, _BREAK = 129, ord("\n")
+# Case is ignored, all digits are one symbol, and so is everything beyond ASCII. The last symbol marks a text's edge.
+_EDGE, _N_SYMBOLS = 129, 130
 _FOLDED = {**dict(zip(string.ascii_uppercase, string.ascii_lowercase)), **dict.fromkeys(string.digits, "0")}
 _FOLDED |= {"\t": " ", "\r": "\n"}
-_SYMBOLS = np.array([ord(_FOLDED.get(chr(code), chr(code))) for code in range(_N_SYMBOLS)], np.uint8)
+_SYMBOLS = np.array([ord(_FOLDED.get(chr(code), chr(code))) for code in range(_EDGE)], np.uint8)
 
 
 class Weights(NamedTuple):
@@ -41,6 +43,7 @@ class Weights(NamedTuple):
 
 
 class _Step(NamedTuple):
+    carried: np.ndarray
     inputs: np.ndarray
     gates: np.ndarray
     earlier_cell: np.ndarray
@@ -57,7 +60,7 @@ class SpanTagger:
 
     @classmethod
     def fit(
-        cls, examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 500, hidden: int = 16, seed: int = 0
+        cls, examples: Sequence[Example], steps: int = TRAINING_STEPS, hidden: int = 16, seed: int = 0
     ) -> "SpanTagger":
         """Maximise the likelihood of the examples' spans with Adam, on windows drawn from their joined texts."""
         kinds = tuple(sorted({kind for _, spans in examples for kind, _, _ in spans}))
@@ -162,7 +165,7 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
     """The negative log-likelihood of ``tags`` per character, and its gradients by backpropagation through time."""
     steps = list(_lstm(weights, symbols))
     loss, d_scores, d_transitions = _crf(_tag_scores(weights, steps, symbols.shape), tags, weights.transitions)
-    inputs, gates, earlier_cells, squashed, hiddens = map(np.stack, zip(*steps))
+    carried, inputs, gates, earlier_cells, squashed, hiddens = map(np.stack, zip(*steps))
     size = hiddens.shape[2]
     write, keep, show, content = np.split(gates, 4, axis=2)
     d_emitted = np.stack([d_scores, d_scores[::-1]], axis=1)
@@ -178,7 +181,7 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
         d_cell = d_cell + d_hidden * through_output[step]
         d_gates[step] *= np.concatenate([d_cell, d_cell, d_hidden, d_cell], axis=1)
         d_inputs[step] = weights.gates.mT @ d_gates[step]
-        d_hidden, d_cell = d_inputs[step, :, :size], d_cell * keep[step]
+        d_hidden, d_cell = d_inputs[step, :, :size] * carried[step], d_cell * keep[step] * carried[step]
     d_embedded = (d_inputs[:, 0, size:] + d_inputs[::-1, 1, size:]).swapaxes(0, 1)
     gradients = Weights(
         embedding=np.array([np.bincount(symbols.ravel(), feature.ravel(), _N_SYMBOLS) for feature in d_embedded]),
@@ -191,16 +194,18 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
 
 
 def _symbols(texts: pa.Array) -> Flat:
-    """The model's symbols, with a line break before and after each text."""
+    """The model's symbols, with an edge before and after each text."""
     characters, offsets = code_points(texts)
-    return padded(_SYMBOLS.take(characters, mode="clip"), offsets, [_BREAK], [_BREAK])
+    return padded(_SYMBOLS.take(characters, mode="clip"), offsets, [_EDGE], [_EDGE])
 
 
 def _lstm(weights: Weights, symbols: np.ndarray) -> Iterator[_Step]:
-    """Read all windows forwards and backwards at once."""
+    """Read all windows forwards and backwards at once. An edge clears the memory, so padding leaves no trace."""
     size = weights.emission.shape[2]
     hidden = cell = np.zeros((2, size, symbols.shape[1]), weights.gates.dtype)
     for both in np.stack([symbols, symbols[::-1]], axis=1):
+        carried = (both != _EDGE).astype(cell.dtype)[:, None]
+        hidden, earlier = hidden * carried, cell * carried
         inputs = np.concatenate([hidden, weights.embedding.take(both, axis=1).swapaxes(0, 1)], axis=1)
         gates = weights.gates @ inputs
         np.tanh(gates, out=gates)
@@ -209,11 +214,11 @@ def _lstm(weights: Weights, symbols: np.ndarray) -> Iterator[_Step]:
         logistic *= 0.5
         logistic += 0.5
         write, keep, show, content = gates.reshape(2, 4, size, -1).swapaxes(0, 1)
-        earlier, cell = cell, keep * cell
+        cell = keep * earlier
         cell += write * content
         squashed = np.tanh(cell)
         hidden = show * squashed
-        yield _Step(inputs, gates, earlier, squashed, hidden)
+        yield _Step(carried, inputs, gates, earlier, squashed, hidden)
 
 
 def _tag_scores(weights: Weights, steps: Iterator[_Step], shape: tuple[int, int]) -> np.ndarray:
