@@ -68,7 +68,7 @@ def with_lookup(
 
 
 def on_columns(frame: DataFrame, columns: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Let ``step`` drop, repeat or change rows while it sees only ``columns``. The result has the frame's own columns."""
+    """Let ``step`` drop, repeat or change rows while it sees only ``columns``. The frame keeps its own columns."""
     others = [name for name in frame.columns if name not in columns]
     result = step(frame.select(*columns, F.struct(F.lit(0), *map(quoted, others)).alias("_others")))
     return result.select([F.col("_others")[name].alias(name) if name in others else name for name in frame.columns])

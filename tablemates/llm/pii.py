@@ -31,10 +31,10 @@ def with_personal_data(docs: DataFrame, tagger: SpanTagger, min_span_chars: int
     ranks = {kind: rank for rank, kind in enumerate(dict.fromkeys(KINDS + tagger.kinds))}
 
     def find(texts: pa.Array) -> pa.Array:
-        found = []
-        for text, may_match, tagged in zip(texts, pc.match_substring_regex(texts, "[0-9@]"), tagger.find(texts)):
-            certain = pattern_spans(text.as_py()) if may_match.as_py() else []
-            added = _clear_of(certain, [span for span in tagged if span.end - span.start >= min_span_chars])
+        found, has_clue = [], pc.match_substring_regex(texts, "[0-9@]")
+        for text, may_match, tagged in zip(texts.to_pylist(), has_clue.to_pylist(), tagger.find(texts)):
+            certain = pattern_spans(text) if may_match else []
+            added = _clear_of(certain, [_completed(s, text) for s in tagged if s.end - s.start >= min_span_chars])
             spans = [(*span, True) for span in certain] + [(*span, False) for span in added]
             found.append(sorted(spans, key=lambda span: (ranks[span[0]], span[1])))
         return pa.array(found, _SPANS)
@@ -92,6 +92,13 @@ def _sample(rows: DataFrame, count: int, seed: int) -> list:
     return drawn.orderBy("draw", *rows.columns).limit(count).drop("draw").collect()
 
 
+def _completed(span: Span, text: str) -> Span:
+    """The span with the bracket before it, if it closes that bracket, as an area code does."""
+    value = text[span.start : span.end]
+    opens_earlier = text[span.start - 1 : span.start] == "(" and value.count(")") > value.count("(")
+    return span._replace(start=span.start - opens_earlier)
+
+
 def _clear_of(taken: list[Span], spans: list[Span]) -> list[Span]:
     """The ``spans`` that overlap none of those ``taken``."""
     if not taken or not spans:

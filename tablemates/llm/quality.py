@@ -11,6 +11,8 @@ from tablemates.scaling.lineage import write_scratch_table
 
 # Quantiles are read from a histogram of log perplexity with this many bins per unit, so to within 0.1%.
 BINS_PER_UNIT = 1000
+# Without held-out texts, this share of a language's documents is taken to be clean.
+PRESUMED_CLEAN = 0.75
 
 
 def judge_by_perplexity(
@@ -23,11 +25,11 @@ def judge_by_perplexity(
 ) -> DataFrame:
     """Add ``perplexity``, the ``max_perplexity`` of the document's ``lang``, and whether it is ``kept``.
 
-    ``trusted`` has the ``doc_id`` of documents known to be good. One text in ``held_out_one_in`` is marked ``held_out``,
-    and all other trusted ones train a Kneser-Ney model per language. The limit comes from the ``quantile`` of
-    the language's trusted, held-out perplexities, so it does not depend on how much junk the corpus holds. A
-    language without such texts takes the quantile of all its documents. The limit lies above that quantile by
-    the share ``margin``, and by one over the square root of the number of texts behind it. A tie is kept.
+    ``trusted`` has the ``doc_id`` of documents known to be good. One text in ``held_out_one_in`` is marked as
+    ``held_out``, and all other trusted ones train a Kneser-Ney model per language. The limit comes from the
+    ``quantile`` of the language's trusted, held-out perplexities, so it does not depend on how much junk the
+    corpus holds. A language without such texts takes the upper quartile of all its documents. The limit lies
+    above that by the share ``margin``, and by one over the square root of the texts behind it. A tie is kept.
 
     A null text, or one without words, is rejected. Null is a language like any other. In a language without
     trusted text nothing can be judged: perplexity is null and documents with words are kept. Repeated rows
@@ -64,13 +66,17 @@ def perplexity_limits(scored: DataFrame, is_reference: Column, quantile: float,
     )
     # These windows see one row per bin: some thousands, however large the language is.
     language = Window.partitionBy("lang")
-    counted = F.when(F.sum("references").over(language) > 0, F.col("references")).otherwise(F.col("rows"))
+    has_references = F.sum("references").over(language) > 0
+    basis = {
+        "counted": F.when(has_references, F.col("references")).otherwise(F.col("rows")),
+        "quantile": F.when(has_references, quantile).otherwise(PRESUMED_CLEAN),
+    }
     running = {"total": F.sum("counted").over(language), "so_far": F.sum("counted").over(language.orderBy("bin"))}
     limit = F.exp(F.min("bin") / BINS_PER_UNIT) * (1 + margin + 1 / F.sqrt(F.max("total")))
     return (
-        histogram.withColumn("counted", counted)
+        histogram.withColumns(basis)
         .withColumns(running)
-        .where(F.col("so_far") >= quantile * F.col("total"))
+        .where("so_far >= quantile * total")
         .groupBy("lang")
         .agg(limit.alias("max_perplexity"))
     )

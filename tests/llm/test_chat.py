@@ -9,7 +9,22 @@ from tablemates.llm.chat import PartVisitor, format_chats, masked_text, parse_tu
 TURNS = "conv_id long, turn long, role string, text string"
 FIELDS = "type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int"
 TYPED_TURNS = f"conv_id long, turn long, role string, content array<struct<{FIELDS}, parts: array<struct<{FIELDS}>>>>"
-MARKUP = ['<turn role="user">', "</turn>", "<image/>", "&", "&lt;", "&amp;", "&quot;", "lt;", '"', "\\", "\n", "\r", "🙂", "ok"]
+MARKUP = [
+    '<turn role="user">',
+    "</turn>",
+    "<image/>",
+    "&",
+    "&lt;",
+    "&amp;",
+    "&quot;",
+    "lt;",
+    '"',
+    "\\",
+    "\n",
+    "\r",
+    "🙂",
+    "ok",
+]
 
 
 def read_back(formatted):
@@ -21,19 +36,31 @@ def read_back(formatted):
 def test_no_text_or_role_can_forge_markup_and_long_conversations_are_cut_between_turns(spark, cluster_scale):
     draw = Random(0)
     turns = [
-        (conv, turn, draw.choice(["user", "assistant", "assistant", *MARKUP[:3]]), "".join(draw.choices(MARKUP, k=turn % 7)))
+        (
+            conv,
+            turn,
+            draw.choice(["user", "assistant", "assistant", *MARKUP[:3]]),
+            "".join(draw.choices(MARKUP, k=turn % 7)),
+        )
         for conv, length in enumerate([1, 2, 5, 300])
         for turn in range(length)
     ]
     segments = read_back(format_chats(spark.createDataFrame(draw.sample(turns, len(turns)), TURNS), segment_chars=1000))
-    assert [(row.conv_id, *turn) for row in segments for turn in row.turns] == [(c, role, text) for c, _, role, text in turns]
+    assert [(row.conv_id, *turn) for row in segments for turn in row.turns] == [
+        (c, role, text) for c, _, role, text in turns
+    ]
     assert "".join(row.loss for row in segments) == "".join(text for *_, role, text in turns if role == "assistant")
     assert all(row.n_turns == len(row.turns) and len(row.formatted) < 1200 and not row.attachments for row in segments)
     assert all(b.first_char == a.first_char + len(a.formatted) for a, b in zip(segments[3:], segments[4:]))
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    turns = [(1, None, "user", "last"), (1, 0, None, None), *[(1, 1, "assistant", text) for text in "bab"], (None, 0, "user", "x")]
+    turns = [
+        (1, None, "user", "last"),
+        (1, 0, None, None),
+        *[(1, 1, "assistant", text) for text in "bab"],
+        (None, 0, "user", "x"),
+    ]
     clashing = dict.fromkeys(["parts", "fragments", "turn_start", "formatted", "_slice"], F.lit(1))
     anonymous, first = read_back(format_chats(spark.createDataFrame(turns, TURNS).withColumns(clashing)))
     assert anonymous.formatted == '<turn role="user">x</turn>\n'
@@ -48,7 +75,12 @@ def test_an_empty_table_and_a_very_long_turn(spark):
 
 
 def test_parts_become_ordered_placeholders_with_their_tokens(spark):
-    report = {"type": "document", "uri": "r.pdf", "pages": 2, "parts": [{"text": "p. 1"}, {"type": "image", "uri": "f.png"}]}
+    report = {
+        "type": "document",
+        "uri": "r.pdf",
+        "pages": 2,
+        "parts": [{"text": "p. 1"}, {"type": "image", "uri": "f.png"}],
+    }
     asked = [
         {"type": "text", "text": "Look <here>"},
         {"type": "IMAGE", "uri": "a.png", "width": 1024, "height": 600},
@@ -57,12 +89,20 @@ def test_parts_become_ordered_placeholders_with_their_tokens(spark):
         report,
     ]
     answered = [{"text": "A cat"}, {"type": "video", "uri": "c.mp4"}, {"text": "."}]
-    turns = spark.createDataFrame([(1, 0, "user", asked), (1, 1, "assistant", answered), (1, 2, "user", None)], TYPED_TURNS)
+    turns = spark.createDataFrame(
+        [(1, 0, "user", asked), (1, 1, "assistant", answered), (1, 2, "user", None)], TYPED_TURNS
+    )
     (row,) = read_back(format_chats(turns, "content", PartVisitor(tokens_per_tile=10, tokens_per_page=100)))
     assert row.formatted == (
         '<turn role="user">Look &lt;here><image/><audio/><document/>p. 1<image/></turn>\n'
         '<turn role="assistant">A cat<unknown/>.</turn>\n<turn role="user"></turn>\n'
     )
-    assert [(item.uri, item.n_tokens) for item in row.attachments] == [("a.png", 40), ("b.ogg", 53), ("r.pdf", 200), ("f.png", 10), ("c.mp4", 1)]
+    assert [(item.uri, item.n_tokens) for item in row.attachments] == [
+        ("a.png", 40),
+        ("b.ogg", 53),
+        ("r.pdf", 200),
+        ("f.png", 10),
+        ("c.mp4", 1),
+    ]
     assert all(row.formatted[item.start : item.end] == f"<{item.kind}/>" for item in row.attachments)
     assert row.loss == "A cat." and row.n_tokens == 304 + 7 + 6

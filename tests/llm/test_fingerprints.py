@@ -35,7 +35,9 @@ def test_a_fingerprint_depends_on_its_text_alone(spark):
 
 def test_likeness_falls_with_the_number_of_edits_anywhere_in_the_text(spark):
     writer, embedding = Writer(1), EditEmbedding()
-    pairs = [(edits, text, writer.edited(text, edits)) for edits in (0, 2, 20, 200) for text in map(writer.text, [300] * 10)]
+    pairs = [
+        (edits, text, writer.edited(text, edits)) for edits in (0, 2, 20, 200) for text in map(writer.text, [300] * 10)
+    ]
     long = writer.text(6000)
     pairs += [(300, long, long[:-3000] + writer.text(600)[:3000]), (400, writer.text(300), writer.text(300))]
     prints = spark.createDataFrame(pairs, "doc_id long, a string, b string").withColumns(

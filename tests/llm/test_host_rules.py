@@ -22,8 +22,12 @@ def test_measures_and_verdicts_agree_with_sql(spark):
 def test_a_bad_host_loses_its_good_documents_but_a_small_unlucky_one_does_not(spark, cluster_scale):
     writer = Writer(2)
     record = {f"fine{number}": (4, 36) for number in range(30)} | {"spam": (36, 4), "small": (2, 1)}
-    pages = [(host, writer.text(n_words)) for host, (bad, good) in record.items() for n_words in [5] * bad + [80] * good]
-    docs = documents(spark, [text for _, text in pages], source=[f"https://WWW.{host}.example/p?q" for host, _ in pages])
+    pages = [
+        (host, writer.text(n_words)) for host, (bad, good) in record.items() for n_words in [5] * bad + [80] * good
+    ]
+    docs = documents(
+        spark, [text for _, text in pages], source=[f"https://WWW.{host}.example/p?q" for host, _ in pages]
+    )
     judged = judge_by_host(docs, domain_of(F.col("source"))).where("n_words = 80")
     verdicts = dict(rows(judged.select("host", "kept").distinct()))
     assert verdicts == {f"{host}.example": host != "spam" for host in record}

@@ -82,7 +82,9 @@ def test_a_huge_group_is_connected_with_linear_work_in_bounded_tasks(spark):
         oversized.add(len(payloads) > 1000)
         return lambda a, b: comparisons.add(1) is None
 
-    nodes = spark.range(30_000).select(F.col("id").alias("node"), F.lit(8).alias("n_bytes"), F.lit("x").alias("payload"))
+    nodes = spark.range(30_000).select(
+        F.col("id").alias("node"), F.lit(8).alias("n_bytes"), F.lit("x").alias("payload")
+    )
     labels = quick_labels(nodes.drop("payload").withColumn("bucket", F.lit(1)), nodes, comparer)
     assert rows(labels.groupBy("label").count().select("count")) == [(30_000,)]
     assert comparisons.value < 31_000 and not oversized.value

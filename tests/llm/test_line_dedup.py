@@ -28,7 +28,9 @@ def test_one_edit_is_found_at_every_place_of_long_lines(spark, cluster_scale):
     texts = []
     for length in (47, 48, 49, 400):
         line = Writer(length).text(200).replace("\n", " ")[:length]
-        ones = [line[:at] + new + line[at + cut :] for at in range(length + 1) for new, cut in (("", 1), ("é", 0), ("é", 1))]
+        ones = [
+            line[:at] + new + line[at + cut :] for at in range(length + 1) for new, cut in (("", 1), ("é", 0), ("é", 1))
+        ]
         texts += [line, "\n".join(ones), f"@{line}@"]
     expected = ["" if number % 3 == 1 else text for number, text in enumerate(texts)]
     assert by_id(dedup_lines(documents(spark, texts)), "text") == expected
@@ -41,4 +43,9 @@ def test_odd_texts_agree_with_sql(spark):
 
 def test_repeated_rows_are_one_document_and_null_ids_come_first(spark):
     docs = documents(spark, ["shared\nown line", "shared\nown line", "shared", "other text"], doc_id=[1, 1, None, 1])
-    assert rows(dedup_lines(docs).select("doc_id", "text")) == [(1, "other text"), (1, "own line"), (1, "own line"), (None, "shared")]
+    assert rows(dedup_lines(docs).select("doc_id", "text")) == [
+        (1, "other text"),
+        (1, "own line"),
+        (1, "own line"),
+        (None, "shared"),
+    ]

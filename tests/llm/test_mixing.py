@@ -23,7 +23,9 @@ def test_excess_is_shared_by_weight_until_no_source_is_above_its_limit(spark):
 def test_thresholds_equal_a_sort_and_smaller_mixes_lie_within_larger(spark, cluster_scale, monkeypatch, bucket_bits):
     monkeypatch.setattr(mixing, "BUCKET_BITS", bucket_bits)
     source = "CASE WHEN id % 3 > 0 THEN 'hot' WHEN id % 9 > 0 THEN 'small' WHEN id % 2 = 0 THEN 'unwanted' END"
-    docs = spark.range(20_000).selectExpr("id AS doc_id", f"{source} AS source", "nullif(repeat('w ', id % 23), '') AS text")
+    docs = spark.range(20_000).selectExpr(
+        "id AS doc_id", f"{source} AS source", "nullif(repeat('w ', id % 23), '') AS text"
+    )
     weights = named_weights({"hot": 1, "small": 1, None: 0.1})
     planned = plan_mix(docs, weights, [0.1, 0.3, 0.9], max_repeats=2.5).toArrow().to_pandas().sort_values("draw")
     for _, own in planned.query("size > 0").groupby(["source", "budget"], dropna=False):

@@ -39,14 +39,19 @@ def internal_names() -> set[str]:
 def check_odd_rows(spark, name: str, folder: str) -> None:
     writer = Writer(1)
     texts = [*ODD_TEXTS, writer.text(40_000).replace("\n", " "), *map(writer.text, range(60, 80))]
-    ids, langs, sources = ([None if n % step == 1 else value(n) for n in range(len(texts))] for step, value in (
-        (7, int), (5, lambda n: "xx"), (4, lambda n: f"s{n % 3}")))
-    docs = documents(spark, texts + texts[-2:], doc_id=ids + ids[-2:], lang=langs + langs[-2:], source=sources + sources[-2:])
+    texts, numbers = texts + texts[-2:], [*range(len(texts)), len(texts) - 2, len(texts) - 1]
+    docs = documents(
+        spark,
+        texts,
+        doc_id=[None if n % 7 == 1 else n for n in numbers],
+        lang=[None if n % 5 == 1 else "xx" for n in numbers],
+        source=[None if n % 4 == 1 else f"s{n % 3}" for n in numbers],
+    )
     docs = docs.withColumn("n_chars", F.nullif("n_chars", F.lit(1)))
     extras = sorted(internal_names())
     plain = STEPS[name](spark, docs, folder).toArrow()
     clashing = STEPS[name](spark, docs.withColumns(dict.fromkeys(extras, F.lit("mine"))), folder).toArrow()
-    assert len(plain) >= 15 if name in FILTERS else len(plain) == len(texts) + 2
+    assert len(plain) >= 15 if name in FILTERS else len(plain) == len(texts)
     assert_same_rows(clashing.select(plain.column_names), plain)
     if name in FILTERS:
         assert clashing.column_names == DOCUMENTS.names + extras

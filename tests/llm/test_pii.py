@@ -31,7 +31,9 @@ def tagger(spark):
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=400)
-@given(st.lists(st.sampled_from([*"a@.+- (é07", "255", "256", "1.2.", "b.org", "+1555", CARD]), max_size=25).map("".join))
+@given(
+    st.lists(st.sampled_from([*"a@.+- (é07", "255", "256", "1.2.", "b.org", "+1555", CARD]), max_size=25).map("".join)
+)
 def test_the_linear_patterns_match_like_the_plain_ones(text):
     assert pattern_spans(text) == [
         (kind, *match.span())
@@ -71,7 +73,10 @@ def test_viterbi_finds_the_best_of_all_paths():
 
 def test_held_out_spans_are_found_exactly(tagger):
     texts, expected = zip(*planted_examples([Writer(seed).text(30) for seed in range(50, 90)], 1500, seed=7))
-    found, wanted = ({(i, *span) for i, spans in enumerate(side) for span in spans} for side in (tagger.find(pa.array(texts)), expected))
+    found, wanted = (
+        {(i, *span) for i, spans in enumerate(side) for span in spans}
+        for side in (tagger.find(pa.array(texts)), expected)
+    )
     assert len(found & wanted) >= 0.95 * max(len(found), len(wanted))
 
 
@@ -85,7 +90,9 @@ def test_a_span_is_whole_wherever_the_windows_meet(tagger):
 def test_the_tagger_adds_to_the_patterns_and_leaves_prose_alone(spark, tagger):
     values = ["ne@example.com", "lo(at)example(dot)net", "10.0.0.1", CARD, "(415) 555-0134"]
     text = "🙂 " + " kalo mine ".join(values[2:] + values[:2]) + " sura."
-    found, *clean = by_id(with_personal_data(documents(spark, [text, *ODD_TEXTS, Writer(3).text(30_000)]), tagger), "spans")
+    found, *clean = by_id(
+        with_personal_data(documents(spark, [text, *ODD_TEXTS, Writer(3).text(30_000)]), tagger), "spans"
+    )
     assert [text[span["start"] : span["end"]] for span in found] == values
     assert [span["by_pattern"] for span in found] == [True, False, True, True, False]
     assert not any(clean)
@@ -95,7 +102,12 @@ def test_a_new_kind_is_learned_from_labelled_spans(spark):
     writer, labelled = Writer(4), [(None, None), ("short", [None, ("badge", 2, 99), (None, 0, 1)])]
     for _ in range(300):
         before = writer.text(writer.randint(1, 40))
-        labelled.append((f"{before} ID-{writer.randint(10000, 99999)} {writer.text(10)}", [("badge", len(before) + 1, len(before) + 9)]))
+        labelled.append(
+            (
+                f"{before} ID-{writer.randint(10000, 99999)} {writer.text(10)}",
+                [("badge", len(before) + 1, len(before) + 9)],
+            )
+        )
     schema = "text string, spans array<struct<kind:string,start:int,end:int>>"
     trained = train_tagger(spark.createDataFrame(labelled, schema), steps=150)
     assert trained.find(pa.array(["Kalo mine ID-40412 sura."])) == [[Span("badge", 10, 18)]]

@@ -16,7 +16,9 @@ class TextbookModel:
         self.order, self.followers = order, defaultdict(dict)
         raw = Counter(gram[-n:] for tokens in sequences for gram in self.windows(tokens) for n in range(1, order + 1))
         extensions = Counter(gram[1:] for gram in raw)
-        counts = {gram: n if len(gram) == order or gram[0] == "<start>" else extensions[gram] for gram, n in raw.items()}
+        counts = {
+            gram: n if len(gram) == order or gram[0] == "<start>" else extensions[gram] for gram, n in raw.items()
+        }
         self.held = Counter((len(gram), count) for gram, count in counts.items())
         for gram, count in counts.items():
             self.followers[gram[:-1]][gram[-1]] = count
@@ -51,11 +53,16 @@ def test_perplexities_equal_the_textbook_model_with_and_without_the_join(spark,
     training = [(writer.text(length), lang) for lang, writer in writers.items() for length in range(1, 60)]
     books = {lang: TextbookModel([tokens(t) for t, own in training if own == lang], ngrams.order) for lang in writers}
     context = books["xx"].windows(tokens(training[30][0]))[9][:-1]
-    assert sum(books["xx"].probability((*context, token)) for token in [*books["xx"].followers[()], "?"]) == pytest.approx(1)
+    choices = [*books["xx"].followers[()], "?"]
+    assert sum(books["xx"].probability((*context, token)) for token in choices) == pytest.approx(1)
 
-    scored = [(text, lang) for lang in [*writers, "unseen"] for text in [*ODD_TEXTS, training[9][0], Writer(1).text(50)]]
+    scored = [
+        (text, lang) for lang in [*writers, "unseen"] for text in [*ODD_TEXTS, training[9][0], Writer(1).text(50)]
+    ]
     expected = [books[lang].perplexity(tokens(text)) if lang in books else None for text, lang in scored]
-    known, unknown = (documents(spark, [t for t, _ in side], lang=[lang for _, lang in side]) for side in (training, scored))
+    known, unknown = (
+        documents(spark, [t for t, _ in side], lang=[lang for _, lang in side]) for side in (training, scored)
+    )
     model = LanguageModel.train(known, ngrams)
     for hot_ngrams in (0, 100, 100_000):
         found = by_id(model.with_perplexity(unknown, hot_ngrams), "perplexity")
@@ -66,8 +73,17 @@ def test_junk_goes_and_unseen_clean_documents_stay(spark):
     ours, theirs = Writer(1), Writer(2, "bé dro ül fan zi")
     clean = [(writer.text(80), lang) for _ in range(200) for writer, lang in ((ours, "xx"), (theirs, "yy"))]
     # Deliberately spoiled texts: shouting, symbols, noise, another language, and nothing.
-    spoiled = [ours.text(80).upper(), ours.text(80).replace(" ", "### "), ours.edited(ours.text(80), 200), theirs.text(80), None, " "]
+    spoiled = [
+        ours.text(80).upper(),
+        ours.text(80).replace(" ", "### "),
+        ours.edited(ours.text(80), 200),
+        theirs.text(80),
+        None,
+        " ",
+    ]
     texts, langs = zip(*clean, *((text, "xx") for text in spoiled), ("no model judges this", "zz"))
-    judged = judge_by_perplexity(documents(spark, texts, lang=langs), frame_of(spark, doc_id=[*range(200), 0, None, -5]))
+    judged = judge_by_perplexity(
+        documents(spark, texts, lang=langs), frame_of(spark, doc_id=[*range(200), 0, None, -5])
+    )
     *kept, unjudged = by_id(judged, "kept")
     assert sum(kept[200:400]) >= 198 and not any(kept[400:]) and unjudged
