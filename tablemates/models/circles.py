@@ -121,7 +121,8 @@ def _move(members: DataFrame, seats: DataFrame, wishes: DataFrame) -> DataFrame:
         .groupBy("person", "target")
         .agg(F.expr("every(joins = may_join) AS is_granted"))
     )
-    return skew_join(members, granted, "person", "left").selectExpr("person", "if(is_granted, target, circle) AS circle")
+    judged = skew_join(members, granted, "person", "left")
+    return judged.selectExpr("person", "if(is_granted, target, circle) AS circle")
 
 
 def _describe(people: DataFrame, seated: DataFrame, circles: DataFrame) -> DataFrame:

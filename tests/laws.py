@@ -278,7 +278,8 @@ def person_directory(result: pa.Table, tables: Tables) -> None:
     linked = records.merge(result.to_pandas())
     assert (linked.groupby("signature").person_id.nunique() == 1).all()
     people = linked.groupby("person_id").event_id
-    assert (linked.n_records == people.transform("size")).all() and (linked.n_events == people.transform("nunique")).all()
+    assert (linked.n_records == people.transform("size")).all()
+    assert (linked.n_events == people.transform("nunique")).all()
     assert sum(linked.person_id == linked.record_kind + ":" + linked.record_id) == people.ngroups
 
 

@@ -137,7 +137,9 @@ def test_a_crowd_that_shares_two_rooms_is_ranked_without_pairing_it(spark):
 def test_the_pairs_of_a_crowd_come_from_many_tasks(spark):
     crowd = spark.range(2000).selectExpr("id div 2000 AS rooms", "id AS person")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        per_task = [n for _, n in rows(pairs_in_tiles(crowd, ["rooms"], "person").groupBy(F.spark_partition_id()).count())]
+        per_task = [
+            n for _, n in rows(pairs_in_tiles(crowd, ["rooms"], "person").groupBy(F.spark_partition_id()).count())
+        ]
     assert sum(per_task) == 2000 * 1999 // 2 and max(per_task) < 0.3 * sum(per_task)
 
 
@@ -146,7 +148,9 @@ def test_a_swap_between_any_two_groups_is_found(spark, max_rows):
     # Dealt in id order, each of five groups is of one mind, but for one pair that sits in each other's group.
     minds = [person % 5 for person in range(40)]
     minds[0], minds[2] = minds[2], minds[0]
-    attendees = event_of(spark, company=[""] * 40, **{f"topic_{t}": [int(mind == t) for mind in minds] for t in range(5)})
+    attendees = event_of(
+        spark, company=[""] * 40, **{f"topic_{t}": [int(mind == t) for mind in minds] for t in range(5)}
+    )
     with session_settings(spark, {MAX_GROUP_ROWS: max_rows}):
         groups = np.array([group for *_, group in rows(balance_groups(attendees))]) - 1
     assert len(set(zip(minds, groups))) == 5

@@ -36,7 +36,8 @@ def test_people_agree_with_the_organisers_later_verdicts(spark, large):
     linked = verdicts.assign(linked=[person.get(("guest", g), 0) == person.get(("member", m)) for g, m in pairs])
     wrongly, rightly = linked.groupby("same_person").linked.mean()
     names = large.pandas(
-        """SELECT 'guest' AS kind, guest_id::VARCHAR AS record, lower(last_name) AS name FROM guest_rows WHERE name != ''
+        """SELECT 'guest' AS kind, guest_id::VARCHAR AS record, lower(last_name) AS name
+           FROM guest_rows WHERE name != ''
            UNION ALL SELECT 'member', id, lower(merge_fields['LNAME']) AS name FROM list_members WHERE name != ''"""
     )
     uses = names.assign(person=[person[record] for record in zip(names.kind, names.record)]).groupby(["person", "name"])

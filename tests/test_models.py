@@ -47,7 +47,14 @@ def test_kmeans_ends_with_everyone_nearest_to_their_own_mean_in_any_order(spark)
 def test_a_group_gets_the_same_clusters_in_one_task_and_across_many(spark):
     random = np.random.default_rng(1)
     blobs = (random.normal(size=(200, 2)) + 4 * random.integers(2, size=(200, 2))).round(3)
-    groups = [blobs, np.eye(2).repeat(20, 0), np.eye(30), random.integers(2, size=(150, 6)), np.zeros((15, 2)), np.eye(3)]
+    groups = [
+        blobs,
+        np.eye(2).repeat(20, 0),
+        np.eye(30),
+        random.integers(2, size=(150, 6)),
+        np.zeros((15, 2)),
+        np.eye(3),
+    ]
     weights = [random.integers(1, 4, len(group)) for group in groups]
     results = []
     for limit in (12, 10**9):

@@ -82,8 +82,11 @@ def test_too_many_columns_stop_a_job_unless_the_long_layout_is_asked_for(spark,
         with pytest.raises(VocabularyTooLargeError, match=MAX_TOPIC_COLUMNS):
             latest_responses(spark, answers.path, tmp_path)
         assert OutputFolder(spark, tmp_path).tables() == []
-        assert_same_rows(latest_responses(spark, answers.path, tmp_path, long_layout=True), answers.sql(LATEST_RESPONSES))
-    assert rows(OutputFolder(spark, tmp_path).read("profiles").where("response_id = 2").select("topic_tokens")) == [(["payments"],)]
+        assert_same_rows(
+            latest_responses(spark, answers.path, tmp_path, long_layout=True), answers.sql(LATEST_RESPONSES)
+        )
+    profiles = OutputFolder(spark, tmp_path).read("profiles")
+    assert rows(profiles.where("response_id = 2").select("topic_tokens")) == [(["payments"],)]
 
 
 def test_a_bundle_at_exactly_the_minimum_support_counts(spark):

@@ -102,7 +102,8 @@ def test_a_repeat_counts_once_after_a_restart_whatever_the_clock_says(spark, tmp
     noted = tmp_path / "out" / "_stream" / "offsets" / "1"
     noted.write_text(re.sub(r'"batchTimestampMs":\d+', '"batchTimestampMs":1000', noted.read_text()))
     noted.with_name(".1.crc").unlink()
-    assert rows(orders.stream_daily_tickets(spark, tmp_path, tmp_path / "out").select("n_orders", "n_tickets")) == [(2, 8)]
+    counted = orders.stream_daily_tickets(spark, tmp_path, tmp_path / "out")
+    assert rows(counted.select("n_orders", "n_tickets")) == [(2, 8)]
 
 
 def rows_scanned(frame) -> int:

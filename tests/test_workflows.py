@@ -31,7 +31,9 @@ def write_sheet(path, records: list[list[str]]) -> str:
 
 def test_from_an_answer_sheet_to_inspected_groups(spark, tmp_path):
     topics, remark = ["Payouts, Online risk", "payouts", "M.L., online risk"], ' said "hi",\n\\twice '
-    records = [["9/3/2017 8:05:00", f"P{n}@example.com", "P", str(n), topics[n % 3], "AB"[n % 2], remark] for n in range(12)]
+    records = [
+        ["9/3/2017 8:05:00", f"P{n}@example.com", "P", str(n), topics[n % 3], "AB"[n % 2], remark] for n in range(12)
+    ]
     sheet = write_sheet(tmp_path / "answers.csv", [[*HEADER, "Company", "topics"], *records])
     cells = survey_sheet_profiles(spark, sheet, tmp_path / "profiles")
     assert rows(cells.where("email_address = 'p1@example.com'").drop("email_address")) == [
@@ -45,16 +47,28 @@ def test_from_an_answer_sheet_to_inspected_groups(spark, tmp_path):
     attendees = profiles.withColumns(seats).withColumnsRenamed({"First Name": "first_name", "Last Name": "last_name"})
     write_parquet(attendees, str(tmp_path / "attendees.parquet"))
     own = {"topic_prefix": "Topic: ", "company_column": "Company"}
-    discussion_groups(spark, tmp_path, tmp_path / "groups", 3, ignored_topics=["Topic: Online risk"], groups_to_split=[], **own)
-    report = formed_group_report(spark, tmp_path, tmp_path / "report", tmp_path / "groups", also_split=[2], **own).toPandas()
+    discussion_groups(
+        spark, tmp_path, tmp_path / "groups", 3, ignored_topics=["Topic: Online risk"], groups_to_split=[], **own
+    )
+    report = formed_group_report(
+        spark, tmp_path, tmp_path / "report", tmp_path / "groups", also_split=[2], **own
+    ).toPandas()
     assert Counter(report.group_no) == {1: 4, 2: 2, 3: 2, 4: 4}
-    assert set(zip(report.attendee_id % 3, report.top_topic)) == {(0, "Topic: Payouts"), (1, "Topic: payouts"), (2, "Topic: M.L.")}
+    assert set(zip(report.attendee_id % 3, report.top_topic)) == {
+        (0, "Topic: Payouts"),
+        (1, "Topic: payouts"),
+        (2, "Topic: M.L."),
+    }
 
     output = OutputFolder(spark, tmp_path / "report")
     assert dict(rows(output.read("group_sizes").select("group_no", "n_attendees"))) == Counter(report.group_no)
-    assert_same_rows(output.read("group_map").select("label", "group_no", "x"), zip(report.label, report.group_no, report.x))
+    assert_same_rows(
+        output.read("group_map").select("label", "group_no", "x"), zip(report.label, report.group_no, report.x)
+    )
     assert output.read("colleague_mixing").first().pairs_together == report.n_colleagues.sum() / 2
-    assert {topic for (topic,) in rows(output.read("topic_shares").select("topic"))} == set(exact_names(profiles)[6:]) - {"Topic: Online risk"}
+    assert {topic for (topic,) in rows(output.read("topic_shares").select("topic"))} == set(
+        exact_names(profiles)[6:]
+    ) - {"Topic: Online risk"}
 
 
 def test_a_sheet_without_a_required_heading_is_refused(spark, tmp_path):
@@ -69,18 +83,26 @@ def test_the_report_describes_the_groups_that_were_written(spark, awkward, tmp_p
     assert_same_rows(output.read("grouped_attendees").drop("company_dissimilarity", "cluster_no", "group_no"), kept)
     for stage, label in (("before", "cluster_no"), ("after", "group_no")):
         sizes = output.read("group_sizes").where(F.col("stage") == stage).drop("stage")
-        assert {(event, group): n for event, group, n in rows(sizes)} == Counter(rows(formed.select(["event_id", label])))
+        assert {(event, group): n for event, group, n in rows(sizes)} == Counter(
+            rows(formed.select(["event_id", label]))
+        )
     assert_same_rows(formed_group_report(spark, awkward.path).select(seat), formed.select(seat))
 
 
 def test_any_table_can_be_grouped_on_its_own_columns(spark, tmp_path):
     likes = {f"likes {topic}": [int(n % 2 == topic % 2) for n in range(8)] for topic in range(300)}
-    table = pa.table({"No.": range(8), "floor": [None] * 4 + ["top"] * 4, "team": ["x"] * 8, "event_id": [7] * 8, **likes})
+    table = pa.table(
+        {"No.": range(8), "floor": [None] * 4 + ["top"] * 4, "team": ["x"] * 8, "event_id": [7] * 8, **likes}
+    )
     pq.write_table(table, tmp_path / "staff.parquet")
-    grouped = own_column_groups(spark, tmp_path, tmp_path / "out", "staff", "No.", "floor", "likes ", "team", ["likes 0"], k=2)
+    grouped = own_column_groups(
+        spark, tmp_path, tmp_path / "out", "staff", "No.", "floor", "likes ", "team", ["likes 0"], k=2
+    )
     assert len({(number % 2, floor, group) for number, floor, *_, group in rows(grouped)}) == 4
     output = OutputFolder(spark, tmp_path / "out")
-    assert_same_rows(output.read("grouped").drop("company_dissimilarity", "cluster_no", "group_no"), table.drop_columns("likes 0"))
+    assert_same_rows(
+        output.read("grouped").drop("company_dissimilarity", "cluster_no", "group_no"), table.drop_columns("likes 0")
+    )
     assert rows(output.read("group_sizes")) == [(floor, group, 2, 0.5) for floor in ("top", None) for group in (1, 2)]
     assert rows(output.read("topic_shares").groupBy("pct").count()) == [(0, 598), (100, 598)]
 
@@ -105,8 +127,16 @@ def test_rosters_refreshed_in_batches_and_after_a_stop_end_like_one_refresh(spar
 
 def test_records_are_linked_despite_typing_but_not_through_shared_inboxes(spark, tmp_path):
     people = [
-        [("ada.lovelace@acme.example", None, None, None), ("ada@home.example", "Ada", "Lovelace", "Acme Pay"), ("", "ADA", "Lovelase", "acme")],
-        [("Bo+x@home.example ", None, None, None), ("n/a", "Robert", "Ríos", None), (None, "Rob", "Rios", "Initech, Inc.")],
+        [
+            ("ada.lovelace@acme.example", None, None, None),
+            ("ada@home.example", "Ada", "Lovelace", "Acme Pay"),
+            ("", "ADA", "Lovelase", "acme"),
+        ],
+        [
+            ("Bo+x@home.example ", None, None, None),
+            ("n/a", "Robert", "Ríos", None),
+            (None, "Rob", "Rios", "Initech, Inc."),
+        ],
         [("team@acme.example", "Cy", "Young", "Acme Pay")],
         [("team@acme.example", "Di", "Prince", "Acme Pay")],
         [("", "Ada", "Lovelace", "Globex")],
@@ -121,7 +151,9 @@ def test_records_are_linked_despite_typing_but_not_through_shared_inboxes(spark,
     ]
     fields = {"FNAME": "Robert", "LNAME": "Rios", "COMPANY": "Initech", "EMAIL2": "bo@home.example"}
     members = [{"id": "19", "email_address": "r@initech.example", "merge_fields": fields}]
-    directory = person_directory(spark, Tables.write(tmp_path, guest_rows=guests, list_members=members).path, tmp_path / "out")
+    directory = person_directory(
+        spark, Tables.write(tmp_path, guest_rows=guests, list_members=members).path, tmp_path / "out"
+    )
     found = {(int(record) // 10, person_id) for _, record, person_id, *_ in rows(directory)}
     assert len(found) == len({person_id for _, person_id in found}) == len(people) and (1, "member:19") in found
     listed = OutputFolder(spark, tmp_path / "out").read("guest_lists").where("person_id = 'member:19'")
