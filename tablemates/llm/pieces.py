@@ -10,9 +10,10 @@ walks the lattices of those words only and all others keep their Viterbi path.
 
 import heapq
 import math
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, count, islice, pairwise
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tablemates.llm.batches import as_lists, flat, in_slices, offsets_of, row_sums
 from tablemates.llm.columns import record, whole_text, with_fields
-from tablemates.llm.vocabulary import PieceVocabulary, WordMemo, read_model
+from tablemates.llm.vocabulary import Memo, PieceVocabulary, read_model
 
 _IDS = pa.list_(pa.int32())
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "start": pa.int32(), "end": pa.int32(), "piece_ids": _IDS}))
@@ -35,7 +36,7 @@ _ENCODED = pa.struct(
 def encode_pieces(docs: DataFrame, model_path: str | None = None, n_best: int = 4) -> DataFrame:
     """Add each whole text's ``n_best`` most likely segmentations, or all if there are fewer.
 
-    ``piece_ids`` and ``score`` describe the best one; among equals, that with the longer last piece. Each
+    ``piece_ids`` and ``score`` describe the best one, which is the tokenizer's own, ties included. Each
     of the ``alternatives``, best first, replaces ``piece_ids[start:end]`` by its own ids; ``segmentations``
     spells them out. ``round_trip`` tells whether decoding gives back the text exactly. It is false where
     the model's normalisation loses something, as it does by reading U+2581 as a space.
@@ -73,8 +74,8 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
     return encoded.withColumn("decoded", decoded)
 
 
-def viterbi(vocabulary: PieceVocabulary, word: str) -> tuple[float, float, tuple[int, ...]]:
-    """The score of a word's best path, its margin over the second best, and its ids."""
+def viterbi(vocabulary: PieceVocabulary, word: str) -> bytes:
+    """The score of a word's best path, its margin over the second best, and its ids, packed as doubles."""
     # Entry i is about the paths that end with character i; entry -1 is about the empty path.
     second, back = [-math.inf] * len(word), [None] * len(word)
     best = second + [0.0]
@@ -91,7 +92,7 @@ def viterbi(vocabulary: PieceVocabulary, word: str) -> tuple[float, float, tuple
         length, _, emitted = back[last]
         ids += emitted[::-1]
         last -= length
-    return best[len(word) - 1], margin, tuple(ids[::-1])
+    return array("d", [best[len(word) - 1], margin, *ids[::-1]]).tobytes()
 
 
 def best_paths(vocabulary: PieceVocabulary, words: Sequence[str]) -> Iterator[tuple[float, list[list[int]]]]:
@@ -126,17 +127,17 @@ def best_paths(vocabulary: PieceVocabulary, words: Sequence[str]) -> Iterator[tu
 class _Encoder:
     def __init__(self, model: bytes, n_best: int):
         self._vocabulary = PieceVocabulary(model)
-        self._memo = WordMemo(partial(viterbi, self._vocabulary))
+        self._memo = Memo(partial(viterbi, self._vocabulary))
         self._n_best = n_best
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = self._vocabulary.split(texts)
         solved = [self._memo[word] for word in words.distinct]
-        word_scores, word_margins, word_ids = zip(*solved) if solved else ((), (), ())
-        distinct_ids = as_lists(np.fromiter(chain.from_iterable(word_ids), np.int32), offsets_of([*map(len, word_ids)]))
-        ids, bounds = flat(distinct_ids.take(words.codes))
-        scores = row_sums(np.array(word_scores)[words.codes], words.offsets)
-        margins = np.array(word_margins)[words.codes]
+        values, offsets = np.frombuffer(b"".join(solved)), offsets_of([*map(len, solved)]) // 8
+        heads = offsets[:-1]
+        word_ids = np.delete(values, np.concatenate([heads, heads + 1])).astype(np.int32)
+        ids, bounds = flat(as_lists(word_ids, offsets - 2 * np.arange(len(offsets))).take(words.codes))
+        scores, margins = row_sums(values[heads][words.codes], words.offsets), values[heads + 1][words.codes]
 
         alternatives = []
         for score, (first, end) in zip(scores.tolist(), pairwise(words.offsets.tolist())):

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 
 from tablemates.llm.batches import Worker, in_slices, row_sums
 from tablemates.llm.columns import whole_text
-from tablemates.llm.vocabulary import PieceVocabulary, WordMemo, read_model
+from tablemates.llm.vocabulary import Memo, PieceVocabulary, read_model
 
 
 def with_token_counts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Add ``n_tokens``, the length of each whole text's most likely segmentation under a unigram vocabulary.
+    """Add ``n_tokens``, the number of ids that a SentencePiece model, unigram or BPE, gives each whole text.
 
     It equals the number of ids from ``pieces.encode_pieces``. Among equally likely segmentations the one
     with the longer last piece counts, as in SentencePiece. Null and empty texts have 0 tokens. Each row
@@ -36,7 +36,7 @@ def count_pieces(vocabulary: PieceVocabulary, word: str) -> int:
 
 def _counter(model: bytes) -> Worker:
     vocabulary = PieceVocabulary(model)
-    memo = WordMemo(partial(count_pieces, vocabulary))
+    memo = Memo(partial(count_pieces, vocabulary))
 
     def count(texts: pa.Array) -> pa.Array:
         words = vocabulary.split(texts)

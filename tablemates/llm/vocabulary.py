@@ -1,15 +1,15 @@
-"""A SentencePiece model file, read as a unigram vocabulary: pieces with log-probabilities.
+"""A SentencePiece model file as a lattice of scored pieces, whose best path is the tokenizer's own segmentation.
 
-A unigram file brings its own scores. A BPE file holds merge ranks instead, which are turned into
-log-probabilities by Zipf's law. Its ids and its decoding stay those of the file, but the most likely
-segmentation is then not always the one that replaying the merges would give.
+A unigram file brings its own log-probabilities. A BPE file holds merge ranks instead. Its pieces get
+log-probabilities by Zipf's law, and an edge that the merges would not produce is scored at most just
+low enough to lose. The merges produce a sequence of pieces exactly if they leave every two neighbours
+of it apart, so those edges are found from pairs of pieces alone.
 """
 
 import math
 import os
-import re
-from collections.abc import Callable, Iterable
-from itertools import groupby
+from collections.abc import Callable, Iterable, Mapping
+from itertools import groupby, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -26,7 +26,10 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 # Scores made from ranks are multiples of this, so that their sums, and thus ties, are exact.
 SCORE_STEP = 1 / 64
-REMEMBERED_WORDS = 200_000
+MEMO_ENTRIES = 200_000
+# Above any piece id, and prime so that the numbers of pairs spread well in a dictionary.
+_ID_RANGE = 10_000_019
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 # An edge of the lattice: its length in characters, its score and the ids that it emits.
 Edge = tuple[int, float, tuple[int, ...]]
@@ -47,19 +50,54 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-class WordMemo(dict):
-    """Remembers ``solve(word)`` for a bounded number of short words, first come first served."""
+class Memo(dict):
+    """Remembers ``solve(key)`` for a bounded number of numbers or short words, first come first served."""
 
-    def __init__(self, solve: Callable[[str], object]):
+    def __init__(self, solve: Callable):
         self._solve = solve
 
-    def __missing__(self, word: str):
-        result = self._solve(word)
-        if len(self) < REMEMBERED_WORDS and len(word) <= 32:
-            self[word] = result
+    def __missing__(self, key: str | int):
+        result = self._solve(key)
+        if len(self) < MEMO_ENTRIES and (isinstance(key, int) or len(key) <= 32):
+            self[key] = result
         return result
 
 
+class MergeOrder:
+    """Tells which two pieces the merges of a BPE model leave apart. Merges go best first, then leftmost first."""
+
+    def __init__(self, texts: Mapping[int, str], priorities: Iterable[float]):
+        self._texts, self._priorities = texts, dict(zip(texts.values(), priorities))
+        self._histories = Memo(self._history)
+        self.leaves_apart = Memo(self._leaves_apart)
+
+    def _leaves_apart(self, pair: int) -> bool:
+        """For the ids ``left * _ID_RANGE + right``, replay both pieces' merges and watch their border."""
+        left, right = iter(self._histories[pair // _ID_RANGE]), iter(self._histories[pair % _ID_RANGE])
+        (in_left, _, end), (in_right, start, _) = next(left), next(right)
+        while True:
+            across = self._priorities.get(end + start, -math.inf) if end and start else -math.inf
+            if across > in_left and across >= in_right:
+                return False
+            if in_right > in_left:
+                in_right, start, _ = next(right)
+            elif in_left > -math.inf:
+                in_left, _, end = next(left)
+            else:
+                return start == self._texts.get(pair % _ID_RANGE, "")
+
+    def _history(self, piece_id: int) -> tuple[tuple[float, str, str], ...]:
+        """Each stage of merging a piece's characters: the next merge's priority, the first part and the last."""
+        parts, stages = list(self._texts.get(piece_id, [""])), []
+        while True:
+            offers = [self._priorities.get(a + b, -math.inf) for a, b in pairwise(parts)]
+            stages.append((best := max(offers, default=-math.inf), parts[0], parts[-1]))
+            if best == -math.inf:
+                return tuple(stages)
+            place = offers.index(best)
+            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+
+
 class PieceVocabulary:
     """The pieces of one model, with an Aho-Corasick automaton that finds all their matches."""
 
@@ -69,9 +107,9 @@ class PieceVocabulary:
         pieces = [piece.replace(SPACE_MARK, " ") for piece in processor.id_to_piece(ids)]
         is_byte, is_control, is_unused = processor.is_byte(ids), processor.is_control(ids), processor.is_unused(ids)
         self.unknown_id = processor.unk_id()
-        ordinary = [i for i in ids if not (is_byte[i] or is_control[i] or is_unused[i] or i == self.unknown_id)]
-        self.scores = dict(zip(ordinary, _log_probabilities(processor.get_score(ordinary))))
         self.adds_leading_space = processor.normalize("a").startswith(SPACE_MARK)
+        ordinary = [i for i in ids if not (is_byte[i] or is_control[i] or is_unused[i] or i == self.unknown_id)]
+        self._texts = {i: pieces[i] for i in ordinary}
 
         self._byte_ids = {int(pieces[i][1:-1], 16): i for i in ids if is_byte[i]}
         self.surfaces = [b"" if is_control[i] else pieces[i].encode() for i in ids]
@@ -79,26 +117,27 @@ class PieceVocabulary:
         for value, i in self._byte_ids.items():
             self.surfaces[i] = bytes([value])
 
-        self._unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
-        self._alphabet = frozenset(pieces[i] for i in ordinary if len(pieces[i]) == 1)
-        self._spans_words = any(re.search("[^ ] ", pieces[i]) for i in ordinary if " " in pieces[i][1:])
+        scores, self._merges = processor.get_score(ordinary), None
+        if all(score.is_integer() for score in scores):
+            scores, self._merges = _zipf_scores(len(scores)), MergeOrder(self._texts, scores)
+        self._unknown_score = min(scores) - UNKNOWN_PENALTY
+        self._alphabet = frozenset(text for text in self._texts.values() if len(text) == 1)
+        self._may_cut = self._cuttable_pairs()
         self._automaton = ahocorasick.Automaton()
-        for i, score in self.scores.items():
+        for i, score in zip(ordinary, scores):
             self._automaton.add_word(pieces[i], (len(pieces[i]), score, (i,)))
         self._automaton.make_automaton()
 
     def split(self, texts: pa.Array) -> Words:
-        """Normalise texts by the model's rules and cut them before each run of spaces.
+        """Normalise texts by the model's rules, and cut them into words wherever no piece can reach across.
 
-        No piece reaches across such a cut, so a text's lattice is a chain of its words' lattices. If the
-        model has pieces that do, each text stays one word.
+        A text's lattice is then a chain of its words' lattices. Most models allow a cut before a space and
+        around punctuation and line ends, so scripts without spaces are cut too.
         """
         normal = [self._processor.normalize(text).replace(SPACE_MARK, " ").encode() for text in texts.to_pylist()]
         data, bounds = b"".join(normal), offsets_of([*map(len, normal)])
-        is_cut = np.zeros(len(data) + 1, bool)
-        if not self._spans_words:
-            is_space = np.frombuffer(data, np.uint8) == ord(" ")
-            is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+        values, is_cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._may_cut.take(values[:-1].astype(np.uint16) << 8 | values[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         found = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -108,10 +147,32 @@ class PieceVocabulary:
 
     def matches(self, word: str) -> Iterable[tuple[int, Edge]]:
         """Each edge of a word's lattice with the place of its last character; by place, then longest first."""
-        if self._alphabet.issuperset(word):
-            return self._automaton.iter(word)
-        edges = [*self._automaton.iter(word), *self._unknown_matches(word)]
-        return sorted(edges, key=lambda match: (match[0], -match[1][0]))
+        found = self._automaton.iter(word)
+        if not self._alphabet.issuperset(word):
+            found = sorted([*found, *self._unknown_matches(word)], key=lambda match: (match[0], -match[1][0]))
+        return self._favouring_merges(list(found), len(word)) if self._merges else found
+
+    def _favouring_merges(self, found: list[tuple[int, Edge]], n_chars: int) -> list[tuple[int, Edge]]:
+        """Lower the edges that would match or beat, at their end, the one path that the merges produce up to there."""
+        # Entry i is about the merged form of the word up to character i; entry -1 is about the empty start.
+        last_ids, totals = [None] * n_chars + [(self.unknown_id,)], [0.0] * (n_chars + 1)
+        leaves_apart = self._merges.leaves_apart
+        for last, (length, score, ids) in found:
+            if last_ids[last] is None and leaves_apart[last_ids[last - length][0] * _ID_RANGE + ids[0]]:
+                last_ids[last], totals[last] = ids, totals[last - length] + score
+        for place, (last, (length, score, ids)) in enumerate(found):
+            if ids is not last_ids[last] and score >= (tie := totals[last] - totals[last - length]):
+                found[place] = last, (length, tie - SCORE_STEP, ids)
+        return found
+
+    def _cuttable_pairs(self) -> np.ndarray:
+        """For each two bytes, whether a cut between them spares every piece, character and run of unknowns."""
+        is_known = np.array([byte < 128 and chr(byte) in self._alphabet for byte in range(256)])
+        may_cut = is_known[:, None] | is_known | bool(self._byte_ids)
+        may_cut[:, _CONTINUATION_BYTES] = False
+        for pair in {pair for text in self._texts.values() for pair in pairwise(text.encode())}:
+            may_cut[pair] = False
+        return may_cut
 
     def _unknown_matches(self, word: str) -> Iterable[tuple[int, Edge]]:
         """A character without a piece is spelled in bytes; without byte pieces, a run of them is one id."""
@@ -124,9 +185,6 @@ class PieceVocabulary:
                 yield places[-1], (len(places), len(places) * self._unknown_score, (self.unknown_id,))
 
 
-def _log_probabilities(stored: list[float]) -> list[float]:
-    if not all(score.is_integer() for score in stored):
-        return stored
-    ranks = range(1, len(stored) + 1)
-    total = sum(1 / rank for rank in ranks)
-    return [round(-math.log(rank * total) / SCORE_STEP) * SCORE_STEP for rank in ranks]
+def _zipf_scores(n_pieces: int) -> list[float]:
+    shares = 1 / np.arange(1, n_pieces + 1)
+    return (np.round(np.log(shares / shares.sum()) / SCORE_STEP) * SCORE_STEP).tolist()

@@ -1,14 +1,16 @@
 """Encoding, decoding and counting against the SentencePiece library and against all possible segmentations."""
 
+from array import array
 from itertools import islice
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from tablemates.llm.pieces import best_paths, decode_pieces, encode_pieces, segmentations
-from tablemates.llm.token_counts import with_token_counts
+from tablemates.llm.pieces import best_paths, decode_pieces, encode_pieces, segmentations, viterbi
+from tablemates.llm.token_counts import count_pieces, with_token_counts
 from tablemates.llm.vocabulary import PieceVocabulary, read_model
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents
 
@@ -18,7 +20,9 @@ TIED_PIECES = {"▁": -1.5, "a": -1.5, "b": -1.5, "ab": -3, "ba": -3, "▁a": -2
 
 
 def unigram_model(pieces: dict[str, float]) -> bytes:
-    model = ModelProto(pieces=[{"piece": "<unk>", "type": "UNKNOWN"}, *({"piece": p, "score": s} for p, s in pieces.items())])
+    model = ModelProto(
+        pieces=[{"piece": "<unk>", "type": "UNKNOWN"}, *({"piece": p, "score": s} for p, s in pieces.items())]
+    )
     model.normalizer_spec.name, model.normalizer_spec.remove_extra_whitespaces = "identity", False
     return model.SerializeToString()
 
@@ -34,23 +38,30 @@ def all_segmentations(text: str, pieces: dict[str, float]) -> list[tuple[float,
     ]
 
 
-def test_ids_and_counts_equal_the_library_on_the_same_scores(spark):
-    model = ModelProto.FromString(read_model())
-    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
-    for piece_id, score in PieceVocabulary(read_model()).scores.items():
-        model.pieces[piece_id].score = score
-    library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+def test_ids_and_counts_equal_the_library(spark):
+    library = sentencepiece.SentencePieceProcessor(model_proto=read_model())
     encoded = by_id(with_token_counts(encode_pieces(documents(spark, TEXTS))))
     assert [row["piece_ids"] for row in encoded] == [library.encode(text or "") for text in TEXTS]
     assert all(row["n_tokens"] == len(row["piece_ids"]) for row in encoded)
     assert [row["text"] for row in encoded if not row["round_trip"]] == ["a literal ▁ mark"]
 
 
+def test_the_best_path_is_what_the_merges_produce_for_any_run_of_pieces():
+    library, vocabulary = sentencepiece.SentencePieceProcessor(model_proto=read_model()), PieceVocabulary(read_model())
+    writer, pieces = Writer(1), [surface.decode(errors="replace") for surface in vocabulary.surfaces]
+    for _ in range(5000):
+        parts = writer.choices(pieces[: writer.choice([500, 3000, None])], k=writer.randint(1, 5))
+        text = "x" + "".join(part * writer.choice([1, 1, 1, 2, 19]) for part in parts)
+        expected = library.encode(text)
+        assert array("d", viterbi(vocabulary, f" {text}"))[2:].tolist() == expected
+        assert count_pieces(vocabulary, f" {text}") == len(expected)
+
+
 @pytest.mark.parametrize("pieces", [TIED_PIECES, TIED_PIECES | {"b▁a": -3.5}], ids=["within words", "across words"])
 def test_ties_and_unknown_runs_follow_the_library_and_the_n_best_are_the_best(spark, tmp_path, pieces):
     (path := tmp_path / "tied.model").write_bytes(unigram_model(pieces))
     writer, library = Writer(1), sentencepiece.SentencePieceProcessor(model_file=str(path))
-    texts = ["".join(writer.choices(alphabet, k=writer.randint(1, 13))) for alphabet in ["aab ", "ab z"] * 150]
+    texts = ["".join(writer.choices(alphabet, k=writer.randint(1, 13))) for alphabet in ["aab ", "ab zé"] * 150]
     docs = documents(spark, texts)
     assert by_id(with_token_counts(docs, path), "n_tokens") == [len(library.encode(text)) for text in texts]
     ranked = segmentations(encode_pieces(docs, path, n_best=3)).toPandas().sort_values("rank")
@@ -64,7 +75,9 @@ def test_ties_and_unknown_runs_follow_the_library_and_the_n_best_are_the_best(sp
 
 def test_the_search_lists_every_path_once_in_order():
     paths = list(best_paths(PieceVocabulary(unigram_model(TIED_PIECES)), [" abab", " abba"]))
-    assert sorted(sum(words, []) for _, words in paths) == sorted(ids for _, ids in all_segmentations("▁abab▁abba", TIED_PIECES))
+    assert sorted(sum(words, []) for _, words in paths) == sorted(
+        ids for _, ids in all_segmentations("▁abab▁abba", TIED_PIECES)
+    )
     assert [loss for loss, _ in paths] == sorted(loss for loss, _ in paths)
 
 
@@ -78,6 +91,11 @@ def test_every_segmentation_decodes_to_the_text(spark):
     assert all(row["decoded"] == (row["text"] or "").replace("▁", " ") for row in by_id(decoded))
 
 
+def test_a_long_text_without_spaces_is_cut_into_short_lattices():
+    words = PieceVocabulary(read_model()).split(pa.array(["数据处理的结果很好。\n" * 50_000]))
+    assert max(map(len, words.distinct)) < 12
+
+
 def test_broken_ids_decode_to_marks(spark):
     # Deliberately corrupted id lists: null, foreign, control ids, and the byte 0xFF on its own.
     lists = [None, [], [None], [99_999], [1, 2], [258]]
