@@ -5,7 +5,7 @@ A job's options are the keyword parameters of its function.
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -15,10 +15,11 @@ from tablemates.sources.output import OutputFolder
 from tablemates.streaming.runner import StreamPace
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run one job. Its result is printed and, with ``--output-dir``, stored there as the table ``result``."""
-    options = vars(build_parser().parse_args(argv))
-    job = all_jobs()[options["job"]]
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(argv))
+    job = jobs[options["job"]]
     spark = build_session(f"tablemates {options['job']}")
     options["pace"] = StreamPace(**_options_for(StreamPace, options))
     with session_settings(spark, {CHECK_SCHEMAS: str(options["check_schemas"])}):
@@ -28,11 +29,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(options["show"], truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tablemates", description="Analytics for event communities, on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")

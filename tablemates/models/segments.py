@@ -64,7 +64,8 @@ def compare_cluster_counts(
     """
     counts = sorted(counts)
     patterns = attendees.groupBy(spec.topic_vector(attendees).alias("flags")).agg(F.count("*").alias("n_attendees"))
-    trials = materialize(patterns).withColumns({"k": F.explode(F.lit(counts)), "features": sparse_vector("flags")})
+    points = materialize(patterns.withColumn("features", sparse_vector("flags")))
+    trials = points.withColumn("k", F.explode(F.lit(counts)))
     clustered = materialize(kmeans_per_group(trials, ["k"], F.col("k"), seed, weight=F.col("n_attendees")))
     clusters = clustered.groupBy("k", "cluster_no").agg(
         F.sum("n_attendees").alias("n"), mean_vector("flags", len(spec.topics(attendees)), "n_attendees").alias("p")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tablemates.functions.text import exact_names, quoted
 from tablemates.functions.topics import TOPIC_PREFIX, UNIVERSAL_TOPIC
 from tablemates.scaling.joins import skew_join
-from tablemates.scaling.ordered import with_position
+from tablemates.scaling.lineage import materialize
+from tablemates.scaling.ordered import group_sizes, with_position
 from tablemates.scaling.tasks import pairs_in_tiles
 
 COMPANY_FEATURE = "company_dissimilarity"
@@ -93,9 +94,11 @@ def with_company_spread(attendees: DataFrame, spec: FeatureSpec = BADGE_FEATURES
 
     Colleagues count off in id order, starting again when the labels run out, and the count is scaled.
     """
-    counted = with_position(attendees, ["event_id", spec.company_column], ["attendee_id"], "_turn")
+    colleagues = ["event_id", spec.company_column]
+    sizes = materialize(group_sizes(attendees, colleagues))
+    counted = with_position(attendees, colleagues, ["attendee_id"], "_turn", sizes)
     if spec.company_labels is None:
-        labels = count_companies(attendees, spec).selectExpr("event_id", "n_companies AS _labels")
+        labels = sizes.groupBy("event_id").agg(F.count("*").alias("_labels"))
         counted = skew_join(counted, labels, "event_id")
     else:
         counted = counted.withColumn("_labels", F.lit(spec.company_labels))

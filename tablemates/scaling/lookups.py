@@ -4,15 +4,18 @@ Parquet notes the lowest and highest value of every file and page. With sorted r
 the scan lets the reader skip all the others.
 """
 
+import heapq
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.scaling.lineage import write_scratch_table
 
-# A filter names at most this many values of a column.
-MAX_LISTED_KEYS = 256
+# At most this many values of a column are collected, and a filter names at most this many ranges of them.
+MAX_COLLECTED_KEYS = 20_000
+MAX_RANGES = 128
 
 
 def filed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -28,17 +31,26 @@ def filed_copy(rows: DataFrame, *by: str) -> DataFrame:
 def near_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``stored`` that agree with a row of ``keys`` on its columns, and maybe others near them.
 
-    Each column's wanted values become a filter on the scan: one by one or, if they are many, as their range.
+    Each column's wanted values are covered by a bounded number of ranges, which become a filter on the scan.
     """
     for name in keys.columns:
         key = F.col(name)
-        ranges = [(value, value) for (value,) in keys.select(key).distinct().limit(MAX_LISTED_KEYS + 1).collect()]
-        if len(ranges) > MAX_LISTED_KEYS:
-            ranges = [keys.agg(F.min(key), F.max(key)).first(), (None, None)]
-        stored = stored.where(_any([key.isNull() if low is None else key.between(low, high) for low, high in ranges]))
+        values = keys.select(key).dropna().distinct().limit(MAX_COLLECTED_KEYS + 1).toArrow()[0].to_pylist()
+        ranges = _cover(values) if len(values) <= MAX_COLLECTED_KEYS else [keys.agg(F.min(key), F.max(key)).first()]
+        stored = stored.where(_any([key.isNull(), *(key.between(low, high) for low, high in ranges)]))
     return stored
 
 
+def _cover(values: list) -> list[tuple]:
+    """A range per value. Many whole numbers are parted at their widest gaps, and many other values not at all."""
+    values = sorted(values)
+    cuts = range(1, len(values))
+    if len(values) > MAX_RANGES:
+        n_cuts = MAX_RANGES - 1 if isinstance(values[0], int) else 0
+        cuts = sorted(heapq.nlargest(n_cuts, cuts, key=lambda place: values[place] - values[place - 1]))
+    return [(values[first], values[end - 1]) for first, end in pairwise([0, *cuts, len(values)]) if values]
+
+
 def _any(conditions: Sequence[Column]) -> Column:
     """The conditions joined by OR in a balanced tree, which stays shallow enough for Parquet's filters."""
     if len(conditions) < 2:

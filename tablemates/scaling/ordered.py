@@ -37,9 +37,19 @@ _LAST_KNOWN = _Scan(
 )
 
 
-def with_position(frame: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number the rows of each group from 0. ``order`` must be unique within a group."""
-    return with_total_before(frame, by, order, F.lit(1), name)
+def group_sizes(frame: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``_rows`` of each group."""
+    return frame.groupBy(*map(quoted, by)).agg(F.count("*").alias("_rows"))
+
+
+def with_position(
+    frame: DataFrame, by: Sequence[str], order: Order, name: str, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Number the rows of each group from 0. ``order`` must be unique within a group.
+
+    A caller that has stored the ``group_sizes`` anyway passes them as ``sizes``, which saves a pass over the rows.
+    """
+    return _scan(frame, by, order, F.lit(1), _TOTAL, name, sizes)
 
 
 def with_total_before(frame: DataFrame, by: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
@@ -77,25 +87,32 @@ def as_of_join(
     return with_previous(timeline, on, order, F.col("_offer"), name).where("_asks").drop("_asks", "_tie", "_offer")
 
 
-def _scan(frame: DataFrame, by: Sequence[str], order: Order, value: Column, scan: _Scan, name: str) -> DataFrame:
+def _scan(
+    frame: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    value: Column,
+    scan: _Scan,
+    name: str,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     if not by:
         return _scan_in_slices(frame.withColumn("_all", F.lit(0)), ["_all"], order, value, scan, name).drop("_all")
     whole = scan.merge(F.lit(None), scan.aggregate(value).over(_earlier(by, *order)))
-    hot = _hot_groups(frame, by)
+    hot = _hot_groups(group_sizes(frame, by) if sizes is None else sizes)
     if hot is None:
         return frame.withColumn(name, whole)
     ordinary, crowded = (skew_join(frame, F.broadcast(hot), by, how) for how in ("left_anti", "left_semi"))
     return ordinary.withColumn(name, whole).union(_scan_in_slices(crowded, by, order, value, scan, name))
 
 
-def _hot_groups(frame: DataFrame, by: Sequence[str]) -> DataFrame | None:
+def _hot_groups(sizes: DataFrame) -> DataFrame | None:
     """The keys of the groups that are too large for a task, if there are any.
 
     A hot group also holds more than a quarter of an average shuffle partition, so there are fewer
     than four per partition however large the input is.
     """
-    spark = frame.sparkSession
-    sizes = frame.groupBy(*map(quoted, by)).agg(F.count("*").alias("_rows"))
+    spark = sizes.sparkSession
     largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).fillna(0).first()
     limit = max(max_group_rows(spark), total / (4 * shuffle_partitions(spark)))
     return materialize(sizes.where(F.col("_rows") > limit).drop("_rows")) if largest > limit else None

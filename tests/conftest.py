@@ -41,13 +41,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small() -> Tables:
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large() -> Tables:
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def small(data_dir) -> Tables:
+    return Tables(data_dir / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large(data_dir) -> Tables:
+    return Tables(data_dir / "sf0.1")
 
 
 @pytest.fixture(scope="session")
