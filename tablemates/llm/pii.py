@@ -48,7 +48,7 @@ def train_tagger(
     """Train on rows of ``text`` and ``spans`` with ``kind``, ``start`` and ``end``.
 
     An example is an excerpt around a span, or one from elsewhere in a text. At most ``max_examples`` of them,
-    chosen by hash, reach the driver. Null spans and those that do not lie in their text are ignored.
+    chosen by hash, are collected. Null spans and those that do not lie in their text are ignored.
     """
 
     def is_sound(span: Column) -> Column:

@@ -47,8 +47,8 @@ def judge_by_perplexity(
         "doc_id",
         "left",
     )
-    is_reference = F.col("held_out") & F.col("trusted").isNotNull()
-    limits = write_scratch_table(perplexity_limits(marked, is_reference, quantile, margin))
+    calibrates = F.col("held_out") & F.col("trusted").isNotNull()
+    limits = write_scratch_table(perplexity_limits(marked, calibrates, quantile, margin))
 
     def verdict(found: Column) -> Column:
         is_likely = F.coalesce(F.col("perplexity") <= found["max_perplexity"], F.lit(True))
@@ -57,19 +57,19 @@ def judge_by_perplexity(
     return with_lookup(scored, limits, {"lang": F.col("lang")}, verdict)
 
 
-def perplexity_limits(scored: DataFrame, is_reference: Column, quantile: float, margin: float) -> DataFrame:
-    """Per ``lang``, the ``max_perplexity`` from its reference rows, or from all its rows if it has none."""
+def perplexity_limits(scored: DataFrame, calibrates: Column, quantile: float, margin: float) -> DataFrame:
+    """Per ``lang``, the ``max_perplexity`` from the rows where ``calibrates`` holds, or from all if there are none."""
     histogram = (
         scored.where(F.col("perplexity").isNotNull())
         .groupBy("lang", F.ceil(F.log("perplexity") * BINS_PER_UNIT).alias("bin"))
-        .agg(F.count_if(is_reference).alias("references"), F.count("*").alias("rows"))
+        .agg(F.count_if(calibrates).alias("calibrating"), F.count("*").alias("rows"))
     )
     # These windows see one row per bin: some thousands, however large the language is.
     language = Window.partitionBy("lang")
-    has_references = F.sum("references").over(language) > 0
+    is_calibrated = F.sum("calibrating").over(language) > 0
     basis = {
-        "counted": F.when(has_references, F.col("references")).otherwise(F.col("rows")),
-        "quantile": F.when(has_references, quantile).otherwise(PRESUMED_CLEAN),
+        "counted": F.when(is_calibrated, F.col("calibrating")).otherwise(F.col("rows")),
+        "quantile": F.when(is_calibrated, quantile).otherwise(PRESUMED_CLEAN),
     }
     running = {"total": F.sum("counted").over(language), "so_far": F.sum("counted").over(language.orderBy("bin"))}
     limit = F.exp(F.min("bin") / BINS_PER_UNIT) * (1 + margin + 1 / F.sqrt(F.max("total")))

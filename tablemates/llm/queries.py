@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemates.llm.chat import format_chats
+from tablemates.llm.fingerprints import edit_classes
 from tablemates.llm.host_rules import judge_by_host
 from tablemates.llm.jaccard import jaccard_components
 from tablemates.llm.line_dedup import dedup_lines
@@ -71,6 +73,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edit_fingerprints(spark: SparkSession, data_dir: str, max_edit_share: float = 0.1) -> DataFrame:
+    """Fingerprint every document, and group those whose texts are only a few edits apart."""
+    return edit_classes(read_documents(spark, data_dir), max_edit_share).drop("text_key")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of every document the standard mix takes."""
     planned = standard_mix(read_documents(spark, data_dir))
@@ -84,6 +91,11 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
+def chat_formatting(spark: SparkSession, data_dir: str, parts: str | None = None) -> DataFrame:
+    """Format every conversation for training, from its ``text`` or from the typed content in the column ``parts``."""
+    return format_chats(read_table_as_stored(spark, data_dir, "conversations"), parts)
+
+
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its perplexity under a model of the trusted documents of its language."""
     judged = judge_by_perplexity(read_documents(spark, data_dir), read_trusted_ids(spark, data_dir))
