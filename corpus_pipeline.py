@@ -7,6 +7,7 @@ is written as Parquet and read again, so that a lost executor never repeats more
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemates.cli import main
 from tablemates.llm.columns import WORD, on_columns
 from tablemates.llm.jaccard import drop_near_duplicates
 from tablemates.llm.line_dedup import dedup_lines
@@ -62,3 +63,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in preparing:
             docs = scratch.write(stage(spark, docs, sf_dir), replaces=docs)
         return write_scratch_table(last_stage(spark, docs, sf_dir))
+
+
+def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filter, deduplicate, mix and tokenise the documents."""
+    return run(spark, data_dir)
+
+
+if __name__ == "__main__":
+    main(jobs={"training_mix": training_mix})
