@@ -94,7 +94,7 @@ class PartEnum:
 
 
 def jaccard_components(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
-    """One row per input row: ``doc_id``, ``text_key``, ``n_shingles`` and ``component_id``.
+    """One row per input row: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``is_first``.
 
     ``component_id`` is the lowest ``doc_id`` that links lead to, the row's own included. A similarity exactly at
     the threshold links. A null text, or one without words, has no shingles and links to nothing. Repeated
@@ -106,9 +106,14 @@ def jaccard_components(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFr
         labels = quick_labels(quick, sets, scheme.comparer)
         members = _needed_signatures(relabel(sets, "label", labels), scheme, scratch)
         classed = with_classes(rows, labels, remaining_links(members, sets, scheme.comparer, scratch), "lowest_id")
-        component = F.when(F.col("n_shingles") > 0, F.col("lowest_id")).otherwise(F.col("doc_id"))
         return write_scratch_table(
-            classed.select("doc_id", F.col("node").alias("text_key"), "n_shingles", component.alias("component_id"))
+            classed.selectExpr(
+                "doc_id",
+                "node AS text_key",
+                "n_shingles",
+                "if(n_shingles > 0, lowest_id, doc_id) AS component_id",
+                "is_first OR n_shingles = 0 AS is_first",
+            )
         )
 
 
@@ -137,11 +142,17 @@ def jaccard_pairs(docs: DataFrame, scheme: PartEnum = PartEnum()) -> tuple[DataF
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
-    """Keep, of each of the ``jaccard_components``, the rows with its lowest ``doc_id``, with all their columns."""
-    dropped = jaccard_components(docs, scheme).where("NOT doc_id <=> component_id")
-    dropped = dropped.select(F.struct("doc_id", "text_key").alias("dropped"))
+    """Keep one row of each of the ``jaccard_components``, with all its columns: that with the lowest ``doc_id``.
+
+    If that row is repeated, with the same id and text, any one of the repeats stays.
+    """
     own = F.struct("doc_id", text_key().alias("text_key"))
-    return docs.join(dropped, own.eqNullSafe(dropped["dropped"]), "left_anti")
+    counted = jaccard_components(docs, scheme).groupBy(F.struct("doc_id", "text_key").alias("key"), "is_first").count()
+    surplus = write_scratch_table(counted.where("count > 1 OR NOT is_first"))
+    unique = docs.join(surplus, own.eqNullSafe(surplus["key"]), "left_anti")
+    if (repeated := surplus.where("is_first").select("key")).isEmpty():
+        return unique
+    return unique.union(rows_with_key(docs, own, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def _linkable_sets(docs: DataFrame, scheme: PartEnum, scratch: Scratch) -> tuple[DataFrame, DataFrame]:

@@ -79,10 +79,15 @@ def remaining_links(
 
 
 def with_classes(rows: DataFrame, labels: DataFrame, links: DataFrame, name: str) -> DataFrame:
-    """Give rows of ``doc_id`` and ``node`` the lowest ``doc_id`` that ``labels`` and ``links`` connect them to."""
+    """Give rows of ``doc_id`` and ``node`` the lowest ``doc_id`` that ``labels`` and ``links`` connect them to.
+
+    ``is_first`` marks the rows with that id and, should it stand for several texts of the class, one of those.
+    """
     components = connected_components(links.union(labels.toDF("a", "b")))
     labelled = relabel(rows.withColumn("label", F.col("node")), "label", components)
-    return with_group_totals(labelled, "label", F.min("doc_id").alias(name)).drop("label")
+    own = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "node")
+    classed = with_group_totals(labelled, "label", F.min(own).alias("first"))
+    return classed.withColumns({name: F.col("first.doc_id"), "is_first": own == F.col("first")}).drop("label", "first")
 
 
 def _deal_into_blocks(members: DataFrame, scratch: Scratch) -> DataFrame:

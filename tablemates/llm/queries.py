@@ -104,4 +104,4 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that chains of 75% similar sets of five-word shingles connect."""
-    return jaccard_components(read_documents(spark, data_dir)).drop("text_key")
+    return jaccard_components(read_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")

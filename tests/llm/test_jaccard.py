@@ -58,7 +58,7 @@ def test_sets_at_the_threshold_share_more_signatures_than_they_can_spare(scheme)
 def test_components_equal_brute_force(spark, cluster_scale, monkeypatch, texts, quick_signatures):
     monkeypatch.setattr(jaccard, "QUICK_SIGNATURES", quick_signatures)
     families = components(range(len(texts)), links_of(texts))
-    expected = [(doc, len(shingles_of(texts[doc])), min(family)) for family in families for doc in family]
+    expected = [(doc, len(shingles_of(texts[doc])), min(own), doc == min(own)) for own in families for doc in own]
     assert rows(jaccard_components(documents(spark, texts)).drop("text_key")) == sorted(expected)
 
 
@@ -70,9 +70,9 @@ def test_every_pair_is_listed_once(spark, cluster_scale, texts):
 
 
 def test_the_lowest_id_of_each_group_stays(spark):
-    texts = ["one two", "One  two", "one two", "", "", None, "other", "alone"]
-    kept = drop_near_duplicates(documents(spark, texts, doc_id=[7, 3, None, 1, 2, 4, 7, None]))
-    assert by_id(kept, "text") == ["", "", "One  two", None, "other", "alone"]
+    texts = ["one two", "One  two", "one two", "", "", None, "other", "alone", "other", "tied", "TIED"]
+    kept = drop_near_duplicates(documents(spark, texts, doc_id=[7, 3, None, 1, 2, 4, 7, None, 7, 8, 8]))
+    assert by_id(kept, "text") in [["", "", "One  two", None, "other", tied, "alone"] for tied in ("tied", "TIED")]
 
 
 def test_a_huge_group_is_connected_with_linear_work_in_bounded_tasks(spark):
