@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tablemates.llm import batches
 from tablemates.llm.columns import record, text_key, whole_text, with_lookup
-from tablemates.llm.sieve import HashSieve
+from tablemates.llm.sieve import collect_sieve, may_hold
 from tablemates.scaling.joins import skew_join, with_group_totals
 from tablemates.scaling.lineage import Scratch, write_scratch_table
 
@@ -94,7 +94,7 @@ class LanguageModel:
         broadcast and does not change the result.
         """
         hot = self.weights.orderBy(F.desc("frequency"), "key").limit(hot_ngrams).toArrow().sort_by("key")
-        known = hot["key"].to_numpy(), hot["weight"].to_numpy(), HashSieve(self.weights.select("key"))
+        known = hot["key"].to_numpy(), hot["weight"].to_numpy(), collect_sieve(self.weights.select("key"))
         entry = F.xxhash64("doc_id", _language(), text_key())
         texts = docs.select(entry.alias("entry"), _language().alias("language"), whole_text().alias("text"))
         counts = texts.mapInArrow(
@@ -234,7 +234,7 @@ def _sum_hot_and_count_rest(
             sums = batches.row_sums((hot_weights[places] * is_hot).sum(axis=0)[found.codes], found.offsets)
             yield pa.record_batch([entries, entries, np.zeros_like(sums), sums, np.diff(found.offsets) - 1], names)
 
-            is_open = ~is_hot & sieve.may_hold(keys)
+            is_open = ~is_hot & may_hold(sieve, keys)
             windows = np.flatnonzero(is_open.any(axis=0)[found.codes])
             lengths, which = np.nonzero(is_open[:, found.codes[windows]])
             owners = entries[np.searchsorted(found.offsets, windows[which], "right") - 1]

@@ -24,17 +24,16 @@ def sifted(frame: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     return frame.join(F.broadcast(bitmap), is_marked, "left_semi")
 
 
-class HashSieve:
-    """The same bitmap for NumPy code in tasks, built from a one-column frame of 64-bit hashes."""
+def collect_sieve(hashes: DataFrame) -> np.ndarray:
+    """The same bitmap as a plain array for NumPy code in tasks, from a one-column frame of 64-bit hashes."""
+    bitmap, sieve = _bitmap(hashes).toArrow(), np.zeros(SIEVE_WORDS, np.int64)
+    sieve[bitmap["word"].to_numpy()] = bitmap["bits"].to_numpy()
+    return sieve
 
-    def __init__(self, hashes: DataFrame):
-        bitmap = _bitmap(hashes).toArrow()
-        self._words = np.zeros(SIEVE_WORDS, np.int64)
-        self._words[bitmap["word"].to_numpy()] = bitmap["bits"].to_numpy()
 
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        """False for the signed hashes that are certainly not in the frame."""
-        return (self._words[(hashes >> 6) & (SIEVE_WORDS - 1)] >> (hashes & 63)) & 1 == 1
+def may_hold(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """False for the signed hashes that are certainly not among those of ``collect_sieve``."""
+    return (sieve[(hashes >> 6) & (SIEVE_WORDS - 1)] >> (hashes & 63)) & 1 == 1
 
 
 def _bitmap(hashes: DataFrame) -> DataFrame:
