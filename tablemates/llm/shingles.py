@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablemates.llm.batches import Flat, offsets_of, owners_of, run_starts, scramble, slices, window_hashes, word_hashes
 from tablemates.scaling.tasks import in_tasks
@@ -39,14 +38,19 @@ def shared_shingle_counts(texts: DataFrame, width: int, n_shingles: int) -> Data
 
     The bound is the true count but for rare hash collisions and for nodes with several rows. Nodes that
     share nothing are left out. Shingles travel in packed arrays, at most once per slice of texts, to shards
-    whose number follows the corpus's ``n_shingles``; so a passage in every document makes no hot key.
+    whose number follows the corpus's ``n_shingles``; so a passage in every document makes no hot key. The
+    shards' tallies travel on in the same way, to the shard of their node.
     """
     n_shards = max(shuffle_partitions(texts.sparkSession), math.ceil(n_shingles / SHINGLES_PER_SHARD))
+
+    def count(shard: pa.Table) -> pa.Table:
+        return _count_shard(shard, n_shards)
+
     posted = texts.mapInArrow(
         partial(_post, width=width, n_shards=n_shards), "shard long, shingles binary, owners binary, tally binary"
     )
-    counts = in_tasks(posted, ["shard"]).applyInArrow(_count_shard, "node long, n_shared long")
-    return counts.groupBy("node").agg(F.sum("n_shared").alias("n_shared"))
+    tallies = in_tasks(posted, ["shard"]).applyInArrow(count, "shard long, tally binary")
+    return in_tasks(tallies, ["shard"]).applyInArrow(_add_tallies, "node long, n_shared long")
 
 
 def _post(batches: Iterator[pa.RecordBatch], width: int, n_shards: int) -> Iterator[pa.RecordBatch]:
@@ -71,13 +75,23 @@ def _post(batches: Iterator[pa.RecordBatch], width: int, n_shards: int) -> Itera
             yield pa.record_batch(packed)
 
 
-def _count_shard(shard: pa.Table) -> pa.Table:
-    def unpack(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([np.frombuffer(part.as_buffer(), kind) for part in shard[name]])
+def _count_shard(shard: pa.Table, n_shards: int) -> pa.Table:
+    *_, tally = _merge_owners(_unpack(shard["shingles"], np.uint32), _unpack(shard["owners"], np.int64))
+    tally = np.concatenate([tally, _unpack(shard["tally"], np.int64).reshape(-1, 2)])
+    tally = tally[np.argsort(tally[:, 0] % n_shards)]
+    starts = run_starts(targets := tally[:, 0] % n_shards)
+    packed = [part.tobytes() for part in np.split(tally, starts)[1:]]
+    return pa.table({"shard": targets[starts], "tally": pa.array(packed, pa.binary())})
+
+
+def _add_tallies(shard: pa.Table) -> pa.Table:
+    nodes, counts = _unpack(shard["tally"], np.int64).reshape(-1, 2).T
+    distinct, places = np.unique(nodes, return_inverse=True)
+    return pa.table({"node": distinct, "n_shared": np.bincount(places, counts).astype(np.int64)})
+
 
-    *_, tally = _merge_owners(unpack("shingles", np.uint32), unpack("owners", np.int64))
-    tally = np.concatenate([tally, unpack("tally", np.int64).reshape(-1, 2)])
-    return pa.table({"node": tally[:, 0], "n_shared": tally[:, 1]})
+def _unpack(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(part.as_buffer(), kind) for part in packed])
 
 
 def _merge_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
