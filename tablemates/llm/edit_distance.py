@@ -1,42 +1,134 @@
-"""An exact test for a bound on the edit distance, whose cost follows the distance and not the length squared."""
+"""An exact test of many pairs of texts against bounds on their edit distance."""
 
 import numpy as np
+import pyarrow as pa
 
-_COMPARED_AT_ONCE = 1 << 20
-
-
-def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and substitutions turn one array of code points into the other.
-
-    For each number of edits it keeps the furthest place in ``first`` that every diagonal of the alignment
-    reaches (Ukkonen, "Algorithms for approximate string matching", 1985).
-    """
-    goal = len(second) - len(first)
-    if abs(goal) > limit:
-        return False
-    # Different end marks stop every run of matches.
-    a, b = np.append(first.astype(np.int32), -1), np.append(second.astype(np.int32), -2)
-    unreached = np.full(2, -len(a) - len(b))
-    reach, lowest = np.zeros(1, np.int64), 0
-    for _ in range(limit + 1):
-        diagonals = np.arange(lowest, lowest + len(reach))
-        _follow_matches(a, b, reach, diagonals)
-        if 0 <= goal - lowest < len(reach) and reach[goal - lowest] == len(first):
-            return True
-        wide = np.concatenate([unreached, reach, unreached])
-        grown = np.maximum(np.maximum(wide[1:-1], wide[2:]) + 1, wide[:-2])
-        diagonals = np.arange(max(lowest - 1, -len(first)), min(diagonals[-1] + 1, len(second)) + 1)
-        reach = np.minimum(grown[diagonals - (lowest - 1)], np.minimum(len(first), len(second) - diagonals))
-        lowest = int(diagonals[0])
-    return False
-
-
-def _follow_matches(a: np.ndarray, b: np.ndarray, reach: np.ndarray, diagonals: np.ndarray) -> None:
-    """Move ``reach`` over the equal characters ahead on each diagonal, in growing strides."""
-    moving, stride = np.flatnonzero(a[reach] == b[reach + diagonals]), 16
+from tablemates.llm.batches import code_points, offsets_of, owners_of
+
+# A segment has one character per bit of a machine word. Characters are folded into this many classes for it.
+_SEGMENT, _CLASSES = 64, 128
+# With fewer pairs than this, the lower bound costs more than it can save.
+_PAIRS_WORTH_A_BOUND = 64
+_LANES_AT_ONCE, _CELLS_AT_ONCE = 1 << 13, 1 << 18
+_UNREACHED = -(1 << 40)
+
+
+class EditChecker:
+    """Tells which pairs of the given texts are within ``max_edit_share`` of the longer one's length in edits."""
+
+    def __init__(self, texts: pa.Array, max_edit_share: float):
+        characters, offsets = code_points(texts)
+        self._texts, self._lengths, self._share = texts.to_pylist(), np.diff(offsets), max_edit_share
+        # Every text is followed by marks that leave room for all its edits. The two sides' marks never match.
+        room = (self._lengths * max_edit_share / (1 - max_edit_share)).astype(int) + 2
+        self._starts = offsets_of(self._lengths + room)[:-1]
+        self._left = np.insert(characters.astype(np.int32), np.repeat(offsets[1:], room), -1)
+        self._right = self._left - (self._left < 0)
+
+    def __call__(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The verdict for each pair of row numbers."""
+        longer, shorter = np.where(self._lengths[ones] >= self._lengths[others], [ones, others], [others, ones])
+        limits = (self._share * self._lengths[longer]).astype(int)
+        pending = np.flatnonzero(self._lengths[longer] - self._lengths[shorter] <= limits)
+        pending, found = pending[np.argsort(limits[pending], kind="stable")], np.zeros(len(ones), bool)
+        if len(pending) >= _PAIRS_WORTH_A_BOUND:
+            pending = pending[self._lower_bounds(longer[pending], shorter[pending], limits[pending]) <= limits[pending]]
+        for part in np.split(pending, np.flatnonzero(np.diff(np.cumsum(limits[pending]) // _CELLS_AT_ONCE)) + 1):
+            found[part] = self._within(longer[part], shorter[part], limits[part])
+        return found
+
+    def _within(self, longer: np.ndarray, shorter: np.ndarray, edits_left: np.ndarray) -> np.ndarray:
+        """For each number of edits, keep the furthest place in the longer text that every diagonal reaches.
+
+        A pair is done when the diagonal of its goal reaches the end (Ukkonen, "Algorithms for approximate string
+        matching", 1985). The cost follows the distance squared and not the length squared.
+        """
+        found, pending = np.zeros(len(longer), bool), np.arange(len(longer))
+        goals, ends = self._lengths[shorter] - self._lengths[longer], self._starts[longer] + self._lengths[longer]
+        reach, shifts = self._starts[longer, None], self._starts[shorter] - self._starts[longer]
+        diagonals = np.arange(1)
+        while True:
+            _follow_matches(self._left, self._right, reach.reshape(-1), (shifts[:, None] + diagonals).ravel())
+            arrived = ((reach >= ends[:, None]) & (diagonals == goals[:, None])).any(axis=1)
+            if not (goes_on := ~arrived & (edits_left > 0)).all():
+                found[pending[arrived]] = True
+                pending, goals, ends = pending[goes_on], goals[goes_on], ends[goes_on]
+                reach, shifts, edits_left = reach[goes_on], shifts[goes_on], edits_left[goes_on]
+            if not len(pending):
+                return found
+            edits_left = edits_left - 1
+            reach, diagonals = _one_more_edit(reach, diagonals, (goals - edits_left).min(), (goals + edits_left).max())
+
+    def _lower_bounds(self, longer: np.ndarray, shorter: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Add up what segments of the longer text cost at best, anywhere in the stretch that the limit lets them meet.
+
+        Any choice of segments gives a true bound, so those that the text's first partner contains are skipped.
+        That makes it cheap to tell apart texts that have a long passage in common.
+        """
+        rows, first_pairs, row_of_pair = np.unique(longer, return_index=True, return_inverse=True)
+        chosen = [_foreign_segments(self._texts[a], self._texts[b]) for a, b in zip(rows, shorter[first_pairs])]
+        places, bounds = np.concatenate(chosen), offsets_of([*map(len, chosen)])
+        masks, firsts = np.zeros((len(places), _CLASSES), np.uint64), self._starts[rows[owners_of(bounds)]] + places
+        for bit in range(_SEGMENT):
+            masks[np.arange(len(places)), self._left[firsts + bit] % _CLASSES] |= np.uint64(1 << bit)
+
+        # A lane is one segment of one pair.
+        lanes = offsets_of(np.diff(bounds)[row_of_pair])
+        shifts = self._starts[shorter] - (limits + self._lengths[longer] - self._lengths[shorter]) // 2
+        classes, totals = (self._right % _CLASSES).astype(np.uint8), np.zeros(len(longer), np.int64)
+        for first in range(0, lanes[-1], _LANES_AT_ONCE):
+            numbers = np.arange(first, min(first + _LANES_AT_ONCE, lanes[-1]))
+            pairs = np.searchsorted(lanes, numbers, "right") - 1
+            segments = bounds[row_of_pair[pairs]] + numbers - lanes[pairs]
+            width = _SEGMENT + limits[pairs].max()
+            np.add.at(totals, pairs, _best_matches(masks, segments, classes, shifts[pairs] + places[segments], width))
+        return totals
+
+
+def _foreign_segments(text: str, other: str) -> np.ndarray:
+    starts = range(0, len(text) - _SEGMENT + 1, _SEGMENT)
+    return np.array([start for start in starts if text[start : start + _SEGMENT] not in other], np.int64)
+
+
+def _best_matches(
+    masks: np.ndarray, segments: np.ndarray, classes: np.ndarray, starts: np.ndarray, width: int
+) -> np.ndarray:
+    """Each segment's least edit distance to any part of its stretch, by bit vectors (Myers, JACM 1999)."""
+    rises, falls = np.full(len(starts), ~np.uint64(0)), np.zeros(len(starts), np.uint64)
+    score, best = np.full((2, len(starts)), _SEGMENT, np.uint64)
+    tables = segments * _CLASSES
+    for step in range(width):
+        equal = masks.take(tables + classes.take(starts + step, mode="clip")) | falls
+        level = (((equal & rises) + rises) ^ rises) | equal
+        up, down = falls | ~(level | rises), rises & level
+        score += (up >> 63) - (down >> 63)
+        np.minimum(best, score, out=best)
+        up <<= 1
+        rises, falls = (down << 1) | ~(level | up), up & level
+    return best.astype(np.int64)
+
+
+def _one_more_edit(reach: np.ndarray, diagonals: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spend an edit on every diagonal, and keep those from ``low`` to ``high``, which can still lead to a goal."""
+    wide = np.full((len(reach), len(diagonals) + 4), _UNREACHED)
+    wide[:, 2:-2] = reach
+    low, high = max(low, diagonals[0] - 1), min(high, diagonals[-1] + 1)
+    wide = wide[:, low - diagonals[0] + 1 : high - diagonals[0] + 4]
+    return np.maximum(np.maximum(wide[:, 1:-1], wide[:, 2:]) + 1, wide[:, :-2]), np.arange(low, high + 1)
+
+
+def _follow_matches(a: np.ndarray, b: np.ndarray, reach: np.ndarray, shifts: np.ndarray) -> None:
+    """Move each ``reach`` over the characters of ``a`` that equal those of ``b`` a shift away, in growing strides."""
+    moving, stride = np.flatnonzero(a[reach] == b[reach + shifts]), 16
+    # Most runs are chance matches of a character or two.
+    for _ in range(4):
+        if len(moving) > stride:
+            reach[moving] += 1
+            moving = moving[a[reach[moving]] == b[reach[moving] + shifts[moving]]]
     while len(moving):
-        places = reach[moving, None] + np.arange(min(stride, _COMPARED_AT_ONCE // len(moving) + 1))
-        equal = a.take(places, mode="clip") == b.take(places + diagonals[moving, None], mode="clip")
+        stride = min(16 * stride, _CELLS_AT_ONCE // len(moving) + 1)
+        places = reach[moving, None] + np.arange(stride)
+        equal = a.take(places, mode="clip") == b.take(places + shifts[moving, None], mode="clip")
         goes_on = equal.all(axis=1)
-        reach[moving] += np.where(goes_on, places.shape[1], equal.argmin(axis=1))
-        moving, stride = moving[goes_on], min(32 * stride, _COMPARED_AT_ONCE)
+        reach[moving] += np.where(goes_on, stride, equal.argmin(axis=1))
+        moving = moving[goes_on]

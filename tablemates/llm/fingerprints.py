@@ -7,8 +7,8 @@ and Koucký, STOC 2016). A fingerprint samples the output of several walks. Text
 band of samples are candidates, and their true edit distance decides (Zhang and Zhang, KDD 2017).
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablemates.llm.batches import Flat, code_points, in_slices, offsets_of, scramble, slices
 from tablemates.llm.columns import text_key, whole_text
-from tablemates.llm.edit_distance import within_edits
+from tablemates.llm.edit_distance import EditChecker
 from tablemates.llm.linking import quick_labels, remaining_links, with_classes
 from tablemates.llm.sieve import sifted
 from tablemates.scaling.components import relabel
@@ -128,12 +128,9 @@ def edit_classes(
     Null and empty texts are equal and form one class. Repeated rows are copies like any other, null ids are
     never the lowest, and other columns are not read.
     """
-
-    def comparer(texts: pa.Array) -> Callable[[int, int], bool]:
-        characters, offsets = code_points(texts)
-        rows = np.split(characters, offsets[1:-1])
-        return lambda a, b: within_edits(rows[a], rows[b], int(max_edit_share * max(len(rows[a]), len(rows[b]))))
-
+    if not 0 <= max_edit_share < 1:
+        raise ValueError("max_edit_share must be at least 0 and below 1")
+    comparer = partial(EditChecker, max_edit_share=max_edit_share)
     texts = docs.select("doc_id", text_key().alias("node"), whole_text().alias("text"))
     with Scratch() as scratch:
         sized = texts.withColumn("n_bytes", F.octet_length("text"))

@@ -16,7 +16,6 @@ Texts and shingles are compared by 64-bit hashes.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -81,16 +80,16 @@ class PartEnum:
         spare = to_spoil_all - self.max_difference(min(len(shingles), largest)) - 1
         return (keys[contents != 0], spare) if spare >= 0 else (keys, 0)
 
-    def comparer(self, sets: pa.Array) -> Callable[[int, int], bool]:
-        """The exact test for two of the given sets."""
+    def comparer(self, sets: pa.Array) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """The exact test for pairs of the given sets."""
         overlaps = SetOverlaps(sets)
 
-        @lru_cache(maxsize=1)
-        def links_of(row: int) -> np.ndarray:
-            common = overlaps.of(row)
-            return 100 * common >= self.threshold_pct * (overlaps.sizes + overlaps.sizes[row] - common)
+        def are_linked(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+            rows, row_of_pair = np.unique(ones, return_inverse=True)
+            common = np.array([overlaps.of(row) for row in rows])[row_of_pair, others]
+            return 100 * common >= self.threshold_pct * (overlaps.sizes[ones] + overlaps.sizes[others] - common)
 
-        return lambda row, other: links_of(row)[other]
+        return are_linked
 
 
 def jaccard_components(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:

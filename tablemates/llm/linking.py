@@ -9,7 +9,10 @@ bucket and are not yet connected, so a group of n near copies costs about n comp
 differently labelled nodes that share a bucket, so that no link is lost.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from enum import Enum, auto
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +26,21 @@ from tablemates.scaling.lineage import Scratch
 from tablemates.scaling.tasks import in_tasks
 from tablemates.session import max_group_rows
 
-# Given the payloads of a task's rows, a comparer tells for two row numbers whether they link.
-Comparer = Callable[[pa.Array], Callable[[int, int], bool]]
+# Given the payloads of a task's rows, a comparer tells for two arrays of row numbers which pairs link.
+Comparer = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 BLOCK_ROWS = 512
 BLOCK_BYTES = 2 << 20
+_MAX_ROWS_PER_BATCH = 64
+_EASY_FAILURES_PER_ROW = 4
+
+
+class Effort(Enum):
+    """Which links a task looks for."""
+
+    EASY_LINKS = auto()
+    CONNECTING_LINKS = auto()
+    EVERY_LINK = auto()
 
 
 class SetOverlaps:
@@ -49,14 +62,15 @@ class SetOverlaps:
 def quick_labels(members: DataFrame, payloads: DataFrame, comparer: Comparer) -> DataFrame:
     """Rows of ``node`` and ``label``, where nodes with one label are connected by verified links.
 
-    Only nodes of one block are compared. A group that takes several blocks has its first node in all of them.
+    Only nodes of one block are compared, and a block in which many comparisons fail is left for later. A group
+    that takes several blocks has its first node in all of them.
     """
     with Scratch() as scratch:
         nodes = _deal_into_blocks(members.withColumn("label", F.col("node")), scratch)
         own = nodes.select("node", "block")
         seats = own.union(nodes.select("home", "block")).distinct()
         seated = skew_join(seats, nodes.drop("block"), "node").withColumn("tile", F.array("block", "block"))
-        return connected_components(_compare_in_tiles(seated, payloads, comparer, every_link=False))
+        return connected_components(_compare_in_tiles(seated, payloads, comparer, Effort.EASY_LINKS))
 
 
 def remaining_links(
@@ -75,7 +89,7 @@ def remaining_links(
     visits = visits.agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
     tiles = F.transform("blocks", lambda other: F.sort_array(F.array("block", other)))
     seated = skew_join(nodes, visits, "node").withColumn("tile", F.explode(tiles))
-    return _compare_in_tiles(seated, payloads, comparer, every_link)
+    return _compare_in_tiles(seated, payloads, comparer, Effort.EVERY_LINK if every_link else Effort.CONNECTING_LINKS)
 
 
 def with_classes(rows: DataFrame, labels: DataFrame, links: DataFrame, name: str) -> DataFrame:
@@ -115,28 +129,41 @@ def _deal_into_blocks(members: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.write(blocked.drop("n_bytes", "n_blocks"), replaces=nodes)
 
 
-def _compare_in_tiles(seated: DataFrame, payloads: DataFrame, comparer: Comparer, every_link: bool) -> DataFrame:
+def _compare_in_tiles(seated: DataFrame, payloads: DataFrame, comparer: Comparer, effort: Effort) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile.sort_by("node"), comparer, every_link)
+        return _link_tile(tile.sort_by("node"), comparer, effort)
 
     seats = seated.select("tile", "block", "node", "label", "places.bucket")
     rows = skew_join(seats, payloads.select("node", "payload"), "node")
     return in_tasks(rows, ["tile"]).applyInArrow(compare, "a long, b long")
 
 
-def _link_tile(tile: pa.Table, comparer: Comparer, every_link: bool) -> pa.Table:
-    nodes, blocks, labels = (tile[name].to_numpy().copy() for name in ("node", "block", "label"))
+def _link_tile(tile: pa.Table, comparer: Comparer, effort: Effort) -> pa.Table:
+    """Compare one row after another with those still waiting, until all of those have one label."""
+    nodes, blocks = tile["node"].to_numpy(), tile["block"].to_numpy()
+    labels, is_waiting = np.unique(tile["label"], return_inverse=True)[1], np.ones(len(nodes), bool)
     buckets, are_linked = SetOverlaps(tile["bucket"].combine_chunks()), comparer(tile["payload"].combine_chunks())
     is_one_block = len(set(tile["tile"][0].as_py())) == 1
-    links = []
-    for row in range(len(nodes) - 1):
-        is_open = (nodes > nodes[row]) & (labels != labels[row]) & (is_one_block | (blocks != blocks[row]))
-        if not is_open.any():
-            continue
-        for other in np.flatnonzero(is_open & (buckets.of(row) > 0)).tolist():
-            if labels[other] != labels[row] and are_linked(row, other):
+
+    def candidates() -> Iterator[np.ndarray]:
+        while (is_outside := is_waiting & (labels != np.bincount(labels, is_waiting).argmax())).any():
+            is_waiting[row := is_outside.argmax()] = False
+            is_open = is_waiting & (labels != labels[row]) & (is_one_block | (blocks != blocks[row]))
+            if is_open.any() and len(others := np.flatnonzero(is_open & (buckets.of(row) > 0))):
+                yield np.column_stack([np.full_like(others, row), others])
+
+    by_row, links, n_rows = candidates(), [], 1
+    patience = _EASY_FAILURES_PER_ROW * len(nodes) if effort is Effort.EASY_LINKS else math.inf
+    while patience > 0 and (batch := list(islice(by_row, n_rows))):
+        pairs = np.concatenate(batch)
+        linked = pairs[are_linked(*pairs.T)].tolist()
+        for row, other in linked:
+            if labels[row] != labels[other]:
                 links.append((row, other))
-                if not every_link:
+                if effort is not Effort.EVERY_LINK:
                     labels[labels == labels[other]] = labels[row]
+        # Links make later comparisons needless, so batches grow only while most comparisons fail.
+        n_rows = min(4 * n_rows, _MAX_ROWS_PER_BATCH) if 2 * len(linked) < len(pairs) else 1
+        patience -= len(pairs) - len(linked)
     ends = nodes[np.array(links, np.intp).reshape(-1, 2)]
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})

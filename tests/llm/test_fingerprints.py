@@ -1,29 +1,43 @@
 """Edit fingerprints: their laws, the exact check, and the classes against all pairs."""
 
-from itertools import combinations
-
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablemates.llm.edit_distance import within_edits
+from tablemates.llm.edit_distance import EditChecker
 from tablemates.llm.fingerprints import EditEmbedding, edit_classes, with_fingerprints
 from tests.laws import components, edit_distance
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents
 
 
-def characters(text: str | None) -> np.ndarray:
-    return np.array([ord(character) for character in text or ""], np.uint32)
+def close_pairs(texts: list[str | None], max_edit_share: float) -> list[tuple[int, int]]:
+    ones, others = np.triu_indices(len(texts), 1)
+    are_close = EditChecker(pa.array([text or "" for text in texts]), max_edit_share)(ones, others)
+    return list(zip(ones[are_close].tolist(), others[are_close].tolist()))
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
 @given(st.text("ab🙂", max_size=40), st.text("ab🙂", max_size=40), st.text("a", max_size=60))
 def test_the_bounded_check_agrees_with_the_edit_distance(a, b, middle):
     a, b = a[:5] + middle + a[5:], b[:3] + middle + b[3:]
-    distance = edit_distance(a, b)
-    assert within_edits(characters(a), characters(b), distance)
-    assert not within_edits(characters(a), characters(b), distance - 1)
+    distance, length = edit_distance(a, b), max(len(a), len(b))
+    for limit in {distance - 1, distance, length // 10} & set(range(length)):
+        assert bool(close_pairs([a, b], (limit + 0.5) / length)) == (distance <= limit)
+
+
+def test_the_lower_bound_for_large_batches_rejects_no_close_pair():
+    writer = Writer(3)
+    passage = writer.text(150)
+    texts = [
+        writer.edited(passage[:place] + writer.text(50)[:length] + passage[place + cut :], length % 7)
+        for place, cut in ((0, 0), (300, 0), (300, 60), (len(passage), 0))
+        for length in range(0, 300, 23)
+    ]
+    checker, batched = EditChecker(pa.array(texts), 0.1), close_pairs(texts, 0.1)
+    assert batched == [pair for pair in zip(*np.triu_indices(len(texts), 1)) if checker(*np.reshape(pair, (2, 1)))]
+    assert 100 < len(batched) < 1000
 
 
 def test_a_fingerprint_depends_on_its_text_alone(spark):
@@ -55,10 +69,7 @@ def test_classes_are_true_and_nearly_complete(spark, cluster_scale):
         original = "A header that every page has.\n" + writer.text(writer.randint(30, 250))
         texts += [writer.edited(original, writer.randint(0, len(original) // 150)) for _ in range(size)]
         texts.append(original[: len(original) * 2 // 3] + writer.text(100)[: len(original) // 3])
-    rows = [characters(text) for text in texts]
-    links = [
-        (i, j) for (i, a), (j, b) in combinations(enumerate(rows), 2) if within_edits(a, b, max(len(a), len(b)) // 10)
-    ]
+    links = close_pairs(texts, 0.1)
     classes = by_id(edit_classes(documents(spark, texts)), "class_id")
     assert all(classes[doc] in family for family in components(range(len(texts)), links) for doc in family)
     rare = [(i, j) for i, j in links if j < len(texts) - 41]

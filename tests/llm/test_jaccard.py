@@ -80,7 +80,12 @@ def test_a_huge_group_is_connected_with_linear_work_in_bounded_tasks(spark):
 
     def comparer(payloads: pa.Array):
         oversized.add(len(payloads) > 1000)
-        return lambda a, b: comparisons.add(1) is None
+
+        def are_linked(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+            comparisons.add(len(others))
+            return np.ones(len(others), bool)
+
+        return are_linked
 
     nodes = spark.range(30_000).select(
         F.col("id").alias("node"), F.lit(8).alias("n_bytes"), F.lit("x").alias("payload")
