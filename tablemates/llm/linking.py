@@ -63,12 +63,11 @@ def quick_labels(members: DataFrame, payloads: DataFrame, comparer: Comparer) ->
     """Rows of ``node`` and ``label``, where nodes with one label are connected by verified links.
 
     Only nodes of one block are compared, and a block in which many comparisons fail is left for later. A group
-    that takes several blocks has its first node in all of them.
+    that takes several blocks has the first nodes of some of its buckets in all of them; one might be an outlier.
     """
     with Scratch() as scratch:
         nodes = _deal_into_blocks(members.withColumn("label", F.col("node")), scratch)
-        own = nodes.select("node", "block")
-        seats = own.union(nodes.select("home", "block")).distinct()
+        seats = nodes.select(F.explode(F.array("node", "home", "second_home")).alias("node"), "block").distinct()
         seated = skew_join(seats, nodes.drop("block"), "node").withColumn("tile", F.array("block", "block"))
         return connected_components(_compare_in_tiles(seated, payloads, comparer, Effort.EASY_LINKS))
 
@@ -107,7 +106,8 @@ def with_classes(rows: DataFrame, labels: DataFrame, links: DataFrame, name: str
 def _deal_into_blocks(members: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per node that shares a bucket with another label: those ``places``, its ``home`` and its ``block``.
 
-    A node's home is the first node of any of its buckets, so near copies mostly have the same one.
+    A node's home is the first node of any of its buckets, so near copies mostly have the same one. Where a home
+    needs several blocks, the nodes that are in the majority everywhere get blocks apart from the others.
     """
     by_label = members.groupBy("bucket", "label").agg(F.count("*").alias("nodes"), F.min("node").alias("first"))
     buckets = by_label.groupBy("bucket").agg(
@@ -119,14 +119,16 @@ def _deal_into_blocks(members: DataFrame, scratch: Scratch) -> DataFrame:
     nodes = scratch.write(
         skew_join(members, buckets.where("labels > 1"), "bucket")
         .groupBy("node", "label", "n_bytes")
-        .agg(F.min("first").alias("home"), F.collect_set(place).alias("places"))
+        .agg(F.min("first").alias("home"), F.max("first").alias("second_home"), F.collect_set(place).alias("places"))
+        .withColumn("leads", F.array_min("places.in_majority"))
     )
     block_rows = min(BLOCK_ROWS, max_group_rows(members.sparkSession))
-    share = F.least(F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_rows)), F.lit(1.0))
-    load = F.sum(share.cast("decimal(9, 8)"))
-    sized = with_group_totals(nodes, "home", F.ceil(load).cast("long").alias("n_blocks"))
-    blocked = sized.withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks")))
-    return scratch.write(blocked.drop("n_bytes", "n_blocks"), replaces=nodes)
+    load = F.least(F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_rows)), F.lit(1.0)).cast("decimal(9, 8)")
+    loads = F.sum(load).alias("load"), F.sum(F.when(F.col("leads"), load).otherwise(0)).alias("leading")
+    n_blocks = F.ceil(F.when(F.col("leads"), F.col("leading")).otherwise(F.col("load") - F.col("leading")))
+    part = F.when(F.col("load") > 1, F.struct("leads", F.pmod(F.xxhash64("node"), n_blocks.cast("long"))))
+    blocked = with_group_totals(nodes, "home", *loads).withColumn("block", F.xxhash64("home", part))
+    return scratch.write(blocked.drop("n_bytes", "leads", "load", "leading"), replaces=nodes)
 
 
 def _compare_in_tiles(seated: DataFrame, payloads: DataFrame, comparer: Comparer, effort: Effort) -> DataFrame:

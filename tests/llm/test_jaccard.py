@@ -75,6 +75,16 @@ def test_the_lowest_id_of_each_group_stays(spark):
     assert by_id(kept, "text") in [["", "", "One  two", None, "other", tied, "alone"] for tied in ("tied", "TIED")]
 
 
+def test_an_outlier_that_comes_first_does_not_leave_a_group_in_pieces(spark):
+    def comparer(payloads: pa.Array):
+        is_copy = payloads.to_numpy(zero_copy_only=False)
+        return lambda ones, others: is_copy[ones] & is_copy[others]
+
+    nodes = spark.range(3000).selectExpr("id AS node", "8 AS n_bytes", "id > 0 AS payload")
+    members = nodes.selectExpr("node", "n_bytes", "explode(if(payload, array(1, 2), array(1))) AS bucket")
+    assert rows(quick_labels(members, nodes, comparer).groupBy("label").count().select("count")) == [(2999,)]
+
+
 def test_a_huge_group_is_connected_with_linear_work_in_bounded_tasks(spark):
     comparisons, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
 
