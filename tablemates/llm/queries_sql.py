@@ -36,9 +36,12 @@ WITH split AS (
            list_filter(string_split(coalesce(text, ''), chr(10)), lambda line: regexp_matches(line, '{WORD}')) AS lines,
            length(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols
     FROM documents
+), windows AS (
+    SELECT doc_id, start, word, lead(word) OVER in_order AS second, lead(word, 2) OVER in_order AS third
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM split)
+    WINDOW in_order AS (PARTITION BY doc_id ORDER BY start)
 ), repeated_windows AS (
-    SELECT doc_id, start FROM (SELECT doc_id, words, unnest(range(1, length(words) - 1)) AS start FROM split)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[start:start + 2]) > 1
+    SELECT doc_id, start FROM windows QUALIFY count(third) OVER (PARTITION BY doc_id, word, second, third) > 1
 ), repeats AS (
     SELECT doc_id, count(DISTINCT start + shift) AS n FROM repeated_windows, range(3) AS t(shift) GROUP BY doc_id
 ), measured AS (
@@ -75,8 +78,10 @@ WITH RECURSIVE split AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(words[start:start + 4], ' ') AS shingle
-    FROM (SELECT *, unnest(range(1, greatest(length(words) - 3, 2))) AS start FROM split WHERE words != [])
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM split)
+    WINDOW five AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER five = 5 OR start = 1
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles
 ), links AS MATERIALIZED (
