@@ -8,12 +8,12 @@ the smallest margins already yield N - 1 alternatives that no change elsewhere c
 walks the lattices of those words only and all others keep their Viterbi path.
 """
 
-import heapq
 import math
 from array import array
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left, insort
+from collections.abc import Sequence
 from functools import partial
-from itertools import count, islice, pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -95,33 +95,41 @@ def viterbi(vocabulary: PieceVocabulary, word: str) -> bytes:
     return array("d", [best[len(word) - 1], margin, *ids[::-1]]).tobytes()
 
 
-def best_paths(vocabulary: PieceVocabulary, words: Sequence[str]) -> Iterator[tuple[float, list[list[int]]]]:
-    """All paths through a chain of words, best first: each one's loss against the best, and its ids by word."""
-    forward, arriving = [0.0], [[]]
-    for number, word in enumerate(words):
+def best_paths(vocabulary: PieceVocabulary, words: Sequence[str], n_best: int) -> list[tuple[float, list[list[int]]]]:
+    """The best paths through a chain of words, in order: each one's loss against the first, and its ids by word."""
+    # The edges into place p are those from first_edges[p] on, each with its start, score there and ids.
+    forward, first_edges, starts, reaches, emitted, word_ends = array("d", [0]), [0], array("q"), array("d"), [], []
+    for word in words:
         first = len(forward)
-        forward += [-math.inf] * len(word)
-        arriving += [[] for _ in word]
         for last, (length, score, ids) in vocabulary.matches(word):
-            end = first + last
-            reach = forward[end - length] + score
-            arriving[end].append((end - length, reach, number, ids))
-            if reach > forward[end]:
-                forward[end] = reach
+            reach = forward[first + last - length] + score
+            if first + last == len(forward):
+                forward.append(reach)
+                first_edges.append(len(starts))
+            elif reach > forward[-1]:
+                forward[-1] = reach
+            starts.append(first + last - length)
+            reaches.append(reach)
+            emitted.append(ids)
+        word_ends.append(len(forward) - 1)
+    first_edges.append(len(starts))
 
     # Among equal estimates the newest comes first, so ties are followed to the start and not fanned out.
-    newest = count(0, -1)
+    # The estimates are exact, so the agenda needs no more entries than paths are wanted.
+    newest, paths = count(0, -1), []
     agenda = [(0.0, next(newest), len(forward) - 1, None)]
     while agenda:
-        loss, _, end, suffix = heapq.heappop(agenda)
-        for start, reach, number, ids in reversed(arriving[end]):
-            heapq.heappush(agenda, (loss + (forward[end] - reach), next(newest), start, (number, ids, suffix)))
+        loss, _, end, suffix = agenda.pop(0)
+        for edge in reversed(range(first_edges[end], first_edges[end + 1])):
+            longer = end, emitted[edge], suffix
+            insort(agenda, (loss + (forward[end] - reaches[edge]), next(newest), starts[edge], longer))
         if end == 0:
-            path = [[] for _ in words]
+            paths.append((loss, [[] for _ in words]))
             while suffix:
-                number, ids, suffix = suffix
-                path[number] += ids
-            yield loss, path
+                end, ids, suffix = suffix
+                paths[-1][1][bisect_left(word_ends, end)] += ids
+        del agenda[n_best - len(paths) :]
+    return paths
 
 
 class _Encoder:
@@ -144,7 +152,7 @@ class _Encoder:
             places = first + np.sort(np.argsort(margins[first:end], kind="stable")[: self._n_best - 1])
             spans = list(zip((bounds[places] - bounds[first]).tolist(), (bounds[places + 1] - bounds[first]).tolist()))
             open_words = [words.distinct[code] for code in words.codes[places].tolist()]
-            (_, best), *others = islice(best_paths(self._vocabulary, open_words), self._n_best)
+            (_, best), *others = best_paths(self._vocabulary, open_words, self._n_best)
             own_ids = ids[bounds[first] : bounds[end]]
             alternatives.append([(score - loss, *_splice(own_ids, spans, best, path)) for loss, path in others])
 

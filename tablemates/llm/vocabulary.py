@@ -6,10 +6,11 @@ low enough to lose. The merges produce a sequence of pieces exactly if they leav
 of it apart, so those edges are found from pairs of pieces alone.
 """
 
+import heapq
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain, groupby, islice, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -29,6 +30,7 @@ SCORE_STEP = 1 / 64
 MEMO_ENTRIES = 200_000
 # Above any piece id, and prime so that the numbers of pairs spread well in a dictionary.
 _ID_RANGE = 10_000_019
+_EDGES_AT_ONCE = 1000
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 # An edge of the lattice: its length in characters, its score and the ids that it emits.
@@ -149,21 +151,25 @@ class PieceVocabulary:
         """Each edge of a word's lattice with the place of its last character; by place, then longest first."""
         found = self._automaton.iter(word)
         if not self._alphabet.issuperset(word):
-            found = sorted([*found, *self._unknown_matches(word)], key=lambda match: (match[0], -match[1][0]))
-        return self._favouring_merges(list(found), len(word)) if self._merges else found
+            found = heapq.merge(found, self._unknown_matches(word), key=lambda match: (match[0], -match[1][0]))
+        return chain.from_iterable(self._favouring_merges(found, len(word))) if self._merges else found
 
-    def _favouring_merges(self, found: list[tuple[int, Edge]], n_chars: int) -> list[tuple[int, Edge]]:
+    def _favouring_merges(self, matches: Iterator[tuple[int, Edge]], n_chars: int) -> Iterator[list[tuple[int, Edge]]]:
         """Lower the edges that would match or beat, at their end, the one path that the merges produce up to there."""
         # Entry i is about the merged form of the word up to character i; entry -1 is about the empty start.
         last_ids, totals = [None] * n_chars + [(self.unknown_id,)], [0.0] * (n_chars + 1)
-        leaves_apart = self._merges.leaves_apart
-        for last, (length, score, ids) in found:
-            if last_ids[last] is None and leaves_apart[last_ids[last - length][0] * _ID_RANGE + ids[0]]:
-                last_ids[last], totals[last] = ids, totals[last - length] + score
-        for place, (last, (length, score, ids)) in enumerate(found):
-            if ids is not last_ids[last] and score >= (tie := totals[last] - totals[last - length]):
-                found[place] = last, (length, tie - SCORE_STEP, ids)
-        return found
+        leaves_apart, undecided = self._merges.leaves_apart, []
+        while found := list(islice(matches, _EDGES_AT_ONCE)):
+            for last, (length, score, ids) in found:
+                if last_ids[last] is None and leaves_apart[last_ids[last - length][0] * _ID_RANGE + ids[0]]:
+                    last_ids[last], totals[last] = ids, totals[last - length] + score
+            found[:0], undecided = undecided, []
+            while last_ids[found[-1][0]] is None:
+                undecided.insert(0, found.pop())
+            for place, (last, (length, score, ids)) in enumerate(found):
+                if ids is not last_ids[last] and score >= (tie := totals[last] - totals[last - length]):
+                    found[place] = last, (length, tie - SCORE_STEP, ids)
+            yield found
 
     def _cuttable_pairs(self) -> np.ndarray:
         """For each two bytes, whether a cut between them spares every piece, character and run of unknowns."""

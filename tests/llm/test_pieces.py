@@ -1,7 +1,6 @@
 """Encoding, decoding and counting against the SentencePiece library and against all possible segmentations."""
 
 from array import array
-from itertools import islice
 
 import pyarrow as pa
 import pytest
@@ -74,7 +73,7 @@ def test_ties_and_unknown_runs_follow_the_library_and_the_n_best_are_the_best(sp
 
 
 def test_the_search_lists_every_path_once_in_order():
-    paths = list(best_paths(PieceVocabulary(unigram_model(TIED_PIECES)), [" abab", " abba"]))
+    paths = best_paths(PieceVocabulary(unigram_model(TIED_PIECES)), [" abab", " abba"], 1000)
     assert sorted(sum(words, []) for _, words in paths) == sorted(
         ids for _, ids in all_segmentations("▁abab▁abba", TIED_PIECES)
     )
@@ -82,7 +81,7 @@ def test_the_search_lists_every_path_once_in_order():
 
 
 def test_countless_ties_do_not_slow_the_search():
-    paths = islice(best_paths(PieceVocabulary(unigram_model(TIED_PIECES)), ["ab" * 20_000]), 5)
+    paths = best_paths(PieceVocabulary(unigram_model(TIED_PIECES)), ["ab" * 20_000], 5)
     assert [loss for loss, _ in paths] == [0] * 5
 
 
