@@ -11,6 +11,7 @@ The commonest n-grams would be that join's hot keys, so a fixed number of them i
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -93,7 +94,7 @@ class LanguageModel:
         It is null for a text without tokens, and in a language without a model. ``hot_ngrams`` bounds what is
         broadcast and does not change the result.
         """
-        hot = self.weights.orderBy(F.desc("frequency"), "key").limit(hot_ngrams).toArrow().sort_by("key")
+        hot = self._commonest(hot_ngrams).toArrow().sort_by("key")
         known = hot["key"].to_numpy(), hot["weight"].to_numpy(), collect_sieve(self.weights.select("key"))
         entry = F.xxhash64("doc_id", _language(), text_key())
         texts = docs.select(entry.alias("entry"), _language().alias("language"), whole_text().alias("text"))
@@ -108,6 +109,13 @@ class LanguageModel:
         scores = write_scratch_table(scores)
         return with_lookup(docs, scores, {"entry": entry}, lambda found: record(perplexity=found["perplexity"]))
 
+    def _commonest(self, count: int) -> DataFrame:
+        """At most ``count`` of the commonest n-grams, cut off by a histogram of a few hundred frequency classes."""
+        level = F.floor(8 * F.log2("frequency"))
+        classes = sorted(self.weights.groupBy(level).count().collect(), reverse=True)
+        totals = accumulate(size for _, size in classes)
+        return self.weights.where(level > next((low for (low, _), total in zip(classes, totals) if total > count), -1))
+
 
 def _language() -> Column:
     return F.xxhash64("lang")
