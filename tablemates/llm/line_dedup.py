@@ -6,8 +6,8 @@ similarity search in large dictionaries", 2007). So all holders of a variant are
 each is verified against the earliest holder only, never against all.
 
 A line has two variants per character, and nearly all are unique. For one edit, those that can have a
-partner are found coarse to fine, which loses no pair: first half of the line is deleted, then one block,
-and single characters only from a block whose surroundings some other line has too.
+partner are found coarse to fine, which loses no pair: first half of the line is deleted, then ever smaller
+blocks, and single characters only from a block whose surroundings some other line has too.
 """
 
 from collections.abc import Callable
@@ -23,6 +23,8 @@ from tablemates.scaling.tasks import spread
 
 # Lines are cut as if their length were rounded down to a multiple of this, so that most are cut one way only.
 LENGTH_STEP = 16
+# A stretch is cut into at most this many blocks at a time, until none is longer than the second number.
+MAX_BLOCKS, MAX_GAP = 32, 256
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -83,11 +85,10 @@ def _repeats(docs: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
         suspects = rows_sharing(distinct.select("first.place", F.explode("first.halves").alias("half")), "half")
     place = F.xxhash64("place")
     suspects = rows_with_key(lines, place, scratch.write(suspects.select(place.alias("place"))))
-    if max_edits == 1:
-        gaps = rows_sharing(_block_gaps(scratch.write(suspects)), "context")
-    else:
-        gaps = suspects.select("place", F.lit(0).alias("context"), line.alias("gap"))
-    return copies.union(_verified_repeats(spread(scratch.write(gaps), ["place"]), max_edits))
+    gaps = scratch.write(suspects.select("place", F.lit(0).alias("context"), line.alias("gap")))
+    while max_edits == 1 and not gaps.where(F.length("gap") > MAX_GAP).isEmpty():
+        gaps = scratch.write(rows_sharing(_narrower(gaps), "context"), replaces=gaps)
+    return copies.union(_verified_repeats(spread(gaps, ["place"]), max_edits))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -121,13 +122,13 @@ def _context(line: Column, cut: Column) -> Column:
     return F.xxhash64(cut, F.left(line, cut["head"]), F.right(line, cut["tail"]))
 
 
-def _block_gaps(lines: DataFrame) -> DataFrame:
-    """Each block of each line as its ``gap``, beside a hash of the ``context`` around it."""
-    line, cut = F.col("line"), F.col("cut")
-    cuts = _cuts(line, lambda length: F.greatest(F.sqrt(length), F.lit(LENGTH_STEP)))
-    gap = F.substring(line, cut["head"] + 1, F.col("length") - cut["head"] - cut["tail"])
-    exploded = lines.withColumn("length", F.length(line)).withColumn("cut", F.explode_outer(cuts))
-    return exploded.select("place", _context(line, cut).alias("context"), gap.alias("gap"))
+def _narrower(gaps: DataFrame) -> DataFrame:
+    """Each block of each ``gap`` as a gap of its own, beside a hash of all the ``context`` around it."""
+    gap, cut = F.col("gap"), F.col("cut")
+    cuts = _cuts(gap, lambda length: F.greatest(F.sqrt(length), length / MAX_BLOCKS, F.lit(LENGTH_STEP)))
+    block = F.substring(gap, cut["head"] + 1, F.col("length") - cut["head"] - cut["tail"])
+    exploded = gaps.withColumn("length", F.length(gap)).withColumn("cut", F.explode_outer(cuts))
+    return exploded.select("place", F.xxhash64("context", _context(gap, cut)).alias("context"), block.alias("gap"))
 
 
 def _verified_repeats(gaps: DataFrame, max_edits: int) -> DataFrame:

@@ -36,6 +36,18 @@ def test_one_edit_is_found_at_every_place_of_long_lines(spark, cluster_scale):
     assert by_id(dedup_lines(documents(spark, texts)), "text") == expected
 
 
+def test_very_long_lines_are_narrowed_down_in_steps(spark):
+    line = Writer(1).text(60_000).replace("\n", " ")[:320_000]
+    texts = [
+        line,
+        *(line[:at] + "é" + line[at + cut :] for at in (0, 9_999, 10_000, 319_999) for cut in (0, 1)),
+        line[1:],
+    ]
+    assert rows(repeated_lines(documents(spark, [*texts, f"ü{line}ü"])).select("doc_id")) == [
+        (n,) for n in range(1, 10)
+    ]
+
+
 def test_odd_texts_agree_with_sql(spark):
     docs = documents(spark, [*ODD_TEXTS, "one\n\n \none\n\nome\r\ntwo\n", "é\ne"]).select("doc_id", "text")
     assert_same_rows(dedup_lines(docs), sql_on(DEDUPLICATED_TEXTS, documents=docs.toArrow()))
