@@ -9,22 +9,8 @@ from tablemates.llm.chat import PartVisitor, format_chats, masked_text, parse_tu
 TURNS = "conv_id long, turn long, role string, text string"
 FIELDS = "type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int"
 TYPED_TURNS = f"conv_id long, turn long, role string, content array<struct<{FIELDS}, parts: array<struct<{FIELDS}>>>>"
-MARKUP = [
-    '<turn role="user">',
-    "</turn>",
-    "<image/>",
-    "&",
-    "&lt;",
-    "&amp;",
-    "&quot;",
-    "lt;",
-    '"',
-    "\\",
-    "\n",
-    "\r",
-    "🙂",
-    "ok",
-]
+TAGS = ['<turn role="user">', "</turn>", "<image/>"]
+MARKUP = [*TAGS, "&", "&lt;", "&amp;", "&quot;", "lt;", '"', "\\", "\n", "\r", "🙂", "ok"]
 
 
 def read_back(formatted):
@@ -36,12 +22,7 @@ def read_back(formatted):
 def test_no_text_or_role_can_forge_markup_and_long_conversations_are_cut_between_turns(spark, cluster_scale):
     draw = Random(0)
     turns = [
-        (
-            conv,
-            turn,
-            draw.choice(["user", "assistant", "assistant", *MARKUP[:3]]),
-            "".join(draw.choices(MARKUP, k=turn % 7)),
-        )
+        (conv, turn, draw.choice(["user", "assistant", "assistant", *TAGS]), "".join(draw.choices(MARKUP, k=turn % 7)))
         for conv, length in enumerate([1, 2, 5, 300])
         for turn in range(length)
     ]

@@ -1,15 +1,20 @@
 """The corpus jobs and the pipeline on whole tables."""
 
+import re
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tablemates.cli import main
 from tablemates.llm import queries, queries_sql
+from tablemates.llm.__main__ import JOBS
 from tablemates.llm.pieces import decode_pieces
+from tablemates.sources.output import OutputFolder
 from tests.llm.corpus import by_id, sql_on
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, recorded_plans
 
 
 @pytest.mark.parametrize(
@@ -27,6 +32,28 @@ def test_a_job_equals_its_sql(spark, small, job, definition):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("job", [queries.line_dedup, queries.host_quality, queries.chat_formatting])
+def test_a_job_of_built_in_functions_runs_no_python_in_its_tasks(spark, small, tmp_path, job):
+    with recorded_plans() as plans:
+        job(spark, small.path).write.parquet(str(tmp_path / "result"))
+    assert plans[spark] and not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", "".join(plans[spark]))
+
+
+def test_the_command_line_stores_a_result(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr("tablemates.cli.build_session", lambda name: spark)
+    main(["token_counts", small.path, "--output-dir", str(tmp_path)], {job.__name__: job for job in JOBS})
+    assert_same_rows(OutputFolder(spark, tmp_path).read("result"), queries.token_counts(spark, small.path))
+
+
+def test_the_readme_example_writes_nested_mixes(spark, small, tmp_path):
+    readme = (Path(__file__).parents[2] / "README.md").read_text()
+    example = next(code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if "plan_mix" in code)
+    exec(example.replace("/data", small.path).replace("/out", str(tmp_path)), {"spark": spark})
+    mixes = pq.read_table(tmp_path / "mixes").to_pandas().groupby("budget", observed=True)
+    (smaller, larger), (few, many) = mixes.doc_id.agg(set), mixes.n_tokens.sum()
+    assert smaller < larger and many / few == pytest.approx(5, rel=0.4)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, small):
     mix = by_id(decode_pieces(corpus_pipeline.run(spark, small.path)))
     originals = {row["doc_id"]: row["text"] for row in by_id(queries.read_documents(spark, small.path))}
