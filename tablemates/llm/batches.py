@@ -4,15 +4,18 @@ A flat view is a pair of ``values`` and ``offsets``; row ``i`` owns ``values[off
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tablemates.session import session_settings
+
 Flat = tuple[np.ndarray, np.ndarray]
 Worker = Callable[[pa.Array], pa.Array]
 
@@ -33,6 +36,11 @@ def in_slices(column: Column, start: Callable[[], Worker], result_type: str, lim
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Inside the ``with`` block, Spark sends tasks only a few slices at a time, which spares both sides' buffers."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(7 * SLICE_BYTES // 2)})
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of rows of a text or list array, each of about ``limit`` bytes or elements plus its last row."""
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)

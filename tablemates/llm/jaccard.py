@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemates.llm.batches import as_lists, flat, in_slices, offsets_of, scramble
+from tablemates.llm.batches import as_lists, flat, in_slices, offsets_of, scramble, small_batches
 from tablemates.llm.columns import text_key, whole_text
 from tablemates.llm.linking import SetOverlaps, quick_labels, remaining_links, with_classes
 from tablemates.llm.shingles import shared_shingle_counts, shingle_sets
@@ -99,7 +99,7 @@ def jaccard_components(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFr
     the threshold links. A null text, or one without words, has no shingles and links to nothing. Repeated
     rows are copies like any other, null ids are never the lowest, and other columns are not read.
     """
-    with Scratch() as scratch:
+    with Scratch() as scratch, small_batches(docs.sparkSession):
         rows, sets = _linkable_sets(docs, scheme, scratch)
         quick = scratch.write(_signatures(sets, scheme, QUICK_SIGNATURES).select("bucket", "node", "n_bytes"))
         labels = quick_labels(quick, sets, scheme.comparer)
@@ -123,7 +123,7 @@ def jaccard_pairs(docs: DataFrame, scheme: PartEnum = PartEnum()) -> tuple[DataF
     ``text_id_b``, lower first. The second has a row per input row with ``doc_id``, ``text_id`` and ``n_links``, the
     other rows that it links to. Unlike ``jaccard_components``, this is quadratic in a group of near copies.
     """
-    with Scratch() as scratch:
+    with Scratch() as scratch, small_batches(docs.sparkSession):
         rows, sets = _linkable_sets(docs, scheme, scratch)
         members = _needed_signatures(sets, scheme, scratch)
         links = scratch.write(remaining_links(members, sets, scheme.comparer, scratch, every_link=True))

@@ -61,14 +61,15 @@ class Ngrams:
         tokens, offsets = batches.code_points(texts) if self.unit == "chars" else batches.word_hashes(texts)
         tokens, bounds = batches.padded(tokens.astype(np.int64), offsets, [START] * self.order, [END])
         hashes = batches.window_hashes(tokens.view(np.uint64), self.order).view(np.int64)
-        starts = np.delete(np.arange(len(hashes)), (bounds[1:-1, None] - np.arange(1, self.order)).ravel())
+        hashes = np.delete(hashes, (bounds[1:-1, None] - np.arange(1, self.order)).ravel())
         lengths = np.diff(offsets) + 2
-        coded = pa.array(hashes[starts] + np.repeat(languages, lengths)).dictionary_encode()
-        codes, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
-        examples[codes] = starts
-        rows = np.searchsorted(bounds, examples, "right") - 1
-        grams = tokens[examples[:, None] + np.arange(self.order)]
-        return Windows(grams, languages[rows], codes, batches.offsets_of(lengths))
+        hashes += np.repeat(languages, lengths)
+        coded, offsets = pa.array(hashes).dictionary_encode(), batches.offsets_of(lengths)
+        codes, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int32)
+        examples[codes] = np.arange(len(codes), dtype=np.int32)
+        rows = np.searchsorted(offsets, examples, "right") - 1
+        grams = tokens[(examples + rows * (self.order - 1))[:, None] + np.arange(self.order)]
+        return Windows(grams, languages[rows], codes, offsets)
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ class LanguageModel:
     def train(cls, docs: DataFrame, ngrams: Ngrams = Ngrams()) -> "LanguageModel":
         """Estimate a model for each ``lang`` from all its whole texts. Null is a language; empty texts are skipped."""
         texts = docs.select(_language().alias("language"), whole_text().alias("text")).where("text != ''")
-        with Scratch() as scratch:
+        with Scratch() as scratch, batches.small_batches(docs.sparkSession):
             longest = texts.mapInArrow(partial(_count_windows, ngrams=ngrams), _COUNTED)
             counts = scratch.write(_adjusted_counts(longest.groupBy("language", "gram").agg(F.sum("n").alias("n"))))
             terms = scratch.write(_interpolation_terms(counts, scratch.write(_discounts(counts))), replaces=counts)
@@ -106,7 +107,8 @@ class LanguageModel:
         is_defined = (total != 0) & (F.max("n_predicted") > 1)
         perplexity = F.when(is_defined, F.exp(-total / WEIGHT_SCALE / F.sum("n_predicted")))
         scores = skew_join(counts, self.weights, "key", "left").groupBy("entry").agg(perplexity.alias("perplexity"))
-        scores = write_scratch_table(scores)
+        with batches.small_batches(docs.sparkSession):
+            scores = write_scratch_table(scores)
         return with_lookup(docs, scores, {"entry": entry}, lambda found: record(perplexity=found["perplexity"]))
 
     def _commonest(self, count: int) -> DataFrame:
