@@ -36,9 +36,9 @@ def in_slices(column: Column, start: Callable[[], Worker], result_type: str, lim
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager:
-    """Inside the ``with`` block, Spark sends tasks only a few slices at a time, which spares both sides' buffers."""
-    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(7 * SLICE_BYTES // 2)})
+def small_batches(spark: SparkSession, n_bytes: int = 7 * SLICE_BYTES // 2) -> AbstractContextManager:
+    """Inside the ``with`` block, Spark sends tasks about ``n_bytes`` at a time, which spares both sides' buffers."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(n_bytes)})
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemates.llm.batches import Flat, code_points, in_slices, offsets_of, scramble, slices
+from tablemates.llm.batches import Flat, code_points, in_slices, offsets_of, scramble, slices, small_batches
 from tablemates.llm.columns import text_key, whole_text
 from tablemates.llm.edit_distance import EditChecker
 from tablemates.llm.linking import quick_labels, remaining_links, with_classes
@@ -27,8 +27,8 @@ from tablemates.scaling.lineage import Scratch, write_scratch_table
 
 # A sample is a hash of this many bytes over the last few characters that the walk has written.
 SAMPLE_BYTES, SAMPLE_CHARS = 2, 4
-# All texts of a slice are walked together, so larger slices spread the cost of a step over more texts.
-_SLICE_BYTES = 40 << 20
+# All texts of a batch are walked together, so larger batches spread the cost of a step over more texts.
+BATCH_BYTES = 19 << 20
 _STEPS_PER_DRAW = 4096
 
 
@@ -48,7 +48,7 @@ class EditEmbedding:
 
     def fingerprint(self, text: Column) -> Column:
         """The binary fingerprint of a text that is not null."""
-        return in_slices(text, lambda: self._embed, "binary", _SLICE_BYTES)
+        return in_slices(text, lambda: self._embed, "binary", 5 * BATCH_BYTES // 4)
 
     def likeness(self, first: Column, second: Column) -> Column:
         """The share of samples on which two fingerprints agree: 1 for equal texts, near 0 for unrelated ones."""
@@ -132,7 +132,7 @@ def edit_classes(
         raise ValueError("max_edit_share must be at least 0 and below 1")
     comparer = partial(EditChecker, max_edit_share=max_edit_share)
     texts = docs.select("doc_id", text_key().alias("node"), whole_text().alias("text"))
-    with Scratch() as scratch:
+    with Scratch() as scratch, small_batches(docs.sparkSession, BATCH_BYTES):
         sized = texts.withColumn("n_bytes", F.octet_length("text"))
         rows = scratch.write(with_fingerprints(sized, embedding).drop("text"))
         bands = F.explode(embedding.bands(F.col("fingerprint"))).alias("bucket")
