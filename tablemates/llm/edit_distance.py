@@ -3,12 +3,14 @@
 import numpy as np
 import pyarrow as pa
 
-from tablemates.llm.batches import code_points, offsets_of, owners_of
+from tablemates.llm.batches import code_points, offsets_of, owners_of, window_hashes
 
 # A segment has one character per bit of a machine word. Characters are folded into this many classes for it.
 _SEGMENT, _CLASSES = 64, 128
 # With fewer pairs than this, the lower bound costs more than it can save.
 _PAIRS_WORTH_A_BOUND = 64
+# Unrelated texts share few runs of this many characters, and texts within a tenth in edits share three in ten.
+_GRAM = 7
 _LANES_AT_ONCE, _CELLS_AT_ONCE = 1 << 13, 1 << 18
 _UNREACHED = -(1 << 40)
 
@@ -24,6 +26,7 @@ class EditChecker:
         self._starts = offsets_of(self._lengths + room)[:-1]
         self._left = np.insert(characters.astype(np.int32), np.repeat(offsets[1:], room), -1)
         self._right = self._left - (self._left < 0)
+        self._grams: dict[int, np.ndarray] = {}
 
     def __call__(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The verdict for each pair of row numbers."""
@@ -31,12 +34,32 @@ class EditChecker:
         limits = (self._share * self._lengths[longer]).astype(int)
         pending = np.flatnonzero(self._lengths[longer] - self._lengths[shorter] <= limits)
         pending, found = pending[np.argsort(limits[pending], kind="stable")], np.zeros(len(ones), bool)
+        # For many pairs of short texts, the lower bound is cheaper than counting grams.
+        is_open = (limits[pending] <= 2 * _SEGMENT) & (len(pending) >= _PAIRS_WORTH_A_BOUND)
+        is_open[~is_open] = [self._share_enough_grams(longer[at], shorter[at], limits[at]) for at in pending[~is_open]]
+        pending = pending[is_open]
         if len(pending) >= _PAIRS_WORTH_A_BOUND:
             pending = pending[self._lower_bounds(longer[pending], shorter[pending], limits[pending]) <= limits[pending]]
         for part in np.split(pending, np.flatnonzero(np.diff(np.cumsum(limits[pending]) // _CELLS_AT_ONCE)) + 1):
             found[part] = self._within(longer[part], shorter[part], limits[part])
         return found
 
+    def _share_enough_grams(self, longer: int, shorter: int, limit: int) -> bool:
+        """False only for pairs beyond the limit: an edit spoils at most ``_GRAM`` grams and shifts the rest by one."""
+        if self._lengths[shorter] < _GRAM:
+            return True
+        furthest_back = (limit + self._lengths[longer] - self._lengths[shorter]) // 2
+        wanted, held = self._placed_grams(longer) - np.uint64(furthest_back), self._placed_grams(shorter)
+        is_spoiled = held.take(np.searchsorted(held, wanted), mode="clip") - wanted > np.uint64(limit)
+        return np.count_nonzero(is_spoiled) <= _GRAM * limit
+
+    def _placed_grams(self, row: int) -> np.ndarray:
+        """A text's grams in order, each as a hash in the high half of a number and its place in the low half."""
+        if row not in self._grams:
+            hashes = window_hashes(self._left[self._starts[row] :][: self._lengths[row]].astype(np.uint64), _GRAM)
+            self._grams[row] = np.sort((hashes >> 32 | 1) << 32 | np.arange(len(hashes), dtype=np.uint64))
+        return self._grams[row]
+
     def _within(self, longer: np.ndarray, shorter: np.ndarray, edits_left: np.ndarray) -> np.ndarray:
         """For each number of edits, keep the furthest place in the longer text that every diagonal reaches.
 

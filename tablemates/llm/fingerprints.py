@@ -5,8 +5,12 @@ that depends only on the step and that character decides whether the cursor move
 edit has put out of line are soon back in line, and write the same from then on (Chakraborty, Goldenberg
 and Koucký, STOC 2016). A fingerprint samples the output of several walks. Texts that agree on a whole
 band of samples are candidates, and their true edit distance decides (Zhang and Zhang, KDD 2017).
+
+Walks need about d * d steps to get back in line after a shift of d characters, so their bands connect only
+close copies. Those with long insertions or many edits meet in the bands of ``anchors``.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,13 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemates.llm.anchors import AnchorBands, repeated_bands
 from tablemates.llm.batches import Flat, code_points, in_slices, offsets_of, scramble, slices, small_batches
 from tablemates.llm.columns import text_key, whole_text
 from tablemates.llm.edit_distance import EditChecker
 from tablemates.llm.linking import quick_labels, remaining_links, with_classes
 from tablemates.llm.sieve import sifted
 from tablemates.scaling.components import relabel
-from tablemates.scaling.joins import rows_sharing
+from tablemates.scaling.joins import rows_sharing, skew_join
 from tablemates.scaling.lineage import Scratch, write_scratch_table
 
 # A sample is a hash of this many bytes over the last few characters that the walk has written.
@@ -123,7 +128,8 @@ def edit_classes(
     """One row per input row: ``doc_id``, ``text_key``, ``fingerprint`` and ``class_id``, the lowest id it is linked to.
 
     Two texts link if they share a band and their edit distance is at most ``max_edit_share`` of the longer
-    one's length. Every link is true. The bands may miss a pair, more often the more edits part it.
+    one's length. Every link is true. The bands grow with the text and the bound. They miss about one pair in a
+    hundred that has all allowed edits at random places, and more if nearly that many are evenly spaced.
 
     Null and empty texts are equal and form one class. Repeated rows are copies like any other, null ids are
     never the lowest, and other columns are not read.
@@ -133,18 +139,45 @@ def edit_classes(
     comparer = partial(EditChecker, max_edit_share=max_edit_share)
     texts = docs.select("doc_id", text_key().alias("node"), whole_text().alias("text"))
     with Scratch() as scratch, small_batches(docs.sparkSession, BATCH_BYTES):
-        sized = texts.withColumn("n_bytes", F.octet_length("text"))
+        sized = texts.withColumns({"n_bytes": F.octet_length("text"), "n_chars": F.length("text")})
         rows = scratch.write(with_fingerprints(sized, embedding).drop("text"))
+        anchor_bands = repeated_bands(texts, rows, AnchorBands(max_edit_share))
         bands = F.explode(embedding.bands(F.col("fingerprint"))).alias("bucket")
         members = scratch.write(rows_sharing(rows.dropDuplicates(["node"]).select("node", "n_bytes", bands), "bucket"))
-        payloads = sifted(texts.select("node", F.col("text").alias("payload")), F.col("node"), members.select("node"))
-        payloads = scratch.write(payloads.dropDuplicates(["node"]))
+        payloads = scratch.write(_payloads(texts, members))
         labels = quick_labels(members, payloads, comparer)
-        members = scratch.write(relabel(members.withColumn("label", F.col("node")), "label", labels), replaces=members)
+        anchored = _anchored_members(sized.withColumn("bands", anchor_bands), labels, max_edit_share, scratch)
+        labelled = relabel(members.withColumn("label", F.col("node")), "label", labels)
+        members = scratch.write(_contested(labelled.unionByName(anchored), scratch), replaces=members)
+        payloads = scratch.write(_payloads(texts, members), replaces=payloads)
         classed = with_classes(rows, labels, remaining_links(members, payloads, comparer, scratch), "class_id")
         return write_scratch_table(classed.select("doc_id", F.col("node").alias("text_key"), "fingerprint", "class_id"))
 
 
+def _anchored_members(banded: DataFrame, labels: DataFrame, max_edit_share: float, scratch: Scratch) -> DataFrame:
+    """The buckets of those ``bands`` that several labels share, parted by length where texts are too unlike to link."""
+    nodes = banded.select("node", "n_bytes", "n_chars", "bands", F.col("node").alias("label")).dropDuplicates(["node"])
+    nodes = scratch.write(relabel(nodes, "label", labels))
+    members = nodes.withColumn("bucket", F.explode("bands")).drop("bands")
+    members = scratch.write(_contested(members, scratch), replaces=nodes)
+    # Linked texts are less than one step apart in length, so the longer one also visits the step below.
+    step = F.floor(F.log("n_chars") / (1e-6 - math.log1p(-max_edit_share)))
+    stepped = members.withColumn("step", F.explode(F.array(step, step - 1)))
+    return stepped.select("node", "n_bytes", "label", F.xxhash64("bucket", "step").alias("bucket"))
+
+
+def _contested(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of the buckets that hold more than one label."""
+    buckets = members.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("mixed"))
+    buckets = scratch.write(buckets.where("mixed").select("bucket"))
+    return skew_join(sifted(members, F.col("bucket"), buckets), buckets, "bucket", "left_semi")
+
+
+def _payloads(texts: DataFrame, members: DataFrame) -> DataFrame:
+    payloads = sifted(texts.select("node", F.col("text").alias("payload")), F.col("node"), members.select("node"))
+    return payloads.dropDuplicates(["node"])
+
+
 def _symbols(texts: pa.Array) -> Flat:
     """Each character as an odd 16-bit hash."""
     offsets = offsets_of(pc.utf8_length(texts))

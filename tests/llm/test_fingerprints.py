@@ -2,10 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tablemates.llm.anchors import AnchorBands
 from tablemates.llm.edit_distance import EditChecker
 from tablemates.llm.fingerprints import EditEmbedding, edit_classes, with_fingerprints
 from tests.laws import components, edit_distance
@@ -76,3 +78,32 @@ def test_classes_are_true_and_nearly_complete(spark, cluster_scale):
     for wanted in (links, rare):
         assert sum(classes[i] == classes[j] for i, j in wanted) >= 0.95 * len(wanted)
     assert classes[:2] == [0, 0]
+
+
+def test_shifted_and_much_edited_copies_join_their_originals(spark):
+    # The texts, their headers and their typos are made up for the test.
+    writer, texts = Writer(4), []
+    for n_words in (40, 300, 300, 2000):
+        headed, cut, mistyped = (writer.text(n_words) for _ in range(3))
+        texts += [headed, writer.text(n_words)[: len(headed) // 10] + headed]
+        texts += [cut, cut[len(cut) // 10 :], mistyped, writer.edited(mistyped, len(mistyped) // 12)]
+    long = writer.text(20_000)[:100_000]
+    texts += [long, writer.edited(long, 2000)]
+    assert by_id(edit_classes(documents(spark, texts)), "class_id") == [doc - doc % 2 for doc in range(len(texts))]
+
+
+@pytest.mark.parametrize("max_edit_share", [0, 0.1, 0.9])
+def test_anchor_bands_depend_on_their_text_alone(max_edit_share):
+    texts, scheme = [*ODD_TEXTS[1:], *map(Writer(5).text, range(1, 200, 7))], AnchorBands(max_edit_share)
+    bands, owners = scheme.of(pa.array(texts))
+    assert all(np.array_equal(bands[owners == row], scheme.of(pa.array([text]))[0]) for row, text in enumerate(texts))
+
+
+def test_counting_grams_rejects_unrelated_texts_and_no_pair_at_the_bound(monkeypatch):
+    # The texts and their evenly spaced typos are made up for the test.
+    text, other = (Writer(6).text(600)[start : start + 1000] for start in (0, 1000))
+    spaced = ["".join(text[at : at + 9] + typo for at in range(0, 1000, 10)) for typo in ("", "#")]
+    for copy in (*spaced, text[100:], text[:900], other[:50] + text[:950], text[50:] + other[:50]):
+        assert close_pairs([text, copy], 0.1)
+    monkeypatch.setattr(EditChecker, "_within", lambda self, longer, *_: np.ones(len(longer), bool))
+    assert not close_pairs([text, other], 0.1)
