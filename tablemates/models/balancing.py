@@ -20,13 +20,7 @@ from tablemates.session import max_group_rows
 BLOCK_PEOPLE = 3000
 
 
-def balance_groups(
-    attendees: DataFrame,
-    max_size: int = 8,
-    spec: FeatureSpec = BADGE_FEATURES,
-    settled_share: float = 0.0001,
-    patience: int = 16,
-) -> DataFrame:
+def balance_groups(attendees: DataFrame, max_size: int = 8, spec: FeatureSpec = BADGE_FEATURES) -> DataFrame:
     """Give each attendee a ``group_no`` among the fewest equal groups of at most ``max_size``.
 
     Attendees are dealt out like cards, one company after another, which makes sizes equal and spreads every
@@ -34,8 +28,8 @@ def balance_groups(
     closer and keeps the spread.
 
     A task holds two sections of an event's groups. Where an event has more, they are paired anew in each
-    pass, as in a tournament. It is settled once every pairing, or ``patience`` passes in a row, moved no more
-    than ``settled_share`` of its people.
+    pass, as in a tournament. It is settled once a whole tournament has moved nobody, so an event of any size
+    ends with no helpful swap left.
     """
     if max_size < 1:
         raise ValueError("max_size must be at least 1")
@@ -43,15 +37,15 @@ def balance_groups(
     seated = _deal(attendees, max_size, spec).withColumn("sections", F.ceil(F.col("n_groups") / groups_per_section))
     seated = write_scratch_table(_swap_in_blocks(seated.withColumn("idle", F.lit(0)), pairing=1))
     settled, moving = [seated.where("sections <= 2")], seated.where("sections > 2")
-    is_settled = F.col("idle") >= F.least("sections", F.lit(patience))
-    moved_share = F.avg((F.col("group_no") != F.col("earlier")).cast("int")).alias("moved")
-    idle = F.when(F.col("moved") <= settled_share, F.col("idle") + 1).otherwise(0)
+    is_settled = F.col("idle") >= F.col("sections")
+    anyone_moved = F.bool_or(F.col("group_no") != F.col("earlier")).alias("moved")
+    idle = F.when(F.col("moved"), 0).otherwise(F.col("idle") + 1)
     with Scratch() as scratch:
         for pairing in count(2):
             if moving.isEmpty():
                 return reduce(DataFrame.unionByName, settled).select("attendee_id", "event_id", "group_no")
             seated = scratch.write(_swap_in_blocks(moving, pairing), replaces=seated)
-            judged = with_group_totals(seated, "event_id", moved_share).withColumn("idle", idle).drop("moved")
+            judged = with_group_totals(seated, "event_id", anyone_moved).withColumn("idle", idle).drop("moved")
             if not judged.where(is_settled).isEmpty():
                 settled.append(write_scratch_table(judged.where(is_settled)))
             moving = judged.where(~is_settled)

@@ -157,6 +157,18 @@ def test_a_swap_between_any_two_groups_is_found(spark, max_rows):
     assert (swap_while_better(np.eye(5)[minds], groups, np.arange(40), np.ones(40)) == groups).all()
 
 
+def test_a_swap_in_the_last_pairing_of_a_long_tournament_is_found(spark):
+    # Each of 18 groups of two is a section. Only groups 1 and 17 gain by a swap, and they meet in pass 18.
+    minds = [0] * 36
+    minds[0], minds[18], minds[16], minds[34] = 1, 2, 1, 2
+    attendees = event_of(
+        spark, company=[""] * 36, **{f"topic_{t}": [int(mind == t) for mind in minds] for t in range(3)}
+    )
+    with session_settings(spark, {MAX_GROUP_ROWS: "4"}):
+        groups = [group for *_, group in rows(balance_groups(attendees, max_size=2))]
+    assert len(set(zip(minds, groups))) == 18
+
+
 def test_circles_survive_one_event_that_everyone_attends(spark):
     # Made up: three clubs of six, who meet four times among themselves, one member missing each time.
     seats = [(f"{club}-{i}", 10 * club + night) for club in (1, 2, 3) for i in range(6) for night in {0, 1, 2, 3} - {i}]
