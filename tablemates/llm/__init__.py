@@ -1,8 +1,9 @@
 """Operators that prepare text corpora for training language models.
 
-- Tokens: ``pieces`` (N-best encoding and decoding) and ``token_counts``.
+- Tokens: ``pieces`` (N-best encoding and decoding), ``token_counts`` and ``token_files``.
 - Duplicates: ``line_dedup``, ``jaccard`` and ``fingerprints``.
 - Quality and privacy: ``host_rules``, ``quality`` (on ``kneser_ney``) and ``pii``.
+- Inspection: ``search`` and ``divergence``.
 - Assembly: ``mixing`` and ``chat``.
 - ``queries`` runs each of them on the tables of an input folder.
 

@@ -14,6 +14,9 @@ JOBS = (
     queries.chat_formatting,
     queries.perplexity_quality,
     queries.jaccard_join,
+    queries.benchmark_search,
+    queries.token_files,
+    queries.source_divergence,
 )
 
 if __name__ == "__main__":

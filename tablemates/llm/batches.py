@@ -88,6 +88,13 @@ def code_points(texts: pa.Array) -> Flat:
     return np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32), offsets_of([*map(len, strings)])
 
 
+def utf8_bytes(texts: pa.Array) -> Flat:
+    """The bytes of texts without nulls."""
+    offsets = offsets_of(pc.binary_length(texts))
+    joined = pc.binary_join(as_lists(texts.cast(pa.binary()), np.array([0, len(texts)])), b"")
+    return np.frombuffer(joined[0].as_buffer(), np.uint8), offsets
+
+
 def word_hashes(texts: pa.Array) -> Flat:
     """A 64-bit hash of each run of characters other than ASCII white space."""
     split = pc.ascii_split_whitespace(texts)

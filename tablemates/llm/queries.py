@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemates.llm.chat import format_chats
+from tablemates.llm.divergence import Audit, audit_sources
 from tablemates.llm.fingerprints import edit_classes
 from tablemates.llm.host_rules import judge_by_host
 from tablemates.llm.jaccard import jaccard_components
@@ -13,13 +14,17 @@ from tablemates.llm.pieces import encode_pieces
 from tablemates.llm.pii import bootstrap_tagger, with_personal_data
 from tablemates.llm.pii_patterns import KINDS
 from tablemates.llm.quality import judge_by_perplexity
+from tablemates.llm.search import rank_documents
 from tablemates.llm.token_counts import with_token_counts
+from tablemates.llm.token_files import read_token_files, write_token_files
+from tablemates.scaling.lineage import scratch_folder
 from tablemates.sources.tables import read_table_as_stored
 
 # The standard mix: weights dealt to the sources in turn, its size against the corpus, and the most passes.
 MIX_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MIX_MAX_REPEATS = 2
+END_OF_DOCUMENT_ID = 2
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +110,33 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that chains of 75% similar sets of five-word shingles connect."""
     return jaccard_components(read_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Rank all documents for each item of ``benchmark``, to show where its wording turns up in the corpus."""
+    items = read_table_as_stored(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return rank_documents(read_documents(spark, data_dir), items, k).withColumnRenamed("query_id", "item_id")
+
+
+def token_files(
+    spark: SparkSession,
+    data_dir: str,
+    corpus_dir: str | None = None,
+    tokenizer_path: str | None = None,
+    end_id: int = END_OF_DOCUMENT_ID,
+) -> DataFrame:
+    """Write all documents as token files, and read back each one's place, length and checksum.
+
+    Without a ``corpus_dir`` the files go to a new folder in ``spark.checkpoint.dir``.
+    """
+    corpus_dir = corpus_dir or scratch_folder(spark)
+    write_token_files(read_documents(spark, data_dir), corpus_dir, end_id, tokenizer_path)
+    stored = read_token_files(spark, corpus_dir, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def source_divergence(
+    spark: SparkSession, data_dir: str, min_documents: int = Audit.min_documents, top_terms: int = Audit.top_terms
+) -> DataFrame:
+    """Tell how far each two sources of a language are apart in their terms, and which terms mark each source."""
+    return audit_sources(read_documents(spark, data_dir), Audit(min_documents, top_terms=top_terms))

@@ -1,6 +1,9 @@
 """The results of the corpus jobs that SQL can state, in DuckDB's dialect and by plain methods."""
 
 from tablemates.llm.columns import WORD
+from tablemates.llm.terms import LETTER_TERM, TERM
+
+LOWER_TEXT = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 # Two lines one edit apart agree in their first or their last third, which spares most distance calls.
 DEDUPLICATED_TEXTS = f"""
@@ -73,10 +76,7 @@ FROM measured LEFT JOIN shrunk USING (host)
 
 JACCARD_COMPONENTS = f"""
 WITH RECURSIVE split AS (
-    SELECT doc_id, regexp_extract_all(
-        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '{WORD}'
-    ) AS words
-    FROM documents
+    SELECT doc_id, regexp_extract_all({LOWER_TEXT}, '{WORD}') AS words FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM split)
@@ -94,3 +94,53 @@ WITH RECURSIVE split AS (
 SELECT doc_id, coalesce(n, 0) AS n_shingles, min(reached) AS component_id
 FROM reachable LEFT JOIN (SELECT DISTINCT doc_id, n FROM sized) USING (doc_id) GROUP BY doc_id, n
 """
+
+BEST_DOCUMENTS_PER_ITEM = f"""
+WITH postings AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf,
+           sum(tf) OVER (PARTITION BY doc_id) AS n, count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, unnest(regexp_extract_all({LOWER_TEXT}, '{TERM}')) AS term FROM documents)
+    GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM postings
+), asked AS (
+    SELECT DISTINCT item_id, unnest(regexp_extract_all({LOWER_TEXT}, '{TERM}')) AS term FROM benchmark
+), scored AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * n * n_docs) // n_terms)))
+    )::BIGINT AS score
+    FROM asked JOIN postings USING (term), corpus GROUP BY item_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+
+SOURCE_DIVERGENCES = f"""
+WITH split AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all({LOWER_TEXT}, '{LETTER_TERM}') AS terms
+    FROM documents
+), used AS (
+    SELECT lang, source, term, count(*) AS uses, count(DISTINCT doc_id) AS n_docs
+    FROM (SELECT doc_id, lang, source, unnest(terms) AS term FROM split) GROUP BY ALL
+), shares AS MATERIALIZED (
+    SELECT lang, source, term, coalesce(uses, 0) AS n,
+           1 + (1000000000 * (n + 5)) // sum(n + 5) OVER one_group AS p,
+           1 + (1000000000 * (lang_uses + 5)) // sum(lang_uses + 5) OVER one_group AS q
+    FROM (SELECT lang, term, sum(uses) AS lang_uses FROM used GROUP BY ALL HAVING sum(n_docs) >= 30)
+    JOIN (SELECT DISTINCT lang, source FROM split) USING (lang) LEFT JOIN used USING (lang, source, term)
+    WINDOW one_group AS (PARTITION BY lang, source)
+), valued AS (
+    SELECT lang, source, 'pair' AS part, item, sum(difference)::BIGINT AS value
+    FROM (
+        SELECT lang, a.source, b.source AS item, abs(a.p - b.p) AS difference
+        FROM shares a JOIN shares b USING (lang, term)
+        UNION ALL SELECT lang, source, item, 0
+        FROM (SELECT DISTINCT lang, source FROM split) NATURAL JOIN (SELECT DISTINCT lang, source AS item FROM split)
+    ) WHERE source != item GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM valued QUALIFY part = 'pair' OR rank <= 50
+"""

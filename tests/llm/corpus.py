@@ -1,5 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
+import re
+from collections import Counter
 from collections.abc import Iterable
 from random import Random
 
@@ -7,6 +9,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tablemates.llm.terms import TERM
+
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
@@ -61,6 +65,11 @@ class Writer(Random):
         return text
 
 
+def terms_in(text: str | None, pattern: str = TERM) -> Counter:
+    """How often each match of ``pattern`` occurs, with A to Z lower-cased."""
+    return Counter(re.findall(pattern, (text or "").encode().lower().decode()))
+
+
 def sql_on(query: str, **tables: pa.Table) -> pa.Table:
     """The result of a DuckDB query over the given tables."""
     database = duckdb.connect()

@@ -23,12 +23,15 @@ from tests.support import assert_same_rows, recorded_plans
         (queries.line_dedup, "DEDUPLICATED_TEXTS"),
         (queries.host_quality, "HOST_VERDICTS"),
         (queries.jaccard_join, "JACCARD_COMPONENTS"),
+        (queries.benchmark_search, "BEST_DOCUMENTS_PER_ITEM"),
+        (queries.source_divergence, "SOURCE_DIVERGENCES"),
     ],
 )
 def test_a_job_equals_its_sql(spark, small, job, definition):
     result = job(spark, small.path).toArrow()
-    expected = sql_on(getattr(queries_sql, definition), documents=pq.read_table(f"{small.path}/documents.parquet"))
-    assert result.column_names == expected.column_names
+    tables = {name: pq.read_table(f"{small.path}/{name}.parquet") for name in ("documents", "benchmark")}
+    expected = sql_on(getattr(queries_sql, definition), **tables)
+    assert result.column_names == expected.column_names and len(result) > 0
     assert_same_rows(result, expected)
 
 
