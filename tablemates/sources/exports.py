@@ -5,12 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemates.functions.csv import NUMBER
 from tablemates.functions.dates import as_survey_time_text, utc_wall_clock
-from tablemates.functions.text import distinct_names, quoted, with_exact_names
-from tablemates.scaling.lineage import materialize
-from tablemates.scaling.tasks import spread
+from tablemates.functions.text import with_exact_names
 from tablemates.sources.schemas import SCHEMAS
-from tablemates.sources.tables import SchemaError
+from tablemates.sources.worksheets import read_cells
 
 # Our column for each heading of the survey's answer sheet.
 RESPONSE_HEADINGS = {
@@ -23,22 +22,24 @@ RESPONSE_HEADINGS = {
 }
 # A sheet may number its responses under this heading.
 RESPONSE_NUMBER_HEADING = "Response ID"
+# The name of a column whose heading is blank.
+UNNAMED = "Unnamed"
 
 
 def read_worksheet(spark: SparkSession, path: str, schema: str | None = None, infer_numbers: bool = True) -> DataFrame:
-    """Read a worksheet exported as CSV, or a folder of them with one header, which names the columns.
+    """Read a worksheet exported as CSV, or a folder of them, with a column per heading.
 
-    Without a ``schema``, columns that hold only numbers become numeric unless ``infer_numbers`` is off.
+    Files are aligned by their own headers, as ``worksheets.read_cells`` describes, and columns that hold only
+    numbers become numeric unless ``infer_numbers`` is off. With a ``schema``, every header must be just as declared.
     """
-    reader = spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False)
     if schema:
-        return reader.schema(schema).csv(path)
-    text = reader.csv(path)
-    if not infer_numbers:
-        return text
-    inferred = reader.option("inferSchema", True).csv(path).dtypes
-    numeric = {name: kind for name, kind in inferred if kind in ("int", "bigint", "double")}
-    return text.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in numeric.items()})
+        return spark.read.csv(path, schema, header=True, multiLine=True, escape='"', enforceSchema=False)
+    header, sheet = read_cells(spark, path)
+    columns = [F.col("cells")[place] for place in range(len(header))]
+    if infer_numbers:
+        kinds = _numeric_kinds(sheet)
+        columns = [cells.cast(kinds.get(place, "string")) for place, cells in enumerate(columns)]
+    return with_exact_names(sheet.select(columns), [heading or UNNAMED for heading in header])
 
 
 def read_response_sheet(
@@ -50,31 +51,25 @@ def read_response_sheet(
 ) -> DataFrame:
     """Read the survey's answer sheet, a CSV file or a folder of them: our columns, then all its other questions.
 
-    ``response_id`` is the sheet's own number, or else rises with the row's place in its file. An absent
-    heading raises if its column is ``required``, and otherwise gives nulls. A sheet that does not write its
-    times month first needs a ``time_pattern``, such as ``d.M.yyyy H:mm``.
+    Every file is read by its own header, so the form's questions may have been moved, added or removed between
+    exports. ``response_id`` is the sheet's own number, or else rises with the file's name and the row's place. A
+    heading that a file lacks raises if its column is ``required``, and otherwise gives nulls. A sheet that does not
+    write its times month first needs a ``time_pattern``, such as ``d.M.yyyy H:mm``.
     """
-    headings, reader = RESPONSE_HEADINGS | dict(headings), spark.read.options(multiLine=True, escape='"')
-    header = [heading or "" for heading in reader.csv(str(path)).first() or ()]
-    if missing := [headings[column] for column in required if headings[column] not in header]:
-        raise SchemaError(f"The answer sheet {path} lacks the headings {missing}")
-    # Where Spark can hold the headings as they are, it checks that every file has the same ones.
-    names = distinct_names([heading or "Unnamed" for heading in header])
-    schema = ", ".join(f"{quoted(name)} STRING" for name in names)
-    sheet = reader.csv(str(path), schema, header=True, enforceSchema=names != header)
+    headings = RESPONSE_HEADINGS | dict(headings)
+    header, sheet = read_cells(spark, path, [headings[column] for column in required])
 
     def cells(heading: str) -> Column:
-        return F.col(quoted(names[header.index(heading)])) if heading in header else F.lit(None).cast("string")
+        return F.col("cells")[header.index(heading)] if heading in header else F.lit(None).cast("string")
 
     used = {header.index(heading) for heading in headings.values() if heading in header}
-    others = {name: heading or name for place, (name, heading) in enumerate(zip(names, header)) if place not in used}
-    number = F.coalesce(cells(RESPONSE_NUMBER_HEADING).try_cast("long"), F.monotonically_increasing_id() + 1)
-    responses = sheet.select(number, *map(cells, headings.values()), *map(quoted, others))
+    others = {place: heading or UNNAMED for place, heading in enumerate(header) if place not in used}
+    number = F.coalesce(cells(RESPONSE_NUMBER_HEADING).try_cast("long"), "row_no")
+    responses = sheet.select(number, *map(cells, headings.values()), *(F.col("cells")[place] for place in others))
     responses = with_exact_names(responses, ["response_id", *headings, *others.values()])
     if time_pattern:
         responses = responses.withColumn("submitted", as_survey_time_text("submitted", time_pattern))
-    # A file whose cells may hold line breaks is read by one task, so its rows are dealt out afterwards.
-    return materialize(spread(responses, ["response_id"]))
+    return responses
 
 
 def read_member_export(spark: SparkSession, path: str, list_id: str | None = None) -> DataFrame:
@@ -108,6 +103,15 @@ def read_whole_files(spark: SparkSession, folder: str, extension: str) -> DataFr
     )
 
 
+def _numeric_kinds(sheet: DataFrame) -> dict[int, str]:
+    """The type of each column, by place, whose filled cells are all numbers."""
+    cell = F.col("cell")
+    filled = sheet.select(F.posexplode("cells").alias("place", "cell")).dropna()
+    are_numbers, are_whole = F.bool_and(cell.rlike(NUMBER)), F.bool_and(cell.try_cast("long").isNotNull())
+    kind = F.when(are_numbers & are_whole, "long").when(are_numbers, "double")
+    return dict(filled.groupBy("place").agg(kind.alias("kind")).dropna().collect())
+
+
 def _read_json_lines(spark: SparkSession, path: str, table: str, owner_column: str, owner: str | None) -> DataFrame:
     rows = spark.read.json(path, f"{SCHEMAS[table]}, {owner_column} STRING", mode="FAILFAST")
     return (rows if owner is None else rows.where(F.col(owner_column) == owner)).drop(owner_column)

@@ -1,13 +1,13 @@
 """Uploaded CSV guest sheets, each with a header of its own, parsed into one typed table.
 
 Spark's CSV reader wants one header for all files and repairs broken quoting silently, so the sheets
-are cut with regular expressions instead. Their quantifiers are possessive: matching is linear in
-the length of the text and uses no stack.
+are cut with the regular expressions of ``functions.csv`` instead.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemates.functions.csv import NUMBER, RECORD, cells_of
 from tablemates.functions.text import non_empty
 from tablemates.sources.exports import read_whole_files
 
@@ -20,13 +20,9 @@ SHEET_HEADINGS = {
     "notes": "Notes",
     "seats": "Seats",
 }
-NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
-# The grammar of RFC 4180, with LF allowed beside CRLF.
-_CELL = r'(?:"(?:[^"]++|"")*+"|(?:[^",\r\n]++|\r(?!\n))*+)'
-_RECORD = rf"{_CELL}(?:,{_CELL})*+"
-_SHEET = rf"\A{_RECORD}(?:\r?\n{_RECORD})*+\z"
-_NEXT_RECORD = rf"({_RECORD})(?:\r?\n|\z)"
+_SHEET = rf"\A{RECORD}(?:\r?\n{RECORD})*+\z"
+_NEXT_RECORD = rf"({RECORD})(?:\r?\n|\z)"
 _BLANK_RECORD = r'\A(?:"")?+(?:,(?:"")?+)*+\z'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
@@ -82,7 +78,7 @@ def _with_header(sheets: DataFrame) -> DataFrame:
     return (
         sheets.withColumn("csv_text", F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""))
         .withColumn("records", records)
-        .withColumns({"header": _cells(F.get("records", 0)), "reason": reason})
+        .withColumns({"header": cells_of(F.get("records", 0)), "reason": reason})
     )
 
 
@@ -92,17 +88,9 @@ def _records(headed: DataFrame) -> DataFrame:
     return (
         headed.select("*", F.posexplode_outer(F.when(F.isnull("reason"), data_records)).alias("i", "record"))
         .where("reason IS NOT NULL OR record IS NOT NULL")
-        .withColumns({"row_no": F.col("i") + 1, "cells": _cells(F.col("record"))})
+        .withColumns({"row_no": F.col("i") + 1, "cells": cells_of(F.col("record"))})
     )
 
 
 def _as_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER), text.cast("double"))
-
-
-def _cells(record: Column) -> Column:
-    def unquoted(cell: Column) -> Column:
-        inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),")), unquoted)
