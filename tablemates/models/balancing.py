@@ -5,19 +5,26 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.functions.text import non_empty
+from tablemates.models.swaps import swap_while_better, swaps_across_tasks, topic_counts
 from tablemates.operators.features import BADGE_FEATURES, FeatureSpec
-from tablemates.scaling.joins import skew_join, with_group_totals
+from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import Scratch, write_scratch_table
 from tablemates.scaling.ordered import with_position
-from tablemates.scaling.tasks import as_codes, as_matrix, with_task_labels
+from tablemates.scaling.ranking import latest_per_key
+from tablemates.scaling.tasks import as_matrix, in_tasks
 from tablemates.session import max_group_rows
 
 # A task tries all swaps among its people, so it takes fewer of them than of ordinary rows.
 BLOCK_PEOPLE = 3000
+# While the blocks change more than this share of an event's groups, they are a cheaper way on than a whole search.
+BUSY_SHARE = 0.5
+_GROUP = ["event_id", "group_no", "is_full"]
+_SEAT = ["attendee_id", "interests", "firm", "firm_limit", "is_major"]
 
 
 def balance_groups(attendees: DataFrame, max_size: int = 8, spec: FeatureSpec = BADGE_FEATURES) -> DataFrame:
@@ -25,90 +32,94 @@ def balance_groups(attendees: DataFrame, max_size: int = 8, spec: FeatureSpec =
 
     Attendees are dealt out like cards, one company after another, which makes sizes equal and spreads every
     company as evenly as can be. People are then swapped between any two groups while that brings interests
-    closer and keeps the spread.
+    closer and keeps the spread. An event of any size ends with no such swap left.
 
-    A task holds two sections of an event's groups. Where an event has more, they are paired anew in each
-    pass, as in a tournament. It is settled once a whole tournament has moved nobody, so an event of any size
-    ends with no helpful swap left.
+    Each pass cuts an event's groups into blocks of similar ones, and a task makes all swaps within a block. A
+    full group of one mind loses at least as much by a swap as another gains, so it takes no further part. Once
+    the blocks grow quiet, ``swaps_across_tasks`` searches the whole event by pattern of interests.
     """
     if max_size < 1:
         raise ValueError("max_size must be at least 1")
-    groups_per_section = max(min(BLOCK_PEOPLE, max_group_rows(attendees.sparkSession)) // (2 * max_size), 1)
-    seated = _deal(attendees, max_size, spec).withColumn("sections", F.ceil(F.col("n_groups") / groups_per_section))
-    seated = write_scratch_table(_swap_in_blocks(seated.withColumn("idle", F.lit(0)), pairing=1))
-    settled, moving = [seated.where("sections <= 2")], seated.where("sections > 2")
-    is_settled = F.col("idle") >= F.col("sections")
-    anyone_moved = F.bool_or(F.col("group_no") != F.col("earlier")).alias("moved")
-    idle = F.when(F.col("moved"), 0).otherwise(F.col("idle") + 1)
+    groups_per_block = max(min(BLOCK_PEOPLE, max_group_rows(attendees.sparkSession)) // max_size, 2)
+    blocked = _deal(attendees, max_size, spec).withColumn("place", F.col("group_no") - 1)
     with Scratch() as scratch:
-        for pairing in count(2):
-            if moving.isEmpty():
-                return reduce(DataFrame.unionByName, settled).select("attendee_id", "event_id", "group_no")
-            seated = scratch.write(_swap_in_blocks(moving, pairing), replaces=seated)
-            judged = with_group_totals(seated, "event_id", anyone_moved).withColumn("idle", idle).drop("moved")
-            if not judged.where(is_settled).isEmpty():
-                settled.append(write_scratch_table(judged.where(is_settled)))
-            moving = judged.where(~is_settled)
-
-
-def swap_while_better(vectors: np.ndarray, groups: np.ndarray, firms: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """Let each person in turn make their best swap within the firms' limits, until nobody has one.
-
-    A swap is the better the more it lowers the squared distances to the group means.
-    """
-    groups, sizes, squares = groups.copy(), np.bincount(groups), (vectors**2).sum(axis=1)
-    sums = np.zeros((len(sizes), vectors.shape[1]))
-    np.add.at(sums, groups, vectors)
-    fit, shares = (sums[groups] * vectors).sum(axis=1), 1 / sizes[groups]
-    person = content = 0
-    while content < len(groups):
-        own, vector, colleagues = groups[person], vectors[person], firms == firms[person]
-        apart = squares + squares[person] - 2 * (vectors @ vector)
-        gains = (2 * (vectors @ sums[own] - fit[person]) + apart) * shares[person]
-        gains += (2 * ((sums @ vector)[groups] - fit) + apart) * shares
-        may_come = np.bincount(firms[groups == own], minlength=len(firms))[firms] < limits
-        may_go = np.bincount(groups[colleagues], minlength=len(sizes))[groups] < limits[person]
-        gains *= (colleagues | (may_come & may_go)) & (groups != own)
-        other, content = gains.argmax(), content + 1
-        if gains[other] > 1e-9:
-            theirs, content = groups[other], 0
-            sums[own] += vectors[other] - vector
-            sums[theirs] -= vectors[other] - vector
-            groups[person], groups[other] = theirs, own
-            touched = np.flatnonzero((groups == own) | (groups == theirs))
-            fit[touched] = (sums[groups[touched]] * vectors[touched]).sum(axis=1)
-            shares[touched] = 1 / sizes[groups[touched]]
-        person = (person + 1) % len(groups)
-    return groups
+        passes = []
+        for turn in count():
+            passes.append(scratch.write(_swap_in_blocks(blocked, groups_per_block).withColumn("turn", F.lit(turn))))
+            if (unsettled := _swap_between_blocks(passes[-1], scratch)) is None:
+                break
+            blocked = with_position(unsettled, ["event_id"], [_likeness(turn), "group_no"], "place")
+        groups = reduce(DataFrame.union, passes)
+        groups = latest_per_key(groups, _GROUP, ["turn"]) if turn else groups
+        seated = groups.select(F.explode("seats.attendee_id").alias("attendee_id"), "event_id", "group_no")
+        return write_scratch_table(seated)
 
 
 def _deal(attendees: DataFrame, max_size: int, spec: FeatureSpec) -> DataFrame:
-    people = attendees.select(
+    interests = spec.topic_vector(attendees).cast("array<tinyint>").alias("interests")
+    people = attendees.select("attendee_id", "event_id", non_empty(spec.company).alias("company"), interests)
+    firms = people.groupBy("event_id", "company").agg(F.count("*").alias("firm_size"))
+    events = people.groupBy("event_id").agg(F.count("*").alias("n"), F.ceil(F.count("*") / max_size).alias("n_groups"))
+    in_line = with_position(people, ["event_id"], ["company", "attendee_id"], "place")
+    seated = skew_join(skew_join(in_line, events, "event_id"), firms, ["event_id", "company"]).selectExpr(
         "attendee_id",
         "event_id",
-        non_empty(spec.company).alias("firm"),
-        spec.topic_vector(attendees).alias("interests"),
-    )
-    firms = people.groupBy("event_id", "firm").agg(F.count("*").alias("firm_size"))
-    events = people.groupBy("event_id").agg(F.ceil(F.count("*") / max_size).alias("n_groups"))
-    in_line = with_position(people, ["event_id"], ["firm", "attendee_id"], "place")
-    return skew_join(skew_join(in_line, events, "event_id"), firms, ["event_id", "firm"]).selectExpr(
-        *people.columns,
-        "n_groups",
+        "interests",
         "int(place % n_groups + 1) AS group_no",
-        f"if(firm IS NULL, {max_size} + 1, ceil(firm_size / n_groups)) AS firm_limit",
+        "group_no <= (n - 1) % n_groups + 1 AS is_full",
+        "xxhash64(company) AS firm",
+        f"if(company IS NULL, {max_size} + 1, ceil(firm_size / n_groups)) AS firm_limit",
+        "company IS NOT NULL AND 4 * firm_size > n_groups AS is_major",
     )
+    return _as_groups(seated)
+
 
+def _as_groups(seated: DataFrame) -> DataFrame:
+    return seated.groupBy(*_GROUP).agg(F.sort_array(F.collect_list(F.struct(*_SEAT))).alias("seats"))
 
-def _swap_in_blocks(seated: DataFrame, pairing: int) -> DataFrame:
-    """Two sections form a block if their numbers add up to ``pairing``, modulo the number of sections."""
 
-    def improve(block: pa.Table) -> np.ndarray:
-        numbers, groups = np.unique(block["earlier"], return_inverse=True)
-        limits = block["firm_limit"].to_numpy()
-        return numbers[swap_while_better(as_matrix(block, "interests"), groups, as_codes(block, "firm"), limits)]
+def _likeness(turn: int) -> Column:
+    """A key that sorts groups by the topics that most of their people have, with other topics first in each turn."""
+    votes = F.transform(
+        topic_counts(),
+        lambda n, topic: F.struct(F.xxhash64(F.lit(turn), topic).alias("lot"), (2 * n > F.size("seats")).alias("won")),
+    )
+    return F.array_join(F.sort_array(votes)["won"].cast("array<int>").cast("array<string>"), "")
 
-    section = F.col("group_no") % F.col("sections")
-    block = F.least(section, F.pmod(pairing - section, "sections"))
-    blocked = seated.withColumns({"block": block, "earlier": F.col("group_no")})
-    return with_task_labels(blocked.drop("group_no"), ["event_id", "block"], improve, "group_no", order="attendee_id")
+
+def _swap_in_blocks(groups: DataFrame, groups_per_block: int) -> DataFrame:
+    """Make all swaps within each ``block`` of consecutive places, and mark the groups that ``changed``."""
+
+    def improve(block: pa.Table) -> pa.Table:
+        block = block.sort_by("group_no")
+        seats = block["seats"].combine_chunks()
+        people, before = pa.Table.from_struct_array(seats.flatten()), pc.list_parent_indices(seats).to_numpy()
+        firms, limits = people["firm"].to_numpy(), people["firm_limit"].to_numpy()
+        after = swap_while_better(as_matrix(people, "interests"), before, firms, limits)
+        by_group = seats.flatten().take(np.argsort(after, kind="stable"))
+        reseated = pa.ListArray.from_arrays(seats.offsets, by_group, seats.type)
+        changed = pa.array(np.bincount(before, before != after) > 0)
+        return block.drop_columns("seats").append_column("seats", reseated).append_column("changed", changed)
+
+    blocked = groups.select(*_GROUP, F.floor(F.col("place") / groups_per_block).alias("block"), "seats")
+    schema = blocked.withColumn("changed", F.lit(False)).schema
+    return in_tasks(blocked, ["event_id", "block"]).applyInArrow(improve, schema)
+
+
+def _swap_between_blocks(groups: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """The groups that need another pass, if any, after one search of the events whose blocks have grown quiet."""
+    several_blocks = groups.groupBy("event_id").agg(
+        F.max("block").alias("last_block"), (F.avg(F.col("changed").cast("int")) > BUSY_SHARE).alias("is_busy")
+    )
+    events = several_blocks.where("last_block > 0").drop("last_block")
+    mixed = groups.where("NOT is_full OR size(array_distinct(seats.interests)) > 1").select(*_GROUP, "seats")
+    mixed = skew_join(mixed, events, "event_id")
+    n_busy, n_quiet = mixed.agg(F.count_if("is_busy"), F.count_if(~F.col("is_busy"))).first()
+    unsettled = [mixed.where("is_busy").drop("is_busy")] if n_busy else []
+    quiet = mixed.where("NOT is_busy").drop("is_busy")
+    if n_quiet and not (moves := swaps_across_tasks(quiet, scratch)).isEmpty():
+        seated = skew_join(quiet, moves.select("event_id").distinct(), "event_id").select(*_GROUP, F.inline("seats"))
+        moved = seated.join(moves, ["event_id", "attendee_id"], "left")
+        moved = moved.withColumn("group_no", F.coalesce("new_group", "group_no")).drop("is_full")
+        unsettled.append(_as_groups(moved.join(quiet.select(_GROUP), ["event_id", "group_no"])))
+    return scratch.write(reduce(DataFrame.unionByName, unsettled)) if unsettled else None

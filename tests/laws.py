@@ -65,6 +65,26 @@ def count_misplaced(vectors: np.ndarray, labels, k: int) -> int:
     return int((distances[np.arange(len(labels)), labels - 1] > distances.min(axis=1) + 1e-9).sum())
 
 
+def count_helpful_swaps(vectors: np.ndarray, groups: np.ndarray, companies) -> int:
+    """The pairs whose swap would lower the squared distances to the group means and keep both companies' limits."""
+    names, firms = np.unique([name or "" for name in companies], return_inverse=True)
+    seating = np.eye(groups.max() + 1)[groups]
+    present, sums, sizes = seating.T @ np.eye(len(names))[firms], seating.T @ vectors, seating.sum(axis=0)
+    has_room = (present < np.ceil(present.sum(axis=0) / len(sizes))) | (names == "")
+    may_enter = has_room[groups[:, None], firms] | (firms[:, None] == firms)
+    swapped = sums[groups, None] - vectors[:, None] + vectors
+    gains = ((swapped**2).sum(axis=2) - (sums[groups, None] ** 2).sum(axis=2)) / sizes[groups, None]
+    return int(((gains + gains.T > 1e-9) & may_enter & may_enter.T & (groups[:, None] != groups)).sum())
+
+
+def check_main_axes(vectors: np.ndarray, scores: np.ndarray) -> None:
+    """The two columns of ``scores`` are the centred vectors along the two leading eigenvectors of their scatter."""
+    centred = vectors - vectors.mean(axis=0)
+    variances = np.append(np.linalg.svd(centred, compute_uv=False), 0)[:2] ** 2
+    assert np.allclose(scores.T @ scores, np.diag(variances), rtol=1e-6, atol=1e-6)
+    assert np.allclose(centred @ (centred.T @ scores), scores * variances, rtol=1e-6, atol=1e-6)
+
+
 def events_with_vectors(result: pa.Table, tables: Tables):
     """Each event's result rows with their feature vectors, once every attendee is found exactly once."""
     features = tables.pandas(FEATURE_MATRIX).set_index("attendee_id")
@@ -345,12 +365,14 @@ def grouping_comparison(result: pa.Table, tables: Tables) -> None:
 
 
 def _check_balance(result: pa.Table, tables: Tables, company: dict) -> None:
-    for event, _ in events_with_vectors(result, tables):
+    for event, vectors in events_with_vectors(result, tables):
         n_groups, sizes = math.ceil(len(event) / 8), event.group_no.value_counts()
         assert sorted(sizes.index) == list(range(1, n_groups + 1)) and sizes.max() - sizes.min() <= 1
         seats = [(company[one], group) for one, group in zip(event.attendee_id, event.group_no) if company[one]]
         headcount = Counter(name for name, _ in seats)
         assert all(n <= math.ceil(headcount[name] / n_groups) for (name, _), n in Counter(seats).items())
+        employers = [company[one] for one in event.attendee_id]
+        assert count_helpful_swaps(vectors[:, :-1], event.group_no.to_numpy() - 1, employers) == 0
 
 
 def company_spectral_labels(result: pa.Table, tables: Tables) -> None:
@@ -368,10 +390,7 @@ def pca_coordinates(result: pa.Table, tables: Tables) -> None:
 
 def _check_map(result: pa.Table, tables: Tables) -> None:
     for event, vectors in events_with_vectors(result, tables):
-        centred, scores = vectors - vectors.mean(axis=0), event[["x", "y"]].to_numpy()
-        variances = np.linalg.eigvalsh(centred.T @ centred)[:-3:-1]
-        assert np.allclose(scores.T @ scores, np.diag(variances), rtol=1e-6, atol=1e-6)
-        assert np.allclose(centred @ (centred.T @ scores), scores * variances, rtol=1e-6, atol=1e-6)
+        check_main_axes(vectors, event[["x", "y"]].to_numpy())
 
 
 def similar_attendees(result: pa.Table, tables: Tables) -> None:

@@ -1,7 +1,7 @@
 """Helpers for writing small tables and comparing results."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -136,6 +136,18 @@ def recorded_plans() -> Iterator[dict[SparkSession, list[str]]]:
         yield plans
 
 
+def watch(monkeypatch, module, name: str, measure: Callable) -> list:
+    """A list that gains ``measure(result, *arguments)`` with each call of a module's function."""
+    function, measures = getattr(module, name), []
+
+    def watched(*arguments, **options):
+        measures.append(measure(result := function(*arguments, **options), *arguments))
+        return result
+
+    monkeypatch.setattr(module, name, watched)
+    return measures
+
+
 def table_of(spark, table: str, records: list[dict]) -> DataFrame:
     """A DataFrame in the schema of an input table; missing values are null."""
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema(table)), SCHEMAS[table])
