@@ -1,7 +1,7 @@
 """The network of people who have shared a room: who keeps meeting, and who is central.
 
-Sums over contacts go through room totals. People who sat in exactly the same rooms are one party, and only
-parties that shared at least two rooms are paired.
+Sums over contacts go through the totals of rooms and of sets of rooms, so a crowd is never listed in pairs.
+People who sat in exactly the same rooms are one party.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from tablemates.operators.rooms import room_badges, room_seats, rooms_of_recurring_pairs, with_roommate_count
 from tablemates.scaling.joins import skew_join, with_group_totals
 from tablemates.scaling.lineage import Scratch, materialize, write_scratch_table
+from tablemates.scaling.ranking import top_per_group
+from tablemates.scaling.tasks import PAIR_BLOCK_ROWS, salted_join
 
 # Iterations in one plan share the shuffles of the unchanging graph; a longer plan is slow to optimise.
 _ITERATIONS_PER_PLAN = 3
-_POOL = ["room", "payer"]
+# The most rooms of one party whose overlaps are counted by inclusion and exclusion.
+MAX_MAIN_ROOMS = 16
+_POOL = ["rooms", "payer"]
 
 
 def repeated_meetings(attendees: DataFrame) -> DataFrame:
@@ -49,15 +53,16 @@ def rank_connectors(attendees: DataFrame, iterations: int = 10, damping: float =
     with Scratch() as scratch:
         seats = scratch.write(with_roommate_count(room_seats(attendees)))
         people = scratch.write(_with_party(seats, scratch))
-        party_seats = skew_join(seats, people.where("is_first"), "person").select("party", "members", "room", "others")
-        ties = scratch.write(_ties(scratch.write(party_seats)))
+        party_seats = skew_join(seats, people.where("is_first"), "person").select("party", "members", "room")
+        ties = scratch.write(_ties(scratch.write(_with_main_rooms(party_seats))))
         parties = scratch.write(
             ties.groupBy("party").agg(
                 F.sum("contacts").alias("n_contacts"), F.expr("max(members) / sum(strength) AS paid_per_score")
             )
         )
-        paying = skew_join(ties.where("members IS NOT NULL").select("party", *_POOL), parties, "party")
-        paying, receiving = scratch.write(paying), ties.where("weight != 0")
+        receiving = ties.where("weight != 0")
+        paying = skew_join(receiving.where("members IS NOT NULL").select("party", *_POOL), parties, "party")
+        paying = scratch.write(paying)
 
         even_share = 1 / max(people.count(), 1)
         stored = scores = parties.select("party", F.lit(even_share).alias("score"))
@@ -84,34 +89,75 @@ def _with_party(seats: DataFrame, scratch: Scratch) -> DataFrame:
     return skew_join(people, numbered, "rooms").selectExpr("person", "party", "members", "person = first AS is_first")
 
 
+def _with_main_rooms(seats: DataFrame) -> DataFrame:
+    """Add the party's largest rooms as ``main``, and whether the seat's own room ``is_main``.
+
+    Each further main room doubles the party's sets of rooms, while any other room pairs it with all parties
+    there. A room is a main one if that is the cheaper way.
+    """
+    sized = with_group_totals(seats, "room", F.count("*").alias("parties"))
+    largest = top_per_group(sized, ["party"], [F.desc("parties"), "room"], MAX_MAIN_ROOMS)
+    mains = largest.where("shiftleft(1, rank_no - 1) <= parties").groupBy("party")
+    mains = mains.agg(F.sort_array(F.collect_list("room")).alias("main"))
+    return skew_join(seats, mains, "party").withColumn("is_main", F.array_contains("main", F.col("room")))
+
+
 def _ties(seats: DataFrame) -> DataFrame:
-    """One row per party and pool that it receives from. A pool is a ``room``, or the one party ``payer``.
+    """One row per party and pool that it receives from: all who sat in a set of ``rooms``, or the one party ``payer``.
 
-    A room has weight 1. That ties people to themselves, and ties twice those who shared two rooms of one
-    event, so the parties' pools take the surplus back with a negative weight. A member's ``contacts`` and their
-    total contact weight, ``strength``, add up in the same way. Rows that state ``members`` also pay in.
+    A member's ``contacts`` and their total contact weight, ``strength``, add up over the same rows as their score.
+    Rows that state ``members`` also pay in. The rooms tie everyone to themselves, which their own party takes back.
     """
-    rooms = seats.selectExpr("* EXCEPT (others)", "1D AS weight", "others + 1 AS contacts", "others + 1 AS strength")
-    counts = F.count("*").alias("n_rooms"), F.count_distinct("room.event_id").alias("n_events")
-    selves = seats.groupBy("party", "members").agg(*counts).selectExpr(
-        "party",
-        "members",
-        "party AS payer",
-        "members - 1 - n_rooms * members AS contacts",
-        "n_events * (members - 1) - n_rooms * members AS strength",
-        "strength / members AS weight",
+    events = seats.groupBy("party", "members").agg(F.count_distinct("room.event_id").alias("n_events"))
+    selves = events.selectExpr(
+        "party", "members", "party AS payer", "-1 AS contacts", "-n_events AS strength", "strength / members AS weight"
     )
-    pairs = (
-        rooms_of_recurring_pairs(seats.selectExpr("(party, members) AS person", "room"))
-        .groupBy("a", "b")
-        .agg(*counts)
-        .selectExpr("stack(2, a.party, b, b.party, a) AS (party, other)", "n_rooms", "n_events")
+    ties = _room_ties(seats).unionByName(selves, allowMissingColumns=True)
+    return ties.unionByName(_pair_ties(seats), allowMissingColumns=True)
+
+
+def _room_ties(seats: DataFrame) -> DataFrame:
+    """Every room is a pool, and so is every set of a party's main rooms, with alternating signs.
+
+    By inclusion and exclusion, two people then count once however many main rooms they share. Only the sets
+    within one event carry weight, so that they count once per event.
+    """
+    mains = seats.where("room = main[0]").selectExpr("*", "explode(sequence(1, shiftleft(1, size(main)) - 1)) AS bits")
+    sets = mains.selectExpr("party", "members", "filter(main, (room, place) -> bit_get(bits, place) = 1) AS rooms")
+    pools = sets.union(seats.where("NOT is_main").selectExpr("party", "members", "array(room)"))
+    return with_group_totals(pools, "rooms", F.sum("members").alias("people")).selectExpr(
+        "* EXCEPT (people)",
+        "if(size(rooms) % 2 = 1, people, -people) AS contacts",
+        "if(size(array_distinct(rooms.event_id)) = 1, contacts, 0) AS strength",
+        "strength / people AS weight",
+    )
+
+
+def _pair_ties(seats: DataFrame) -> DataFrame:
+    """Take back what the rooms count too often for two parties that share a room which is not a main one of both."""
+    side = "(party, members, main, is_main)"
+    anyone = seats.selectExpr("room", "party", f"{side} AS a")
+    beyond_main = seats.where("NOT is_main").selectExpr("room", f"{side} AS b")
+    both_ways = "slice(array((b.party, a AS other), (a.party, b AS other)), 1, if(a.is_main, 2, 1))"
+    return (
+        salted_join(anyone, beyond_main, ["room"], "party", PAIR_BLOCK_ROWS)
+        .selectExpr("room.event_id", "array_intersect(a.main, b.main).event_id AS counted", f"inline({both_ways})")
         .selectExpr(
             "party",
             "other.party AS payer",
-            "(1 - n_rooms) * other.members AS contacts",
-            "(n_events - n_rooms) * other.members AS strength",
-            "double(n_events - n_rooms) AS weight",
+            "other.members AS people",
+            "event_id",
+            "int(size(counted) > 0) AS counted_at_all",
+            "int(array_contains(counted, event_id)) AS counted_there",
+        )
+        .groupBy("party", "payer", "people", "counted_at_all")
+        .agg(F.count("*").alias("n_rooms"), F.expr("count(DISTINCT if(counted_there = 0, event_id, NULL)) AS n_new"))
+        .selectExpr(
+            "party",
+            "payer",
+            "(1 - counted_at_all - n_rooms) * people AS contacts",
+            "(n_new - n_rooms) * people AS strength",
+            "double(n_new - n_rooms) AS weight",
         )
+        .where("contacts != 0")
     )
-    return rooms.unionByName(selves, allowMissingColumns=True).unionByName(pairs, allowMissingColumns=True)
