@@ -2,13 +2,14 @@
 
 A visit's inside share is the part of the other regulars in the room who are in the visitor's circle.
 A circle's cohesion is the mean of that over all its members' visits. Every merge and every sweep of moves
-raises the sum of all inside shares, so the search ends. The seats are stored once, under numbers, and
-only a table of ``person`` and ``circle`` changes.
+raises the sum of all inside shares, so the search ends. The seats are stored once, under numbers. Only each
+person's circle changes, and the ``presence`` of the circles in the rooms, which is kept up and never recounted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablemates.models.circle_moves import move_until_content
 from tablemates.operators.rooms import room_seats, with_roommate_count
 from tablemates.scaling.components import connected_components, relabel
 from tablemates.scaling.joins import skew_join, with_group_totals
@@ -33,32 +34,19 @@ def find_circles(attendees: DataFrame, min_events: int = 2, min_cohesion: float
     with Scratch() as scratch:
         people = scratch.write(with_position(regulars, [], ["email_address"], "person"))
         seats = scratch.write(with_roommate_count(skew_join(visits, people, "email_address").select("person", "room")))
-        members, have_moved = people.selectExpr("person", "person AS circle"), False
+        members = people.selectExpr("person", "person AS circle")
+        presence, have_moved = seats.selectExpr("room", "others", "person AS circle", "1L AS n"), False
         while True:
-            seated = skew_join(seats, members, "person")
-            presence = _presence(seated)
-            circles = scratch.write(_circles(presence).withColumn("is_loose", F.col("cohesion") <= min_cohesion))
+            circles = _circles(presence).withColumn("is_loose", F.col("cohesion") <= min_cohesion)
             if not circles.where("is_loose").isEmpty():
                 merges = connected_components(_closest_circles(_with_leader(presence), circles), scratch.write)
-                members, have_moved = scratch.write(relabel(members, "circle", merges), replaces=members), False
-                scratch.free(merges)
+                merged = relabel(presence, "circle", merges).groupBy("room", "others", "circle")
+                presence = scratch.write(merged.agg(F.sum("n").alias("n")), replaces=presence)
+                members, have_moved = relabel(members, "circle", merges), False
             elif not have_moved:
-                members, have_moved = _move_until_content(members, seats, scratch), True
+                (members, presence), have_moved = move_until_content(seats, members, presence, scratch), True
             else:
-                return write_scratch_table(_describe(people, seated, circles))
-            scratch.free(circles)
-
-
-def _move_until_content(members: DataFrame, seats: DataFrame, scratch: Scratch) -> DataFrame:
-    while not (wishes := scratch.write(_wishes(skew_join(seats, members, "person")))).isEmpty():
-        members = scratch.write(_move(members, seats, wishes), replaces=members)
-        scratch.free(wishes)
-    return members
-
-
-def _presence(seated: DataFrame) -> DataFrame:
-    """The number ``n`` of each circle's members in each room."""
-    return seated.groupBy("room", "others", "circle").agg(F.count("*").alias("n"))
+                return write_scratch_table(_describe(people, skew_join(seats, members, "person"), presence, circles))
 
 
 def _with_leader(presence: DataFrame) -> DataFrame:
@@ -90,44 +78,9 @@ def _closest_circles(presence: DataFrame, circles: DataFrame) -> DataFrame:
     )
 
 
-def _wishes(seated: DataFrame) -> DataFrame:
-    """Those who meet more of a ``target`` circle, in the rooms that it leads, than of their own, and that ``gain``."""
-    options = "stack(2, circle, n - 1, leader.circle, if(leader.circle = circle, 0, leader.n)) AS (target, met)"
-    return (
-        skew_join(seated, _with_leader(_presence(seated)).drop("others"), ["room", "circle"])
-        .selectExpr("person", "circle", "others", options)
-        .groupBy("person", "circle", "target")
-        .agg(F.expr("sum(bigint(1e12D * met / others)) AS share"))
-        .groupBy("person", "circle")
-        .agg(
-            F.expr("max_by(target, (share, target)) AS target"),
-            F.expr("round((max(share) - max(if(target = circle, share, 0))) / 1e12D, 9) AS gain"),
-        )
-        .where("gain > 0")
-    )
-
-
-def _move(members: DataFrame, seats: DataFrame, wishes: DataFrame) -> DataFrame:
-    """Grant the wishes that cannot undo one another.
-
-    Two moves can only if, in a shared room, one joins the circle that the other leaves. So in each room the
-    greatest gain decides whether a circle may be joined or left, and the other moves wait for the next sweep.
-    """
-    steps = skew_join(seats, wishes, "person").selectExpr(
-        "person", "room", "gain", "target", "stack(2, circle, false, target, true) AS (touched, joins)"
-    )
-    granted = (
-        with_group_totals(steps, ["room", "touched"], F.expr("max_by(joins, (gain, person)) AS may_join"))
-        .groupBy("person", "target")
-        .agg(F.expr("every(joins = may_join) AS is_granted"))
-    )
-    judged = skew_join(members, granted, "person", "left")
-    return judged.selectExpr("person", "if(is_granted, target, circle) AS circle")
-
-
-def _describe(people: DataFrame, seated: DataFrame, circles: DataFrame) -> DataFrame:
+def _describe(people: DataFrame, seated: DataFrame, presence: DataFrame, circles: DataFrame) -> DataFrame:
     members = (
-        skew_join(seated, _presence(seated).drop("others"), ["room", "circle"])
+        skew_join(seated, presence.drop("others"), ["room", "circle"])
         .groupBy("person", "circle")
         .agg(F.expr("round(avg((n - 1) / others), 9) AS inside_share"))
         .join(people, "person")

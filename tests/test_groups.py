@@ -6,16 +6,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablemates.models.balancing import balance_groups, swap_while_better
+from tablemates.models import balancing, circle_moves, swaps
+from tablemates.models.balancing import balance_groups
 from tablemates.models.circles import find_circles
 from tablemates.models.grouping import form_groups
+from tablemates.models.swaps import swap_while_better
+from tablemates.operators import network
 from tablemates.operators.features import SURVEY_FEATURES, FeatureSpec, room_distances, with_company_spread
 from tablemates.operators.groups import colleague_mixing, topic_shares
 from tablemates.operators.network import rank_connectors, repeated_meetings
 from tablemates.operators.splitting import halve_groups, halve_until_fit
+from tablemates.plans.network_sql import CONNECTOR_RANK
 from tablemates.scaling.tasks import pairs_in_tiles
 from tablemates.session import MAX_GROUP_ROWS, session_settings
-from tests.support import frame_of, rows
+from tablemates.sources.tables import read_table
+from tests import laws
+from tests.support import Tables, assert_same_rows, frame_of, rows, watch
 
 
 def event_of(spark, **columns):
@@ -134,6 +140,23 @@ def test_a_crowd_that_shares_two_rooms_is_ranked_without_pairing_it(spark):
     assert rows(ranked) == [(size - 1, pytest.approx(1 / size), size)]
 
 
+def test_a_crowd_with_two_shared_rooms_and_different_third_ones_needs_few_ties(spark, monkeypatch):
+    size, n_ties = 30_000, watch(monkeypatch, network, "_ties", lambda ties, *_: ties.count())
+    attendees = spark.range(size).selectExpr(
+        "string(id) AS email_address", "explode(array(-1, -2, id div 2)) AS event_id", "1 AS room_id", "'' AS company"
+    )
+    ranked = rank_connectors(attendees, iterations=2).groupBy("n_contacts", F.round(F.col("score") * size, 6)).count()
+    assert rows(ranked) == [(size - 1, 1, size)] and n_ties[0] <= 3 * size
+
+
+def test_ranks_are_exact_where_large_rooms_overlap_within_and_across_events(spark, tmp_path):
+    # Made up: 150 people, each in any of the 4 rooms of 4 events, some hardly ever and some nearly always.
+    seats = np.argwhere(np.random.default_rng(0).random((150, 4, 4)) < np.linspace(0, 1, 150)[:, None, None] ** 2)
+    badges = [{"email_address": f"p{person}", "event_id": event, "room_id": room} for person, event, room in seats]
+    tables = Tables.write(tmp_path, attendees=badges)
+    assert_same_rows(rank_connectors(read_table(spark, tables.path, "attendees")), tables.sql(CONNECTOR_RANK))
+
+
 def test_the_pairs_of_a_crowd_come_from_many_tasks(spark):
     crowd = spark.range(2000).selectExpr("id div 2000 AS rooms", "id AS person")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
@@ -157,8 +180,8 @@ def test_a_swap_between_any_two_groups_is_found(spark, max_rows):
     assert (swap_while_better(np.eye(5)[minds], groups, np.arange(40), np.ones(40)) == groups).all()
 
 
-def test_a_swap_in_the_last_pairing_of_a_long_tournament_is_found(spark):
-    # Each of 18 groups of two is a section. Only groups 1 and 17 gain by a swap, and they meet in pass 18.
+def test_the_only_swap_between_two_distant_blocks_is_found(spark):
+    # Of 18 groups of two, in nine blocks, only groups 1 and 17 gain by a swap.
     minds = [0] * 36
     minds[0], minds[18], minds[16], minds[34] = 1, 2, 1, 2
     attendees = event_of(
@@ -169,6 +192,44 @@ def test_a_swap_in_the_last_pairing_of_a_long_tournament_is_found(spark):
     assert len(set(zip(minds, groups))) == 18
 
 
+def test_an_event_of_many_blocks_and_tiles_ends_without_a_helpful_swap(spark, monkeypatch):
+    # A third of the people work for one company and share two topics, so its limit forbids many good swaps.
+    monkeypatch.setattr(swaps, "SEATS_PER_TILE", 100)
+    monkeypatch.setattr(swaps, "PATTERNS_PER_TILE", 20)
+    draw, searches = np.random.default_rng(0), watch(monkeypatch, balancing, "swaps_across_tasks", lambda *_: 1)
+    companies = draw.choice(["big"] * 15 + [""] * 5 + list("abcdefghijklmnopqrstuvwxy"), 403)
+    vectors = ((draw.random((403, 5)) < 0.3) | (companies == "big")[:, None] & (np.arange(5) < 2)).astype(int)
+    attendees = event_of(spark, company=companies, **{f"topic_{t}": vectors[:, t] for t in range(5)})
+    with session_settings(spark, {MAX_GROUP_ROWS: "200"}):
+        groups = np.array([group for *_, group in rows(balance_groups(attendees))]) - 1
+    assert searches and laws.count_helpful_swaps(vectors, groups, companies) == 0
+
+
+def test_twenty_times_the_blocks_take_hardly_more_passes(spark, monkeypatch):
+    passes, counts = watch(monkeypatch, balancing, "_swap_in_blocks", lambda *_: 1), []
+    for size in (800, 16_000):
+        vectors = np.random.default_rng(0).integers(2, size=(size, 4))
+        attendees = event_of(spark, company=[""] * size, **{f"topic_{t}": vectors[:, t] for t in range(4)})
+        with session_settings(spark, {MAX_GROUP_ROWS: "400"}):
+            balance_groups(attendees)
+        counts.append(len(passes) - sum(counts))
+    assert counts[1] <= counts[0] + 4
+
+
+def test_circles_settle_across_blocks_while_the_frontier_shrinks(spark, tmp_path, monkeypatch):
+    # Made up: 40 clubs of ten meet four times with a stranger. Their heads share a hall, and a desk is everywhere.
+    draw, seats = np.random.default_rng(0), [(person, -1) for person in range(0, 400, 10)]
+    for night in range(160):
+        guests = [*(night // 4 * 10 + draw.choice(10, 7, replace=False)), *draw.integers(400, size=1), "desk"]
+        seats += [(person, night) for person in guests]
+    badges = [{"email_address": f"p{person}", "event_id": event, "room_id": 1} for person, event in seats]
+    tables = Tables.write(tmp_path, attendees=badges)
+    looked_at = watch(monkeypatch, circle_moves, "_sweep", lambda _, seats, active, *rest: active.count())
+    with session_settings(spark, {MAX_GROUP_ROWS: "35"}):
+        laws.contact_circles(find_circles(read_table(spark, tables.path, "attendees")).toArrow(), tables)
+    assert looked_at[-1] < looked_at[0] / 2
+
+
 def test_circles_survive_one_event_that_everyone_attends(spark):
     # Made up: three clubs of six, who meet four times among themselves, one member missing each time.
     seats = [(f"{club}-{i}", 10 * club + night) for club in (1, 2, 3) for i in range(6) for night in {0, 1, 2, 3} - {i}]
