@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A sparse vector counts as one row for every so many of its features.
+FEATURES_PER_ROW = 32
+
 
 def dot(a: Column | str, b: Column | str) -> Column:
     """The inner product of two vectors."""
@@ -28,6 +31,11 @@ def sparse_vector(dense: Column | str | None = None, ones: Column | str | None =
     return F.filter(F.concat(*parts), lambda item: item["value"] != 0)
 
 
+def sparse_load(features: str) -> Column:
+    """Aggregate: how many ordinary rows a group's sparse vectors weigh as much as."""
+    return F.sum(F.greatest(F.ceil(F.size(features) / FEATURES_PER_ROW), F.lit(1)))
+
+
 def flag_variance(mean: Column | str) -> Column:
     """The mean squared distance of 0/1 vectors from their ``mean``, which that mean alone determines."""
     return _total(F.transform(mean, lambda share: share * (1 - share)))

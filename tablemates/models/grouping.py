@@ -77,9 +77,8 @@ def labelled_map(attendees: DataFrame, group: str, spec: FeatureSpec = BADGE_FEA
     """
     described = attendees if COMPANY_FEATURE in attendees.columns else with_company_spread(attendees, spec)
     label, features = full_name("first_name", "last_name"), feature_vector(attendees, spec)
-    columns = "attendee_id", "event_id", label.alias("label"), group, features.alias("features")
-    points = materialize(described.select(*columns))
-    return with_principal_coordinates(points, ["event_id"], len(spec.topics(attendees)) + 1).drop("features")
+    points = described.select("attendee_id", "event_id", label.alias("label"), group, features.alias("features"))
+    return with_principal_coordinates(points, "event_id", len(spec.topics(attendees)) + 1)
 
 
 def group_roster(roster: DataFrame, k: int = GROUP_COUNT, seed: int = SEED) -> DataFrame:

@@ -6,28 +6,23 @@ the same stopping rule. A group within ``spark.tablemates.maxGroupRows`` takes t
 one is cut into blocks whose sums Spark merges after each step. The clusters are the same either way.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from tablemates.functions.vectors import sparse_load
 from tablemates.models import lloyd
+from tablemates.models.lloyd_blocks import cluster_blocks
 from tablemates.scaling.joins import skew_join, with_group_totals
-from tablemates.scaling.lineage import Scratch, materialize, write_scratch_table
+from tablemates.scaling.lineage import materialize, write_scratch_table
 from tablemates.scaling.tasks import as_codes, with_task_labels
 from tablemates.session import max_group_rows, shuffle_partitions
 
 # Small groups go to NumPy in batches of about this many rows; one call per group would be mostly overhead.
 _ROWS_PER_BATCH = 1000
-# A vector counts as one row for every so many of its features.
-_FEATURES_PER_ROW = 32
-# What a block reports: its own sums, and per restart how the sums would change if its candidate won the race.
-_CHANGES = pa.struct({"name": pa.string(), "slot": pa.int64(), "total": pa.float64(), "digest": pa.int64()})
-_REPORT = pa.schema({"group": pa.int64(), "race": pa.int64(), "clock": pa.float64(), "changes": pa.list_(_CHANGES)})
 
 
 def kmeans_per_group(
@@ -49,7 +44,7 @@ def kmeans_per_group(
         F.lit(1 if weight is None else weight).cast("double").alias("weight"),
     )
     by, points = [*by, "_k"], materialize(points.withColumns({"_k": F.lit(k), "_point": point}).drop("features"))
-    spark, sizes = points.sparkSession, points.groupBy(*by).agg(_load("_point.features").alias("load"))
+    spark, sizes = points.sparkSession, points.groupBy(*by).agg(sparse_load("_point.features").alias("load"))
     largest, total = sizes.agg(F.max("load"), F.sum("load")).fillna(0).first()
     batches = max(total // _ROWS_PER_BATCH, shuffle_partitions(spark))
     if largest <= max_group_rows(spark):
@@ -60,10 +55,6 @@ def kmeans_per_group(
     return within_tasks.unionByName(_cluster_across_tasks(skew_join(points, large, by))).drop("_k", "_point")
 
 
-def _load(features: str) -> Column:
-    return F.sum(F.ceil(F.size(features) / _FEATURES_PER_ROW))
-
-
 def _cluster_in_tasks(points: DataFrame, by: Sequence[str], batches: int) -> DataFrame:
     def label(batch: pa.Table) -> np.ndarray:
         rows = pa.Table.from_struct_array(batch["_point"])
@@ -80,89 +71,12 @@ def _cluster_in_tasks(points: DataFrame, by: Sequence[str], batches: int) -> Dat
 
 
 def _cluster_across_tasks(points: DataFrame) -> DataFrame:
-    """The state is a table of sums by ``group``, feature ``name`` and ``slot``, which is a restart and a cluster.
-
-    A block is sent only the sums of its own features, so no task holds a whole vocabulary. The sums carry
-    a ``digest`` of the assignment behind them, and nobody has moved when it stays the same.
-    """
     distinct = points.groupBy(F.col("_group").alias("group"), F.col("_k").alias("k"), "_point.features", "_point.lot")
-    n_blocks = F.ceil(_load("features") / max_group_rows(points.sparkSession)).alias("n_blocks")
-    with Scratch() as scratch:
-        blocks = scratch.write(
-            with_group_totals(distinct.agg(F.sum("_point.weight").alias("weight")), "group", n_blocks)
-            .groupBy("group", "k", F.pmod("lot", "n_blocks").alias("block"))
-            .agg(F.collect_list(F.struct("features", "lot", "weight")).alias("points"))
-        )
-        names = F.explode(F.array_distinct(F.flatten("points.features")["name"])).alias("name")
-        needs = scratch.write(blocks.select("group", "block", names))
-        informed, state, digest = blocks, None, None
-        for _ in range(lloyd.MAX_STEPS):
-            state = scratch.write(_merge_reports(informed.mapInArrow(_report, from_arrow_schema(_REPORT))), state)
-            known = skew_join(needs, state, ["group", "name"]).groupBy("group", "block")
-            known = known.agg(F.collect_list(F.struct("name", "slot", "total", "is_square")).alias("known"))
-            informed = blocks.join(known, ["group", "block"])
-            earlier, digest = digest, state.agg(F.bit_xor("digest")).first()[0]
-            if digest == earlier:
-                labels = write_scratch_table(informed.mapInArrow(_label, "_group long, _lot long, cluster_no int"))
-                keyed = points.withColumn("_lot", F.col("_point.lot"))
-                return skew_join(keyed, labels, ["_group", "_lot"]).drop("_group", "_lot")
-    raise lloyd.NotSettledError(f"k-means did not settle in {lloyd.MAX_STEPS} steps")
-
-
-def _merge_reports(reports: DataFrame) -> DataFrame:
-    sums = (
-        reports.groupBy("group", "race")
-        .agg(F.min_by("changes", "clock").alias("changes"))
-        .select("group", F.inline("changes"))
-        .groupBy("group", "name", "slot")
-        .agg(F.round(F.sum("total"), lloyd.DECIMALS).alias("total"), F.bit_xor("digest").alias("digest"))
+    n_blocks = F.ceil(sparse_load("features") / max_group_rows(points.sparkSession)).alias("n_blocks")
+    blocks = (
+        with_group_totals(distinct.agg(F.sum("_point.weight").alias("weight")), "group", n_blocks)
+        .groupBy("group", "k", F.pmod("lot", "n_blocks").alias("block"))
+        .agg(F.collect_list(F.struct("features", "lot", "weight")).alias("points"))
     )
-    levels = sums.groupingSets([["group", "name", "slot"], ["group", "slot"]], "group", "name", "slot")
-    is_square = F.grouping("name") == 1
-    return levels.agg(
-        is_square.alias("is_square"),
-        F.when(is_square, F.sum(F.col("total") * F.col("total"))).otherwise(F.sum("total")).alias("total"),
-        F.when(is_square, F.xxhash64("group", "slot", F.bit_xor("digest"))).alias("digest"),
-    )
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, lloyd.Block, lloyd.Centres]]:
-    """Each row's group, block number, points and ``known`` centres, of which the first step has none."""
-    for batch in batches:
-        for row, key in enumerate(batch.select(["group", "block", "k"]).to_pylist()):
-            points = pa.Table.from_struct_array(batch["points"][row].values)
-            block = lloyd.Block(points, np.zeros(len(points), np.int64), key["k"])
-            centres = np.array(block.no_centres())
-            if "known" in batch.column_names:
-                names, slots, totals, is_square = batch["known"][row].values.flatten()
-                cells = is_square.cast(pa.int8()), pc.index_in(names, block.names), *np.divmod(slots, block.k)
-                centres[tuple(map(np.asarray, cells))] = totals
-            yield key["group"], key["block"], block, lloyd.Centres(*centres)
-
-
-def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A block's own sums enter a race of their own, numbered below 0, so that they always count."""
-    for group, number, block, centres in _blocks(batches):
-
-        def entry(race: int, clock: float, columns, slots, totals, digest: np.uint64) -> pa.RecordBatch:
-            digests = np.where(np.arange(len(slots)) == 0, digest.view(np.int64), 0)
-            changes = pa.StructArray.from_arrays([block.names.take(columns), slots, totals, digests], fields=_CHANGES)
-            listed = pa.ListArray.from_arrays([0, len(slots)], changes)
-            return pa.record_batch([[group], [race], [clock], listed], _REPORT)
-
-        labels, vacancies, clocks = block.step(centres)
-        sums = block.sums(labels).reshape(len(block.names), -1)
-        assignment = np.bitwise_xor.reduce(block.hashes(labels), axis=None)
-        yield entry(-1 - number, 0.0, *sums.nonzero(), sums[sums != 0], assignment)
-        for restart, point in enumerate(clocks.argmin(axis=0)):
-            if np.isfinite(clock := clocks[point, restart]):
-                own = block.owners == point
-                slots = restart * block.k + np.repeat([labels[point, restart], vacancies[point, restart]], own.sum())
-                moved = np.outer([-1, 1], block.values[own] * block.weights[point]).ravel()
-                yield entry(restart, clock, np.tile(block.columns[own], 2), slots, moved, block.lots[point])
-
-
-def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group, _, block, centres in _blocks(batches):
-        labels, lots = block.best_labels(centres).astype(np.int32), block.lots.view(np.int64)
-        yield pa.record_batch({"_group": np.full(len(lots), group), "_lot": lots, "cluster_no": labels})
+    labels = cluster_blocks(blocks).toDF("_group", "_lot", "cluster_no")
+    return skew_join(points.withColumn("_lot", F.col("_point.lot")), labels, ["_group", "_lot"]).drop("_group", "_lot")

@@ -9,6 +9,7 @@ Arrays are indexed by point or by column, then by restart, then by cluster.
 """
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -46,14 +47,15 @@ class Block:
     """Distinct points with ``features``, ``weight`` and a hash ``lot``, sorted by their ``groups``.
 
     A column is one feature of one group. Every point starts with a nameless feature of value 1. It changes
-    no distance, and its column, the group's anchor, sums to the weight of each cluster.
+    no distance, and its column, the group's anchor, sums to the weight of each cluster. A restart takes the
+    same course whichever other ``restarts`` run beside it.
     """
 
-    def __init__(self, points: pa.Table, groups: np.ndarray, k: int):
+    def __init__(self, points: pa.Table, groups: np.ndarray, k: int, restarts: Sequence[int] = range(RESTARTS)):
         features = points["features"].combine_chunks()
         names, values = features.flatten().flatten()
         coded = names.dictionary_encode(null_encoding="encode")
-        self.k, self.values = k, values.to_numpy()
+        self.k, self.restarts, self.values = k, np.array(restarts), values.to_numpy()
         self.weights, self.lots = points["weight"].to_numpy(), points["lot"].to_numpy().view(np.uint64)
         self.owners = np.repeat(np.arange(len(points)), pc.list_value_length(features))
         keys, self.columns = np.unique(groups[self.owners] << 32 | coded.indices.to_numpy(), return_inverse=True)
@@ -64,7 +66,7 @@ class Block:
 
     def no_centres(self) -> Centres:
         """The start, at which all clusters are empty."""
-        return Centres(*np.zeros((2, len(self.names), RESTARTS, self.k)))
+        return Centres(*np.zeros((2, len(self.names), len(self.restarts), self.k)))
 
     def step(self, centres: Centres) -> Step:
         """Assign the points, and enter those that lie off their centre in the race for an empty cluster."""
@@ -78,13 +80,14 @@ class Block:
 
     def sums(self, labels: np.ndarray) -> np.ndarray:
         """The weighted sum of each column in each cluster."""
-        cells = (self.columns[:, None] * RESTARTS + np.arange(RESTARTS)) * self.k + labels[self.owners]
-        amounts = np.repeat(self.values * self.weights[self.owners], RESTARTS)
-        return np.bincount(cells.ravel(), amounts, len(self.names) * RESTARTS * self.k).reshape(-1, RESTARTS, self.k)
+        shape = len(self.names), len(self.restarts), self.k
+        cells = (self.columns[:, None] * shape[1] + np.arange(shape[1])) * self.k + labels[self.owners]
+        amounts = np.repeat(self.values * self.weights[self.owners], shape[1])
+        return np.bincount(cells.ravel(), amounts, math.prod(shape)).reshape(shape)
 
     def hashes(self, labels: np.ndarray) -> np.ndarray:
         """A hash of each point, restart and given cluster."""
-        mixed = self.lots[:, None] + (labels * RESTARTS + np.arange(RESTARTS)).astype(np.uint64)
+        mixed = self.lots[:, None] + (labels * RESTARTS + self.restarts).astype(np.uint64)
         for _ in range(3):
             mixed = (mixed ^ mixed >> 32) * np.uint64(0x9E3779B97F4A7C15)
         return mixed

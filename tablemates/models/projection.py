@@ -1,62 +1,135 @@
-"""One principal component analysis per group, from moments that Spark sums."""
+"""One principal component analysis per group, for any number of groups, of points and of features.
 
-from collections.abc import Sequence
+Every group takes the steps of ``subspace`` on sparse vectors. A group within ``spark.tablemates.maxGroupRows`` takes
+them inside one task. A larger one is cut into blocks, whose moments Spark adds up for each step.
+"""
+
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablemates.functions.vectors import dot
+from tablemates.functions.vectors import sparse_load, sparse_vector
+from tablemates.models.subspace import MAX_STEPS, WIDTH, Axes, NotConvergedError, SparsePoints, Subspace, main_axes
 from tablemates.scaling.joins import skew_join
-from tablemates.scaling.lineage import materialize
-from tablemates.scaling.tasks import as_matrix, in_tasks
+from tablemates.scaling.lineage import Scratch, materialize, write_scratch_table
+from tablemates.scaling.tasks import as_codes, as_matrix, with_task_labels
+from tablemates.session import max_group_rows, shuffle_partitions
 
-# Variance below this share of the raw second moments along an axis is rounding error.
-NO_VARIANCE = 1e-12
+# Small groups go to NumPy in batches of about this many rows; one call per group would be mostly overhead.
+_ROWS_PER_BATCH = 1000
+# A large group's matrices, each flattened. Its ``directions`` are its probes or, once it has an origin, its axes.
+_MATRICES = ("directions", "origin", "basis", "images")
+_STATE = "_group long, count long, " + ", ".join(f"{name} array<double>" for name in _MATRICES)
 
 
-def with_principal_coordinates(points: DataFrame, by: Sequence[str], size: int) -> DataFrame:
-    """Add ``x`` and ``y``: the centred ``features``, of length ``size``, on the group's two main axes.
+def with_principal_coordinates(points: DataFrame, by: str, size: int) -> DataFrame:
+    """Replace ``features``, arrays of length ``size``, by ``x`` and ``y``: their place on the group's two main axes.
 
-    With a constant 1 appended to each vector, one sum of outer products holds the count, the sums
-    and the second moments. A task sees only that small matrix, never the group's rows.
+    Raises ``NotConvergedError`` and never returns unsettled axes.
     """
-    moments = (
-        points.selectExpr(*by, "concat(features, array(1D)) AS extended")
-        .selectExpr("*", "posexplode(extended) AS (row_no, factor)")
-        .where("factor != 0")
-        .groupBy(*by, "row_no")
-        .agg(F.array(*(F.expr(f"sum(factor * extended[{i}])") for i in range(size + 1))).alias("sums"))
-    )
-
-    def fit_group(rows: pa.Table) -> pa.Table:
-        matrix = np.zeros((size + 1, size + 1))
-        matrix[rows["row_no"].to_numpy()] = as_matrix(rows, "sums")
-        fitted = rows.select(by).slice(0, 1)
-        for name, vector in zip(("_mean", "_x_axis", "_y_axis"), _mean_and_axes(matrix)):
-            fitted = fitted.append_column(name, pa.array([vector]))
-        return fitted
-
-    axes = StructType.fromDDL("_mean array<double>, _x_axis array<double>, _y_axis array<double>")
-    schema = StructType([*points.select(*by).schema, *axes])
-    # Axes of equal variance are arbitrary, so they are stored: a retried task must not pick others.
-    fitted = materialize(in_tasks(moments, by).applyInArrow(fit_group, schema))
-    return (
-        skew_join(points, fitted, by)
-        .withColumn("_centred", F.zip_with("features", "_mean", lambda value, mean: value - mean))
-        .withColumns({"x": dot("_centred", "_x_axis"), "y": dot("_centred", "_y_axis")})
-        .drop("_centred", *axes.names)
-    )
-
-
-def _mean_and_axes(moments: np.ndarray) -> list[np.ndarray]:
-    """The mean and the two main axes, each pointing along its largest entry; zero if it has no variance."""
-    count, sums, products = moments[-1, -1], moments[-1, :-1], moments[:-1, :-1]
-    variances, directions = np.linalg.eigh(products - np.outer(sums, sums) / count)
-    axes = np.zeros((2, len(sums)))
-    for axis, variance, direction in zip(axes, variances[::-1], directions.T[::-1]):
-        if variance > NO_VARIANCE * max(count, direction**2 @ products.diagonal()):
-            axis += direction * np.sign(direction[np.abs(direction).round(9).argmax()])
-    return [sums / count, *axes]
+    sparse = sparse_vector("features").cast("array<struct<name: int, value: double>>")
+    points = materialize(points.withColumn("features", sparse).withColumn("_lot", F.xxhash64("features")))
+    spark = points.sparkSession
+    sizes = points.groupBy(by).agg(sparse_load("features").alias("load"), F.count("*").alias("count"))
+    largest, total = sizes.agg(F.max("load"), F.sum("load")).fillna(0).first()
+    batches = max(total // _ROWS_PER_BATCH, shuffle_partitions(spark))
+    if largest <= max_group_rows(spark):
+        return _place_in_tasks(points, by, batches).drop("features", "_lot")
+    n_blocks = F.ceil(F.col("load") / max_group_rows(spark)).alias("_blocks")
+    large = sizes.select(by, "count", n_blocks, F.monotonically_increasing_id().alias("_group")).where("_blocks > 1")
+    large = write_scratch_table(large)
+    within_tasks = _place_in_tasks(skew_join(points, large, by, "left_anti"), by, batches)
+    across_tasks = _place_across_tasks(skew_join(points, large.drop("count"), by), large, size)
+    return within_tasks.unionByName(across_tasks).drop("features", "_lot")
+
+
+def _sparse_points(features: pa.Array, weights: np.ndarray) -> SparsePoints:
+    columns, values = (part.to_numpy() for part in features.flatten().flatten())
+    return SparsePoints(np.repeat(np.arange(len(features)), pc.list_value_length(features)), columns, values, weights)
+
+
+def _place_in_tasks(points: DataFrame, by: str, batches: int) -> DataFrame:
+    def place(batch: pa.Table) -> pa.Array:
+        # Axes of equal variance are arbitrary, so points are summed in a fixed order: a retry must not pick others.
+        groups, features = as_codes(batch, by), batch["features"].combine_chunks()
+        coordinates = np.empty((2, len(batch)))
+        for rows in np.split(np.lexsort([batch["_lot"], groups]), np.bincount(groups).cumsum()[:-1]):
+            own = _sparse_points(features.take(rows), np.ones(len(rows)))
+            used, columns = np.unique(own.columns, return_inverse=True)
+            own = own._replace(columns=columns)
+            coordinates[:, rows] = main_axes(own, max(len(used), 1)).place(own).T
+        return pa.StructArray.from_arrays(list(coordinates), ["x", "y"])
+
+    batched = points.withColumn("_batch", F.pmod(F.xxhash64(by), F.lit(batches)))
+    placed = with_task_labels(batched, ["_batch"], place, "_place", StructType.fromDDL("x double, y double"))
+    return placed.select("*", "_place.*").drop("_batch", "_place")
+
+
+def _place_across_tasks(points: DataFrame, groups: DataFrame, size: int) -> DataFrame:
+    def advance(state: pa.Table, sums: pa.Table) -> pa.Table:
+        return _advance(state, sums, size)
+
+    def start(group: pa.Table) -> pa.Table:
+        return _state_row(group, Subspace.start(size))
+
+    distinct = points.groupBy("_group", F.pmod("_lot", "_blocks").alias("block"), "_lot", "features").count()
+    totals = F.array(*(F.expr(f"coalesce(sum(get(moments, {i})), 0)") for i in range(WIDTH + 2))).alias("moments")
+    with Scratch() as scratch:
+        blocks = distinct.groupBy("_group", "block").agg(F.expr("collect_list((_lot, features, count)) AS points"))
+        blocks, settled = scratch.write(blocks), []
+        stored = moving = scratch.write(groups.groupBy("_group").applyInArrow(start, _STATE))
+        for _ in range(MAX_STEPS):
+            informed = skew_join(blocks, moving.select("_group", "directions", "origin"), "_group")
+            probed = informed.mapInArrow(partial(_probe, size), "_group long, feature int, moments array<double>")
+            sums = probed.groupBy("_group", "feature").agg(totals).groupBy("_group")
+            stored = scratch.write(moving.groupBy("_group").cogroup(sums).applyInArrow(advance, _STATE), stored)
+            moving, done = stored.where("size(origin) = 0"), stored.where("size(origin) > 0")
+            n_done, n_groups = stored.agg(F.expr("count_if(size(origin) > 0)"), F.count("*")).first()
+            settled += [scratch.write(done)] if n_done else []
+            if n_done == n_groups:
+                informed = skew_join(blocks, reduce(DataFrame.union, settled), "_group")
+                places = informed.mapInArrow(partial(_place, size), "_group long, _lot long, x double, y double")
+                return skew_join(points, write_scratch_table(places), ["_group", "_lot"]).drop("_group", "_blocks")
+    raise NotConvergedError(f"The axes did not settle in {MAX_STEPS} steps")
+
+
+def _blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, SparsePoints, Axes]]:
+    """Each row's group, the lots of its points, the points, and the directions to measure them along."""
+    for batch in batches:
+        for row, group in enumerate(batch["_group"].to_pylist()):
+            lots, features, weights = batch["points"][row].values.flatten()
+            directions, origin = (batch[name][row].values.to_numpy() for name in Axes._fields)
+            yield group, lots, _sparse_points(features, weights.to_numpy()), Axes(directions.reshape(size, -1), origin)
+
+
+def _probe(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group, _, block, probes in _blocks(size, batches):
+        used = np.unique(block.columns)
+        moments = pa.array(list(block.moments(probes.directions)[used]), pa.list_(pa.float64()))
+        yield pa.record_batch({"_group": np.full(len(used), group), "feature": used, "moments": moments})
+
+
+def _place(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group, lots, block, axes in _blocks(size, batches):
+        x, y = axes.place(block).T
+        yield pa.record_batch({"_group": np.full(len(lots), group), "_lot": lots, "x": x, "y": y})
+
+
+def _advance(state: pa.Table, sums: pa.Table, size: int) -> pa.Table:
+    subspace = Subspace(*(state[name][0].values.to_numpy().reshape(size, -1) for name in ("basis", "images")))
+    moments = np.zeros((size, WIDTH + 2))
+    if len(sums):
+        moments[sums["feature"].to_numpy()] = as_matrix(sums, "moments")
+    return _state_row(state, subspace.step(moments[:, : subspace.probes.shape[1] + 2], state["count"][0].as_py()))
+
+
+def _state_row(group: pa.Table, state: Subspace | Axes) -> pa.Table:
+    matrices = state._asdict() | ({"directions": state.probes} if isinstance(state, Subspace) else {})
+    flattened = {name: pa.array([matrices.get(name, np.empty(0)).ravel()]) for name in _MATRICES}
+    return pa.table({"_group": group["_group"], "count": group["count"]} | flattened)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
 from tablemates.scaling.joins import skew_join, with_group_totals
 from tablemates.session import shuffle_partitions
@@ -29,19 +29,22 @@ def in_tasks(frame: DataFrame, by: Sequence[str]) -> GroupedData:
 
 
 def with_task_labels(
-    frame: DataFrame, by: Sequence[str], label: Callable[[pa.Table], np.ndarray], name: str, order: str | None = None
+    frame: DataFrame,
+    by: Sequence[str],
+    label: Callable[[pa.Table], np.ndarray | pa.Array],
+    name: str,
+    kind: DataType = IntegerType(),
 ) -> DataFrame:
-    """Add the integer column that ``label`` computes from the rows of each bounded group, sorted by ``order``."""
+    """Add the column that ``label`` computes from the rows of each bounded group."""
     # Packed into a struct, columns pass through whatever their names are.
     packed = frame.select(*by, F.struct("*").alias("_row"))
-    schema = StructType([packed.schema["_row"], StructField(name, IntegerType())])
+    schema = StructType([packed.schema["_row"], StructField(name, kind)])
     # Timestamps arrive marked with the session's zone and must go back marked as UTC.
     row_type = to_arrow_type(schema["_row"].dataType)
 
     def label_group(group: pa.Table) -> pa.Table:
         rows = group["_row"].combine_chunks().cast(row_type)
-        rows = rows.sort(by=order) if order else rows
-        return pa.table([rows, pa.array(label(pa.Table.from_struct_array(rows)), pa.int32())], ["_row", name])
+        return pa.table([rows, pa.array(label(pa.Table.from_struct_array(rows)), to_arrow_type(kind))], ["_row", name])
 
     return in_tasks(packed, by).applyInArrow(label_group, schema).select("_row.*", name)
 

@@ -3,15 +3,19 @@
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tablemates.functions.vectors import sparse_vector
-from tablemates.models import lloyd
+from tablemates.models import lloyd, lloyd_blocks
 from tablemates.models.attendance import TurnoutModel, bookings_with_outcome
+from tablemates.models.grouping import labelled_map
 from tablemates.models.kmeans import kmeans_per_group
 from tablemates.models.logistic import LogisticModel
 from tablemates.models.spectral import with_spectral_labels
+from tablemates.models.subspace import SparsePoints, main_axes
 from tablemates.plans import predictions
 from tablemates.plans.inputs import read_dated_lines
 from tablemates.plans.orders_sql import DATED_LINES, LABELLED_EVENTS
@@ -20,7 +24,7 @@ from tablemates.sources.output import OutputFolder
 from tablemates.sources.tables import read_table
 from tests import laws
 from tests.awkward_tables import awkward_tables
-from tests.support import Tables, assert_same_rows, frame_of, rows
+from tests.support import Tables, assert_same_rows, frame_of, rows, watch
 
 
 def cluster(spark, groups: list[np.ndarray], k, weights: list[np.ndarray] | None = None) -> list[np.ndarray]:
@@ -44,7 +48,9 @@ def test_kmeans_ends_with_everyone_nearest_to_their_own_mean_in_any_order(spark)
         assert (labels == backwards[number][::-1]).all()
 
 
-def test_a_group_gets_the_same_clusters_in_one_task_and_across_many(spark):
+@pytest.mark.parametrize("sums_per_row", [0, 10**6], ids=["joined sums", "shared sums"])
+def test_a_group_gets_the_same_clusters_in_one_task_and_across_many(spark, monkeypatch, sums_per_row):
+    monkeypatch.setattr(lloyd_blocks, "SUMS_PER_ROW", sums_per_row)
     random = np.random.default_rng(1)
     blobs = (random.normal(size=(200, 2)) + 4 * random.integers(2, size=(200, 2))).round(3)
     groups = [
@@ -65,6 +71,18 @@ def test_a_group_gets_the_same_clusters_in_one_task_and_across_many(spark):
         assert laws.count_misplaced(vectors.repeat(weight, 0), across.repeat(weight), 4) == 0
 
 
+@pytest.mark.parametrize("sums_per_row", [0, 10**6], ids=["joined sums", "shared sums"])
+def test_settled_restarts_and_groups_take_no_further_steps(spark, monkeypatch, sums_per_row):
+    def count_running(state, *_) -> tuple[int, int]:
+        return state.selectExpr("count(DISTINCT group)", f"count(DISTINCT group, slot % {lloyd.RESTARTS})").first()
+
+    monkeypatch.setattr(lloyd_blocks, "SUMS_PER_ROW", sums_per_row)
+    running = watch(monkeypatch, lloyd_blocks, "_step", count_running)
+    with session_settings(spark, {MAX_GROUP_ROWS: "12"}):
+        cluster(spark, [np.arange(40)[:, None], np.eye(2).repeat(20, 0)], 2)
+    assert running[0] == (2, 20) and running[-1] < (1, 10) and running == sorted(running, reverse=True)
+
+
 @pytest.mark.parametrize("limit", ["12", "1000"])
 def test_an_unsettled_clustering_is_an_error(spark, monkeypatch, limit):
     monkeypatch.setattr(lloyd, "MAX_STEPS", 2)
@@ -72,6 +90,31 @@ def test_an_unsettled_clustering_is_an_error(spark, monkeypatch, limit):
         cluster(spark, [np.eye(20)], 4)
 
 
+@pytest.mark.parametrize(("n_points", "size"), [(1, 40), (2, 40), (300, 17), (60, 60), (2000, 1500)])
+def test_subspace_iteration_finds_the_main_axes_of_noise_and_of_equal_variances(n_points, size):
+    noise = np.random.default_rng(0).random((n_points, size)) < 5 / size
+    lopsided = noise * np.append(300.0, np.ones(size - 1))
+    for vectors in (noise.astype(float), lopsided, np.eye(n_points, size), np.ones((n_points, size))[:50]):
+        points = SparsePoints(*vectors.nonzero(), vectors[vectors != 0], np.ones(len(vectors)))
+        laws.check_main_axes(vectors, main_axes(points, size).place(points))
+
+
+def test_events_with_1500_topic_columns_are_mapped_within_and_across_tasks(spark, tmp_path):
+    # Made up: three cliques share 30 topics each, and everyone adds a few of their own. Event 3 ticks nothing.
+    draw, events = np.random.default_rng(0), np.repeat([0, 1, 2, 3], [400, 30, 1, 5])
+    cliques = draw.integers(3, size=(len(events), 1)) == np.arange(1500) // 30
+    ticks = (draw.random(cliques.shape) < np.where(cliques, 0.6, 0.003)) & (events != 3)[:, None]
+    names = dict.fromkeys(["first_name", "last_name", "company"], ["A"] * len(events))
+    topics = {f"topic_{number}": column.astype(np.int32) for number, column in enumerate(ticks.T)}
+    attendees = pa.table({"attendee_id": range(len(events)), "event_id": events, "host_group": events} | names | topics)
+    pq.write_table(attendees, tmp_path / "wide.parquet")
+    with session_settings(spark, {MAX_GROUP_ROWS: "150"}):
+        placed = labelled_map(spark.read.parquet(str(tmp_path / "wide.parquet")), "host_group").toPandas()
+    for _, event in placed.groupby("event_id"):
+        laws.check_main_axes(ticks[event.attendee_id].astype(float), event[["x", "y"]].to_numpy())
+    assert len(placed) == len(events)
+
+
 def test_spectral_labels_cut_no_worse_than_a_dense_solution(spark):
     random = np.random.default_rng(1)
     sizes = [random.choice([1, 1, 1, 1, 2, 2, 3, 5], random.integers(5, 20)) for _ in range(60)]
