@@ -23,6 +23,19 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
+def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name in one step, never replacing another."""
+    (system, location), (_, finished) = locate(spark, path), locate(spark, draft)
+    if system.exists(location) or not system.rename(finished, location):
+        raise FileExistsError(f"{path} was written by another job")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = locate(spark, path)
@@ -35,15 +48,13 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all, and never replaces another."""
-    system, location = locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    system, location = locate(spark, draft := f"{path}.{uuid.uuid4().hex}.draft")
+    stream = system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another job")
+    move_into_place(spark, draft, path)
 
 
 def locate(spark: SparkSession, path: str):

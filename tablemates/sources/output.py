@@ -20,9 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import scratch_folder
-from tablemates.scaling.lookups import filed, near_keys
 from tablemates.scaling.ranking import latest_per_key
 from tablemates.sources import files
 from tablemates.sources.parquet import read_parquet, write_parquet
@@ -71,16 +69,16 @@ class OutputFolder:
         )
         return sorted(set(written).difference(*map(self.folders, self.tables())))
 
-    def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
-        """The committed rows of a table, or ``only`` those that agree with a row of the given key columns.
+    def read(self, table: str) -> DataFrame:
+        """The committed rows of a table.
 
         Columns whose names differ only in case come back numbered; ``functions.text.exact_names`` has the originals.
         """
-        return _read(self, self._state["tables"][table], only)
+        return _read(self, self._state["tables"][table])
 
-    def read_or_empty(self, table: str, like: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
         """As ``read``, but before the table's first commit it gives no rows, with the columns of ``like``."""
-        return self.read(table, only) if table in self._state["tables"] else like.limit(0)
+        return self.read(table) if table in self._state["tables"] else like.limit(0)
 
     @contextmanager
     def commit(self, **notes) -> Iterator["Commit"]:
@@ -127,20 +125,20 @@ class Commit:
         self.entries.pop(table, None)
         return self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame, filed_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to the table, ``filed_by`` the columns by which they will be looked up."""
-        return self.upsert(table, rows, [], filed_by)
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table."""
+        return self.upsert(table, rows, [])
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], filed_by: Sequence[str] = ()) -> DataFrame:
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """As ``append`` for ``rows`` that are unique by ``key`` and take the place of stored rows with that key."""
         before = self.entries.get(table, {"folders": [], "additions": 0})
-        written = self._write(table, filed(rows, filed_by))
+        written = self._write(table, rows)
         added = {"folders": [written], "key": list(key), "schema": rows.schema.jsonValue()}
         folders, additions = before["folders"] + added["folders"], before["additions"] + 1
         unmerged = additions
         while unmerged % FOLDERS_PER_MERGE == 0:
             merged = _read(self.output, added | {"folders": folders[-FOLDERS_PER_MERGE:]})
-            folders[-FOLDERS_PER_MERGE:] = [self._write(table, filed(merged, filed_by))]
+            folders[-FOLDERS_PER_MERGE:] = [self._write(table, merged)]
             unmerged //= FOLDERS_PER_MERGE
         self.entries[table] = added | {"folders": folders, "additions": additions}
         return _read(self.output, added)
@@ -158,15 +156,12 @@ class Commit:
         return folder
 
 
-def _read(output: OutputFolder, entry: dict, only: DataFrame | None = None) -> DataFrame:
+def _read(output: OutputFolder, entry: dict) -> DataFrame:
     def scan(*folders: str) -> DataFrame:
         paths = (f"{output.path}/{folder}" for folder in folders)
         return read_parquet(output.spark, StructType.fromJson(entry["schema"]), *paths)
 
-    def wanted(rows: DataFrame) -> DataFrame:
-        return rows if only is None else skew_join(near_keys(rows, only), only.distinct(), only.columns, "left_semi")
-
     if not entry["key"] or len(entry["folders"]) == 1:
-        return wanted(scan(*entry["folders"]))
+        return scan(*entry["folders"])
     versions = [scan(folder).withColumn("_version", F.lit(number)) for number, folder in enumerate(entry["folders"])]
-    return latest_per_key(wanted(reduce(DataFrame.union, versions)), entry["key"], ["_version"]).drop("_version")
+    return latest_per_key(reduce(DataFrame.union, versions), entry["key"], ["_version"]).drop("_version")

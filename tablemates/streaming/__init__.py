@@ -3,4 +3,7 @@
 Each job takes a session, the input folder, an ``output_dir`` and a ``StreamPace``. It works through
 all input that it has not seen and returns its table. Started again on the same ``output_dir``, it
 carries on where it stopped. No job uses a watermark, because no row may be dropped for being late.
+
+Whatever a batch must know of earlier batches, of the member list or of the calendar is in Spark's state
+store, so its work follows its own size. No job looks anything up in its growing output.
 """

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tablemates.operators import flags
 from tablemates.operators.audience import door_signins
 from tablemates.operators.identity import TABLE_KEYS, address_index, decide_member, name_index, with_holders
-from tablemates.operators.members import member_profiles, subscriber_profiles
-from tablemates.scaling.joins import skew_join
-from tablemates.scaling.lookups import filed_copy, near_keys
+from tablemates.operators.members import member_profiles
+from tablemates.plans.inputs import read_subscribers
 from tablemates.sources.output import Commit, OutputFolder
 from tablemates.sources.tables import read_table
-from tablemates.streaming.runner import CATCH_UP, StreamPace, accumulate, run_stream, stored_rows
+from tablemates.streaming.runner import CATCH_UP, StreamPace, bundle, part, relay, run_stream
 from tablemates.streaming.state import first_deliveries
+from tablemates.streaming.state_tables import StateTable
 
 
 def stream_status_updates(
@@ -20,32 +20,31 @@ def stream_status_updates(
 ) -> DataFrame:
     """Apply survey-flag updates to ``members``, a copy of the list, despite late and repeated deliveries.
 
-    ``applied_updates`` holds each member's winning update, and ``quarantine`` the invalid ones.
-    Returns the winners beside the flags that the list had before.
+    ``applied_updates`` holds each member's winning update beside the flag that the list has, and ``quarantine``
+    the invalid updates. The members' records are in the state store, so a batch reads only those that it names.
     """
-    members = filed_copy(read_table(spark, data_dir, "list_members"), "id")
+    members = read_table(spark, data_dir, "list_members")
     output = OutputFolder(spark, output_dir, "stream_status_updates")
-    updates = first_deliveries(pace.read(spark, data_dir, "status_updates"), "update_id")
-    standing = flags.winning_updates(updates.where(~flags.has_invalid_status()), n_updates=F.count("*"))
+    records = StateTable(output, "members", members, ["id"])
 
-    def apply_batch(changes: DataFrame, commit: Commit) -> None:
-        named = near_keys(members, changes.selectExpr("member_id AS id"))
-        checked = flags.check_updates(changes.where("n_updates IS NULL").drop("n_updates"), named)
-        commit.append("quarantine", checked.where("reason IS NOT NULL"))
-        winners = flags.with_member_known(changes.where("n_updates IS NOT NULL"), named)
-        winners = commit.upsert("applied_updates", winners.where("member_known").drop("member_known"), ["member_id"])
-        new_flags = winners.select("member_id", "status", "update_id")
-        if "members" in output.tables():
-            updated = flags.set_flags(named, new_flags).where("update_id IS NOT NULL")
-        else:
-            updated = flags.set_flags(members, new_flags)
-        commit.upsert("members", updated.drop("update_id"), ["id"])
+    def apply_batch(batch: DataFrame, commit: Commit) -> None:
+        named = records.rows(part(batch, "records"))
+        commit.append("quarantine", flags.check_updates(part(batch, "updates"), named).where("reason IS NOT NULL"))
+        before = member_profiles(named).selectExpr("member_id", "survey_flag AS old_flag")
+        winners = before.join(part(batch, "standing"), "member_id").selectExpr(
+            "member_id", "old_flag", "status AS survey_flag", "update_id", "requested_at", "n_updates"
+        )
+        winners = commit.upsert("applied_updates", winners, ["member_id"])
+        updated = named.join(winners.selectExpr("member_id AS id"), "id", "left_semi")
+        to_write = updated if "members" in output.tables() else members
+        new_flags = winners.selectExpr("member_id", "survey_flag AS status")
+        commit.upsert("members", flags.set_flags(to_write, new_flags), ["id"])
 
-    run_stream(updates.unionByName(standing, allowMissingColumns=True), output, apply_batch, pace)
-    before = member_profiles(members).selectExpr("member_id", "survey_flag AS old_flag")
-    return before.join(output.read("applied_updates"), "member_id").selectExpr(
-        "member_id", "old_flag", "status AS survey_flag", "update_id", "requested_at", "n_updates"
-    )
+    arrivals = pace.read(spark, data_dir, "status_updates")
+    updates = first_deliveries(arrivals, "update_id")
+    standing = flags.winning_updates(updates.where(~flags.has_invalid_status()), n_updates=F.count("*"))
+    changes = bundle(updates=updates, standing=standing, records=records.ask(arrivals.selectExpr("member_id AS id")))
+    return run_stream(changes, output, apply_batch, pace).read("applied_updates")
 
 
 def stream_door_checkins(
@@ -53,29 +52,42 @@ def stream_door_checkins(
 ) -> DataFrame:
     """Add each door sign-in with its member id to ``signins``, and keep ``head_counts`` per event current.
 
-    Both tables are filed by event, and a batch looks up only its own events and visitors.
+    A first stream finds the members by address and name. The second remembers who is inside each event.
     """
-    master = subscriber_profiles(read_table(spark, data_dir, "list_members"))
-    tiers = (TABLE_KEYS.address_key(), address_index(master)), (TABLE_KEYS.name_key(), name_index(master))
-    indexes, visit = [(key, filed_copy(index, *key)) for key, index in tiers], ["event_id", "member_id"]
+    master, output = read_subscribers(spark, data_dir), OutputFolder(spark, output_dir, "stream_door_checkins")
+    keys = {"addresses": TABLE_KEYS.address_key(), "names": TABLE_KEYS.name_key()}
+    indexes = {"addresses": address_index(master), "names": name_index(master)}
+    indexes = {tier: StateTable(output, tier, index, list(keys[tier])) for tier, index in indexes.items()}
+
+    def match(batch: DataFrame) -> DataFrame:
+        guests = part(batch, "guests")
+        for tier, index in indexes.items():
+            guests = with_holders(guests, keys[tier], index.rows(part(batch, tier)))
+        return decide_member(guests)
+
+    def apply_batch(batch: DataFrame, commit: Commit) -> None:
+        commit.append("signins", part(batch, "signins"))
+        commit.upsert("head_counts", part(batch, "head_counts"), ["event_id"])
 
-    def apply_batch(arrivals: DataFrame, commit: Commit) -> None:
-        matched = arrivals
-        for key, index in indexes:
-            matched = with_holders(matched, key, near_keys(index, arrivals.withColumns(key).select(*key)))
-        signins = commit.append("signins", decide_member(matched), filed_by=visit)
-        inside = stored_rows(commit, "signins", signins.where("member_id IS NOT NULL"), visit)
-        marked = skew_join(signins, inside.selectExpr(*visit, "true AS was_inside").distinct(), visit, "left")
-        counts = marked.groupBy("event_id").agg(
-            F.expr("count(*) AS n_signins"),
-            F.expr("count(DISTINCT if(was_inside, NULL, member_id)) AS n_members"),
+    arrivals = door_signins(pace.read(spark, data_dir, "guest_rows"))
+    holders = {tier: index.ask(arrivals.withColumns(keys[tier])) for tier, index in indexes.items()}
+    with relay(bundle(guests=arrivals, **holders), output, match, pace) as signins:
+        changes = bundle(signins=signins.rows, head_counts=_head_counts(signins.rows))
+        return run_stream(changes, output, apply_batch, pace, fed_by=signins).read("head_counts")
+
+
+def _head_counts(signins: DataFrame) -> DataFrame:
+    visit = ["event_id", "member_id"]
+    entrances = first_deliveries(signins.where("member_id IS NOT NULL").select(visit), *visit)
+    return (
+        signins.drop("member_id")
+        .unionByName(entrances, allowMissingColumns=True)
+        .groupBy("event_id")
+        .agg(
+            F.expr("count(match_tier) AS n_signins"),
+            F.expr("count(member_id) AS n_members"),
             F.expr("count_if(match_tier = 'ambiguous') AS n_ambiguous"),
             F.expr("count_if(match_tier = 'none') AS n_unknown"),
             F.expr("max(signed_at) AS last_signed_at"),
         )
-        sums = dict.fromkeys(["n_signins", "n_members", "n_ambiguous", "n_unknown"], "sum")
-        accumulate(commit, "head_counts", counts, ["event_id"], **sums, last_signed_at="max")
-
-    arrivals = door_signins(pace.read(spark, data_dir, "guest_rows"))
-    output = OutputFolder(spark, output_dir, "stream_door_checkins")
-    return run_stream(arrivals, output, apply_batch, pace).read("head_counts")
+    )

@@ -1,20 +1,21 @@
 """Bookings, reminders and survey follow-up, kept current as orders arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemates.functions.text import match_key
+from tablemates.functions.titles import title_event_key
 from tablemates.operators import rosters
+from tablemates.operators.members import owing_survey
 from tablemates.operators.orders import link_orders
 from tablemates.operators.responses import timed_responses
 from tablemates.operators.sales import daily_tickets
 from tablemates.plans.inputs import read_events, read_subscribers
 from tablemates.scaling.joins import skew_join
-from tablemates.scaling.lineage import materialize
-from tablemates.scaling.lookups import filed_copy, near_keys
 from tablemates.sources.output import Commit, OutputFolder
-from tablemates.streaming.runner import CATCH_UP, StreamPace, run_stream, stored_rows
-from tablemates.streaming.state import first_deliveries
+from tablemates.streaming.runner import CATCH_UP, StreamPace, bundle, part, relay, run_stream
+from tablemates.streaming.state import counted_sides, first_deliveries, into_pages, open_questions
+from tablemates.streaming.state_tables import StateTable
 
 FOLLOW_UP_DAYS = 7
 
@@ -37,23 +38,31 @@ def stream_rsvp_reminders(
 ) -> DataFrame:
     """Queue in ``outbox`` exactly one survey reminder per event and subscriber, as their orders arrive.
 
-    The outbox is its own memory, so nobody is queued twice even if the list changes between runs. It is
-    filed by event and member, and a batch looks up only its own.
+    A first stream finds the events and the subscribers of each batch's orders. The second remembers every pair
+    that it has queued, so nobody is queued twice even if the list changes between runs.
     """
-    events, pair = read_events(spark, data_dir), ["event_id", "member_id"]
-    subscribers = filed_copy(read_subscribers(spark, data_dir), "email_address")
-
-    def apply_batch(orders: DataFrame, commit: Commit) -> None:
-        buyers = near_keys(subscribers, orders.select(F.lower("customer.email_address").alias("email_address")))
-        due = rosters.one_reminder_per_member(link_orders(orders, events), buyers)
-        named = skew_join(due, events.select("event_id", "event_name"), "event_id")
-        reminders = materialize(named.select(*pair, "email_address", "first_name", "event_name", "order_id"))
-        new = reminders.join(stored_rows(commit, "outbox", reminders, pair), pair, "left_anti")
-        commit.append("outbox", new, filed_by=pair)
+    output, pair = OutputFolder(spark, output_dir, "stream_rsvp_reminders"), ["event_id", "member_id"]
+    events = read_events(spark, data_dir).select("event_key", "event_id", "event_name")
+    owing = owing_survey(read_subscribers(spark, data_dir)).where("email_address != ''")
+    owing = owing.select("email_address", "member_id", "first_name", "survey_flag")
+    calendar = StateTable(output, "events", events, ["event_key"])
+    subscribers = StateTable(output, "subscribers", owing, ["email_address"])
+
+    def reminders(batch: DataFrame) -> DataFrame:
+        booked, buyers = calendar.rows(part(batch, "events")), subscribers.rows(part(batch, "subscribers"))
+        due = rosters.one_reminder_per_member(link_orders(part(batch, "orders"), booked), buyers)
+        named = skew_join(due, booked.drop("event_key"), "event_id")
+        return named.select(*pair, "email_address", "first_name", "event_name", "order_id")
+
+    def apply_batch(new: DataFrame, commit: Commit) -> None:
+        commit.append("outbox", new)
 
     orders = pace.read(spark, data_dir, "ticket_orders")
-    output = OutputFolder(spark, output_dir, "stream_rsvp_reminders")
-    return run_stream(orders, output, apply_batch, pace).read("outbox")
+    event_keys = orders.select(F.explode(F.transform("lines.product_title", title_event_key)).alias("event_key"))
+    addresses = orders.select(F.lower("customer.email_address").alias("email_address"))
+    arrivals = bundle(orders=orders, events=calendar.ask(event_keys), subscribers=subscribers.ask(addresses))
+    with relay(arrivals, output, reminders, pace) as due:
+        return run_stream(first_deliveries(due.rows, *pair), output, apply_batch, pace, fed_by=due).read("outbox")
 
 
 def stream_order_survey_followup(
@@ -61,36 +70,29 @@ def stream_order_survey_followup(
 ) -> DataFrame:
     """Keep ``followups`` current: per order, the buyer's first response within a week, if any.
 
-    Either side may arrive first, so both are kept, in ``orders`` and ``responses``, filed by week
-    and address. A batch revisits only the orders of the weeks that its responses could follow.
+    Either side may arrive first, so the state store keeps both, by address and week. A response also stands
+    under the week before, so an order finds all that can follow it under its own key.
     """
-    orders = (
-        pace.read(spark, data_dir, "ticket_orders")
-        .select("order_id", match_key("customer.email_address").alias("email_address"), "processed_at")
-        .dropna()
-        .withColumn("week", _week("processed_at"))
-    )
-    responses = timed_responses(pace.read(spark, data_dir, "survey_responses")).select(
-        "response_id", "email_address", "survey_timestamp", _week("survey_timestamp").alias("week")
-    )
-
-    def stored_near(commit: Commit, table: str, like: DataFrame, rows: DataFrame, week_step: int) -> DataFrame:
-        weeks = rows.selectExpr("email_address", f"explode(array(week, week + {week_step})) AS week")
-        return commit.output.read_or_empty(table, like, only=weeks)
-
-    def apply_batch(arrivals: DataFrame, commit: Commit) -> None:
-        ordered = arrivals.where("order_id IS NOT NULL").select(*orders.columns).distinct()
-        answered = arrivals.where("response_id IS NOT NULL").select(*responses.columns)
-        ordered = commit.append("orders", ordered, filed_by=["week", "email_address"])
-        answered = commit.append("responses", answered, filed_by=["week", "email_address"])
-        affected = materialize(ordered.union(stored_near(commit, "orders", ordered, answered, -1)).distinct())
-        candidates = answered.union(stored_near(commit, "responses", answered, affected, +1))
-        commit.upsert("followups", rosters.first_response_after(affected, candidates, FOLLOW_UP_DAYS), ["order_id"])
-
-    arrivals = orders.unionByName(responses, allowMissingColumns=True)
+    orders = pace.read(spark, data_dir, "ticket_orders")
+    orders = orders.select(match_key("customer.email_address"), "order_id", "processed_at")
+    responses = timed_responses(pace.read(spark, data_dir, "survey_responses"))
+    responses = responses.select("email_address", "response_id", "survey_timestamp")
+
+    def apply_batch(touched: DataFrame, commit: Commit) -> None:
+        ordered = touched.where("is_question").selectExpr("id AS order_id", "email_address", "time AS processed_at")
+        answered = touched.where("NOT is_question").select("email_address", "id", "time").toDF(*responses.columns)
+        followups = rosters.first_response_after(ordered.distinct(), answered.distinct(), FOLLOW_UP_DAYS)
+        commit.upsert("followups", followups, ["order_id"])
+
+    entries = _by_week(orders, is_order=True).union(_by_week(responses, is_order=False))
     output = OutputFolder(spark, output_dir, "stream_order_survey_followup")
-    return run_stream(arrivals, output, apply_batch, pace).read("followups")
+    with relay(counted_sides(entries), output, into_pages, pace) as pages:
+        return run_stream(open_questions(pages.rows), output, apply_batch, pace, fed_by=pages).read("followups")
 
 
-def _week(time: str) -> Column:
-    return F.floor(F.unix_date(F.to_date(time)) / FOLLOW_UP_DAYS)
+def _by_week(rows: DataFrame, is_order: bool) -> DataFrame:
+    """Rows of address, id and time as the questions or the answers of ``state.counted_sides``."""
+    week = F.floor(F.unix_date(F.to_date("time")) / FOLLOW_UP_DAYS)
+    weeks = F.array(week) if is_order else F.array(week - 1, week)
+    filed = rows.toDF("email_address", "id", "time").dropna().withColumn("week", F.explode(weeks))
+    return filed.selectExpr("(email_address, week) AS key", f"{is_order} AS is_question", "(id, time) AS entry")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tablemates.functions.topics import topic_tokens
 from tablemates.operators.responses import addressed_responses, current_responses
 from tablemates.sources.output import Commit, OutputFolder
-from tablemates.streaming.runner import CATCH_UP, StreamPace, run_stream
-from tablemates.streaming.state import vote_changes
+from tablemates.streaming.runner import CATCH_UP, StreamPace, relay, run_stream
+from tablemates.streaming.state import standing_ballots, vote_changes, with_earlier_turn
 
 
 def stream_latest_responses(
@@ -32,8 +32,7 @@ def stream_topic_counts(
     """Keep ``topic_counts`` current, taking back the votes of an answer when a newer one replaces it."""
     ballots = addressed_responses(pace.read(spark, data_dir, "survey_responses")).select(
         F.col("email_address").alias("voter"),
-        F.expr("coalesce(timestampdiff(SECOND, TIMESTAMP_NTZ '0000-01-01', survey_timestamp), -1) AS time"),
-        F.col("response_id").alias("number"),
+        F.struct("survey_timestamp", "response_id").alias("rank"),
         topic_tokens("topics").alias("choices"),
     )
 
@@ -43,4 +42,6 @@ def stream_topic_counts(
         commit.replace("topic_counts", counts.where("n_people > 0"))
 
     output = OutputFolder(spark, output_dir, "stream_topic_counts")
-    return run_stream(vote_changes(ballots).toDF("topic", "n_people"), output, apply_batch, pace).read("topic_counts")
+    with relay(standing_ballots(ballots), output, with_earlier_turn, pace) as turns:
+        changes = vote_changes(turns.rows).toDF("topic", "n_people")
+        return run_stream(changes, output, apply_batch, pace, fed_by=turns).read("topic_counts")

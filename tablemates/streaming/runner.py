@@ -1,11 +1,16 @@
 """Running a stream into an output folder so that every micro-batch takes effect exactly once."""
 
 import math
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tablemates.scaling.lineage import materialize
 from tablemates.session import session_settings
@@ -20,6 +25,7 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_WATCH_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -37,48 +43,100 @@ class StreamPace:
 CATCH_UP = StreamPace()
 
 
+class Relay(NamedTuple):
+    """The ``rows`` that a first stream hands on, as a stream, and the ``query`` that does so."""
+
+    rows: DataFrame
+    query: StreamingQuery
+
+
+def bundle(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that they move in the same micro-batches. ``part`` takes a batch apart again."""
+    wrapped = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
+
+
+def part(batch: DataFrame, name: str) -> DataFrame:
+    """The rows of one stream of a ``bundle``."""
+    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+
 def run_stream(
-    stream: DataFrame, output: OutputFolder, apply_batch: Callable[[DataFrame, Commit], None], pace: StreamPace
+    stream: DataFrame,
+    output: OutputFolder,
+    apply_batch: Callable[[DataFrame, Commit], None],
+    pace: StreamPace,
+    fed_by: Relay | None = None,
 ) -> OutputFolder:
     """Hand each micro-batch of new or changed rows to ``apply_batch``, whose writes form one commit.
 
     The commit notes the batch number, so a batch that Spark replays after a stop is not applied twice.
+    A stream that is ``fed_by`` a relay fails if that does.
     """
-    spark, progress = output.spark, f"{output.path}/_stream"
+
+    def commit_once(rows: DataFrame, batch_id: int) -> None:
+        if batch_id > output.notes.get("last_batch", -math.inf):
+            with output.commit(last_batch=batch_id) as commit:
+                apply_batch(rows, commit)
+
+    with _running(stream, commit_once, output, "_stream", pace) as query:
+        while not query.awaitTermination(_WATCH_SECONDS):
+            if fed_by and (failure := fed_by.query.exception()):
+                raise failure
+    if "last_batch" not in output.notes:
+        # No file has arrived yet. An empty batch gives readers the tables all the same.
+        commit_once(_no_rows(stream), batch_id=-1)
+    return output
+
+
+@contextmanager
+def relay(
+    stream: DataFrame, output: OutputFolder, step: Callable[[DataFrame], DataFrame], pace: StreamPace
+) -> Iterator[Relay]:
+    """Run a first stream, and follow what ``step`` makes of its micro-batches as a second one.
+
+    Spark cannot keep state under a key that other state has just supplied, so such a job takes two hops. Each
+    batch becomes a folder that appears whole and only once. Like Spark's checkpoints, this needs atomic renames.
+    """
+    spark, folder = output.spark, f"{output.path}/_relay"
+
+    def hand_over_once(rows: DataFrame, batch_id: int) -> None:
+        if not files.exists(spark, ready := f"{folder}/ready/{batch_id:012d}"):
+            step(rows).hint("rebalance").write.parquet(draft := f"{folder}/drafts/{uuid.uuid4().hex}")
+            files.move_into_place(spark, draft, ready)
+
+    files.create_folder(spark, f"{folder}/ready")
+    reader = spark.readStream.schema(step(_no_rows(stream)).schema).option("maxFilesPerTrigger", pace.files_per_batch)
+    with _running(stream, hand_over_once, output, "_relay/progress", pace) as query:
+        if not pace.interval:
+            query.awaitTermination()
+        yield Relay(reader.parquet(f"{folder}/ready", recursiveFileLookup=True), query)
+
+
+@contextmanager
+def _running(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: OutputFolder, name: str, pace: StreamPace
+) -> Iterator[StreamingQuery]:
+    spark, progress = output.spark, f"{output.path}/{name}"
     if "last_batch" in output.notes and not files.exists(spark, progress):
         raise FileNotFoundError(f"{progress} is gone, so new input cannot be told from old; use a new output folder")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Even a replayed batch is computed, for Spark's own state to move on.
         rows = materialize(batch)
-        if batch_id > output.notes.get("last_batch", -math.inf):
-            # Stateful streams turn adaptive execution off, but the joins in here need it for hot keys.
-            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                with output.commit(last_batch=batch_id) as commit:
-                    apply_batch(rows, commit)
+        # Stateful streams turn adaptive execution off, but the joins in here need it for hot keys.
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(rows, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     with session_settings(spark, {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}):
         query = writer.option("checkpointLocation", progress).start()
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
-    if "last_batch" not in output.notes:
-        # No file has arrived yet. An empty batch gives readers the tables all the same.
-        on_batch(spark.createDataFrame([], stream.schema).limit(0), batch_id=-1)
-    return output
-
-
-def stored_rows(commit: Commit, table: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that ``table`` held before this batch for the keys of ``changes``, which has the same columns."""
-    return commit.output.read_or_empty(table, like=changes, only=changes.select(*key))
 
 
-def accumulate(commit: Commit, table: str, changes: DataFrame, key: Sequence[str], **combine: str) -> DataFrame:
-    """Upsert ``changes`` combined with the stored rows, by the SQL aggregate named for each column."""
-    changes = materialize(changes)
-    both = changes.unionByName(stored_rows(commit, table, changes, key))
-    totals = [F.expr(f"{aggregate}({column}) AS {column}") for column, aggregate in combine.items()]
-    return commit.upsert(table, both.groupBy(*key).agg(*totals), key, filed_by=key)
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return stream.sparkSession.createDataFrame([], stream.schema).limit(0)

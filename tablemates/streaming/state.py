@@ -1,60 +1,79 @@
-"""Per-key memory in Spark's state store, where a batch touches only the keys that it brings."""
+"""Per-key memory in Spark's state store, where a batch touches only the keys that it brings.
 
-from collections.abc import Iterator, Sequence
+Each value in the store is of bounded size, however hot its key. What takes two hops comes as three functions:
+the first stream, the step that ``runner.relay`` applies to its batches, and the second stream.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+
+from tablemates.scaling.joins import skew_join
+from tablemates.scaling.ordered import with_position
+from tablemates.streaming.runner import bundle, part
 
+# Stored state depends on this number, so it must not change under a running job.
+PAGE_ENTRIES = 1000
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+
+def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
     """Each ``key`` of the stream once, in the micro-batch where it first arrives. Only the keys are remembered."""
-    return _thinned(stream, key).dropDuplicates([key])
 
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [batch[column].dictionary_encode(null_encoding="encode").indices for column in key]
+            yield batch.take(np.unique(np.column_stack(codes), axis=0, return_index=True)[1])
+
+    # De-duplication does not combine rows before its shuffle, so a hot key would send all of its to one task.
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
 
-def vote_changes(ballots: DataFrame) -> DataFrame:
-    """From a stream of ``voter``, ``time``, ``number`` and ``choices``, the ``change`` in each ``choice``'s votes.
 
-    A voter's ballot with the highest time, then number, stands, and withdraws the one that stood before.
-    """
+def standing_ballots(ballots: DataFrame) -> DataFrame:
+    """For a stream of ``voter``, ``rank`` and ``choices``: each voter's top-ranked choices and count of ballots."""
+    standing = ballots.groupBy("voter").agg(F.max_by("choices", "rank").alias("choices"), F.count("*").alias("turn"))
+    return bundle(standing=standing, arrivals=ballots.select("voter"))
+
 
-    def recount(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        time, number, choices = max(
-            (ballot for rows in arrivals for ballot in zip(rows["time"], rows["number"], rows["choices"])),
-            key=lambda ballot: ballot[:2],
-        )
-        if not state.exists or (time, number) > state.get[:2]:
-            withdrawn = state.get[2] if state.exists else []
-            state.update((time, number, list(choices)))
-            yield pd.DataFrame({"cast": [choices], "withdrawn": [withdrawn]})
-
-    replaced = (
-        _thinned(ballots, "voter", ["time", "number"])
-        .groupBy("voter")
-        .applyInPandasWithState(
-            recount,
-            "cast array<string>, withdrawn array<string>",
-            "time long, number long, choices array<string>",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    signed = replaced.selectExpr("stack(2, `cast`, 1L, withdrawn, -1L) AS (choices, change)")
+def with_earlier_turn(batch: DataFrame) -> DataFrame:
+    """A batch of ``standing_ballots``, each with the voter's count of ballots before that batch."""
+    arrived = part(batch, "arrivals").groupBy("voter").count()
+    return part(batch, "standing").join(arrived, "voter").selectExpr("* EXCEPT (count)", "turn - count AS earlier")
+
+
+def vote_changes(turns: DataFrame) -> DataFrame:
+    """The ``change`` in the votes of each ``choice``: a turn casts its own, and withdraws those of the turn before."""
+    claims = turns.where("earlier > 0").selectExpr("voter", "earlier AS turn")
+    remembered = turns.unionByName(claims, allowMissingColumns=True).groupBy("voter", "turn")
+    claimed = remembered.agg(F.max("choices").alias("choices"), F.count("*").alias("uses")).where("uses = 2")
+    signed = turns.selectExpr("choices", "1L AS change").union(claimed.selectExpr("choices", "-1L"))
     return signed.selectExpr("explode(choices) AS choice", "change")
 
 
-def _thinned(stream: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
-    """Of each Arrow batch, only each key's last row in ``order``.
+def counted_sides(entries: DataFrame) -> DataFrame:
+    """For a stream of ``key``, ``is_question`` and ``entry``: those rows, and how many each side of a key has had."""
+    sides = F.count_if("is_question").alias("n_questions"), F.count_if(~F.col("is_question")).alias("n_answers")
+    return bundle(entries=entries, counts=entries.groupBy("key").agg(*sides))
 
-    Stateful operators do not combine rows before their shuffle, so a hot key would send all of its to one task.
-    """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by([(column, "descending") for column in order]) if order else batch
-            codes = batch[key].dictionary_encode(null_encoding="encode").indices
-            yield batch.take(np.unique(codes, return_index=True)[1])
+def into_pages(batch: DataFrame) -> DataFrame:
+    """A batch of ``counted_sides`` as the ``entries`` that go on each ``page`` of a key's side."""
+    new = with_position(part(batch, "entries").distinct(), ["key", "is_question"], ["entry"], "place")
+    page = F.expr(f"(if(is_question, n_questions, n_answers) - 1 - place) DIV {PAGE_ENTRIES}").alias("page")
+    paged = skew_join(new, part(batch, "counts"), "key").groupBy("key", "is_question", page, "n_questions", "n_answers")
+    return paged.agg(F.collect_list("entry").alias("entries"))
+
 
-    return stream.mapInArrow(thin, stream.schema)
+def open_questions(pages: DataFrame) -> DataFrame:
+    """Keep both sides of every key, and give each batch the questions that it may change with all their answers.
+
+    New questions call up the answers of their key, and new answers call up both sides.
+    """
+    wanted = pages.selectExpr("key", "stack(2, false, n_answers, true, if(is_question, 0, n_questions))")
+    visits = wanted.toDF("key", "is_question", "n").where("n > 0")
+    visits = visits.selectExpr("key", "is_question", f"explode(sequence(0, (n - 1) DIV {PAGE_ENTRIES})) AS page")
+    stored = pages.unionByName(visits, allowMissingColumns=True).groupBy(visits.columns)
+    touched = stored.agg(F.flatten(F.collect_list("entries")).alias("entries"))
+    return touched.select("key.*", "is_question", F.inline("entries"))

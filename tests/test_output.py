@@ -34,7 +34,6 @@ def test_additions_survive_the_merging_of_their_folders(spark, tmp_path, monkeyp
     output = OutputFolder(spark, tmp_path)
     assert rows(output.read("log")) == [(0,), (0,), (1,), (1,), (1,)]
     assert rows(output.read("table")) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (None, 5)]
-    assert rows(output.read("table", only=frame_of(spark, key=[2, None, 9]))) == [(2, 2), (None, 5)]
     assert len(output.folders("table")) == 2
     on_disk = [str(folder) for table in ("table", "log") for folder in (tmp_path / table).iterdir()]
     assert sorted(output.folders("table") + output.folders("log") + output.unused_folders()) == sorted(on_disk)

@@ -1,21 +1,23 @@
 """Streams fed in shuffled pieces and stopped halfway must end where a single batch ends."""
 
+import os
 import re
 from datetime import datetime
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablemates.functions.fields import fields_as_text
 from tablemates.plans.events_sql import RSVP_WITHOUT_SURVEY
 from tablemates.plans.identity_sql import MATCHED_GUESTS
 from tablemates.plans.members_sql import MEMBER_STATUS_UPDATE
-from tablemates.session import session_settings
+from tablemates.scaling.lineage import materialize
 from tablemates.sources.output import OutputFolder
-from tablemates.streaming import final_state_sql, members, orders, responses
+from tablemates.streaming import final_state_sql, members, orders, responses, runner, state, state_tables
 from tablemates.streaming.runner import StreamPace
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, frame_of, rows, stopped_before_commit, write_rows
+from tests.support import assert_same_rows, rows, stopped_before_commit, write_rows
 
 STREAMED = ("ticket_orders", "survey_responses", "status_updates", "guest_rows")
 
@@ -106,22 +108,86 @@ def test_a_repeat_counts_once_after_a_restart_whatever_the_clock_says(spark, tmp
     assert rows(counted.select("n_orders", "n_tickets")) == [(2, 8)]
 
 
-def rows_scanned(frame) -> int:
-    frame.collect()
-    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
-
-
-def test_a_small_batch_reads_only_the_pages_that_it_touches(spark, tmp_path):
-    output, visit = OutputFolder(spark, tmp_path), ["event_id", "member_id"]
-    for first in range(0, 900_000, 300_000):
-        with output.commit() as commit:
-            history = spark.range(first, first + 300_000).selectExpr("id div 900 AS event_id", "id % 900 AS member_id")
-            commit.append("signins", history.repartition(3), filed_by=visit)
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = output.read("signins", only=frame_of(spark, event_id=[500] * 900, member_id=range(900)))
-        assert found.count() == 900 and rows_scanned(found) <= 40_000
+def spoil(files) -> None:
+    """Corrupt files on purpose but keep their size and time, so that any attempt to read them fails."""
+    for file in files:
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def subscriber(number: int, address: str | None = None, **fields: str) -> dict:
+    """A made-up member."""
+    address = address or f"p{number}@example.com"
+    return {"id": f"id-{number:x}", "email_address": address, "status": "subscribed", "merge_fields": fields}
+
+
+def test_a_thousand_text_keys_fetch_a_thousand_records_and_read_no_stored_row(spark, tmp_path, monkeypatch):
+    def deliver(name: str, numbers: range) -> None:
+        request = {"status": "yes", "requested_at": datetime(2023, 1, 1)}
+        updates = [request | {"update_id": n, "member_id": subscriber(n)["id"]} for n in numbers]
+        write_rows(tmp_path / "status_updates.parquet" / name, "status_updates", updates)
+
+    write_rows(tmp_path / "list_members.parquet", "list_members", [subscriber(n, FNAME="A") for n in range(100_000)])
+    deliver("0.parquet", range(1, 2))
+    members.stream_status_updates(spark, tmp_path, tmp_path / "out")
+    spoil([tmp_path / "list_members.parquet", *(tmp_path / "out").rglob("part-*.parquet")])
+
+    batches = []
+    monkeypatch.setattr(runner, "materialize", lambda batch: batches.append(materialize(batch)) or batches[-1])
+    deliver("1.parquet", range(0, 100_000, 100))
+    members.stream_status_updates(spark, tmp_path, tmp_path / "out")
+    assert [runner.part(batch, "records").where("key IS NOT NULL").count() for batch in batches] == [1000]
+    written = spark.read.parquet(OutputFolder(spark, tmp_path / "out").folders("members")[-1])
+    assert rows(written.groupBy(fields_as_text()).count()) == [("FNAME=A|TOPICSSURV=yes", 1000)]
+
+
+def test_a_member_who_returns_under_another_address_is_known_without_reading_any_table(spark, tmp_path):
+    write_rows(tmp_path / "list_members.parquet", "list_members", [subscriber(1, EMAIL2="b@example.com")])
+    for number, address in enumerate(["P1@example.com", "b@example.com"]):
+        signin = {"guest_id": number, "event_id": 7, "list_kind": "door", "email_address": address}
+        write_rows(tmp_path / "guest_rows.parquet" / f"{number}.parquet", "guest_rows", [signin])
+        members.stream_door_checkins(spark, tmp_path, tmp_path / "out")
+        newest = spark.read.parquet(OutputFolder(spark, tmp_path / "out").folders("head_counts")[-1])
+        assert rows(newest) == [(7, number + 1, 1, 0, 0, None)]
+        spoil([tmp_path / "list_members.parquet", *(tmp_path / "out").rglob("part-*.parquet")])
+
+
+def test_a_restart_takes_up_a_changed_list_and_still_reminds_nobody_twice(spark, tmp_path):
+    def run(number: int, listed: list[dict], buyers: str) -> list[tuple]:
+        lines = [{"product_title": "SUN, DEC 17TH - Summit - General"}]
+        placed = [{"order_id": 100 * number + ord(b), "customer": {"email_address": b}, "lines": lines} for b in buyers]
+        write_rows(tmp_path / "list_members.parquet", "list_members", listed)
+        write_rows(tmp_path / "ticket_orders.parquet" / f"{number}.parquet", "ticket_orders", placed)
+        outbox = orders.stream_rsvp_reminders(spark, tmp_path, tmp_path / "out")
+        return rows(outbox.select("member_id", "email_address"))
+
+    event = {"event_id": 1, "event_date": "2023-12-17", "event_name": "Summit"}
+    write_rows(tmp_path / "event_calendar.parquet", "event_calendar", [event])
+    assert run(0, [subscriber(1, "a"), subscriber(2, "b")], buyers="a") == [("id-1", "a")]
+    # The first member has moved, the second has answered the survey, and the third is new.
+    changed = [subscriber(1, "z"), subscriber(2, "b", TOPICSSURV="yes"), subscriber(3, "c")]
+    assert run(1, changed, buyers="zbc") == [("id-1", "a"), ("id-3", "c")]
+
+
+def test_hot_keys_are_kept_in_pages_and_in_a_side_table(run_in_pieces, awkward, spark, monkeypatch):
+    monkeypatch.setattr(state, "PAGE_ENTRIES", 2)
+    monkeypatch.setattr(state_tables, "MAX_ROWS_PER_KEY", 1)
+    followups, output = run_in_pieces(orders.stream_order_survey_followup)
+    assert_same_rows(followups, awkward.sql(final_state_sql.ORDER_FOLLOWUPS))
+    pages = spark.read.parquet(f"{output.path}/_relay/ready/*").groupBy("key", "is_question", "page")
+    assert rows(pages.agg(F.sum(F.size("entries")).alias("n")).agg(F.max("n"), F.max("page") > 2)) == [(2, True)]
+    assert_same_rows(orders.stream_rsvp_reminders(spark, awkward.path), awkward.sql(final_state_sql.REMINDER_OUTBOX))
+
+
+def test_a_job_that_keeps_running_fails_when_its_first_stream_does(spark, awkward, tmp_path, monkeypatch):
+    def refuse(*arguments):
+        raise OSError("broken on purpose")
+
+    monkeypatch.setattr(runner.files, "move_into_place", refuse)
+    with pytest.raises(Exception, match="broken on purpose"):
+        responses.stream_topic_counts(spark, awkward.path, tmp_path, StreamPace(interval="1 second"))
+    assert not spark.streams.active
 
 
 def test_a_stream_without_input_gives_an_empty_table(spark, tmp_path):
