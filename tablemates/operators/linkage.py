@@ -13,6 +13,8 @@ from tablemates.scaling.lineage import materialize, write_scratch_table
 LEGAL_SUFFIX = r", inc\.\z"
 # Shorter company names that differ by one letter are usually different companies.
 MIN_TYPO_LENGTH = 8
+# Of several records, the one that sorts first by this is kept.
+RECORD_RANK = "struct(status != 'subscribed', TIMESTAMP_NTZ '1970-01-01' - last_changed, id)"
 
 
 def near_name_matches(guests: DataFrame, master: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -25,30 +27,26 @@ def near_name_matches(guests: DataFrame, master: DataFrame, max_edits: int = 2)
     return skew_join(guest_names, proposals, "guest_name").select("guest_id", "member_id", "edit_distance")
 
 
+def record_addresses() -> list[Column]:
+    """A member record's primary and second address in lower case; null where it is no address."""
+    typed = F.col("email_address"), field_value(FIELD_TAGS["email_address_2"])
+    return [F.when(text.contains("@"), F.lower(text)) for text in typed]
+
+
 def cluster_member_records(members: DataFrame) -> DataFrame:
     """Group the records that a chain of shared addresses connects, and name the one to keep.
 
     That is a subscribed record if there is one, then the one changed last, then the smallest id.
     """
-
-    def address(text: Column) -> Column:
-        return F.when(text.contains("@"), F.lower(text))
-
-    records = members.select(
-        "id",
-        "status",
-        "last_changed",
-        address(F.col("email_address")).alias("a"),
-        address(field_value(FIELD_TAGS["email_address_2"])).alias("b"),
-    )
+    primary, second = record_addresses()
+    records = members.select("id", "status", "last_changed", primary.alias("a"), second.alias("b"))
     linked = with_component(records, F.coalesce("a", "b"), records.select("a", "b"), "component")
-    preference = "struct(status != 'subscribed', TIMESTAMP_NTZ '1970-01-01' - last_changed, id)"
     return with_group_totals(
         linked.withColumn("without_address", F.expr("if(component IS NULL, id, NULL)")),
         ["component", "without_address"],
         F.min("id").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
-        F.expr(f"min_by(id, {preference}) AS keep_id"),
+        F.expr(f"min_by(id, {RECORD_RANK}) AS keep_id"),
     ).selectExpr("id AS member_id", "cluster_id", "cluster_size", "keep_id")
 
 

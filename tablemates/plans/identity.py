@@ -3,12 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablemates.operators import flags, identity, linkage
+from tablemates.functions.fields import fields_as_text
+from tablemates.operators import flags, identity, linkage, tidying
 from tablemates.operators.members import member_profiles, subscriber_profiles
 from tablemates.operators.orders import distinct_orders
-from tablemates.operators.members import member_profiles
 from tablemates.operators.people import guests_once, link_people
 from tablemates.plans.inputs import read_resolved_guests, read_subscribers, read_tier_matches
 from tablemates.scaling.lineage import materialize
@@ -84,6 +85,33 @@ def member_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.cluster_member_records(read_table(spark, data_dir, "list_members"))
 
 
+def master_list_tidy_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge each person's duplicate member records into one, and flag the doubtful cases.
+
+    One commit holds the tidy ``members`` in the list's own columns, ``old_records`` with every id, its addresses
+    and its status beside the member that it now belongs to, the members that ``needs_review``, and the
+    subscribers' ``duplicate_keys``, whose ``stage`` is before or after tidying.
+    """
+    members = read_table(spark, data_dir, "list_members")
+    records = materialize(tidying.assign_records(members))
+    merged = materialize(tidying.merge_records(records))
+    before, after = (
+        identity.duplicate_keys(subscriber_profiles(rows)).select(F.lit(stage).alias("stage"), "*")
+        for stage, rows in (("before", members), ("after", merged))
+    )
+    is_doubtful = F.expr("statuses_differ OR cluster_is_split")
+    OutputFolder(spark, output_dir, "master_list_tidy_run").publish(
+        members=merged.select(members.columns),
+        old_records=records.selectExpr("id AS old_id", "addresses", "status", "member_id"),
+        needs_review=merged.where(is_doubtful).select("id", "cluster_id", "statuses_differ", "cluster_is_split"),
+        duplicate_keys=before.union(after),
+    )
+    described = merged.withColumns({"all_fields": fields_as_text(), "needs_review": is_doubtful})
+    listed = described.withColumnRenamed("id", "member_id").join(tidying.list_aliases(records), "member_id")
+    kept = "member_id", "email_address", "status", "all_fields", "joined_at"
+    return listed.select(*kept, "n_records", "merged_ids", "addresses", "needs_review")
+
+
 def person_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Link all guest rows and member records into people, so that each person counts once.
 

@@ -102,3 +102,32 @@ SELECT id AS member_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS c
        first(id) OVER (PARTITION BY cluster_id ORDER BY status != 'subscribed', last_changed DESC, id) AS keep_id
 FROM list_members JOIN (SELECT id, min(origin) AS cluster_id FROM reached GROUP BY id) USING (id)
 """
+
+MASTER_LIST_TIDY_RUN = f"""
+WITH records AS (
+    SELECT *, row_number() OVER best_first AS rank, first(id) OVER best_first AS kept_id
+    FROM (
+        SELECT m.*, cluster_id, lower(merge_fields['FNAME']) AS first_name, lower(merge_fields['LNAME']) AS last_name,
+               if(first_name != '' AND last_name != '', NULL, id) AS alone
+        FROM list_members m JOIN ({MEMBER_IDENTITY_CLUSTERS}) ON member_id = id
+    )
+    WINDOW best_first AS (
+        PARTITION BY cluster_id, first_name, last_name, alone ORDER BY status != 'subscribed', last_changed DESC, id
+    )
+), fields AS (
+    SELECT kept_id, tag, CASE WHEN tag = 'TOPICSSURV' AND bool_or(value = 'yes') THEN 'yes'
+        ELSE coalesce(first(value ORDER BY rank) FILTER (value != ''), first(value ORDER BY rank)) END AS merged
+    FROM (SELECT *, unnest(map_keys(merge_fields)) AS tag, unnest(map_values(merge_fields)) AS value FROM records)
+    GROUP BY kept_id, tag
+), texts AS (
+    SELECT kept_id, string_agg(tag || coalesce('=' || merged, ''), '|' ORDER BY tag) AS text FROM fields GROUP BY ALL
+)
+SELECT kept_id AS member_id, first(email_address ORDER BY rank) AS email_address, first(status ORDER BY rank) AS status,
+       coalesce(text, '') AS all_fields, min(joined_at) AS joined_at, count(*) AS n_records,
+       string_agg(id, '|' ORDER BY id) AS merged_ids,
+       coalesce(array_to_string(list_sort(list_distinct([
+           lower(address) FOR address IN flatten(list([email_address, merge_fields['EMAIL2']])) IF '@' IN address
+       ])), '|'), '') AS addresses,
+       count(DISTINCT status) > 1 OR count(*) OVER (PARTITION BY cluster_id) > 1 AS needs_review
+FROM records LEFT JOIN texts USING (kept_id) GROUP BY kept_id, cluster_id, text
+"""

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tablemates.functions.fields import FIELD_TAGS, field_value
 from tablemates.operators import validation
 from tablemates.operators.identity import count_tiers, resolve_members
+from tablemates.operators.ledger import attendance_ledger, count_entries, gather_entries, with_person_keys
 from tablemates.operators.members import subscriber_profiles
 from tablemates.operators.merges import merge_members, merge_orders
 from tablemates.operators.orders import line_summary, link_orders
 from tablemates.operators.rosters import build_roster, roster_changes
-from tablemates.plans.inputs import read_events, read_interests, read_subscribers
+from tablemates.plans.inputs import read_dated_lines, read_events, read_subscribers
 from tablemates.scaling.lineage import materialize
 from tablemates.session import session_settings
 from tablemates.sources.output import Commit, OutputFolder
@@ -127,6 +128,27 @@ def sheet_match_report(
     return sheets.select("sheet_id", "event_id").join(counts, "sheet_id", "left").fillna(0, counts.columns[1:])
 
 
+def attendance_ledger_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sheets_dir: str | None = None
+) -> DataFrame:
+    """Join tickets, outside lists, sheets, sign-ins and seats into one ledger of who was expected and who came.
+
+    One commit holds the ``ledger``, the entries ``set_aside`` because they name neither a member nor an address, the
+    ``entry_counts`` by source and match tier, and in ``quarantine`` the sheets and records that cannot be read.
+    """
+    sheet_guests, rejects = _split_rejects(materialize(parse_sheets(_read_sheets(spark, data_dir, sheets_dir))))
+    guests, attendees = (read_table(spark, data_dir, name) for name in ("guest_rows", "attendees"))
+    entries = gather_entries(read_dated_lines(spark, data_dir), guests, sheet_guests, attendees)
+    entries = materialize(with_person_keys(entries, read_subscribers(spark, data_dir)))
+    output = OutputFolder(spark, output_dir, "attendance_ledger_run").publish(
+        ledger=attendance_ledger(entries, read_events(spark, data_dir)),
+        set_aside=entries.where("person_key IS NULL").drop("member_id", "person_key"),
+        entry_counts=count_entries(entries),
+        quarantine=rejects,
+    )
+    return output.read("ledger")
+
+
 def input_validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count, per rule that the jobs depend on, the items that break it, and write them to ``failures``.
 

@@ -1,8 +1,16 @@
 """The results of the page loaders, the merges and the input checks, stated in DuckDB's SQL."""
 
 from tablemates.plans.events_sql import EVENT_ROSTER
+from tablemates.plans.identity_sql import MATCHED_OUTSIDERS
 from tablemates.plans.members_sql import MEMBER_FIELDS
-from tablemates.plans.orders_sql import DISTINCT_ORDERS, LABELLED_EVENTS, LINE_SUMMARY, ORDER_LINES, ORDER_SCAN
+from tablemates.plans.orders_sql import (
+    DATED_LINES,
+    DISTINCT_ORDERS,
+    LABELLED_EVENTS,
+    LINE_SUMMARY,
+    ORDER_LINES,
+    ORDER_SCAN,
+)
 from tablemates.plans.responses_sql import RESPONSES
 
 
@@ -118,3 +126,52 @@ UNION ALL SELECT 'file_role', count(*), count(*) FILTER (access_role NOT IN ('wr
 UNION ALL SELECT 'member_tags', (SELECT count(*) FROM list_members), count(DISTINCT id)
           FROM ({MEMBER_FIELDS}) ANTI JOIN field_catalog USING (tag)
 """
+
+SHEET_GUESTS = r"""
+WITH records AS (
+    SELECT sheet_id, event_id, unnest(found) AS record, generate_subscripts(found, 1) AS record_no
+    FROM (
+        SELECT *, regexp_replace(csv_text, '^\x{FEFF}', '') || chr(10) AS text,
+               regexp_extract_all(text, '((?:"[^"]*"|[^"\n])*?)\r?\n', 1) AS found
+        FROM sheet_files
+    )
+    WHERE regexp_full_match(text, '(?:(?:(?:"[^"]*")+|[^",\n]*)(?:,|\r?\n))*')
+), split AS (
+    SELECT *, [
+        if(cell[1] = '"', replace(cell[2:-2], '""', '"'), cell)
+        FOR cell IN regexp_extract_all(record || ',', '((?:"[^"]*"|[^",])*),', 1)
+    ] AS cells, first(cells) OVER (PARTITION BY sheet_id ORDER BY record_no) AS header
+    FROM records
+)
+SELECT event_id, cells[list_position(header, 'Email Address')] AS email_address,
+       cells[list_position(header, 'First Name')] AS first_name, cells[list_position(header, 'Last Name')] AS last_name
+FROM split
+WHERE record_no > 1 AND 'Email Address' IN header AND len(cells) <= len(header) AND array_to_string(cells, '') != ''
+"""
+
+MATCHED_ENTRIES = f"""
+WITH outsiders AS (
+    SELECT 'ticket' AS kind, event_id, buyer AS email_address, '' AS first_name, '' AS last_name, order_id
+    FROM ({DATED_LINES})
+    UNION ALL SELECT if(list_kind = 'door', 'signin', 'listing'), event_id, email_address, first_name, last_name, NULL
+    FROM guest_rows
+    UNION ALL SELECT 'listing', *, NULL FROM ({SHEET_GUESTS})
+    UNION ALL SELECT 'seat', event_id, email_address, first_name, last_name, NULL FROM attendees
+)
+SELECT *, coalesce('member:' || member_id, if('@' IN email_address, 'email:' || lower(email_address), NULL)) person_key
+FROM ({MATCHED_OUTSIDERS})
+"""
+
+ATTENDANCE_LEDGER_RUN = f"""
+WITH tallies AS (
+    SELECT event_id, person_key, member_id, count(DISTINCT order_id) AS n_orders,
+           count(*) FILTER (kind = 'listing') AS n_listings, count(*) FILTER (kind = 'signin') AS n_signins,
+           count(*) FILTER (kind = 'seat') AS n_seats, n_signins + n_seats > 0 AS came
+    FROM ({MATCHED_ENTRIES}) WHERE person_key IS NOT NULL GROUP BY event_id, person_key, member_id
+)
+SELECT tallies.* EXCLUDE (came),
+       if(came, if(n_orders + n_listings > 0, 'attended', 'walk_in'), if(n_orders > 0, 'no_show', 'listed')) AS outcome,
+       if(came AND event_day IS NOT NULL,
+          row_number() OVER (PARTITION BY person_key, came ORDER BY event_day NULLS LAST, event_id), NULL)::INT visit_no
+FROM tallies LEFT JOIN ({LABELLED_EVENTS}) USING (event_id)
+"""

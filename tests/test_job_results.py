@@ -39,14 +39,17 @@ MAIN_JOBS = [
 ]
 # The jobs that take another path once a group is too large for one task.
 SIZE_AWARE_JOBS = [
+    "attendance_ledger_run",
     "balanced_groups",
     "choose_group_count",
     "company_one_hot",
     "company_spectral_labels",
+    "contact_circles",
     "discussion_groups",
     "feature_matrix",
     "interest_segments",
     "interests_as_of_event",
+    "pca_coordinates",
     "similar_attendees",
     "split_groups",
     "split_until_fits",

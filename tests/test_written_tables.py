@@ -5,10 +5,12 @@ from collections import Counter
 from tablemates.plans import access, events, identity, ingest, predictions
 from tablemates.plans.events_sql import EVENT_ROSTER, RSVP_WITHOUT_SURVEY
 from tablemates.plans.identity_sql import DUPLICATE_KEY_AUDIT
+from tablemates.plans.ingest_sql import MATCHED_ENTRIES
 from tablemates.plans.orders_sql import LABELLED_EVENTS, ORDER_LINES
 from tablemates.plans.responses_sql import CURRENT_RESPONSES
 from tablemates.sources.output import OutputFolder
-from tests.support import assert_same_rows, rows
+from tablemates.sources.tables import read_table
+from tests.support import assert_same_rows, rows, stopped_before_commit
 
 UNDATED_EVENTS = f"SELECT event_id FROM ({LABELLED_EVENTS}) WHERE event_day IS NULL"
 
@@ -59,3 +61,33 @@ def test_the_preparation_run_writes_rosters_reminders_and_rejects(spark, awkward
     assert_same_rows(output.read("reminders").select("event_id", "member_id"), owing)
     unreadable = f"{UNDATED_EVENTS} UNION ALL SELECT order_id || '/' || line_no FROM ({ORDER_LINES}) WHERE NOT is_valid"
     assert_same_rows(output.read("quarantine").select("item_id"), awkward.sql(unreadable))
+
+
+def test_every_entry_is_in_the_ledger_or_set_aside_and_a_stopped_rerun_changes_nothing(spark, awkward, tmp_path):
+    ledger = rows(ingest.attendance_ledger_run(spark, awkward.path, tmp_path))
+    with stopped_before_commit():
+        ingest.attendance_ledger_run(spark, awkward.path, tmp_path)
+    output = OutputFolder(spark, tmp_path)
+    assert rows(output.read("ledger")) == ledger
+    nameless = awkward.sql(f"SELECT kind, event_id FROM ({MATCHED_ENTRIES}) WHERE person_key IS NULL")
+    assert_same_rows(output.read("set_aside").select("kind", "event_id"), nameless)
+    by_tier = awkward.sql(f"SELECT kind, match_tier, count(*) FROM ({MATCHED_ENTRIES}) GROUP BY ALL")
+    assert_same_rows(output.read("entry_counts").groupBy("kind", "match_tier").sum("n_entries"), by_tier)
+    assert len(rows(output.read("set_aside").select("source").distinct())) == 4
+    assert {("broken_quoting",), ("too_many_cells",)} <= set(rows(output.read("quarantine").select("reason")))
+
+
+def test_a_tidy_list_keeps_old_ids_findable_and_has_nothing_left_to_merge(spark, awkward, tmp_path):
+    tidy = identity.master_list_tidy_run(spark, awkward.path, tmp_path / "out").collect()
+    output, members = OutputFolder(spark, tmp_path / "out"), read_table(spark, awkward.path, "list_members")
+    assert output.read("members").dtypes == members.dtypes and len(tidy) < members.count()
+    old_ids = [(old_id, row.member_id) for row in tidy for old_id in row.merged_ids.split("|")]
+    assert_same_rows(output.read("old_records").select("old_id", "member_id"), old_ids)
+    assert_same_rows(output.read("needs_review").select("id"), [(row.member_id,) for row in tidy if row.needs_review])
+    duplicates = output.read("duplicate_keys")
+    assert_same_rows(duplicates.where("stage = 'before'").drop("stage"), awkward.sql(DUPLICATE_KEY_AUDIT))
+
+    output.read("members").write.parquet(str(tmp_path / "list_members.parquet"))
+    assert_same_rows(duplicates.where("stage = 'after'").drop("stage"), identity.duplicate_key_audit(spark, tmp_path))
+    again = identity.master_list_tidy_run(spark, tmp_path).select("member_id", "all_fields", "n_records")
+    assert_same_rows(again, [(row.member_id, row.all_fields, 1) for row in tidy])
