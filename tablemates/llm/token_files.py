@@ -20,7 +20,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -61,7 +61,8 @@ def write_token_files(
     if files.exists(spark, f"{path}/manifest"):
         raise FileExistsError(f"{path} already holds a corpus")
     id_bytes = 2 if max(IdEncoder(definition).highest_id, end_id) < 2**16 else 4
-    write = partial(_write_shards, _uri(spark, path), definition, end_id, id_bytes, shard_tokens)
+    tokenizer = spark.sparkContext.broadcast({"definition": definition})
+    write = partial(_write_shards, _uri(spark, path), tokenizer, end_id, id_bytes, shard_tokens)
     # The text and the source partition part the rows of one id, so that no id is a hot key.
     order = F.asc_nulls_last("doc_id"), "text_key", "origin"
     ties = text_key().alias("text_key"), F.spark_partition_id().alias("origin")
@@ -132,21 +133,28 @@ def _uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
+def _encoder(tokenizer: Broadcast) -> IdEncoder:
+    """A Python worker keeps its copy of a broadcast between tasks, and with it the words that it has encoded."""
+    kept = tokenizer.value
+    if "encoder" not in kept:
+        kept["encoder"] = IdEncoder(kept["definition"])
+    return kept["encoder"]
+
+
 def _write_shards(
-    folder: str, definition: str, end_id: int, id_bytes: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
+    folder: str, tokenizer: Broadcast, end_id: int, id_bytes: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Stream a partition's ids to its shards, whose names sort in the order of their documents."""
     system, root = FileSystem.from_uri(folder)
-    slice_bytes, encode = min(5 * _SLICE_BYTES // 4, shard_tokens), None
+    slice_bytes = min(5 * _SLICE_BYTES // 4, shard_tokens)
     runs = (batch[rows] for batch in batches for rows in slices(batch["text"], slice_bytes))
     for number, first_run in enumerate(runs):
-        encode = encode or IdEncoder(definition)
         name = f"{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex[:8]}"
         doc_ids, lengths = [], np.empty(0, np.int64)
         system.create_dir(root)
         with system.open_output_stream(f"{root}/{name}.ids") as stream:
             for run in chain([first_run], runs):
-                ids, offsets = padded(*encode(run["text"]), [], [end_id])
+                ids, offsets = padded(*_encoder(tokenizer)(run["text"]), [], [end_id])
                 stream.write(ids.astype(f"<u{id_bytes}").tobytes())
                 doc_ids += run["doc_id"].drop_null().to_pylist()
                 lengths = np.append(lengths, np.diff(offsets))

@@ -1,4 +1,4 @@
-"""Texts as the ids of a ``tokenizers`` file, with each distinct word of a task encoded only once."""
+"""Texts as the ids of a ``tokenizers`` file, with each distinct word encoded only once."""
 
 import json
 import os
@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tablemates.llm.batches import Flat, flat, utf8_bytes
+from tablemates.llm.batches import Flat, as_lists, flat, offsets_of, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# A task stops remembering further words once they and their ids take this much.
+# An encoder stops remembering further words once they and their ids take this much.
 MEMO_BYTES = 48 << 20
 # In UTF-8, every white space beyond ASCII starts with one of these bytes.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -47,11 +48,11 @@ class IdEncoder:
         self._is_letter, self._ends_word = _byte_set(string.ascii_letters.encode()), _byte_set(WORD_ENDINGS)
         self._may_cut = _splits_at_words(settings)
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
-
-    @property
-    def highest_id(self) -> int:
-        """The highest id of the vocabulary."""
-        return max(self._tokenizer.get_vocab().values())
+        # A byte-level piece is written with one character per byte; an added token is written as it reads.
+        lengths = {number: len(piece) for piece, number in self._tokenizer.get_vocab().items()}
+        lengths |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+        self._id_bytes = np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+        self.highest_id = max(lengths)
 
     def __call__(self, texts: pa.Array) -> Flat:
         """The ids of texts without nulls."""
@@ -73,24 +74,49 @@ class IdEncoder:
         return np.flatnonzero(is_cut)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = (self._encode(new[first : first + _WORDS_AT_ONCE]) for first in range(0, len(new), _WORDS_AT_ONCE))
-        ids = pa.concat_arrays([self._ids, *encoded])
-        if self._words.nbytes + new.nbytes + ids.nbytes <= MEMO_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        seen_as, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[seen_as.drop_null().to_numpy()] = pc.indices_nonzero(seen_as.is_valid())
+        new = np.flatnonzero(places < 0)
+        stands_alone = self._stand_alone(words.take(new))
+        groups = {self._encode_joined: new[stands_alone], self._encode_each: new[~stands_alone]}
+        new = np.concatenate([*groups.values()])
+        places[new] = len(self._words) + np.arange(len(new))
+        encoded = (
+            encode(words.take(own[first : first + _WORDS_AT_ONCE]))
+            for encode, own in groups.items()
+            for first in range(0, len(own), _WORDS_AT_ONCE)
+        )
+        known, ids = pa.concat_arrays([self._words, words.take(new)]), pa.concat_arrays([self._ids, *encoded])
+        if known.nbytes + ids.nbytes <= MEMO_BYTES:
+            self._words, self._ids = known, ids
         return ids.take(places)
 
-    def _encode(self, words: pa.Array) -> pa.Array:
+    def _stand_alone(self, words: pa.Array) -> np.ndarray:
+        """Which words start a new piece whatever stands before them."""
+        data, bounds = utf8_bytes(words)
+        first, second = data[bounds[:-1]], data[np.minimum(bounds[:-1] + 1, len(data) - 1)]
+        return self._may_cut & (np.diff(bounds) > 1) & (first == ord(" ")) & self._starts_word[second]
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """One call for all, which is a third cheaper. The bytes that the ids spell show where each word ends."""
+        ids = self._encode_each(pa.array([utf8_bytes(words)[0].tobytes().decode()])).flatten().to_numpy()
+        return as_lists(ids, np.searchsorted(offsets_of(self._id_bytes[ids]), offsets_of(pc.binary_length(words))))
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(words.to_numpy(False).tolist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], self._ids.type)
 
 
 def _splits_at_words(settings: dict) -> bool:
-    """Whether nothing but the byte-level pre-tokenizer decides where the tokenizer's pieces may lie."""
-    splitter = settings["pre_tokenizer"] or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    """Whether the pieces spell every byte, and only the byte-level pre-tokenizer decides where they may lie."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    is_plain = (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and model.get("type") == "BPE"
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+    )
     cut_bytes = set(b" " + WORD_ENDINGS)
     reaches_over_a_cut = any(
         token["lstrip"] or token["rstrip"] or token["single_word"] or cut_bytes & set(token["content"].encode())
