@@ -1,145 +1,137 @@
-"""Bands of short stretches at content-defined anchors, which near copies share however far edits shift them.
+"""Shared random walks that start at content-defined anchors, which near copies keep however far edits shift them.
 
-A text is cut into three parts. The stretches of a part are hashed onto a ring, and an anchor is the first
-stretch after a fixed point of that ring. Two parts have the same anchor about as often as their stretches
-overlap, wherever these stand. A band joins one anchor of each part, so a common header, footer or quoted
-line makes no band by itself. Longer texts have longer stretches and more bands.
+A walk from the start of a text needs about d * d steps to get back in line after a shift of d characters, so it
+connects only close copies. Here a text is cut into three parts, and short walks start all over each part: its
+places are hashed onto a ring by the characters there, and a walk starts at the first place after each of some
+fixed points. What such a walk writes is one sample of the text's sketch. A band joins one sample of each part, so
+a common header or footer makes no band by itself. Longer texts have longer walks, more samples and more bands.
+
+Changes at every few characters throw every such walk out of line. Copies that differ by substitutions alone
+therefore also meet in a sketch of the walk that never waits, whose output is the text itself.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache, partial
+from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tablemates.llm.batches import as_lists, code_points, in_slices, offsets_of, run_starts, scramble, slices
-from tablemates.llm.sieve import collect_sieve, may_hold
-from tablemates.scaling.lineage import Scratch
-from tablemates.scaling.tasks import in_tasks
-from tablemates.session import shuffle_partitions
+from tablemates.llm.batches import Flat, offsets_of, scramble
 
 PARTS = 3
-# There are so many bands that about this share of pairs has none in common if all allowed edits fall at random.
-MISS_AT_THE_BOUND = 0.01
-BANDS_PER_SHARD = 2_500_000
-_SLICE_BYTES = 1 << 17
-_NO_STRETCH = np.uint32(0xFFFFFFFF)
+# The scale of the walk that never waits. Any other scale is the number of bits in a text's length.
+STRAIGHT = 0
+# If all allowed edits fall at random, a pair has about this many samples of each part and this many bands in common.
+SHARED_SAMPLES, SHARED_BANDS = 15, 8
+_STRAIGHT_CHARS, _CHARS_AT_ONCE = 5, 1 << 16
+_MIXER, _NO_PLACE = np.uint32(0x9E3779B1), np.iinfo(np.uint64).max
 
 
 @dataclass(frozen=True)
-class AnchorBands:
-    """The bands for pairs within ``max_edit_share`` of the longer text's length."""
+class AnchoredWalks:
+    """The sketches and bands for pairs within ``max_edit_share`` of the longer text's length."""
 
     max_edit_share: float
+    _dealt: dict[int, np.ndarray] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def anchor_chars(self, scale: int) -> int:
+        """The characters that decide where a walk starts."""
+        return max(round(0.6 * self.reach(scale)), 1)
+
+    def reach(self, scale: int) -> float:
+        """The characters behind a sample, on average. Many edits leave only short stretches whole."""
+        damage = max(10 * self.max_edit_share, 1)
+        return max(_STRAIGHT_CHARS // damage if scale == STRAIGHT else 1.2 * (scale - 2) / damage, 1)
 
-    def width(self, scale: int) -> int:
-        """The characters in a stretch, for lengths of ``scale`` bits. Many edits leave only short stretches whole."""
-        return max(round((scale - 2) / max(10 * self.max_edit_share, 1)), 1)
+    def agreement(self, scale: int) -> float:
+        """The chance that a sample survives all allowed edits: that its anchor does, and then the rest of its walk."""
+        anchor_survives = 1 if scale == STRAIGHT else math.exp(-self.max_edit_share * self.anchor_chars(scale))
+        return math.exp(-self.max_edit_share * self.reach(scale)) / (2 - anchor_survives)
 
-    def count(self, scale: int) -> int:
-        """The number of bands for lengths of ``scale`` bits."""
-        intact = math.exp(-self.max_edit_share * self.width(scale))
-        return math.ceil(-math.log(MISS_AT_THE_BOUND) / (intact / (2 - intact)) ** PARTS)
+    def n_samples(self, scale: int) -> int:
+        """The samples of each part."""
+        return math.ceil(SHARED_SAMPLES / self.agreement(scale))
 
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bands of texts without nulls, and the row of each.
+    def n_bands(self, scale: int) -> int:
+        """The bands of a sketch."""
+        return math.ceil(SHARED_BANDS / self.agreement(scale) ** PARTS)
 
-        A pair meets at the scale of its shorter text, so a text has bands at the scales of all its shorter partners.
+    def sketches(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each scale, the rows of the texts that have a sketch at it, and their samples by part.
+
+        A pair meets at the scale of its shorter text, so a text is sketched at the scales of all its shorter partners.
+        Texts too short for a single edit link only to their exact copies.
         """
-        lengths = pc.utf8_length(texts).to_numpy()
+        lengths = np.diff(offsets)
         lowest, highest = np.frexp([lengths - (self.max_edit_share * lengths).astype(int), lengths])[1]
-        bands, owners = [np.empty(0, np.uint64)], [np.empty(0, np.intp)]
+        if len(rows := np.flatnonzero(self.max_edit_share * lengths >= 1)):
+            yield STRAIGHT, rows, self._straight_samples(symbols, offsets[rows], lengths[rows])
         for scale in range(1, highest.max(initial=0) + 1):
-            # Texts too short for a single edit link only to their exact copies.
-            if self.max_edit_share * 2**scale >= 1:
-                rows = np.flatnonzero((lowest <= scale) & (scale <= highest))
-                chosen = texts.take(rows)
-                bands += [self._at_scale(chosen[run], scale).ravel() for run in slices(chosen, _SLICE_BYTES)]
-                owners.append(np.repeat(rows, self.count(scale)))
-        return np.concatenate(bands), np.concatenate(owners)
-
-    def _at_scale(self, texts: pa.Array, scale: int) -> np.ndarray:
-        anchors = _anchors(texts, self.width(scale), self.count(scale))
-        bands = np.arange(anchors.shape[1], dtype=np.uint64) << 40 | scale << 32
-        for part, points in enumerate(_dealt_points(anchors.shape[1])):
-            bands = (bands + anchors[part::PARTS].take(points, axis=1)) * np.uint64(0x9E3779B97F4A7C15)
-            bands ^= bands >> 32
-        return bands
-
-
-def repeated_bands(texts: DataFrame, lengths: DataFrame, scheme: AnchorBands) -> Column:
-    """An array with those bands of a row's ``text`` that another row of ``texts`` has too, and a few others.
-
-    ``lengths`` has each text's ``n_chars``. Bands travel to their shards in packed arrays, at most twice per slice
-    of texts, so a large group of copies makes no hot key.
-    """
-    scales = lengths.groupBy(F.length(F.bin("n_chars"))).count().collect()
-    n_bands = sum(scheme.count(scale) * n_texts for scale, n_texts in scales)
-    n_shards = max(shuffle_partitions(texts.sparkSession), math.ceil(n_bands / BANDS_PER_SHARD))
-    post = partial(_post, scheme=scheme, n_shards=n_shards)
-    posted = texts.select("text").mapInArrow(post, "shard long, tags binary")
-    with Scratch() as scratch:
-        repeats = scratch.write(in_tasks(posted, ["shard"]).applyInArrow(_repeats, "tag long"))
-        sieve = texts.sparkSession.sparkContext.broadcast(collect_sieve(repeats))
-
-    def sift(batch: pa.Array) -> pa.Array:
-        bands, owners = scheme.of(batch)
-        kept = np.flatnonzero(may_hold(sieve.value, scramble(_tags(bands, n_shards)).view(np.int64)))
-        kept = kept[np.argsort(owners[kept], kind="stable")]
-        return as_lists(bands[kept].view(np.int64), offsets_of(np.bincount(owners[kept], minlength=len(batch))))
-
-    return in_slices(F.col("text"), lambda: sift, "array<long>")
-
-
-def _anchors(texts: pa.Array, width: int, n_points: int) -> np.ndarray:
-    """A row per part of each text, with the hash of the first stretch after each point of the ring."""
-    characters, offsets = code_points(texts)
-    hashes = np.zeros(len(characters), np.uint32)
-    for shift in range(width):
-        hashes[: len(hashes) - shift] += characters[shift:]
-        hashes *= np.uint32(0x9E3779B1)
+            rows = np.flatnonzero((lowest <= scale) & (scale <= highest) & (self.max_edit_share * 2**scale >= 1))
+            for first in range(0, len(rows), at_once := max(_CHARS_AT_ONCE >> scale - 1, 1)):
+                run = rows[first : first + at_once]
+                texts = np.concatenate([symbols[offsets[row] : offsets[row + 1]] for row in run])
+                yield scale, run, self._walk((texts, offsets_of(lengths[run])), scale)
+
+    def bands(self, samples: np.ndarray, scale: int, chosen: slice = slice(None)) -> np.ndarray:
+        """For each sketch of one scale, a row with the 64-bit keys of its ``chosen`` bands."""
+        places = np.arange(samples[0].size, dtype=np.uint64).reshape(PARTS, -1) << 24 | scale << 16
+        hashes, dealt = scramble(places | samples), self._slots(scale)
+        return sum(hashes[:, part].take(slots[chosen], axis=1) for part, slots in enumerate(dealt))
+
+    def _slots(self, scale: int) -> np.ndarray:
+        """Which of its samples each part gives to each distinct band. Every sample serves about equally often."""
+        if scale not in self._dealt:
+            lots = scramble(np.arange(PARTS * self.n_bands(scale), dtype=np.uint64)).reshape(PARTS, -1)
+            slots = np.argsort(lots) % self.n_samples(scale)
+            firsts = np.unique(np.ravel_multi_index(slots, [self.n_samples(scale)] * PARTS), return_index=True)[1]
+            self._dealt[scale] = slots[:, np.sort(firsts)]
+        return self._dealt[scale]
+
+    def _walk(self, texts: Flat, scale: int) -> np.ndarray:
+        symbols, offsets = texts
+        cursors = _anchors(texts, self.anchor_chars(scale), self.n_samples(scale))
+        n_steps, last = round(2 * self.reach(scale) - 1), offsets[1:, None, None] - 1
+        coins = scramble(np.arange(n_steps * cursors[0].size, dtype=np.uint64)).astype(np.int16)
+        samples = np.zeros(cursors.shape, np.uint32)
+        for factors in coins.reshape(n_steps, PARTS, -1):
+            written = symbols.take(np.minimum(cursors, last))
+            samples = (samples + written.view(np.uint16)) * _MIXER
+            cursors += written * factors < 0
+        return (samples >> 16).astype(np.uint16)
+
+    def _straight_samples(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each sample reads characters from all over its part, at steps that depend only on the length."""
+        shape = int(self.reach(STRAIGHT)), PARTS, self.n_samples(STRAIGHT)
+        draws = scramble(np.arange(math.prod(shape), dtype=np.uint64)).reshape(shape) / 2.0**64
+        samples = lengths[:, None, None].astype(np.uint32) * _MIXER
+        for stretch, draw in enumerate(draws):
+            shares = (np.arange(PARTS)[:, None] + (stretch + draw) / len(draws)) / PARTS
+            steps = (lengths[:, None, None] * shares).astype(np.int64)
+            samples = (samples + symbols.take(starts[:, None, None] + steps).view(np.uint16)) * _MIXER
+        return (samples >> 16).astype(np.uint16)
+
+
+def _anchors(texts: Flat, width: int, n_points: int) -> np.ndarray:
+    """For each text, part and point of the ring, the first place after that point."""
+    symbols, offsets = texts
+    hashes, wide = np.zeros(len(symbols), np.uint32), symbols.view(np.uint16).astype(np.uint32)
+    for shift in range(min(width, len(wide))):
+        hashes[: len(hashes) - shift] += wide[shift:]
+        hashes *= _MIXER
     hashes ^= hashes >> 15
     hashes *= np.uint32(0x85EBCA6B)
-    hashes[offsets[1:, None] - np.arange(1, width)] = _NO_STRETCH
-    starts = offsets[:-1, None] + (np.diff(offsets)[:, None] - width + 1) * np.arange(PARTS) // PARTS
-    arcs = np.multiply(hashes, n_points, dtype=np.int64)
-    arcs >>= 32
+    # The places whose characters run on into the next text go to the very end of the ring.
+    hashes[np.maximum(offsets[1:, None] - np.arange(1, width), offsets[:-1, None])] = np.iinfo(np.uint32).max
+    starts = offsets[:-1, None] + np.maximum(np.diff(offsets) - width + 1, 0)[:, None] * np.arange(PARTS) // PARTS
+    places = hashes.astype(np.uint64)
+    arcs = (places * n_points >> 32).view(np.int64)
     arcs += np.repeat(np.arange(starts.size) * n_points, np.diff(starts.ravel(), append=offsets[-1]))
-    firsts = np.full((starts.size, n_points), _NO_STRETCH)
-    np.minimum.at(firsts.ravel(), arcs, hashes)
-    # A point whose own arc is empty takes the next stretch on the ring.
-    firsts = np.minimum.accumulate(firsts[:, ::-1], axis=1)
-    return np.where(firsts == _NO_STRETCH, firsts[:, -1:], firsts)
-
-
-@cache
-def _dealt_points(n_points: int) -> np.ndarray:
-    """The point that each part gives to each band. Neighbouring points often have one anchor, so they are shuffled."""
-    return np.argsort(scramble(np.arange(PARTS * n_points, dtype=np.uint64)).reshape(PARTS, n_points))
-
-
-def _tags(bands: np.ndarray, n_shards: int) -> np.ndarray:
-    """The high half of a band gives way to the shard that it picks, so that only the low half has to be sent."""
-    return ((bands >> 32) * n_shards >> 32) << 32 | bands & 0xFFFFFFFF
-
-
-def _post(batches: Iterator[pa.RecordBatch], scheme: AnchorBands, n_shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in slices(batch["text"]):
-            tags = np.sort(_tags(scheme.of(batch["text"][rows])[0], n_shards))
-            tags = np.delete(tags, np.flatnonzero(tags[2:] == tags[:-2]))
-            starts = run_starts(shards := (tags >> 32).astype(np.int64))
-            packed = [part.tobytes() for part in np.split(tags.astype(np.uint32), starts)[1:]]
-            yield pa.record_batch({"shard": shards[starts], "tags": pa.array(packed, pa.binary())})
-
-
-def _repeats(shard: pa.Table) -> pa.Table:
-    tags = np.sort(np.frombuffer(b"".join(shard["tags"].to_pylist()), np.uint32))
-    tags = tags[1:][tags[1:] == tags[:-1]]
-    tags = tags[run_starts(tags)].astype(np.uint64) | shard["shard"][0].as_py() << 32
-    return pa.table({"tag": scramble(tags).view(np.int64)})
+    places <<= 32
+    places |= np.arange(len(places), dtype=np.uint64)
+    firsts = np.full((*starts.shape, n_points), _NO_PLACE, np.uint64)
+    np.minimum.at(firsts.ravel(), arcs, places)
+    # A point whose own arc is empty takes the next place on the ring, and an empty part takes its start.
+    firsts = np.minimum.accumulate(firsts[..., ::-1], axis=2)
+    firsts = np.where(firsts == _NO_PLACE, firsts[..., -1:], firsts)
+    return np.where(firsts == _NO_PLACE, starts[..., None], firsts.astype(np.uint32))

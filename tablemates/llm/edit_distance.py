@@ -1,48 +1,90 @@
-"""An exact test of many pairs of texts against bounds on their edit distance."""
+"""An exact test of many pairs of texts against bounds on their edit distance.
+
+Most pairs are settled by a cheap bound: a greedy alignment shows that they are close, or their grams or
+segments show that they are not. Only the rest have their distance worked out.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable
+from functools import cached_property
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tablemates.llm.batches import code_points, offsets_of, owners_of, window_hashes
 
 # A segment has one character per bit of a machine word. Characters are folded into this many classes for it.
 _SEGMENT, _CLASSES = 64, 128
-# With fewer pairs than this, the lower bound costs more than it can save.
-_PAIRS_WORTH_A_BOUND = 64
+# With fewer segments than this in a batch of pairs, the lower bound costs more than it can save.
+_SEGMENTS_WORTH_A_BOUND = 200
+_PAIRS_IN_A_CROWD = 64
 # Unrelated texts share few runs of this many characters, and texts within a tenth in edits share three in ten.
 _GRAM = 7
-_LANES_AT_ONCE, _CELLS_AT_ONCE = 1 << 13, 1 << 18
-_UNREACHED = -(1 << 40)
+_ALIGNED_BLOCK, _COLUMNS_AT_ONCE, _LANES_AT_ONCE = 12, 128, 1 << 13
+# Given a text and its first partner, the starts of the segments to look at.
+_Choice = Callable[[str, str], np.ndarray]
 
 
 class EditChecker:
     """Tells which pairs of the given texts are within ``max_edit_share`` of the longer one's length in edits."""
 
     def __init__(self, texts: pa.Array, max_edit_share: float):
-        characters, offsets = code_points(texts)
-        self._texts, self._lengths, self._share = texts.to_pylist(), np.diff(offsets), max_edit_share
-        # Every text is followed by marks that leave room for all its edits. The two sides' marks never match.
-        room = (self._lengths * max_edit_share / (1 - max_edit_share)).astype(int) + 2
-        self._starts = offsets_of(self._lengths + room)[:-1]
-        self._left = np.insert(characters.astype(np.int32), np.repeat(offsets[1:], room), -1)
-        self._right = self._left - (self._left < 0)
+        self._array, self._texts, self._share = texts, texts.to_pylist(), max_edit_share
+        self._lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
+        self._starts = offsets_of(self._lengths)[:-1]
         self._grams: dict[int, np.ndarray] = {}
+        self._mostly_fails = False
 
     def __call__(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The verdict for each pair of row numbers."""
+        pending, pairs = self._of_like_length(ones, others)
+        found = np.zeros(len(ones), bool)
+        if not self._mostly_fails:
+            found[pending] = self._align(*pairs[:, pending])
+        pending = pending[~found[pending]]
+        pending = pending[self._may_be_within(*pairs[:, pending])]
+        found[pending] = self._within(*pairs[:, pending])
+        self._mostly_fails = len(found) >= _PAIRS_IN_A_CROWD * (1 + np.count_nonzero(found))
+        return found
+
+    def plainly_close(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """True for the pairs that a greedy alignment already shows to be within their bound."""
+        pending, pairs = self._of_like_length(ones, others)
+        found = np.zeros(len(ones), bool)
+        found[pending] = self._align(*pairs[:, pending])
+        return found
+
+    @cached_property
+    def _characters(self) -> np.ndarray:
+        return code_points(self._array)[0]
+
+    def _of_like_length(self, ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that their lengths leave open, short ones first, and each pair's longer row, shorter and limit."""
         longer, shorter = np.where(self._lengths[ones] >= self._lengths[others], [ones, others], [others, ones])
         limits = (self._share * self._lengths[longer]).astype(int)
-        pending = np.flatnonzero(self._lengths[longer] - self._lengths[shorter] <= limits)
-        pending, found = pending[np.argsort(limits[pending], kind="stable")], np.zeros(len(ones), bool)
-        # For many pairs of short texts, the lower bound is cheaper than counting grams.
-        is_open = (limits[pending] <= 2 * _SEGMENT) & (len(pending) >= _PAIRS_WORTH_A_BOUND)
-        is_open[~is_open] = [self._share_enough_grams(longer[at], shorter[at], limits[at]) for at in pending[~is_open]]
-        pending = pending[is_open]
-        if len(pending) >= _PAIRS_WORTH_A_BOUND:
-            pending = pending[self._lower_bounds(longer[pending], shorter[pending], limits[pending]) <= limits[pending]]
-        for part in np.split(pending, np.flatnonzero(np.diff(np.cumsum(limits[pending]) // _CELLS_AT_ONCE)) + 1):
-            found[part] = self._within(longer[part], shorter[part], limits[part])
-        return found
+        is_open = self._lengths[longer] - self._lengths[shorter] <= limits
+        return np.flatnonzero(is_open)[np.argsort(limits[is_open], kind="stable")], np.stack([longer, shorter, limits])
+
+    def _align(self, longer: np.ndarray, shorter: np.ndarray, limits: np.ndarray) -> list[bool]:
+        pairs = zip(longer, shorter, limits.tolist())
+        return [aligns_within(self._texts[a], self._texts[b], limit) for a, b, limit in pairs]
+
+    def _within(self, longer: np.ndarray, shorter: np.ndarray, limits: np.ndarray) -> list[bool]:
+        pairs = zip(longer, shorter, limits.tolist())
+        return [bounded_distance(*_trimmed(self._texts[a], self._texts[b]), limit) <= limit for a, b, limit in pairs]
+
+    def _may_be_within(self, longer: np.ndarray, shorter: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        # For many pairs of short texts, the segments' bound is cheaper than counting grams.
+        is_open = (limits <= 2 * _SEGMENT) & (len(limits) >= _PAIRS_IN_A_CROWD)
+        counted = np.flatnonzero(~is_open)
+        is_open[counted] = [self._share_enough_grams(longer[at], shorter[at], limits[at]) for at in counted]
+        for choose in (_foreign_segments, _all_segments):
+            if (self._lengths[longer[is_open]] // _SEGMENT).sum() >= _SEGMENTS_WORTH_A_BOUND:
+                bounds = self._lower_bounds(longer[is_open], shorter[is_open], limits[is_open], choose)
+                is_open[is_open] = bounds <= limits[is_open]
+        return is_open
 
     def _share_enough_grams(self, longer: int, shorter: int, limit: int) -> bool:
         """False only for pairs beyond the limit: an edit spoils at most ``_GRAM`` grams and shifts the rest by one."""
@@ -56,49 +98,28 @@ class EditChecker:
     def _placed_grams(self, row: int) -> np.ndarray:
         """A text's grams in order, each as a hash in the high half of a number and its place in the low half."""
         if row not in self._grams:
-            hashes = window_hashes(self._left[self._starts[row] :][: self._lengths[row]].astype(np.uint64), _GRAM)
+            own = self._characters[self._starts[row] :][: self._lengths[row]]
+            hashes = window_hashes(own.astype(np.uint64), _GRAM)
             self._grams[row] = np.sort((hashes >> 32 | 1) << 32 | np.arange(len(hashes), dtype=np.uint64))
         return self._grams[row]
 
-    def _within(self, longer: np.ndarray, shorter: np.ndarray, edits_left: np.ndarray) -> np.ndarray:
-        """For each number of edits, keep the furthest place in the longer text that every diagonal reaches.
-
-        A pair is done when the diagonal of its goal reaches the end (Ukkonen, "Algorithms for approximate string
-        matching", 1985). The cost follows the distance squared and not the length squared.
-        """
-        found, pending = np.zeros(len(longer), bool), np.arange(len(longer))
-        goals, ends = self._lengths[shorter] - self._lengths[longer], self._starts[longer] + self._lengths[longer]
-        reach, shifts = self._starts[longer, None], self._starts[shorter] - self._starts[longer]
-        diagonals = np.arange(1)
-        while True:
-            _follow_matches(self._left, self._right, reach.reshape(-1), (shifts[:, None] + diagonals).ravel())
-            arrived = ((reach >= ends[:, None]) & (diagonals == goals[:, None])).any(axis=1)
-            if not (goes_on := ~arrived & (edits_left > 0)).all():
-                found[pending[arrived]] = True
-                pending, goals, ends = pending[goes_on], goals[goes_on], ends[goes_on]
-                reach, shifts, edits_left = reach[goes_on], shifts[goes_on], edits_left[goes_on]
-            if not len(pending):
-                return found
-            edits_left = edits_left - 1
-            reach, diagonals = _one_more_edit(reach, diagonals, (goals - edits_left).min(), (goals + edits_left).max())
-
-    def _lower_bounds(self, longer: np.ndarray, shorter: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    def _lower_bounds(self, longer: np.ndarray, shorter: np.ndarray, limits: np.ndarray, choose: _Choice) -> np.ndarray:
         """Add up what segments of the longer text cost at best, anywhere in the stretch that the limit lets them meet.
 
-        Any choice of segments gives a true bound, so those that the text's first partner contains are skipped.
-        That makes it cheap to tell apart texts that have a long passage in common.
+        Any choice of segments gives a true bound. Skipping those that the text's first partner contains makes it
+        cheap to tell apart texts that have a long passage in common.
         """
         rows, first_pairs, row_of_pair = np.unique(longer, return_index=True, return_inverse=True)
-        chosen = [_foreign_segments(self._texts[a], self._texts[b]) for a, b in zip(rows, shorter[first_pairs])]
+        chosen = [choose(self._texts[a], self._texts[b]) for a, b in zip(rows, shorter[first_pairs])]
         places, bounds = np.concatenate(chosen), offsets_of([*map(len, chosen)])
         masks, firsts = np.zeros((len(places), _CLASSES), np.uint64), self._starts[rows[owners_of(bounds)]] + places
         for bit in range(_SEGMENT):
-            masks[np.arange(len(places)), self._left[firsts + bit] % _CLASSES] |= np.uint64(1 << bit)
+            masks[np.arange(len(places)), self._characters[firsts + bit] % _CLASSES] |= np.uint64(1 << bit)
 
         # A lane is one segment of one pair.
         lanes = offsets_of(np.diff(bounds)[row_of_pair])
         shifts = self._starts[shorter] - (limits + self._lengths[longer] - self._lengths[shorter]) // 2
-        classes, totals = (self._right % _CLASSES).astype(np.uint8), np.zeros(len(longer), np.int64)
+        classes, totals = (self._characters % _CLASSES).astype(np.uint8), np.zeros(len(longer), np.int64)
         for first in range(0, lanes[-1], _LANES_AT_ONCE):
             numbers = np.arange(first, min(first + _LANES_AT_ONCE, lanes[-1]))
             pairs = np.searchsorted(lanes, numbers, "right") - 1
@@ -108,6 +129,67 @@ class EditChecker:
         return totals
 
 
+def aligns_within(a: str, b: str, limit: int) -> bool:
+    """Whether matching the blocks of ``a`` greedily in ``b`` leaves gaps that ``limit`` edits can close."""
+    gaps, done_a, done_b = [], 0, 0
+    for start in range(0, len(a) - _ALIGNED_BLOCK + 1, _ALIGNED_BLOCK):
+        # The search widens with the gap, so that a chance match far ahead cannot lead it astray.
+        if (gap := start - done_a) > 2 * limit + 4 * _ALIGNED_BLOCK:
+            return False
+        found = b.find(a[start : start + _ALIGNED_BLOCK], done_b, done_b + 3 * gap + 2 * _ALIGNED_BLOCK)
+        if found >= 0:
+            if gap or found > done_b:
+                gaps.append(_trimmed(a[done_a:start], b[done_b:found]))
+            done_a, done_b = start + _ALIGNED_BLOCK, found + _ALIGNED_BLOCK
+    gaps.append(_trimmed(a[done_a:], b[done_b:]))
+    at_most = sum(len(longer) for longer, _ in gaps)
+    at_least = at_most - sum(len(shorter) for _, shorter in gaps)
+    for longer, shorter in sorted(gaps, key=lambda gap: -len(gap[1])):
+        if at_least <= limit < at_most:
+            saved = len(longer) - bounded_distance(longer, shorter, min(len(longer), limit))
+            at_most, at_least = at_most - saved, at_least + len(shorter) - saved
+    return at_most <= limit
+
+
+def bounded_distance(longer: str, shorter: str, limit: int) -> int:
+    """The edit distance if it is at most ``limit``, else a larger number. The lengths differ by no more than that.
+
+    A column of the usual table is held as the bits of its steps up and down (Myers, JACM 1999), and only for the
+    rows that a path within the limit can reach (Ukkonen, 1985).
+    """
+    surplus = len(longer) - len(shorter)
+    slack, masks = (limit - surplus) // 2, defaultdict(int)
+    top = bottom = at_top = rises = falls = 0
+    for first in range(0, len(shorter), _COLUMNS_AT_ONCE):
+        if n_passed := max(first - slack, 0) - top:
+            passed = (1 << n_passed) - 1
+            at_top += (rises & passed).bit_count() - (falls & passed).bit_count()
+            top, rises, falls = top + n_passed, rises >> n_passed, falls >> n_passed
+            masks = defaultdict(int, {character: mask >> n_passed for character, mask in masks.items() if mask})
+        bit = first_new = 1 << bottom - top
+        for character in longer[bottom : first + _COLUMNS_AT_ONCE + surplus + slack]:
+            masks[character] |= bit
+            bit <<= 1
+        bottom, window, rises = top + bit.bit_length() - 1, bit - 1, rises | bit - first_new
+        for character in shorter[first : first + _COLUMNS_AT_ONCE]:
+            equal = masks[character] | falls
+            level = (((equal & rises) + rises) ^ rises) | equal
+            up = (falls | window ^ (level | rises)) << 1 | 1
+            rises, falls = ((rises & level) << 1 | window ^ (level | up)) & window, up & level & window
+    return len(shorter) + at_top + rises.bit_count() - falls.bit_count() + len(longer) - bottom
+
+
+def _trimmed(a: str, b: str) -> list[str]:
+    """Two texts without their common start and end, the longer first. This changes no distance."""
+    start = len(commonprefix([a, b]))
+    end = len(commonprefix([a[start:][::-1], b[start:][::-1]]))
+    return sorted([a[start : len(a) - end], b[start : len(b) - end]], key=len, reverse=True)
+
+
+def _all_segments(text: str, other: str) -> np.ndarray:
+    return np.arange(0, len(text) - _SEGMENT + 1, _SEGMENT)
+
+
 def _foreign_segments(text: str, other: str) -> np.ndarray:
     starts = range(0, len(text) - _SEGMENT + 1, _SEGMENT)
     return np.array([start for start in starts if text[start : start + _SEGMENT] not in other], np.int64)
@@ -129,29 +211,3 @@ def _best_matches(
         up <<= 1
         rises, falls = (down << 1) | ~(level | up), up & level
     return best.astype(np.int64)
-
-
-def _one_more_edit(reach: np.ndarray, diagonals: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spend an edit on every diagonal, and keep those from ``low`` to ``high``, which can still lead to a goal."""
-    wide = np.full((len(reach), len(diagonals) + 4), _UNREACHED)
-    wide[:, 2:-2] = reach
-    low, high = max(low, diagonals[0] - 1), min(high, diagonals[-1] + 1)
-    wide = wide[:, low - diagonals[0] + 1 : high - diagonals[0] + 4]
-    return np.maximum(np.maximum(wide[:, 1:-1], wide[:, 2:]) + 1, wide[:, :-2]), np.arange(low, high + 1)
-
-
-def _follow_matches(a: np.ndarray, b: np.ndarray, reach: np.ndarray, shifts: np.ndarray) -> None:
-    """Move each ``reach`` over the characters of ``a`` that equal those of ``b`` a shift away, in growing strides."""
-    moving, stride = np.flatnonzero(a[reach] == b[reach + shifts]), 16
-    # Most runs are chance matches of a character or two.
-    for _ in range(4):
-        if len(moving) > stride:
-            reach[moving] += 1
-            moving = moving[a[reach[moving]] == b[reach[moving] + shifts[moving]]]
-    while len(moving):
-        stride = min(16 * stride, _CELLS_AT_ONCE // len(moving) + 1)
-        places = reach[moving, None] + np.arange(stride)
-        equal = a.take(places, mode="clip") == b.take(places + shifts[moving, None], mode="clip")
-        goes_on = equal.all(axis=1)
-        reach[moving] += np.where(goes_on, stride, equal.argmin(axis=1))
-        moving = moving[goes_on]

@@ -6,11 +6,10 @@ edit has put out of line are soon back in line, and write the same from then on
 and Koucký, STOC 2016). A fingerprint samples the output of several walks. Texts that agree on a whole
 band of samples are candidates, and their true edit distance decides (Zhang and Zhang, KDD 2017).
 
-Walks need about d * d steps to get back in line after a shift of d characters, so their bands connect only
-close copies. Those with long insertions or many edits meet in the bands of ``anchors``.
+The bands of whole walks connect only close copies. Those with long insertions or many edits meet in the bands
+of the short walks that ``anchors`` starts all over a text, which are sampled in the same pass.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,22 +18,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tablemates.llm.anchors import AnchorBands, repeated_bands
-from tablemates.llm.batches import Flat, code_points, in_slices, offsets_of, scramble, slices, small_batches
-from tablemates.llm.columns import text_key, whole_text
+from tablemates.llm.anchors import PARTS, AnchoredWalks
+from tablemates.llm.banding import shared_bands
+from tablemates.llm.batches import Flat, code_points, in_slices, offsets_of, scramble, slices, small_batches, utf8_bytes
+from tablemates.llm.columns import text_key, whole_text, with_fields
 from tablemates.llm.edit_distance import EditChecker
 from tablemates.llm.linking import quick_labels, remaining_links, with_classes
-from tablemates.llm.sieve import sifted
+from tablemates.llm.sieve import sifted, sifted_out
 from tablemates.scaling.components import relabel
-from tablemates.scaling.joins import rows_sharing, skew_join
 from tablemates.scaling.lineage import Scratch, write_scratch_table
 
 # A sample is a hash of this many bytes over the last few characters that the walk has written.
 SAMPLE_BYTES, SAMPLE_CHARS = 2, 4
 # All texts of a batch are walked together, so larger batches spread the cost of a step over more texts.
 BATCH_BYTES = 19 << 20
-_STEPS_PER_DRAW = 4096
+# The scale under which a fingerprint stands among the sketches of ``anchors``.
+WHOLE_WALKS = -1
+# Most links are found on this many bands of each sketch, and only what is left uses them all.
+QUICK_BANDS = 12
+_TEXTS_AT_ONCE, _CHARS_AT_ONCE = 1024, 96
+_SKETCH = pa.struct({"scale": pa.int32(), "samples": pa.binary()})
+_SKETCHED = pa.struct({"fingerprint": pa.binary(), "sketches": pa.list_(_SKETCH)})
 
 
 @dataclass(frozen=True)
@@ -57,64 +63,91 @@ class EditEmbedding:
 
     def likeness(self, first: Column, second: Column) -> Column:
         """The share of samples on which two fingerprints agree: 1 for equal texts, near 0 for unrelated ones."""
-        starts = F.sequence(F.lit(1), F.lit(self.n_samples * SAMPLE_BYTES), F.lit(SAMPLE_BYTES))
-        width = F.lit(SAMPLE_BYTES)
-        return F.size(F.filter(starts, lambda at: first.substr(at, width) == second.substr(at, width))) / self.n_samples
 
-    def bands(self, fingerprint: Column) -> Column:
-        """One key per band of samples."""
-        width = self.samples_per_band * SAMPLE_BYTES
-        starts = range(1, self.n_samples * SAMPLE_BYTES, width)
-        return F.array(*(F.xxhash64(F.lit(start), fingerprint.substr(start, width)) for start in starts))
+        def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
+            a, b = (utf8_bytes(side)[0].view(f"<u{SAMPLE_BYTES}") for side in (ones, others))
+            return pa.array((a == b).reshape(len(ones), self.n_samples).mean(axis=1))
+
+        blank = F.lit(bytes(self.n_samples * SAMPLE_BYTES))
+        share = F.arrow_udf(compare, "double")(F.coalesce(first, blank), F.coalesce(second, blank))
+        return F.when(first.isNotNull() & second.isNotNull(), share)
+
+    def bands(self, samples: np.ndarray) -> np.ndarray:
+        """For each row of samples, one key per band."""
+        by_band = samples.reshape(len(samples), -1, self.samples_per_band)
+        keys = ~np.arange(by_band.shape[1], dtype=np.uint64)
+        for place in range(self.samples_per_band):
+            keys = scramble(keys) + by_band[:, :, place]
+        return scramble(keys)
 
     def _embed(self, texts: pa.Array) -> pa.Array:
-        symbols, offsets = _symbols(texts)
+        return _packed(self.samples(*text_symbols(texts)))
+
+    def samples(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The fingerprints of ``text_symbols`` as rows of samples."""
         longest_first = np.argsort(-np.diff(offsets), kind="stable")[: np.count_nonzero(np.diff(offsets))]
-        samples = np.zeros((len(texts), self.n_samples), f"<u{SAMPLE_BYTES}")
-        if len(longest_first):
-            starts, ends = offsets[longest_first], offsets[longest_first + 1]
-            steps, cursors = self._walk(symbols, starts, ends - starts)
+        samples = np.zeros((len(offsets) - 1, self.n_samples), f"<u{SAMPLE_BYTES}")
+        for first in range(0, len(longest_first), _TEXTS_AT_ONCE):
+            rows = longest_first[first : first + _TEXTS_AT_ONCE]
+            starts, lengths = offsets[rows], offsets[rows + 1] - offsets[rows]
+            steps = self._sampled_steps(lengths)
             # A walk that has left its text keeps writing the last character.
-            cursors, hashes = np.minimum(cursors, ends - 1), steps.astype(np.uint64)
+            places = np.minimum(self._walk(symbols, starts, lengths, steps), lengths[:, None] - 1)
+            hashes = steps.astype(np.uint64)
             for back in range(SAMPLE_CHARS):
-                hashes = scramble(hashes) + symbols[np.maximum(cursors - back, starts)].view(np.uint16)
-            samples[longest_first] = scramble(hashes).T
-        return pa.array([row.tobytes() for row in samples], pa.binary())
-
-    def _walk(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Walk texts ordered longest first. For each sample and text, its step and the cursor at that step."""
-        # A walk takes two steps per character on average; the surplus lets slow ones reach the end too.
-        horizons = 2 * lengths + 2 * np.sqrt(lengths).astype(np.int64)
-        sampled_steps, sampled_cursors = np.zeros((2, self.n_samples, len(starts)), np.int64)
-        cursors, walked = np.tile(starts, (self.walks, 1)), 0
-        for step, sample in self._sampling_steps(int(horizons[0])):
-            cursors = np.ascontiguousarray(cursors[:, : np.count_nonzero(horizons > step)])
-            for first in range(walked, step, _STEPS_PER_DRAW):
-                for coins in self._coins(first, min(first + _STEPS_PER_DRAW, step)):
-                    cursors += symbols.take(cursors, mode="clip") * coins < 0
-            walked, walking = step, cursors.shape[1]
-            sampled_steps[sample, :walking] = step
-            sampled_cursors[sample, :walking] = cursors[sample * self.walks // self.n_samples]
-        return sampled_steps, sampled_cursors
-
-    def _coins(self, first: int, end: int) -> np.ndarray:
-        """A 16-bit factor per step and walk. The sign of its product with a symbol is that symbol's coin."""
-        counters = np.arange(first * self.walks, end * self.walks, dtype=np.uint64)
-        return scramble(scramble(counters) + np.uint64(self.seed)).astype(np.int16).reshape(-1, self.walks, 1)
-
-    def _sampling_steps(self, horizon: int) -> list[tuple[int, int]]:
-        """The steps at which each sample's reservoir of one is replaced, in order.
-
-        A text keeps the last such step of its walk. That step is uniform over a walk of any length, and is
-        mostly the same for texts of similar length.
+                written = symbols.take(starts[:, None] + np.maximum(places - back, 0))
+                hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + written.view(np.uint16)
+            samples[rows] = scramble(hashes)
+        return samples
+
+    def _walk(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """Walk texts ordered longest first. For each text and sample, the place that is written at the given step."""
+        wanted, places = steps.reshape(len(starts) * self.walks, -1), lengths.repeat(self.n_samples)
+        taken = np.zeros((len(wanted), 1), np.int64)
+        origins = scramble(scramble(np.arange(self.walks, dtype=np.uint64)) + np.uint64(self.seed))
+        clocks = np.tile(origins.astype(np.uint16), len(starts))
+        for first in range(0, lengths[0], _CHARS_AT_ONCE):
+            cursors = starts[lengths > first] + np.arange(first, first + _CHARS_AT_ONCE)[:, None]
+            read = symbols.take(cursors, mode="clip").view(np.uint16).repeat(self.walks, axis=1)
+            wanted, taken, clocks = (rows[: read.shape[1]] for rows in (wanted, taken, clocks))
+            spent, ahead = _steps_spent(read, clocks), wanted - taken
+            reached = np.flatnonzero(ahead.view(np.uint64) < spent[-1, :, None])
+            passed = spent.take(reached // wanted.shape[1], axis=1) <= ahead.take(reached).astype(np.uint16)
+            places[reached] = first + passed.sum(axis=0, dtype=np.uint8).astype(np.int64)
+            taken += spent[-1, :, None]
+        return places.reshape(steps.shape)
+
+    def _sampled_steps(self, lengths: np.ndarray) -> np.ndarray:
+        """For each text and sample, the last step of its walk at which that sample's reservoir of one is replaced.
+
+        That step is uniform over a walk of any length, and is mostly the same for texts of similar length.
         """
-        samples, steps, events = np.arange(self.n_samples), np.zeros(self.n_samples), []
-        draws = scramble(samples.astype(np.uint64)) - np.uint64(self.seed + 1)
-        while (in_reach := steps < horizon).any():
-            events += zip(steps[in_reach].astype(np.int64).tolist(), samples[in_reach].tolist())
+        # A walk takes 1.8 steps per character on average; the surplus lets slow ones reach the end too.
+        horizons = 9 * lengths[:, None] // 5 + 2 * np.sqrt(lengths[:, None]).astype(np.int64)
+        kept, steps = np.zeros((len(lengths), self.n_samples), np.int64), np.zeros(self.n_samples, np.int64)
+        draws = scramble(np.arange(self.n_samples, dtype=np.uint64)) - np.uint64(self.seed + 1)
+        while steps.min() < horizons.max():
+            np.copyto(kept, steps, where=steps < horizons)
             draws = scramble(draws)
-            steps = np.minimum(np.floor((steps + 1) * 2.0**53 / ((draws >> 11) + 1)), horizon)
-        return sorted(events)
+            steps = np.minimum((steps + 1) * 2.0**53 / ((draws >> 11) + 1), horizons.max()).astype(np.int64)
+        return kept
+
+
+def _steps_spent(read: np.ndarray, clocks: np.ndarray) -> np.ndarray:
+    """Let each walk read a column of characters. Gives its steps up to the end of each, and moves its clock on.
+
+    In each run of four steps, a symbol's coin shows heads from a step on that two bits of a hash choose, so a walk
+    can go straight there. The last few long texts take most turns of this loop, so a turn allocates nothing.
+    """
+    spent, clock, (run_end, heads) = np.empty_like(read), clocks, np.zeros((2, len(clocks)), np.uint16)
+    one, last_of_run, low_bits = (np.full_like(clocks, value) for value in (1, 3, 14))
+    for symbols, after in zip(read, spent):
+        np.multiply(np.bitwise_or(clock, last_of_run, run_end), symbols, heads)
+        np.subtract(run_end, np.right_shift(heads, low_bits, heads), heads)
+        clock = np.add(np.maximum(clock, heads, out=heads), one, after)
+    spent -= clocks
+    clocks += spent[-1]
+    return spent
 
 
 def with_fingerprints(docs: DataFrame, embedding: EditEmbedding = EditEmbedding()) -> DataFrame:
@@ -128,57 +161,75 @@ def edit_classes(
     """One row per input row: ``doc_id``, ``text_key``, ``fingerprint`` and ``class_id``, the lowest id it is linked to.
 
     Two texts link if they share a band and their edit distance is at most ``max_edit_share`` of the longer
-    one's length. Every link is true. The bands grow with the text and the bound. They miss about one pair in a
-    hundred that has all allowed edits at random places, and more if nearly that many are evenly spaced.
+    one's length. Every link is true, and no pair that shares a band is passed over. The bands grow with the text and
+    the bound. They miss a few pairs in a hundred that have all allowed edits at random places, and most long ones
+    that have as many insertions and deletions at even distances.
 
     Null and empty texts are equal and form one class. Repeated rows are copies like any other, null ids are
-    never the lowest, and other columns are not read.
+    never the lowest, an empty table gives no rows, and other columns are not read. A text is never split, so the
+    longest must fit a task some fifty times over.
     """
     if not 0 <= max_edit_share < 1:
         raise ValueError("max_edit_share must be at least 0 and below 1")
-    comparer = partial(EditChecker, max_edit_share=max_edit_share)
+    walks, checker = AnchoredWalks(max_edit_share), partial(EditChecker, max_edit_share=max_edit_share)
+
+    def bands(scale: int, samples: np.ndarray, chosen: slice) -> np.ndarray:
+        if scale == WHOLE_WALKS:
+            return embedding.bands(samples)[:, chosen]
+        return walks.bands(samples.reshape(len(samples), PARTS, -1), scale, chosen)
+
     texts = docs.select("doc_id", text_key().alias("node"), whole_text().alias("text"))
-    with Scratch() as scratch, small_batches(docs.sparkSession, BATCH_BYTES):
-        sized = texts.withColumns({"n_bytes": F.octet_length("text"), "n_chars": F.length("text")})
-        rows = scratch.write(with_fingerprints(sized, embedding).drop("text"))
-        anchor_bands = repeated_bands(texts, rows, AnchorBands(max_edit_share))
-        bands = F.explode(embedding.bands(F.col("fingerprint"))).alias("bucket")
-        members = scratch.write(rows_sharing(rows.dropDuplicates(["node"]).select("node", "n_bytes", bands), "bucket"))
-        payloads = scratch.write(_payloads(texts, members))
-        labels = quick_labels(members, payloads, comparer)
-        anchored = _anchored_members(sized.withColumn("bands", anchor_bands), labels, max_edit_share, scratch)
-        labelled = relabel(members.withColumn("label", F.col("node")), "label", labels)
-        members = scratch.write(_contested(labelled.unionByName(anchored), scratch), replaces=members)
-        payloads = scratch.write(_payloads(texts, members), replaces=payloads)
-        classed = with_classes(rows, labels, remaining_links(members, payloads, comparer, scratch), "class_id")
+    with Scratch() as scratch:
+        with small_batches(docs.sparkSession, BATCH_BYTES):
+            rows = scratch.write(_sketched(texts, embedding, walks))
+        copies = scratch.write(rows.groupBy("node").count().where("count > 1").selectExpr("node", "node AS label"))
+        members = shared_bands(_sketches(rows, copies, scratch), bands, scratch, QUICK_BANDS)
+        labels = quick_labels(members, partial(_payloads, texts), lambda tile: checker(tile).plainly_close)
+        known = labels.union(copies.join(labels, "node", "left_anti"))
+        members = shared_bands(_sketches(rows, known, scratch), bands, scratch)
+        links = remaining_links(members, partial(_payloads, texts), checker, scratch)
+        classed = with_classes(rows.select("doc_id", "node", "fingerprint"), labels, links, "class_id")
         return write_scratch_table(classed.select("doc_id", F.col("node").alias("text_key"), "fingerprint", "class_id"))
 
 
-def _anchored_members(banded: DataFrame, labels: DataFrame, max_edit_share: float, scratch: Scratch) -> DataFrame:
-    """The buckets of those ``bands`` that several labels share, parted by length where texts are too unlike to link."""
-    nodes = banded.select("node", "n_bytes", "n_chars", "bands", F.col("node").alias("label")).dropDuplicates(["node"])
-    nodes = scratch.write(relabel(nodes, "label", labels))
-    members = nodes.withColumn("bucket", F.explode("bands")).drop("bands")
-    members = scratch.write(_contested(members, scratch), replaces=nodes)
-    # Linked texts are less than one step apart in length, so the longer one also visits the step below.
-    step = F.floor(F.log("n_chars") / (1e-6 - math.log1p(-max_edit_share)))
-    stepped = members.withColumn("step", F.explode(F.array(step, step - 1)))
-    return stepped.select("node", "n_bytes", "label", F.xxhash64("bucket", "step").alias("bucket"))
+def _sketched(texts: DataFrame, embedding: EditEmbedding, walks: AnchoredWalks) -> DataFrame:
+    """Replace each ``text`` by its ``n_bytes``, its ``fingerprint`` and the ``sketches`` of its anchored walks."""
+
+    def sketch(batch: pa.Array) -> pa.Array:
+        symbols = text_symbols(batch)
+        sketches = [[] for _ in range(len(batch))]
+        for scale, rows, samples in walks.sketches(*symbols):
+            for row, own in zip(rows.tolist(), samples.astype("<u2")):
+                sketches[row].append((scale, own.tobytes()))
+        columns = _packed(embedding.samples(*symbols)), pa.array(sketches, pa.list_(_SKETCH))
+        return pa.StructArray.from_arrays(columns, fields=list(_SKETCHED))
 
+    walked = in_slices(F.col("text"), lambda: sketch, from_arrow_type(_SKETCHED).simpleString(), 5 * BATCH_BYTES // 4)
+    return with_fields(texts.withColumn("n_bytes", F.octet_length("text")), walked).drop("text")
 
-def _contested(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of the buckets that hold more than one label."""
-    buckets = members.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("mixed"))
-    buckets = scratch.write(buckets.where("mixed").select("bucket"))
-    return skew_join(sifted(members, F.col("bucket"), buckets), buckets, "bucket", "left_semi")
 
+def _sketches(rows: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """A row for each sketch of each distinct text, with its label. ``labels`` must hold all texts that have copies.
+
+    Only the texts that may have a label are shuffled, to bring those of one label together.
+    """
+    texts, nodes = rows.drop("doc_id").withColumn("label", F.col("node")), labels.select("node")
+    labelled = relabel(sifted(texts, F.col("node"), nodes).dropDuplicates(["node"]), "label", labels)
+    every_text = scratch.write(labelled.orderBy("label", "node")).unionByName(sifted_out(texts, F.col("node"), nodes))
+    whole = f"({WHOLE_WALKS} AS scale, fingerprint AS samples)"
+    return every_text.selectExpr("node", "label", "n_bytes", f"inline(array_append(sketches, {whole}))")
 
-def _payloads(texts: DataFrame, members: DataFrame) -> DataFrame:
-    payloads = sifted(texts.select("node", F.col("text").alias("payload")), F.col("node"), members.select("node"))
+
+def _payloads(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    payloads = sifted(texts.select("node", F.col("text").alias("payload")), F.col("node"), nodes)
     return payloads.dropDuplicates(["node"])
 
 
-def _symbols(texts: pa.Array) -> Flat:
+def _packed(samples: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in samples], pa.binary())
+
+
+def text_symbols(texts: pa.Array) -> Flat:
     """Each character as an odd 16-bit hash."""
     offsets = offsets_of(pc.utf8_length(texts))
     symbols = np.empty(offsets[-1], np.int16)

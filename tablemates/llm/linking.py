@@ -28,11 +28,16 @@ from tablemates.session import max_group_rows
 
 # Given the payloads of a task's rows, a comparer tells for two arrays of row numbers which pairs link.
 Comparer = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Payloads that are not stored apart come as a function, which is given a column of the nodes that are needed.
+Payloads = DataFrame | Callable[[DataFrame], DataFrame]
 
 BLOCK_ROWS = 512
 BLOCK_BYTES = 2 << 20
 _MAX_ROWS_PER_BATCH = 64
 _EASY_FAILURES_PER_ROW = 4
+_LIKELIEST_PARTNERS = 8
+# Small groups share blocks, as a call for each would be mostly overhead. Such a block is this full on average.
+_SHARED_BLOCK_LOAD = 1 / 16
 
 
 class Effort(Enum):
@@ -59,7 +64,7 @@ class SetOverlaps:
         return row_sums(is_held[self._codes], self._offsets)
 
 
-def quick_labels(members: DataFrame, payloads: DataFrame, comparer: Comparer) -> DataFrame:
+def quick_labels(members: DataFrame, payloads: Payloads, comparer: Comparer) -> DataFrame:
     """Rows of ``node`` and ``label``, where nodes with one label are connected by verified links.
 
     Only nodes of one block are compared, and a block in which many comparisons fail is left for later. A group
@@ -69,11 +74,11 @@ def quick_labels(members: DataFrame, payloads: DataFrame, comparer: Comparer) ->
         nodes = _deal_into_blocks(members.withColumn("label", F.col("node")), scratch)
         seats = nodes.select(F.explode(F.array("node", "home", "second_home")).alias("node"), "block").distinct()
         seated = skew_join(seats, nodes.drop("block"), "node").withColumn("tile", F.array("block", "block"))
-        return connected_components(_compare_in_tiles(seated, payloads, comparer, Effort.EASY_LINKS))
+        return connected_components(_compare_in_tiles(seated, _of(nodes, payloads), comparer, Effort.EASY_LINKS))
 
 
 def remaining_links(
-    members: DataFrame, payloads: DataFrame, comparer: Comparer, scratch: Scratch, every_link: bool = False
+    members: DataFrame, payloads: Payloads, comparer: Comparer, scratch: Scratch, every_link: bool = False
 ) -> DataFrame:
     """Links ``(a, b)`` between members whose ``label`` differs: enough to connect them, or ``every_link`` once.
 
@@ -88,7 +93,8 @@ def remaining_links(
     visits = visits.agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
     tiles = F.transform("blocks", lambda other: F.sort_array(F.array("block", other)))
     seated = skew_join(nodes, visits, "node").withColumn("tile", F.explode(tiles))
-    return _compare_in_tiles(seated, payloads, comparer, Effort.EVERY_LINK if every_link else Effort.CONNECTING_LINKS)
+    effort = Effort.EVERY_LINK if every_link else Effort.CONNECTING_LINKS
+    return _compare_in_tiles(seated, _of(nodes, payloads), comparer, effort)
 
 
 def with_classes(rows: DataFrame, labels: DataFrame, links: DataFrame, name: str) -> DataFrame:
@@ -127,15 +133,23 @@ def _deal_into_blocks(members: DataFrame, scratch: Scratch) -> DataFrame:
     loads = F.sum(load).alias("load"), F.sum(F.when(F.col("leads"), load).otherwise(0)).alias("leading")
     n_blocks = F.ceil(F.when(F.col("leads"), F.col("leading")).otherwise(F.col("load") - F.col("leading")))
     part = F.when(F.col("load") > 1, F.struct("leads", F.pmod(F.xxhash64("node"), n_blocks.cast("long"))))
-    blocked = with_group_totals(nodes, "home", *loads).withColumn("block", F.xxhash64("home", part))
+    n_shared_blocks = math.ceil(float(nodes.agg(F.sum(load)).first()[0] or 1) / _SHARED_BLOCK_LOAD)
+    shared_block = F.when(F.col("load") <= _SHARED_BLOCK_LOAD, F.pmod(F.xxhash64("home"), F.lit(n_shared_blocks)))
+    block = F.coalesce(shared_block, F.xxhash64("home", part))
+    blocked = with_group_totals(nodes, "home", *loads).withColumn("block", block)
     return scratch.write(blocked.drop("n_bytes", "leads", "load", "leading"), replaces=nodes)
 
 
+def _of(nodes: DataFrame, payloads: Payloads) -> DataFrame:
+    return payloads if isinstance(payloads, DataFrame) else payloads(nodes.select("node"))
+
+
 def _compare_in_tiles(seated: DataFrame, payloads: DataFrame, comparer: Comparer, effort: Effort) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile.sort_by("node"), comparer, effort)
+        # The node with the most buckets is the most typical of its group, and links to most of it.
+        return _link_tile(tile.sort_by([("n_buckets", "descending"), ("node", "ascending")]), comparer, effort)
 
-    seats = seated.select("tile", "block", "node", "label", "places.bucket")
+    seats = seated.selectExpr("tile", "block", "node", "label", "places.bucket", "size(places) AS n_buckets")
     rows = skew_join(seats, payloads.select("node", "payload"), "node")
     return in_tasks(rows, ["tile"]).applyInArrow(compare, "a long, b long")
 
@@ -151,21 +165,27 @@ def _link_tile(tile: pa.Table, comparer: Comparer, effort: Effort) -> pa.Table:
         while (is_outside := is_waiting & (labels != np.bincount(labels, is_waiting).argmax())).any():
             is_waiting[row := is_outside.argmax()] = False
             is_open = is_waiting & (labels != labels[row]) & (is_one_block | (blocks != blocks[row]))
-            if is_open.any() and len(others := np.flatnonzero(is_open & (buckets.of(row) > 0))):
-                yield np.column_stack([np.full_like(others, row), others])
+            if is_open.any() and len(others := np.flatnonzero(shared := is_open * buckets.of(row))):
+                yield np.column_stack([np.full_like(others, row), others[np.argsort(-shared[others], kind="stable")]])
 
-    by_row, links, n_rows = candidates(), [], 1
-    patience = _EASY_FAILURES_PER_ROW * len(nodes) if effort is Effort.EASY_LINKS else math.inf
-    while patience > 0 and (batch := list(islice(by_row, n_rows))):
-        pairs = np.concatenate(batch)
-        linked = pairs[are_linked(*pairs.T)].tolist()
-        for row, other in linked:
+    def link(pairs: np.ndarray) -> np.ndarray:
+        pairs = pairs[labels[pairs[:, 0]] != labels[pairs[:, 1]]]
+        verdicts = are_linked(*pairs.T) if len(pairs) else np.empty(0, bool)
+        for row, other in pairs[verdicts].tolist():
             if labels[row] != labels[other]:
                 links.append((row, other))
                 if effort is not Effort.EVERY_LINK:
                     labels[labels == labels[other]] = labels[row]
-        # Links make later comparisons needless, so batches grow only while most comparisons fail.
-        n_rows = min(4 * n_rows, _MAX_ROWS_PER_BATCH) if 2 * len(linked) < len(pairs) else 1
-        patience -= len(pairs) - len(linked)
+        return verdicts
+
+    by_row, links, n_rows = candidates(), [], 1
+    patience = _EASY_FAILURES_PER_ROW * len(nodes) if effort is Effort.EASY_LINKS else math.inf
+    while patience > 0 and (batch := list(islice(by_row, n_rows))):
+        # Links make later comparisons needless. So the partners that share most buckets go first, and batches grow
+        # only while most comparisons fail.
+        turns = slice(_LIKELIEST_PARTNERS), slice(_LIKELIEST_PARTNERS, None)
+        verdicts = np.concatenate([link(np.concatenate([pairs[turn] for pairs in batch])) for turn in turns])
+        n_rows = min(4 * n_rows, _MAX_ROWS_PER_BATCH) if verdicts.mean() < 0.5 else 1
+        patience -= np.count_nonzero(~verdicts)
     ends = nodes[np.array(links, np.intp).reshape(-1, 2)]
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})

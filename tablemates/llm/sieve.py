@@ -19,9 +19,12 @@ def rows_with_key(frame: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
 
 def sifted(frame: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """All of ``rows_with_key`` and a few other rows, found without shuffling ``frame``. The key types must agree."""
-    bitmap, hashed = _bitmap(keys.toDF("key").select(F.xxhash64("key"))), F.xxhash64(key)
-    is_marked = (_word(hashed) == bitmap["word"]) & (F.bit_get(bitmap["bits"], _bit(hashed)) == 1)
-    return frame.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return _against_bitmap(frame, key, keys, "left_semi")
+
+
+def sifted_out(frame: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that ``sifted`` leaves out."""
+    return _against_bitmap(frame, key, keys, "left_anti")
 
 
 def collect_sieve(hashes: DataFrame) -> np.ndarray:
@@ -36,6 +39,12 @@ def may_hold(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (sieve[(hashes >> 6) & (SIEVE_WORDS - 1)] >> (hashes & 63)) & 1 == 1
 
 
+def _against_bitmap(frame: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    bitmap, hashed = _bitmap(keys.toDF("key").select(F.xxhash64("key"))), F.xxhash64(key)
+    is_marked = (_word(hashed) == bitmap["word"]) & (F.bit_get(bitmap["bits"], _bit(hashed)) == 1)
+    return frame.join(F.broadcast(bitmap), is_marked, how)
+
+
 def _bitmap(hashes: DataFrame) -> DataFrame:
     hashed = F.col("hash")
     mark = F.call_function("shiftleft", F.lit(1).cast("long"), _bit(hashed))

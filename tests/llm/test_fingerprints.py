@@ -7,9 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablemates.llm.anchors import AnchorBands
-from tablemates.llm.edit_distance import EditChecker
-from tablemates.llm.fingerprints import EditEmbedding, edit_classes, with_fingerprints
+from tablemates.llm import queries
+from tablemates.llm.anchors import AnchoredWalks
+from tablemates.llm.edit_distance import EditChecker, aligns_within, bounded_distance
+from tablemates.llm.fingerprints import EditEmbedding, edit_classes, text_symbols, with_fingerprints
 from tests.laws import components, edit_distance
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents
 
@@ -20,6 +21,26 @@ def close_pairs(texts: list[str | None], max_edit_share: float) -> list[tuple[in
     return list(zip(ones[are_close].tolist(), others[are_close].tolist()))
 
 
+def anchored_bands(texts: list[str], max_edit_share: float = 0.1) -> list[set[int]]:
+    walks, bands = AnchoredWalks(max_edit_share), [set() for _ in texts]
+    for scale, rows, samples in walks.sketches(*text_symbols(pa.array(texts))):
+        for row, keys in zip(rows, walks.bands(samples, scale).tolist()):
+            bands[row].update(keys)
+    return bands
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_the_band_of_bit_vectors_is_exact_and_the_greedy_alignment_never_too_low(seed):
+    writer = Writer(seed)
+    text = writer.text(90)
+    shorter, longer = sorted([text, writer.edited(text[5 * seed :], 10 * seed)], key=len)
+    distance = edit_distance(longer, shorter)
+    for limit in range(len(longer) - len(shorter), distance + 20):
+        assert min(bounded_distance(longer, shorter, limit), limit + 1) == min(distance, limit + 1)
+        assert limit >= distance or not aligns_within(longer, shorter, limit)
+    assert aligns_within(longer, shorter, distance + 20)
+
+
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
 @given(st.text("ab🙂", max_size=40), st.text("ab🙂", max_size=40), st.text("a", max_size=60))
 def test_the_bounded_check_agrees_with_the_edit_distance(a, b, middle):
@@ -94,9 +115,33 @@ def test_shifted_and_much_edited_copies_join_their_originals(spark):
 
 @pytest.mark.parametrize("max_edit_share", [0, 0.1, 0.9])
 def test_anchor_bands_depend_on_their_text_alone(max_edit_share):
-    texts, scheme = [*ODD_TEXTS[1:], *map(Writer(5).text, range(1, 200, 7))], AnchorBands(max_edit_share)
-    bands, owners = scheme.of(pa.array(texts))
-    assert all(np.array_equal(bands[owners == row], scheme.of(pa.array([text]))[0]) for row, text in enumerate(texts))
+    texts = [*ODD_TEXTS[1:], *map(Writer(5).text, range(1, 200, 7))]
+    assert anchored_bands(texts, max_edit_share) == [anchored_bands([text], max_edit_share)[0] for text in texts]
+
+
+@pytest.mark.parametrize(("n_chars", "n_pairs"), [(30, 100), (300, 100), (3000, 40), (100_000, 3)])
+def test_copies_at_the_bound_share_a_band(n_chars, n_pairs):
+    # The texts and all changes to them are made up for the test.
+    writer = Writer(7, " ".join(a + b for a in "bcdfghklmnprstvz" for b in "aeiou"))
+    texts = [writer.text(n_chars // 3)[:n_chars] for _ in range(n_pairs)]
+    changes = [
+        lambda text: writer.text(n_chars // 9)[: n_chars // 10] + text,
+        lambda text: writer.edited(text, n_chars // 10),
+        lambda text: "".join(text[at : at + 9] + "#" for at in range(0, n_chars, 10)),
+        lambda text: "".join(writer.edited(text[at], 1) + text[at + 1 : at + 20] for at in range(0, n_chars, 20)),
+    ]
+    for change in changes:
+        pairs = zip(anchored_bands(texts), anchored_bands([*map(change, texts)]))
+        assert sum(bool(own & others) for own, others in pairs) >= 0.9 * n_pairs
+
+
+def test_the_job_finds_nine_in_ten_of_all_close_pairs_and_no_others(spark, data_dir):
+    texts = by_id(queries.read_documents(spark, data_dir / "sf0.01"), "text")
+    classes = by_id(queries.edit_fingerprints(spark, data_dir / "sf0.01"), "class_id")
+    links = close_pairs(texts, 0.1)
+    assert all(classes[doc] in family for family in components(range(len(texts)), links) for doc in family)
+    found = [classes[i] == classes[j] for i, j in links if texts[i] != texts[j]]
+    assert len(found) > 20 and sum(found) >= 0.9 * len(found)
 
 
 def test_counting_grams_rejects_unrelated_texts_and_no_pair_at_the_bound(monkeypatch):
