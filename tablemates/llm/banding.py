@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablemates.llm.batches import run_starts, scramble, slices, utf8_bytes
 from tablemates.llm.sieve import collect_sieve, may_hold
+from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import Scratch
 from tablemates.scaling.tasks import in_tasks
 from tablemates.session import shuffle_partitions
@@ -26,9 +27,9 @@ Bander = Callable[[int, np.ndarray, slice], np.ndarray]
 BANDS_PER_SHARD = 2_500_000
 # A shuffle carries at most this many bands per sketch on average. More take several turns, to keep the files small.
 BANDS_PER_TURN = 96
+# A label fills a bucket if at least this many of its texts are in it, and at least this share of them.
+FILLING_TEXTS, FILLING_SHARE = 64, 1 / 8
 _SLICE_BYTES = 1 << 16
-# Very few bands are repeats, so with a single mark each most of those that pass the sieve would be false.
-_MARKS_PER_TAG = 2
 
 
 def shared_bands(sketches: DataFrame, bander: Bander, scratch: Scratch, count: int | None = None) -> DataFrame:
@@ -53,10 +54,8 @@ def shared_bands(sketches: DataFrame, bander: Bander, scratch: Scratch, count: i
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, bands in _bands(batch, bander, chosen):
-                marks, kept = _tags(bands.ravel(), n_shards), np.arange(bands.size)
-                for _ in range(_MARKS_PER_TAG):
-                    is_marked = may_hold(sieve.value, (marks := scramble(marks)).view(np.int64))
-                    marks, kept = marks[is_marked], kept[is_marked]
+                kept = np.flatnonzero(may_hold(sieve.value, bands.view(np.int64)))
+                kept = kept[may_hold(sieve.value, scramble(_tags(bands.take(kept), n_shards)).view(np.int64))]
                 holders = batch.drop_columns(["scale", "samples"]).take(rows[kept // bands.shape[1]])
                 yield holders.append_column("bucket", pa.array(bands.take(kept).view(np.int64)))
 
@@ -64,6 +63,23 @@ def shared_bands(sketches: DataFrame, bander: Bander, scratch: Scratch, count: i
     return scratch.write(sketches.mapInArrow(sift, schema))
 
 
+def pool_filled_buckets(members: DataFrame, labelled: DataFrame, scratch: Scratch) -> DataFrame:
+    """Make one bucket of all those that a large label fills, so that its texts have one row each and not hundreds.
+
+    ``labelled`` has a row for each text of the labels. The pooled bucket holds all of them, so it loses no pair.
+    """
+    held = members.groupBy("bucket", "label").agg(F.count("*").alias("held")).where(F.col("held") >= FILLING_TEXTS)
+    filled = skew_join(held, labelled.groupBy("label").count(), "label").where(f"held >= {FILLING_SHARE} * count")
+    pools = scratch.write(filled.groupBy("bucket").agg(F.expr("max_by(label, (held, label)) AS label")))
+    if pools.isEmpty():
+        return members
+    own = skew_join(labelled, pools.select("label").distinct(), "label").withColumn("bucket", F.col("label"))
+    visitors = skew_join(members, pools, ["bucket", "label"], "left_anti")
+    visitors = skew_join(visitors, pools.toDF("bucket", "pool"), "bucket").withColumn("bucket", F.col("pool"))
+    others = skew_join(members, pools.select("bucket"), "bucket", "left_anti")
+    return scratch.write(others.unionByName(own).unionByName(visitors.drop("pool").distinct()), replaces=members)
+
+
 def _bands(batch: pa.RecordBatch, bander: Bander, chosen: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Runs of rows of one scale, with their bands."""
     scales = batch["scale"].to_numpy()
@@ -99,7 +115,8 @@ def _once_per_label(bands: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _repeats(shard: pa.Table) -> pa.Table:
+    """Two marks for each tag that came twice. With just one, most bands that pass the sieve would be false."""
     tags = np.sort(np.frombuffer(b"".join(shard["tags"].to_pylist()), np.uint32))
     tags = tags[1:][tags[1:] == tags[:-1]]
     tags = tags[run_starts(tags)].astype(np.uint64) | shard["shard"][0].as_py() << 32
-    return pa.table({"mark": np.concatenate([tags := scramble(tags) for _ in range(_MARKS_PER_TAG)]).view(np.int64)})
+    return pa.table({"mark": np.concatenate([tags, scramble(tags)]).view(np.int64)})

@@ -35,18 +35,19 @@ class EditChecker:
         self._lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
         self._starts = offsets_of(self._lengths)[:-1]
         self._grams: dict[int, np.ndarray] = {}
-        self._mostly_fails = False
+        self._n_compared = self._n_found = 0
 
     def __call__(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The verdict for each pair of row numbers."""
         pending, pairs = self._of_like_length(ones, others)
         found = np.zeros(len(ones), bool)
-        if not self._mostly_fails:
+        # Where nearly all pairs have failed, aligning the next ones would be a waste.
+        if self._n_compared < _PAIRS_IN_A_CROWD * (1 + self._n_found / 8):
             found[pending] = self._align(*pairs[:, pending])
         pending = pending[~found[pending]]
         pending = pending[self._may_be_within(*pairs[:, pending])]
         found[pending] = self._within(*pairs[:, pending])
-        self._mostly_fails = len(found) >= _PAIRS_IN_A_CROWD * (1 + np.count_nonzero(found))
+        self._n_compared, self._n_found = self._n_compared + len(found), self._n_found + np.count_nonzero(found)
         return found
 
     def plainly_close(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -77,7 +78,7 @@ class EditChecker:
 
     def _may_be_within(self, longer: np.ndarray, shorter: np.ndarray, limits: np.ndarray) -> np.ndarray:
         # For many pairs of short texts, the segments' bound is cheaper than counting grams.
-        is_open = (limits <= 2 * _SEGMENT) & (len(limits) >= _PAIRS_IN_A_CROWD)
+        is_open = (limits <= 6 * _SEGMENT) & (len(limits) >= _PAIRS_IN_A_CROWD)
         counted = np.flatnonzero(~is_open)
         is_open[counted] = [self._share_enough_grams(longer[at], shorter[at], limits[at]) for at in counted]
         for choose in (_foreign_segments, _all_segments):
@@ -191,8 +192,10 @@ def _all_segments(text: str, other: str) -> np.ndarray:
 
 
 def _foreign_segments(text: str, other: str) -> np.ndarray:
+    """The segments that the other text lacks, or none if that is most of them, as they would save little."""
     starts = range(0, len(text) - _SEGMENT + 1, _SEGMENT)
-    return np.array([start for start in starts if text[start : start + _SEGMENT] not in other], np.int64)
+    foreign = [start for start in starts if text[start : start + _SEGMENT] not in other]
+    return np.array(foreign if 2 * len(foreign) <= len(starts) else [], np.int64)
 
 
 def _best_matches(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tablemates.llm.anchors import PARTS, AnchoredWalks
-from tablemates.llm.banding import shared_bands
+from tablemates.llm.banding import pool_filled_buckets, shared_bands
 from tablemates.llm.batches import Flat, code_points, in_slices, offsets_of, scramble, slices, small_batches, utf8_bytes
 from tablemates.llm.columns import text_key, whole_text, with_fields
 from tablemates.llm.edit_distance import EditChecker
@@ -187,6 +187,7 @@ def edit_classes(
         labels = quick_labels(members, partial(_payloads, texts), lambda tile: checker(tile).plainly_close)
         known = labels.union(copies.join(labels, "node", "left_anti"))
         members = shared_bands(_sketches(rows, known, scratch), bands, scratch)
+        members = pool_filled_buckets(members, rows.select("node", "n_bytes").distinct().join(labels, "node"), scratch)
         links = remaining_links(members, partial(_payloads, texts), checker, scratch)
         classed = with_classes(rows.select("doc_id", "node", "fingerprint"), labels, links, "class_id")
         return write_scratch_table(classed.select("doc_id", F.col("node").alias("text_key"), "fingerprint", "class_id"))

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tablemates.llm import queries
 from tablemates.llm.anchors import AnchoredWalks
+from tablemates.llm.banding import pool_filled_buckets
 from tablemates.llm.edit_distance import EditChecker, aligns_within, bounded_distance
 from tablemates.llm.fingerprints import EditEmbedding, edit_classes, text_symbols, with_fingerprints
+from tablemates.scaling.lineage import Scratch
 from tests.laws import components, edit_distance
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents
+from tests.support import rows
 
 
 def close_pairs(texts: list[str | None], max_edit_share: float) -> list[tuple[int, int]]:
@@ -76,7 +79,8 @@ def test_likeness_falls_with_the_number_of_edits_anywhere_in_the_text(spark):
         (edits, text, writer.edited(text, edits)) for edits in (0, 2, 20, 200) for text in map(writer.text, [300] * 10)
     ]
     long = writer.text(6000)
-    pairs += [(300, long, long[:-3000] + writer.text(600)[:3000]), (400, writer.text(300), writer.text(300))]
+    pairs += [(300, long, long[:-3000] + writer.text(600)[:3000])]
+    pairs += [(400, writer.text(300), writer.text(300)) for _ in range(30)]
     prints = spark.createDataFrame(pairs, "doc_id long, a string, b string").withColumns(
         {side: embedding.fingerprint(F.col(side)) for side in "ab"}
     )
@@ -144,6 +148,19 @@ def test_the_job_finds_nine_in_ten_of_all_close_pairs_and_no_others(spark, data_
     assert len(found) > 20 and sum(found) >= 0.9 * len(found)
 
 
+def test_pooling_the_buckets_of_large_labels_loses_no_pair(spark):
+    def pairs(members) -> set[tuple]:
+        met = members.join(members.toDF("other", "other_label", "bucket"), "bucket").where("label < other_label")
+        return set(rows(met.select("node", "other").distinct()))
+
+    texts = spark.range(400).selectExpr("id AS node", "if(id < 390, id div 250, id) AS label")
+    members = texts.selectExpr("*", "explode(sequence(1000L, 1040L)) AS bucket")
+    members = members.where("pmod(xxhash64(node, bucket), 100) < if(bucket < 1035, 80, 5)")
+    with Scratch() as scratch:
+        pooled = pool_filled_buckets(members, texts, scratch)
+        assert pairs(pooled) >= pairs(members) and pooled.count() < members.count() / 10
+
+
 def test_counting_grams_rejects_unrelated_texts_and_no_pair_at_the_bound(monkeypatch):
     # The texts and their evenly spaced typos are made up for the test.
     text, other = (Writer(6).text(600)[start : start + 1000] for start in (0, 1000))
