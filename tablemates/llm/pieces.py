@@ -31,6 +31,7 @@ _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "start": pa.int32(),
 _ENCODED = pa.struct(
     {"piece_ids": _IDS, "score": pa.float64(), "alternatives": _ALTERNATIVES, "round_trip": pa.bool_()}
 )
+ENCODED_COLUMNS = _ENCODED.names
 
 
 def encode_pieces(docs: DataFrame, model_path: str | None = None, n_best: int = 4) -> DataFrame:
@@ -103,10 +104,10 @@ def best_paths(vocabulary: PieceVocabulary, words: Sequence[str], n_best: int) -
         first = len(forward)
         for last, (length, score, ids) in vocabulary.matches(word):
             reach = forward[first + last - length] + score
-            if first + last == len(forward):
-                forward.append(reach)
+            while first + last >= len(forward):
+                forward.append(-math.inf)
                 first_edges.append(len(starts))
-            elif reach > forward[-1]:
+            if reach > forward[-1]:
                 forward[-1] = reach
             starts.append(first + last - length)
             reaches.append(reach)

@@ -4,11 +4,14 @@ A unigram file brings its own log-probabilities. A BPE file holds merge ranks in
 log-probabilities by Zipf's law, and an edge that the merges would not produce is scored at most just
 low enough to lose. The merges produce a sequence of pieces exactly if they leave every two neighbours
 of it apart, so those edges are found from pairs of pieces alone.
+
+Under BPE a user-defined symbol is matched whole before any merge. Under a unigram model it is a piece with a bonus.
 """
 
 import heapq
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain, groupby, islice, pairwise
 from pathlib import Path
@@ -20,17 +23,22 @@ import pyarrow as pa
 import sentencepiece
 
 from tablemates.llm.batches import offsets_of
+from tablemates.llm.model_file import model_facts
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 # SentencePiece scores an unknown character this far below the rarest piece.
 UNKNOWN_PENALTY = 10.0
+# It scores a user-defined symbol this much for each byte after the first.
+USER_SYMBOL_BONUS = 0.1
 # Scores made from ranks are multiples of this, so that their sums, and thus ties, are exact.
 SCORE_STEP = 1 / 64
 MEMO_ENTRIES = 200_000
 # Above any piece id, and prime so that the numbers of pairs spread well in a dictionary.
 _ID_RANGE = 10_000_019
 _EDGES_AT_ONCE = 1000
+# Any piece beats its characters being unknown, so the best path passes few of their borders in one unknown run.
+_CUTS_IN_A_RUN = 16
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 # An edge of the lattice: its length in characters, its score and the ids that it emits.
@@ -110,7 +118,9 @@ class PieceVocabulary:
         is_byte, is_control, is_unused = processor.is_byte(ids), processor.is_control(ids), processor.is_unused(ids)
         self.unknown_id = processor.unk_id()
         self.adds_leading_space = processor.normalize("a").startswith(SPACE_MARK)
-        ordinary = [i for i in ids if not (is_byte[i] or is_control[i] or is_unused[i] or i == self.unknown_id)]
+        is_bpe, user_ids = model_facts(model)
+        special = {self.unknown_id, *user_ids}
+        ordinary = [i for i in ids if not (is_byte[i] or is_control[i] or is_unused[i] or i in special)]
         self._texts = {i: pieces[i] for i in ordinary}
 
         self._byte_ids = {int(pieces[i][1:-1], 16): i for i in ids if is_byte[i]}
@@ -119,14 +129,18 @@ class PieceVocabulary:
         for value, i in self._byte_ids.items():
             self.surfaces[i] = bytes([value])
 
-        scores, self._merges = processor.get_score(ordinary), None
-        if all(score.is_integer() for score in scores):
-            scores, self._merges = _zipf_scores(len(scores)), MergeOrder(self._texts, scores)
-        self._unknown_score = min(scores) - UNKNOWN_PENALTY
+        scores = _zipf_scores(len(ordinary)) if is_bpe else processor.get_score(ordinary)
+        self._unknown_score, self._merges, self._symbols = min(scores) - UNKNOWN_PENALTY, None, {}
+        if is_bpe:
+            self._merges = MergeOrder(self._texts, processor.get_score(ordinary))
+            self._symbols = {pieces[i]: i for i in sorted(user_ids, key=lambda i: -len(pieces[i]))}
+        else:
+            self._texts |= {i: pieces[i] for i in user_ids}
+            scores += [USER_SYMBOL_BONUS * (len(processor.id_to_piece(i).encode()) - 1) for i in user_ids]
         self._alphabet = frozenset(text for text in self._texts.values() if len(text) == 1)
         self._may_cut = self._cuttable_pairs()
         self._automaton = ahocorasick.Automaton()
-        for i, score in zip(ordinary, scores):
+        for i, score in zip(self._texts, scores):
             self._automaton.add_word(pieces[i], (len(pieces[i]), score, (i,)))
         self._automaton.make_automaton()
 
@@ -140,6 +154,9 @@ class PieceVocabulary:
         data, bounds = b"".join(normal), offsets_of([*map(len, normal)])
         values, is_cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._may_cut.take(values[:-1].astype(np.uint16) << 8 | values[1:])
+        for start, end in self._symbol_spans(data, bounds):
+            is_cut[start:end] = False
+            is_cut[[start, end]] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         found = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -149,11 +166,20 @@ class PieceVocabulary:
 
     def matches(self, word: str) -> Iterable[tuple[int, Edge]]:
         """Each edge of a word's lattice with the place of its last character; by place, then longest first."""
+        if word in self._symbols:
+            return [(len(word) - 1, (len(word), 0.0, (self._symbols[word],)))]
         found = self._automaton.iter(word)
         if not self._alphabet.issuperset(word):
             found = heapq.merge(found, self._unknown_matches(word), key=lambda match: (match[0], -match[1][0]))
         return chain.from_iterable(self._favouring_merges(found, len(word))) if self._merges else found
 
+    def _symbol_spans(self, data: bytes, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where the symbols that are matched whole stand in each text, leftmost and then longest first."""
+        if self._symbols:
+            pattern = re.compile(b"|".join(re.escape(symbol.encode()) for symbol in self._symbols))
+            for text in pairwise(bounds.tolist()):
+                yield from (match.span() for match in pattern.finditer(data, *text))
+
     def _favouring_merges(self, matches: Iterator[tuple[int, Edge]], n_chars: int) -> Iterator[list[tuple[int, Edge]]]:
         """Lower the edges that would match or beat, at their end, the one path that the merges produce up to there."""
         # Entry i is about the merged form of the word up to character i; entry -1 is about the empty start.
@@ -182,13 +208,21 @@ class PieceVocabulary:
 
     def _unknown_matches(self, word: str) -> Iterable[tuple[int, Edge]]:
         """A character without a piece is spelled in bytes; without byte pieces, a run of them is one id."""
+        borders = set() if self._byte_ids else self._piece_borders(word)
         for is_known, run in groupby(range(len(word)), lambda place: word[place] in self._alphabet):
             places = [] if is_known else list(run)
             if self._byte_ids:
                 for place in places:
                     yield place, (1, self._unknown_score, tuple(map(self._byte_ids.get, word[place].encode())))
             elif places:
-                yield places[-1], (len(places), len(places) * self._unknown_score, (self.unknown_id,))
+                # A user-defined symbol may hold unknown characters, and so start or end within the run.
+                cuts = [places[0], *(place for place in places[1:] if place in borders), places[-1] + 1]
+                for number, end in enumerate(cuts):
+                    for start in cuts[max(number - _CUTS_IN_A_RUN, 0) : number]:
+                        yield end - 1, (end - start, (end - start) * self._unknown_score, (self.unknown_id,))
+
+    def _piece_borders(self, word: str) -> set[int]:
+        return {last + 1 - back for last, (length, _, _) in self._automaton.iter(word) for back in (0, length)}
 
 
 def _zipf_scores(n_pieces: int) -> list[float]:

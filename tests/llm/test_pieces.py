@@ -72,6 +72,21 @@ def test_ties_and_unknown_runs_follow_the_library_and_the_n_best_are_the_best(sp
             assert all(path in every and paths.count(path) == 1 for path in paths)
 
 
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_the_kind_of_model_and_its_user_symbols_come_from_the_file(spark, tmp_path, kind):
+    # Whole-number scores look like merge ranks, but under them "ab" is worse than "a" and "b".
+    whole_scores = {"▁": -1, "a": -1, "b": -1, "ab": -5, "<": -2, "|": -2, "a<": -1}
+    model = ModelProto.FromString(read_model() if kind == "bpe" else unigram_model(whole_scores))
+    for symbol in ("<|user|>", "<|user|>b", "▁b<a"):
+        model.pieces.add(piece=symbol, type="USER_DEFINED")
+    (path := tmp_path / "own.model").write_bytes(model.SerializeToString())
+    writer, library = Writer(1), sentencepiece.SentencePieceProcessor(model_file=str(path))
+    texts = ["abab", *("".join(writer.choices([*"ab <é", "<|user|>"], k=size % 9)) for size in range(300))]
+    encoded = by_id(with_token_counts(encode_pieces(documents(spark, texts), path), path))
+    assert [row["piece_ids"] for row in encoded] == library.encode(texts)
+    assert all(row["n_tokens"] == len(row["piece_ids"]) for row in encoded)
+
+
 def test_the_search_lists_every_path_once_in_order():
     paths = best_paths(PieceVocabulary(unigram_model(TIED_PIECES)), [" abab", " abba"], 1000)
     assert sorted(sum(words, []) for _, words in paths) == sorted(
