@@ -107,7 +107,8 @@ def format_chats(
     further row that starts at ``first_char`` of the whole, so that no task has to hold a giant one.
 
     Turns are ordered by number, null last, then by role and content; repeated rows are all kept. Null
-    roles, texts and part lists are empty, and rows without ``conv_id`` form one conversation.
+    roles, texts and part lists are empty, and rows without ``conv_id`` form one conversation. An empty table
+    gives no rows, and other columns are not read. A turn is never split, so the longest must fit a task.
     """
     content = F.col(parts) if parts else F.array(record(text=F.col("text").cast("string")))
     typed = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), content.alias("parts"))
@@ -150,11 +151,12 @@ def masked_text(formatted: Column, spans: Column) -> Column:
 
 
 def _assemble(placed: DataFrame, loss_role: str, segment_chars: int) -> DataFrame:
-    def locate(fragment: Column, place: Column) -> Column:
-        start = F.col("turn_start") + _total_length(F.slice("fragments", 1, place))
+    def locate(fragment: Column, end: Column) -> Column:
+        start = F.col("turn_start") + end - F.length(fragment["content"])
         return record(start=start, has_loss=(F.col("role") == loss_role) & (fragment["kind"] == "text"), of=fragment)
 
-    located = F.filter(F.transform("fragments", locate), lambda item: item["of"]["content"] != "")
+    ends = _running_totals(F.transform("fragments", lambda fragment: F.length(fragment["content"]).cast("long")))
+    located = F.filter(F.zip_with("fragments", ends, locate), lambda item: item["of"]["content"] != "")
     segments = placed.groupBy("conv_id", F.floor(F.col("turn_start") / segment_chars)).agg(
         F.min("turn_start").alias("first_char"),
         F.count("*").alias("n_turns"),
@@ -193,3 +195,13 @@ def _at_least_one(amount: Column) -> Column:
 
 def _total_length(fragments: Column) -> Column:
     return F.aggregate(fragments, F.lit(0).cast("long"), lambda total, item: total + F.length(item["content"]))
+
+
+def _running_totals(numbers: Column) -> Column:
+    """Each number of an array plus all before it, by adding the array to itself at doubling distances."""
+
+    def add_earlier(totals: Column, power: Column) -> Column:
+        distance = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(totals, lambda total, place: total + F.coalesce(F.get(totals, place - distance), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(numbers))) - 1), numbers, add_earlier)

@@ -1,5 +1,6 @@
 """Chat formatting: exact round trips, and typed parts. All conversations here are made up."""
 
+import re
 from random import Random
 
 from pyspark.sql import functions as F
@@ -87,3 +88,10 @@ def test_parts_become_ordered_placeholders_with_their_tokens(spark):
     ]
     assert all(row.formatted[item.start : item.end] == f"<{item.kind}/>" for item in row.attachments)
     assert row.loss == "A cat." and row.n_tokens == 304 + 7 + 6
+
+
+def test_a_turn_of_very_many_parts_places_them_all(spark):
+    parts = [part for number in range(20_000) for part in ({"text": "é" * (number % 7)}, {"type": "image"})]
+    row = format_chats(spark.createDataFrame([(1, 0, "user", parts)], TYPED_TURNS), "content").first()
+    assert [item.start for item in row.attachments] == [found.start() for found in re.finditer("<image", row.formatted)]
+    assert len(row.attachments) == 20_000
