@@ -17,7 +17,7 @@ from tablemates.operators.members import subscriber_profiles
 from tablemates.operators.merges import merge_members, merge_orders
 from tablemates.operators.orders import line_summary, link_orders
 from tablemates.operators.rosters import build_roster, roster_changes
-from tablemates.plans.inputs import read_dated_lines, read_events, read_subscribers
+from tablemates.plans.inputs import read_dated_lines, read_events, read_interests, read_subscribers
 from tablemates.scaling.lineage import materialize
 from tablemates.session import session_settings
 from tablemates.sources.output import Commit, OutputFolder
