@@ -48,14 +48,12 @@ def cluster_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def _settle_with_shared_sums(blocks: DataFrame) -> dict[int, pa.Table]:
-    shared, settled, earlier = {}, [], []
+    shared, settled, digests = {}, [], {}
     for _ in range(lloyd.MAX_STEPS):
         moving = blocks.where(f"group IN ({', '.join(map(str, shared))})") if shared else blocks
-        state = _step(moving, shared, is_small=True).toArrow()
-        restarts = np.unique(state["group"].to_numpy() * RESTARTS + _restarts_of(state), return_inverse=True)[1]
-        digests = np.zeros(len(state), np.int64)
-        np.bitwise_xor.at(digests, restarts, state["digest"].fill_null(0))
-        is_settled, earlier = np.isin(digests[restarts], earlier), digests[restarts]
+        step = _step(moving, shared).toArrow()
+        earlier, digests, state = digests, _digests(step), _small_state(step)
+        is_settled = np.isin(_runs_of(state), [run for run, _ in digests.items() & earlier.items()])
         settled.append(state.filter(is_settled))
         if not (shared := _by_group(state.filter(~is_settled))):
             return _by_group(pa.concat_tables(settled))
@@ -65,7 +63,7 @@ def _settle_with_shared_sums(blocks: DataFrame) -> dict[int, pa.Table]:
 def _settle_with_joined_sums(blocks: DataFrame, needs: DataFrame, scratch: Scratch) -> DataFrame:
     informed, settled, state, digests, restart = blocks, [], None, None, ["group", "restart"]
     for _ in range(lloyd.MAX_STEPS):
-        state = scratch.write(_step(informed, {}).withColumn("restart", F.col("slot") % RESTARTS), replaces=state)
+        state = scratch.write(_large_state(_step(informed, {})), replaces=state)
         news = state.groupBy(*restart).agg(F.bit_xor("digest").alias("new"))
         olds = (news.limit(0) if digests is None else digests).selectExpr(*restart, "new AS old")
         digests = scratch.write(news.join(olds, restart, "left"), replaces=digests)
@@ -89,30 +87,55 @@ def _by_group(state: pa.Table) -> dict[int, pa.Table]:
     return {group: state.take(rows) for group, rows in zip(groups.tolist(), np.split(order, starts[1:]))}
 
 
+def _digests(step: pa.Table) -> dict[int, int]:
+    runs, run_of_row = np.unique(_runs_of(step), return_inverse=True)
+    digests = np.zeros(len(runs), np.int64)
+    np.bitwise_xor.at(digests, run_of_row, step["digest"].to_numpy())
+    return dict(zip(runs.tolist(), digests.tolist()))
+
+
+def _runs_of(sums: pa.Table) -> np.ndarray:
+    """One number for each group and restart."""
+    return sums["group"].to_numpy() * RESTARTS + _restarts_of(sums)
+
+
 def _restarts_of(sums: pa.Table) -> np.ndarray:
     return sums["slot"].to_numpy() % RESTARTS
 
 
-def _step(blocks: DataFrame, shared: Mapping[int, pa.Table], is_small: bool = False) -> DataFrame:
-    """The next state: the sums after every race is decided, and per slot the sum of their squares."""
-    merged = (
+def _step(blocks: DataFrame, shared: Mapping[int, pa.Table]) -> DataFrame:
+    """The blocks' new sums added up, and beside them the changes from the winner of each race."""
+    return (
         blocks.mapInArrow(partial(_report, shared), from_arrow_schema(_REPORT))
         .groupBy("group", "race", "name", "slot")
         .agg(*map(F.expr, ["sum(total) AS total", "bit_xor(digest) AS digest", "min_by(changes, clock) AS won"]))
         .selectExpr("group", "inline(coalesce(won, array((name, slot, total, digest))))")
     )
-    sums = (
-        (merged.coalesce(1) if is_small else merged)
-        .groupBy("group", "name", "slot")
-        .agg(F.expr(f"round(sum(total), {lloyd.DECIMALS}) AS total"), F.expr("bit_xor(digest) AS digest"))
-    )
+
+
+def _large_state(step: DataFrame) -> DataFrame:
+    """The sums after a step, and per slot the sum of their squares."""
+    sums = step.groupBy("group", "name", "slot")
+    sums = sums.agg(F.expr(f"round(sum(total), {lloyd.DECIMALS}) AS total"), F.expr("bit_xor(digest) AS digest"))
     return sums.groupingSets([["group", "name", "slot"], ["group", "slot"]], "group", "name", "slot").agg(
+        F.expr(f"slot % {RESTARTS} AS restart"),
         F.expr("grouping(name) = 1 AS is_square"),
         F.expr("if(grouping(name) = 1, sum(total * total), sum(total)) AS total"),
-        F.expr("if(grouping(name) = 1, xxhash64(group, slot, bit_xor(digest)), NULL) AS digest"),
+        F.expr("if(grouping(name) = 1, bit_xor(digest), 0) AS digest"),
     )
 
 
+def _small_state(step: pa.Table) -> pa.Table:
+    """The same for a state of checked size, where two more Spark aggregations would double the time of a step."""
+    sums = step.group_by(["group", "slot", "name"], use_threads=False).aggregate([("total", "sum")])
+    totals = sums["total_sum"].to_numpy().round(lloyd.DECIMALS)
+    sums = sums.drop_columns("total_sum").append_column("total", pa.array(totals))
+    squares = sums.append_column("square", pa.array(totals**2)).group_by(["group", "slot"], use_threads=False)
+    squares = squares.aggregate([("square", "sum")]).rename_columns({"square_sum": "total"})
+    state = pa.concat_tables([sums, squares], promote_options="default")
+    return state.append_column("is_square", pa.array(np.arange(len(state)) >= len(sums)))
+
+
 def _blocks(shared: Mapping[int, pa.Table], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block, Centres]]:
     """Each row's group, its points in the restarts that have sums, and their centres. The first step has no sums."""
     for batch in batches:
