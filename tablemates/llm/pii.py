@@ -12,18 +12,20 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tablemates.llm.batches import in_slices
 from tablemates.llm.columns import whole_text
 from tablemates.llm.pii_examples import planted_examples
-from tablemates.llm.pii_patterns import KINDS, Span, pattern_spans
+from tablemates.llm.pii_patterns import KINDS, Span, pattern_spans, valid_cards
 from tablemates.llm.tagger import TRAINING_STEPS, SpanTagger
 
 EXCERPT_CHARS = 200
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}))
 
 
-def with_personal_data(docs: DataFrame, tagger: SpanTagger, min_span_chars: int = 7) -> DataFrame:
+def with_personal_data(docs: DataFrame, tagger: SpanTagger, min_log_odds: float = 10.0) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and ``end`` in code points of the personal data in each whole text.
 
     They are ordered by kind and then by start. Those found ``by_pattern`` are all there, even where two kinds
-    overlap. The tagger adds its spans of at least ``min_span_chars`` that overlap none of them.
+    overlap. The tagger adds its spans of any length that overlap none of them and that it prefers to no span by
+    ``min_log_odds``. It sees the shape of a number and not its check digit, so of a span that it takes for cards, only
+    the numbers that pass the Luhn check are added, each on its own.
 
     Null and empty texts have no spans. Each row is read on its own without a shuffle, so repeated rows,
     null ids and empty tables need no rule.
@@ -32,9 +34,9 @@ def with_personal_data(docs: DataFrame, tagger: SpanTagger, min_span_chars: int
 
     def find(texts: pa.Array) -> pa.Array:
         found, has_clue = [], pc.match_substring_regex(texts, "[0-9@]")
-        for text, may_match, tagged in zip(texts.to_pylist(), has_clue.to_pylist(), tagger.find(texts)):
+        for text, may_match, tagged in zip(texts.to_pylist(), has_clue.to_pylist(), tagger.find(texts, min_log_odds)):
             certain = pattern_spans(text) if may_match else []
-            added = _clear_of(certain, [_completed(s, text) for s in tagged if s.end - s.start >= min_span_chars])
+            added = _clear_of(certain, [value for span in tagged for value in _checked(span, text)])
             spans = [(*span, True) for span in certain] + [(*span, False) for span in added]
             found.append(sorted(spans, key=lambda span: (ranks[span[0]], span[1])))
         return pa.array(found, _SPANS)
@@ -92,6 +94,10 @@ def _sample(rows: DataFrame, count: int, seed: int) -> list:
     return drawn.orderBy("draw", *rows.columns).limit(count).drop("draw").collect()
 
 
+def _checked(span: Span, text: str) -> list[Span]:
+    return valid_cards(text, span) if span.kind == "card" else [_completed(span, text)]
+
+
 def _completed(span: Span, text: str) -> Span:
     """The span with the bracket before it, if it closes that bracket, as an area code does."""
     value = text[span.start : span.end]

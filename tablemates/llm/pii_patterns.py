@@ -1,9 +1,12 @@
 """Personal data that patterns and check rules identify for certain: e-mail and IP addresses, cards and phones."""
 
 import re
+from itertools import accumulate
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
+# The lengths that card numbers have, the commonest first.
+CARD_DIGITS = (16, 15, 19, 14, 13, 18, 17)
 
 
 class Span(NamedTuple):
@@ -22,6 +25,7 @@ _PATTERNS = {
     "card": re.compile(r"([0-9](?:[\x20-]?[0-9])++)"),
     "phone": re.compile(r"(\+[0-9][\x20().0-9-]+[0-9])"),
 }
+_DIGITS = re.compile("(?<![0-9])[0-9]++")
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -35,6 +39,19 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
+def valid_cards(text: str, span: Span) -> list[Span]:
+    """The card numbers that a span holds side by side: runs of whole digit groups that pass the Luhn check."""
+    groups = [group for group in _DIGITS.finditer(text, span.start, span.end + 1) if group.end() <= span.end]
+    cards, first = [], 0
+    while first < len(groups):
+        numbers = accumulate(group.group() for group in groups[first : first + max(CARD_DIGITS)])
+        lasts = {len(digits): last for last, digits in enumerate(numbers, first) if passes_luhn(digits)}
+        last = next((lasts[length] for length in CARD_DIGITS if length in lasts), None)
+        cards += [] if last is None else [Span(span.kind, groups[first].start(), groups[last].end())]
+        first = (first if last is None else last) + 1
+    return cards
+
+
 def passes_luhn(digits: str) -> bool:
     """Whether the digits end with a valid Luhn check digit."""
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])

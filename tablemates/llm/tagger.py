@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tablemates.llm.batches import Flat, code_points, offsets_of, owners_of, padded
+from tablemates.llm.batches import Flat, code_points, offsets_of, owners_of, padded, row_sums
 from tablemates.llm.pii_patterns import Span
 
 Example = tuple[str, Sequence[Span]]
@@ -89,8 +89,8 @@ class SpanTagger:
             np.clip(weights.transitions, -MAX_TRANSITION, MAX_TRANSITION, out=weights.transitions)
         return cls(kinds, weights)
 
-    def find(self, texts: pa.Array) -> list[list[Span]]:
-        """The spans on the best tag path through each whole text.
+    def find(self, texts: pa.Array, min_log_odds: float = -np.inf) -> list[list[Span]]:
+        """The spans on the best tag path through each whole text, if they beat being untagged by ``min_log_odds``.
 
         The LSTM reads overlapping windows, and each character takes its scores from the window in whose core
         it lies. One Viterbi path then runs through all of them, so a span may cross any number of windows.
@@ -98,13 +98,14 @@ class SpanTagger:
         symbols, offsets = _symbols(texts)
         places, scores = self._doubtful_scores(symbols, offsets)
         tags = best_tags(places, scores, self.weights.transitions)
-        places, tags = places[tags > 0], tags[tags > 0]
+        places, scores, tags = places[tags > 0], scores[tags > 0], tags[tags > 0]
         kinds = (tags - 1) // 2
         firsts = np.flatnonzero((tags % 2 == 1) | (np.diff(places, prepend=-1) > 1) | (np.diff(kinds, prepend=-1) != 0))
         rows = np.searchsorted(offsets, places[firsts], "right") - 1
         starts, lengths = places[firsts] - offsets[rows] - 1, np.diff(firsts, append=len(places))
         found = [[] for _ in range(len(texts))]
-        for row, kind, start, length in np.column_stack([rows, kinds[firsts], starts, lengths]).tolist():
+        is_likely = _log_odds(scores, tags, firsts, self.weights.transitions) >= min_log_odds
+        for row, kind, start, length in np.column_stack([rows, kinds[firsts], starts, lengths])[is_likely].tolist():
             found[row].append(Span(self.kinds[kind], start, start + length))
         return found
 
@@ -193,6 +194,14 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
     return loss / tags.size, Weights(*(part / tags.size for part in gradients))
 
 
+def _log_odds(scores: np.ndarray, tags: np.ndarray, firsts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """By how much the path through each span outscores one that leaves its characters outside."""
+    moves, earlier, bounds = transitions - transitions[0, 0], np.roll(tags, 1), np.append(firsts, len(tags))
+    earlier[firsts] = 0
+    gains = scores[np.arange(len(tags)), tags] - scores[:, 0] + moves[earlier, tags]
+    return row_sums(gains, bounds) + moves[tags[bounds[1:] - 1], 0]
+
+
 def _symbols(texts: pa.Array) -> Flat:
     """The model's symbols, with an edge before and after each text."""
     characters, offsets = code_points(texts)

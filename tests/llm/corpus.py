@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tablemates.llm.pii_patterns import passes_luhn
 from tablemates.llm.terms import TERM
 
 DOCUMENTS = pa.schema(
@@ -28,6 +29,12 @@ ODD_TEXTS = [
     "again and again " * 40,
     "x" * 700,
 ]
+PLAIN_PATTERNS = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
+    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value, digits: max(map(int, value.split("."))) <= 255),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda value, digits: 16 <= len(digits) <= 19 and passes_luhn(digits)),
+    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value, digits: 8 <= len(digits) <= 15),
+}
 
 
 def documents(spark, texts: Iterable[str | None], **columns: list) -> DataFrame:
@@ -70,6 +77,16 @@ def terms_in(text: str | None, pattern: str = TERM) -> Counter:
     return Counter(re.findall(pattern, (text or "").encode().lower().decode()))
 
 
+def plain_spans(text: str) -> list[tuple[str, int, int]]:
+    """The matches of the ``PLAIN_PATTERNS`` for personal data that pass their checks."""
+    return [
+        (kind, *match.span())
+        for kind, (pattern, check) in PLAIN_PATTERNS.items()
+        for match in re.finditer(pattern, text)
+        if check(match.group(), re.sub("[^0-9]", "", match.group()))
+    ]
+
+
 def sql_on(query: str, **tables: pa.Table) -> pa.Table:
     """The result of a DuckDB query over the given tables."""
     database = duckdb.connect()

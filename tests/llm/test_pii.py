@@ -1,6 +1,5 @@
 """Patterns, the tagger's mathematics, and its accuracy. All addresses and numbers here are made up."""
 
-import re
 from itertools import product
 
 import numpy as np
@@ -13,15 +12,9 @@ from tablemates.llm import tagger as tagging
 from tablemates.llm.pii import bootstrap_tagger, train_tagger, with_personal_data
 from tablemates.llm.pii_examples import planted_examples
 from tablemates.llm.pii_patterns import Span, passes_luhn, pattern_spans
-from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents
+from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, plain_spans
 
 CARD = "4111 1111 1111 1111"
-PLAIN_PATTERNS = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value, digits: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda value, digits: 16 <= len(digits) <= 19 and passes_luhn(digits)),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value, digits: 8 <= len(digits) <= 15),
-}
 
 
 @pytest.fixture(scope="module")
@@ -35,12 +28,7 @@ def tagger(spark):
     st.lists(st.sampled_from([*"a@.+- (é07", "255", "256", "1.2.", "b.org", "+1555", CARD]), max_size=25).map("".join)
 )
 def test_the_linear_patterns_match_like_the_plain_ones(text):
-    assert pattern_spans(text) == [
-        (kind, *match.span())
-        for kind, (pattern, check) in PLAIN_PATTERNS.items()
-        for match in re.finditer(pattern, text)
-        if check(match.group(), re.sub("[^0-9]", "", match.group()))
-    ]
+    assert pattern_spans(text) == plain_spans(text)
 
 
 def test_long_runs_and_check_digits():
@@ -98,6 +86,51 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_prose_alone(spark, tagger):
     assert not any(clean)
 
 
+def test_windows_give_the_spans_of_reading_each_text_whole(tagger, monkeypatch):
+    examples = [text for text, _ in planted_examples([Writer(seed).text(30) for seed in range(20)], 200, seed=3)]
+    texts = pa.array([" ".join(examples[first : first + 20]) for first in range(0, 200, 20)])
+    in_windows = {(row, span) for row, spans in enumerate(tagger.find(texts)) for span in spans}
+    monkeypatch.setattr(tagging, "CORE", 10_000)
+    whole = {(row, span) for row, spans in enumerate(tagger.find(texts)) for span in spans}
+    assert len(whole) > 80 and len(in_windows ^ whole) <= 0.02 * len(whole)
+
+
+def found_values(spark, tagger, texts: list[str]) -> list[list[tuple[str, str]]]:
+    found = by_id(with_personal_data(documents(spark, texts), tagger), "spans")
+    return [[(span["kind"], text[span["start"] : span["end"]]) for span in spans] for text, spans in zip(texts, found)]
+
+
+def test_only_numbers_with_a_valid_check_digit_are_cards_and_neighbours_are_parted(spark, tagger):
+    first, second, short, wrong = "4111111111111111", "5500005555555559", "3782 822463 10005", "4111111111111112"
+    values = [f"{first} {second}", f"{wrong} {second}", short, wrong, CARD[:-1] + "2"]
+    found = found_values(spark, tagger, [f"Kalo mine {value} sura te." for value in values])
+    assert found == [[("card", first), ("card", second)], [("card", second)], [("card", short)], [], []]
+
+
+def test_precision_and_recall_on_spellings_that_training_never_saw(spark, tagger):
+    wanted = [
+        ("email", "j.r.smith [at] mail [dot] example [dot] ac [dot] jp"),
+        ("email", "ada_l.99(at)example(dot)museum"),
+        ("email", "team (at) example (dot) org"),
+        ("email", "bo[at]example[dot]com"),
+        ("ip", "2001:0db8:85a3:0000:0000:8a2e:0370:7334"),
+        ("ip", "fe80::1ff:fe23:4567:890a"),
+        ("ip", "192.168.0[.]12"),
+        ("card", "3782-822463-10005"),
+        ("card", "378282246310005"),
+        ("card", "3056 930902 5904"),
+        ("phone", "(020) 7946 0958"),
+        ("phone", "(415)555-0134"),
+        ("phone", "1-800-555-0199"),
+        ("phone", "415 555 0134"),
+    ]
+    harmless = ["3.14159", "v2.10.3", "1984/85", "12,345,678", "978-3-16-148410-0", "2024-03-10T02:15:00Z", "1920x1080"]
+    harmless += ["0xDEADBEEF", "A4", "-12.5", "4111 1111 1111 1112", "pp. 101-117", "1e-9", "#ff00aa", "std::vector"]
+    texts = [f"Kalo mine {value} sura te." for value in [value for _, value in wanted] + harmless]
+    found = {value for own in found_values(spark, tagger, texts) for value in own}
+    assert len(found & set(wanted)) >= 0.75 * max(len(found), len(wanted))
+
+
 def test_a_new_kind_is_learned_from_labelled_spans(spark):
     writer, labelled = Writer(4), [(None, None), ("short", [None, ("badge", 2, 99), (None, 0, 1)])]
     for _ in range(300):
@@ -111,3 +144,11 @@ def test_a_new_kind_is_learned_from_labelled_spans(spark):
     schema = "text string, spans array<struct<kind:string,start:int,end:int>>"
     trained = train_tagger(spark.createDataFrame(labelled, schema), steps=150)
     assert trained.find(pa.array(["Kalo mine ID-40412 sura."])) == [[Span("badge", 10, 18)]]
+
+
+def test_a_short_span_of_a_learned_kind_is_kept(spark):
+    writer = Writer(5)
+    leads = [" ".join(writer.words(writer.randint(1, 10))) for _ in range(300)]
+    labelled = [(f"{lead} Ada Li {writer.text(5)}", [("name", len(lead) + 1, len(lead) + 7)]) for lead in leads]
+    trained = tagging.SpanTagger.fit(labelled, steps=400)
+    assert found_values(spark, trained, ["Kalo mine Ada Li sura."]) == [[("name", "Ada Li")]]
