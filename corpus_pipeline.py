@@ -2,48 +2,71 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept. Its result
 is written as Parquet and read again, so that a lost executor never repeats more than one stage.
+
+In every stage an empty table gives an empty table, and further columns come through unchanged, whatever they
+are called. No text is ever cut, so the longest must fit a task a few dozen times over.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemates.cli import main
+from tablemates.functions.text import distinct_names
 from tablemates.llm.columns import WORD, on_columns
 from tablemates.llm.jaccard import drop_near_duplicates
 from tablemates.llm.line_dedup import dedup_lines
 from tablemates.llm.mixing import take_mix
-from tablemates.llm.pieces import encode_pieces
+from tablemates.llm.pieces import ENCODED_COLUMNS, encode_pieces
 from tablemates.llm.quality import judge_by_perplexity
 from tablemates.llm.queries import read_documents, read_trusted_ids, standard_mix
 from tablemates.scaling.lineage import Scratch, write_scratch_table
 
 
 def keep_likely_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a language model of the trusted ones rejects."""
+    """Drop the documents that a language model of the trusted ones rejects.
+
+    Null texts and those without words go. A perplexity just at the limit stays, and so does a document whose
+    language, null included, has no trusted text. Repeated rows share one verdict, and null ids are never trusted.
+    """
     trusted = read_trusted_ids(spark, sf_dir)
     return on_columns(docs, ["doc_id", "text", "lang"], lambda rows: judge_by_perplexity(rows, trusted).where("kept"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the lines that repeat an earlier one, and drop the documents that this leaves without a word."""
+    """Cut out the lines that repeat an earlier one, and drop the documents that this leaves without a word.
+
+    Null and empty texts stay as they are. Rows equal in id and text are one document and get the same result.
+    """
     stays = (F.size("removed_lines") == 0) | F.col("text").rlike(WORD)
     rewritten = on_columns(docs, ["doc_id", "text"], lambda rows: dedup_lines(rows).where(stays))
     return rewritten.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates."""
+    """Keep the document with the lowest id of each group of near duplicates.
+
+    Texts that are null or without words all stay. A similarity just at the threshold counts. Of repeated rows one
+    stays, and a null id is never the lowest.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until every source has its share of the standard mix."""
+    """Leave out or repeat documents until every source has its share of the standard mix.
+
+    Null is a source like any other, a null text has no words, and repeated rows each count towards their source.
+    """
     return on_columns(docs, ["doc_id", "text", "source"], lambda rows: take_mix(standard_mix(rows)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its piece ids, with the next best segmentations and a check that they decode."""
-    return encode_pieces(docs).drop("text")
+    """Replace each text by its piece ids, with the next best segmentations and a check that they decode.
+
+    Null and empty texts have no pieces, ties go the tokenizer's way, and repeated rows are each encoded. A column of
+    the input that has the name of a result, such as ``score``, is kept as ``score (2)``.
+    """
+    names = distinct_names([*ENCODED_COLUMNS, *docs.columns])[len(ENCODED_COLUMNS) :]
+    return encode_pieces(docs.toDF(*names)).drop("text")
 
 
 STAGES = [

@@ -57,7 +57,8 @@ def judge_by_host(
     at a limit passes.
 
     A null text has no words and is too short. Documents with a null host are judged by the rules alone.
-    Repeated rows each count towards their host. Texts are read once and are not shuffled unless kept.
+    Repeated rows each count towards their host. Texts are read once and are not shuffled unless kept; the
+    longest must fit a task. An empty table gives no rows.
     """
     measured = docs.withColumn("host", F.col(quoted(host)) if isinstance(host, str) else host)
     measured = with_fields(measured.select(*map(quoted, dict.fromkeys([*keep, "host", "text"]))), text_measures())

@@ -31,7 +31,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """Rewrite ``text`` without its ``repeated_lines``, and list their numbers in ``removed_lines``.
 
     Every row stays. A null or empty text is left as it is, and a text that loses all its lines becomes
-    empty. Rows equal in ``doc_id`` and text are one document and get the same result.
+    empty. Rows equal in ``doc_id`` and text are one document and get the same result. An empty table stays
+    empty, and other columns are kept. A text is never split, so the longest must fit a task.
     """
     with Scratch() as scratch:
         by_document = _repeats(docs, max_edits, scratch).groupBy("place.doc_id", "place.text_key")

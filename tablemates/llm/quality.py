@@ -33,7 +33,8 @@ def judge_by_perplexity(
 
     A null text, or one without words, is rejected. Null is a language like any other. In a language without
     trusted text nothing can be judged: perplexity is null and documents with words are kept. Repeated rows
-    all count and get the same verdict, and rows with a null id are never trusted.
+    all count and get the same verdict, and rows with a null id are never trusted. An empty table stays empty.
+    A text is never split, so the longest must fit a task a few dozen times over.
     """
     if not 0 < quantile <= 1 or held_out_one_in < 2:
         raise ValueError("quantile must lie above 0 and up to 1, and held_out_one_in must be at least 2")

@@ -19,7 +19,7 @@ from tablemates.llm.token_counts import with_token_counts
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, Writer, documents
 from tests.support import assert_same_rows, rows
 
-# The stages cover five operators; chat formatting takes another table and has its own tests.
+# The stages cover five operators; those that take other tables or write files have their own tests.
 STEPS = dict(corpus_pipeline.STAGES) | {
     "token_counts": lambda spark, docs, folder: with_token_counts(docs),
     "personal_data": lambda spark, docs, folder: with_personal_data(docs, bootstrap_tagger(docs, steps=20)),
@@ -56,6 +56,9 @@ def check_odd_rows(spark, name: str, folder: str) -> None:
     if name in FILTERS:
         assert clashing.column_names == DOCUMENTS.names + extras
         assert set(rows(clashing.select(extras))) == {("mine",) * len(extras)}
+    if name == "piece_encoding":
+        kept = [f"{extra} (2)" if extra in plain.column_names else extra for extra in extras]
+        assert "score (2)" in kept and set(rows(clashing.select(kept))) == {("mine",) * len(extras)}
 
 
 def check_no_rows(spark, name: str, folder: str) -> None:
