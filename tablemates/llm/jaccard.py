@@ -3,9 +3,11 @@
 Similar sets differ in few shingles. The domain of shingles is hashed into groups, each group into parts,
 and a signature is a set's content in one subset of a group's parts (Arasu, Ganti and Kaushik, "Efficient
 exact set-similarity joins", VLDB 2006). Each band of set sizes has so many groups that the differences
-cannot spoil all signatures, so similar sets share one. Three refinements lose no link:
+cannot spoil all signatures, so similar sets share one. Four refinements lose no link:
 
 - A text with too many shingles that no other text holds can link to nothing and gets no signatures.
+- A text leaves a bucket if what it can share at most is too little for even the best partner there. So pages that
+  fill one template with words of their own are not compared with one another.
 - A set has more signatures than the guarantee needs, and leaves out its empty and its commonest ones.
   Boilerplate then brings no candidates.
 - Groups of near copies are connected on a few signatures first, and only what is left uses them all.
@@ -20,7 +22,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemates.llm.batches import as_lists, flat, in_slices, offsets_of, scramble, small_batches
@@ -67,6 +69,11 @@ class PartEnum:
         """The most shingles in which two linked sets differ, if one of them has at most ``size``."""
         return size * (100 - self.threshold_pct) // self.threshold_pct
 
+    def may_link(self, size: Column, n_own: Column, other_size: Column, other_own: Column) -> Column:
+        """False if a set with ``n_own`` unshared shingles can link to none that has at least the other counts."""
+        common = size - n_own
+        return 100 * common >= self.threshold_pct * F.greatest(size + other_own, other_size + n_own)
+
     def signatures(self, shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
         """A set's signatures in one band, and how many of them it can do without."""
         largest = 2**band - 1
@@ -97,7 +104,8 @@ def jaccard_components(docs: DataFrame, scheme: PartEnum = PartEnum()) -> DataFr
 
     ``component_id`` is the lowest ``doc_id`` that links lead to, the row's own included. A similarity exactly at
     the threshold links. A null text, or one without words, has no shingles and links to nothing. Repeated
-    rows are copies like any other, null ids are never the lowest, and other columns are not read.
+    rows are copies like any other, null ids are never the lowest, an empty table gives no rows, and other columns
+    are not read. A text is never split, so the longest must fit a task a few dozen times over.
     """
     with Scratch() as scratch, small_batches(docs.sparkSession):
         rows, sets = _linkable_sets(docs, scheme, scratch)
@@ -170,12 +178,13 @@ def _linkable_sets(docs: DataFrame, scheme: PartEnum, scratch: Scratch) -> tuple
     rows = scratch.write(texts.select("doc_id", "node", n_shingles.alias("n_shingles")))
     shared = shared_shingle_counts(texts.drop("doc_id"), width, rows.agg(F.sum("n_shingles")).first()[0] or 0)
     linkable = skew_join(rows.select("node", "n_shingles").distinct(), shared, "node")
-    linkable = linkable.where(100 * F.col("n_shared") >= scheme.threshold_pct * F.col("n_shingles")).select("node")
+    linkable = linkable.where(100 * F.col("n_shared") >= scheme.threshold_pct * F.col("n_shingles"))
+    linkable = scratch.write(linkable.selectExpr("node", "n_shingles", "greatest(n_shingles - n_shared, 0) AS n_own"))
+    candidates = sifted(texts.drop("doc_id"), F.col("node"), linkable.select("node")).dropDuplicates(["node"])
     sets = (
-        rows_with_key(texts.drop("doc_id"), F.col("node"), scratch.write(linkable))
-        .dropDuplicates(["node"])
-        .select("node", in_slices(text, lambda: list_shingles, "array<long>").alias("payload"))
-        .withColumns({"label": F.col("node"), "n_bytes": 8 * F.size("payload").cast("long")})
+        candidates.join(linkable, "node")
+        .select(*linkable.columns, in_slices(text, lambda: list_shingles, "array<long>").alias("payload"))
+        .withColumns({"label": F.col("node"), "n_bytes": 8 * F.col("n_shingles")})
     )
     return rows, scratch.write(sets)
 
@@ -193,7 +202,7 @@ def _signatures(sets: DataFrame, scheme: PartEnum, lowest: int | None = None) ->
         return as_lists(bands, offsets_of([len(scheme.bands(len(row))) for row in rows]))
 
     bands = in_slices(F.col("payload"), lambda: sign, _SIGNED_BANDS, _SHINGLES_PER_SLICE)
-    own = ["node", "label", "n_bytes"]
+    own = sets.drop("payload").columns
     by_band = sets.select(*own, bands.alias("bands")).select(*own, F.posexplode("bands").alias("band", "signed"))
     return by_band.select(*own, "band", "signed.*").withColumn("bucket", F.explode("buckets")).drop("buckets")
 
@@ -205,9 +214,11 @@ def _needed_signatures(sets: DataFrame, scheme: PartEnum, scratch: Scratch) -> D
     """
     signatures = _signatures(sets, scheme)
     is_mixed = F.min("label") < F.max("label")
-    counted = signatures.groupBy("bucket").agg(F.count("*").alias("holders"), is_mixed.alias("mixed"))
+    least = F.min("n_shingles").alias("least_size"), F.min("n_own").alias("least_own")
+    counted = signatures.groupBy("bucket").agg(F.count("*").alias("holders"), is_mixed.alias("mixed"), *least)
     contested = scratch.write(counted.where("mixed").drop("mixed"))
     held = skew_join(sifted(signatures, F.col("bucket"), contested.select("bucket")), contested, "bucket")
     place = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("holders"), "bucket"))
-    needed = held.withColumn("place", place).where("place > spare")
+    may_link = scheme.may_link(*map(F.col, ["n_shingles", "n_own", "least_size", "least_own"]))
+    needed = held.where(may_link).withColumn("place", place).where("place > spare")
     return scratch.write(needed.select("bucket", "node", "label", "n_bytes"))

@@ -75,6 +75,25 @@ def test_the_lowest_id_of_each_group_stays(spark):
     assert by_id(kept, "text") in [["", "", "One  two", None, "other", tied, "alone"] for tied in ("tied", "TIED")]
 
 
+def test_doubling_a_crowd_of_templated_pages_does_not_quadruple_the_comparisons(spark):
+    comparisons, writer = spark.sparkContext.accumulator(0), Writer(2)
+
+    class Counting(PartEnum):
+        def comparer(self, sets: pa.Array):
+            are_linked = PartEnum.comparer(self, sets)
+            return lambda ones, others: comparisons.add(len(ones)) or are_linked(ones, others)
+
+    def page() -> str:
+        changed = writer.sample(range(200), 9)
+        return " ".join(f"own{writer.random()}" if place in changed else f"word{place}" for place in range(200))
+
+    counts, template = [], " ".join(f"word{place}" for place in range(200))
+    for size in (1000, 2000):
+        jaccard_components(documents(spark, [template, *(page() for _ in range(size))]), Counting())
+        counts.append(comparisons.value - sum(counts))
+    assert counts[1] < min(2.5 * counts[0], 10 * 2000)
+
+
 def test_an_outlier_that_comes_first_does_not_leave_a_group_in_pieces(spark):
     def comparer(payloads: pa.Array):
         is_copy = payloads.to_numpy(zero_copy_only=False)
