@@ -5,7 +5,8 @@ carry a ``digest`` of the assignment behind them. A restart whose digest stays t
 state, and the blocks of a group without restarts are no longer sent to Python.
 
 A state of checked size goes to all tasks, so that a step shuffles no point. A larger one is joined to the blocks,
-each of which then gets only the sums of its own features.
+each of which then gets only the sums of its own features. Where even the reports of all blocks together are of that
+size, they are added up without a shuffle, and a step is a single stage.
 """
 
 from collections.abc import Iterator, Mapping
@@ -38,20 +39,24 @@ def cluster_blocks(blocks: DataFrame) -> DataFrame:
         blocks = scratch.write(blocks)
         names = F.explode(F.array_distinct(F.flatten("points.features")["name"])).alias("name")
         needs = blocks.select("group", "k", "block", names)
-        n_sums = RESTARTS * needs.drop("block").distinct().agg(F.sum("k")).first()[0]
-        schema = "group long, lot long, cluster_no int"
-        if n_sums <= SUMS_PER_ROW * max_group_rows(blocks.sparkSession):
-            return write_scratch_table(blocks.mapInArrow(partial(_label, _settle_with_shared_sums(blocks)), schema))
+        holders = needs.groupBy("group", "k", "name").count()
+        # Beside its k sums, a feature has at most two changes in a race.
+        n_sums, n_reported = holders.selectExpr(f"{RESTARTS} * sum(k)", f"{RESTARTS} * sum((k + 2) * count)").first()
+        limit, schema = SUMS_PER_ROW * max_group_rows(blocks.sparkSession), "group long, lot long, cluster_no int"
+        if n_sums <= limit:
+            shared = _settle_with_shared_sums(blocks, has_few_reports=n_reported <= limit)
+            return write_scratch_table(blocks.mapInArrow(partial(_label, shared), schema))
         needs = scratch.write(needs.drop("k"))
         informed = _with_known_sums(blocks, needs, _settle_with_joined_sums(blocks, needs, scratch))
         return write_scratch_table(informed.mapInArrow(partial(_label, {}), schema))
 
 
-def _settle_with_shared_sums(blocks: DataFrame) -> dict[int, pa.Table]:
+def _settle_with_shared_sums(blocks: DataFrame, has_few_reports: bool) -> dict[int, pa.Table]:
     shared, settled, digests = {}, [], {}
     for _ in range(lloyd.MAX_STEPS):
         moving = blocks.where(f"group IN ({', '.join(map(str, shared))})") if shared else blocks
-        step = _step(moving, shared).toArrow()
+        reports = _step(moving, shared)
+        step = _with_winners(reports.toArrow()) if has_few_reports else _merged(reports).toArrow()
         earlier, digests, state = digests, _digests(step), _small_state(step)
         is_settled = np.isin(_runs_of(state), [run for run, _ in digests.items() & earlier.items()])
         settled.append(state.filter(is_settled))
@@ -63,7 +68,7 @@ def _settle_with_shared_sums(blocks: DataFrame) -> dict[int, pa.Table]:
 def _settle_with_joined_sums(blocks: DataFrame, needs: DataFrame, scratch: Scratch) -> DataFrame:
     informed, settled, state, digests, restart = blocks, [], None, None, ["group", "restart"]
     for _ in range(lloyd.MAX_STEPS):
-        state = scratch.write(_large_state(_step(informed, {})), replaces=state)
+        state = scratch.write(_large_state(_merged(_step(informed, {}))), replaces=state)
         news = state.groupBy(*restart).agg(F.bit_xor("digest").alias("new"))
         olds = (news.limit(0) if digests is None else digests).selectExpr(*restart, "new AS old")
         digests = scratch.write(news.join(olds, restart, "left"), replaces=digests)
@@ -104,15 +109,29 @@ def _restarts_of(sums: pa.Table) -> np.ndarray:
 
 
 def _step(blocks: DataFrame, shared: Mapping[int, pa.Table]) -> DataFrame:
+    """Each block's report on one step."""
+    return blocks.mapInArrow(partial(_report, shared), from_arrow_schema(_REPORT))
+
+
+def _merged(reports: DataFrame) -> DataFrame:
     """The blocks' new sums added up, and beside them the changes from the winner of each race."""
     return (
-        blocks.mapInArrow(partial(_report, shared), from_arrow_schema(_REPORT))
-        .groupBy("group", "race", "name", "slot")
+        reports.groupBy("group", "race", "name", "slot")
         .agg(*map(F.expr, ["sum(total) AS total", "bit_xor(digest) AS digest", "min_by(changes, clock) AS won"]))
         .selectExpr("group", "inline(coalesce(won, array((name, slot, total, digest))))")
     )
 
 
+def _with_winners(reports: pa.Table) -> pa.Table:
+    """Like ``_merged`` for reports of checked size, but it leaves the adding to ``_small_state``."""
+    races = reports.filter(reports["race"].is_valid()).sort_by("clock")
+    won = races.take(np.unique(races["group"].to_numpy() * RESTARTS + races["race"].to_numpy(), return_index=True)[1])
+    changes = won["changes"].combine_chunks()
+    sums = reports.filter(reports["race"].is_null()).select(["group", *_SUM])
+    moves = [won["group"].take(pc.list_parent_indices(changes)), *changes.flatten().flatten()]
+    return pa.concat_tables([sums, pa.table(moves, schema=sums.schema)])
+
+
 def _large_state(step: DataFrame) -> DataFrame:
     """The sums after a step, and per slot the sum of their squares."""
     sums = step.groupBy("group", "name", "slot")

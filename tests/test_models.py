@@ -48,9 +48,10 @@ def test_kmeans_ends_with_everyone_nearest_to_their_own_mean_in_any_order(spark)
         assert (labels == backwards[number][::-1]).all()
 
 
-@pytest.mark.parametrize("sums_per_row", [0, 10**6], ids=["joined sums", "shared sums"])
+@pytest.mark.parametrize("sums_per_row", [0, 200, 10**6], ids=["joined sums", "shared sums", "few reports"])
 def test_a_group_gets_the_same_clusters_in_one_task_and_across_many(spark, monkeypatch, sums_per_row):
     monkeypatch.setattr(lloyd_blocks, "SUMS_PER_ROW", sums_per_row)
+    gathered = watch(monkeypatch, lloyd_blocks, "_with_winners", lambda _, reports: len(reports))
     random = np.random.default_rng(1)
     blobs = (random.normal(size=(200, 2)) + 4 * random.integers(2, size=(200, 2))).round(3)
     groups = [
@@ -69,6 +70,7 @@ def test_a_group_gets_the_same_clusters_in_one_task_and_across_many(spark, monke
     for vectors, weight, across, within in zip(groups, weights, *results):
         assert (across == within).all()
         assert laws.count_misplaced(vectors.repeat(weight, 0), across.repeat(weight), 4) == 0
+    assert bool(gathered) == (sums_per_row == 10**6)
 
 
 @pytest.mark.parametrize("sums_per_row", [0, 10**6], ids=["joined sums", "shared sums"])
