@@ -5,8 +5,8 @@ into blocks of bounded size, and within a block people move one after another un
 see one another's moves, so a sweep stands only if it has raised the sum of all inside shares. If not, it is
 tried again while half of those people wait. A block alone cannot fail.
 
-``seats`` has ``person``, ``room`` and the number of ``others`` there, ``members`` has ``person`` and ``circle``, and
-``presence`` has the number ``n`` of each ``circle`` in each ``room``.
+``seats`` has ``person``, ``room`` and the number of ``others`` there, ``members`` has ``person``, ``circle`` and
+``n_seats``, and ``presence`` has the number ``n`` of each ``circle`` in each ``room``.
 """
 
 import math
@@ -33,52 +33,64 @@ _OUTCOMES = pa.schema({"person": pa.int64(), "circle": pa.int64(), "target": pa.
 
 
 def move_until_content(
-    seats: DataFrame, members: DataFrame, presence: DataFrame, scratch: Scratch
+    seats: DataFrame, members: DataFrame, presence: DataFrame, scratch: Scratch, changed: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``members`` and their ``presence`` once nobody wishes to move."""
+    """The ``members`` and their ``presence`` once nobody wishes to move.
+
+    If all were content before some rooms ``changed``, the frontier starts with the people in those rooms.
+    """
     block_seats = SEATS_PER_ROW * max_group_rows(seats.sparkSession)
-    frontier = scratch.write(members.join(seats.groupBy("person").agg(F.count("*").alias("n_seats")), "person"))
-    members, failures = frontier, 0
+    members, failures = scratch.write(members), 0
+    frontier = members if changed is None else scratch.write(_among(members, _seated_in(seats, changed)))
     for sweep in count():
         n_seats, most_seats = frontier.agg(F.sum("n_seats"), F.max("n_seats")).first()
         if not n_seats:
-            return members.drop("n_seats"), presence
+            return members, presence
         n_blocks = math.ceil(n_seats / block_seats)
         lot = F.pmod(F.xxhash64(F.lit(sweep), "person"), F.lit(2**52)) / 2**52
         active = frontier.where(lot < 0.5**failures).withColumn("block", F.floor(lot * n_blocks))
         outcomes = scratch.write(_sweep(seats, active, presence, block_seats, most_seats))
         moves = outcomes.where("target != circle")
+        if not failures and moves.isEmpty():
+            return members, presence
         changes = scratch.write(_changes(seats, moves, presence))
         gain, n_changes = changes.agg(F.sum("gain"), F.count("*")).first()
         if n_changes and gain < MIN_GAIN:
             failures += 1
         else:
-            waiting = frontier.join(outcomes, "person", "left_anti").select("person")
-            disturbed = skew_join(seats, changes.select("room").distinct(), "room", "left_semi").select("person")
+            waiting, disturbed = frontier.where(lot >= 0.5**failures).select("person"), _seated_in(seats, changes)
             if n_blocks == 1:
                 disturbed = skew_join(disturbed, outcomes.where("is_sure").select("person"), "person", "left_anti")
             superseded = frontier, members, presence
             if n_changes:
                 members, presence = scratch.write(_moved(members, moves)), scratch.write(_changed(presence, changes))
-            frontier = scratch.write(members.join(waiting.union(disturbed).distinct(), "person"))
+            frontier = scratch.write(_among(members, waiting.union(disturbed)))
             scratch.free(*(table for table in superseded if table is not members and table is not presence))
             failures = max(failures - 1, 0)
         scratch.free(outcomes, changes)
 
 
+def _seated_in(seats: DataFrame, rooms: DataFrame) -> DataFrame:
+    return skew_join(seats, rooms.select("room").distinct(), "room", "left_semi").select("person")
+
+
+def _among(members: DataFrame, people: DataFrame) -> DataFrame:
+    return members.join(people.distinct(), "person", "left_semi")
+
+
 def _sweep(seats: DataFrame, active: DataFrame, presence: DataFrame, block_seats: int, most_seats: int) -> DataFrame:
     """The ``target`` circle of each active person, and whether their block ``is_sure`` that they are content there."""
-    own = skew_join(skew_join(seats, active, "person"), presence.drop("others"), ["room", "circle"])
-    visited = skew_join(presence, own.select("room").distinct(), "room", "left_semi")
+    seated, fits = skew_join(seats, active, "person"), F.col("n_seats") <= block_seats
+    own = skew_join(seated, presence.drop("others"), ["room", "circle"])
+    visited = skew_join(presence, seated.select("room").distinct(), "room", "left_semi")
     largest = top_per_group(visited, ["room"], [F.desc("n"), F.desc("circle")], LISTED_CIRCLES)
-    fitting = own.where(F.col("n_seats") <= block_seats)
-    told = skew_join(fitting.select("block", "room").distinct(), largest, "room")
-    rows = fitting.unionByName(told, allowMissingColumns=True)
+    told = skew_join(seated.where(fits).select("block", "room").distinct(), largest, "room")
+    rows = own.where(fits).unionByName(told, allowMissingColumns=True)
     rows = rows.select("block", "person", "room.*", "others", "circle", "n")
     outcomes = in_tasks(rows, ["block"]).applyInArrow(_move_in_block, from_arrow_schema(_OUTCOMES))
     if most_seats <= block_seats:
         return outcomes
-    return outcomes.union(_wishes(own.where(F.col("n_seats") > block_seats), largest.where("rank_no = 1")))
+    return outcomes.union(_wishes(own.where(~fits), largest.where("rank_no = 1")))
 
 
 def _wishes(own: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ raises the sum of all inside shares, so the search ends. The seats are stored on
 person's circle changes, and the ``presence`` of the circles in the rooms, which is kept up and never recounted.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,21 +36,29 @@ def find_circles(attendees: DataFrame, min_events: int = 2, min_cohesion: float
     with Scratch() as scratch:
         people = scratch.write(with_position(regulars, [], ["email_address"], "person"))
         seats = scratch.write(with_roommate_count(skew_join(visits, people, "email_address").select("person", "room")))
-        members = people.selectExpr("person", "person AS circle")
-        presence, have_moved = seats.selectExpr("room", "others", "person AS circle", "1L AS n"), False
+        members = seats.groupBy("person").count().selectExpr("person", "person AS circle", "count AS n_seats")
+        presence, grown, have_moved = seats.selectExpr("room", "others", "person AS circle", "1L AS n"), [], False
         while True:
             circles = _circles(presence).withColumn("is_loose", F.col("cohesion") <= min_cohesion)
             if not circles.where("is_loose").isEmpty():
                 merges = connected_components(_closest_circles(_with_leader(presence), circles), scratch.write)
                 merged = relabel(presence, "circle", merges).groupBy("room", "others", "circle")
                 presence = scratch.write(merged.agg(F.sum("n").alias("n")), replaces=presence)
-                members, have_moved = relabel(members, "circle", merges), False
-            elif not have_moved:
-                (members, presence), have_moved = move_until_content(seats, members, presence, scratch), True
+                members = relabel(members, "circle", merges)
+                grown.append(merges.selectExpr("label AS circle"))
+            elif grown:
+                # Once everyone has been content, a merge can unsettle only the rooms that its circles are in.
+                changed = _rooms_of(reduce(DataFrame.union, grown), presence) if have_moved else None
+                members, presence = move_until_content(seats, members, presence, scratch, changed)
+                grown, have_moved = [], True
             else:
                 return write_scratch_table(_describe(people, skew_join(seats, members, "person"), presence, circles))
 
 
+def _rooms_of(circles: DataFrame, presence: DataFrame) -> DataFrame:
+    return skew_join(presence, circles.distinct(), "circle", "left_semi").select("room")
+
+
 def _with_leader(presence: DataFrame) -> DataFrame:
     """Add the circle with the most members in the room as ``leader``, ties broken by lot."""
     return with_group_totals(presence, "room", F.expr("max_by((circle, n), (n, xxhash64(circle))) AS leader"))

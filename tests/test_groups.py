@@ -17,6 +17,7 @@ from tablemates.operators.groups import colleague_mixing, topic_shares
 from tablemates.operators.network import rank_connectors, repeated_meetings
 from tablemates.operators.splitting import halve_groups, halve_until_fit
 from tablemates.plans.network_sql import CONNECTOR_RANK
+from tablemates.scaling.lineage import Scratch
 from tablemates.scaling.tasks import pairs_in_tiles
 from tablemates.session import MAX_GROUP_ROWS, session_settings
 from tablemates.sources.tables import read_table
@@ -230,6 +231,20 @@ def test_circles_settle_across_blocks_while_the_frontier_shrinks(spark, tmp_path
     assert looked_at[-1] < looked_at[0] / 2
 
 
+def test_after_a_merge_only_the_people_in_changed_rooms_are_looked_at(spark, monkeypatch):
+    # Each of two rooms holds a circle of three and one person who would rather join it.
+    circles = [0, 0, 0, 3, 4, 4, 4, 7]
+    members = frame_of(spark, person=range(8), circle=circles, n_seats=[1] * 8)
+    seated = members.selectExpr("person", "circle", "(person div 4 AS event_id, 1L AS room_id) AS room", "3L AS others")
+    presence = seated.groupBy("room", "others", "circle").agg(F.count("*").alias("n"))
+    looked_at = watch(monkeypatch, circle_moves, "_sweep", lambda _, seats, active, *rest: active.count())
+    with Scratch() as scratch:
+        changed = seated.where("person = 0")
+        moved, _ = circle_moves.move_until_content(seated.drop("circle"), members, presence, scratch, changed)
+        assert rows(moved.select("person", "circle")) == list(enumerate([0, 0, 0, 0, 4, 4, 4, 7]))
+    assert looked_at == [4]
+
+
 def test_circles_survive_one_event_that_everyone_attends(spark):
     # Made up: three clubs of six, who meet four times among themselves, one member missing each time.
     seats = [(f"{club}-{i}", 10 * club + night) for club in (1, 2, 3) for i in range(6) for night in {0, 1, 2, 3} - {i}]
