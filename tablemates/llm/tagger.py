@@ -4,6 +4,7 @@ Tag 0 is outside any span; kind k begins with tag 2k + 1 and goes on with tag 2k
 as (step, direction, feature, window), or with some of those left out.
 """
 
+import math
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,7 +20,8 @@ Example = tuple[str, Sequence[Span]]
 
 # A window scores its core, and reads a margin on either side that the neighbouring windows score.
 CORE, MARGIN = 320, 32
-WINDOWS_AT_ONCE = 512
+# Rows of this many floats fill whole cache lines. With a power of two, all rows would compete for the same ones.
+WINDOWS_AT_ONCE, _CACHE_LINE = 528, 64
 TRAINING_STEPS, TRAINING_WINDOW, TRAINING_BATCH = 800, 96, 48
 LEARNING_RATE, MAX_GRADIENT_NORM = 0.02, 1.0
 # Transitions are kept small, so that a clear lead of the outside tag settles a character on its own.
@@ -125,8 +127,7 @@ class SpanTagger:
             chosen = slice(first, first + WINDOWS_AT_ONCE)
             before, after = offsets[rows[chosen]], offsets[rows[chosen] + 1] - 1
             places = np.clip(cores[chosen] + np.arange(-MARGIN, CORE + MARGIN)[:, None], before, after)
-            scores = _tag_scores(self.weights, _lstm(self.weights, symbols[places]), places.shape)[MARGIN:-MARGIN]
-            places = places[MARGIN:-MARGIN]
+            scores, places = core_scores(self.weights, symbols.take(places)), places[MARGIN:-MARGIN]
             is_doubtful = ((scores[:, 1:] + gains[:, None]).max(axis=1) >= scores[:, 0]) & (places < after)
             windows, steps = np.nonzero(is_doubtful.T)
             found.append((places[steps, windows], scores[steps, :, windows]))
@@ -134,6 +135,44 @@ class SpanTagger:
         return np.concatenate(places), np.concatenate(scores)
 
 
+def core_scores(weights: Weights, symbols: np.ndarray) -> np.ndarray:
+    """The tag scores between the margins of windows that each lie in one text, padded with edges.
+
+    They are those that training computes, but no step is kept for gradients, so all work is done in place and stays
+    in the processor's cache. Each direction stops at the end of the core. Gates and hidden states are held at twice
+    their value, which saves a pass over them.
+    """
+    (_, n_tags, size), n_windows = weights.emission.shape, symbols.shape[1]
+    read = np.stack([symbols, symbols[::-1]], axis=1)[:-MARGIN]
+    starts_text = np.diff((read == _EDGE).view(np.int8), axis=0, append=np.int8(1)) < 0
+    mixing = weights.gates.reshape(2, 4, size, -1).swapaxes(0, 1).copy()
+    mixing[..., :size] /= 2
+    embedding, emission = weights.embedding.T.copy(), weights.emission / 2
+
+    inputs = _aligned_zeros((2, mixing.shape[-1], n_windows), mixing.dtype)
+    state = _aligned_zeros((5, 2, size, n_windows), mixing.dtype)
+    emitted = np.empty((2, len(read) - MARGIN, n_tags, n_windows), mixing.dtype)
+    (write, keep, show, content, cell), gates, logistic = state, state[:4], state[:3]
+    hidden, embedded = np.split(inputs, [size], axis=1)
+    for step, any_start in enumerate(starts_text.any(axis=(1, 2)).tolist()):
+        if any_start:
+            directions, windows = starts_text[step].nonzero()
+            hidden[directions, :, windows] = cell[directions, :, windows] = 0
+        embedded[:] = embedding.take(read[step], axis=0).mT
+        np.tanh(np.matmul(mixing, inputs, out=gates), out=gates)
+        logistic += 1
+        cell *= keep
+        cell += np.multiply(write, content, out=content)
+        cell *= 0.5
+        np.multiply(show, np.tanh(cell, out=content), out=hidden)
+        if step >= MARGIN:
+            np.matmul(emission, hidden, out=emitted[:, step - MARGIN])
+    scores, backwards = emitted
+    scores += backwards[::-1]
+    scores += weights.tag_bias
+    return scores
+
+
 def best_tags(places: np.ndarray, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Viterbi over all runs of consecutive ``places`` at once, each between two characters that are outside."""
     firsts = np.flatnonzero(np.diff(places, prepend=-2) > 1)
@@ -194,6 +233,13 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
     return loss / tags.size, Weights(*(part / tags.size for part in gradients))
 
 
+def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, so that a vector instruction does not have to fetch two."""
+    n_bytes = math.prod(shape) * dtype.itemsize
+    memory = np.zeros(n_bytes + _CACHE_LINE, np.uint8)
+    return memory[-memory.ctypes.data % _CACHE_LINE :][:n_bytes].view(dtype).reshape(shape)
+
+
 def _log_odds(scores: np.ndarray, tags: np.ndarray, firsts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """By how much the path through each span outscores one that leaves its characters outside."""
     moves, earlier, bounds = transitions - transitions[0, 0], np.roll(tags, 1), np.append(firsts, len(tags))

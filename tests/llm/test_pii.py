@@ -47,6 +47,18 @@ def test_gradients_equal_finite_differences():
         assert (up - down) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-5)
 
 
+def test_tagging_scores_a_core_as_training_does_wherever_the_text_starts_and_ends():
+    draw, margin = np.random.default_rng(0), tagging.MARGIN
+    weights = tagging.Weights(*(part + draw.normal(0, 0.3, part.shape) for part in tagging.initial_weights(3, 4, draw)))
+    steps = np.arange(2 * margin + 9)[:, None]
+    starts, ends = np.array([*product([0, 1, margin - 1, margin], range(margin + 1, len(steps) + 1))]).T
+    in_text = (starts <= steps) & (steps < ends)
+    symbols = np.where(in_text, draw.integers(128, size=in_text.shape), tagging._EDGE)
+    trained = tagging._tag_scores(weights, tagging._lstm(weights, symbols), symbols.shape)[margin:-margin]
+    in_core = in_text[margin:-margin]
+    assert tagging.core_scores(weights, symbols).mT[in_core] == pytest.approx(trained.mT[in_core], abs=1e-9)
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     draw = np.random.default_rng(0)
     places, scores, moves = np.array([1, 2, 3, 4, 7, 9, 10]), draw.normal(size=(7, 3)), draw.normal(size=(3, 3))
