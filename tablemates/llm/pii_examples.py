@@ -37,6 +37,8 @@ DOMAIN_ENDINGS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk", "
 AT_AND_DOT = (("@", "."), ("@", "."), (" [at] ", " [dot] "), ("(at)", "(dot)"), ("[at]", "."), (" (at) ", "."))
 ENDINGS = ("", "", "", "", "", ".", ",", ";", "?", "!!", ")", '"', "###", "***", "%%%", "$$$", "&&&")
 COMMON_WORDS = "the of and to in at is for on with by from or call mail write example version number page".split()
+# The chance that another value follows in the same text.
+NEIGHBOUR_SHARE = 0.4
 _CHOICES = {"9": string.digits, "1": "123456789", "h": "0123456789abcdef", "o": range(256), "T": DOMAIN_ENDINGS}
 
 
@@ -47,22 +49,32 @@ def planted_examples(excerpts: Sequence[str], count: int, seed: int = 0) -> list
     words = [word for line in prose for word in line if re.fullmatch("[A-Za-z]{1,14}", word)]
     examples = []
     for _ in range(count):
-        kind = draw.choice([*VALUE_FORMATS, None, None, None, None])
-        value = _fill(draw.choice(VALUE_FORMATS.get(kind, HARMLESS_FORMATS)), words, draw)
-        if kind == "email":
-            at, dot = draw.choice(AT_AND_DOT)
-            name, host = value.split("@")
-            value = name + at + host.replace(".", dot)
-        line = draw.choice(prose) if draw.random() < 0.9 else draw.sample(COMMON_WORDS, 8)
-        line = line[: draw.choice([2, 4, 8, len(line)])]
-        line = [word + draw.choice(ENDINGS) for word in line] if draw.random() < 0.2 else line
-        place = draw.randint(0, len(line))
-        before = "".join(f"{word} " for word in line[:place]) + draw.choice(["", "", "", "", "", "", "(", '"', "<"])
-        text = " ".join([before + value + draw.choice(ENDINGS), *line[place:]])
-        examples.append((text, [Span(kind, len(before), len(before) + len(value))] if kind else []))
+        text, spans = _planted(prose, words, draw)
+        # A model that never sees two values in one text lets the kind of the first carry over to the second.
+        while draw.random() < NEIGHBOUR_SHARE:
+            (more, later), shift = _planted(prose, words, draw), len(text) + 1
+            spans += [Span(kind, start + shift, end + shift) for kind, start, end in later]
+            text += " " + more
+        examples.append((text, spans))
     return examples
 
 
+def _planted(prose: Sequence[list[str]], words: Sequence[str], draw: random.Random) -> tuple[str, list[Span]]:
+    kind = draw.choice([*VALUE_FORMATS, None, None, None, None])
+    value = _fill(draw.choice(VALUE_FORMATS.get(kind, HARMLESS_FORMATS)), words, draw)
+    if kind == "email":
+        at, dot = draw.choice(AT_AND_DOT)
+        name, host = value.split("@")
+        value = name + at + host.replace(".", dot)
+    line = draw.choice(prose) if draw.random() < 0.9 else draw.sample(COMMON_WORDS, 8)
+    line = line[: draw.choice([2, 4, 8, len(line)])]
+    line = [word + draw.choice(ENDINGS) for word in line] if draw.random() < 0.2 else line
+    place = draw.randint(0, len(line))
+    before = "".join(f"{word} " for word in line[:place]) + draw.choice(["", "", "", "", "", "", "(", '"', "<"])
+    text = " ".join([before + value + draw.choice(ENDINGS), *line[place:]])
+    return text, [Span(kind, len(before), len(before) + len(value))] if kind else []
+
+
 def _fill(form: str, words: Sequence[str], draw: random.Random) -> str:
     def word() -> str:
         invented = "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9)))
