@@ -5,6 +5,10 @@ found it, with odds of weight times squared distance as in k-means++. Steps repe
 Centres are plain sums, and the draw is a race of clocks that depend only on the point, so the results of
 several blocks merge into exactly those of one.
 
+A block that holds its groups whole remembers each point's lead: how much nearer its own centre is than any other.
+By the triangle inequality a lead shrinks at most by what the centres travel, so a point is measured again only once
+that has used it up (Hamerly, SDM 2010), and never in a restart that has settled. The clusters are the same.
+
 Arrays are indexed by point or by column, then by restart, then by cluster.
 """
 
@@ -22,6 +26,8 @@ MAX_STEPS = 2000
 DECIMALS = 6
 # Distances are compared on a grid with this many lines per unit, none of which meets a simple fraction.
 _GRID = math.e * 1e9
+# A squared distance below this share of the two squared lengths is rounding noise.
+_NOISE = 1e-14
 
 
 class NotSettledError(RuntimeError):
@@ -61,8 +67,9 @@ class Block:
         keys, self.columns = np.unique(groups[self.owners] << 32 | coded.indices.to_numpy(), return_inverse=True)
         self.names = coded.dictionary.take(keys & 0xFFFFFFFF)
         self._firsts = np.flatnonzero(np.diff(self.owners, prepend=-1))
+        self._sizes = np.diff(self._firsts, append=len(self.values))
         self._anchors = self.columns[self._firsts]
-        self._squares = np.add.reduceat(self.values**2, self._firsts)[:, None, None]
+        self._squares = np.add.reduceat(self.values**2, self._firsts)
 
     def no_centres(self) -> Centres:
         """The start, at which all clusters are empty."""
@@ -94,18 +101,42 @@ class Block:
 
     def settle(self) -> Centres:
         """Step until nobody moves. This is for a block that holds its groups whole."""
-        centres, earlier = self.no_centres(), None
         anchors, first_points, group_of_point = np.unique(self._anchors, return_index=True, return_inverse=True)
+        centres, labels = self.no_centres(), np.full((len(self.weights), len(self.restarts)), -1)
+        # A smaller lead than this may be due to rounding.
+        margin, has_vacancy = 4 * math.sqrt(1 / _GRID + 2 * _NOISE * self._squares.max()), True
         for _ in range(MAX_STEPS):
-            labels, vacancies, clocks = self.step(centres)
-            wins = np.isfinite(clocks) & (clocks == np.minimum.reduceat(clocks, first_points)[group_of_point])
-            labels[wins] = vacancies[wins]
-            if np.array_equal(labels, earlier):
+            earlier = labels
+            if has_vacancy:
+                labels, vacancies, clocks = self.step(centres)
+                wins = np.isfinite(clocks) & (clocks == np.minimum.reduceat(clocks, first_points)[group_of_point])
+                labels[wins] = vacancies[wins]
+                sums, leads = self.sums(labels), np.zeros(labels.shape)
+            else:
+                labels, doubtful = earlier.copy(), np.nonzero(leads <= margin)
+                labels[doubtful], leads[doubtful] = self.nearest(centres, *doubtful)
+                self._move(sums, earlier, labels)
+            is_moving = np.logical_or.reduceat(labels != earlier, first_points)
+            if not is_moving.any():
                 return centres
-            centres.sums[:], earlier = self.sums(labels).round(DECIMALS), labels
+            before, centres = centres, Centres(sums.round(DECIMALS), np.zeros(sums.shape))
             centres.squares[anchors] = np.add.reduceat(centres.sums**2, anchors)
+            if not (has_vacancy := (centres.sums[anchors][is_moving] <= 0).any()):
+                leads -= np.where(is_moving, _travel(before.sums, centres.sums, anchors), -np.inf)[group_of_point]
         raise NotSettledError(f"k-means did not settle in {MAX_STEPS} steps")
 
+    def nearest(self, centres: Centres, points: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For some pairs of a point and a restart, the nearest cluster and its lead over the second nearest."""
+        entries, pairs, firsts = self._entries(points)
+        sums, squares = (array.reshape(-1, self.k) for array in centres)
+        rows = self.columns[entries] * len(self.restarts) + runs[pairs]
+        products = np.add.reduceat(sums.take(rows, axis=0) * self.values[entries, None], firsts)
+        at_anchors = (array.take(rows[firsts], axis=0) for array in (sums, squares))
+        distances = _on_grid(self._squares[points, None], products, *at_anchors)
+        own = np.arange(len(points)), distances.argmin(axis=1)
+        least, distances[own] = distances[own], np.inf
+        return own[1], (np.sqrt(distances.min(axis=1)) - np.sqrt(least)) / math.sqrt(_GRID)
+
     def best_labels(self, centres: Centres) -> np.ndarray:
         """Each point's cluster, from 1, in the first of its group's cheapest restarts."""
         weights, points = centres.sums[self._anchors], np.arange(len(self.weights))
@@ -114,10 +145,38 @@ class Block:
         return (weights[points, best] > 0).cumsum(axis=1)[points, self.step(centres).labels[points, best]]
 
     def _distances(self, centres: Centres) -> np.ndarray:
-        """Squared distances in grid units; infinite to an empty cluster."""
-        weights = centres.sums[self._anchors]
-        shares = 1 / np.where(weights > 0, weights, 1)
-        lengths = self._squares + centres.squares[self._anchors] * shares * shares
         products = np.add.reduceat(centres.sums[self.columns] * self.values[:, None, None], self._firsts)
-        distances = lengths - 2 * products * shares
-        return np.where(weights > 0, np.rint(distances * _GRID) * (distances > 1e-14 * lengths), np.inf)
+        return _on_grid(self._squares[:, None, None], products, *(array[self._anchors] for array in centres))
+
+    def _entries(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The features of some points in a row: where each is stored, whose it is, and where each point's begin."""
+        sizes = self._sizes[points]
+        places, firsts = np.repeat(np.arange(len(points)), sizes), np.cumsum(sizes) - sizes
+        return np.arange(len(places)) + (self._firsts[points] - firsts)[places], places, firsts
+
+    def _move(self, sums: np.ndarray, earlier: np.ndarray, labels: np.ndarray) -> None:
+        """Bring the ``sums`` of the ``earlier`` labels up to date, from the points that moved."""
+        points, runs = np.nonzero(labels != earlier)
+        entries, pairs, _ = self._entries(points)
+        amounts = self.values[entries] * self.weights[points[pairs]]
+        for sign, clusters in ((-1, earlier), (1, labels)):
+            np.add.at(sums, (self.columns[entries], runs[pairs], clusters[points, runs][pairs]), sign * amounts)
+
+
+def _on_grid(own_squares: np.ndarray, products: np.ndarray, weights: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """Squared distances in grid units, from the points' ``products`` with the sums; infinite to an empty cluster."""
+    shares = 1 / np.where(weights > 0, weights, 1)
+    lengths = own_squares + squares * shares * shares
+    distances = lengths - 2 * products * shares
+    return np.where(weights > 0, np.rint(distances * _GRID) * (distances > _NOISE * lengths), np.inf)
+
+
+def _travel(before: np.ndarray, after: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Per group and restart, the two longest ways that its centres went between two sets of sums, added up."""
+    n_columns = np.diff(anchors, append=len(after))
+
+    def means(sums: np.ndarray) -> np.ndarray:
+        return sums / np.where(sums[anchors] > 0, sums[anchors], 1).repeat(n_columns, axis=0)
+
+    ways = np.sqrt(np.add.reduceat((means(after) - means(before)) ** 2, anchors))
+    return np.sort(ways, axis=2)[:, :, -2:].sum(axis=2)
