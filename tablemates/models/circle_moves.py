@@ -39,9 +39,11 @@ def move_until_content(
 
     If all were content before some rooms ``changed``, the frontier starts with the people in those rooms.
     """
-    block_seats = SEATS_PER_ROW * max_group_rows(seats.sparkSession)
-    members, failures = scratch.write(members), 0
-    frontier = members if changed is None else scratch.write(_among(members, _seated_in(seats, changed)))
+    block_seats, failures = SEATS_PER_ROW * max_group_rows(seats.sparkSession), 0
+    if changed is None:
+        members = frontier = scratch.write(members)
+    else:
+        members, frontier = scratch.write_together(members, _among(members, _seated_in(seats, changed)))
     for sweep in count():
         n_seats, most_seats = frontier.agg(F.sum("n_seats"), F.max("n_seats")).first()
         if not n_seats:
@@ -61,10 +63,12 @@ def move_until_content(
             waiting, disturbed = frontier.where(lot >= 0.5**failures).select("person"), _seated_in(seats, changes)
             if n_blocks == 1:
                 disturbed = skew_join(disturbed, outcomes.where("is_sure").select("person"), "person", "left_anti")
-            superseded = frontier, members, presence
+            superseded, unsettled = (frontier, members, presence), _among(members, waiting.union(disturbed))
             if n_changes:
-                members, presence = scratch.write(_moved(members, moves)), scratch.write(_changed(presence, changes))
-            frontier = scratch.write(_among(members, waiting.union(disturbed)))
+                updated = _moved(unsettled, moves), _moved(members, moves), _changed(presence, changes)
+                frontier, members, presence = scratch.write_together(*updated)
+            else:
+                frontier = scratch.write(unsettled)
             scratch.free(*(table for table in superseded if table is not members and table is not presence))
             failures = max(failures - 1, 0)
         scratch.free(outcomes, changes)
@@ -127,15 +131,17 @@ def _moved(members: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 class _Room:
-    """What a block knows of a room: the ``counts`` of some or all of its circles, and their ``leader``."""
+    """What a block knows of a room: its own ``people`` there, the ``counts`` of some or all circles, the ``leader``."""
 
     def __init__(self, others: int):
-        self.others, self.counts, self.leader = others, Counter(), None
+        self.others, self.people, self.counts, self.leader = others, [], Counter(), None
 
     def set_count(self, circle: int, n: int) -> None:
-        has_fallen, self.counts[circle] = n < self.counts[circle], n
-        rivals = self.counts if self.leader is None or has_fallen and circle == self.leader else (self.leader, circle)
-        self.leader = max(rivals, key=lambda rival: (self.counts[rival], rival))
+        has_fallen, self.counts[circle] = n < self.counts.get(circle, 0), n
+        if has_fallen and circle == self.leader:
+            _, self.leader = max(zip(self.counts.values(), self.counts))
+        elif self.leader is None or (n, circle) > (self.counts[self.leader], self.leader):
+            self.leader = circle
 
 
 def _move_in_block(block: pa.Table) -> pa.Table:
@@ -146,21 +152,25 @@ def _move_in_block(block: pa.Table) -> pa.Table:
         room.set_count(circle, n)
         if person is not None:
             rooms_of[person].append(room)
+            room.people.append(person)
             before[person] = circle
     partly_known = {room for room in rooms.values() if room.counts.total() <= room.others}
     is_sure = {person: partly_known.isdisjoint(own) for person, own in rooms_of.items()}
 
-    circles, anyone_moved = dict(before), True
-    while anyone_moved:
-        anyone_moved = False
+    circles, changed = dict(before), set(rooms.values())
+    while changed:
+        disturbed, changed = {person for room in changed for person in room.people}, set()
         for person, own in rooms_of.items():
+            if person not in disturbed and changed.isdisjoint(own):
+                continue
             # In a room that is only partly known, a second move might leave more of a circle than is known.
             circle = circles[person]
             if (is_sure[person] or circle == before[person]) and (target := _wish(circle, own)) != circle:
                 for room in own:
                     room.set_count(circle, room.counts[circle] - 1)
                     room.set_count(target, room.counts[target] + 1)
-                circles[person], anyone_moved = target, True
+                circles[person] = target
+                changed.update(own)
     return pa.table([list(before), *(list(column.values()) for column in (before, circles, is_sure))], schema=_OUTCOMES)
 
 

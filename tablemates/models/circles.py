@@ -40,12 +40,12 @@ def find_circles(attendees: DataFrame, min_events: int = 2, min_cohesion: float
         presence, grown, have_moved = seats.selectExpr("room", "others", "person AS circle", "1L AS n"), [], False
         while True:
             circles = _circles(presence).withColumn("is_loose", F.col("cohesion") <= min_cohesion)
-            if not circles.where("is_loose").isEmpty():
-                merges = connected_components(_closest_circles(_with_leader(presence), circles), scratch.write)
+            if n_loose := circles.where("is_loose").count():
+                merges = connected_components(_closest_circles(_with_leader(presence), circles), scratch.write, n_loose)
                 merged = relabel(presence, "circle", merges).groupBy("room", "others", "circle")
                 presence = scratch.write(merged.agg(F.sum("n").alias("n")), replaces=presence)
                 members = relabel(members, "circle", merges)
-                grown.append(merges.selectExpr("label AS circle"))
+                grown.append(merges.where("node = label").selectExpr("label AS circle"))
             elif grown:
                 # Once everyone has been content, a merge can unsettle only the rooms that its circles are in.
                 changed = _rooms_of(reduce(DataFrame.union, grown), presence) if have_moved else None
@@ -56,12 +56,13 @@ def find_circles(attendees: DataFrame, min_events: int = 2, min_cohesion: float
 
 
 def _rooms_of(circles: DataFrame, presence: DataFrame) -> DataFrame:
-    return skew_join(presence, circles.distinct(), "circle", "left_semi").select("room")
+    return skew_join(presence, circles, "circle", "left_semi").select("room")
 
 
 def _with_leader(presence: DataFrame) -> DataFrame:
-    """Add the circle with the most members in the room as ``leader``, ties broken by lot."""
-    return with_group_totals(presence, "room", F.expr("max_by((circle, n), (n, xxhash64(circle))) AS leader"))
+    """The rooms of several circles, with the one that has most members there as ``leader``, ties broken by lot."""
+    shared = presence.where("n <= others")
+    return with_group_totals(shared, "room", F.expr("max_by((circle, n), (n, xxhash64(circle))) AS leader"))
 
 
 def _circles(presence: DataFrame) -> DataFrame:

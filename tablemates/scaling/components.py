@@ -32,12 +32,18 @@ def with_component(frame: DataFrame, node: Column, edges: DataFrame, name: str)
     return relabel(frame.withColumn(name, node), name, connected_components(edges))
 
 
-def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame] = write_scratch_table) -> DataFrame:
-    """Map every ``node`` linked to another by the edges ``(a, b)`` to its component's ``label``, and ``store`` that."""
-    edges_per_task = EDGES_PER_ROW * max_group_rows(edges.sparkSession)
+def connected_components(
+    edges: DataFrame, store: Callable[[DataFrame], DataFrame] = write_scratch_table, most_edges: float = math.inf
+) -> DataFrame:
+    """Map every ``node`` linked to another by the edges ``(a, b)`` to its component's ``label``, and ``store`` that.
+
+    A caller that has counted the edges passes ``most_edges``. If they need just one pass, they are not stored first.
+    """
+    links, edges_per_task = edges.select("a", "b").where("a != b"), EDGES_PER_ROW * max_group_rows(edges.sparkSession)
+    if most_edges <= edges_per_task:
+        return store(_lowest_in_tasks(links.repartition(1), 0))
     with Scratch() as scratch:
-        merges = []
-        links = scratch.write(edges.select("a", "b").where("a != b"))
+        merges, links = [], scratch.write(links)
         while (tasks := math.ceil(links.count() / edges_per_task)) > 1:
             merges.append(scratch.write(_merge_into_neighbours(links.repartition(tasks, "a", "b"), len(merges))))
             merged = relabel(relabel(links, "a", merges[-1]), "b", merges[-1]).where("a != b")

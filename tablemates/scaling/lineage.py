@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemates.session import session_settings
@@ -74,6 +76,14 @@ class Scratch:
         self.free(replaces)
         return table
 
+    def write_together(self, *frames: DataFrame) -> list[DataFrame]:
+        """Store frames that do not depend on one another at the same time."""
+        spark = frames[0].sparkSession
+        # The writes share the session, so the setting stays in place until the last one is done.
+        with session_settings(spark, _DROP_SHUFFLE_FILES), ThreadPoolExecutor() as pool:
+            running = [pool.submit(inheritable_thread_target(spark)(self.write), frame) for frame in frames]
+        return [written.result() for written in running]
+
     def free(self, *tables: DataFrame | None) -> None:
         """Remove those of ``tables`` that ``write`` returned. Any other frame is left alone."""
         for table in tables:

@@ -1,5 +1,6 @@
 """The building blocks against brute force, and that they really spread a hot key."""
 
+import math
 from itertools import product
 from pathlib import Path
 from random import Random
@@ -72,14 +73,15 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed):
     assert_same_rows(salted_join(skewed, few, ["key"], "id", block_rows=50), skewed.join(few, "key"))
 
 
-def test_components_of_long_chains_and_hubs(spark):
+@pytest.mark.parametrize(("limit", "most_edges"), [("3", math.inf), ("3", 1000), ("50", 1000)])
+def test_components_of_long_chains_and_hubs(spark, limit, most_edges):
     random = Random(1)
     chain = random.sample(range(400), 400)
     edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1300))]
     edges += [tuple(random.sample(range(2000, 2400), 2)) for _ in range(200)]
     a, b = zip(*edges)
-    with session_settings(spark, {MAX_GROUP_ROWS: "3"}):
-        labels = connected_components(frame_of(spark, a=a, b=b)).toArrow().to_pandas()
+    with session_settings(spark, {MAX_GROUP_ROWS: limit}):
+        labels = connected_components(frame_of(spark, a=a, b=b), most_edges=most_edges).toArrow().to_pandas()
     assert set(labels.groupby("label").node.agg(frozenset)) == components({*a, *b}, edges)
 
 
@@ -136,3 +138,13 @@ def test_only_a_single_machine_may_go_without_a_shared_folder():
     assert Path(shared_folder(session_with("local[2]", None))).is_dir()
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session_with("yarn", None))
+
+
+def test_tables_written_together_keep_their_order_and_leave_nothing_behind(spark):
+    with Scratch() as scratch:
+        settings = spark.conf.getAll
+        tables = scratch.write_together(*map(spark.range, (1000, 1, 3)))
+        assert [table.count() for table in tables] == [1000, 1, 3] and spark.conf.getAll == settings
+        paths = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+        assert all(path.exists() for path in paths)
+    assert not any(path.exists() for path in paths)
