@@ -5,7 +5,9 @@ from tablemates.llm import queries
 
 JOBS = (
     queries.piece_encoding,
+    queries.unigram_encoding,
     queries.token_counts,
+    queries.unigram_token_counts,
     queries.line_dedup,
     queries.personal_data,
     queries.edit_fingerprints,

@@ -1,18 +1,22 @@
-"""What a SentencePiece model file states but the library's processor does not tell: its kind and its user symbols."""
+"""The parts of a SentencePiece model file that the library's processor can neither tell nor change."""
 
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterator, Mapping
+from itertools import count
 from typing import NamedTuple
 
 # Field numbers and enum values of the file's protocol buffer schema.
-_PIECE_FIELD, _TRAINER_FIELD, _TYPE_FIELD = 1, 2, 3
-_UNIGRAM, _BPE, _USER_DEFINED = 1, 2, 4
-_VARINT, _SIZED, _FIXED_BYTES = 0, 2, {1: 8, 5: 4}
+_PIECE_FIELD, _TRAINER_FIELD, _SCORE_FIELD, _TYPE_FIELD = 1, 2, 2, 3
+_UNIGRAM, _BPE, _ORDINARY, _USER_DEFINED = 1, 2, 1, 4
+_VARINT, _DOUBLE, _SIZED, _FLOAT = 0, 1, 2, 5
+_FIXED_BYTES = {_DOUBLE: 8, _FLOAT: 4}
 
 
 class ModelFacts(NamedTuple):
-    """Whether the model merges by BPE and is no unigram model, and the ids of its user-defined symbols."""
+    """Whether the model merges by BPE and is no unigram model, and the ids of its ordinary and user-defined pieces."""
 
     is_bpe: bool
+    ordinary_ids: list[int]
     user_ids: list[int]
 
 
@@ -24,7 +28,21 @@ def model_facts(model: bytes) -> ModelFacts:
             types[number].append(dict(_fields(message)).get(_TYPE_FIELD, 1))
     if (kind := types[_TRAINER_FIELD][-1]) not in (_UNIGRAM, _BPE):
         raise ValueError("Only unigram and BPE models have a lattice of pieces")
-    return ModelFacts(kind == _BPE, [i for i, own in enumerate(types[_PIECE_FIELD]) if own == _USER_DEFINED])
+    ids = ([i for i, own in enumerate(types[_PIECE_FIELD]) if own == wanted] for wanted in (_ORDINARY, _USER_DEFINED))
+    return ModelFacts(kind == _BPE, *ids)
+
+
+def with_unigram_scores(model: bytes, scores: Mapping[int, float]) -> bytes:
+    """The file of a unigram model with the same pieces, ids and normalisation, and the given ``scores`` by id."""
+    ids, parts = count(), []
+    for number, message in _fields(model):
+        # Of two values of one field, the later counts.
+        if number == _PIECE_FIELD and (score := scores.get(next(ids))) is not None:
+            message += struct.pack("<Bf", _SCORE_FIELD << 3 | _FLOAT, score)
+        elif number == _TRAINER_FIELD:
+            message += bytes([_TYPE_FIELD << 3 | _VARINT, _UNIGRAM])
+        parts += [_as_varint(number << 3 | _SIZED), _as_varint(len(message)), message]
+    return b"".join(parts)
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -44,3 +62,7 @@ def _varint(message: bytes, place: int) -> tuple[int, int]:
         return byte, place + 1
     rest, place = _varint(message, place + 1)
     return rest << 7 | byte & 127, place
+
+
+def _as_varint(value: int) -> bytes:
+    return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + _as_varint(value >> 7)

@@ -34,20 +34,23 @@ _ENCODED = pa.struct(
 ENCODED_COLUMNS = _ENCODED.names
 
 
-def encode_pieces(docs: DataFrame, model_path: str | None = None, n_best: int = 4) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str | None = None, n_best: int = 4, as_unigram: bool = False
+) -> DataFrame:
     """Add each whole text's ``n_best`` most likely segmentations, or all if there are fewer.
 
     ``piece_ids`` and ``score`` describe the best one, which is the tokenizer's own, ties included. Each
     of the ``alternatives``, best first, replaces ``piece_ids[start:end]`` by its own ids; ``segmentations``
     spells them out. ``round_trip`` tells whether decoding gives back the text exactly. It is false where
-    the model's normalisation loses something, as it does by reading U+2581 as a space.
+    the model's normalisation loses something, as it does by reading U+2581 as a space. With ``as_unigram``
+    the tokenizer is the unigram model that ``read_model`` makes of the file, and merges play no part.
 
     Null and empty texts have no pieces, score 0 and no alternatives. Each row is encoded on its own
     without a shuffle, so repeated rows, null ids and empty tables need no rule.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
-    start = partial(_Encoder, read_model(model_path), n_best)
+    start = partial(_Encoder, read_model(model_path, as_unigram), n_best)
     return with_fields(docs, in_slices(whole_text(), start, from_arrow_type(_ENCODED).simpleString()))
 
 

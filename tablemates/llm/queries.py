@@ -44,9 +44,12 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document with its four best segmentations, and check that it decodes again."""
-    encoded = encode_pieces(read_documents(spark, data_dir), model_path)
-    n_pieces = F.size("piece_ids").cast("long").alias("n_pieces")
-    return encoded.select("doc_id", n_pieces, "piece_ids", "score", "alternatives", "round_trip")
+    return _encodings(encode_pieces(read_documents(spark, data_dir), model_path))
+
+
+def unigram_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document with its four best segmentations under fixed unigram scores, whatever the model's kind."""
+    return _encodings(encode_pieces(read_documents(spark, data_dir), model_path, as_unigram=True))
 
 
 def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -54,6 +57,12 @@ def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = No
     return with_token_counts(read_documents(spark, data_dir), model_path).select("doc_id", "lang", "source", "n_tokens")
 
 
+def unigram_token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Count the tokens that ``unigram_encoding`` gives every document."""
+    counted = with_token_counts(read_documents(spark, data_dir), model_path, as_unigram=True)
+    return counted.select("doc_id", "lang", "source", "n_tokens")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite every document without the lines that are at most one edit from an earlier line."""
     return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
@@ -140,3 +149,8 @@ def source_divergence(
 ) -> DataFrame:
     """Tell how far each two sources of a language are apart in their terms, and which terms mark each source."""
     return audit_sources(read_documents(spark, data_dir), Audit(min_documents, top_terms=top_terms))
+
+
+def _encodings(encoded: DataFrame) -> DataFrame:
+    n_pieces = F.size("piece_ids").cast("long").alias("n_pieces")
+    return encoded.select("doc_id", n_pieces, "piece_ids", "score", "alternatives", "round_trip")

@@ -12,14 +12,15 @@ from tablemates.llm.columns import whole_text
 from tablemates.llm.vocabulary import Memo, PieceVocabulary, read_model
 
 
-def with_token_counts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+def with_token_counts(docs: DataFrame, model_path: str | None = None, as_unigram: bool = False) -> DataFrame:
     """Add ``n_tokens``, the number of ids that a SentencePiece model, unigram or BPE, gives each whole text.
 
     It equals the number of ids from ``pieces.encode_pieces``. Among equally likely segmentations the one
     with the longer last piece counts, as in SentencePiece. Null and empty texts have 0 tokens. Each row
     is counted on its own without a shuffle, so repeated rows, null ids and empty tables need no rule.
+    With ``as_unigram`` the model is the unigram one that ``read_model`` makes of the file.
     """
-    start = partial(_counter, read_model(model_path))
+    start = partial(_counter, read_model(model_path, as_unigram))
     return docs.withColumn("n_tokens", in_slices(whole_text(), start, "long"))
 
 

@@ -3,7 +3,8 @@
 A unigram file brings its own log-probabilities. A BPE file holds merge ranks instead. Its pieces get
 log-probabilities by Zipf's law, and an edge that the merges would not produce is scored at most just
 low enough to lose. The merges produce a sequence of pieces exactly if they leave every two neighbours
-of it apart, so those edges are found from pairs of pieces alone.
+of it apart, so those edges are found from pairs of pieces alone. Read ``as_unigram``, a BPE file becomes a unigram
+model with those log-probabilities, which then decide alone.
 
 Under BPE a user-defined symbol is matched whole before any merge. Under a unigram model it is a piece with a bonus.
 """
@@ -23,7 +24,7 @@ import pyarrow as pa
 import sentencepiece
 
 from tablemates.llm.batches import offsets_of
-from tablemates.llm.model_file import model_facts
+from tablemates.llm.model_file import model_facts, with_unigram_scores
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -45,11 +46,18 @@ _CONTINUATION_BYTES = slice(0x80, 0xC0)
 Edge = tuple[int, float, tuple[int, ...]]
 
 
-def read_model(path: str | None = None) -> bytes:
-    """The bytes of a model file; by default of the one in the folder that ``TOKENIZER_DIR`` names."""
+def read_model(path: str | None = None, as_unigram: bool = False) -> bytes:
+    """The bytes of a model file; by default of the one in the folder that ``TOKENIZER_DIR`` names.
+
+    ``as_unigram`` turns a BPE model into a unigram model of the same ids, with fixed scores from the pieces' ranks.
+    No text goes into them. Saved to a file, the result is a model that the SentencePiece library loads.
+    """
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("Give the path of a SentencePiece model, or name its folder in TOKENIZER_DIR")
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+    model = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+    if as_unigram and (facts := model_facts(model)).is_bpe:
+        return with_unigram_scores(model, dict(zip(facts.ordinary_ids, _zipf_scores(len(facts.ordinary_ids)))))
+    return model
 
 
 class Words(NamedTuple):
@@ -115,12 +123,10 @@ class PieceVocabulary:
         self._processor = processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = list(range(processor.get_piece_size()))
         pieces = [piece.replace(SPACE_MARK, " ") for piece in processor.id_to_piece(ids)]
-        is_byte, is_control, is_unused = processor.is_byte(ids), processor.is_control(ids), processor.is_unused(ids)
+        is_byte, is_control = processor.is_byte(ids), processor.is_control(ids)
         self.unknown_id = processor.unk_id()
         self.adds_leading_space = processor.normalize("a").startswith(SPACE_MARK)
-        is_bpe, user_ids = model_facts(model)
-        special = {self.unknown_id, *user_ids}
-        ordinary = [i for i in ids if not (is_byte[i] or is_control[i] or is_unused[i] or i in special)]
+        is_bpe, ordinary, user_ids = model_facts(model)
         self._texts = {i: pieces[i] for i in ordinary}
 
         self._byte_ids = {int(pieces[i][1:-1], 16): i for i in ids if is_byte[i]}

@@ -1,5 +1,6 @@
 """Encoding, decoding and counting against the SentencePiece library and against all possible segmentations."""
 
+import math
 from array import array
 
 import pyarrow as pa
@@ -45,6 +46,32 @@ def test_ids_and_counts_equal_the_library(spark):
     assert [row["text"] for row in encoded if not row["round_trip"]] == ["a literal ▁ mark"]
 
 
+def test_a_model_read_as_unigram_differs_only_in_its_kind_and_scores(tmp_path):
+    before, after = (ModelProto.FromString(read_model(as_unigram=choice)) for choice in (False, True))
+    assert after.trainer_spec.model_type == after.trainer_spec.UNIGRAM
+    scores = [piece.score for piece in after.pieces if piece.type == piece.NORMAL]
+    assert scores == sorted(scores, reverse=True) and sum(map(math.exp, scores)) == pytest.approx(1, abs=0.01)
+    before.trainer_spec.model_type = after.trainer_spec.model_type
+    for old, new in zip(before.pieces, after.pieces):
+        old.score = new.score
+    assert before == after
+    (path := tmp_path / "tied.model").write_bytes(unigram_model(TIED_PIECES))
+    assert read_model(path, as_unigram=True) == path.read_bytes()
+
+
+def test_under_unigram_scores_the_ids_counts_and_n_best_equal_the_library(spark):
+    library = sentencepiece.SentencePieceProcessor(model_proto=read_model(as_unigram=True))
+    encoded = with_token_counts(encode_pieces(documents(spark, TEXTS), n_best=5, as_unigram=True), as_unigram=True)
+    for row, text in zip(by_id(decode_pieces(encoded)), TEXTS, strict=True):
+        assert row["piece_ids"] == library.encode(text or "") and row["n_tokens"] == len(row["piece_ids"])
+        assert row["decoded"] == (text or "").replace("▁", " ")
+        # The library's own search adds in single precision and prunes its agenda, so it is exact on short texts only.
+        if text and len(text) < 2000:
+            expected = [sum(library.get_score(ids)) for ids in library.nbest_encode_as_ids(text, 5)]
+            losses = [row["score"] - other["score"] for other in row["alternatives"]]
+            assert losses == [expected[0] - score for score in expected[1:]]
+
+
 def test_the_best_path_is_what_the_merges_produce_for_any_run_of_pieces():
     library, vocabulary = sentencepiece.SentencePieceProcessor(model_proto=read_model()), PieceVocabulary(read_model())
     writer, pieces = Writer(1), [surface.decode(errors="replace") for surface in vocabulary.surfaces]

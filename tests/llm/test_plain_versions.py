@@ -33,6 +33,13 @@ def test_pieces_and_their_counts(spark, small, docs):
     assert by_id(queries.token_counts(spark, small.path), "n_tokens") == list(map(len, expected))
 
 
+def test_unigram_pieces_and_their_counts(spark, small, docs):
+    library = sentencepiece.SentencePieceProcessor(model_proto=read_model(as_unigram=True))
+    expected = library.encode([doc["text"] for doc in docs])
+    assert by_id(queries.unigram_encoding(spark, small.path), "piece_ids") == expected
+    assert by_id(queries.unigram_token_counts(spark, small.path), "n_tokens") == list(map(len, expected))
+
+
 def test_personal_data(spark, small, docs):
     found = by_id(queries.personal_data(spark, small.path))
     for row, doc in zip(found, docs, strict=True):
