@@ -20,6 +20,7 @@ from tablemates.llm.sieve import rows_with_key
 from tablemates.scaling.joins import rows_sharing, skew_join
 from tablemates.scaling.lineage import Scratch, write_scratch_table
 from tablemates.scaling.tasks import spread
+from tablemates.session import small_broadcasts
 
 # Lines are cut as if their length were rounded down to a multiple of this, so that most are cut one way only.
 LENGTH_STEP = 16
@@ -34,7 +35,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     empty. Rows equal in ``doc_id`` and text are one document and get the same result. An empty table stays
     empty, and other columns are kept. A text is never split, so the longest must fit a task.
     """
-    with Scratch() as scratch:
+    with small_broadcasts(docs.sparkSession), Scratch() as scratch:
         by_document = _repeats(docs, max_edits, scratch).groupBy("place.doc_id", "place.text_key")
         removed = write_scratch_table(by_document.agg(F.sort_array(F.collect_set("place.line_no")).alias("lines")))
 
@@ -57,7 +58,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     Lines without a word never count. Bounds above 1 take about ``length ** max_edits`` variants per line and
     suit short lines only.
     """
-    with Scratch() as scratch:
+    with small_broadcasts(docs.sparkSession), Scratch() as scratch:
         repeats = _repeats(docs, max_edits, scratch)
         nearest = repeats.groupBy("place").agg(F.min(F.struct("edits", "earlier")).alias("to"))
         earlier = [F.col(f"to.earlier.{name}").alias(f"earlier_{name}") for name in ("doc_id", "line_no")]
@@ -148,8 +149,9 @@ def _verified_repeats(gaps: DataFrame, max_edits: int) -> DataFrame:
     variants = variants.select(F.xxhash64("marks", rest).alias("variant"), own)
     holders = variants.groupBy("variant").agg(F.min("own").alias("first"), F.count("*").alias("holders"))
     edits = F.levenshtein("own.gap", "first.gap", max_edits)
+    # Spark's size estimate overlooks the many variants per gap, so it must not broadcast on it.
     return (
-        skew_join(variants, holders.where("holders > 1"), "variant")
+        skew_join(variants, holders.where("holders > 1").hint("merge"), "variant")
         .where("own.place != first.place AND own.context = first.context")
         .select("own.place", F.col("first.place").alias("earlier"), edits.alias("edits"))
         .where("edits >= 0")

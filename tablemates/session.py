@@ -1,7 +1,8 @@
 """Session defaults and the settings that the jobs read."""
 
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,9 @@ CHECK_SCHEMAS = "spark.tablemates.checkSchemas"
 MAX_GROUP_ROWS = "spark.tablemates.maxGroupRows"
 MAX_TOPIC_COLUMNS = "spark.tablemates.maxTopicColumns"
 
+SMALL_BROADCAST_BYTES = 256 * 1024
+_BROADCAST_LIMITS = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -47,6 +51,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def small_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, let Spark choose to broadcast only tiny tables. A lower limit of the session stays.
+
+    Spark judges a stored table by its compressed size, which for narrow rows is a small part of what the
+    driver has to collect and hold.
+    """
+    limits = {key: spark.conf.get(key) for key in _BROADCAST_LIMITS}
+    too_high = [key for key, limit in limits.items() if limit and _in_bytes(limit) > SMALL_BROADCAST_BYTES]
+    return session_settings(spark, dict.fromkeys(too_high, str(SMALL_BROADCAST_BYTES)))
+
+
 def wants_schema_checks(spark: SparkSession) -> bool:
     """Whether every table is compared with its declared schema before it is read."""
     return spark.conf.get(CHECK_SCHEMAS, "false").lower() == "true"
@@ -65,3 +80,8 @@ def max_topic_columns(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)

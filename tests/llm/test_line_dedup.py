@@ -6,7 +6,7 @@ from tablemates.llm.line_dedup import dedup_lines, repeated_lines
 from tablemates.llm.queries_sql import DEDUPLICATED_TEXTS
 from tests.laws import edit_distance
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, sql_on
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, recorded_plans, rows
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2])
@@ -61,3 +61,10 @@ def test_repeated_rows_are_one_document_and_null_ids_come_first(spark):
         (1, "own line"),
         (None, "shared"),
     ]
+
+
+def test_the_variants_of_lines_are_never_broadcast(spark):
+    with recorded_plans() as plans:
+        assert by_id(dedup_lines(documents(spark, ["one long line", "one lung line"])), "text") == ["one long line", ""]
+    joins = [line for plan in plans[spark] for line in plan.splitlines() if "Join" in line and "variant#" in line]
+    assert joins and not any("Broadcast" in join for join in joins)
