@@ -6,21 +6,30 @@ A clue ties its holders to the first of them, so none is ever paired with all th
 - an address, unless it is an inbox that several people use;
 - an employer and a name, allowing for a shortened first name or one typo in the last;
 - a name alone, if it occurs with one employer at most.
+
+All records with one personal address start as one ``node``, which is a short digest of it. So only names and
+second addresses need links, and no address travels with them.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemates.functions.text import folded, non_empty, plain_address
-from tablemates.scaling.components import with_component
+from tablemates.scaling.components import connected_components, relabel
 from tablemates.scaling.joins import skew_join, with_group_totals
-from tablemates.scaling.lineage import Scratch
-from tablemates.scaling.tasks import spread
+from tablemates.scaling.lineage import Scratch, write_scratch_table
+from tablemates.scaling.tasks import in_one_shuffle, split_hot_keys
 
 # A nickname keeps this many letters of the first name.
 NICKNAME_LETTERS = 3
 # Last names shorter than this, one letter apart, are usually different names; far longer texts are not names.
 TYPO_LENGTHS = (6, 40)
+# Among a billion nodes, the chance that any two have the same digest of this length is below one in 10 ** 11.
+NODE_BYTES = 12
+_TYPED = ["email_address", "first_name", "last_name", "company"]
+_OWN_ID = "concat_ws(':', record_kind, record_id)"
 
 
 def link_people(guests: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -29,27 +38,18 @@ def link_people(guests: DataFrame, profiles: DataFrame) -> DataFrame:
     A person is named after their last record in order of ``record_kind`` and ``record_id``, so after a member
     record if they have one. Rows with the same address and the same names are always one person.
     """
-    typed = ["email_address", "first_name", "last_name", "company"]
-    guest_records = guests.selectExpr("'guest' AS record_kind", "string(guest_id) AS record_id", *typed, "event_id")
-    member_records = profiles.selectExpr("'member' AS record_kind", "member_id AS record_id", *typed, "email_address_2")
-    own_id = F.concat_ws(":", "record_kind", "record_id")
-    as_typed = F.to_json(F.array(F.lower("email_address"), F.lower("first_name"), F.lower("last_name")))
-    signature = F.when(F.col("email_address").contains("@"), as_typed).otherwise(own_id)
-    records = guest_records.unionByName(member_records, allowMissingColumns=True).withColumn("signature", signature)
+    guest_records = guests.selectExpr("'guest' AS record_kind", "string(guest_id) AS record_id", *_TYPED, "event_id")
+    members = profiles.selectExpr("'member' AS record_kind", "member_id AS record_id", *_TYPED, "email_address_2")
+    tidied = _tidied(guest_records.unionByName(members, allowMissingColumns=True))
 
     with Scratch() as scratch:
-        distinct = spread(records.select("signature", *typed, "email_address_2").distinct(), ["signature"])
-        spellings = scratch.write(_tidied(distinct))
-        clues = _address_clues(spellings).union(_name_clues(scratch.write(_readings(spellings))))
-        links = with_group_totals(clues, "clue", F.min("signature").alias("b")).selectExpr("signature AS a", "b")
-        people = with_component(records, F.col("signature"), links.distinct(), "person")
-    return with_group_totals(
-        people.select("record_kind", "record_id", "event_id", "person"),
-        "person",
-        F.max(own_id).alias("person_id"),
-        F.count("*").alias("n_records"),
-        F.count_distinct("event_id").alias("n_events"),
-    ).drop("event_id", "person")
+        shared = scratch.write(_shared_addresses(tidied))
+        records = scratch.write(_with_node(tidied, shared))
+        links = _second_address_links(records, shared).union(_name_links(_readings(records, scratch), scratch))
+        labels = connected_components(links.where("a != b").distinct(), scratch.write)
+        nodes = records.selectExpr("record_kind", "record_id", "event_id", "node AS person")
+        people = write_scratch_table(relabel(nodes, "person", labels))
+    return _with_person_totals(people)
 
 
 def guests_once(directory: DataFrame, guests: DataFrame) -> DataFrame:
@@ -64,64 +64,144 @@ def guests_once(directory: DataFrame, guests: DataFrame) -> DataFrame:
 
 
 def _tidied(records: DataFrame) -> DataFrame:
-    """Addresses and names without their typing noise. An employer goes by its first word, as its domain does."""
+    """Addresses and names without their typing noise. An employer goes by its first word, as its domain does.
+
+    Records with one ``signature`` are always one person, and those with one ``spelling`` were typed exactly alike.
+    """
+    has_address, own_id = F.col("email_address").contains("@"), F.expr(_OWN_ID)
+    as_typed = F.to_json(F.array(F.lower("email_address"), F.lower("first_name"), F.lower("last_name")))
+    fields = [F.struct(name, F.isnull(name)) for name in (*_TYPED, "email_address_2")]
     return records.select(
-        "signature",
-        F.array_compact(F.array(plain_address("email_address"), plain_address("email_address_2"))).alias("addresses"),
+        "record_kind",
+        "record_id",
+        "event_id",
+        F.when(has_address, as_typed).otherwise(own_id).alias("signature"),
+        F.xxhash64(F.when(has_address, "").otherwise(own_id), *fields).alias("spelling"),
+        F.when(has_address, True).otherwise(own_id.contains("@")).alias("has_address"),
+        plain_address("email_address").alias("address"),
+        plain_address("email_address_2").alias("address_2"),
         folded("first_name").alias("first"),
         folded("last_name").alias("last"),
         folded(F.regexp_substr(F.lower("company"), F.lit(r"(?<!\S)(?!the\b|n/a\b)\S+"))).alias("employer"),
     )
 
 
-def _address_clues(spellings: DataFrame) -> DataFrame:
+def _address_uses(records: DataFrame, *columns: str) -> DataFrame:
+    uses = records.select(*columns, F.posexplode(F.array("address", "address_2")).alias("slot", "address"))
+    return uses.where("address IS NOT NULL")
+
+
+def _shared_addresses(records: DataFrame) -> DataFrame:
     """An address is shared if neither one first name nor one last name holds a majority of its spellings."""
 
     def is_split(part: int) -> Column:
         spelled = F.when(F.col("part") == part, F.col("count"))
         return 2 * F.max(spelled) <= F.sum(spelled)
 
-    uses = spellings.withColumn("address", F.explode("addresses"))
-    shared = (
-        uses.select("address", F.posexplode(F.array("first", "last")).alias("part", "name"))
-        .dropna()
-        .groupBy("address", "part", "name")
-        .count()
-        .groupBy("address")
-        .agg((is_split(0) & is_split(1)).alias("is_shared"))
-        .where("is_shared")
-    )
+    def shared(uses: DataFrame, _: Callable) -> DataFrame:
+        return (
+            uses.distinct()
+            .select("address", F.posexplode(F.array("first", "last")).alias("part", "name"))
+            .dropna()
+            .groupBy("address", "part", "name")
+            .count()
+            .groupBy("address")
+            .agg((is_split(0) & is_split(1)).alias("is_shared"))
+            .where("is_shared")
+        )
+
+    return in_one_shuffle(_address_uses(records, "spelling", "first", "last"), ["address"], shared)
+
+
+def _with_node(records: DataFrame, shared: DataFrame) -> DataFrame:
+    """A record's ``node`` stands for its address or, if that is missing or shared, for its signature."""
+    by_signature = _node("signature")
+    addressed = skew_join(records.where("address IS NOT NULL"), shared, "address", "left")
+    addressed = addressed.withColumn("node", F.when(F.col("is_shared"), by_signature).otherwise(_node("address")))
+    others = records.where("address IS NULL").withColumn("node", by_signature)
+    return addressed.drop("is_shared").unionByName(others).drop("signature", "spelling")
+
+
+def _second_address_links(records: DataFrame, shared: DataFrame) -> DataFrame:
+    uses = records.selectExpr("node", "address_2 AS address").dropna()
     personal = skew_join(uses, shared, "address", "left_anti")
-    return personal.select("signature", _clue("address", "address").alias("clue"))
+    return personal.select(F.col("node").alias("a"), _node("address").alias("b"))
 
 
-def _readings(spellings: DataFrame) -> DataFrame:
-    """Each signature's names and employer: as typed, and as an address like ``ada.king7@acme.example`` tells them."""
-    uses = spellings.withColumn("address", F.explode("addresses")).withColumn(
-        "employer", F.regexp_extract("address", r"@([^.@]+)", 1)
-    )
-    at_work = skew_join(uses, spellings.select("employer").distinct(), "employer", "left_semi")
+def _readings(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each node's names and employer: as typed, and as an address like ``ada.king7@acme.example`` tells them."""
+    typed = records.select("node", "has_address", "first", "last", "employer")
+    uses = _address_uses(records, *typed.columns).withColumn("domain", F.regexp_extract("address", r"@([^.@]+)", 1))
+    private = scratch.write(uses.select("domain").distinct().subtract(records.select("employer").distinct()))
     first, last = (non_empty(F.regexp_extract("address", r"^([a-z]{2,})\.([a-z]{2,})", part)) for part in (1, 2))
-    names = F.array(F.struct("first", "last"), F.struct(first.alias("first"), last.alias("last")))
-    told = at_work.select("signature", F.inline(names), "employer")
-    return told.union(spellings.select(told.columns)).dropna(subset=["first", "last"]).distinct()
-
-
-def _name_clues(readings: DataFrame) -> DataFrame:
-    """A name alone counts only if someone of that name has an address, which placeholders never do."""
-    is_unambiguous = F.min("employer").eqNullSafe(F.max("employer")) & F.bool_or(F.col("signature").contains("@"))
-    first, last, employer = F.col("first"), F.col("last"), F.col("employer")
-    cuts = F.sequence(F.lit(1), F.when(F.length(last).between(*TYPO_LENGTHS), F.length(last) + 1))
-    typos = F.transform(cuts, lambda cut: _clue("typo", employer, first, F.overlay(last, F.lit(""), cut, 1)))
-    nickname = _clue("nickname", employer, first.substr(1, NICKNAME_LETTERS), last)
-    at_employer = F.array_append(F.coalesce(typos, F.array()), nickname)
-    clues = F.array_append(
-        F.when(employer.isNotNull(), at_employer).otherwise(F.array()),
-        F.when(F.col("is_unambiguous"), _clue("name", first, last)),
+    employer = F.col("domain").alias("employer")
+    names = F.array(F.struct("first", "last", employer), F.struct(first.alias("first"), last.alias("last"), employer))
+    further = F.array_except(names, F.array(F.struct("first", "last", "employer")))
+    told = skew_join(uses, private, "domain", "left_anti").select("node", "has_address", F.inline(further))
+    return told.union(typed).dropna(subset=["first", "last"])
+
+
+def _name_links(readings: DataFrame, scratch: Scratch) -> DataFrame:
+    shortened = readings.withColumn("short", F.col("first").substr(1, NICKNAME_LETTERS))
+    named = scratch.write(in_one_shuffle(shortened, ["short", "last"], _with_namesakes))
+    may_have_typo = F.col("employer").isNotNull() & F.length("last").between(*TYPO_LENGTHS)
+    names = named.where(may_have_typo).selectExpr("employer", "first", "last", "coalesce(by_nickname, node) AS a")
+    typos = in_one_shuffle(names, ["employer", "first"], _typo_links)
+    return named.selectExpr("node AS a", "explode(array(by_name, by_nickname)) AS b").union(typos)
+
+
+def _with_namesakes(readings: DataFrame, with_totals: Callable) -> DataFrame:
+    """The earlier node, if any, that a reading is tied to ``by_name`` alone, and ``by_nickname`` at its employer.
+
+    A name alone counts only if someone of that name has an address, which placeholders never do.
+    """
+    judged = with_totals(
+        readings.distinct(),
+        ["short", "last", "first"],
+        lowest=F.min("employer"),
+        highest=F.max("employer"),
+        is_real=F.max("has_address"),
+        namesake=F.min("node"),
+    )
+    return with_totals(judged, ["short", "last", "employer"], colleague=F.min("node")).selectExpr(
+        "node",
+        "first",
+        "last",
+        "employer",
+        "if(is_real AND lowest <=> highest AND namesake != node, namesake, NULL) AS by_name",
+        "if(employer IS NOT NULL AND colleague != node, colleague, NULL) AS by_nickname",
+    )
+
+
+def _typo_links(names: DataFrame, with_totals: Callable) -> DataFrame:
+    """Link the nodes ``a`` whose last names agree once each has lost one letter at most."""
+    cuts = names.distinct().withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("last") + 1)))
+    variants = cuts.select("employer", "first", F.overlay("last", F.lit(""), "cut", 1).alias("variant"), "a")
+    return with_totals(variants, ["employer", "first", "variant"], b=F.min("a")).select("a", "b")
+
+
+def _with_person_totals(people: DataFrame) -> DataFrame:
+    """Replace each record's ``person`` and ``event_id`` by that person's id and counts."""
+    ordinary, crowded = split_hot_keys(people, ["person"])
+    person, last_record = Window.partitionBy("person"), F.max(F.expr(_OWN_ID))
+    event_no = F.dense_rank().over(person.orderBy(F.asc_nulls_last("event_id")))
+    numbered = ordinary.withColumn("event_no", F.when(F.isnull("event_id"), 0).otherwise(event_no).cast("long"))
+    windowed = numbered.select(
+        "record_kind",
+        "record_id",
+        last_record.over(person).alias("person_id"),
+        F.count("*").over(person).alias("n_records"),
+        F.max("event_no").over(person).alias("n_events"),
+    )
+    joined = with_group_totals(
+        crowded,
+        "person",
+        last_record.alias("person_id"),
+        F.count("*").alias("n_records"),
+        F.count_distinct("event_id").alias("n_events"),
     )
-    judged = with_group_totals(readings, ["first", "last"], is_unambiguous.alias("is_unambiguous"))
-    return judged.select("signature", F.explode(F.array_compact(clues)).alias("clue"))
+    return windowed.union(joined.select(windowed.columns))
 
 
-def _clue(kind: str, *parts: Column | str) -> Column:
-    return F.concat_ws(" ", F.lit(kind), *parts)
+def _node(column: str) -> Column:
+    return F.unhex(F.sha2(F.concat_ws(" ", F.lit(column), column), 256)).substr(1, NODE_BYTES)

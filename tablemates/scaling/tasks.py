@@ -4,15 +4,17 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
 from tablemates.scaling.joins import skew_join, with_group_totals
-from tablemates.session import shuffle_partitions
+from tablemates.session import max_group_rows, shuffle_partitions
 
 PAIR_BLOCK_ROWS = 500
+# Rows are counted in this many buckets per shuffle partition. A hot bucket has the second number times its share.
+BUCKETS_PER_PARTITION, HOT_FACTOR = 16, 4
 
 
 def spread(frame: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -23,6 +25,38 @@ def spread(frame: DataFrame, by: Sequence[str]) -> DataFrame:
     return frame.repartition(shuffle_partitions(frame.sparkSession), *by)
 
 
+def split_hot_keys(frame: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key fits a task, ``spread`` by that key, and all other rows.
+
+    Rows are counted per hash bucket, so finding the hot keys takes one scan and shuffles next to nothing.
+    """
+    spark = frame.sparkSession
+    n_buckets = BUCKETS_PER_PARTITION * shuffle_partitions(spark)
+    bucket = F.pmod(F.xxhash64(*by), F.lit(n_buckets))
+    sizes = dict(frame.groupBy(bucket).count().collect())
+    limit = max(max_group_rows(spark), HOT_FACTOR * sum(sizes.values()) / n_buckets)
+    hot = [number for number, size in sizes.items() if size > limit]
+    is_hot = bucket.isin(hot) if hot else F.lit(False)
+    return spread(frame.where(~is_hot), by), frame.where(is_hot)
+
+
+def in_one_shuffle(frame: DataFrame, by: Sequence[str], step: Callable[[DataFrame, Callable], DataFrame]) -> DataFrame:
+    """Run ``step(rows, with_totals)``, all of whose groups lie within one value of the key ``by``.
+
+    ``with_totals(rows, keys, **aggregates)`` attaches per-group aggregates to every row. The rows of ordinary keys
+    are shuffled once, however often the step groups them. Those of hot keys take joins, which can be split.
+    """
+
+    def by_window(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+        return rows.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
+
+    def by_join(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+        return with_group_totals(rows, keys, *(total.alias(name) for name, total in totals.items()))
+
+    ordinary, crowded = split_hot_keys(frame, by)
+    return step(ordinary, by_window).unionByName(step(crowded, by_join))
+
+
 def in_tasks(frame: DataFrame, by: Sequence[str]) -> GroupedData:
     """Group for ``applyInArrow``. The caller has made sure that the groups are bounded."""
     return spread(frame, by).groupBy(*by)
