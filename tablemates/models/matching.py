@@ -1,6 +1,6 @@
 """How alike a guest row and a member record are, as features for telling whether they are one person."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.functions.text import folded, plain_address
@@ -22,14 +22,8 @@ def _agreement(condition: str) -> str:
 MATCH_FEATURES = {
     "same_address": "guest.address IN (member.address, member.address_2)",
     "mailbox_likeness": f"""greatest(
-        {_likeness("substring_index(guest.address, '@', 1)", "substring_index(member.address, '@', 1)")},
-        {_likeness("substring_index(guest.address, '@', 1)", "substring_index(member.address_2, '@', 1)")})""",
-    "same_digits": _agreement(
-        """array_contains(
-            array(regexp_extract(coalesce(member.address, ''), '[0-9]+', 0),
-                  regexp_extract(coalesce(member.address_2, ''), '[0-9]+', 0)),
-            regexp_substr(guest.address, '[0-9]+'))"""
-    ),
+        {_likeness("guest.mailbox", "member.mailbox")}, {_likeness("guest.mailbox", "member.mailbox_2")})""",
+    "same_digits": _agreement("nullif(guest.digits, '') IN (member.digits, member.digits_2)"),
     "same_domain": "substring_index(guest.address, '@', -1) = substring_index(member.address, '@', -1)",
     "first_name_likeness": _likeness("guest.first_name", "member.first_name"),
     "first_name_shortened": _agreement(
@@ -42,14 +36,18 @@ MATCH_FEATURES = {
 
 
 def with_match_features(pairs: DataFrame, guests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the ``MATCH_FEATURES`` to rows of ``guest_id`` and ``member_id``; a missing side gives nulls."""
-    person = [
-        plain_address("email_address").alias("address"),
-        *(folded(column).alias(column) for column in ("first_name", "last_name", "company")),
-    ]
-    typed = guests.select("guest_id", F.struct(*person).alias("guest"))
-    second_address = plain_address("email_address_2").alias("address_2")
-    listed = profiles.select("member_id", F.struct(*person, second_address).alias("member"))
+    """Add the ``MATCH_FEATURES`` to rows of ``guest_id`` and ``member_id``; a missing side gives nulls.
+
+    Only the records that are in a pair are tidied, each of them once. For that ``pairs`` is read three times, so
+    store it first if it is costly.
+    """
+
+    def paired(records: DataFrame, key: str) -> DataFrame:
+        return skew_join(records, pairs.select(key).distinct(), key, "left_semi")
+
+    person = [*_address_parts(""), *(folded(column).alias(column) for column in ("first_name", "last_name", "company"))]
+    typed = paired(guests, "guest_id").select("guest_id", F.struct(*person).alias("guest"))
+    listed = paired(profiles, "member_id").select("member_id", F.struct(*person, *_address_parts("_2")).alias("member"))
     both = skew_join(skew_join(pairs, typed, "guest_id", "left"), listed, "member_id", "left")
     features = {name: F.expr(f"double({sql})") for name, sql in MATCH_FEATURES.items()}
     return both.withColumns(features).drop("guest", "member")
@@ -70,3 +68,12 @@ def best_matches(pairs: DataFrame, model: LogisticModel) -> DataFrame:
     """Each guest's most probable pair, with the ``n_candidates`` that it was chosen from."""
     scored = score_matches(pairs, model)
     return latest_per_key(scored, ["guest_id"], ["match_probability", "member_id"], n_candidates=F.count("*"))
+
+
+def _address_parts(suffix: str) -> list[Column]:
+    address = plain_address(f"email_address{suffix}")
+    return [
+        address.alias(f"address{suffix}"),
+        F.substring_index(address, "@", 1).alias(f"mailbox{suffix}"),
+        F.regexp_extract(F.coalesce(address, F.lit("")), "[0-9]+", 0).alias(f"digits{suffix}"),
+    ]

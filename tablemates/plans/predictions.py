@@ -18,7 +18,7 @@ from tablemates.plans.inputs import (
     read_resolved_guests,
     read_subscribers,
 )
-from tablemates.scaling.lineage import materialize
+from tablemates.scaling.lineage import materialize, write_scratch_table
 from tablemates.sources.output import OutputFolder
 from tablemates.sources.tables import read_table, read_tables
 
@@ -70,7 +70,7 @@ def guest_match_suggestions(
     else:
         model = matching.fit_match_model(matching.with_match_features(verdicts, guests, profiles))
     unmatched = read_resolved_guests(spark, data_dir).where("match_tier = 'none'")
-    candidates = near_name_matches(unmatched, read_subscribers(spark, data_dir), max_edits)
+    candidates = write_scratch_table(near_name_matches(unmatched, read_subscribers(spark, data_dir), max_edits))
     return matching.best_matches(matching.with_match_features(candidates, guests, profiles), model)
 
 

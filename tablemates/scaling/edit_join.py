@@ -7,14 +7,16 @@ remainder. The number of keys per text does not depend on its length. This exten
 filter of Li, Deng, Wang and Feng ("Pass-Join", VLDB 2011).
 
 Texts under one remainder differ only in what was cut out. Where there are many of them, they are
-not compared pair by pair: the same filter is applied again to the cut-out parts.
+not compared pair by pair: the same filter is applied again to the cut-out parts. And as an edit
+adds or removes one letter at most, most other pairs are ruled out by two bit masks, before any
+distance is computed.
 """
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate, combinations, product
+from itertools import accumulate, combinations, pairwise, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.scaling.joins import skew_join
@@ -55,6 +57,22 @@ def _whole_texts(texts: DataFrame) -> DataFrame:
     return texts.toDF("text").dropna().distinct().selectExpr("text", "0L AS remainder", "text AS part")
 
 
+def _letters(text: str) -> Column:
+    """A mask with the bit of each code point, modulo 64, that the text holds."""
+    return F.expr(f"aggregate(split({text}, ''), 0L, (mask, letter) -> mask | shiftleft(1L, ascii(letter)))")
+
+
+def _layouts(max_edits: int, segments: int, length_changes: Sequence[int]) -> list[tuple[tuple, tuple]]:
+    """The segments to cut and the moves after them. Neighbouring cuts have no text between them that could move."""
+    layouts = {}
+    for chosen in combinations(range(segments), max_edits):
+        for changes in product(length_changes, repeat=max_edits):
+            cut, moved = (-1, *chosen, segments), (0, *accumulate(changes))
+            seen = tuple(move for move, (before, after) in zip(moved, pairwise(cut)) if after > before + 1)
+            layouts.setdefault((cut, seen, moved[-1]), []).append(moved)
+    return [(cut, (*min(alike, key=lambda moved: sum(map(abs, moved))), 0)) for (cut, *_), alike in layouts.items()]
+
+
 def _cut(parts: DataFrame, max_edits: int, segments: int, length_changes: Sequence[int]) -> DataFrame:
     """For each way to cut a ``part``: the hash of all that remains, and the cut-out text as the new part.
 
@@ -62,9 +80,8 @@ def _cut(parts: DataFrame, max_edits: int, segments: int, length_changes: Sequen
     follow the length that the part had before those moves.
     """
     layouts = ", ".join(
-        f"named_struct('cut', array{(-1, *cut, segments)}, 'moved', array{(0, *accumulate(changes), 0)})"
-        for cut in combinations(range(segments), max_edits)
-        for changes in product(length_changes, repeat=max_edits)
+        f"named_struct('cut', array{cut}, 'moved', array{moved})"
+        for cut, moved in _layouts(max_edits, segments, length_changes)
     )
 
     def border(segment: str, stretch: int) -> str:
@@ -77,10 +94,12 @@ def _cut(parts: DataFrame, max_edits: int, segments: int, length_changes: Sequen
     ends = [border(f"cut[{i + 1}]", i) for i in range(max_edits + 1)]
     return (
         spread(parts, ["text"])
-        .selectExpr("text", "remainder", "part", f"inline(array({layouts}))")
+        .withColumn("letters", _letters("text"))
+        .selectExpr("text", "letters", "remainder", "part", f"inline(array({layouts}))")
         .withColumn("size", F.expr(f"bigint(length(part)) - moved[{max_edits}]"))
         .selectExpr(
             "text",
+            "letters",
             f"xxhash64(remainder, size, cut, {', '.join(map(between, starts, ends))}) AS remainder",
             f"concat({', '.join(map(between, ends, starts[1:]))}) AS part",
             f"size >= {segments} AS can_be_cut_again",
@@ -90,7 +109,9 @@ def _cut(parts: DataFrame, max_edits: int, segments: int, length_changes: Sequen
 
 def _close_pairs(lookups: DataFrame, filed: DataFrame, max_edits: int) -> DataFrame:
     # Spark's size estimate overlooks the many keys per text, so it must not broadcast on it.
-    others = filed.selectExpr("remainder", "text AS other").hint("merge")
-    compared = skew_join(lookups, others, "remainder")
+    others = filed.selectExpr("remainder", "text AS other", "letters AS other_letters").hint("merge")
+    unshared = F.expr("greatest(bit_count(letters & ~other_letters), bit_count(other_letters & ~letters))")
     distance = F.levenshtein("text", "other", max_edits)
-    return compared.where(distance >= 0).select("text", "other", distance)
+    # Both sides come straight from a shuffle, so a plain join can be split too, and its one number sorts faster.
+    compared = lookups.join(others, "remainder")
+    return compared.where((unshared <= max_edits) & (distance >= 0)).select("text", "other", distance)

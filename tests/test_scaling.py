@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablemates.plans.members import members_without_survey
 from tablemates.plans.orders import event_orders
 from tablemates.scaling.components import connected_components
-from tablemates.scaling.edit_join import edit_join
+from tablemates.scaling.edit_join import _cut, _whole_texts, edit_join
 from tablemates.scaling.joins import with_group_totals
 from tablemates.scaling.lineage import CHECKPOINT_SETTING, Scratch, scratch_folder, shared_folder
 from tablemates.scaling.ordered import with_position, with_previous, with_total_before
@@ -99,6 +99,24 @@ def test_edit_join_finds_exactly_the_close_pairs(spark, max_edits, max_bucket):
     assert_same_rows(found, pairs)
 
 
+def test_edit_join_looks_each_remainder_up_once(spark):
+    lookups = _cut(_whole_texts(frame_of(spark, a=["abcdefghijklmnopqrst"])), 2, 5, (-1, 0, 1))
+    assert lookups.count() == lookups.select("remainder").distinct().count() == 74
+
+
+def test_edit_join_keeps_pairs_whose_edits_all_change_the_set_of_letters(spark):
+    random, letters = Random(5), "abcdefghijklmnopqrstuvwxyz .\né李🙂"
+
+    def edited(text: str) -> str:
+        at = random.randint(0, len(text))
+        return text[:at] + random.choice(["", *random.choices(letters, k=2)]) + text[at + random.randint(0, 1) :]
+
+    left = {"".join(random.sample(letters, length)) for length in range(16) for _ in range(3)}
+    right = {edited(edited(text)) for text in sorted(left) for _ in range(12)}
+    pairs = [(a, b, distance) for a, b in product(left, right) if (distance := edit_distance(a, b)) <= 2]
+    assert_same_rows(edit_join(frame_of(spark, a=list(left)), frame_of(spark, b=list(right)), 2), pairs)
+
+
 def test_edit_join_reads_long_texts_to_their_end(spark):
     text = "abcdefghij" * 2000
     found = edit_join(frame_of(spark, a=[text]), frame_of(spark, b=["x" + text + "y", text + "xyz"]), 2)
