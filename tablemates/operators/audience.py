@@ -81,14 +81,16 @@ def engagement(
 ) -> DataFrame:
     """Each subscriber's orders, events attended and responses; lapsed if none since ``active_since``.
 
-    The three kinds of activity are stacked and matched to the master list in one pass.
+    The three kinds of activity are stacked and matched to the master list in one pass. Orders are
+    totalled per address first, so that a box office's many orders are one row there.
     """
     person = ["email_address", "first_name", "last_name"]
+    buyers = distinct_orders(orders).groupBy("email_address")
     activity = (
         door_signins(guests)
         .selectExpr(*person, "'visit' AS kind", "signed_at AS time", "event_id")
         .unionByName(
-            distinct_orders(orders).selectExpr("email_address", "'order' AS kind", "processed_at AS time"),
+            buyers.agg(F.count("*").alias("n_orders"), F.max("processed_at").alias("time")),
             allowMissingColumns=True,
         )
         .unionByName(
@@ -100,7 +102,7 @@ def engagement(
         resolve_members(activity, subscribers)
         .groupBy("member_id")
         .agg(
-            F.expr("count_if(kind = 'order') AS n_orders"),
+            F.sum("n_orders").alias("n_orders"),
             F.count_distinct("event_id").alias("n_events_attended"),
             F.expr("count_if(kind = 'response') AS n_responses"),
             F.max("time").alias("last_active_at"),

@@ -89,7 +89,7 @@ def with_address_matches(guests: DataFrame, master: DataFrame, keys: KeyColumns
 
     Adds ``n_email`` and ``n_email2``, the members found, and ``id_email`` and ``id_email2`` where that is one.
     """
-    return with_holders(guests, keys.address_key(), address_index(master, keys))
+    return with_holders(guests, _with_blanks_spread(keys.address_key(), guests, keys), address_index(master, keys))
 
 
 def with_name_matches(guests: DataFrame, master: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFrame:
@@ -100,7 +100,7 @@ def with_name_matches(guests: DataFrame, master: DataFrame, keys: KeyColumns = T
     if not keys.has_names(guests):
         nobody = F.lit(None).cast(master.schema[keys.member_id].dataType)
         return guests.withColumns({"n_name": F.lit(0).cast("long"), "id_name": nobody})
-    return with_holders(guests, keys.name_key(), name_index(master, keys))
+    return with_holders(guests, _with_blanks_spread(keys.name_key(), guests, keys), name_index(master, keys))
 
 
 def with_tier_matches(guests: DataFrame, master: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFrame:
@@ -183,6 +183,16 @@ def duplicate_keys(master: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFram
     )
 
 
+def _with_blanks_spread(key: Mapping[str, Column], guests: DataFrame, keys: KeyColumns) -> dict[str, Column]:
+    """Fill a blank key from the row's other keys, or all rows without one would be joined in the same task.
+
+    The filling is in upper case, so it still matches nobody.
+    """
+    known = [quoted(name) for name in (keys.email, keys.first_name, keys.last_name) if name in guests.columns]
+    filling = F.concat(F.lit("BLANK"), F.hash(F.lit(0), *(F.col(name).cast("string") for name in known)).cast("string"))
+    return {name: F.coalesce(value, filling) for name, value in key.items()}
+
+
 def _fanout(matches: DataFrame, keys: KeyColumns) -> list[Column]:
     sizes = {tier: f"count(*) + coalesce(sum(greatest(n_{tier} - 1, 0)), 0)" for tier in TIERS}
     named = "false"

@@ -4,8 +4,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tablemates.operators.identity import DISPLAY_KEYS, count_fanout, duplicate_keys, resolve_members, with_tier_matches
+from tablemates.operators.identity import (
+    DISPLAY_KEYS,
+    count_fanout,
+    duplicate_keys,
+    resolve_members,
+    with_name_matches,
+    with_tier_matches,
+)
 from tablemates.plans.identity import resolve_member_ids
+from tablemates.session import session_settings
 from tablemates.sources.output import OutputFolder
 from tests.support import frame_of, rows, write_rows
 
@@ -77,3 +85,22 @@ def test_the_job_accepts_a_guest_table_without_names(spark, tmp_path):
     assert (report.n_other, report.n_email, report.n_name, report.exploded) == (2, 3, None, True)
     assert (report.rows_email, report.rows_ambiguous, report.rows_none) == (1, 1, 0)
     assert ("email", "b@example.com", "", 2) in rows(output.read("duplicate_keys"))
+
+
+def test_rows_without_a_name_are_not_all_joined_in_one_task(spark):
+    master = frame_of(spark, member_id=["m"], first_name=["Ada"], last_name=["King"])
+    guests = spark.range(800).selectExpr(
+        "concat(id, '@mail.example') AS email_address",
+        "if(id = 0, 'ada', NULL) AS first_name",
+        "if(id = 0, 'king', '') AS last_name",
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        tasks = with_name_matches(guests, master).selectExpr("*", "spark_partition_id() AS task")
+        matched = tasks.toArrow().to_pandas()
+    assert len(matched) == 800 and matched.n_name.sum() == 1
+    assert matched.task.value_counts().max() < 200
