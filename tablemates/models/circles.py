@@ -17,6 +17,7 @@ from tablemates.scaling.components import connected_components, relabel
 from tablemates.scaling.joins import skew_join, with_group_totals
 from tablemates.scaling.lineage import Scratch, write_scratch_table
 from tablemates.scaling.ordered import with_position
+from tablemates.session import small_broadcasts
 
 
 def find_circles(attendees: DataFrame, min_events: int = 2, min_cohesion: float = 0.5) -> DataFrame:
@@ -33,7 +34,8 @@ def find_circles(attendees: DataFrame, min_events: int = 2, min_cohesion: float
     visits = room_seats(attendees).withColumnRenamed("person", "email_address")
     regulars = visits.groupBy("email_address").agg(F.count_distinct("room.event_id").alias("n_events"))
     regulars = regulars.where(F.col("n_events") >= min_events)
-    with Scratch() as scratch:
+    # Every merge and sweep joins the seats and the presence anew, so they must not go through the driver.
+    with small_broadcasts(attendees.sparkSession), Scratch() as scratch:
         people = scratch.write(with_position(regulars, [], ["email_address"], "person"))
         seats = scratch.write(with_roommate_count(skew_join(visits, people, "email_address").select("person", "room")))
         members = seats.groupBy("person").count().selectExpr("person", "person AS circle", "count AS n_seats")
