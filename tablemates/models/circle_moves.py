@@ -21,8 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import Scratch
 from tablemates.scaling.ranking import top_per_group
-from tablemates.scaling.tasks import in_tasks
-from tablemates.session import max_group_rows
+from tablemates.session import max_group_rows, shuffle_partitions
 
 # A seat is a few numbers, so a task takes this many times as many of them as of ordinary rows.
 SEATS_PER_ROW = 4
@@ -51,11 +50,14 @@ def move_until_content(
         n_blocks = math.ceil(n_seats / block_seats)
         lot = F.pmod(F.xxhash64(F.lit(sweep), "person"), F.lit(2**52)) / 2**52
         active = frontier.where(lot < 0.5**failures).withColumn("block", F.floor(lot * n_blocks))
-        outcomes = scratch.write(_sweep(seats, active, presence, block_seats, most_seats))
+        # The sweep's many joins see only the frontier's own seats and rooms, which are found once.
+        own_seats = scratch.write(skew_join(seats, active.select("person"), "person", "left_semi"))
+        visited = scratch.write(skew_join(presence, own_seats.select("room").distinct(), "room", "left_semi"))
+        outcomes = scratch.write(_sweep(own_seats, active, visited, block_seats, most_seats, n_blocks))
         moves = outcomes.where("target != circle")
         if not failures and moves.isEmpty():
             return members, presence
-        changes = scratch.write(_changes(seats, moves, presence))
+        changes = scratch.write(_changes(own_seats, moves, visited))
         gain, n_changes = changes.agg(F.sum("gain"), F.count("*")).first()
         if n_changes and gain < MIN_GAIN:
             failures += 1
@@ -71,7 +73,7 @@ def move_until_content(
                 frontier = scratch.write(unsettled)
             scratch.free(*(table for table in superseded if table is not members and table is not presence))
             failures = max(failures - 1, 0)
-        scratch.free(outcomes, changes)
+        scratch.free(own_seats, visited, outcomes, changes)
 
 
 def _seated_in(seats: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -82,16 +84,22 @@ def _among(members: DataFrame, people: DataFrame) -> DataFrame:
     return members.join(people.distinct(), "person", "left_semi")
 
 
-def _sweep(seats: DataFrame, active: DataFrame, presence: DataFrame, block_seats: int, most_seats: int) -> DataFrame:
-    """The ``target`` circle of each active person, and whether their block ``is_sure`` that they are content there."""
+def _sweep(
+    seats: DataFrame, active: DataFrame, visited: DataFrame, block_seats: int, most_seats: int, n_blocks: int
+) -> DataFrame:
+    """The ``target`` circle of each active person, and whether their block ``is_sure`` that they are content there.
+
+    ``visited`` is the presence in the rooms of those people.
+    """
     seated, fits = skew_join(seats, active, "person"), F.col("n_seats") <= block_seats
-    own = skew_join(seated, presence.drop("others"), ["room", "circle"])
-    visited = skew_join(presence, seated.select("room").distinct(), "room", "left_semi")
+    own = skew_join(seated, visited.drop("others"), ["circle", "room"])
     largest = top_per_group(visited, ["room"], [F.desc("n"), F.desc("circle")], LISTED_CIRCLES)
     told = skew_join(seated.where(fits).select("block", "room").distinct(), largest, "room")
     rows = own.where(fits).unionByName(told, allowMissingColumns=True)
     rows = rows.select("block", "person", "room.*", "others", "circle", "n")
-    outcomes = in_tasks(rows, ["block"]).applyInArrow(_move_in_block, from_arrow_schema(_OUTCOMES))
+    n_tasks = min(n_blocks, shuffle_partitions(seats.sparkSession))
+    blocks = rows.withColumn("block", F.col("block").cast("int")).repartitionById(n_tasks, "block").groupBy("block")
+    outcomes = blocks.applyInArrow(_move_in_block, from_arrow_schema(_OUTCOMES))
     if most_seats <= block_seats:
         return outcomes
     return outcomes.union(_wishes(own.where(~fits), largest.where("rank_no = 1")))
@@ -115,13 +123,13 @@ def _changes(seats: DataFrame, moves: DataFrame, presence: DataFrame) -> DataFra
     leaves_and_joins = "stack(2, circle, -1, target, 1) AS (circle, step)"
     steps = skew_join(seats, moves, "person").selectExpr("room", "others", leaves_and_joins)
     net = steps.groupBy("room", "others", "circle").agg(F.sum("step").alias("net"))
-    return skew_join(net, presence.selectExpr("room", "circle", "n AS old"), ["room", "circle"], "left").selectExpr(
+    return skew_join(net, presence.selectExpr("room", "circle", "n AS old"), ["circle", "room"], "left").selectExpr(
         "room", "others", "circle", "coalesce(old, 0) + net AS n", "net * (2 * n - net - 1) / others AS gain"
     )
 
 
 def _changed(presence: DataFrame, changes: DataFrame) -> DataFrame:
-    untouched = skew_join(presence, changes.select("room", "circle"), ["room", "circle"], "left_anti")
+    untouched = skew_join(presence, changes.select("room", "circle"), ["circle", "room"], "left_anti")
     return untouched.unionByName(changes.where("n > 0").drop("gain"))
 
 

@@ -9,6 +9,7 @@ for the ``firm``, the most people of it that a group may hold, and whether it is
 """
 
 from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from tablemates.scaling.tasks import as_matrix, salted_join, spread
 # Smaller gains are rounding error.
 MIN_GAIN = 1e-9
 SEATS_PER_TILE, PATTERNS_PER_TILE, OFFERS_PER_BLOCK = 2000, 2000, 1000
+# A tile is worked through in strips of this many seats, whose gains fit the processor's cache.
+SEATS_PER_STRIP = 32
 _OFFER = ["event_id", "pattern", "attendee_id", "group_no", "firm", "closed"]
 
 
@@ -140,32 +143,45 @@ def _offers(seats: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def _offers_in_tile(seats: pa.Table, patterns: pa.Table) -> pa.Table:
-    rows, columns, gains = *np.empty((2, 0), np.intp), np.empty((0, 0))
+    found = [(*np.empty((2, 0), np.intp), np.empty(0))]
     if len(seats) and len(patterns):
-        pulls = as_matrix(seats, "pull")
-        gains = pulls @ as_matrix(patterns, "interests").T
-        gains -= (pulls * as_matrix(seats, "interests")).sum(axis=1, keepdims=True)
-        is_wanted = gains + _bids(seats, patterns) > MIN_GAIN / 2
-        closed = seats["closed"].combine_chunks()
-        for firm in pc.unique(patterns["major_firm"].drop_null()):
-            refusing = pc.list_parent_indices(closed).filter(pc.equal(closed.flatten(), firm)).to_numpy()
-            is_wanted[np.ix_(refusing, pc.equal(patterns["major_firm"], firm).fill_null(False).to_numpy())] = False
-        rows, columns = is_wanted.nonzero()
+        pulls, wanted = as_matrix(seats, "pull"), as_matrix(patterns, "interests")
+        held = (pulls * as_matrix(seats, "interests")).sum(axis=1)
+        strips = _bids(seats, patterns) if "bids" in patterns.column_names else _gainful(pulls, held, wanted)
+        for rows, columns, bids in strips:
+            gains = np.einsum("ij,ij->i", pulls[rows], wanted[columns]) - held[rows]
+            is_wanted = gains + bids > MIN_GAIN / 2
+            found.append((rows[is_wanted], columns[is_wanted], gains[is_wanted]))
+    rows, columns, gains = map(np.concatenate, zip(*found))
     offers = seats.select(_OFFER).take(rows).append_column("wanted", patterns["pattern"].take(columns))
-    return offers.append_column("gain", pa.array(gains[rows, columns]))
-
-
-def _bids(seats: pa.Table, patterns: pa.Table) -> np.ndarray | int:
-    """Per seat and pattern, the most that a holder of that pattern gains from the seat's own."""
-    if "bids" not in patterns.column_names:
-        return 0
-    own, bids = seats["pattern"].combine_chunks().dictionary_encode(), patterns["bids"].combine_chunks()
-    wanted, gains = bids.flatten().flatten()
-    # The last row takes the bids for patterns that no seat of this tile has.
-    matrix = np.full((len(own.dictionary) + 1, len(patterns)), -np.inf)
-    rows = pc.index_in(wanted, own.dictionary).fill_null(-1).to_numpy()
-    matrix[rows, pc.list_parent_indices(bids).to_numpy()] = gains.to_numpy()
-    return matrix[own.indices.to_numpy()]
+    closed = offers["closed"].combine_chunks()
+    owners, is_open = pc.list_parent_indices(closed), np.ones(len(offers), bool)
+    firms = patterns["major_firm"].combine_chunks().take(columns).take(owners)
+    is_open[owners.filter(pc.equal(closed.flatten(), firms)).to_numpy()] = False
+    return offers.append_column("gain", pa.array(gains)).filter(is_open)
+
+
+def _gainful(pulls: np.ndarray, held: np.ndarray, wanted: np.ndarray) -> Iterator[tuple]:
+    """Strips of seats, the patterns that they gain by, and a bid of 0. A seat that no pattern could help is skipped."""
+    hopeful = np.flatnonzero(pulls.clip(min=0).sum(axis=1) - held > MIN_GAIN / 2)
+    for start in range(0, len(hopeful), SEATS_PER_STRIP):
+        strip = hopeful[start : start + SEATS_PER_STRIP]
+        rows, columns = (pulls[strip] @ wanted.T > held[strip, None] + MIN_GAIN / 2).nonzero()
+        yield strip[rows], columns, 0
+
+
+def _bids(seats: pa.Table, patterns: pa.Table) -> Iterator[tuple]:
+    """Strips of seats, the patterns that bid for the seat's own, and the most that a holder of each gains by it."""
+    bids = patterns["bids"].combine_chunks()
+    wanted, gains = (part.to_numpy() for part in bids.flatten().flatten())
+    bidders, in_order = pc.list_parent_indices(bids).to_numpy(), wanted.argsort()
+    own = seats["pattern"].to_numpy()
+    starts, ends = (wanted.searchsorted(own, side, in_order) for side in ("left", "right"))
+    courted = np.flatnonzero(ends > starts)
+    for start in range(0, len(courted), SEATS_PER_STRIP):
+        strip = courted[start : start + SEATS_PER_STRIP]
+        chosen = np.concatenate([in_order[starts[seat] : ends[seat]] for seat in strip])
+        yield strip.repeat(ends[strip] - starts[strip]), bidders[chosen], gains[chosen]
 
 
 def _helpful_swaps(wishes: DataFrame, answers: DataFrame) -> DataFrame:

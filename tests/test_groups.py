@@ -252,3 +252,14 @@ def test_circles_survive_one_event_that_everyone_attends(spark):
     attendees = frame_of(spark, email_address=people, event_id=events).selectExpr("*", "1 AS room_id", "'' AS company")
     circles = rows(find_circles(attendees).select("email_address", "circle_id"))
     assert circles == [(person, f"{person[0]}-0") for person in sorted(set(people))]
+
+
+def test_a_sweep_joins_only_the_seats_and_rooms_of_its_frontier(spark, monkeypatch):
+    members = frame_of(spark, person=range(40), circle=[person // 4 for person in range(40)], n_seats=[1] * 40)
+    seated = members.selectExpr("person", "circle", "(circle AS event_id, 1L AS room_id) AS room", "3L AS others")
+    presence = seated.groupBy("room", "others", "circle").agg(F.count("*").alias("n"))
+    sizes = watch(monkeypatch, circle_moves, "_sweep", lambda _, *tables: [table.count() for table in tables[:3]])
+    with Scratch() as scratch:
+        changed = presence.where("circle = 0").select("room")
+        circle_moves.move_until_content(seated.drop("circle"), members, presence, scratch, changed)
+    assert sizes == [[4, 4, 1]]
