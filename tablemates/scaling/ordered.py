stream_order_survey_followup: page new entries in one shuffle

Symptom: The stream wrote and read 588 MB of shuffle for 0.03 GB of orders and responses.
Evidence: 367 MB went into numbering, joining, grouping and rebalancing every entry, though only keys longer than a page need a number. Another 34 MB went into counting every address to find the hot ones.
Fix: Short keys go to their first page in a single aggregation, which also sizes the relay files. Only long keys are numbered, and their list is broadcast only up to 10,000 keys. The as-of match counts just the keys in crowded hash buckets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1685 -> 1598 s, shuffle 7.07 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 7192 -> 5820 s, shuffle 42.48 -> 14.26 GB, spill 0.00 -> 0.17 GB, read 7.19 -> 6.46 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 1666 -> 1392 s, shuffle 7.07 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.03 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablemates.functions.text import quoted
 from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import materialize
+from tablemates.scaling.tasks import split_hot_keys
 from tablemates.session import max_group_rows, shuffle_partitions
 
 Order = Sequence[Column | str]
@@ -48,6 +49,7 @@ def with_position(
     """Number the rows of each group from 0. ``order`` must be unique within a group.
 
     A caller that has stored the ``group_sizes`` anyway passes them as ``sizes``, which saves a pass over the rows.
+    They may overstate a group, and leave out those that are known to fit a task.
     """
     return _scan(frame, by, order, F.lit(1), _TOTAL, name, sizes)
 
@@ -57,9 +59,11 @@ def with_total_before(frame: DataFrame, by: Sequence[str], order: Order, value:
     return _scan(frame, by, order, value, _TOTAL, name)
 
 
-def with_previous(frame: DataFrame, by: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add the last non-null ``value`` among the group's earlier rows."""
-    return _scan(frame, by, order, value, _LAST_KNOWN, name)
+def with_previous(
+    frame: DataFrame, by: Sequence[str], order: Order, value: Column, name: str, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Add the last non-null ``value`` among the group's earlier rows. ``sizes`` is as in ``with_position``."""
+    return _scan(frame, by, order, value, _LAST_KNOWN, name, sizes)
 
 
 def as_of_join(
@@ -84,7 +88,10 @@ def as_of_join(
     timeline = materialize(left.withColumn("_asks", F.lit(True)).unionByName(offers, allowMissingColumns=True))
     direction = F.desc if forward else F.asc
     order = [direction(time), "_asks", direction("_tie"), left_id]
-    return with_previous(timeline, on, order, F.col("_offer"), name).where("_asks").drop("_asks", "_tie", "_offer")
+    # Counting every key would shuffle nearly a row per row, so only those that may be hot are counted.
+    sizes = group_sizes(split_hot_keys(timeline, on)[1], on) if on else None
+    matched = with_previous(timeline, on, order, F.col("_offer"), name, sizes)
+    return matched.where("_asks").drop("_asks", "_tie", "_offer")
 
 
 def _scan(

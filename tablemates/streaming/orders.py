@@ -86,7 +86,7 @@ def stream_order_survey_followup(
 
     entries = _by_week(orders, is_order=True).union(_by_week(responses, is_order=False))
     output = OutputFolder(spark, output_dir, "stream_order_survey_followup")
-    with relay(counted_sides(entries), output, into_pages, pace) as pages:
+    with relay(counted_sides(entries), output, into_pages, pace, rebalance=False) as pages:
         return run_stream(open_questions(pages.rows), output, apply_batch, pace, fed_by=pages).read("followups")
 
 

@@ -91,18 +91,24 @@ def run_stream(
 
 @contextmanager
 def relay(
-    stream: DataFrame, output: OutputFolder, step: Callable[[DataFrame], DataFrame], pace: StreamPace
+    stream: DataFrame,
+    output: OutputFolder,
+    step: Callable[[DataFrame], DataFrame],
+    pace: StreamPace,
+    rebalance: bool = True,
 ) -> Iterator[Relay]:
     """Run a first stream, and follow what ``step`` makes of its micro-batches as a second one.
 
     Spark cannot keep state under a key that other state has just supplied, so such a job takes two hops. Each
     batch becomes a folder that appears whole and only once. Like Spark's checkpoints, this needs atomic renames.
+    A step that ends with an even shuffle of its own needs no second one to ``rebalance`` the files.
     """
     spark, folder = output.spark, f"{output.path}/_relay"
 
     def hand_over_once(rows: DataFrame, batch_id: int) -> None:
         if not files.exists(spark, ready := f"{folder}/ready/{batch_id:012d}"):
-            step(rows).hint("rebalance").write.parquet(draft := f"{folder}/drafts/{uuid.uuid4().hex}")
+            handed = step(rows).hint("rebalance") if rebalance else step(rows)
+            handed.write.parquet(draft := f"{folder}/drafts/{uuid.uuid4().hex}")
             files.move_into_place(spark, draft, ready)
 
     files.create_folder(spark, f"{folder}/ready")

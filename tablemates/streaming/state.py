@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemates.scaling.joins import skew_join
+from tablemates.scaling.lineage import materialize
 from tablemates.scaling.ordered import with_position
 from tablemates.streaming.runner import bundle, part
 
 # Stored state depends on this number, so it must not change under a running job.
 PAGE_ENTRIES = 1000
+# A batch with more keys that have outgrown a page finds their entries by a shuffle.
+MAX_BROADCAST_KEYS = 10_000
 
 
 def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
@@ -59,11 +62,26 @@ def counted_sides(entries: DataFrame) -> DataFrame:
 
 
 def into_pages(batch: DataFrame) -> DataFrame:
-    """A batch of ``counted_sides`` as the ``entries`` that go on each ``page`` of a key's side."""
-    new = with_position(part(batch, "entries").distinct(), ["key", "is_question"], ["entry"], "place")
-    page = F.expr(f"(if(is_question, n_questions, n_answers) - 1 - place) DIV {PAGE_ENTRIES}").alias("page")
-    paged = skew_join(new, part(batch, "counts"), "key").groupBy("key", "is_question", page, "n_questions", "n_answers")
-    return paged.agg(F.collect_list("entry").alias("entries"))
+    """A batch of ``counted_sides`` as the ``entries`` that go on each ``page`` of a key's side.
+
+    Only the entries of a key that has outgrown a page are numbered. All others go on the first page, and get their
+    key's counts only if there is another side to call up.
+    """
+    entries, counts, totals = part(batch, "entries"), part(batch, "counts"), ["n_questions", "n_answers"]
+    side, is_long = ["key", "is_question"], F.greatest(*totals) > PAGE_ENTRIES
+    long = materialize(counts.where(is_long))
+    sizes = long.selectExpr("key", "stack(2, true, n_questions, false, n_answers) AS (is_question, _rows)")
+    if long.count() <= MAX_BROADCAST_KEYS:
+        long = F.broadcast(long)
+
+    numbered = with_position(skew_join(entries, long, "key").distinct(), side, ["entry"], "place", sizes)
+    page = F.expr(f"(if(is_question, n_questions, n_answers) - 1 - place) DIV {PAGE_ENTRIES}")
+    two_sided = counts.where(~is_long & (F.least(*totals) > 0))
+    two_sided = two_sided.withColumn("is_question", F.expr("explode(array(true, false))"))
+    short = skew_join(entries, long, "key", "left_anti").unionByName(two_sided, allowMissingColumns=True)
+    placed = numbered.withColumn("page", page).drop("place").unionByName(short.withColumn("page", F.lit(0)))
+    contents = *(F.max(total).alias(total) for total in totals), F.collect_set("entry").alias("entries")
+    return placed.groupBy(*side, "page").agg(*contents).where("size(entries) > 0")
 
 
 def open_questions(pages: DataFrame) -> DataFrame:

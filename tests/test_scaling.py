@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablemates.plans.members import members_without_survey
 from tablemates.plans.orders import event_orders
+from tablemates.scaling import ordered
 from tablemates.scaling.components import connected_components
 from tablemates.scaling.edit_join import _cut, _whole_texts, edit_join
 from tablemates.scaling.joins import with_group_totals
@@ -21,7 +22,7 @@ from tablemates.scaling.ranking import top_per_group
 from tablemates.scaling.tasks import salted_join
 from tablemates.session import MAX_GROUP_ROWS, session_settings
 from tests.laws import components, edit_distance
-from tests.support import assert_same_rows, frame_of, rows
+from tests.support import assert_same_rows, frame_of, rows, watch
 
 
 def executed_plan(frame) -> str:
@@ -166,3 +167,12 @@ def test_tables_written_together_keep_their_order_and_leave_nothing_behind(spark
         paths = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
         assert all(path.exists() for path in paths)
     assert not any(path.exists() for path in paths)
+
+
+def test_an_as_of_join_counts_only_the_keys_that_may_be_hot(spark, cluster_scale, monkeypatch):
+    counted = watch(monkeypatch, ordered, "group_sizes", lambda sizes, *_: sizes.count())
+    left = spark.range(1000).selectExpr("if(id < 300, NULL, id) AS key", "id AS time", "id AS left_id")
+    right = left.withColumnRenamed("left_id", "right_id")
+    matched = ordered.as_of_join(left, right, ["key"], "time", "left_id", "right_id", "match")
+    assert rows(matched.select("left_id", "match.right_id")) == [(number, number) for number in range(1000)]
+    assert 0 < sum(counted) < 70

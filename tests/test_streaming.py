@@ -17,7 +17,7 @@ from tablemates.sources.output import OutputFolder
 from tablemates.streaming import final_state_sql, members, orders, responses, runner, state, state_tables
 from tablemates.streaming.runner import StreamPace
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, rows, stopped_before_commit, write_rows
+from tests.support import assert_same_rows, recorded_plans, rows, stopped_before_commit, write_rows
 
 STREAMED = ("ticket_orders", "survey_responses", "status_updates", "guest_rows")
 
@@ -180,6 +180,46 @@ def test_hot_keys_are_kept_in_pages_and_in_a_side_table(run_in_pieces, awkward,
     assert_same_rows(orders.stream_rsvp_reminders(spark, awkward.path), awkward.sql(final_state_sql.REMINDER_OUTBOX))
 
 
+def test_entries_of_short_keys_reach_their_pages_in_one_shuffle(spark, cluster_scale):
+    entries = spark.createDataFrame(
+        [(1, True, 10), (1, True, 10), (1, False, 11), (2, False, 12), (None, True, 13), (None, False, 14)],
+        "key int, is_question boolean, entry int",
+    )
+    pages = state.into_pages(materialize(state.counted_sides(entries))).select("key", "is_question", "page", "entries")
+    assert rows(map(tuple, pages.collect())) == rows(
+        [(1, True, 0, [10]), (1, False, 0, [11]), (2, False, 0, [12]), (None, True, 0, [13]), (None, False, 0, [14])]
+    )
+    final_plan = pages._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("most_keys", [0, 1])
+def test_a_long_key_fills_its_pages_whether_or_not_it_is_broadcast(spark, cluster_scale, monkeypatch, most_keys):
+    monkeypatch.setattr(state, "PAGE_ENTRIES", 10)
+    monkeypatch.setattr(state, "MAX_BROADCAST_KEYS", most_keys)
+    entries = spark.range(30).selectExpr("if(id < 27, 0, id) AS key", "id < 2 AS is_question", "id AS entry")
+    pages = state.into_pages(materialize(state.counted_sides(entries)))
+    long = pages.where("key = 0").select("is_question", "page", "n_questions", "n_answers", F.size("entries"))
+    assert rows(long) == [(False, 0, 2, 25, 10), (False, 1, 2, 25, 10), (False, 2, 2, 25, 5), (True, 0, 2, 25, 2)]
+    assert rows(pages.select(F.explode("entries"))) == [(entry,) for entry in range(30)]
+
+
+def test_follow_ups_of_repeated_and_blank_rows_need_no_rebalancing(spark, tmp_path):
+    # The addresses are made up for the test.
+    order = {"order_id": 1, "processed_at": datetime(2023, 12, 1), "customer": {"email_address": "A@x.test"}}
+    blanks = [{"customer": None}, {"customer": {"email_address": ""}}, {"processed_at": None}]
+    unanswered = order | {"order_id": 2, "customer": {"email_address": "b@x.test"}}
+    ticket_orders = [order, order, unanswered, *(order | blank | {"order_id": 3 + i} for i, blank in enumerate(blanks))]
+    response = {"response_id": 7, "email_address": "a@x.test", "submitted": "12/1/2023 0:01:00"}
+    answers = [response, response, response | {"response_id": 6, "email_address": None}]
+    write_rows(tmp_path / "ticket_orders.parquet", "ticket_orders", ticket_orders)
+    write_rows(tmp_path / "survey_responses.parquet", "survey_responses", answers)
+    with recorded_plans() as plans:
+        followups = orders.stream_order_survey_followup(spark, tmp_path, tmp_path / "out")
+    assert rows(followups) == [(1, "a@x.test", 7, 60), (2, "b@x.test", None, None)]
+    assert not any("REBALANCE" in plan for of_session in plans.values() for plan in of_session)
+
+
 def test_a_job_that_keeps_running_fails_when_its_first_stream_does(spark, awkward, tmp_path, monkeypatch):
     def refuse(*arguments):
         raise OSError("broken on purpose")
