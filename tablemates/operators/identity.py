attendance_ledger_run: match fewer names and tally in one shuffle

Symptom: The ledger wrote and read 560 MB of shuffle for 0.08 GB of input.
Evidence: All entries went through the name join (117 MB), also those without a name or already matched by address. Tallying them, finding hot people and numbering visits took four more shuffles (224 MB).
Fix: Address matches are stored, and only open entries with a name are looked up by name. One shuffle by person serves the tallies and the visit numbers; people with very many entries keep partial aggregation and sliced numbering.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1196 -> 1054 s, shuffle 6.10 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 3.74 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 505 -> 273 MB; at 6 GB of input CPU 4121 -> 3693 s, shuffle 37.38 -> 18.08 GB, spill 0.04 -> 0.00 GB, read 6.15 -> 23.25 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 942 -> 942 MB; with hot keys, at 1 GB of input CPU 893 -> 1148 s, shuffle 6.04 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 3.70 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 505 -> 470 MB.

@@ -4,7 +4,7 @@ Keys are compared lower-cased and untrimmed, and a blank key matches nobody. The
 reduced to one row per key before any join, so duplicate keys never multiply the outside rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tablemates.functions.text import match_key, quoted
 from tablemates.scaling.joins import skew_join
 
+# Computes a frame, keeps its rows and gives them back, as ``materialize`` and ``Scratch.write`` do.
+Store = Callable[[DataFrame], DataFrame]
+
 # The tiers, from the most to the least trusted, and the outcomes for rows that none decides.
 TIERS = ("email", "email2", "name")
 UNDECIDED = ("ambiguous", "none")
@@ -98,14 +101,25 @@ def with_name_matches(guests: DataFrame, master: DataFrame, keys: KeyColumns = T
     Nobody is found for a guest table that lacks a name column.
     """
     if not keys.has_names(guests):
-        nobody = F.lit(None).cast(master.schema[keys.member_id].dataType)
-        return guests.withColumns({"n_name": F.lit(0).cast("long"), "id_name": nobody})
+        return _without_name_matches(guests, master, keys)
     return with_holders(guests, _with_blanks_spread(keys.name_key(), guests, keys), name_index(master, keys))
 
 
-def with_tier_matches(guests: DataFrame, master: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFrame:
-    """Add ``n_<tier>``, the members that each tier matches, and ``id_<tier>`` where that is one."""
-    return with_name_matches(with_address_matches(guests, master, keys), master, keys)
+def with_tier_matches(
+    guests: DataFrame, master: DataFrame, keys: KeyColumns = TABLE_KEYS, store: Store | None = None
+) -> DataFrame:
+    """Add ``n_<tier>``, the members that each tier matches, and ``id_<tier>`` where that is one.
+
+    With a ``store`` for the matches, a name is looked up only where no address has found the member. That is all
+    that ``decide_member`` needs, and keeps the other rows out of the second shuffle.
+    """
+    by_address = with_address_matches(guests, master, keys)
+    if store is None:
+        return with_name_matches(by_address, master, keys)
+    has_name = F.concat(*keys.name_key().values()).isNotNull() if keys.has_names(guests) else F.lit(False)
+    by_address = store(by_address.withColumn("_open", F.coalesce("id_email", "id_email2").isNull() & has_name))
+    by_name = store(with_name_matches(by_address.where("_open").drop("_open"), master, keys))
+    return _without_name_matches(by_address.where("NOT _open").drop("_open"), master, keys).unionByName(by_name)
 
 
 def decide_member(matches: DataFrame, keys: KeyColumns = TABLE_KEYS, keep_counts: bool = False) -> DataFrame:
@@ -123,9 +137,14 @@ def decide_member(matches: DataFrame, keys: KeyColumns = TABLE_KEYS, keep_counts
     )
 
 
-def resolve_members(guests: DataFrame, master: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFrame:
-    """Every guest row, unchanged and exactly once, between its member id and its ``match_tier``."""
-    return decide_member(with_tier_matches(guests, master, keys), keys)
+def resolve_members(
+    guests: DataFrame, master: DataFrame, keys: KeyColumns = TABLE_KEYS, store: Store | None = None
+) -> DataFrame:
+    """Every guest row, unchanged and exactly once, between its member id and its ``match_tier``.
+
+    A caller that would keep the result anyway passes its ``store``, and gets the same rows with less shuffling.
+    """
+    return decide_member(with_tier_matches(guests, master, keys, store), keys)
 
 
 def with_conflicts(matches: DataFrame) -> DataFrame:
@@ -183,6 +202,11 @@ def duplicate_keys(master: DataFrame, keys: KeyColumns = TABLE_KEYS) -> DataFram
     )
 
 
+def _without_name_matches(guests: DataFrame, master: DataFrame, keys: KeyColumns) -> DataFrame:
+    nobody = F.lit(None).cast(master.schema[keys.member_id].dataType)
+    return guests.withColumns({"n_name": F.lit(0).cast("long"), "id_name": nobody})
+
+
 def _with_blanks_spread(key: Mapping[str, Column], guests: DataFrame, keys: KeyColumns) -> dict[str, Column]:
     """Fill a blank key from the row's other keys, or all rows without one would be joined in the same task.
 

@@ -5,10 +5,11 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemates.operators.identity import resolve_members
+from tablemates.operators.identity import Store, resolve_members
 from tablemates.scaling.joins import skew_join
 from tablemates.scaling.lineage import materialize
-from tablemates.scaling.ordered import with_total_before
+from tablemates.scaling.ordered import group_sizes, with_total_before
+from tablemates.scaling.tasks import split_hot_keys
 
 _OUTCOME = """CASE
     WHEN came AND n_orders + n_listings > 0 THEN 'attended'
@@ -39,11 +40,14 @@ def gather_entries(
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
 
 
-def with_person_keys(entries: DataFrame, master: DataFrame) -> DataFrame:
-    """Add each entry's member and its ``person_key``: the member, else the address, and null if it has neither."""
+def with_person_keys(entries: DataFrame, master: DataFrame, store: Store | None = None) -> DataFrame:
+    """Add each entry's member and its ``person_key``: the member, else the address, and null if it has neither.
+
+    With a ``store`` for the matches, the result can be read several times without being computed again.
+    """
     address = F.when(F.col("email_address").contains("@"), F.lower("email_address"))
     key = F.coalesce(F.concat(F.lit("member:"), "member_id"), F.concat(F.lit("email:"), address))
-    return resolve_members(entries, master).withColumn("person_key", key)
+    return resolve_members(entries, master, store=store).withColumn("person_key", key)
 
 
 def count_entries(entries: DataFrame) -> DataFrame:
@@ -59,15 +63,26 @@ def attendance_ledger(entries: DataFrame, events: DataFrame) -> DataFrame:
     Whoever signed in or took a seat came. Visits are numbered by the day of the labelled ``events``, so an event
     without a readable date has an outcome but no ``visit_no``.
     """
+    named = entries.where("person_key IS NOT NULL").selectExpr(
+        "event_id", "person_key", "member_id", "kind", "if(kind = 'ticket', source_id, NULL) AS order_id"
+    )
+    # One shuffle by person serves both the tallies and the numbering, except for people with too many entries.
+    ordinary, crowded = (_dated_tallies(rows, events) for rows in split_hot_keys(named, ["person_key"]))
+    none_is_hot = group_sizes(named.limit(0), ["person_key"])
+    return _with_visits(ordinary, none_is_hot).union(_with_visits(materialize(crowded)))
+
+
+def _dated_tallies(named: DataFrame, events: DataFrame) -> DataFrame:
     counts = [F.expr(f"count_if(kind = '{kind}') AS n_{kind}s") for kind in ("listing", "signin", "seat")]
-    tallies = (
-        entries.where("person_key IS NOT NULL")
-        .groupBy("event_id", "person_key", "member_id")
-        .agg(F.expr("count(DISTINCT if(kind = 'ticket', source_id, NULL)) AS n_orders"), *counts)
+    tallies = named.groupBy("event_id", "person_key").agg(
+        F.max("member_id").alias("member_id"), F.count_distinct("order_id").alias("n_orders"), *counts
     )
-    dated = skew_join(tallies, events.select("event_id", "event_day"), "event_id", "left")
-    dated = materialize(dated.withColumn("came", F.expr("n_signins + n_seats > 0")))
-    is_visit = F.expr("came AND event_day IS NOT NULL")
-    numbered = with_total_before(dated, ["person_key"], ["event_day", "event_id"], is_visit.cast("int"), "earlier")
+    return skew_join(tallies, events.select("event_id", "event_day"), "event_id", "left")
+
+
+def _with_visits(dated: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    is_visit, order = F.expr("came AND event_day IS NOT NULL"), ["event_day", "event_id"]
+    marked = dated.withColumn("came", F.expr("n_signins + n_seats > 0"))
+    numbered = with_total_before(marked, ["person_key"], order, is_visit.cast("int"), "earlier", sizes)
     visit_no = F.when(is_visit, F.col("earlier") + 1).cast("int").alias("visit_no")
-    return numbered.select(*tallies.columns, F.expr(_OUTCOME).alias("outcome"), visit_no)
+    return numbered.select(*dated.drop("event_day").columns, F.expr(_OUTCOME).alias("outcome"), visit_no)

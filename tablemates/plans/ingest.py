@@ -18,7 +18,7 @@ from tablemates.operators.merges import merge_members, merge_orders
 from tablemates.operators.orders import line_summary, link_orders
 from tablemates.operators.rosters import build_roster, roster_changes
 from tablemates.plans.inputs import read_dated_lines, read_events, read_interests, read_subscribers
-from tablemates.scaling.lineage import materialize
+from tablemates.scaling.lineage import Scratch, materialize
 from tablemates.session import session_settings
 from tablemates.sources.output import Commit, OutputFolder
 from tablemates.sources.pages import JSON_SETTINGS, parse_member_pages, parse_order_pages, read_page_files
@@ -139,13 +139,14 @@ def attendance_ledger_run(
     sheet_guests, rejects = _split_rejects(materialize(parse_sheets(_read_sheets(spark, data_dir, sheets_dir))))
     guests, attendees = (read_table(spark, data_dir, name) for name in ("guest_rows", "attendees"))
     entries = gather_entries(read_dated_lines(spark, data_dir), guests, sheet_guests, attendees)
-    entries = materialize(with_person_keys(entries, read_subscribers(spark, data_dir)))
-    output = OutputFolder(spark, output_dir, "attendance_ledger_run").publish(
-        ledger=attendance_ledger(entries, read_events(spark, data_dir)),
-        set_aside=entries.where("person_key IS NULL").drop("member_id", "person_key"),
-        entry_counts=count_entries(entries),
-        quarantine=rejects,
-    )
+    with Scratch() as scratch:
+        entries = with_person_keys(entries, read_subscribers(spark, data_dir), scratch.write)
+        output = OutputFolder(spark, output_dir, "attendance_ledger_run").publish(
+            ledger=attendance_ledger(entries, read_events(spark, data_dir)),
+            set_aside=entries.where("person_key IS NULL").drop("member_id", "person_key"),
+            entry_counts=count_entries(entries),
+            quarantine=rejects,
+        )
     return output.read("ledger")
 
 

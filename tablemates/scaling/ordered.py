@@ -54,9 +54,11 @@ def with_position(
     return _scan(frame, by, order, F.lit(1), _TOTAL, name, sizes)
 
 
-def with_total_before(frame: DataFrame, by: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add the sum of ``value`` over the group's earlier rows, 0 for its first row."""
-    return _scan(frame, by, order, value, _TOTAL, name)
+def with_total_before(
+    frame: DataFrame, by: Sequence[str], order: Order, value: Column, name: str, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Add the sum of ``value`` over the group's earlier rows, 0 for the first. ``sizes`` is as in ``with_position``."""
+    return _scan(frame, by, order, value, _TOTAL, name, sizes)
 
 
 def with_previous(
