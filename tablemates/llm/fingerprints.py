@@ -182,14 +182,14 @@ def edit_classes(
     with Scratch() as scratch:
         with small_batches(docs.sparkSession, BATCH_BYTES):
             rows = scratch.write(_sketched(texts, embedding, walks))
-        copies = scratch.write(rows.groupBy("node").count().where("count > 1").selectExpr("node", "node AS label"))
-        members = shared_bands(_sketches(rows, copies, scratch), bands, scratch, QUICK_BANDS)
+        copies = scratch.write(rows.groupBy("node").count().where("count > 1").select("node"))
+        distinct = _distinct_texts(rows, copies, scratch)
+        members = shared_bands(_sketches(distinct), bands, scratch, QUICK_BANDS)
         labels = quick_labels(members, partial(_payloads, texts), lambda tile: checker(tile).plainly_close)
-        known = labels.union(copies.join(labels, "node", "left_anti"))
-        members = shared_bands(_sketches(rows, known, scratch), bands, scratch)
-        members = pool_filled_buckets(members, rows.select("node", "n_bytes").distinct().join(labels, "node"), scratch)
-        links = remaining_links(members, partial(_payloads, texts), checker, scratch)
-        classed = with_classes(rows.select("doc_id", "node", "fingerprint"), labels, links, "class_id")
+        members = shared_bands(_sketches(_by_label(distinct, labels, scratch)), bands, scratch)
+        members = pool_filled_buckets(members, distinct.select("node", "n_bytes").join(labels, "node"), scratch)
+        links = scratch.write(remaining_links(members, partial(_payloads, texts), checker, scratch))
+        classed = _classed(rows.select("doc_id", "node", "fingerprint"), copies, labels, links)
         return write_scratch_table(classed.select("doc_id", F.col("node").alias("text_key"), "fingerprint", "class_id"))
 
 
@@ -209,16 +209,31 @@ def _sketched(texts: DataFrame, embedding: EditEmbedding, walks: AnchoredWalks)
     return with_fields(texts.withColumn("n_bytes", F.octet_length("text")), walked).drop("text")
 
 
-def _sketches(rows: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
-    """A row for each sketch of each distinct text, with its label. ``labels`` must hold all texts that have copies.
+def _distinct_texts(rows: DataFrame, copies: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per text, with itself as its ``label``. Only the rows that may be among the ``copies`` are shuffled."""
+    texts, node = rows.drop("doc_id").withColumn("label", F.col("node")), F.col("node")
+    once = scratch.write(sifted(texts, node, copies).dropDuplicates(["node"]))
+    return once.unionByName(sifted_out(texts, node, copies))
 
-    Only the texts that may have a label are shuffled, to bring those of one label together.
-    """
-    texts, nodes = rows.drop("doc_id").withColumn("label", F.col("node")), labels.select("node")
-    labelled = relabel(sifted(texts, F.col("node"), nodes).dropDuplicates(["node"]), "label", labels)
-    every_text = scratch.write(labelled.orderBy("label", "node")).unionByName(sifted_out(texts, F.col("node"), nodes))
+
+def _by_label(texts: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """Distinct texts under their ``labels``. Only those that may have one are shuffled, to bring a label together."""
+    nodes = labels.select("node")
+    labelled = relabel(sifted(texts, F.col("node"), nodes), "label", labels)
+    return scratch.write(labelled.orderBy("label", "node")).unionByName(sifted_out(texts, F.col("node"), nodes))
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """A row for each sketch of each text, with its label."""
     whole = f"({WHOLE_WALKS} AS scale, fingerprint AS samples)"
-    return every_text.selectExpr("node", "label", "n_bytes", f"inline(array_append(sketches, {whole}))")
+    return texts.selectExpr("node", "label", "n_bytes", f"inline(array_append(sketches, {whole}))")
+
+
+def _classed(rows: DataFrame, copies: DataFrame, labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``class_id``. A row whose text has neither a copy nor a link is its own class, and is not shuffled."""
+    grouped = copies.union(labels.select("node")).union(links.select(F.explode(F.array("a", "b"))))
+    classed = with_classes(sifted(rows, F.col("node"), grouped), labels, links, "class_id").drop("is_first")
+    return classed.unionByName(sifted_out(rows, F.col("node"), grouped).withColumn("class_id", F.col("doc_id")))
 
 
 def _payloads(texts: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def quick_labels(members: DataFrame, payloads: Payloads, comparer: Comparer) ->
         nodes = _deal_into_blocks(members.withColumn("label", F.col("node")), scratch)
         seats = nodes.select(F.explode(F.array("node", "home", "second_home")).alias("node"), "block").distinct()
         seated = skew_join(seats, nodes.drop("block"), "node").withColumn("tile", F.array("block", "block"))
-        return connected_components(_compare_in_tiles(seated, _of(nodes, payloads), comparer, Effort.EASY_LINKS))
+        return connected_components(_compare_in_tiles(seated, nodes, payloads, comparer, Effort.EASY_LINKS))
 
 
 def remaining_links(
@@ -94,7 +94,7 @@ def remaining_links(
     tiles = F.transform("blocks", lambda other: F.sort_array(F.array("block", other)))
     seated = skew_join(nodes, visits, "node").withColumn("tile", F.explode(tiles))
     effort = Effort.EVERY_LINK if every_link else Effort.CONNECTING_LINKS
-    return _compare_in_tiles(seated, _of(nodes, payloads), comparer, effort)
+    return _compare_in_tiles(seated, nodes, payloads, comparer, effort)
 
 
 def with_classes(rows: DataFrame, labels: DataFrame, links: DataFrame, name: str) -> DataFrame:
@@ -144,13 +144,18 @@ def _of(nodes: DataFrame, payloads: Payloads) -> DataFrame:
     return payloads if isinstance(payloads, DataFrame) else payloads(nodes.select("node"))
 
 
-def _compare_in_tiles(seated: DataFrame, payloads: DataFrame, comparer: Comparer, effort: Effort) -> DataFrame:
+def _compare_in_tiles(
+    seated: DataFrame, nodes: DataFrame, payloads: Payloads, comparer: Comparer, effort: Effort
+) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         # The node with the most buckets is the most typical of its group, and links to most of it.
         return _link_tile(tile.sort_by([("n_buckets", "descending"), ("node", "ascending")]), comparer, effort)
 
     seats = seated.selectExpr("tile", "block", "node", "label", "places.bucket", "size(places) AS n_buckets")
-    rows = skew_join(seats, payloads.select("node", "payload"), "node")
+    needed = _of(nodes, payloads).select("node", "payload")
+    # A function has just grouped its payloads by node, and a plain join shares that shuffle. No node is very hot
+    # here, as it has at most one seat per block.
+    rows = skew_join(seats, needed, "node") if isinstance(payloads, DataFrame) else seats.join(needed, "node")
     return in_tasks(rows, ["tile"]).applyInArrow(compare, "a long, b long")
 
 

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablemates.llm import queries
+from tablemates.llm import fingerprints, queries
 from tablemates.llm.anchors import AnchoredWalks
 from tablemates.llm.banding import pool_filled_buckets
 from tablemates.llm.edit_distance import EditChecker, aligns_within, bounded_distance
@@ -15,7 +15,7 @@ from tablemates.llm.fingerprints import EditEmbedding, edit_classes, text_symbol
 from tablemates.scaling.lineage import Scratch
 from tests.laws import components, edit_distance
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents
-from tests.support import rows
+from tests.support import recorded_plans, rows, watch
 
 
 def close_pairs(texts: list[str | None], max_edit_share: float) -> list[tuple[int, int]]:
@@ -105,6 +105,23 @@ def test_classes_are_true_and_nearly_complete(spark, cluster_scale):
     assert classes[:2] == [0, 0]
 
 
+def test_only_copies_and_linked_texts_are_shuffled_and_none_twice_by_its_key(spark, cluster_scale, monkeypatch):
+    # The texts and the typo are made up for the test.
+    writer = Writer(8)
+    copied, edited, *lone = (writer.text(60) for _ in range(22))
+    grouped = [(5, copied), (5, copied), (None, copied), (7, edited), (6, edited + "!"), (9, None), (8, "")]
+    alone = [(None, lone[0]), (7, lone[1]), *enumerate(lone[2:], 10)]
+    shuffled = watch(monkeypatch, fingerprints, "with_classes", lambda classed, *_: classed.count())
+    with recorded_plans() as plans:
+        classes = edit_classes(spark.createDataFrame(grouped + alone, "doc_id long, text string"))
+    expected = [(5, 5), (5, 5), (None, 5), (7, 6), (6, 6), (9, 8), (8, 8), *((doc, doc) for doc, _ in alone)]
+    assert rows(classes.select("doc_id", "class_id")) == rows(expected)
+    assert shuffled == [len(grouped)]
+    assert sum("partial_first(sketches" in plan for plan in plans[spark]) == 1
+    comparisons = [plan for plan in plans[spark] if "partial_first(payload" in plan]
+    assert len(comparisons) == 2 and all("SortMergeJoin [node#" in plan for plan in comparisons)
+
+
 def test_shifted_and_much_edited_copies_join_their_originals(spark):
     # The texts, their headers and their typos are made up for the test.
     writer, texts = Writer(4), []
